@@ -6,8 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import or_zero
+from marketledger.functions.reuse import built_once
 from marketledger.functions.text import WHITE_SPACE, or_empty, strip
 
+_SPACE_PATTERN = f"[{WHITE_SPACE.encode('unicode_escape').decode()}]"
+
 
 def has_order_key(order: Column | None = None) -> Column:
     """Whether the row, or the given struct, has both an order id and a marketplace.
@@ -25,9 +28,10 @@ def is_canceled(status: Column | str) -> Column:
 
 def is_non_amazon(channel: Column | str) -> Column:
     """Whether the order came through another shop. A blank channel counts as Amazon."""
-    return ~or_empty(channel).rlike(rf"(?i)\A[{WHITE_SPACE}]*+(amazon|\z)")
+    return ~or_empty(channel).rlike(rf"(?i)\A{_SPACE_PATTERN}*+(amazon|\z)")
 
 
+@built_once
 def order_flags() -> dict[str, Column]:
     """``is_canceled``, ``is_non_amazon`` and ``is_valid`` (neither), for ``withColumns``."""
     canceled, non_amazon = is_canceled("order_status"), is_non_amazon("sales_channel")

@@ -43,12 +43,12 @@ def weekday_profiles(country_sales: DataFrame, min_orders: int = 50) -> DataFram
 def cluster_profiles(profiles: DataFrame, clusters: int = 3) -> DataFrame:
     """Add ``cluster_no`` by k-means, run until no profile changes its cluster any more."""
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
-        return profiles.withColumn("cluster_no", F.lit(0))
-    attempts = [
-        KMeans(k=clusters, predictionCol="cluster_no", seed=seed, tol=1e-9, maxIter=300)
-        for seed in _SEEDS
-    ]
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    clusters = points.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
+        return points.withColumn("cluster_no", F.lit(0)).drop("features")
+    settings = {"predictionCol": "cluster_no", "initSteps": 3, "tol": 1e-9, "maxIter": 300}
+    attempts = [KMeans(k=clusters, seed=seed, **settings) for seed in _SEEDS]
     models = run_together(profiles.sparkSession, [partial(each.fit, points) for each in attempts])
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
     return best.transform(points).drop("features")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import floor_div
@@ -45,24 +45,26 @@ def last_day(history: DataFrame) -> Column:
 def restatements(daily_agg: DataFrame) -> DataFrame:
     """Each row that changed the orders or units that an earlier run had published.
 
-    Copies are dropped first, so a window holds one row per re-run of one day.
+    A key's versions are gathered in a set, which holds one entry per re-run of a single day.
+    That drops copies before the shuffle, and spares a second shuffle for a window.
     """
-    in_turn = Window.partitionBy(*COUNTRY_KEY).orderBy(*VERSION)
     published = F.struct(*VERSION, "orders_count", "units_sold", "filter_mode")
-    micros_later = F.unix_micros("ingested_at") - F.unix_micros("earlier.ingested_at")
+    micros_later = F.unix_micros("later.ingested_at") - F.unix_micros("earlier.ingested_at")
     return (
-        daily_agg.dropDuplicates(["run_id", "country_code"])
-        .withColumn("earlier", F.lag(published).over(in_turn))
+        daily_agg.groupBy(*COUNTRY_KEY)
+        .agg(F.sort_array(F.collect_set(published)).alias("versions"))
+        .selectExpr("*", "posexplode(slice(versions, 2, size(versions))) AS (place, later)")
+        .withColumn("earlier", F.get("versions", "place"))
         .select(
-            "run_id",
+            "later.run_id",
             "country_code",
             *DAY_KEY,
             "marketplace_id",
             F.col("earlier.run_id").alias("previous_run_id"),
-            F.expr("orders_count - earlier.orders_count").alias("orders_delta"),
-            F.expr("units_sold - earlier.units_sold").alias("units_delta"),
+            F.expr("later.orders_count - earlier.orders_count").alias("orders_delta"),
+            F.expr("later.units_sold - earlier.units_sold").alias("units_delta"),
             floor_div(micros_later, 1_000_000).alias("seconds_later"),
-            F.expr("NOT filter_mode <=> earlier.filter_mode").alias("mode_changed"),
+            F.expr("NOT later.filter_mode <=> earlier.filter_mode").alias("mode_changed"),
         )
         .where("orders_delta != 0 OR units_delta != 0")
     )

@@ -27,7 +27,7 @@ _PAGES_PER_BLOCK = 4096
 def apply_caps(sales: SalesRuns) -> SalesRuns:
     """Cut each listing to what its run's ``max_pages`` and ``max_orders`` allow.
 
-    An unusable page at which the reading ends is kept, so that the run still fails.
+    A page that the run would never have requested is left empty, and cannot fail it.
     """
     pages = sales.order_pages
     reached = _pages_reached(sales).select("run_id", "page_no", "orders_kept")
@@ -35,8 +35,13 @@ def apply_caps(sales: SalesRuns) -> SalesRuns:
         F.transform("records", lambda order, index: F.when(has_order_key(order), index + 1))
     )
     last_place = F.coalesce(F.get(places, F.col("orders_kept") - 1), F.lit(0))
-    cut = pages.join(reached, ["run_id", "page_no"]).withColumn(
-        "records", F.slice("records", 1, last_place)
+    cut = pages.join(reached, ["run_id", "page_no"], "left").withColumns(
+        {
+            "records": F.slice("records", 1, last_place),
+            "usable": F.col("usable") | F.isnull("orders_kept"),
+            "record_count": F.nvl2("orders_kept", "record_count", F.lit(0)),
+            "canceled_count": F.nvl2("orders_kept", "canceled_count", F.lit(0)),
+        }
     )
     return replace(sales, order_pages=cut.select(*pages.columns))
 

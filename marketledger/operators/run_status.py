@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.http import error_message, is_success
 from marketledger.functions.numbers import or_zero, total
+from marketledger.functions.reuse import built_once
 from marketledger.operators.sales import sales_measures
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.skew import lookup
@@ -33,7 +34,7 @@ def run_totals(sales: SalesRuns) -> DataFrame:
     """
     unusable = F.when(~F.col("usable"), F.struct("page_no", "http_status", "error_body"))
     listings = sales.order_pages.groupBy("run_id").agg(
-        F.count("*").alias("pages_fetched"),
+        F.count("*").alias("pages_landed"),
         F.sum("record_count").alias("orders_raw_total"),
         F.sum("canceled_count").alias("orders_canceled_total"),
         F.min(unusable).alias("failed_page"),
@@ -63,34 +64,10 @@ def run_status(sales: SalesRuns) -> DataFrame:
     ``order_items`` if a run that would write has sales but not one line. After a failed fetch
     the headline counts would be short, so they are null.
     """
-    page, order = F.col("failed_page"), F.col("failed_order")
-    no_listing = F.col("pages_fetched") == 0
-    no_items = ~F.col("dry") & (F.col("orders_count") > 0) & (F.col("items_rows_count") == 0)
-
-    def outcome(stage: str, status: Column | str, error: Column | str | None) -> Column:
-        return F.struct(
-            F.lit(stage).alias("stage"),
-            F.lit(status).cast("string").alias("status"),
-            F.lit(error).cast("string").alias("error"),
-        )
-
-    page_error = F.when(
-        is_success(page.http_status), "an orders page is not a JSON object"
-    ).otherwise(error_message(page.http_status, page.error_body))
-    item_status = or_zero(
-        F.when(order.item_failure.fault != "bad_quantity", order.item_failure.http_status)
-    )
-    result = (
-        F.when(no_listing, outcome("orders_list", "0", "no orders page was landed"))
-        .when(page.isNotNull(), outcome("orders_list", or_zero(page.http_status), page_error))
-        .when(order.isNotNull(), outcome("fetch_order_items", item_status, item_error(order)))
-        .when(no_items, outcome("order_items", STATUS_NO_ITEMS, "orders were sold without lines"))
-        .otherwise(outcome("complete", STATUS_OK, None))
-    )
     fetched = F.col("stage").isin("order_items", "complete")
     return (
         run_totals(sales)
-        .select("*", F.inline(F.array(result)))
+        .select("*", F.inline(F.array(_run_outcome())))
         .withColumn("ok", F.col("stage") == "complete")
         .withColumns({name: F.when(fetched, F.col(name)) for name in HEADLINE_COUNTS})
         .drop("failed_page", "failed_order")
@@ -123,3 +100,31 @@ def item_error(failed_order: Column) -> Column:
     for fault, description in _ITEM_FAULTS.items():
         reason = reason.when(failure.fault == fault, description)
     return F.concat(reason, F.lit(" (order "), failed_order.amazon_order_id, F.lit(")"))
+
+
+@built_once
+def _run_outcome() -> Column:
+    page, order = F.col("failed_page"), F.col("failed_order")
+    no_listing = F.col("pages_landed") == 0
+    no_items = ~F.col("dry") & (F.col("orders_count") > 0) & (F.col("items_rows_count") == 0)
+
+    def outcome(stage: str, status: Column | str, error: Column | str | None) -> Column:
+        return F.struct(
+            F.lit(stage).alias("stage"),
+            F.lit(status).cast("string").alias("status"),
+            F.lit(error).cast("string").alias("error"),
+        )
+
+    page_error = F.when(
+        is_success(page.http_status), "an orders page is not a JSON object"
+    ).otherwise(error_message(page.http_status, page.error_body))
+    item_status = or_zero(
+        F.when(order.item_failure.fault != "bad_quantity", order.item_failure.http_status)
+    )
+    return (
+        F.when(no_listing, outcome("orders_list", "0", "no orders page was landed"))
+        .when(page.isNotNull(), outcome("orders_list", or_zero(page.http_status), page_error))
+        .when(order.isNotNull(), outcome("fetch_order_items", item_status, item_error(order)))
+        .when(no_items, outcome("order_items", STATUS_NO_ITEMS, "orders were sold without lines"))
+        .otherwise(outcome("complete", STATUS_OK, None))
+    )

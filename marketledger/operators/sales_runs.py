@@ -51,15 +51,6 @@ class SalesRuns:
         """All sales runs in a folder of inputs."""
         return cls.decode(inputs.read("sync_runs"), inputs.read("api_responses"))
 
-    def only(self, runs: DataFrame) -> SalesRuns:
-        """Narrow down to some runs. If they are few, other runs' bodies are not even parsed."""
-        run_ids = runs.select("run_id")
-        return SalesRuns(
-            runs,
-            lookup(self.order_pages, run_ids, ["run_id"], "left_semi"),
-            lookup(self.item_pages, run_ids, ["run_id"], "left_semi"),
-        )
-
     def checkpointed(self, keep_raw_json: bool = True) -> SalesRuns:
         """Parse the bodies once, for work that reads the pages several times."""
         pages = [self.order_pages, self.item_pages]

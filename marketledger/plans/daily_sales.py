@@ -50,7 +50,7 @@ def run_daily_sales(
     """Store every selected sales run that is complete and not dry, and report on each run.
 
     A failed run stores nothing and does not hold up the others. Runs that an earlier execution
-    stored are not even parsed again. ``dry`` treats every run as dry and writes nothing at all.
+    stored are reported from its log. ``dry`` treats every run as dry and writes nothing at all.
     Whole listings are read unless ``respect_caps`` asks for each run's page and order caps.
     """
     log = RunLog(warehouse.table("sales_run_log"), selection)
@@ -71,11 +71,12 @@ def load_sales_runs(
     """Parse the responses of the selected sales runs, leaving out those stored in ``log``."""
     runs = selection.apply(inputs.read("sync_runs").where("job = 'sales'"))
     responses = inputs.read("api_responses")
-    if selection == EVERYTHING and (log is None or log.is_empty):
-        return SalesRuns.decode(runs, responses).checkpointed()
-    runs = runs if log is None else log.not_stored(runs)
-    sales = SalesRuns.decode(runs, responses_near(responses, runs))
-    return sales.only(sales.runs).checkpointed()
+    skips_stored = log is not None and not log.is_empty
+    if skips_stored:
+        runs = checkpoint(log.not_stored(runs))
+    if skips_stored or selection != EVERYTHING:
+        responses = responses_near(responses, runs)
+    return SalesRuns.decode(runs, responses).checkpointed()
 
 
 def store_sales_runs(

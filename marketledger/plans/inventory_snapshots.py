@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketledger.operators.inventory import awd_stock, fba_stock, inventory_status
 from marketledger.operators.sales_runs import registered_runs
-from marketledger.operators.skew import lookup
 from marketledger.plans.run_log import STORABLE, RunLog, responses_near
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint, run_together
@@ -31,13 +30,12 @@ def run_inventory_snapshots(
     log = RunLog(warehouse.table("inventory_run_log"), selection)
     runs = log.not_stored(registered_runs(selection.apply(inputs.read("sync_runs")), "inventory"))
     responses = inputs.read("api_responses")
-    if selection == EVERYTHING and log.is_empty:
-        pages = stock_pages(responses)
-    else:
-        pages = stock_pages(responses_near(responses, runs))
-        pages = lookup(pages, runs.select("run_id"), ["run_id"], "left_semi")
+    if selection != EVERYTHING or not log.is_empty:
+        responses = responses_near(responses, runs)
+    pages = stock_pages(responses)
     if dry:
-        return log.with_stored(_report(inventory_status(runs.withColumn("dry", F.lit(True)), pages)))
+        statuses = inventory_status(runs.withColumn("dry", F.lit(True)), pages)
+        return log.with_stored(_report(statuses))
 
     pages = checkpoint(pages)
     statuses = checkpoint(inventory_status(runs, pages))

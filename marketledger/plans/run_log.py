@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketledger.operators.skew import lookup
 from marketledger.sources.inputs import EVERYTHING, Selection, days_of
+from marketledger.sources.responses import skip_other_runs
 from marketledger.sources.tables import Table
 
 # The runs whose rows belong in the tables.
@@ -43,10 +43,10 @@ class RunLog:
 
 
 def responses_near(api_responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """The responses of the days under which any of ``runs`` landed one.
+    """The responses of ``runs``, and as few others as can be had without shuffling bodies.
 
-    Finding those days reads no bodies, and lets the job skip all other days' folders.
+    Finding the days under which they landed reads no bodies, and prunes all other days' folders.
     """
     folders = api_responses.select("run_id", "snapshot_date")
     days = days_of(lookup(folders, runs.select("run_id"), ["run_id"], "left_semi"))
-    return api_responses.where(F.col("snapshot_date").isin(days))
+    return skip_other_runs(Selection(days=days).apply(api_responses), runs)

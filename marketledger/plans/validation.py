@@ -17,6 +17,12 @@ from marketledger.plans.warehouse import Warehouse
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
 from marketledger.sources.schemas import DAY_KEY
 
+# Whether a validated day passed every check that it can pass. Only one scope has a total, and
+# the item table's key repeats whenever an order has two lines of one product.
+DAY_IS_SOUND = f"""
+    duplicates_result = 'PASS' AND asin_row_count <=> asin_distinct_key_count
+    AND (scope != '{TOTAL_SCOPE}' OR (total_row_result = 'PASS' AND total_view_result = 'PASS'))"""
+
 
 @dataclass(frozen=True)
 class SalesHistory:
@@ -63,7 +69,7 @@ def ingest_and_validate(
     """Append the landed sales runs, verify each, refresh the views and validate their days.
 
     Returns one row per run: its report, the ``verdict`` on its reply, the checks of its day,
-    and ``accepted`` if the verdict and every check that can pass in its scope did.
+    and ``accepted`` if the verdict is OK and, unless the run is dry, its day is sound.
     """
     sales = load_sales_runs(inputs, selection)
     log = RunLog(warehouse.table("sales_run_log"), selection)
@@ -75,14 +81,9 @@ def ingest_and_validate(
         replace(selection, days=days_of(statuses)),
         statuses.select(*DAY_KEY).distinct(),
     )
-    has_total = F.expr("total_row_result = 'PASS' AND total_view_result = 'PASS'")
-    accepted = F.expr(
-        "verdict = 'OK' AND duplicates_result = 'PASS'"
-        " AND asin_row_count <=> asin_distinct_key_count"
-    ) & (has_total | (F.col("scope") != TOTAL_SCOPE))
     return (
         verified.select(*REPORT_COLUMNS, "verdict", "failed_assertions")
         .join(checks, DAY_KEY)
-        .withColumn("accepted", accepted)
+        .withColumn("accepted", F.expr(f"verdict = 'OK' AND (dry OR ({DAY_IS_SOUND}))"))
         .selectExpr("run_id", "* EXCEPT (run_id)")
     )

@@ -55,7 +55,7 @@ def orders_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDERS_RAW_SQL = f"""
 WITH {LANDED_SALES}
 SELECT run_id, page_no, order_pos, amazon_order_id, marketplace_id, country, order_status,
-       units_sold, record::VARCHAR AS raw_json_str
+       units_sold, json_normalize(record)::VARCHAR AS raw_json_str
 FROM occurrences
 """
 
@@ -71,7 +71,7 @@ ORDER_ITEMS_RAW_SQL = f"""
 WITH {LANDED_SALES}
 SELECT run_id, page_no, order_pos, item_page_no, item_pos, amazon_order_id, asin, seller_sku,
        quantity_ordered, order_status AS item_status, country, marketplace_id,
-       item::VARCHAR AS raw_json_str
+       json_normalize(item)::VARCHAR AS raw_json_str
 FROM occurrences JOIN lines USING (run_id, amazon_order_id)
 """
 

@@ -38,12 +38,12 @@ fba AS (
                AS qty_reserved_customer_orders,
            if(qty_reserved_total < qty_reserved_customer_orders,
               0, qty_reserved_total - qty_reserved_customer_orders) AS qty_reserved_effective,
-           record::VARCHAR AS raw_json_str
+           json_normalize(record)::VARCHAR AS raw_json_str
     FROM entries LEFT JOIN marketplaces ON country = request_key WHERE endpoint = 'fba'),
 awd AS (
     SELECT run_id, page_no, entry_pos, seller_id, snapshot_date, inv_pool, asin,
            {quantity("record", "availableQuantity")} AS qty_available, 0::BIGINT AS qty_inbound,
-           record::VARCHAR AS raw_json_str
+           json_normalize(record)::VARCHAR AS raw_json_str
     FROM entries WHERE endpoint = 'awd')"""
 
 

@@ -18,6 +18,11 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.backtest_demand_forecast(Inputs(spark, data_dir), Warehouse.scratch(spark))
 
 
+def next_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's forecast units for the seven days after the last stored one."""
+    return training.forecast_next_week(Inputs(spark, data_dir))
+
+
 def cancellation_risk_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:

@@ -29,7 +29,11 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The jobs run many short queries, so what Spark spends on each one apart from its data counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -49,7 +53,9 @@ def apply_defaults(spark: SparkSession) -> None:
     """Set the options that the jobs rely on, except those that the session already sets."""
     defaults = dict(RUNTIME_DEFAULTS)
     if _is_local(spark):
+        # On one machine, a shuffle should keep every core busy and need not do more than that.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketledger.session import apply_defaults
 from marketledger.sources.marketplaces import Marketplaces
@@ -16,20 +17,31 @@ from marketledger.sources.schemas import INPUT_SCHEMAS
 
 
 class Inputs:
-    """A folder with one ``<table>.parquet`` per input table, each a file or a folder of files."""
+    """A folder with one ``<table>.parquet`` per input table, each a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    ``elsewhere`` gives the paths of tables that lie outside it, such as another job's output.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None
+    ) -> None:
         apply_defaults(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._elsewhere = dict(elsewhere or {})
+        if unknown := sorted(set(self._elsewhere) - set(INPUT_SCHEMAS)):
+            raise ValueError(f"not an input table: {', '.join(unknown)}")
 
     def path(self, table: str) -> str:
         """Where an input table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return self._elsewhere.get(table, f"{self.folder}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
         """An input table with its declared schema, as its files stand now."""
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+        schema = StructType.fromDDL(INPUT_SCHEMAS[table])
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        # Spark moves the columns by which a folder is partitioned to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     @cached_property
     def marketplaces(self) -> Marketplaces:

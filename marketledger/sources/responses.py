@@ -3,10 +3,15 @@
 Bodies are parsed in the scan, and redelivered responses are dropped afterwards, so only the
 fields that a job uses are shuffled. A page is *usable* if its status is 2xx and its whole body
 is one JSON object. Other pages are kept without records, because they decide a run's status.
+
+A page holds its typed ``records`` and, in a column of its own, their JSON as ``raw_records``.
+Catalyst prunes the latter wherever it is not stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +26,8 @@ from marketledger.functions.json_values import (
 )
 from marketledger.functions.numbers import or_zero
 from marketledger.functions.orders import has_order_key, is_canceled, net_units, order_flags
-from marketledger.functions.text import non_empty, or_empty
+from marketledger.functions.reuse import built_once
+from marketledger.functions.text import or_empty
 from marketledger.sources.schemas import RESPONSE_KEY
 
 # The key under which each endpoint lists its records.
@@ -45,14 +51,28 @@ FBA_SCHEMA = """struct<asin: string, inventoryDetails: struct<
         totalReservedQuantity: variant, pendingCustomerOrderQuantity: variant>>>"""
 AWD_SCHEMA = "struct<asin: string, availableQuantity: variant>"
 
+# About 50 MB of run ids in memory.
+MAX_BROADCAST_RUNS = 500_000
+
 _ORDER_COLUMNS = """struct<
     amazon_order_id: string, marketplace_id: string, order_status: string, sales_channel: string>"""
 
 
+def skip_other_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Spare the parsing of responses that belong to none of ``runs``, where that is cheap.
+
+    It is while the run ids are few enough to broadcast. Beyond that, filtering would shuffle
+    whole bodies, so all responses stay and the later join with the runs drops the others.
+    """
+    run_ids = runs.select("run_id")
+    if run_ids.count() > MAX_BROADCAST_RUNS:
+        return responses
+    return responses.join(F.broadcast(run_ids), "run_id", "left_semi")
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """Add ``usable`` and, for usable pages, the unwrapped ``payload`` and its ``wrap_depth``."""
-    parsed = F.when(is_success("http_status"), parse_payload("body"))
-    decoded = with_parsed(responses, "parsed", parsed)
+    decoded = with_parsed(responses, "parsed", _parsed_body())
     return decoded.selectExpr("*", "parsed.*", "parsed IS NOT NULL AS usable").drop("parsed")
 
 
@@ -67,6 +87,7 @@ def records(endpoint: str, schema: str = "variant") -> Column:
     return F.coalesce(listed, F.array())
 
 
+@built_once
 def next_token() -> Column:
     """The token with which a decoded page points to the next one; empty at the end."""
     return or_empty(
@@ -78,16 +99,7 @@ def next_token() -> Column:
 
 def order_pages(responses: DataFrame) -> DataFrame:
     """One row per page of each run's order listing."""
-    pages = _pages(responses, "orders").withColumn(
-        "records", records("orders", ORDER_SCHEMA).cast(f"array<{_ORDER_COLUMNS}>")
-    )
-    canceled = F.filter("records", lambda order: is_canceled(order.order_status))
-    return _distinct_pages(
-        pages,
-        records("orders", "string"),
-        canceled_count=F.size(canceled),
-        has_next_token=non_empty(next_token()),
-    )
+    return _distinct_pages(responses, ["orders"], *_order_page_columns())
 
 
 def item_pages(responses: DataFrame) -> DataFrame:
@@ -95,33 +107,7 @@ def item_pages(responses: DataFrame) -> DataFrame:
 
     ``fault`` is null for a sound page. A null or empty list of lines is sound.
     """
-
-    def line(item: Column) -> Column:
-        return F.struct(
-            item.ASIN.alias("asin"),
-            item.SellerSKU.alias("seller_sku"),
-            quantity(item.QuantityOrdered).alias("quantity_ordered"),
-            quantity(item.QuantityCancelled).alias("quantity_cancelled"),
-        )
-
-    def add_units(units: Column, item: Column) -> Column:
-        return units + net_units(item.quantity_ordered, item.quantity_cancelled)
-
-    lines = F.transform(records("order_items", ITEM_SCHEMA), line)
-    lacks_list = (F.size("records") == 0) & ~has_field("payload", "$.OrderItems")
-    fault = (
-        F.when(~is_success("http_status"), "http_error")
-        .when(~F.col("usable"), "not_json_object")
-        .when(lacks_list, "items_key_missing")
-        .when(F.exists("records", lambda item: item.quantity_ordered.isNull()), "bad_quantity")
-    )
-    return _distinct_pages(
-        _pages(responses, "order_items").withColumn("records", lines),
-        records("order_items", "string"),
-        units=F.aggregate("records", F.lit(0).cast("bigint"), add_units),
-        fault=fault,
-        payload_keys=object_keys("payload"),
-    )
+    return _distinct_pages(responses, ["order_items"], *_item_page_columns())
 
 
 def stock_pages(responses: DataFrame) -> DataFrame:
@@ -130,20 +116,7 @@ def stock_pages(responses: DataFrame) -> DataFrame:
     A stock level is null if a quantity that it is computed from cannot be read, and
     ``has_bad_quantity`` tells whether the page holds such an entry.
     """
-    is_fba = F.col("endpoint") == "fba"
-    entries = F.when(is_fba, F.transform(records("fba", FBA_SCHEMA), _fba_entry)).otherwise(
-        F.transform(records("awd", AWD_SCHEMA), _awd_entry)
-    )
-
-    def unreadable(entry: Column) -> Column:
-        reserved = entry.qty_reserved_total.isNull() | entry.qty_reserved_customer_orders.isNull()
-        return entry.qty_available.isNull() | entry.qty_inbound.isNull() | (is_fba & reserved)
-
-    return _distinct_pages(
-        _pages(responses, *STOCK_ENDPOINTS).withColumn("records", entries),
-        F.when(is_fba, records("fba", "string")).otherwise(records("awd", "string")),
-        has_bad_quantity=F.exists("records", unreadable),
-    )
+    return _distinct_pages(responses, STOCK_ENDPOINTS, *_stock_page_columns())
 
 
 def without_raw_json(pages: DataFrame) -> DataFrame:
@@ -184,22 +157,19 @@ def stock_entries(pages: DataFrame) -> DataFrame:
     )
 
 
-def _pages(responses: DataFrame, *endpoints: str) -> DataFrame:
-    return decode(responses.where(F.col("endpoint").isin(*endpoints)))
-
-
-def _distinct_pages(pages: DataFrame, raw_records: Column, **details: Column) -> DataFrame:
-    # The raw JSON is a column of its own, so that Catalyst prunes it wherever it is not stored.
+def _distinct_pages(
+    responses: DataFrame, endpoints: Sequence[str], typed_records: Column, details: list[Column]
+) -> DataFrame:
+    pages = decode(responses.where(F.col("endpoint").isin(*endpoints)))
     return drop_copies(
-        pages.select(
+        pages.withColumn("records", typed_records).select(
             *RESPONSE_KEY,
             "http_status",
             "usable",
             F.when(~is_success("http_status"), F.col("body")).alias("error_body"),
             "records",
             F.size("records").alias("record_count"),
-            raw_records.alias("raw_records"),
-            *[value.alias(name) for name, value in details.items()],
+            *details,
         )
     )
 
@@ -213,6 +183,68 @@ def _one_row_per_record(pages: DataFrame, position: str, *page_columns: str) ->
     )
 
 
+@built_once
+def _parsed_body() -> Column:
+    return F.when(is_success("http_status"), parse_payload("body"))
+
+
+@built_once
+def _order_page_columns() -> tuple[Column, list[Column]]:
+    canceled = F.filter("records", lambda order: is_canceled(order.order_status))
+    return records("orders", ORDER_SCHEMA).cast(f"array<{_ORDER_COLUMNS}>"), [
+        records("orders", "string").alias("raw_records"),
+        F.size(canceled).alias("canceled_count"),
+        (next_token() != "").alias("has_next_token"),
+    ]
+
+
+@built_once
+def _item_page_columns() -> tuple[Column, list[Column]]:
+    def add_units(units: Column, line: Column) -> Column:
+        return units + net_units(line.quantity_ordered, line.quantity_cancelled)
+
+    lacks_list = (F.size("records") == 0) & ~has_field("payload", "$.OrderItems")
+    fault = (
+        F.when(~is_success("http_status"), "http_error")
+        .when(~F.col("usable"), "not_json_object")
+        .when(lacks_list, "items_key_missing")
+        .when(F.exists("records", lambda line: line.quantity_ordered.isNull()), "bad_quantity")
+    )
+    return F.transform(records("order_items", ITEM_SCHEMA), _order_line), [
+        records("order_items", "string").alias("raw_records"),
+        F.aggregate("records", F.lit(0).cast("bigint"), add_units).alias("units"),
+        fault.alias("fault"),
+        object_keys("payload").alias("payload_keys"),
+    ]
+
+
+@built_once
+def _stock_page_columns() -> tuple[Column, list[Column]]:
+    is_fba = F.col("endpoint") == "fba"
+
+    def unreadable(entry: Column) -> Column:
+        reserved = entry.qty_reserved_total.isNull() | entry.qty_reserved_customer_orders.isNull()
+        return entry.qty_available.isNull() | entry.qty_inbound.isNull() | (is_fba & reserved)
+
+    entries = F.when(is_fba, F.transform(records("fba", FBA_SCHEMA), _fba_entry)).otherwise(
+        F.transform(records("awd", AWD_SCHEMA), _awd_entry)
+    )
+    raw_entries = F.when(is_fba, records("fba", "string")).otherwise(records("awd", "string"))
+    return entries, [
+        raw_entries.alias("raw_records"),
+        F.exists("records", unreadable).alias("has_bad_quantity"),
+    ]
+
+
+def _order_line(item: Column) -> Column:
+    return F.struct(
+        item.ASIN.alias("asin"),
+        item.SellerSKU.alias("seller_sku"),
+        quantity(item.QuantityOrdered).alias("quantity_ordered"),
+        quantity(item.QuantityCancelled).alias("quantity_cancelled"),
+    )
+
+
 def _fba_entry(summary: Column) -> Column:
     details = summary.inventoryDetails
     reserved = details.reservedQuantity

@@ -62,9 +62,10 @@ class BatchLog:
 
     def superseded_folders(self) -> list[str]:
         """The folders that not even a restart reads again, for a retention policy to remove."""
-        needed = {*self._live_folders(), *self._live_folders(self.next_version() - 1)}
-        written = [*self._complete(_CHANGES).values(), *self._complete(_SNAPSHOT).values()]
-        return sorted(set(written) - needed)
+        last = self.next_version() - 1
+        earlier = self._complete(_CHANGES, last), self._complete(_SNAPSHOT, last)
+        written = {folder for versions in earlier for folder in versions.values()}
+        return sorted(written - set(self._live_folders(before=last)))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -8,7 +8,9 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketledger.sources.schemas import INPUT_SCHEMAS
 
@@ -25,6 +27,14 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def evaluate(spark: SparkSession, expression: Column, values: list, schema: str = "x string") -> list:
+    """The value of an expression for each input, which is a tuple if there are several columns."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    inputs = [dict(zip(columns.names, v if isinstance(v, tuple) else [v])) for v in values]
+    frame = spark.createDataFrame(pa.Table.from_pylist(inputs, columns))
+    return [row[0] for row in frame.select(expression).collect()]
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a result as tuples in a fixed order, with timestamps in UTC."""
     if isinstance(result, DataFrame):
