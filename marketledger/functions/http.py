@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketledger.functions.json_values import parse_object
+from marketledger.functions.json_values import field, json_type, parse_object
 from marketledger.functions.numbers import or_zero
 from marketledger.functions.text import preview, strip
 
@@ -45,9 +45,11 @@ def error_message(status: Column | str, body: Column | str) -> Column:
     def filled(path: str) -> Column:
         return F.nullif(value(path), F.lit(""))
 
+    entry = field(F.try_parse_json(body), "$.errors[0]")
+    as_json = F.when(json_type(entry) == "string", F.to_json(entry)).otherwise(value("errors[0]"))
     first_error = F.concat(
         F.coalesce(F.concat(filled("errors[0].code"), F.lit(" - ")), F.lit("")),
-        F.coalesce(filled("errors[0].message"), filled("errors[0].details"), value("errors[0]")),
+        F.coalesce(filled("errors[0].message"), filled("errors[0].details"), as_json),
     )
     stated = F.coalesce(first_error, value("message"), value("error"))
     detail = F.coalesce(

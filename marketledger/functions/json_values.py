@@ -96,13 +96,28 @@ def parse_payload(text: Column | str) -> Column:
     return _read_whole_object(text, unwrap)
 
 
-def with_members(text: Column | str, additions: dict[str, Column]) -> Column:
-    """The JSON object in ``text`` with further members, which replace any of the same name."""
-    added = F.map_from_arrays(
-        F.lit(list(additions)), F.array(*[value.cast("variant") for value in additions.values()])
+def payload_text(text: Column | str, wrap_depth: Column) -> Column:
+    """The JSON text of the object that :func:`parse_payload` reached.
+
+    Text that is stored is cut from the original, since a variant sorts keys and turns 2.0 to 2.
+    """
+    steps = F.array_repeat(F.lit(0), wrap_depth)
+    return F.aggregate(steps, text, lambda outer, _: F.from_json(outer, "payload string").payload)
+
+
+def element_texts(text: Column | str, wrap_depth: Column, key: str) -> Column:
+    """The JSON text of each element of a list in the payload, like :func:`payload_text`."""
+    listed = f"struct<{key}: array<string>>"
+    wrapped_once = F.from_json(payload_text(text, wrap_depth - 1), f"payload {listed}")
+    return F.when(wrap_depth == 0, F.from_json(text, listed)[key]).when(
+        wrap_depth > 0, wrapped_once.payload[key]
     )
-    kept = F.map_filter(members(F.parse_json(text)), lambda key, _: ~key.isin(*additions))
-    return F.to_json(F.map_concat(kept, added))
+
+
+def with_members(text: Column | str, additions: dict[str, Column]) -> Column:
+    """Add members to the compact text of a JSON object that has at least one already."""
+    added = F.to_json(F.struct(*[value.alias(name) for name, value in additions.items()]))
+    return F.concat(F.left(text, F.length(text) - 1), F.lit(","), F.substr(added, F.lit(2)))
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:

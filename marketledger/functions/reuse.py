@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
 
 T = TypeVar("T")
 
@@ -18,4 +18,4 @@ def built_once(build: Callable[[], T]) -> Callable[[], T]:
     the JSON decoders. A column that names no DataFrame can serve any number of queries.
     """
     remembered = lru_cache(maxsize=1)(lambda context: build())
-    return wraps(build)(lambda: remembered(SparkSession.active().sparkContext))
+    return wraps(build)(lambda: remembered(SparkContext.getOrCreate()))

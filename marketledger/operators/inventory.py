@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketledger.functions.numbers import total
+from marketledger.functions.numbers import or_zero, total
 from marketledger.functions.scopes import AWD_POOL, AWD_SCOPE, fba_pools
 from marketledger.operators.paging import CHAIN_KEY
 from marketledger.sources.marketplaces import Marketplaces
@@ -13,12 +13,12 @@ from marketledger.sources.responses import stock_entries
 
 _ENTRY_COLUMNS = [
     "run_id",
-    "seller_id",
-    "snapshot_date",
-    "ingested_at",
     "inv_pool",
     "page_no",
     "entry_pos",
+    "seller_id",
+    "snapshot_date",
+    "ingested_at",
     "asin",
 ]
 
@@ -88,7 +88,7 @@ def inventory_status(runs: DataFrame, pages: DataFrame) -> DataFrame:
     ok = F.isnull("failed_stage")
 
     def if_complete(count: str) -> Column:
-        return F.when(ok, F.coalesce(count, F.lit(0))).alias(count)
+        return F.when(ok, or_zero(count)).alias(count)
 
     return runs.join(outcomes, "run_id", "left").select(
         *runs.columns,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.dates import week_start
 from marketledger.functions.scopes import ALL
-from marketledger.operators.skew import with_totals_before
+from marketledger.operators.skew import lookup, with_totals_before
 from marketledger.operators.versions import first_rows
 from marketledger.session import checkpoint
 from marketledger.sources.schemas import DAY_KEY
@@ -89,24 +89,20 @@ def abc_classes(asin_sales: DataFrame) -> DataFrame:
     )
     earlier = {"products_before": F.lit(1), "units_before": F.col("units_sold")}
     totals = products.groupBy("scope").agg(F.sum("units_sold").alias("scope_units"))
-    by_scope = F.map_from_entries(F.collect_list(F.struct("scope", "scope_units")))
     scope_units, percent_before = F.col("scope_units"), F.col("units_before") * 100
     abc_class = (
         F.when(percent_before < scope_units * CLASS_A_PERCENT, "A")
         .when(percent_before < scope_units * CLASS_B_PERCENT, "B")
         .otherwise("C")
     )
-    return (
-        with_totals_before(products, ["scope"], "block", best_first, earlier)
-        .withColumn("scope_units", totals.agg(by_scope).scalar()[F.col("scope")])
-        .select(
-            "scope",
-            "asin",
-            "units_sold",
-            (F.col("products_before") + 1).alias("sales_rank"),
-            F.expr("(units_before + units_sold) / scope_units").alias("cumulative_share"),
-            abc_class.alias("abc_class"),
-        )
+    ranked = with_totals_before(products, ["scope"], "block", best_first, earlier)
+    return lookup(ranked, totals, ["scope"]).select(
+        "scope",
+        "asin",
+        "units_sold",
+        (F.col("products_before") + 1).alias("sales_rank"),
+        F.expr("(units_before + units_sold) / scope_units").alias("cumulative_share"),
+        abc_class.alias("abc_class"),
     )
 
 

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketledger.operators.inventory import awd_stock, fba_stock, inventory_status
 from marketledger.operators.sales_runs import registered_runs
@@ -14,7 +15,7 @@ from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint, run_together
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
 from marketledger.sources.responses import stock_pages
-from marketledger.sources.schemas import DAY_KEY
+from marketledger.sources.schemas import DAY_KEY, INPUT_SCHEMAS
 
 _ENTRY_KEY = ["run_id", "snapshot_date", "inv_pool", "page_no", "entry_pos"]
 
@@ -56,6 +57,13 @@ def run_inventory_snapshots(
     return log.with_stored(report)
 
 
+def stored_stock(warehouse: Warehouse) -> DataFrame:
+    """Both snapshot tables as one stock history, which is what the stock operators take."""
+    fba, awd = (warehouse.table(name).read() for name in ("inventory_fba", "inventory_awd"))
+    history = StructType.fromDDL(INPUT_SCHEMAS["stock_history"])
+    return fba.unionByName(awd, allowMissingColumns=True).select(*history.names)
+
+
 def _report(statuses: DataFrame) -> DataFrame:
     row_counts = F.expr("map('inventory_fba', fba_rows_count, 'inventory_awd', awd_rows_count)")
     inserted = F.map_filter(row_counts, lambda _, rows: F.expr(STORABLE) & (rows > 0))

@@ -28,7 +28,9 @@ def load_landing_area(
     lines = selection.apply(read_lines(warehouse.spark, landing_folder))
     lines = checkpoint(lines.withColumn("line", F.when(F.isnotnull("defect"), F.col("line"))))
     responses = sound_responses(lines)
-    torn = lines.where("defect IS NOT NULL").select(*BY_DAY_AND_SCOPE, "file_name", "defect", "line")
+    torn = lines.where("defect IS NOT NULL").select(
+        *BY_DAY_AND_SCOPE, "file_name", "defect", "line"
+    )
     run_together(
         warehouse.spark,
         [

@@ -38,21 +38,19 @@ fba AS (
                AS qty_reserved_customer_orders,
            if(qty_reserved_total < qty_reserved_customer_orders,
               0, qty_reserved_total - qty_reserved_customer_orders) AS qty_reserved_effective,
-           json_normalize(record)::VARCHAR AS raw_json_str
+           record::VARCHAR AS raw_json_str
     FROM entries LEFT JOIN marketplaces ON country = request_key WHERE endpoint = 'fba'),
 awd AS (
     SELECT run_id, page_no, entry_pos, seller_id, snapshot_date, inv_pool, asin,
            {quantity("record", "availableQuantity")} AS qty_available, 0::BIGINT AS qty_inbound,
-           json_normalize(record)::VARCHAR AS raw_json_str
+           record::VARCHAR AS raw_json_str
     FROM entries WHERE endpoint = 'awd')"""
 
 
 def inventory_fba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fulfilment-centre stock per run, pool and entry: available, inbound and reserved."""
     inputs = Inputs(spark, data_dir)
-    key = "run_id, inv_pool, page_no, entry_pos"
-    stock = fba_stock(*_runs_and_pages(inputs), inputs.marketplaces)
-    return stock.selectExpr(*key.split(", "), f"* EXCEPT ({key}, ingested_at)")
+    return fba_stock(*_runs_and_pages(inputs), inputs.marketplaces).drop("ingested_at")
 
 
 INVENTORY_FBA_SQL = f"WITH {_LANDED_STOCK} SELECT * FROM fba"
@@ -85,7 +83,8 @@ staged AS (
         WHEN run_id IN (SELECT run_id FROM unread WHERE endpoint = 'fba') THEN 'fba_summary'
         WHEN run_id IN (SELECT run_id FROM unread WHERE endpoint = 'awd') THEN 'awd_summary'
         WHEN run_id IN (
-            SELECT run_id FROM fba WHERE qty_available + qty_inbound + qty_reserved_effective IS NULL
+            SELECT run_id FROM fba
+            WHERE qty_available + qty_inbound + qty_reserved_effective IS NULL
             UNION SELECT run_id FROM awd WHERE qty_available IS NULL) THEN 'error'
         ELSE 'complete' END AS stage
     FROM sync_runs WHERE job = 'inventory')

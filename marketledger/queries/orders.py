@@ -59,7 +59,8 @@ counted AS (
     SELECT filter_mode, seller_id, scope, snapshot_date, country, 1 AS orders, units
     FROM dated WHERE is_valid
     UNION ALL
-    SELECT filter_mode, seller_id, scope, snapshot_date, 'EU', is_valid::INTEGER, if(is_valid, units, 0)
+    SELECT filter_mode, seller_id, scope, snapshot_date, 'EU',
+           is_valid::INTEGER, if(is_valid, units, 0)
     FROM dated WHERE scope = 'EU'
     UNION ALL
     SELECT filter_mode, seller_id, scope, snapshot_date, marketplaces.country, 0, 0
@@ -204,7 +205,8 @@ WITH sightings AS (
     FROM order_feed WHERE amazon_order_id <> '' GROUP BY ALL),
 changes AS (
     FROM sightings
-    QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY amazon_order_id ORDER BY valid_from))
+    QUALIFY status IS DISTINCT FROM lag(status) OVER (
+        PARTITION BY amazon_order_id ORDER BY valid_from))
 SELECT amazon_order_id, (row_number() OVER turn)::INTEGER AS period_no, status, valid_from,
        lead(valid_from) OVER turn AS valid_to, valid_to IS NULL AS is_current
 FROM changes WINDOW turn AS (PARTITION BY amazon_order_id ORDER BY valid_from)
@@ -263,7 +265,8 @@ items AS (
           FROM current_orders JOIN lines USING (amazon_order_id) WHERE is_valid AND asin <> ''))
 SELECT a.asin AS asin_a, b.asin AS asin_b, count(*) AS pair_orders,
        a.baskets AS orders_a, b.baskets AS orders_b,
-       count(*) * (SELECT count(DISTINCT amazon_order_id) FROM items) / (a.baskets * b.baskets) AS lift
+       count(*) * (SELECT count(DISTINCT amazon_order_id) FROM items)
+           / (a.baskets * b.baskets) AS lift
 FROM items AS a JOIN items AS b USING (amazon_order_id) WHERE a.asin < b.asin
 GROUP BY a.asin, b.asin, a.baskets, b.baskets HAVING count(*) >= 3
 """

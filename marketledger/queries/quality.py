@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketledger.operators import quality
 from marketledger.plans.validation import SalesHistory, validate_history
@@ -45,7 +44,8 @@ countries AS (
     GROUP BY ALL),
 any_total AS (SELECT DISTINCT {_DAY}, true AS has_total FROM daily_agg_history WHERE {_IS_TOTAL})
 SELECT * EXCLUDE (duplicated, totals, has_total),
-       coalesce(duplicated, 0) AS duplicate_group_count, coalesce(totals, 0)::BIGINT AS summary_rows,
+       coalesce(duplicated, 0) AS duplicate_group_count,
+       coalesce(totals, 0)::BIGINT AS summary_rows,
        if(duplicate_group_count = 0, 'PASS', 'FAIL') AS duplicates_result,
        if(summary_rows = 1, 'PASS', 'FAIL') AS total_row_result,
        if(has_total, 'PASS', 'FAIL') AS total_view_result
@@ -62,8 +62,8 @@ def duplicate_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_ITEM_KEYS_SQL = f"""
 SELECT {_DAY}, amazon_order_id, asin, marketplace_id, country, count(*) AS row_count,
        count(DISTINCT run_id) AS run_count, count(DISTINCT raw_json_str) AS distinct_lines,
-       CASE WHEN run_count > 1 THEN 'tied_runs' WHEN distinct_lines < row_count THEN 'repeated_write'
-            ELSE 'separate_lines' END AS cause
+       CASE WHEN run_count > 1 THEN 'tied_runs'
+            WHEN distinct_lines < row_count THEN 'repeated_write' ELSE 'separate_lines' END AS cause
 FROM (FROM order_items_history QUALIFY {_IS_LATEST})
 WHERE asin || marketplace_id || country IS NOT NULL
 GROUP BY {_DAY}, amazon_order_id, asin, marketplace_id, country HAVING row_count > 1
@@ -74,7 +74,7 @@ def rerun_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the two newest versions of each day hold the same rows, in each sales table."""
     inputs = Inputs(spark, data_dir)
     comparisons = [
-        quality.rerun_reproducibility(inputs.read(name)).select(F.lit(name).alias("table_name"), "*")
+        quality.rerun_reproducibility(inputs.read(name)).selectExpr(f"'{name}' AS table_name", "*")
         for name in _SALES_TABLES
     ]
     return reduce(DataFrame.unionByName, comparisons)

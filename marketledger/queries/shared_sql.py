@@ -20,7 +20,8 @@ def non_amazon(channel: str) -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is an object, otherwise null."""
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    value = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({value}) = 'OBJECT' THEN {value} END"
 
 
 def quantity(record: str, path: str) -> str:
@@ -28,7 +29,8 @@ def quantity(record: str, path: str) -> str:
     text = f"({record} ->> '$.{path}')"
     return f"""CASE
         WHEN coalesce({text}, '') = '' THEN 0
-        WHEN json_type({record}, '$.{path}') = 'DOUBLE' THEN trunc(try_cast({text} AS DOUBLE))::BIGINT
+        WHEN json_type({record}, '$.{path}') = 'DOUBLE'
+            THEN trunc(try_cast({text} AS DOUBLE))::BIGINT
         WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS BIGINT) END"""
 
 
@@ -72,7 +74,8 @@ decoded AS (
            coalesce(json_extract_string(payload,
                if(endpoint IN ('fba', 'awd'), '$.nextToken', '$.NextToken')), '') AS token
     FROM responses JOIN layers USING (run_id, endpoint, request_key, page_no)
-    QUALIFY wrap_depth = max(wrap_depth) OVER (PARTITION BY run_id, endpoint, request_key, page_no)),
+    QUALIFY wrap_depth = max(wrap_depth) OVER (
+        PARTITION BY run_id, endpoint, request_key, page_no)),
 records AS (
     SELECT run_id, endpoint, request_key, page_no, snapshot_date,
            generate_subscripts(listed, 1)::INTEGER AS place, unnest(listed) AS record
@@ -106,7 +109,8 @@ occurrences AS (
                FROM lines GROUP BY ALL) USING (run_id, amazon_order_id)
     WHERE amazon_order_id <> '' AND marketplace_id <> ''),
 item_faults AS (
-    SELECT run_id, request_key AS amazon_order_id, page_no, http_status, status, payload_keys, usable,
+    SELECT run_id, request_key AS amazon_order_id, page_no,
+           http_status, status, payload_keys, usable,
            CASE WHEN NOT ok THEN 'http_error'
                 WHEN NOT usable THEN 'not_json_object'
                 WHEN NOT list_contains(payload_keys, 'OrderItems') THEN 'items_key_missing'
@@ -151,7 +155,8 @@ current_orders AS (
     FROM order_feed
     LEFT JOIN scopes USING (scope) LEFT JOIN marketplaces USING (scope, marketplace_id)
     WHERE amazon_order_id <> '' AND marketplace_id <> ''
-    QUALIFY row_number() OVER (PARTITION BY amazon_order_id ORDER BY updated_at DESC, seq DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY amazon_order_id ORDER BY updated_at DESC, seq DESC) = 1),
 lines AS (
     SELECT DISTINCT * EXCLUDE (seller_id), seller_id AS line_seller_id,
            greatest(0, coalesce(quantity_ordered, 0) - coalesce(quantity_cancelled, 0)) AS units

@@ -27,7 +27,8 @@ current_stock AS (
 planned AS (
     SELECT *, (
         SELECT coalesce(sum(units_sold), 0)::BIGINT FROM pool_sales AS sold
-        WHERE (sold.seller_id, sold.inv_pool, sold.asin) = (held.seller_id, held.inv_pool, held.asin)
+        WHERE (sold.seller_id, sold.inv_pool, sold.asin)
+                = (held.seller_id, held.inv_pool, held.asin)
             AND sold.snapshot_date BETWEEN held.snapshot_date - 28 AND held.snapshot_date - 1
         ) AS units_28d
     FROM current_stock AS held WHERE inv_pool <> 'US_AWD')"""
@@ -111,14 +112,16 @@ def stock_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 STOCK_FLOW_RECONCILIATION_SQL = f"""
 WITH {_STOCK_AND_SALES},
 steps AS (
-    SELECT seller_id, inv_pool, asin, snapshot_date, lag(snapshot_date) OVER series AS previous_date,
+    SELECT seller_id, inv_pool, asin, snapshot_date,
+           lag(snapshot_date) OVER series AS previous_date,
            qty_available - lag(qty_available) OVER series AS stock_change
     FROM observations WHERE inv_pool <> 'US_AWD'
     WINDOW series AS (PARTITION BY seller_id, inv_pool, asin ORDER BY snapshot_date)
     QUALIFY previous_date IS NOT NULL),
 with_sales AS (
     SELECT steps.*, coalesce(sum(units_sold) FILTER (
-        sold.snapshot_date BETWEEN previous_date AND steps.snapshot_date - 1), 0)::BIGINT AS units_sold
+        sold.snapshot_date BETWEEN previous_date AND steps.snapshot_date - 1), 0)::BIGINT
+        AS units_sold
     FROM steps LEFT JOIN pool_sales AS sold USING (seller_id, inv_pool, asin) GROUP BY ALL)
 SELECT *, stock_change + units_sold AS net_receipts FROM with_sales
 """

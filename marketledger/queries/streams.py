@@ -116,7 +116,8 @@ def stream_api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_API_ERROR_RATES_SQL = """
 WITH windowed AS (
     SELECT scope, endpoint, coalesce(http_status, 0) AS status,
-           to_timestamp((floor(epoch(landed_at) / 900) - unnest([0, 1, 2, 3])) * 900) AS window_start
+           to_timestamp((floor(epoch(landed_at) / 900) - unnest([0, 1, 2, 3])) * 900)
+               AS window_start
     FROM (SELECT DISTINCT * FROM api_responses))
 SELECT window_start, scope, endpoint, count(*) AS responses,
        count(*) FILTER (status NOT BETWEEN 200 AND 299) AS failed,

@@ -29,6 +29,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A stream checkpoints in every batch; Spark drops those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs run many short queries, so what Spark spends on each one apart from its data counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -52,10 +54,15 @@ def build_session(
 def apply_defaults(spark: SparkSession) -> None:
     """Set the options that the jobs rely on, except those that the session already sets."""
     defaults = dict(RUNTIME_DEFAULTS)
+    cores = spark.sparkContext.defaultParallelism
     if _is_local(spark):
         # On one machine, a shuffle should keep every core busy and need not do more than that.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = str(cores)
         defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
+    elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Adaptive execution merges small partitions but never makes more, so start with many.
+        initial = max(2048, 4 * cores)
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(initial)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -67,12 +74,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not _is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="marketledger-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="marketledger-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

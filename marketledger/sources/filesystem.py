@@ -19,6 +19,10 @@ class Folder:
         self._root = self._hadoop.Path(path)
         self._fs = self._root.getFileSystem(self._settings)
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._fs.exists(self._root)
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths of the entries that match a pattern below this folder."""
         return [status.getPath().toString() for status in self._matches(pattern)]
@@ -27,6 +31,10 @@ class Folder:
         """Whether any entry matches a pattern below this folder."""
         return len(self._matches(pattern)) > 0
 
+    def lone_file_size(self) -> int | None:
+        """The size in bytes if the path is one file instead of a folder; otherwise None."""
+        return self._fs.getFileStatus(self._root).getLen() if self._fs.isFile(self._root) else None
+
     def partition_columns(self) -> list[str]:
         """The columns by which the files below this folder are partitioned."""
         columns, parent = [], self._root

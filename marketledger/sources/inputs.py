@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketledger.session import apply_defaults
-from marketledger.sources.marketplaces import Marketplaces
-from marketledger.sources.schemas import INPUT_SCHEMAS
+from marketledger.sources.filesystem import Folder
+from marketledger.sources.marketplaces import STANDARD_MARKETPLACES, Marketplaces
+from marketledger.sources.schemas import INPUT_SCHEMAS, RESPONSE_KEY
+
+# The tables that hold JSON, where parsing costs far more than reading, and their keys.
+_JSON_TABLE_KEYS = {"api_responses": RESPONSE_KEY, "trigger_log": ["call_id"]}
+_BYTES_PER_PARSING_TASK = 128 << 10
+
+# A Parquet file up to this size is usually one row group, which Spark cannot split.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 class Inputs:
@@ -41,13 +49,28 @@ class Inputs:
         schema = StructType.fromDDL(INPUT_SCHEMAS[table])
         rows = self.spark.read.schema(schema).parquet(self.path(table))
         # Spark moves the columns by which a folder is partitioned to the end.
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        if rows.columns != schema.names:
+            rows = rows.select(*schema.names)
+        return self._spread_for_parsing(table, rows) if table in _JSON_TABLE_KEYS else rows
 
     @cached_property
     def marketplaces(self) -> Marketplaces:
-        """The marketplace settings."""
+        """The marketplace settings, or the standard ones if the folder has none."""
+        if not Folder(self.spark, self.path("marketplaces")).exists():
+            return Marketplaces(STANDARD_MARKETPLACES)
         return Marketplaces.from_table(self.read("marketplaces"))
 
+    def _spread_for_parsing(self, table: str, rows: DataFrame) -> DataFrame:
+        """Share out a table that is one small file, all of whose JSON one task would parse.
+
+        Splitting by the key lets copies be dropped later without another shuffle.
+        """
+        size = Folder(self.spark, self.path(table)).lone_file_size() or 0
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+        if tasks < 2 or size > _ROW_GROUP_BYTES:
+            return rows
+        return rows.repartition(tasks, *_JSON_TABLE_KEYS[table])
+
 
 @dataclass(frozen=True)
 class Selection:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from marketledger.functions.json_values import field, parse_object, with_parsed
 from marketledger.functions.text import or_empty
+from marketledger.sources.filesystem import Folder
 from marketledger.sources.schemas import INPUT_SCHEMAS, RESPONSE_KEY
 from marketledger.sources.tables import BY_DAY_AND_SCOPE
 
@@ -33,11 +34,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``defect`` is null for a line that can be loaded. The files are read as text, because
     Spark's JSON reader passes over blank lines and over anything after a line's first value.
     """
+    if not _has_landed(spark, folder):
+        nothing = spark.createDataFrame([], f"{_FILE_SCHEMA}, _metadata struct<file_path: string>")
+        return _parse_lines(nothing.limit(0))
     return _parse_lines(spark.read.schema(_FILE_SCHEMA).text(folder, lineSep="\n"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files that land."""
+    """Like :func:`read_lines`, as a stream. Spark needs a first file to learn the layout from."""
+    if not _has_landed(spark, folder):
+        raise FileNotFoundError(f"no file has landed in {folder} yet")
     reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     return _parse_lines(reader.text(folder, lineSep="\n"))
 
@@ -48,6 +54,10 @@ def sound_responses(lines: DataFrame) -> DataFrame:
     return lines.where("defect IS NULL").select(*columns)
 
 
+def _has_landed(spark: SparkSession, folder: str) -> bool:
+    return Folder(spark, folder).holds("snapshot_date=*")
+
+
 def _parse_lines(files: DataFrame) -> DataFrame:
     lines = files.select(
         "snapshot_date",

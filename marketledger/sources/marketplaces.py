@@ -25,6 +25,22 @@ class Marketplace(NamedTuple):
     inv_pool: str
 
 
+# Amazon's published marketplace ids for Europe and North America, in their usual scopes.
+STANDARD_MARKETPLACES = [
+    Marketplace("A1PA6795UKMFR9", "EU", "DE", "Europe/Berlin", "DE"),
+    Marketplace("A13V1IB3VIYZZH", "EU", "FR", "Europe/Berlin", "DE"),
+    Marketplace("APJ6JRA9NG5V4", "EU", "IT", "Europe/Berlin", "DE"),
+    Marketplace("A1RKKUPIHCS9HS", "EU", "ES", "Europe/Berlin", "DE"),
+    Marketplace("A1805IZSGTT6HS", "EU", "NL", "Europe/Berlin", "DE"),
+    Marketplace("A2NODRKZP88ZB9", "EU", "SE", "Europe/Berlin", "DE"),
+    Marketplace("A1C3SOZRARQ6R3", "EU", "PL", "Europe/Berlin", "DE"),
+    Marketplace("A1F83G8C2ARO7P", "UK", "UK", "Europe/London", "UK"),
+    Marketplace("ATVPDKIKX0DER", "NA", "US", "America/Los_Angeles", "US"),
+    Marketplace("A2EUQ1WTGCTBG2", "NA", "CA", "America/Los_Angeles", "US"),
+    Marketplace("A1AM78C64UM0Y8", "NA", "MX", "America/Los_Angeles", "US"),
+]
+
+
 class Marketplaces:
     """Lookups in the settings, as column expressions.
 

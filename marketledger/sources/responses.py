@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.http import is_success
 from marketledger.functions.json_values import (
+    element_texts,
     field,
     has_field,
     object_keys,
@@ -24,7 +25,6 @@ from marketledger.functions.json_values import (
     quantity,
     with_parsed,
 )
-from marketledger.functions.numbers import or_zero
 from marketledger.functions.orders import has_order_key, is_canceled, net_units, order_flags
 from marketledger.functions.reuse import built_once
 from marketledger.functions.text import or_empty
@@ -87,6 +87,11 @@ def records(endpoint: str, schema: str = "variant") -> Column:
     return F.coalesce(listed, F.array())
 
 
+def raw_records(endpoint: str) -> Column:
+    """The JSON text of each of :func:`records`, with all fields in their stored order."""
+    return element_texts("body", F.col("wrap_depth"), RECORD_LISTS[endpoint])
+
+
 @built_once
 def next_token() -> Column:
     """The token with which a decoded page points to the next one; empty at the end."""
@@ -192,7 +197,7 @@ def _parsed_body() -> Column:
 def _order_page_columns() -> tuple[Column, list[Column]]:
     canceled = F.filter("records", lambda order: is_canceled(order.order_status))
     return records("orders", ORDER_SCHEMA).cast(f"array<{_ORDER_COLUMNS}>"), [
-        records("orders", "string").alias("raw_records"),
+        raw_records("orders").alias("raw_records"),
         F.size(canceled).alias("canceled_count"),
         (next_token() != "").alias("has_next_token"),
     ]
@@ -211,7 +216,7 @@ def _item_page_columns() -> tuple[Column, list[Column]]:
         .when(F.exists("records", lambda line: line.quantity_ordered.isNull()), "bad_quantity")
     )
     return F.transform(records("order_items", ITEM_SCHEMA), _order_line), [
-        records("order_items", "string").alias("raw_records"),
+        raw_records("order_items").alias("raw_records"),
         F.aggregate("records", F.lit(0).cast("bigint"), add_units).alias("units"),
         fault.alias("fault"),
         object_keys("payload").alias("payload_keys"),
@@ -229,7 +234,7 @@ def _stock_page_columns() -> tuple[Column, list[Column]]:
     entries = F.when(is_fba, F.transform(records("fba", FBA_SCHEMA), _fba_entry)).otherwise(
         F.transform(records("awd", AWD_SCHEMA), _awd_entry)
     )
-    raw_entries = F.when(is_fba, records("fba", "string")).otherwise(records("awd", "string"))
+    raw_entries = F.when(is_fba, raw_records("fba")).otherwise(raw_records("awd"))
     return entries, [
         raw_entries.alias("raw_records"),
         F.exists("records", unreadable).alias("has_bad_quantity"),

@@ -2,14 +2,15 @@
 
 Each version is written to a new folder, which counts once Spark has marked it complete. So a
 stop never harms the readable table, and writing a version again, as a restarted stream does,
-changes nothing. After ``snapshot_every`` versions the whole table is written out once, which
-keeps reads short. No file is ever deleted.
+changes nothing. To keep reads short, every ``fan_in`` folders of one size are combined into a
+larger one. No file is ever deleted.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,42 +20,49 @@ from marketledger.operators.skew import lookup
 from marketledger.operators.versions import newest_batch, newest_row
 from marketledger.sources.filesystem import Folder
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# The first and the last version that a folder holds.
+Span = tuple[int, int]
 
 
 class BatchLog:
     """A table to which each version adds rows exactly once."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, snapshot_every: int = 64
+        self, spark: SparkSession, path: str, schema: StructType | str, fan_in: int = 16
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
         self._folder = Folder(spark, self.path)
 
     def next_version(self) -> int:
         """The number after that of the last complete version."""
-        return 1 + max(self._complete(_CHANGES) | self._complete(_SNAPSHOT), default=-1)
+        return 1 + max((last for _, last in self._complete()), default=-1)
 
-    def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         """The current rows, or those that were current ``before`` a version.
 
         ``among`` limits the read to the rows that agree with one of its rows in its columns.
         """
-        folders = self._live_folders(before)
+        folders = self._live(before).values()
+        return self._current(_matching(self._scan(folders), among), len(folders))
+
+    def search(self, among: DataFrame) -> DataFrame:
+        """Like ``read(among)``, for wide rows of which few are wanted.
+
+        A first pass over the columns of ``among`` finds the versions that hold any match, and
+        Parquet's statistics then let the read skip all others.
+        """
+        folders = self._live().values()
         rows = self._scan(folders)
-        if among is not None:
-            rows = lookup(rows, among.distinct(), among.columns, "left_semi")
-        if len(folders) > 1:
-            rows = self._resolve(rows)
-        return rows.where("deleted IS NOT TRUE").select(*self.schema.names)
+        versions = _matching(rows, among).agg(F.collect_set("version")).first()[0]
+        relevant = rows.where(F.col("version").isin(versions))
+        return self._current(_matching(relevant, among), len(folders))
 
     def written(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        rows = self._scan([self._complete(_CHANGES)[version]])
-        return rows.where("deleted IS NOT TRUE").select(*self.schema.names)
+        return self._current(self._scan([self._complete()[version, version]]), folders=1)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as a version: a stream's batch id, or by default the next number."""
@@ -62,48 +70,56 @@ class BatchLog:
 
     def superseded_folders(self) -> list[str]:
         """The folders that not even a restart reads again, for a retention policy to remove."""
-        last = self.next_version() - 1
-        earlier = self._complete(_CHANGES, last), self._complete(_SNAPSHOT, last)
-        written = {folder for versions in earlier for folder in versions.values()}
-        return sorted(written - set(self._live_folders(before=last)))
+        newest = self.next_version() - 1
+        earlier = {folder for (_, last), folder in self._complete().items() if last < newest}
+        return sorted(earlier - set(self._live(before=newest).values()))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows of several folders that a later version has replaced."""
         return rows
 
+    def _current(self, rows: DataFrame, folders: int) -> DataFrame:
+        resolved = self._resolve(rows) if folders > 1 else rows
+        return resolved.where("deleted IS NOT TRUE").select(*self.schema.names)
+
     def _commit(self, changes: DataFrame, version: int | None) -> None:
         version = self.next_version() if version is None else version
-        self._write(_CHANGES, version, changes)
-        if len(self._live_folders()) > self._snapshot_every:
-            self._write(_SNAPSHOT, version, self.read(before=version + 1))
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        (
-            rows.withColumn("version", F.lit(version).cast("long"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}")
-        )
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        self._write((version, version), changes.withColumn("version", F.lit(version).cast("long")))
+
+        count, size = version + 1, 1
+        while count % (size * self._fan_in) == 0:
+            size *= self._fan_in
+        if size > 1:
+            first = count - size
+            parts = [folder for span, folder in self._live(count).items() if span[0] >= first]
+            self._write((first, version), self._resolve(self._scan(parts)))
+
+    def _write(self, span: Span, rows: DataFrame) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/versions-{span[0]:08d}-{span[1]:08d}-{uuid.uuid4().hex}")
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         stored = StructType([*self.schema]).add("version", "long").add("deleted", "boolean")
-        rows = self.spark.read.schema(stored).parquet(*folders)
-        return rows if folders else rows.limit(0)
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The newest snapshot and the changes after it."""
-        snapshots = self._complete(_SNAPSHOT, before)
-        base = max(snapshots, default=-1)
-        changes = self._complete(_CHANGES, before)
-        later = [folder for version, folder in changes.items() if version > base]
-        return [snapshots[base], *later] if snapshots else later
-
-    def _complete(self, kind: str, before: int | None = None) -> dict[int, str]:
-        """One complete folder of each version."""
+        if not folders:
+            nothing = self.spark.range(0).limit(0)
+            return nothing.select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in stored])
+        return self.spark.read.schema(stored).parquet(*folders)
+
+    def _live(self, before: float = math.inf) -> dict[Span, str]:
+        """The fewest folders that hold each version below ``before`` exactly once."""
+        complete, live = self._complete(), {}
+        for first, last in sorted(complete, key=lambda span: (-span[1], span[0])):
+            if last < before:
+                live[first, last] = complete[first, last]
+                before = first
+        return live
+
+    def _complete(self) -> dict[Span, str]:
         found = {}
-        for marker in sorted(self._folder.glob(f"{kind}-*/_SUCCESS")):
+        for marker in sorted(self._folder.glob("versions-*/_SUCCESS")):
             folder = marker.removesuffix("/_SUCCESS")
-            version = int(folder.rsplit("-", 2)[1])
-            if before is None or version < before:
-                found[version] = folder
+            _, first, last, _ = folder.rsplit("-", 3)
+            found[int(first), int(last)] = folder
         return found
 
 
@@ -122,9 +138,9 @@ class KeyedTable(BatchLog):
         schema: StructType | str,
         key: Sequence[str],
         many_per_key: bool = False,
-        snapshot_every: int = 64,
+        fan_in: int = 16,
     ) -> None:
-        super().__init__(spark, path, schema, snapshot_every)
+        super().__init__(spark, path, schema, fan_in)
         self.key = list(key)
         self._newest = newest_batch if many_per_key else newest_row
 
@@ -143,3 +159,7 @@ class KeyedTable(BatchLog):
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return self._newest(rows, self.key, ["version"])
+
+
+def _matching(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    return rows if among is None else lookup(rows, among.distinct(), among.columns, "left_semi")

@@ -121,7 +121,7 @@ def match_orders_with_lines(
     def update(batch: DataFrame, batch_id: int) -> None:
         log.commit(batch, batch_id)
         touched = log.written(batch_id).select(*ORDER_KEY)
-        matches.commit(_match_arrivals(log.read(among=touched)), batch_id)
+        matches.commit(_match_arrivals(checkpoint(log.read(among=touched))), batch_id)
 
     run_stream(arrivals, warehouse, name, update, every)
     return matches.read()

@@ -71,9 +71,9 @@ class DailyRefresh:
         )
         touched = DataFrame.union(*[log.written(batch_id).select("run_id") for log in logs])
         runs = registered_runs(self._inputs.read("sync_runs"), "sales").where("NOT dry")
-        runs = runs.join(touched.distinct(), "run_id", "left_semi")
-        pages = [drop_copies(log.read(among=touched)) for log in logs]
-        sales = SalesRuns(runs, *pages).checkpointed()
+        runs = checkpoint(runs.join(touched.distinct(), "run_id", "left_semi"))
+        pages = run_together(spark, [partial(log.search, runs.select("run_id")) for log in logs])
+        sales = SalesRuns(runs, *map(drop_copies, pages)).checkpointed()
 
         statuses = checkpoint(run_status(sales))
         sound = replace(sales, runs=statuses.where("ok").select(*runs.columns))

@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # No test runs long enough to repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # A zone that no scope uses shows up any dependence on the session's own.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -27,7 +27,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def evaluate(spark: SparkSession, expression: Column, values: list, schema: str = "x string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, values: list, schema: str = "x string"
+) -> list:
     """The value of an expression for each input, which is a tuple if there are several columns."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
     inputs = [dict(zip(columns.names, v if isinstance(v, tuple) else [v])) for v in values]
@@ -47,7 +49,9 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal column names and equal rows in any order, floats within rounding error."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
+    ]
     assert tables[0].column_names == tables[1].column_names
     got, wanted = (rows(_with_canonical_json(table)) for table in tables)
     for one, other in zip(got, wanted):
@@ -64,16 +68,11 @@ def _with_canonical_json(table: pa.Table) -> pa.Table:
 
 def _canonical(text: str | None) -> str | None:
     try:
-        return json.dumps(json.loads(text, parse_float=_plain_number), sort_keys=True)
+        return json.dumps(json.loads(text), sort_keys=True)
     except (TypeError, ValueError):
         return text
 
 
-def _plain_number(text: str) -> int | float:
-    number = float(text)
-    return int(number) if number.is_integer() else number
-
-
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 

@@ -21,7 +21,7 @@ def dice():
 
 
 @pytest.mark.parametrize("min_orders, large_basket", [(3, 3), (4, 1), (1, 16)])
-def test_pair_counts_are_exact_whichever_baskets_are_withheld(inputs, dice, min_orders, large_basket):
+def test_pair_counts_are_exact_whatever_is_withheld(inputs, dice, min_orders, large_basket):
     products = [f"P{number}" for number in range(40)]
     sizes = [40, 30, 30, 12, 12, 12, *[dice.randint(1, 5) for _ in range(30)]]
     contents = {f"O{n}": dice.sample(products, size) for n, size in enumerate(sizes)}

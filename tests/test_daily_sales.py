@@ -126,7 +126,8 @@ def test_a_reply_states_the_figures_and_passes_verification(awkward_run, spark,
 
     assert (verified.verdict, verified.response_status) == ("OK", "200")
     counts = ["orders_raw_total", "orders_canceled_total", "items_rows_count", "asin_stats_count"]
-    assert [reply[name] for name in ["orders_count", "units_sold", *counts]] == [5, 13, 10, 3, 12, 5]
+    assert [reply[name] for name in counts] == [10, 3, 12, 5]
+    assert (reply["orders_count"], reply["units_sold"]) == (5, 13)
     assert reply["breakdown"]["UNK"] == {"marketplace_id": "X2", "orders_count": 2, "units_sold": 3}
     assert reply["time_window"]["start_utc"] == "2026-03-09T23:00:00Z"
     assert reply["debug"]["parsed_orders_len"] == 9

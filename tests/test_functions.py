@@ -15,6 +15,7 @@ from marketledger.functions.numbers import floor_div
 from marketledger.functions.orders import is_canceled, is_non_amazon, net_units, status_label
 from marketledger.functions.scopes import api_region, fba_pools
 from marketledger.functions.text import WHITE_SPACE
+from marketledger.sources.inputs import Inputs
 from marketledger.sources.marketplaces import MAX_MARKETPLACES, Marketplace, Marketplaces
 from tests.builders import MARKETPLACES
 from tests.results import evaluate
@@ -60,11 +61,18 @@ def test_regions_and_pools_follow_from_the_scope(spark):
 
 
 def test_a_marketplace_has_a_country_only_within_its_scope(spark):
-    cases = {("EU", "M-DE"): "DE", ("EU", "M-UK"): "UNK", ("FE", "M-DE"): "UNK", ("EU", None): "UNK"}
+    unknown = dict.fromkeys([("EU", "M-UK"), ("FE", "M-DE"), ("EU", None)], "UNK")
+    cases = {("EU", "M-DE"): "DE"} | unknown
     check(spark, MARKETPLACES.country("x", "y"), cases, "x string, y string")
     check(spark, MARKETPLACES.time_zone("x"), {"UK": "Europe/London", "FE": "UTC"})
 
 
+def test_a_folder_without_settings_gets_the_standard_marketplaces(spark, tmp_path):
+    standard = Inputs(spark, tmp_path).marketplaces
+
+    assert [len(standard.ids(scope)) for scope in ("eu", "UK", "NA")] == [7, 1, 3]
+
+
 def test_settings_refuse_an_unknown_scope_and_an_oversized_table(spark):
     with pytest.raises(ValueError, match="unknown scope"):
         MARKETPLACES.ids("FE")
@@ -111,14 +119,17 @@ def test_quantities_cut_fractions_and_parse_only_integer_text(spark):
 
 def test_only_a_text_that_is_one_whole_object_parses(spark):
     objects = {" {} \n": "{}", '{"a":1,"a":2}': '{"a":2}'}
-    others = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},2', '{"a":1}]', '{"a":', "{'a':1}", '{"a":1,}']
-    cases = objects | dict.fromkeys([*others, '{"a":NaN}', "[]", "null", '"{}"', "", None])
+    overlong = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},2', '{"a":1}]']
+    malformed = ['{"a":', "{'a':1}", '{"a":1,}', '{"a":NaN}']
+    cases = objects | dict.fromkeys([*overlong, *malformed, "[]", "null", '"{}"', "", None])
     check(spark, F.to_json(json_values.parse_object("x")), cases)
 
 
 SCALARS = st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.text(max_size=8)
 KEYS = st.sampled_from(["payload", "Payload", "Orders", "", "é", "😀"])
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner), max_leaves=8)
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner), max_leaves=8
+)
 WRAPPED = st.tuples(st.dictionaries(KEYS, VALUES), st.integers(0, 40))
 
 
@@ -148,6 +159,13 @@ def test_json_types(spark):
     check(spark, json_values.json_type(F.parse_json("x")), cases | others)
 
 
+def test_stored_records_keep_their_key_order_and_decimal_points(spark):
+    texts = json_values.element_texts("x", json_values.parse_payload("x").wrap_depth, "List")
+    body = '{"payload": [], "List": [{"z": 2.0, "a": null}, {}]}'
+    bodies = ['{"List": 1, "payload":' * depth + body + "}" * depth for depth in range(4)]
+    check(spark, texts, dict.fromkeys(bodies, ['{"z":2.0,"a":null}', "{}"]))
+
+
 def test_added_members_replace_old_ones_and_keep_the_rest(spark):
     added = json_values.with_members("x", {"n": F.lit(2), "ok": F.lit(True)})
     (text,) = evaluate(spark, added, ['{"n":"old","gone":null,"deep":{"a":[1,null]}}'])
@@ -159,6 +177,7 @@ def test_error_messages_take_the_most_telling_part(spark):
         '{"errors":[{"code":"Denied","message":"No role"},{"message":"x"}]}': "Denied - No role",
         '{"errors":[{"code":"","message":"","details":"Why"}]}': "Why",
         '{"errors":[{"z": 1, "code": "Odd"}]}': 'Odd - {"z":1,"code":"Odd"}',
+        '{"errors":["Bare"]}': '"Bare"',
         '{"errors":[],"message":"Plain"}': "Plain",
         '{"errors":"text","message":""}': "",
         '{"message":null,"error":{"b": [1, 2], "a": true}}': '{"b":[1,2],"a":true}',

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from marketledger.plans.inventory_snapshots import run_inventory_snapshots
+from marketledger.plans.inventory_snapshots import run_inventory_snapshots, stored_stock
 from marketledger.queries.inventory import inventory_fba
 from marketledger.sources.inputs import Selection
 from marketledger.sources.tables import Table
@@ -77,8 +77,11 @@ def test_complete_runs_are_stored_once_across_a_restart(landed, warehouse):
         ("no bulk", "awd_summary", None, []),
         ("one", "complete", 1, [("inventory_fba", 1)]),
     ]
-    assert rows(warehouse.table("inventory_fba").read(), "run_id") == [("both",)] * 2 + [("one",)]
-    assert rows(warehouse.table("inventory_awd").read(), "run_id", "qty_available") == [("both", 5)]
+    assert rows(stored_stock(warehouse), "run_id", "inv_pool", "qty_available") == [
+        *[("both", "US", 0)] * 2,
+        ("both", "US_AWD", 5),
+        ("one", "UK", 0),
+    ]
 
 
 def test_a_dry_execution_reports_the_selected_scope_and_writes_nothing(landed, warehouse):

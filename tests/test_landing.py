@@ -30,3 +30,8 @@ def test_responses_survive_landing_and_torn_lines_are_set_aside_once(inputs, war
     quarantined = rows(warehouse.table("quarantined_lines").read(), "line", "file_name")
     assert [text for text, _ in quarantined] == sorted(torn)
     assert all(file.endswith("torn.jsonl") for _, file in quarantined)
+
+
+def test_an_empty_landing_area_loads_nothing(warehouse, tmp_path):
+    assert rows(load_landing_area(str(tmp_path / "landing"), warehouse)) == []
+    assert warehouse.table("api_responses").read().isEmpty()

@@ -12,7 +12,7 @@ from marketledger.operators.order_feed import current_orders
 from marketledger.plans import training
 from marketledger.queries import models
 from marketledger.sources.inputs import Inputs
-from tests.builders import MARKETPLACES, asin_row, at, country_row, day, sighting
+from tests.builders import DAY, MARKETPLACES, asin_row, country_row, day, sighting
 from tests.results import assert_same, rows
 
 
@@ -99,9 +99,9 @@ def test_unseen_values_get_a_probability_even_without_cancellations(inputs, know
 def add_accounts(inputs, weeks):
     """Give each account one week of orders, starting on a Monday."""
     history = [
-        country_row(f"{seller}-{n}", 1, orders_count=count, seller_id=seller, snapshot_date=day(n - 1))
+        country_row(f"{seller}/{n}", 1, orders_count=count, seller_id=seller, snapshot_date=day(n))
         for seller, week in enumerate(weeks)
-        for n, count in enumerate(week)
+        for n, count in enumerate(week, start=-DAY.weekday())
     ]
     inputs.add("daily_agg_history", *history, *history[:7], country_row("total", 1, "EU"))
 
@@ -119,7 +119,8 @@ def test_every_account_is_nearest_to_the_stored_mean_of_its_cluster(inputs, ware
     assert len(found) == 30 and set(means) == {0, 1, 2}
     for seller, _, orders_total, weekend_share, cluster, distance in found:
         profile, alike = profiles[seller], profiles[seller % 3 :: 3]
-        assert (orders_total, weekend_share) == (sum(weeks[seller]), pytest.approx(sum(profile[5:])))
+        assert orders_total == sum(weeks[seller])
+        assert weekend_share == pytest.approx(sum(profile[5:]))
         assert means[cluster] == pytest.approx([mean(shares) for shares in zip(*alike)])
         assert distance == pytest.approx(min(math.dist(profile, other) for other in means.values()))
 

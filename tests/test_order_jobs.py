@@ -35,7 +35,8 @@ def test_a_stop_between_facts_and_marks_neither_loses_nor_repeats_facts(inputs,
     assert rows(load_order_facts(inputs, warehouse)) == []
 
     facts = warehouse.table("order_asin_facts").read()
-    assert rows(facts, "order_id", "asin", "region", "ordered_units", "item_revenue", "currency") == [
+    figures = ["ordered_units", "item_revenue", "currency"]
+    assert rows(facts, "order_id", "asin", "region", *figures) == [
         ("late", "P1", "EU", 1, None, None),
         ("new", "P1", "EU", 3, Decimal("2.50"), "EUR"),
         ("new", "P2", "EU", 1, None, None),
@@ -99,7 +100,8 @@ def test_findings_name_every_issue_of_an_order_or_line(inputs, warehouse):
     counts = backfill.check_order_lines(inputs, warehouse)
 
     assert {affected for _, _, affected in rows(counts)} == {1}
-    assert rows(warehouse.table("order_findings").read(), "seller_id", "amazon_order_id", "issue") == [
+    findings = warehouse.table("order_findings").read()
+    assert rows(findings, "seller_id", "amazon_order_id", "issue") == [
         (1, "A", "order_without_lines"),
         (1, "A", "unknown_marketplace"),
         (1, "B", "keyless_order_row"),

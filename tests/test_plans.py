@@ -45,7 +45,9 @@ def test_a_hot_key_is_split_even_against_a_grouped_table(cluster_like, plan_of):
     )
     table = facts.groupBy("key").agg(F.count("*").alias("size"))
 
-    for joined in (lookup(facts, table, ["key"], "left"), newest_batch(facts, ["key"], ["version"])):
+    joins = lookup(facts, table, ["key"], "left"), newest_batch(facts, ["key"], ["version"])
+
+    for joined in joins:
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in plan_of(joined)
 
@@ -56,7 +58,7 @@ def test_an_orders_states_are_reduced_before_the_shuffle(spark, data_dir, plan_o
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_lines_are_shuffled_once_for_the_join_and_all_work_per_order(cluster_like, data_dir, plan_of):
+def test_lines_are_shuffled_once_for_all_work_per_order(cluster_like, data_dir, plan_of):
     inputs = Inputs(cluster_like, data_dir)
     joined = lines_of(current_orders(inputs.read("order_feed")), inputs.read("order_lines"))
 

@@ -98,20 +98,23 @@ def test_a_log_counts_a_repeated_version_once_and_a_torn_one_never(spark, pairs,
     assert log.next_version() == 2
 
 
-def test_keys_are_replaced_and_deleted_across_snapshots(spark, pairs, tmp_path):
-    table = KeyedTable(spark, tmp_path / "t", PAIR, ["k"], snapshot_every=2)
+def test_keys_stay_replaced_and_deleted_when_folders_are_combined(spark, pairs, tmp_path):
+    table = KeyedTable(spark, tmp_path / "t", PAIR, ["k"], fan_in=2)
     table.commit(pairs(("a", 1), ("b", 1), ("c", 1)))
     table.commit(pairs(("a", 2)), deleted=pairs(("b", 0)))
-    table.commit(pairs(("d", 3)), deleted=pairs(("c", 0)))
     assert table.superseded_folders() == []
+    table.commit(pairs(("d", 3)))
     table.commit(pairs(("b", 4)))
-
-    assert rows(table.read()) == [("a", 2), ("b", 4), ("d", 3)]
-    assert rows(table.read(before=2)) == [("a", 2), ("c", 1)]
-    assert rows(table.read(among=pairs(("b", 0), ("c", 0)).select("k"))) == [("b", 4)]
+    table.commit(pairs(("d", 5)), deleted=pairs(("c", 0)))
+    table.commit(pairs(("d", 6)))
+
+    assert rows(table.read()) == [("a", 2), ("b", 4), ("d", 6)]
+    assert rows(table.read(before=3)) == [("a", 2), ("c", 1), ("d", 3)]
+    wanted = pairs(("b", 0), ("c", 0)).select("k")
+    assert rows(table.read(among=wanted)) == rows(table.search(wanted)) == [("b", 4)]
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert len(superseded) == 3
-    assert not superseded & {Path(file).parent.name for file in table.read().inputFiles()}
+    assert (len(in_use), len(superseded), in_use & superseded) == (2, 5, set())
 
 
 def test_a_group_of_rows_is_replaced_as_a_whole(spark, pairs, tmp_path):
