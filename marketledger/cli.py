@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,8 @@ class _Call:
     @property
     def selection(self) -> Selection:
         options = self.options
+        if "input" in options:
+            self.inputs.marketplaces.require_scopes(options.scope or [])
         return Selection(options.scope, options.day, options.first_day, options.last_day)
 
 
@@ -90,11 +94,22 @@ _COMMANDS: dict[str, _Command] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if its report holds a failed run, row or check."""
+    """Run one command.
+
+    The exit code is 1 if its report holds a failed run, row or check, and 2 if it was called
+    wrongly, such as with an unknown scope or a table that does not exist.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("marketledger").setLevel(logging.INFO)
+    try:
+        return _run(options)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print(f"marketledger {options.command}: error: {error}", file=sys.stderr)
+        return 2
+
 
+def _run(options: argparse.Namespace) -> int:
     command = _COMMANDS[options.command]
     report = command.run(_Call(build_session(options.master), options))
     if report is None:
@@ -166,7 +181,10 @@ def _inventory(call: _Call) -> DataFrame:
 @_command("--warehouse", *_SELECTION, succeeded=DAY_IS_SOUND)
 def _validate(call: _Call) -> DataFrame:
     """Check the stored sales tables for duplicate keys and missing totals."""
-    return validate_history(SalesHistory.of_warehouse(call.warehouse), call.selection)
+    report = checkpoint(validate_history(SalesHistory.of_warehouse(call.warehouse), call.selection))
+    if report.isEmpty():
+        raise ValueError("the warehouse holds nothing to check in the selected scopes and days")
+    return report
 
 
 @_command(*_LOCATIONS, *_SELECTION, succeeded="accepted")

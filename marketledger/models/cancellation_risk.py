@@ -31,7 +31,7 @@ def train(orders: DataFrame, marketplaces: Marketplaces) -> PipelineModel:
     # Half an order of either outcome keeps the model defined if the history lacks one of them.
     prior = orders.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "0.5D AS count")
     stages = [
-        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 14),
+        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 12),
         LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4),
     ]
     examples = checkpoint(counts.unionByName(prior, allowMissingColumns=True))

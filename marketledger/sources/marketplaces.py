@@ -62,10 +62,16 @@ class Marketplaces:
             raise ValueError(f"expected at most {MAX_MARKETPLACES} marketplaces")
         return cls(Marketplace(*row) for row in rows)
 
+    def require_scopes(self, scopes: Iterable[str]) -> None:
+        """Raise unless every scope exists. Their case does not matter."""
+        for scope in scopes:
+            if scope.upper() not in self._countries:
+                known = ", ".join(sorted(self._countries))
+                raise ValueError(f"unknown scope {scope!r}; expected one of {known}")
+
     def ids(self, scope: str) -> list[str]:
         """The marketplace ids of a scope that is named in any case. It must exist."""
-        if scope.upper() not in self._countries:
-            raise ValueError(f"unknown scope {scope!r}; expected one of {sorted(self._countries)}")
+        self.require_scopes([scope])
         return list(self._countries[scope.upper()])
 
     def of_scope(self, scope: Column | str = "scope") -> Column:

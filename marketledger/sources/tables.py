@@ -20,9 +20,11 @@ from marketledger.sources.inputs import days_of
 BY_DAY = ("snapshot_date",)
 BY_DAY_AND_SCOPE = ("snapshot_date", "scope")
 
-# Parquet's file for the schema of a whole folder, and the entry in it that Spark reads.
+# Parquet's file for the schema of a whole folder. In it, Spark's entry lists the columns that
+# no folder is named after, and the library's entry all columns in their order.
 _SCHEMA_FILE = "_common_metadata"
-_SCHEMA_ENTRY = b"org.apache.spark.sql.parquet.row.metadata"
+_SPARK_ENTRY = b"org.apache.spark.sql.parquet.row.metadata"
+_SCHEMA_ENTRY = b"marketledger.schema"
 
 
 class Table:
@@ -134,7 +136,7 @@ class Table:
         return rows.to(schema)
 
     def _write(self, rows: DataFrame) -> None:
-        layout = self.partition_by
+        layout, was_empty = self.partition_by, not self.has_files()
         if layout:
             # Rebalancing gives each folder few files, yet splits a hot day among many tasks.
             rows = rows.hint("rebalance", *layout)
@@ -146,11 +148,15 @@ class Table:
             .partitionBy(*layout)
             .parquet(self.path)
         )
+        if layout and was_empty:
+            self._declare(rows.schema)
 
     def _declare(self, schema: StructType) -> StructType:
         schema = schema.toNullable()
+        in_folders = self._folder.partition_columns()
+        in_files = StructType([column for column in schema if column.name not in in_folders])
+        entries = {_SPARK_ENTRY: in_files.json(), _SCHEMA_ENTRY: schema.json()}
         content = io.BytesIO()
-        described = to_arrow_schema(schema).with_metadata({_SCHEMA_ENTRY: schema.json()})
-        pq.write_metadata(described, content)
+        pq.write_metadata(to_arrow_schema(in_files).with_metadata(entries), content)
         self._folder.write_bytes(_SCHEMA_FILE, content.getvalue())
         return schema

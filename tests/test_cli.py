@@ -30,3 +30,12 @@ def test_a_query_writes_its_result_where_it_is_told(spark, inputs, tmp_path):
     assert main(["query", "processed_order_ids", "--input", inputs.folder, "--report", report]) == 0
 
     assert rows(spark.read.parquet(report)) == [(1, "EU", DAY, "A")]
+
+
+def test_a_mistyped_scope_or_a_missing_table_is_a_usage_error(inputs, warehouse, capsys):
+    locations = ["--input", inputs.folder, "--warehouse", warehouse.folder]
+
+    assert main(["inventory", *locations, "--scope", "EX"]) == 2
+    assert "unknown scope 'EX'" in capsys.readouterr().err
+    assert main(["validate", "--warehouse", warehouse.folder]) == 2
+    assert "there is no table" in capsys.readouterr().err
