@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketledger.functions.json_values import field, json_type, parse_object
+from marketledger.functions.json_values import field, is_object_text, json_type
 from marketledger.functions.numbers import or_zero
 from marketledger.functions.text import preview, strip
 
@@ -53,7 +53,7 @@ def error_message(status: Column | str, body: Column | str) -> Column:
     )
     stated = F.coalesce(first_error, value("message"), value("error"))
     detail = F.coalesce(
-        F.when(parse_object(body).isNotNull(), stated),
+        F.when(is_object_text(body), stated),
         F.when(strip(body) != "", preview(body, QUOTED_BODY_LENGTH)),
         F.lit("(empty response)"),
     )

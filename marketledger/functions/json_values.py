@@ -6,14 +6,15 @@ A text is parsed once into a variant, from which fields are then cast to explici
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketledger.functions.reuse import built_once
 from marketledger.functions.text import or_empty
 
+_BOX = "_box"
 _END_MARK = "end of the parsed text"
+_USUAL_DEPTHS = 3
 
 
 def field(value: Column | str, path: str, data_type: str = "variant") -> Column:
@@ -61,43 +62,40 @@ def quantity(value: Column) -> Column:
     Fractions are cut and integer text is parsed. Missing, null and empty mean 0. Any other
     text gives null, and so does padded text, which Spark's cast alone would accept.
     """
-    text = or_empty(value.try_cast("string"))
-    return F.when(text == "", 0).when(text.rlike(r"\A[-+.\w]+\z"), value.try_cast("bigint"))
+    text = or_empty(field(value, "$", "string"))
+    return F.when(text == "", 0).when(text.rlike(r"\A[-+.\w]+\z"), field(value, "$", "bigint"))
 
 
-def parse_object(text: Column | str) -> Column:
-    """The text as a variant if all of it is one JSON object; otherwise null."""
-    return _read_whole_object(text, lambda box: field(box, "$[0]"))
+def is_object_text(text: Column | str) -> Column:
+    """Whether all of the text is one JSON object."""
+    return F.exists(F.array(_box(text)), _holds_one_object)
 
 
-def parse_payload(text: Column | str) -> Column:
-    """Like :func:`parse_object`, then step into ``payload`` for as long as it holds an object.
+def with_object(
+    rows: DataFrame, name: str, text: Column | str, data_type: str = "variant"
+) -> DataFrame:
+    """Add the text as ``data_type`` where all of it is one JSON object, and null elsewhere."""
+    box = F.col(_BOX)
+    value = F.when(_holds_one_object(box), field(box, "$[0]", data_type))
+    return _computed_once(_computed_once(rows, _BOX, _box(text)), name, value).drop(_BOX)
 
-    Gives a struct of the object reached (``payload``) and the steps taken (``wrap_depth``).
-    """
 
-    def reached(payload: Column, depth: Column) -> Column:
-        return F.struct(payload.alias("payload"), depth.alias("wrap_depth"))
+def with_payload(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Parse the text, and step into its key ``payload`` for as long as that holds an object.
 
-    def step(outer: Column, _: Column) -> Column:
-        inner = reached(field(outer.payload, "$.payload"), outer.wrap_depth + 1)
-        return F.when(is_object(outer.payload, "$.payload"), inner).otherwise(outer)
-
-    def unwrap(box: Column) -> Column:
-        # Each step copies the object, so the two usual depths are addressed directly.
-        once = reached(field(box, "$[0].payload"), F.lit(1))
-        most_steps = F.regexp_count(text, F.lit(r"\{"))
-        return (
-            F.when(~is_object(box, "$[0].payload"), reached(field(box, "$[0]"), F.lit(0)))
-            .when(~is_object(box, "$[0].payload.payload"), once)
-            .otherwise(F.aggregate(F.sequence(F.lit(1), most_steps), once, step))
-        )
-
-    return _read_whole_object(text, unwrap)
+    Adds whether all of the text is one JSON object (``usable``) and, if so, the object reached
+    (``payload``) and the number of steps (``wrap_depth``).
+    """
+    return (
+        _computed_once(rows, _BOX, _box(text))
+        .withColumn("usable", _holds_one_object(F.col(_BOX)))
+        .withColumn("_unwrapped", F.when(F.col("usable"), _unwrapped()))
+        .select(*rows.columns, "usable", "_unwrapped.*")
+    )
 
 
 def payload_text(text: Column | str, wrap_depth: Column) -> Column:
-    """The JSON text of the object that :func:`parse_payload` reached.
+    """The JSON text of the object that :func:`with_payload` reached.
 
     Text that is stored is cut from the original, since a variant sorts keys and turns 2.0 to 2.
     """
@@ -120,22 +118,39 @@ def with_members(text: Column | str, additions: dict[str, Column]) -> Column:
     return F.concat(F.left(text, F.length(text) - 1), F.lit(","), F.substr(added, F.lit(2)))
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
+def _box(text: Column | str) -> Column:
+    # Spark's parser stops after the first value and ignores what follows. Parsing the text as
+    # the first element of an array, and finding the end mark second, shows that nothing does.
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
-    With ``withColumn``, Catalyst copies the expression into every later filter that mentions
-    it, and the text is parsed again each time. It never copies through a generator.
-    """
-    return rows.select("*", F.explode(F.array(parsed)).alias(name))
 
+def _holds_one_object(box: Column) -> Column:
+    return is_object(box, "$[0]") & field(box, "$[1]", "string").eqNullSafe(_END_MARK)
+
+
+def _computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    # With withColumn, Catalyst would copy the expression into every later filter that mentions
+    # it, and the text would be parsed again each time. It never copies through a generator.
+    return rows.select("*", F.explode(F.array(costly)).alias(name))
 
-def _read_whole_object(text: Column | str, read: Callable[[Column], Column]) -> Column:
-    # Spark's parser stops after the first value and ignores what follows. Parsing the text as
-    # the first element of an array, and finding the end mark second, shows that nothing does.
-    boxed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
-    def checked(box: Column) -> Column:
-        whole = is_object(box, "$[0]") & (field(box, "$[1]", "string") == _END_MARK)
-        return F.when(whole, read(box))
+@built_once
+def _unwrapped() -> Column:
+    def reached(payload: Column, depth: Column) -> Column:
+        return F.struct(payload.alias("payload"), depth.alias("wrap_depth"))
+
+    def step(outer: Column, _: Column) -> Column:
+        inner = reached(field(outer.payload, "$.payload"), outer.wrap_depth + 1)
+        return F.when(is_object(outer.payload, "$.payload"), inner).otherwise(outer)
 
-    return F.transform(F.array(boxed), checked)[0]
+    def at_depth(depth: int) -> Column:
+        return reached(field(_BOX, "$[0]" + ".payload" * depth), F.lit(depth))
+
+    # Each step copies the object, so the usual depths are addressed directly.
+    deep = at_depth(_USUAL_DEPTHS)
+    most_steps = F.regexp_count(F.to_json(deep.payload), F.lit('"payload"'))
+    result = F.aggregate(F.array_repeat(F.lit(0), most_steps), deep, step)
+    for depth in reversed(range(_USUAL_DEPTHS)):
+        goes_on = is_object(_BOX, "$[0]" + ".payload" * (depth + 1))
+        result = F.when(goes_on, result).otherwise(at_depth(depth))
+    return result

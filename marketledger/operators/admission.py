@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketledger.functions.json_values import members, parse_object, with_parsed
+from marketledger.functions.json_values import field, with_object
 from marketledger.functions.scopes import ALL, TOTAL_COUNTRY
 from marketledger.operators.run_status import STATUS_INSERT_FAILED, STATUS_OK
 from marketledger.operators.versions import first_rows
@@ -85,7 +85,7 @@ def screen_queue(queue: DataFrame, schema: T.StructType, strict: bool) -> DataFr
 
     distinct = queue.dropDuplicates(["row_id"])
     return (
-        with_parsed(distinct, "given", members(parse_object("row_json")))
+        with_object(distinct, "given", "row_json", "map<string, variant>")
         .withColumns({"row": row, "unknown_fields": F.coalesce(unknown, F.array())})
         .withColumn("reject_reason", reason)
         .drop("given")
@@ -130,7 +130,7 @@ def _insert_counts() -> list[Column]:
 
 def _convert(value: Column, data_type: T.DataType) -> Column:
     """A JSON value as ``data_type``; null unless it is written the way that type demands."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    kind, text = F.schema_of_variant(value), field(value, "$", "string")
 
     def is_text_like(pattern: str) -> Column:
         return (kind == "STRING") & text.rlike(rf"\A{pattern}\z")
@@ -144,7 +144,7 @@ def _convert(value: Column, data_type: T.DataType) -> Column:
     elif isinstance(data_type, T.TimestampType):
         well_formed = is_text_like(_DATE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z")
     else:
-        return value.try_cast(data_type)
+        return field(value, "$", data_type.simpleString())
     return F.when(well_formed, text.try_cast(data_type))
 
 

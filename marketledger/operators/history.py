@@ -24,7 +24,9 @@ def current_country_sales(daily_agg: DataFrame) -> DataFrame:
 
 def current_asin_sales(asin_daily: DataFrame) -> DataFrame:
     """The product sales of each day's newest run, every row once."""
-    return newest_batch(asin_daily, DAY_KEY, VERSION).dropDuplicates(ASIN_KEY)
+    # With the country in the key too, Spark can drop copies by hashing instead of sorting.
+    key = [*ASIN_KEY, "country"]
+    return newest_batch(asin_daily, DAY_KEY, VERSION).dropDuplicates(key)
 
 
 def latest_batch(history: DataFrame) -> DataFrame:

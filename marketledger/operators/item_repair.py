@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketledger.functions.json_values import field, parse_object, quantity, with_parsed
+from marketledger.functions.json_values import quantity, with_object
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import newest_row
 from marketledger.sources.responses import ITEM_SCHEMA
@@ -24,7 +24,7 @@ def recover_old_rows(items: DataFrame) -> DataFrame:
     donors = newest_row(items.dropna(subset=_PLACE), _ORDER, [*VERSION, *_PLACE])
     old = items.where("marketplace_id IS NULL").drop(*_PLACE)
     record = F.col("record")
-    parsed = with_parsed(old, "record", field(parse_object("raw_json_str"), "$", ITEM_SCHEMA))
+    parsed = with_object(old, "record", "raw_json_str", ITEM_SCHEMA)
     from_json = {
         "seller_sku": record.SellerSKU,
         "quantity_ordered": F.when(record.isNotNull(), quantity(record.QuantityOrdered)),

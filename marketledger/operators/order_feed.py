@@ -35,20 +35,17 @@ def with_local_day(
     return orders.withColumn("snapshot_date", local_date(instant, marketplaces.time_zone()))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, with its net ``units``."""
-    with_units = lines.withColumn("units", net_units("quantity_ordered", "quantity_cancelled"))
-    return with_units.dropDuplicates([*ORDER_KEY, "order_item_id"])
-
+def lines_of(orders: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
+    """The distinct lines of ``orders``, with some of their ``columns`` and all of their order's.
 
-def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct lines of ``orders``, each with its order's columns.
+    The columns may include the line's net ``units``. Narrow ``orders`` down to what is needed.
 
     Copies are dropped after the join, which has already brought an order's lines together.
     So the lines, the largest input, are shuffled once for the join and all work per order.
     """
-    own_columns = lines.drop(*(set(orders.columns) - set(ORDER_KEY)))
-    return distinct_lines(lookup(own_columns, orders, ORDER_KEY))
+    with_units = lines.withColumn("units", net_units("quantity_ordered", "quantity_cancelled"))
+    needed = with_units.select(*ORDER_KEY, "order_item_id", *columns)
+    return lookup(needed, orders, ORDER_KEY).distinct()
 
 
 def status_periods(feed: DataFrame) -> DataFrame:

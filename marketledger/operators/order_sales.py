@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.dates import week_start
 from marketledger.functions.numbers import or_zero, total
-from marketledger.operators.order_feed import ORDER_KEY, distinct_lines, lines_of, with_local_day
+from marketledger.functions.orders import net_units
+from marketledger.operators.order_feed import ORDER_KEY, lines_of, with_local_day
 from marketledger.operators.sales import asin_sales, country_sales, marketplace_sales
 from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.schemas import DAY_KEY
@@ -18,8 +19,10 @@ from marketledger.sources.schemas import DAY_KEY
 
 def daily_asin_sales(orders: DataFrame, lines: DataFrame, marketplaces: Marketplaces) -> DataFrame:
     """Product sales per seller, scope and local day of creation."""
-    dated = with_local_day(_with_tallies(orders), marketplaces)
-    return asin_sales(lines_of(dated, lines), DAY_KEY).select(
+    dated = with_local_day(_with_tallies(orders), marketplaces).select(
+        *ORDER_KEY, *DAY_KEY, "marketplace_id", "times_valid", "times_canceled"
+    )
+    return asin_sales(lines_of(dated, lines, "asin", "units"), DAY_KEY).select(
         *DAY_KEY,
         "marketplace_id",
         "asin",
@@ -34,7 +37,9 @@ def daily_country_sales(
     orders: DataFrame, lines: DataFrame, marketplaces: Marketplaces
 ) -> DataFrame:
     """Country sales per seller, scope and local day, once by creation and once by last update."""
-    units = distinct_lines(lines).groupBy(*ORDER_KEY).agg(F.sum("units").alias("units"))
+    line_units = net_units("quantity_ordered", "quantity_cancelled").alias("units")
+    distinct_lines = lines.select(*ORDER_KEY, "order_item_id", line_units).distinct()
+    units = distinct_lines.groupBy(*ORDER_KEY).agg(F.sum("units").alias("units"))
     in_both_modes = (
         _with_tallies(orders)
         .join(units, ORDER_KEY, "left")
@@ -59,15 +64,15 @@ def weekly_revenue(orders: DataFrame, lines: DataFrame, marketplaces: Marketplac
         "scope",
         marketplaces.country().alias("country"),
     )
-    currency = F.coalesce("item_price.currency", F.lit("UNKNOWN")).alias("currency")
+    currency = F.coalesce("currency", F.lit("UNKNOWN")).alias("currency")
     return (
-        lines_of(sold, lines)
+        lines_of(sold, lines, "quantity_ordered", "item_price.amount", "item_price.currency")
         .groupBy("week_start", "scope", "country", currency)
         .agg(
             F.count_distinct(*ORDER_KEY).alias("orders_count"),
             total("quantity_ordered").alias("ordered_units"),
-            total("item_price.amount").cast("decimal(28, 2)").alias("item_revenue"),
-            F.count_if(F.isnull("item_price.amount")).alias("unpriced_lines"),
+            total("amount").cast("decimal(28, 2)").alias("item_revenue"),
+            F.count_if(F.isnull("amount")).alias("unpriced_lines"),
         )
         .withColumn("average_order_value", F.expr("double(item_revenue) / orders_count"))
     )
@@ -79,8 +84,10 @@ def cancellation_rates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     cancelled = F.greatest(or_zero("quantity_cancelled"), F.lit(0))
     lost = F.when(F.col("is_canceled"), ordered).otherwise(F.least(ordered, cancelled))
     sums = [F.sum(name).alias(name) for name in ("units_ordered", "units_lost")]
+    outcomes = orders.select(*ORDER_KEY, "seller_id", "is_canceled")
     return (
-        lines_of(orders, lines.where(F.col("asin") != ""))
+        lines_of(outcomes, lines, "asin", "quantity_ordered", "quantity_cancelled")
+        .where(F.col("asin") != "")
         .withColumns({"units_ordered": ordered, "units_lost": lost})
         .groupBy(*ORDER_KEY, "asin", "seller_id", "is_canceled")
         .agg(*sums)

@@ -38,14 +38,16 @@ def order_asin_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     The currency is null unless the lines agree on one. Revenue that is too large for the fact
     table is an error, never a null.
     """
-    revenue = F.sum("item_price.amount")
+    revenue = F.sum("amount")
     stored_revenue = F.when(
         revenue.isNotNull(),
         F.coalesce(revenue.try_cast(_REVENUE_TYPE), F.raise_error("item revenue is too large")),
     )
-    lowest, highest = F.min("item_price.currency"), F.max("item_price.currency")
+    lowest, highest = F.min("currency"), F.max("currency")
+    placed = orders.select(*ORDER_KEY, *DAY_KEY, "marketplace_id")
     facts = (
-        lines_of(orders, lines.where(F.col("asin") != ""))
+        lines_of(placed, lines, "asin", "quantity_ordered", "item_price.*")
+        .where(F.col("asin") != "")
         .groupBy(*ORDER_KEY, "asin", *DAY_KEY, "marketplace_id")
         .agg(
             total("quantity_ordered").alias("ordered_units"),

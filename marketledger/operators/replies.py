@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.functions.dates import day_end, day_start, iso_utc
-from marketledger.functions.json_values import (
-    field,
-    members,
-    object_keys,
-    parse_object,
-    with_parsed,
-)
+from marketledger.functions.json_values import field, members, object_keys, with_object
 from marketledger.functions.numbers import or_zero
 from marketledger.functions.scopes import is_country_row
 from marketledger.functions.text import non_empty
@@ -93,7 +87,7 @@ def verify_replies(calls: DataFrame) -> DataFrame:
     failed = F.when(F.isnull("refusal"), _failed_assertions()).otherwise(F.array())
     outcome = F.when(F.size("failed_assertions") > 0, "ASSERTION_FAILED").otherwise("OK")
     return (
-        with_parsed(calls, "document", parse_object("reply"))
+        with_object(calls, "document", "reply")
         .withColumns(
             {
                 "refusal": refusal,

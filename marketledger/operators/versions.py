@@ -37,26 +37,26 @@ def newest_batch(rows: DataFrame, key: Sequence[str], version: Sequence[str]) ->
     A batch can be of any size, so it is never ranked in a window. The winning versions are
     found from the key columns alone, and the rows are then filtered by them.
     """
-    return _match_version(rows, key, version, F.max, "left_semi")
+    return _match_version(rows, key, version, F.desc, "left_semi")
 
 
 def older_batches(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows that are not in their key's :func:`newest_batch`."""
-    return _match_version(rows, key, version, F.max, "left_anti")
+    return _match_version(rows, key, version, F.desc, "left_anti")
 
 
 def oldest_batch(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows that carry their key's smallest ``version``."""
-    return _match_version(rows, key, version, F.min, "left_semi")
+    return _match_version(rows, key, version, F.asc, "left_semi")
 
 
 def _match_version(
     rows: DataFrame,
     key: Sequence[str],
     version: Sequence[str],
-    choose: Callable[[Column], Column],
+    direction: Callable[[str], Column],
     how: str,
 ) -> DataFrame:
-    chosen = rows.groupBy(*key).agg(choose(F.struct(*version)).alias("chosen"))
-    matched = lookup(rows, chosen.select(*key, "chosen.*"), [*key, *version], how)
-    return matched.select(*rows.columns)
+    versions = rows.select(*key, *version).distinct()
+    chosen = first_rows(versions, key, [direction(name) for name in version], 1)
+    return lookup(rows, chosen, versions.columns, how).select(*rows.columns)

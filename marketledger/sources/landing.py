@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketledger.functions.json_values import field, parse_object, with_parsed
+from marketledger.functions.json_values import with_object
 from marketledger.functions.text import or_empty
 from marketledger.sources.filesystem import Folder
 from marketledger.sources.schemas import INPUT_SCHEMAS, RESPONSE_KEY
@@ -65,10 +65,9 @@ def _parse_lines(files: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
     )
-    response = field(parse_object("line"), "$", _line_schema().simpleString())
     lacks_key = F.expr(" OR ".join(f"response.{name} IS NULL" for name in RESPONSE_KEY))
     defect = F.when(F.isnull("response"), "not_json_object").when(lacks_key, "missing_key")
-    parsed = with_parsed(lines, "response", response)
+    parsed = with_object(lines, "response", "line", _line_schema().simpleString())
     return parsed.select("*", "response.*", defect.alias("defect")).drop("response")
 
 

@@ -21,9 +21,8 @@ from marketledger.functions.json_values import (
     field,
     has_field,
     object_keys,
-    parse_payload,
     quantity,
-    with_parsed,
+    with_payload,
 )
 from marketledger.functions.orders import has_order_key, is_canceled, net_units, order_flags
 from marketledger.functions.reuse import built_once
@@ -72,8 +71,7 @@ def skip_other_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 def decode(responses: DataFrame) -> DataFrame:
     """Add ``usable`` and, for usable pages, the unwrapped ``payload`` and its ``wrap_depth``."""
-    decoded = with_parsed(responses, "parsed", _parsed_body())
-    return decoded.selectExpr("*", "parsed.*", "parsed IS NOT NULL AS usable").drop("parsed")
+    return with_payload(responses, F.when(is_success("http_status"), F.col("body")))
 
 
 def drop_copies(responses: DataFrame) -> DataFrame:
@@ -188,11 +186,6 @@ def _one_row_per_record(pages: DataFrame, position: str, *page_columns: str) ->
     )
 
 
-@built_once
-def _parsed_body() -> Column:
-    return F.when(is_success("http_status"), parse_payload("body"))
-
-
 @built_once
 def _order_page_columns() -> tuple[Column, list[Column]]:
     canceled = F.filter("records", lambda order: is_canceled(order.order_status))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 import duckdb
@@ -27,13 +28,15 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def evaluate(
-    spark: SparkSession, expression: Column, values: list, schema: str = "x string"
-) -> list:
-    """The value of an expression for each input, which is a tuple if there are several columns."""
+def frame_of(spark: SparkSession, values: Iterable, schema: str = "x string") -> DataFrame:
+    """One row per value, which is a tuple if there are several columns."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
     inputs = [dict(zip(columns.names, v if isinstance(v, tuple) else [v])) for v in values]
-    frame = spark.createDataFrame(pa.Table.from_pylist(inputs, columns))
+    return spark.createDataFrame(pa.Table.from_pylist(inputs, columns))
+
+
+def evaluate(frame: DataFrame, expression: Column) -> list:
+    """The value of an expression for each row, in order."""
     return [row[0] for row in frame.select(expression).collect()]
 
 

@@ -18,11 +18,11 @@ from marketledger.functions.text import WHITE_SPACE
 from marketledger.sources.inputs import Inputs
 from marketledger.sources.marketplaces import MAX_MARKETPLACES, Marketplace, Marketplaces
 from tests.builders import MARKETPLACES
-from tests.results import evaluate
+from tests.results import evaluate, frame_of
 
 
 def check(spark, expression, cases, schema="x string"):
-    assert dict(zip(cases, evaluate(spark, expression, list(cases), schema))) == cases
+    assert dict(zip(cases, evaluate(frame_of(spark, cases, schema), expression))) == cases
 
 
 def test_white_space_is_what_python_strips():
@@ -122,7 +122,11 @@ def test_only_a_text_that_is_one_whole_object_parses(spark):
     overlong = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},2', '{"a":1}]']
     malformed = ['{"a":', "{'a':1}", '{"a":1,}', '{"a":NaN}']
     cases = objects | dict.fromkeys([*overlong, *malformed, "[]", "null", '"{}"', "", None])
-    check(spark, F.to_json(json_values.parse_object("x")), cases)
+
+    parsed = json_values.with_object(frame_of(spark, cases), "parsed", "x")
+
+    assert evaluate(parsed, F.to_json("parsed")) == list(cases.values())
+    check(spark, json_values.is_object_text("x"), {text: text in objects for text in cases})
 
 
 SCALARS = st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.text(max_size=8)
@@ -138,13 +142,15 @@ WRAPPED = st.tuples(st.dictionaries(KEYS, VALUES), st.integers(0, 40))
 def test_unwrapping_reaches_the_innermost_object(spark, cases):
     bodies, expected = [], []
     for value, layers in cases:
-        bodies.append('{"payload": ' * layers + json.dumps(value) + "}" * layers)
+        wrapper = '{"payload": ' if layers % 2 else '{"payloa\\u0064": '
+        bodies.append(wrapper * layers + json.dumps(value) + "}" * layers)
         while type(value.get("payload")) is dict:
             value, layers = value["payload"], layers + 1
         expected.append({"payload": value, "wrap_depth": layers})
 
-    parsed = evaluate(spark, F.to_json(json_values.parse_payload("x")), bodies)
+    unwrapped = json_values.with_payload(frame_of(spark, bodies), "x")
 
+    parsed = evaluate(unwrapped, F.to_json(F.struct("payload", "wrap_depth")))
     assert [json.loads(text) for text in parsed] == expected
 
 
@@ -160,15 +166,18 @@ def test_json_types(spark):
 
 
 def test_stored_records_keep_their_key_order_and_decimal_points(spark):
-    texts = json_values.element_texts("x", json_values.parse_payload("x").wrap_depth, "List")
     body = '{"payload": [], "List": [{"z": 2.0, "a": null}, {}]}'
-    bodies = ['{"List": 1, "payload":' * depth + body + "}" * depth for depth in range(4)]
-    check(spark, texts, dict.fromkeys(bodies, ['{"z":2.0,"a":null}', "{}"]))
+    bodies = ['{"List": 1, "payload":' * depth + body + "}" * depth for depth in range(5)]
+    unwrapped = json_values.with_payload(frame_of(spark, bodies), "x")
+
+    texts = evaluate(unwrapped, json_values.element_texts("x", F.col("wrap_depth"), "List"))
+
+    assert texts == [['{"z":2.0,"a":null}', "{}"]] * len(bodies)
 
 
 def test_added_members_replace_old_ones_and_keep_the_rest(spark):
     added = json_values.with_members("x", {"n": F.lit(2), "ok": F.lit(True)})
-    (text,) = evaluate(spark, added, ['{"n":"old","gone":null,"deep":{"a":[1,null]}}'])
+    (text,) = evaluate(frame_of(spark, ['{"n":"old","gone":null,"deep":{"a":[1,null]}}']), added)
     assert json.loads(text) == {"n": 2, "ok": True, "gone": None, "deep": {"a": [1, None]}}
 
 

@@ -60,7 +60,8 @@ def test_an_orders_states_are_reduced_before_the_shuffle(spark, data_dir, plan_o
 
 def test_lines_are_shuffled_once_for_all_work_per_order(cluster_like, data_dir, plan_of):
     inputs = Inputs(cluster_like, data_dir)
-    joined = lines_of(current_orders(inputs.read("order_feed")), inputs.read("order_lines"))
+    orders = current_orders(inputs.read("order_feed"))
+    joined = lines_of(orders, inputs.read("order_lines"), "asin", "units")
 
     plan = plan_of(joined.groupBy("amazon_order_id", "asin").agg(F.sum("units")))
 
