@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketledger.plans import backfill, current_state, item_maintenance, queued_rows, training
+from marketledger.plans.active_products import refresh_active_products
 from marketledger.plans.daily_sales import run_daily_sales
 from marketledger.plans.inventory_snapshots import run_inventory_snapshots
 from marketledger.plans.landed_files import load_landing_area
@@ -264,6 +265,24 @@ def _merge_asins(call: _Call) -> DataFrame:
     return current_state.merge_asin_runs(runs, call.warehouse)
 
 
+@_command(*_LOCATIONS, *_SELECTION)
+def _active_products(call: _Call) -> DataFrame:
+    """Refresh the daily sketches of the products that sold, and estimate their number."""
+    return refresh_active_products(call.inputs, call.warehouse, call.selection)
+
+
+@_command(*_LOCATIONS)
+def _backtest_demand(call: _Call) -> DataFrame:
+    """Forecast the last stored week, and record the errors."""
+    return training.backtest_demand_forecast(call.inputs, call.warehouse)
+
+
+@_command(*_LOCATIONS)
+def _cluster_sellers(call: _Call) -> DataFrame:
+    """Group sellers by their weekly rhythm, and record each group's profile."""
+    return training.cluster_weekday_demand(call.inputs, call.warehouse)
+
+
 @_command(*_LOCATIONS, "--cutoff")
 def _train_cancellations(call: _Call) -> DataFrame:
     """Train, save and test the model of cancellation risk."""
@@ -271,6 +290,12 @@ def _train_cancellations(call: _Call) -> DataFrame:
     return training.train_cancellation_risk(call.inputs, call.warehouse, cutoff)
 
 
+@_command(*_LOCATIONS, *_SELECTION)
+def _score_cancellations(call: _Call) -> DataFrame:
+    """Give the orders of the selected days their risk of cancellation, from the saved model."""
+    return training.score_cancellation_risk(call.inputs, call.warehouse, call.selection)
+
+
 @_command(*_LOCATIONS, "--every", "--from-landing")
 def _stream_daily_sales(call: _Call) -> DataFrame:
     """Refresh the daily sales tables as responses land."""

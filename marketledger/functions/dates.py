@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketledger.functions.numbers import floor_div
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -45,6 +47,16 @@ def iso_utc(instant: Column | str) -> Column:
     return F.concat(F.translate(clock, " ", "T"), F.lit("Z"))
 
 
+def hour_number(instant: Column | str) -> Column:
+    """The whole hours from the epoch to an instant."""
+    return floor_div(F.unix_seconds(instant), 3600)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The seconds from one instant to another, rounded down."""
+    return floor_div(F.unix_micros(end) - F.unix_micros(start), 1_000_000)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a day."""
     return F.trunc(day, "week")

@@ -6,7 +6,7 @@ its last week and its seller's weekday rhythm, by replaying forecasts for earlie
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
@@ -37,7 +37,7 @@ def forecast_week(daily: DataFrame, first_day: date, start: date) -> DataFrame:
     ``baseline_units``.
     """
     origins = [start - timedelta(weeks=back) for back in range(TRAINING_WEEKS + 1)]
-    examples = checkpoint(_examples(daily, first_day, origins))
+    examples = _examples(checkpoint(_histories(daily, origins)), first_day)
     forecast = _fit(examples.where(F.col("origin") < start))
     return examples.where(F.col("origin") == start).select(
         *SERIES_KEY,
@@ -75,12 +75,12 @@ def _fit(examples: DataFrame) -> Column:
     return sum(terms, F.lit(round(model.intercept, 6)))
 
 
-def _examples(daily: DataFrame, first_day: date, origins: Sequence[date]) -> DataFrame:
-    """One row per series, origin and day of the week from it, with what was known before."""
+def _histories(daily: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """Per series and origin of a forecast: its past, its seller's rhythm and the week after."""
     offset = F.datediff("snapshot_date", "origin")
     in_lookback = offset.between(-LOOKBACK_DAYS, -1)
 
-    def per_day(condition) -> Column:
+    def per_day(condition: Callable[[int], Column]) -> Column:
         return F.array(*[total("units_sold", condition(day)) for day in range(WEEK)])
 
     by_origin = daily.withColumn("origin", F.explode(F.lit(list(origins))))
@@ -99,19 +99,21 @@ def _examples(daily: DataFrame, first_day: date, origins: Sequence[date]) -> Dat
         total("units_sold", in_lookback).alias("account_units"),
         per_day(lambda day: in_lookback & (F.pmod(offset, F.lit(WEEK)) == day)).alias("rhythm"),
     )
+    return lookup(series, rhythms, account)
 
+
+def _examples(histories: DataFrame, first_day: date) -> DataFrame:
+    """One row per history and day of the week after it, with the features and the truth."""
     day, level = F.col("day"), F.col("level")
     past_days = F.least(F.datediff("origin", F.lit(first_day)), F.lit(LOOKBACK_DAYS))
-    recent_level = sum(F.col("last_week")[index] for index in range(WEEK)) / F.least(
-        past_days, F.lit(WEEK)
-    )
+    recent_units = sum(F.col("last_week")[index] for index in range(WEEK))
+    recent_level = recent_units / F.least(past_days, F.lit(WEEK))
     even_share = F.col("account_units") * F.floor((past_days + day) / WEEK) / past_days
     weekday_lift = (F.get("rhythm", day) - even_share) / (
         F.abs(even_share) + _RHYTHM_PRIOR_UNITS / WEEK
     )
     return (
-        lookup(series, rhythms, account)
-        .selectExpr("*", "posexplode(next_week) AS (day, actual_units)")
+        histories.selectExpr("*", "posexplode(next_week) AS (day, actual_units)")
         .withColumn("level", F.col("past_units") / past_days)
         .select(
             *SERIES_KEY,

@@ -14,7 +14,6 @@ from marketledger.functions.scopes import api_region, fba_pools, normalize_scope
 from marketledger.functions.text import non_empty
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import first_rows
-from marketledger.session import checkpoint
 from marketledger.sources.marketplaces import Marketplaces
 
 PREVIEW_ORDERS = 5
@@ -50,7 +49,7 @@ def call_windows(calls: DataFrame, marketplaces: Marketplaces) -> DataFrame:
     """What each daily or inventory call asks the API for: region, day, UTC window and pools."""
     resolved = resolve_calls(calls.where(F.col("route").isin("daily", "inventory")), marketplaces)
     is_daily = F.col("route") == "daily"
-    hours = (F.unix_seconds("window_end") - F.unix_seconds("window_start")) / 3600
+    hours = dates.seconds_between("window_start", "window_end") / 3600
     return resolved.select(
         "call_id",
         "scope",
@@ -115,7 +114,6 @@ def preview_orders(calls: DataFrame, orders: DataFrame, marketplaces: Marketplac
     asked = resolve_calls(calls.where("route = 'preview'"), marketplaces).withColumn(
         "window_start", F.coalesce("created_after", "window_start")
     )
-    asked = checkpoint(asked.select("call_id", "known_scope", *_WINDOW_KEY))
     windows = asked.where("known_scope").select(*_WINDOW_KEY).distinct()
     found = _summarize_windows(windows, _by_marketplace_scope(orders, marketplaces), marketplaces)
     answers = {
@@ -151,7 +149,7 @@ def _summarize_windows(
     placed = orders.select(
         "seller_id", "scope", "seq", "amazon_order_id", F.inline(_cells(F.col("created_at"), zone))
     )
-    placed = checkpoint(lookup(placed, spans.select(*_SPAN_KEY).distinct(), _SPAN_KEY, "left_semi"))
+    placed = lookup(placed, spans.select(*_SPAN_KEY).distinct(), _SPAN_KEY, "left_semi")
 
     def in_windows(summaries: DataFrame) -> DataFrame:
         cell_start = F.col("cell_start")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketledger.functions.numbers import floor_div
+from marketledger.functions.dates import hour_number, seconds_between
 from marketledger.functions.scopes import is_country_row
+from marketledger.operators.skew import lookup, with_previous
 from marketledger.operators.versions import newest_batch, newest_row
+from marketledger.session import checkpoint
 from marketledger.sources.schemas import DAY_KEY, VERSION
 
 COUNTRY_KEY = [*DAY_KEY, "country_code", "marketplace_id"]
@@ -47,26 +49,29 @@ def last_day(history: DataFrame) -> Column:
 def restatements(daily_agg: DataFrame) -> DataFrame:
     """Each row that changed the orders or units that an earlier run had published.
 
-    A key's versions are gathered in a set, which holds one entry per re-run of a single day.
-    That drops copies before the shuffle, and spares a second shuffle for a window.
+    Few keys are ever restated, so these are found first, and only their rows are put in order.
     """
-    published = F.struct(*VERSION, "orders_count", "units_sold", "filter_mode")
-    micros_later = F.unix_micros("later.ingested_at") - F.unix_micros("earlier.ingested_at")
+    figures = ["orders_count", "units_sold"]
+    varies = F.expr(" OR ".join(f"min({name}) < max({name})" for name in figures))
+    restated = daily_agg.groupBy(*COUNTRY_KEY).agg(varies.alias("varies")).where("varies")
+    versions = checkpoint(
+        lookup(daily_agg, restated, COUNTRY_KEY, "left_semi")
+        .select(*COUNTRY_KEY, *VERSION, *figures, "filter_mode")
+        .distinct()
+        .withColumn("hour", hour_number("ingested_at"))
+    )
     return (
-        daily_agg.groupBy(*COUNTRY_KEY)
-        .agg(F.sort_array(F.collect_set(published)).alias("versions"))
-        .selectExpr("*", "posexplode(slice(versions, 2, size(versions))) AS (place, later)")
-        .withColumn("earlier", F.get("versions", "place"))
+        with_previous(versions, COUNTRY_KEY, "hour", VERSION, [*figures, "filter_mode"])
         .select(
-            "later.run_id",
+            "run_id",
             "country_code",
             *DAY_KEY,
             "marketplace_id",
-            F.col("earlier.run_id").alias("previous_run_id"),
-            F.expr("later.orders_count - earlier.orders_count").alias("orders_delta"),
-            F.expr("later.units_sold - earlier.units_sold").alias("units_delta"),
-            floor_div(micros_later, 1_000_000).alias("seconds_later"),
-            F.expr("NOT later.filter_mode <=> earlier.filter_mode").alias("mode_changed"),
+            F.col("previous.run_id").alias("previous_run_id"),
+            F.expr("orders_count - previous.orders_count").alias("orders_delta"),
+            F.expr("units_sold - previous.units_sold").alias("units_delta"),
+            seconds_between("previous.ingested_at", "ingested_at").alias("seconds_later"),
+            F.expr("NOT filter_mode <=> previous.filter_mode").alias("mode_changed"),
         )
         .where("orders_delta != 0 OR units_delta != 0")
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketledger.functions.dates import local_date
-from marketledger.functions.numbers import floor_div, or_zero
+from marketledger.functions.dates import hour_number, local_date
+from marketledger.functions.numbers import or_zero
 from marketledger.functions.orders import has_order_key, net_units, order_flags, status_label
 from marketledger.functions.scopes import UNKNOWN_COUNTRY
 from marketledger.functions.text import non_empty
@@ -19,8 +19,6 @@ ORDER_KEY = ["amazon_order_id"]
 # What orders the states of an order. The arrival number settles ties.
 STATE_ORDER = ["updated_at", "seq"]
 
-_BLOCK_SECONDS = 3600
-
 
 def current_orders(feed: DataFrame) -> DataFrame:
     """The newest state of each order that has both keys, with its sale flags."""
@@ -58,7 +56,7 @@ def status_periods(feed: DataFrame) -> DataFrame:
         feed.where(F.col("amazon_order_id") != ""), [*ORDER_KEY, "updated_at"], ["seq"]
     ).select(
         *ORDER_KEY,
-        floor_div(F.unix_seconds("updated_at"), _BLOCK_SECONDS).alias("block"),
+        hour_number("updated_at").alias("block"),
         F.col("updated_at").alias("valid_from"),
         status_label("order_status").alias("status"),
     )

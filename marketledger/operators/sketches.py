@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketledger.functions.numbers import floor_div
+from marketledger.functions.dates import seconds_between
 from marketledger.functions.orders import is_canceled
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, in at most 16 KiB.
@@ -48,7 +48,7 @@ def active_asins(sketches: DataFrame) -> DataFrame:
 
 def change_delays(feed: DataFrame) -> DataFrame:
     """Quantiles of the seconds from an order's creation to the arrival of each of its states."""
-    delay = floor_div(F.unix_micros("received_at") - F.unix_micros("created_at"), 1_000_000)
+    delay = seconds_between("created_at", "received_at")
     quantiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         feed.where(F.col("amazon_order_id") != "")

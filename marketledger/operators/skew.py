@@ -1,10 +1,10 @@
-"""Joins and running totals that stay parallel when one key holds much of the data."""
+"""Joins and windows that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import or_zero
@@ -35,7 +35,7 @@ def with_totals_before(
     task. ``rows`` is read twice.
     """
 
-    def before(partition: Sequence[str], *ordering: Column | str):
+    def before(partition: Sequence[str], *ordering: Column | str) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(*ordering)
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -52,3 +52,22 @@ def with_totals_before(
             for name, amount in amounts.items()
         }
     )
+
+
+def with_previous(
+    rows: DataFrame,
+    group: Sequence[str],
+    block: str,
+    order: Sequence[str],
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``previous``: the ``order`` and ``carried`` columns of the row before in the group.
+
+    It is null for a group's first row. Works in blocks, like :func:`with_totals_before`.
+    """
+    piece, own = [*group, block], F.struct(*order, *carried)
+    block_before = F.lag("previous").over(Window.partitionBy(*group).orderBy(block))
+    row_before = F.lag(own).over(Window.partitionBy(*piece).orderBy(*order))
+    ends = rows.groupBy(*piece).agg(F.max(own).alias("previous"))
+    joined = rows.join(ends.withColumn("previous", block_before), piece)
+    return joined.withColumn("previous", F.coalesce(row_before, "previous"))

@@ -5,7 +5,7 @@ Stock is dated in UTC and sales by the local day. The dates are compared as they
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import floor_div, or_zero, total
@@ -99,7 +99,7 @@ def stock_flows(timeline: DataFrame) -> DataFrame:
     """
     earlier_days = by_day().rowsBetween(Window.unboundedPreceding, -1)
 
-    def change(name: str):
+    def change(name: str) -> Column:
         return F.col(name) - F.lag(name).over(by_day())
 
     return (

@@ -13,11 +13,12 @@ from marketledger.models import cancellation_risk, weekday_clusters
 from marketledger.models.demand_forecast import WEEK, forecast_errors, forecast_week
 from marketledger.operators.demand import daily_units
 from marketledger.operators.history import current_asin_sales, current_country_sales
-from marketledger.operators.order_feed import current_orders
+from marketledger.operators.order_feed import current_orders, with_local_day
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint, run_together
 from marketledger.sources.filesystem import Folder
-from marketledger.sources.inputs import Inputs, days_of
+from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
+from marketledger.sources.schemas import DAY_KEY
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +65,16 @@ def load_cancellation_risk(warehouse: Warehouse) -> PipelineModel:
     return PipelineModel.load(max(saved).removesuffix("/_SUCCESS"))
 
 
+def score_cancellation_risk(
+    inputs: Inputs, warehouse: Warehouse, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Score the orders created on the selected days with the saved model, without training."""
+    model, marketplaces = load_cancellation_risk(warehouse), inputs.marketplaces
+    orders = with_local_day(current_orders(inputs.read("order_feed")), marketplaces)
+    scored = cancellation_risk.score(model, selection.apply(orders), marketplaces)
+    return scored.select("amazon_order_id", *DAY_KEY, "cancel_probability")
+
+
 def cluster_weekday_demand(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Cluster the accounts by weekday profile, and record each cluster's mean profile."""
     sales = current_country_sales(inputs.read("daily_agg_history"))

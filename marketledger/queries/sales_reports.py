@@ -11,6 +11,7 @@ from marketledger.operators.history import (
     first_day,
     last_day,
 )
+from marketledger.plans.active_products import refresh_active_products
 from marketledger.plans.warehouse import Warehouse
 from marketledger.queries.shared_sql import CURRENT_ASIN_SALES, CURRENT_COUNTRY_SALES
 from marketledger.sources.inputs import Inputs
@@ -152,9 +153,7 @@ FROM weighted GROUP BY seller_id, scope, asin
 
 def approx_active_asins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products sold per country, day and trailing week, from stored sketches."""
-    table = Warehouse.scratch(spark).table("daily_asin_sketches")
-    table.append(sketches.daily_asin_sketches(_asin_sales(spark, data_dir)))
-    return sketches.active_asins(table.read())
+    return refresh_active_products(Inputs(spark, data_dir), Warehouse.scratch(spark))
 
 
 def approx_order_change_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,15 +97,15 @@ def keep_latest_country_sales(
     newest = F.max(F.struct(*VERSION, "orders_count", "units_sold"))
     latest = (
         daily_agg.where(is_country_row())
+        .dropDuplicates(["run_id", "country_code"])
         .groupBy(*COUNTRY_KEY)
-        # The set holds one id per re-run of a single day, however often its rows are repeated.
-        .agg(newest.alias("newest"), F.size(F.collect_set("run_id")).alias("versions"))
+        .agg(newest.alias("newest"), F.count("*").alias("versions"))
         .selectExpr(
             *DAY_KEY,
             "country_code AS country",
             "marketplace_id",
             *[f"newest.{name}" for name in ("run_id", "ingested_at", "orders_count", "units_sold")],
-            "bigint(versions) AS versions",
+            "versions",
         )
     )
     name, key = "latest_country_sales", [*DAY_KEY, "country", "marketplace_id"]

@@ -4,7 +4,9 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+from marketledger.plans.active_products import refresh_active_products
 from marketledger.queries import sales_reports
+from marketledger.sources.inputs import Selection
 from tests.builders import asin_row, at, day, line, sighting
 from tests.results import rows
 
@@ -31,6 +33,23 @@ def test_active_products_are_within_five_percent(spark, inputs):
             assert abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
+def test_a_refresh_replaces_one_day_and_takes_the_week_from_stored_sketches(inputs, warehouse):
+    inputs.add(
+        "asin_daily_history", *[asin_row(f"r{n}", 1, f"P{n}", snapshot_date=day(n)) for n in (0, 1)]
+    )
+    refresh_active_products(inputs, warehouse)
+    inputs.add(
+        "asin_daily_history",
+        asin_row("unselected", 2, units=0),
+        asin_row("withdrawn", 2, units=0, snapshot_date=day(1)),
+        asin_row("new", 2, "P2", snapshot_date=day(2)),
+    )
+
+    estimates = refresh_active_products(inputs, warehouse, Selection(first_day=day(1)))
+
+    assert rows(estimates, "snapshot_date", "asins_day", "asins_7d") == [(day(2), 1, 2)]
+
+
 def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, inputs):
     dice = random.Random(2)
     delays = sorted(int(dice.expovariate(1e-4)) - 100 for _ in range(30_000))

@@ -50,6 +50,22 @@ def test_validation_covers_tied_runs_lost_totals_and_days_without_data(inputs):
     ]
 
 
+def test_a_restatement_is_measured_against_the_version_just_before_it(inputs):
+    versions = [("a", 1, 5), ("b", 1, 7), ("c", 1.5, 7), ("d", 30, 4), ("d", 30, 4), ("e", 31, 4)]
+    stored = inputs.add(
+        "daily_agg_history",
+        *[country_row(run_id, hour, units=units) for run_id, hour, units in versions],
+        *[country_row(run_id, hour, "FR") for run_id, hour, _ in versions],
+    )
+
+    changes = history.restatements(stored)
+
+    assert rows(changes, "run_id", "previous_run_id", "units_delta", "seconds_later") == [
+        ("b", "a", 2, 0),
+        ("d", "c", -3, 28.5 * 3600),
+    ]
+
+
 def test_a_run_written_twice_is_not_a_reproduction(inputs):
     stored = inputs.add(
         "asin_daily_history",

@@ -3,6 +3,7 @@
 import math
 import random
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 from statistics import mean
 
 import pytest
@@ -11,7 +12,7 @@ from marketledger.models import cancellation_risk
 from marketledger.operators.order_feed import current_orders
 from marketledger.plans import training
 from marketledger.queries import models
-from marketledger.sources.inputs import Inputs
+from marketledger.sources.inputs import Inputs, Selection
 from tests.builders import DAY, MARKETPLACES, asin_row, country_row, day, sighting
 from tests.results import assert_same, rows
 
@@ -81,6 +82,9 @@ def test_cancellation_risk_ranks_and_is_calibrated_and_can_be_reloaded(spark, da
     saved = training.load_cancellation_risk(warehouse)
     again = cancellation_risk.score(saved, unlabelled.drop("seq"), inputs.marketplaces)
     assert_same(again.select("amazon_order_id", "cancel_probability"), result.drop("is_canceled"))
+    last_days = Selection(first_day=models.TRAINING_CUTOFF.date() + timedelta(days=1))
+    latest = rows(training.score_cancellation_risk(inputs, warehouse, last_days))
+    assert latest and {(row[0], row[-1]) for row in latest} < set(rows(result.drop("is_canceled")))
 
 
 @pytest.mark.parametrize("known_orders", [0, 20])
