@@ -75,8 +75,7 @@ def with_object(
     rows: DataFrame, name: str, text: Column | str, data_type: str = "variant"
 ) -> DataFrame:
     """Add the text as ``data_type`` where all of it is one JSON object, and null elsewhere."""
-    box = F.col(_BOX)
-    value = F.when(_holds_one_object(box), field(box, "$[0]", data_type))
+    value = F.when(_box_is_usable(), field(_BOX, "$[0]", data_type))
     return _computed_once(_computed_once(rows, _BOX, _box(text)), name, value).drop(_BOX)
 
 
@@ -88,9 +87,9 @@ def with_payload(rows: DataFrame, text: Column | str) -> DataFrame:
     """
     return (
         _computed_once(rows, _BOX, _box(text))
-        .withColumn("usable", _holds_one_object(F.col(_BOX)))
+        .withColumn("usable", _box_is_usable())
         .withColumn("_unwrapped", F.when(F.col("usable"), _unwrapped()))
-        .select(*rows.columns, "usable", "_unwrapped.*")
+        .selectExpr(f"* EXCEPT ({_BOX}, _unwrapped)", "_unwrapped.*")
     )
 
 
@@ -128,6 +127,11 @@ def _holds_one_object(box: Column) -> Column:
     return is_object(box, "$[0]") & field(box, "$[1]", "string").eqNullSafe(_END_MARK)
 
 
+@built_once
+def _box_is_usable() -> Column:
+    return _holds_one_object(F.col(_BOX))
+
+
 def _computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     # With withColumn, Catalyst would copy the expression into every later filter that mentions
     # it, and the text would be parsed again each time. It never copies through a generator.

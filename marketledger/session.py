@@ -61,6 +61,10 @@ def apply_defaults(spark: SparkSession) -> None:
         # On one machine, a shuffle should keep every core busy and need not do more than that.
         defaults["spark.sql.shuffle.partitions"] = str(cores)
         defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
+        # Among so few partitions, a hot key never stands out as far as Spark's defaults demand.
+        defaults["spark.sql.adaptive.skewJoin.skewedPartitionFactor"] = "2"
+        defaults["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "8m"
+        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
     elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         # Adaptive execution merges small partitions but never makes more, so start with many.
         initial = max(2048, 4 * cores)
@@ -97,6 +101,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, which is what a loop needs.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so over a dozen
+    iterations they grow to millions of digits and planning stalls. A table has its real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     with ThreadPoolExecutor() as pool:

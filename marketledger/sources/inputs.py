@@ -14,14 +14,14 @@ from pyspark.sql.types import StructType
 from marketledger.session import apply_defaults
 from marketledger.sources.filesystem import Folder
 from marketledger.sources.marketplaces import STANDARD_MARKETPLACES, Marketplaces
-from marketledger.sources.schemas import INPUT_SCHEMAS, RESPONSE_KEY
+from marketledger.sources.schemas import INPUT_SCHEMAS
 
-# The tables that hold JSON, where parsing costs far more than reading, and their keys.
-_JSON_TABLE_KEYS = {"api_responses": RESPONSE_KEY, "trigger_log": ["call_id"]}
+# The tables that hold JSON, where parsing costs far more than reading.
+_JSON_TABLES = ("api_responses", "trigger_log")
 _BYTES_PER_PARSING_TASK = 128 << 10
 
 # A Parquet file up to this size is usually one row group, which Spark cannot split.
-_ROW_GROUP_BYTES = 128 << 20
+_SMALL_FILE_BYTES = 48 << 20
 
 
 class Inputs:
@@ -51,7 +51,7 @@ class Inputs:
         # Spark moves the columns by which a folder is partitioned to the end.
         if rows.columns != schema.names:
             rows = rows.select(*schema.names)
-        return self._spread_for_parsing(table, rows) if table in _JSON_TABLE_KEYS else rows
+        return self._spread_for_parsing(table, rows) if table in _JSON_TABLES else rows
 
     @cached_property
     def marketplaces(self) -> Marketplaces:
@@ -61,15 +61,10 @@ class Inputs:
         return Marketplaces.from_table(self.read("marketplaces"))
 
     def _spread_for_parsing(self, table: str, rows: DataFrame) -> DataFrame:
-        """Share out a table that is one small file, all of whose JSON one task would parse.
-
-        Splitting by the key lets copies be dropped later without another shuffle.
-        """
+        """Share out a table that is one small file, all of whose JSON one task would parse."""
         size = Folder(self.spark, self.path(table)).lone_file_size() or 0
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
-        if tasks < 2 or size > _ROW_GROUP_BYTES:
-            return rows
-        return rows.repartition(tasks, *_JSON_TABLE_KEYS[table])
+        return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_FILE_BYTES else rows
 
 
 @dataclass(frozen=True)

@@ -164,17 +164,8 @@ def _distinct_pages(
     responses: DataFrame, endpoints: Sequence[str], typed_records: Column, details: list[Column]
 ) -> DataFrame:
     pages = decode(responses.where(F.col("endpoint").isin(*endpoints)))
-    return drop_copies(
-        pages.withColumn("records", typed_records).select(
-            *RESPONSE_KEY,
-            "http_status",
-            "usable",
-            F.when(~is_success("http_status"), F.col("body")).alias("error_body"),
-            "records",
-            F.size("records").alias("record_count"),
-            *details,
-        )
-    )
+    typed = pages.withColumn("records", typed_records)
+    return drop_copies(typed.select(*_common_page_columns(), *details))
 
 
 def _one_row_per_record(pages: DataFrame, position: str, *page_columns: str) -> DataFrame:
@@ -186,6 +177,15 @@ def _one_row_per_record(pages: DataFrame, position: str, *page_columns: str) ->
     )
 
 
+@built_once
+def _common_page_columns() -> list[Column]:
+    return [
+        *map(F.col, [*RESPONSE_KEY, "http_status", "usable", "records"]),
+        F.size("records").alias("record_count"),
+        F.when(~is_success("http_status"), F.col("body")).alias("error_body"),
+    ]
+
+
 @built_once
 def _order_page_columns() -> tuple[Column, list[Column]]:
     canceled = F.filter("records", lambda order: is_canceled(order.order_status))

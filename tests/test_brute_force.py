@@ -1,16 +1,18 @@
 """Operators that split their work for scale, against the obvious way to compute them."""
 
 import itertools
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, time, timedelta
+from unittest import mock
 from zoneinfo import ZoneInfo
 
 import pytest
 
-from marketledger.operators import baskets, calls, sales_reports
+from marketledger.operators import baskets, calls, product_families, sales_reports
 from marketledger.operators.order_feed import current_orders, status_periods
-from marketledger.operators.product_families import asin_families
+from marketledger.session import materialize
 from tests.builders import MARKETPLACES, asin_row, at, call, line, sighting
 from tests.results import rows
 
@@ -63,8 +65,9 @@ def test_families_follow_chains_of_any_length(inputs, dice):
     listings = chain + star + loose
     lines = [line("O", asin, seller_id=seller, seller_sku=sku) for seller, sku, asin in listings]
     unnamed = [line("O", asin, seller_sku="link 0") for asin in (None, "")]
+    table = inputs.add("order_lines", *lines, *lines[:9], *unnamed)
 
-    found = rows(asin_families(inputs.add("order_lines", *lines, *lines[:9], *unnamed)))
+    found = rows(product_families.asin_families(table))
 
     family = {asin: {asin} for _, _, asin in listings}
     under_sku = defaultdict(set)
@@ -80,10 +83,22 @@ def test_families_follow_chains_of_any_length(inputs, dice):
     ]
 
 
+def test_a_huge_star_and_a_long_chain_contract_in_few_passes(spark):
+    links = spark.range(1, 100_000).selectExpr(
+        "stack(2, 'hub', concat('leaf', id), string(id - 1), string(id))"
+    )
+
+    with mock.patch.object(product_families, "materialize", wraps=materialize) as steps:
+        sizes = product_families.connected_components(links).groupBy("label").count()
+
+    assert rows(sizes, "count") == [(100_000,), (100_000,)]
+    assert steps.call_count <= 1 + 2 * math.log2(100_000)
+
+
 def test_products_without_links_are_their_own_families(inputs):
     lines = inputs.add("order_lines", line("O", "P1", seller_sku="a"), line("O", "P2"))
 
-    assert rows(asin_families(lines)) == [("P1", "P1", 1, 1), ("P2", "P2", 1, 0)]
+    assert rows(product_families.asin_families(lines)) == [("P1", "P1", 1, 1), ("P2", "P2", 1, 0)]
 
 
 def test_status_periods_are_stitched_across_hours(inputs, dice):
