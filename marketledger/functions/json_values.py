@@ -37,9 +37,9 @@ def members(value: Column | str, path: str = "$") -> Column:
     return field(value, path, "map<string, variant>")
 
 
-def object_keys(value: Column | str, path: str = "$") -> Column:
+def object_keys(value: Column | str) -> Column:
     """The sorted top-level keys of an object; empty for anything else."""
-    keys = F.map_keys(field(value, path, "map<string, struct<>>"))
+    keys = F.map_keys(field(value, "$", "map<string, struct<>>"))
     return F.coalesce(F.sort_array(keys), F.array())
 
 

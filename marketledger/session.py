@@ -16,8 +16,6 @@ T = TypeVar("T")
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the steps after the join then need a shuffle of their own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join without sorting where every partition of one side has been measured to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A JSON object that repeats a key is still an object; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams never drop late rows, so their state must live on disk and not on the heap.

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs need at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from marketledger.operators.skew import lookup
 from marketledger.operators.versions import newest_batch
 from marketledger.session import apply_defaults
 from marketledger.sources.inputs import Inputs, Selection
+from marketledger.sources.responses import item_pages
 from tests.builders import DAY, MARKETPLACES, asin_row, at, day, sighting
 
 
@@ -80,6 +82,14 @@ def test_each_body_is_parsed_once_and_raw_json_only_where_it_is_stored(spark, da
         assert ("raw_records" in plan) == name.endswith("_raw")
 
 
+def test_a_lone_small_file_is_filtered_and_then_parsed_on_several_cores(spark, data_dir, plan_of):
+    responses = Inputs(spark, Path(data_dir).with_name("sf0.1")).read("api_responses")
+
+    plan = plan_of(item_pages(responses))
+
+    assert re.search(r"(?s)parseJson.*RoundRobinPartitioning.*EqualTo\(endpoint,", plan)
+
+
 def test_a_selection_prunes_folders(inputs, warehouse, plan_of):
     table = warehouse.table("sales_asin_daily")
     table.append(inputs.add("asin_daily_history", asin_row("r", 1, snapshot_date=day(1))))
