@@ -56,7 +56,8 @@ def status_periods(feed: DataFrame) -> DataFrame:
         feed.where(F.col("amazon_order_id") != ""), [*ORDER_KEY, "updated_at"], ["seq"]
     ).select(
         *ORDER_KEY,
-        hour_number("updated_at").alias("block"),
+        # Were it nullable, the join below would filter one side only, and both would be computed.
+        or_zero(hour_number("updated_at")).alias("block"),
         F.col("updated_at").alias("valid_from"),
         status_label("order_status").alias("status"),
     )

@@ -14,6 +14,7 @@ from marketledger.functions.scopes import TOTAL_SCOPE, is_country_row, is_total_
 from marketledger.operators.history import COUNTRY_KEY, latest_batch
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import first_rows, newest_row
+from marketledger.session import checkpoint
 from marketledger.sources.schemas import DAY_KEY, VERSION
 
 # What should be unique within the latest batch of the item table and of the product table.
@@ -28,6 +29,7 @@ def expected_days(tables: Sequence[DataFrame], days: Sequence[date] | None = Non
     """
     stored = reduce(DataFrame.union, [table.select(*DAY_KEY) for table in tables])
     if days is None:
+        stored = checkpoint(stored.distinct())
         calendar = stored.agg(F.collect_set("snapshot_date")).scalar()
     else:
         calendar = F.lit(sorted(set(days))).cast("array<date>")

@@ -94,12 +94,13 @@ def spread_over_countries(
 
     def entry(marketplace_id: str | None, country: str) -> Column:
         return F.struct(
-            F.lit(marketplace_id).cast("string").alias("key"), F.lit(country).alias("value")
+            F.lit(marketplace_id).cast("string").alias("marketplace_id"),
+            F.lit(country).alias("country"),
         )
 
     has_total = F.lit(with_total) & (F.col("scope") == TOTAL_SCOPE)
     reported = F.concat(
-        F.coalesce(F.map_entries(marketplaces.of_scope()), F.array()),
+        F.coalesce(marketplaces.of_scope(), F.array()),
         F.array(entry(None, UNKNOWN_COUNTRY)),
         F.array_repeat(entry(ALL, TOTAL_COUNTRY), has_total.cast("int")),
     )

@@ -102,7 +102,9 @@ FROM windows LEFT JOIN found USING (call_id)
 
 def verify_run_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release acceptance checks, applied to the reply of every logged daily call."""
-    daily = Inputs(spark, data_dir).read("trigger_log").where("route = 'daily'")
+    inputs = Inputs(spark, data_dir)
+    daily = inputs.read("trigger_log").where("route = 'daily'")
+    daily = inputs.spread_for_parsing("trigger_log", daily)
     return verify_replies(daily).drop(*(set(daily.columns) - {"call_id"}))
 
 

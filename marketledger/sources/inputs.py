@@ -16,8 +16,7 @@ from marketledger.sources.filesystem import Folder
 from marketledger.sources.marketplaces import STANDARD_MARKETPLACES, Marketplaces
 from marketledger.sources.schemas import INPUT_SCHEMAS
 
-# The tables that hold JSON, where parsing costs far more than reading.
-_JSON_TABLES = ("api_responses", "trigger_log")
+# Parsing JSON costs far more than reading it, so this little is already worth a task.
 _BYTES_PER_PARSING_TASK = 128 << 10
 
 # A Parquet file up to this size is usually one row group, which Spark cannot split.
@@ -51,7 +50,7 @@ class Inputs:
         # Spark moves the columns by which a folder is partitioned to the end.
         if rows.columns != schema.names:
             rows = rows.select(*schema.names)
-        return self._spread_for_parsing(table, rows) if table in _JSON_TABLES else rows
+        return self.spread_for_parsing(table, rows) if table == "api_responses" else rows
 
     @cached_property
     def marketplaces(self) -> Marketplaces:
@@ -60,8 +59,8 @@ class Inputs:
             return Marketplaces(STANDARD_MARKETPLACES)
         return Marketplaces.from_table(self.read("marketplaces"))
 
-    def _spread_for_parsing(self, table: str, rows: DataFrame) -> DataFrame:
-        """Share out a table that is one small file, all of whose JSON one task would parse."""
+    def spread_for_parsing(self, table: str, rows: DataFrame) -> DataFrame:
+        """Share out the rows of a table that is one small file, which one task would parse."""
         size = Folder(self.spark, self.path(table)).lone_file_size() or 0
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
         return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_FILE_BYTES else rows

@@ -50,9 +50,9 @@ class Marketplaces:
 
     def __init__(self, marketplaces: Iterable[Marketplace]) -> None:
         self._all = sorted(marketplaces)
-        self._countries: dict[str, dict[str, str]] = {}
+        self._scopes: dict[str, list[dict[str, str]]] = {}
         for entry in self._all:
-            self._countries.setdefault(entry.scope, {})[entry.marketplace_id] = entry.country
+            self._scopes.setdefault(entry.scope, []).append(entry._asdict())
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Marketplaces:
@@ -65,29 +65,29 @@ class Marketplaces:
     def require_scopes(self, scopes: Iterable[str]) -> None:
         """Raise unless every scope exists. Their case does not matter."""
         for scope in scopes:
-            if scope.upper() not in self._countries:
-                known = ", ".join(sorted(self._countries))
+            if scope.upper() not in self._scopes:
+                known = ", ".join(sorted(self._scopes))
                 raise ValueError(f"unknown scope {scope!r}; expected one of {known}")
 
     def ids(self, scope: str) -> list[str]:
         """The marketplace ids of a scope that is named in any case. It must exist."""
         self.require_scopes([scope])
-        return list(self._countries[scope.upper()])
+        return [entry["marketplace_id"] for entry in self._scopes[scope.upper()]]
 
     def of_scope(self, scope: Column | str = "scope") -> Column:
-        """A map from the scope's marketplace ids to their countries; null for an unknown scope."""
-        return _look_up(self._countries, scope, "map<string, string>")
+        """The scope's marketplace ids with their countries; null for an unknown scope."""
+        members = "array<struct<marketplace_id: string, country: string>>"
+        return _look_up(self._scopes, scope, members)
 
     def knows_scope(self, scope: Column | str = "scope") -> Column:
         """Whether the scope has any marketplace."""
         return self.of_scope(scope).isNotNull()
 
-    def country(
-        self, scope: Column | str = "scope", marketplace_id: Column | str = "marketplace_id"
-    ) -> Column:
+    def country(self, scope: str = "scope", marketplace_id: str = "marketplace_id") -> Column:
         """The marketplace's country within the scope. That of another scope is UNK too."""
-        found = F.try_element_at(self.of_scope(scope), marketplace_id)
-        return F.coalesce(found, F.lit(UNKNOWN_COUNTRY))
+        countries = {entry.marketplace_id: entry.country for entry in self._all}
+        in_scope = self.scope(marketplace_id) == F.col(scope)
+        return F.when(in_scope, _look_up(countries, marketplace_id)).otherwise(UNKNOWN_COUNTRY)
 
     def scope(self, marketplace_id: Column | str = "marketplace_id") -> Column:
         """The scope that a marketplace belongs to; null for an unknown marketplace."""
@@ -108,5 +108,6 @@ class Marketplaces:
 
 
 def _look_up(entries: Mapping, key: Column | str, value_type: str = "string") -> Column:
+    # The values must not be maps: Spark cannot compare those, and would stop reusing shuffles.
     constant = F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
     return F.try_element_at(constant, key)

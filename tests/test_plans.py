@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketledger.operators import calls, sales_tables
-from marketledger.operators.order_feed import current_orders, lines_of
+from marketledger.operators.order_feed import current_orders, lines_of, status_periods
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import newest_batch
@@ -90,6 +90,24 @@ def test_a_lone_small_file_is_filtered_and_then_parsed_on_several_cores(spark, d
     assert re.search(r"(?s)parseJson.*RoundRobinPartitioning.*EqualTo\(endpoint,", plan)
 
 
+def test_marketplace_lookups_do_not_prevent_reusing_a_shuffle(cluster_like, data_dir, plan_of):
+    inputs = Inputs(cluster_like, data_dir)
+    known = inputs.read("order_feed").where(inputs.marketplaces.knows_scope())
+    counts = known.groupBy(inputs.marketplaces.country()).count()
+
+    twice = counts.union(counts)
+
+    assert twice.toArrow().num_rows > 0
+    assert "ReusedExchange" in plan_of(twice)
+
+
+def test_status_periods_read_the_feed_once(spark, data_dir, plan_of):
+    periods = status_periods(Inputs(spark, data_dir).read("order_feed"))
+
+    assert periods.toArrow().num_rows > 0
+    assert plan_of(periods).count("FileScan") == 1
+
+
 def test_a_selection_prunes_folders(inputs, warehouse, plan_of):
     table = warehouse.table("sales_asin_daily")
     table.append(inputs.add("asin_daily_history", asin_row("r", 1, snapshot_date=day(1))))
