@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import total
+from marketledger.operators.graphs import connected_components
 from marketledger.operators.skew import lookup
-from marketledger.session import checkpoint, materialize
+from marketledger.session import checkpoint
 
 _SKU_KEY = ["seller_id", "seller_sku"]
 
@@ -37,54 +38,3 @@ def asin_families(lines: DataFrame) -> DataFrame:
         total("skus").alias("family_skus"),
     )
     return lookup(members, families, ["component"]).drop("component", "skus")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of a two-column table of links; connected nodes share their ``label``.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of
-    a nearby node with a low hash, and nodes of one name are merged. Each pass shrinks the graph
-    by a constant factor, so even a long chain needs only a logarithmic number of passes. Nodes
-    that are linked only to themselves are left out.
-    """
-    edges = _edges_between_nodes(links)
-    passes = []
-    while not edges.isEmpty():
-        merged_into = _choose_labels(edges, seed=len(passes))
-        passes.append(merged_into)
-        for end in ("low", "high"):
-            edges = lookup(edges, merged_into.toDF(end, f"new_{end}"), [end])
-        edges = _edges_between_nodes(edges.select("new_low", "new_high"))
-
-    # Going back from the last pass keeps every join as small as the graph was at that pass.
-    labels = passes.pop() if passes else edges.toDF("node", "label")
-    for merged_into in reversed(passes):
-        labels = lookup(merged_into, labels.toDF("label", "final"), ["label"], "left").select(
-            "node", F.coalesce("final", "label").alias("label")
-        )
-    return labels
-
-
-def _edges_between_nodes(links: DataFrame) -> DataFrame:
-    ends = links.columns
-    edges = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    return materialize(edges.where("low < high").distinct())
-
-
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """Step twice to the neighbour with the lowest hash, and keep the lower of the two stops.
-
-    The second step collapses a star of any size at once. The node with the lowest hash always
-    absorbs its neighbours, so every pass makes progress.
-    """
-
-    def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("node"))
-
-    steps = (
-        edges.selectExpr("stack(2, low, high, high, low) AS (node, other)")
-        .groupBy("node")
-        .agg(F.min(ranked("other")).node.alias("near"))
-    )
-    label = F.least(ranked("near"), ranked("far")).node.alias("label")
-    return materialize(lookup(steps, steps.toDF("near", "far"), ["near"]).select("node", label))

@@ -19,6 +19,11 @@ class Folder:
         self._root = self._hadoop.Path(path)
         self._fs = self._root.getFileSystem(self._settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its file system, as readers outside Hadoop need it."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._fs.exists(self._root)

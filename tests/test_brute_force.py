@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from marketledger.operators import baskets, calls, product_families, sales_reports
+from marketledger.operators import baskets, calls, graphs, product_families, sales_reports
 from marketledger.operators.order_feed import current_orders, status_periods
 from marketledger.session import materialize
 from tests.builders import MARKETPLACES, asin_row, at, call, line, sighting
@@ -89,7 +89,7 @@ def test_a_huge_star_and_a_long_chain_contract_in_few_passes(spark):
     )
 
     with mock.patch.object(product_families, "materialize", wraps=materialize) as steps:
-        sizes = product_families.connected_components(links).groupBy("label").count()
+        sizes = graphs.connected_components(links).groupBy("label").count()
 
     assert rows(sizes, "count") == [(100_000,), (100_000,)]
     assert steps.call_count <= 1 + 2 * math.log2(100_000)
