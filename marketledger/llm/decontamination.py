@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
 1. Windows as long as the benchmark's items slide over each document, and each gets a SimHash.
+   Its features are the pairs of neighbouring words; single words would let "the" decide it.
 2. An index of the items' fingerprint blocks yields every window within a Hamming radius.
 3. The weighted Jaccard similarity of the window's and the item's shingles decides.
 
@@ -25,16 +26,17 @@ from marketledger.llm.documents import identity, text_of, with_identity
 from marketledger.operators.skew import lookup, with_totals_before
 from marketledger.session import materialize
 
-# Longer items are searched as several passages of about equal length.
-MAX_PASSAGE_WORDS = 128
+# Items with more word pairs are searched as several passages of about equal length.
+MAX_PASSAGE_PAIRS = 128
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak, and how it is searched for.
 
-    A ``radius`` of 7 bits in 63 finds most copies in which one word in twenty is changed, and
-    such copies have a similarity of about 0.6. ``max_index_rows`` bounds each broadcast.
+    Every window within ``radius`` bits of 63 is verified, and so is any within twice that which
+    the index turns up anyway. The defaults find most copies in which one word in twenty is
+    changed, whose similarity is about 0.6. ``max_index_rows`` bounds each broadcast.
     """
 
     threshold: float = 0.5
@@ -43,6 +45,10 @@ class LeakSearch:
     stride: int = 4
     max_index_rows: int = 2_000_000
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 2 or not 1 <= self.stride <= simhash.MAX_STRIDE:
+            raise ValueError(f"shingles need 2 words, and strides 1 to {simhash.MAX_STRIDE}")
+
 
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
@@ -97,30 +103,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Dat
     return matches.groupBy("doc", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
-def _word_hashes() -> Column:
+def _word_pairs(rows: DataFrame, key: Column) -> DataFrame:
+    """``key`` and ``pairs``: the hash of each word of the text together with the next."""
     # Upper case, unlike lower case, also makes "ß" equal to "SS".
     words = F.regexp_extract_all(F.upper(text_of()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
+    count = F.greatest(F.size("words") - 1, F.lit(0))
+    firsts, seconds = (F.slice("words", start, count) for start in (1, 2))
+    pairs = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+    return rows.withColumn("words", words).select(key, pairs.alias("pairs"))
 
 
-def _shingles(words: str, width: int) -> Column:
-    """The distinct shingles of an array of words; fewer than ``width`` words make one."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, width))))
+def _shingles(pairs: str, shingle_words: int) -> Column:
+    """The distinct shingles of an array of word pairs; too few words make one shingle."""
+    width = shingle_words - 1
+    starts = F.sequence(F.lit(1), F.greatest(F.size(pairs) - width + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(pairs, at, width))))
 
 
 def _cut_into_passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    length = F.size("words").cast("long")
-    pieces = F.ceil(length / MAX_PASSAGE_WORDS)
+    length = F.size("pairs").cast("long")
+    pieces = F.ceil(length / MAX_PASSAGE_PAIRS)
 
     def passage(number: Column) -> Column:
         start, end = (F.floor(n * length / pieces).cast("int") for n in (number - 1, number))
-        return F.slice("words", start + 1, end - start)
+        return F.slice("pairs", start + 1, end - start)
 
-    items = benchmark.select("item_id", _word_hashes().alias("words"))
-    return items.where(length >= search.shingle_words).select(
-        "item_id", F.explode(F.transform(F.sequence(F.lit(1), pieces), passage)).alias("passage")
-    )
+    passages = F.transform(F.sequence(F.lit(1), pieces), passage)
+    searchable = F.when(length + 1 >= search.shingle_words, passages)
+    items = _word_pairs(benchmark.select("item_id", "text"), F.col("item_id"))
+    return items.select("item_id", F.explode(searchable).alias("passage"))
 
 
 def _weighted_passages(passages: DataFrame, search: LeakSearch) -> DataFrame:
@@ -163,7 +174,7 @@ def _shards(passages: DataFrame, search: LeakSearch) -> Iterator[tuple[DataFrame
 
 
 def _candidates(docs: DataFrame, shard: DataFrame, stride: int, search: LeakSearch) -> DataFrame:
-    """The words of each window whose fingerprint is within the radius of a passage's."""
+    """The word pairs of each window whose fingerprint is near a passage's."""
     lengths = shard.agg(F.collect_set(F.size("passage"))).first()[0]
     spans = sorted({(length - skip) // stride for length in lengths for skip in range(stride)})
     at, span, sums = F.col("at"), F.col("span"), F.col("sums")
@@ -171,7 +182,7 @@ def _candidates(docs: DataFrame, shard: DataFrame, stride: int, search: LeakSear
     # In generated code, a segment's arrays pass through these steps by reference.
     windows = (
         _segments(docs, overlap=max(lengths) - 1)
-        .withColumn("sums", simhash.running_counters(F.col("words"), stride))
+        .withColumn("sums", simhash.running_counters(F.col("pairs"), stride))
         .withColumn("span", F.explode(F.lit(spans)))
         .where(span < F.size(sums))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size(sums) - 1 - span)))
@@ -181,28 +192,28 @@ def _candidates(docs: DataFrame, shard: DataFrame, stride: int, search: LeakSear
     )
     index = _index(shard, stride, search.radius)
     distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("passage_simhash")))
-    is_near = (_probe() == F.col("probe")) & (distance <= search.radius)
+    is_near = (_probe() == F.col("probe")) & (distance <= 2 * search.radius)
 
     start = at * stride - F.col("skipped")
     length = F.col("length") + F.least(start, F.lit(0))
-    window = F.slice("words", F.greatest(start, F.lit(0)) + 1, length)
+    window = F.slice("pairs", F.greatest(start, F.lit(0)) + 1, length)
     near = windows.join(F.broadcast(index), is_near)
     return near.select("doc", "passage_id", window.alias("window"))
 
 
 def _segments(docs: DataFrame, overlap: int) -> DataFrame:
-    """Cut the word hashes of each text into pieces, one of which holds any copy of a passage."""
-    last_start = F.greatest(F.size("hashes") - overlap, F.lit(1))
-    starts = F.sequence(F.lit(1), last_start, F.lit(simhash.MAX_WORDS - overlap))
-    pieces = F.transform(starts, lambda start: F.slice("hashes", start, simhash.MAX_WORDS))
-    hashed = docs.select(identity().alias("doc"), _word_hashes().alias("hashes"))
-    return hashed.select("doc", F.explode(pieces).alias("words"))
+    """Cut the word pairs of each text into pieces, one of which holds any copy of a passage."""
+    last_start = F.greatest(F.size("pairs") - overlap, F.lit(1))
+    starts = F.sequence(F.lit(1), last_start, F.lit(simhash.MAX_FEATURES - overlap))
+    pieces = F.transform(starts, lambda start: F.slice("pairs", start, simhash.MAX_FEATURES))
+    paired = _word_pairs(docs.select("doc_id", "text"), identity().alias("doc"))
+    return paired.select("doc", F.explode(pieces).alias("pairs"))
 
 
 def _index(shard: DataFrame, stride: int, radius: int) -> DataFrame:
     """The probes that lead to each passage, for each number of words before its first stride."""
     sums, span = F.col("sums"), F.col("span")
-    aligned = F.slice("passage", F.col("skipped") + 1, MAX_PASSAGE_WORDS)
+    aligned = F.slice("passage", F.col("skipped") + 1, MAX_PASSAGE_PAIRS)
     return (
         shard.withColumn("skipped", F.explode(F.lit(list(range(stride)))))
         .withColumn("sums", simhash.running_counters(aligned, stride))

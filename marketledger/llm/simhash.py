@@ -1,6 +1,6 @@
-"""SimHash of word windows, and Hamming search by blocks, as plain column expressions.
+"""SimHash of sliding windows, and Hamming search by blocks, as plain column expressions.
 
-A fingerprint has 63 bits, each the majority of one bit over the hashes of a window's words. The
+A fingerprint has 63 bits, each the majority of one bit over the hashed features of a window. The
 63 counters are packed nine bits apiece into nine longs, and summed along the text once. Any
 window's counters are then the difference of two such running sums, whatever its length.
 """
@@ -13,46 +13,61 @@ from itertools import combinations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The most words that a counter of nine bits can sum.
-MAX_WORDS = 511
+# The most features that counters of nine bits and of three bits can sum.
+MAX_FEATURES = 511
+MAX_STRIDE = 7
 
-_COUNTER_BITS = 9
-_ONE_IN_EACH_COUNTER = sum(1 << shift for shift in range(0, 63, _COUNTER_BITS))
-_FIELDS = [f"bit_{shift}" for shift in range(_COUNTER_BITS)]
+_EVERY_NINTH_BIT = sum(1 << shift for shift in range(0, 63, 9))
+_EVERY_THIRD_BIT = sum(1 << shift for shift in range(0, 63, 3))
+_FIELDS = [f"bit_{shift}" for shift in range(9)]
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
 
 
-def running_counters(hashes: Column, stride: int) -> Column:
-    """The counters after 0, 1, 2, ... whole strides of at most ``MAX_WORDS`` word hashes."""
+def running_counters(features: Column, stride: int) -> Column:
+    """The counters after 0, 1, 2, ... whole strides of at most ``MAX_FEATURES`` features.
 
-    def add_word(counters: Column, word: Column) -> Column:
-        return F.struct(
-            *[
-                (counters[name] + _spread(F.shiftright(word, shift))).alias(name)
-                for shift, name in enumerate(_FIELDS)
+    Spark interprets lambdas, so their operations count. A stride is summed in counters of three
+    bits, which takes three longs instead of nine, and widened once.
+    """
+
+    def narrow_counters(hashes: Column) -> Column:
+        def counted(shift: int) -> Column:
+            return F.aggregate(
+                hashes, _zero(), lambda sums, one: sums + _bits(one, shift, _EVERY_THIRD_BIT)
+            )
+
+        return F.struct(*[counted(shift).alias(_FIELDS[shift]) for shift in range(3)])
+
+    def extend(sums: Column, narrow: Column) -> Column:
+        def added(last: Column) -> Column:
+            widened = [
+                _bits(narrow[_FIELDS[shift % 3]], shift - shift % 3, MAX_STRIDE * _EVERY_NINTH_BIT)
+                for shift in range(9)
             ]
-        )
+            return F.struct(*[(last[name] + n).alias(name) for name, n in zip(_FIELDS, widened)])
 
-    def add_stride(sums: Column, _: Column) -> Column:
-        words = F.slice(hashes, (F.size(sums) - 1) * stride + 1, stride)
-        return F.concat(sums, F.array(F.aggregate(words, F.element_at(sums, -1), add_word)))
+        return F.concat(sums, F.transform(F.slice(sums, -1, 1), added))
 
-    zero = F.struct(*[F.lit(0).cast("long").alias(name) for name in _FIELDS])
-    strides = F.array_repeat(F.lit(0), F.floor(F.size(hashes) / stride).cast("int"))
-    return F.aggregate(strides, F.array(zero), add_stride)
+    count = F.floor(F.size(features) / stride).cast("int")
+    strides = F.transform(
+        F.array_repeat(F.lit(0), count), lambda _, at: F.slice(features, at * stride + 1, stride)
+    )
+    start = F.array(F.struct(*[_zero().alias(name) for name in _FIELDS]))
+    return F.aggregate(F.transform(strides, narrow_counters), start, extend)
 
 
-def fingerprint(before: Column, after: Column, words: Column) -> Column:
-    """The SimHash of the ``words`` words that lie between two running counters."""
+def fingerprint(before: Column, after: Column, features: Column) -> Column:
+    """The SimHash of the given number of features that lie between two running counters."""
     # With this head start, exactly the counters that hold a majority carry into their top bit.
-    head_start = (255 - F.shiftright(words, 1)).cast("long") * _ONE_IN_EACH_COUNTER
+    head_start = (255 - F.shiftright(features, 1)).cast("long") * _EVERY_NINTH_BIT
     bits = [
-        F.shiftleft(_spread(F.shiftright(after[name] - before[name] + head_start, 8)), shift)
+        _bits(after[name] - before[name] + head_start, 8 - shift, _EVERY_NINTH_BIT << shift)
         for shift, name in enumerate(_FIELDS)
     ]
-    return reduce(lambda one, other: one.bitwiseOR(other), bits)
+    # Were it nullable, a join on it would compute it a second time to test for null.
+    return F.coalesce(reduce(lambda one, other: one.bitwiseOR(other), bits), _zero())
 
 
 def block_keys(simhash: Column) -> Column:
@@ -92,5 +107,9 @@ def _flips(radius: int) -> list[int]:
     ]
 
 
-def _spread(bits: Column) -> Column:
-    return bits.bitwiseAND(_ONE_IN_EACH_COUNTER)
+def _bits(value: Column, shift: int, mask: int) -> Column:
+    return (F.shiftright(value, shift) if shift else value).bitwiseAND(mask)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("long")
