@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,8 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketledger.sources.schemas import INPUT_SCHEMAS
-
 # Columns that hold JSON text, whose formatting is free.
 JSON_COLUMNS = {"raw_json_str", "payload"}
 
@@ -23,8 +22,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
-        for table in INPUT_SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
