@@ -141,12 +141,12 @@ class _TreeBuilder(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
         suspect = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORDS.findall(names)))
-        unread = self._open[-1].unread or tag in _UNREAD or _is_hidden(attributes)
-        node = None
+        node, unread = None, self._open[-1].unread or tag in _UNREAD
         if tag not in _BLOCKS:
-            unread = unread or suspect
+            unread = unread or suspect or _is_hidden(attributes)
         elif not unread and len(self._nodes) < _MAX_DEPTH:
             node = self._new_node(tag, names, attributes.get("role"), suspect)
+            node.furniture |= _is_hidden(attributes)
             self._nodes.append(node)
         self._open.append(_Open(tag, node, unread))
         self._open_tags[tag] += 1

@@ -66,11 +66,15 @@ class _Chunk:
     encoding: Encoding
 
     def boundaries(self, backwards: bool = False) -> Iterator[tuple[int, int]]:
-        """Where each pre-token but the first begins: in the text, and among the chunk's tokens."""
-        tokens, word_of = range(1, len(self.encoding)), self.encoding.token_to_word
+        """Where each pre-token but the first begins: in the text, and among the chunk's tokens.
+
+        A normaliser can turn one character into two pre-tokens; no text can be cut between those.
+        """
+        tokens = range(1, len(self.encoding))
+        word_of, span_of = self.encoding.token_to_word, self.encoding.token_to_chars
         for token in reversed(tokens) if backwards else tokens:
-            if word_of(token) != word_of(token - 1):
-                yield self.start + self.encoding.token_to_chars(token)[0], token
+            if word_of(token) != word_of(token - 1) and span_of(token - 1)[1] <= span_of(token)[0]:
+                yield self.start + span_of(token)[0], token
 
 
 class ChunkedCounter(Vocabulary):
