@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from bisect import bisect_right
@@ -62,10 +63,19 @@ class Lexicon:
     """Weighted words and phrases, and the innocent phrases inside which they do not count.
 
     Terms match whole words. A term that ends in ``*`` matches the longer words that begin so.
+    ``midpoint`` is the :meth:`rate` at which a text is as likely to be toxic as not.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
+    midpoint: float = 0.02
+
+    def rate(self, terms: Sequence[str], folded: str) -> float:
+        """The weight of the terms found in a text, over the square root of its number of words.
+
+        With the square root, length dilutes a stray word, but padding hardly hides abuse.
+        """
+        return sum(map(self.weights.get, terms)) / math.sqrt(max(folded.count(" "), 1))
 
     def find(self, folded: str) -> list[str]:
         """The term of each match in a text from :func:`fold_texts`, in one pass over it.

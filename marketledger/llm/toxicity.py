@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,32 +30,21 @@ _STEM_LENGTHS = range(4, 11)
 # Each toxic example vouches for this many of its terms: those with the most evidence.
 _TERMS_PER_EXAMPLE = 3
 
+# The odds that a text is toxic grow with this power of its rate.
+_STEEPNESS = 4
 
-def toxicity_scores(
-    docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON, sensitivity: float = 25.0
-) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` from 0 to 1, ``n_matches`` and the distinct ``terms`` found.
 
-    The score is ``1 - exp(-sensitivity * weight / sqrt(words))`` for the summed weight of all
-    matches. With the square root, length dilutes a stray word but padding hardly hides abuse.
+def toxicity_scores(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
+    """Per row: ``doc_id``, ``score`` from 0 to 1, ``n_matches`` and the distinct ``terms`` found.
 
-    A null or empty text scores 0. Repeated rows are scored alike, other columns are ignored, and
-    an empty table gives an empty result.
+    The score is a logistic function of the logarithm of the text's :meth:`Lexicon.rate`. A text
+    without matches scores 0, and so does a null or empty one. Repeated rows are scored alike,
+    other columns are ignored, and an empty table gives an empty result.
     """
-
-    def measure(lexicon: Lexicon, folded: str) -> dict:
-        terms = lexicon.find(folded)
-        rate = sum(map(lexicon.weights.get, terms)) / math.sqrt(max(folded.count(" "), 1))
-        score = 1 - math.exp(-sensitivity * rate)
-        return {"score": score, "n_matches": len(terms), "terms": sorted(set(terms))}
-
-    fields = {"score": pa.float64(), "n_matches": pa.int64(), "terms": pa.list_(pa.string())}
-    result = map_texts(
-        _for_each_text(measure, lexicon, pa.struct(fields)),
-        F.col("text"),
-        "score double, n_matches long, terms array<string>",
+    odds = F.pow(F.col("found.rate") / lexicon.midpoint, _STEEPNESS)
+    return docs.select("doc_id", _matches(lexicon).alias("found")).select(
+        "doc_id", (odds / (1 + odds)).alias("score"), "found.n_matches", "found.terms"
     )
-    return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
 def learn_lexicon(
@@ -68,7 +59,8 @@ def learn_lexicon(
     ``labels`` has ``doc_id`` and ``label``, which is 1 for toxic. At most ``max_examples``
     documents are read, and at most ``max_terms`` terms are collected. A term weighs the share of
     its mentions that are toxic. Words that only accompany abuse, as those of a much-copied toxic
-    text do, are left out. Without examples of both kinds, ``start`` is returned as it is.
+    text do, are left out. The midpoint is fitted last. Without examples of both kinds, ``start``
+    is returned as it is.
     """
     sample = labelled_sample(docs, labels, max_examples)
     folded = map_texts(fold_texts, F.col("text"), "string")
@@ -90,7 +82,30 @@ def learn_lexicon(
         term: candidates[term].toxic / (candidates[term].mentions + 1)
         for term in _vouched_terms(examples.where("label = 1"), evidence)
     }
-    return Lexicon({**start.weights, **learned}, start.exceptions)
+    lexicon = replace(start, weights={**start.weights, **learned})
+    return replace(lexicon, midpoint=_fitted_midpoint(examples, lexicon))
+
+
+def _matches(lexicon: Lexicon) -> Column:
+    def measure(lexicon: Lexicon, folded: str) -> tuple:
+        terms = lexicon.find(folded)
+        return lexicon.rate(terms, folded), len(terms), sorted(set(terms))
+
+    fields = {"rate": pa.float64(), "n_matches": pa.int64(), "terms": pa.list_(pa.string())}
+    measure_all = _for_each_text(measure, lexicon, pa.struct(fields))
+    return map_texts(measure_all, F.col("text"), "rate double, n_matches long, terms array<string>")
+
+
+def _fitted_midpoint(examples: DataFrame, lexicon: Lexicon) -> float:
+    """The most likely midpoint, given the examples and a log-normal prior around the old one."""
+    bins = F.round(F.log(_matches(lexicon).rate), 1).alias("log_rate")
+    histogram = examples.select("label", bins).groupBy("label", "log_rate").count().collect()
+    tried = math.log(lexicon.midpoint) + np.linspace(-5, 5, 201)
+    loss = (tried - math.log(lexicon.midpoint)) ** 2 / 2
+    for label, log_rate, count in histogram:
+        if log_rate is not None:
+            loss += count * np.logaddexp(0, (2 * label - 1) * _STEEPNESS * (tried - log_rate))
+    return math.exp(tried[loss.argmin()])
 
 
 def _telling_terms(vocabulary: DataFrame, chance: float) -> DataFrame:

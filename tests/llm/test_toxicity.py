@@ -1,8 +1,8 @@
 """Folding, matching and learning toxic terms. The abusive texts are made up for the tests."""
 
-import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -68,10 +68,10 @@ def test_scores_fall_with_length_and_cover_odd_rows(spark):
     long = "word " * 249_999 + "jerk"
     docs = documents(spark, [(1, "jerk"), (1, "jerk"), (2, long), (3, ""), (None, None)])
 
-    assert rows(toxicity_scores(docs, sensitivity=2)) == [
+    assert rows(toxicity_scores(docs, replace(STARTER_LEXICON, midpoint=0.25))) == [
         (None, 0, 0, []),
-        *[(1, pytest.approx(1 - math.exp(-1)), 1, ["jerk"])] * 2,
-        (2, pytest.approx(1 - math.exp(-1 / 500)), 1, ["jerk"]),
+        *[(1, pytest.approx(16 / 17), 1, ["jerk"])] * 2,
+        (2, pytest.approx(250**-4, rel=1e-6, abs=0), 1, ["jerk"]),
         (3, 0, 0, []),
     ]
     assert rows(toxicity_scores(documents(spark, []), Lexicon({}))) == []
