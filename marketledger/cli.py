@@ -16,16 +16,12 @@ from pyspark.sql import functions as F
 
 from marketledger.plans import backfill, current_state, item_maintenance, queued_rows, training
 from marketledger.plans.active_products import refresh_active_products
-from marketledger.plans.daily_sales import run_daily_sales
+from marketledger.plans.daily_sales import run_daily_sales, write_report
 from marketledger.plans.inventory_snapshots import run_inventory_snapshots
 from marketledger.plans.landed_files import load_landing_area
 from marketledger.plans.order_facts import load_order_facts
-from marketledger.plans.validation import (
-    DAY_IS_SOUND,
-    SalesHistory,
-    ingest_and_validate,
-    validate_history,
-)
+from marketledger.plans.restatement import restate_changed_days
+from marketledger.plans.validation import SalesHistory, ingest_and_validate, judge_days
 from marketledger.plans.warehouse import Warehouse
 from marketledger.queries.catalog import all_queries
 from marketledger.session import build_session, checkpoint
@@ -50,10 +46,10 @@ _OPTIONS = {
     "--first-day": {"type": date.fromisoformat, "help": "the first day to work on"},
     "--last-day": {"type": date.fromisoformat, "help": "the last day to work on"},
     "--dry": {"action": "store_true", "help": "compute and report, but write nothing"},
-    "--respect-caps": {"action": "store_true", "help": "apply each run's page and order caps"},
     "--annotate": {"action": "store_true", "help": "write debug runs' verdicts into their JSON"},
     "--run-id": {"required": True, "help": "names the backfill; repeat it to resume one"},
     "--cutoff": {"required": True, "type": date.fromisoformat, "help": "first UTC day to test on"},
+    "--before": {"type": datetime.fromisoformat, "help": "such as 2026-03-16T00:00Z"},
     "--every": {"help": "keep running, with batches this far apart, such as '5 minutes'"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -159,7 +155,7 @@ def _load_landed(call: _Call) -> DataFrame:
     return load_landing_area(call.options.landing, call.warehouse, call.selection)
 
 
-@_command(*_LOCATIONS, *_SELECTION, "--dry", "--respect-caps", "--annotate", succeeded="ok")
+@_command(*_LOCATIONS, *_SELECTION, "--dry", "--annotate", succeeded="ok AND NOT stale")
 def _daily_sales(call: _Call) -> DataFrame:
     """Store the landed sales runs."""
     return run_daily_sales(
@@ -167,11 +163,16 @@ def _daily_sales(call: _Call) -> DataFrame:
         call.warehouse,
         call.selection,
         dry=call.options.dry,
-        respect_caps=call.options.respect_caps,
         annotate_debug_runs=call.options.annotate,
     )
 
 
+@_command("--warehouse", *_SELECTION, succeeded="failed = 0")
+def _write_report(call: _Call) -> DataFrame:
+    """Show how many rows of each sales run every table took and refused."""
+    return write_report(call.warehouse, call.selection)
+
+
 @_command(*_LOCATIONS, *_SELECTION, "--dry", succeeded="ok")
 def _inventory(call: _Call) -> DataFrame:
     """Store the landed inventory runs."""
@@ -179,10 +180,10 @@ def _inventory(call: _Call) -> DataFrame:
     return run_inventory_snapshots(call.inputs, call.warehouse, call.selection, dry=dry)
 
 
-@_command("--warehouse", *_SELECTION, succeeded=DAY_IS_SOUND)
+@_command("--warehouse", *_SELECTION, succeeded="sound")
 def _validate(call: _Call) -> DataFrame:
     """Check the stored sales tables for duplicate keys and missing totals."""
-    report = checkpoint(validate_history(SalesHistory.of_warehouse(call.warehouse), call.selection))
+    report = checkpoint(judge_days(SalesHistory.of_warehouse(call.warehouse), call.selection))
     if report.isEmpty():
         raise ValueError("the warehouse holds nothing to check in the selected scopes and days")
     return report
@@ -252,6 +253,12 @@ def _backfill_countries(call: _Call) -> DataFrame:
     return backfill.backfill_country_sales(call.inputs, call.warehouse, run_id, call.selection)
 
 
+@_command(*_LOCATIONS, "--before")
+def _restate(call: _Call) -> DataFrame:
+    """Publish a new version of the days that newly received orders and lines change."""
+    return restate_changed_days(call.inputs, call.warehouse, call.options.before)
+
+
 @_command(*_LOCATIONS)
 def _merge_orders(call: _Call) -> None:
     """Merge the order feed into the table of current orders."""
@@ -303,8 +310,8 @@ def _stream_daily_sales(call: _Call) -> DataFrame:
         responses = sound_responses(stream_lines(call.spark, call.options.from_landing))
     else:
         responses = follow(call.inputs, "api_responses")
-    refresh = sales.DailyRefresh(call.inputs, call.warehouse)
-    refresh.run(responses, call.options.every)
+    refresh = sales.DailyRefresh(call.inputs.marketplaces, call.warehouse)
+    refresh.run(follow(call.inputs, "sync_runs"), responses, call.options.every)
     return refresh.current_days()
 
 

@@ -2,6 +2,7 @@
 
 A text is parsed once into a variant, from which fields are then cast to explicit types. Unlike
 ``from_json``, this tells a missing key from null and the number 2.5 from the text "2.5".
+Written back as JSON, a variant has sorted keys and keeps decimals of up to 38 digits exactly.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from marketledger.functions.reuse import built_once
 from marketledger.functions.text import or_empty
 
+# Spark's parser gives up beyond 1,000 levels, one of which the check for trailing text takes.
+MAX_DEPTH = 999
+
 _BOX = "_box"
 _END_MARK = "end of the parsed text"
 _USUAL_DEPTHS = 3
@@ -93,28 +97,23 @@ def with_payload(rows: DataFrame, text: Column | str) -> DataFrame:
     )
 
 
-def payload_text(text: Column | str, wrap_depth: Column) -> Column:
-    """The JSON text of the object that :func:`with_payload` reached.
-
-    Text that is stored is cut from the original, since a variant sorts keys and turns 2.0 to 2.
-    """
-    steps = F.array_repeat(F.lit(0), wrap_depth)
-    return F.aggregate(steps, text, lambda outer, _: F.from_json(outer, "payload string").payload)
+def with_members(text: Column | str, additions: dict[str, Column]) -> Column:
+    """The text of a JSON object with members added, in place of any with the same keys."""
+    added = F.to_variant_object(F.struct(*[value.alias(key) for key, value in additions.items()]))
+    others = F.map_filter(members(F.parse_json(text)), lambda key, _: ~key.isin(*additions))
+    return F.to_json(F.map_concat(others, members(added)))
 
 
-def element_texts(text: Column | str, wrap_depth: Column, key: str) -> Column:
-    """The JSON text of each element of a list in the payload, like :func:`payload_text`."""
-    listed = f"struct<{key}: array<string>>"
-    wrapped_once = F.from_json(payload_text(text, wrap_depth - 1), f"payload {listed}")
-    return F.when(wrap_depth == 0, F.from_json(text, listed)[key]).when(
-        wrap_depth > 0, wrapped_once.payload[key]
-    )
+def is_too_deep(text: Column | str) -> Column:
+    """Whether brackets nest beyond ``MAX_DEPTH``, so that even valid JSON cannot be parsed."""
 
+    def step(depth: Column, bracket: Column) -> Column:
+        change = F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.when(depth > MAX_DEPTH, depth).otherwise(depth + change)
 
-def with_members(text: Column | str, additions: dict[str, Column]) -> Column:
-    """Add members to the compact text of a JSON object that has at least one already."""
-    added = F.to_json(F.struct(*[value.alias(name) for name, value in additions.items()]))
-    return F.concat(F.left(text, F.length(text) - 1), F.lit(","), F.substr(added, F.lit(2)))
+    unescaped = F.regexp_replace(text, r"\\.", "")
+    brackets = F.regexp_replace(unescaped, r'"[^"]*"?|[^"{}\[\]]+', "")
+    return F.coalesce(F.aggregate(F.split(brackets, ""), F.lit(0), step), F.lit(0)) > MAX_DEPTH
 
 
 def _box(text: Column | str) -> Column:

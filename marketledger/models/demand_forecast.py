@@ -1,13 +1,13 @@
 """A forecast of each product's daily units for the week ahead.
 
 One linear model serves all products. It learns how much to trust a product's long-run level,
-its last week and its seller's weekday rhythm, by replaying forecasts for earlier weeks.
+its last week and its seller's weekday rhythm, by replaying a forecast for every earlier week.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -21,7 +21,6 @@ from marketledger.session import checkpoint
 
 WEEK = 7
 LOOKBACK_DAYS = 28
-TRAINING_WEEKS = 2
 
 FEATURES = ["level", "recent_shift", "weekday_shift"]
 
@@ -29,15 +28,20 @@ FEATURES = ["level", "recent_shift", "weekday_shift"]
 _RHYTHM_PRIOR_UNITS = 140
 
 
-def forecast_week(daily: DataFrame, first_day: date, start: date) -> DataFrame:
+def forecast_week(
+    daily: DataFrame, first_day: date, start: date, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Forecast the seven days from ``start`` for every series with a row before it.
 
     ``daily`` holds daily units since ``first_day``. Those from ``start`` on never reach the
     model; they only appear as ``actual_units``, beside the units of a week earlier as
-    ``baseline_units``.
+    ``baseline_units``. The model is trained on all earlier weeks. ``lookback_days`` is the time
+    over which any one forecast averages a product's level and its seller's rhythm.
     """
-    origins = [start - timedelta(weeks=back) for back in range(TRAINING_WEEKS + 1)]
-    examples = _examples(checkpoint(_histories(daily, origins)), first_day)
+    if lookback_days < WEEK:
+        raise ValueError("a forecast must look back at least a week")
+    histories = checkpoint(_histories(checkpoint(daily), start, lookback_days))
+    examples = _examples(histories, first_day, lookback_days)
     forecast = _fit(examples.where(F.col("origin") < start))
     return examples.where(F.col("origin") == start).select(
         *SERIES_KEY,
@@ -75,15 +79,24 @@ def _fit(examples: DataFrame) -> Column:
     return sum(terms, F.lit(round(model.intercept, 6)))
 
 
-def _histories(daily: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """Per series and origin of a forecast: its past, its seller's rhythm and the week after."""
+def _histories(daily: DataFrame, start: date, lookback_days: int) -> DataFrame:
+    """Per series and origin of a forecast: its past, its seller's rhythm and the week after.
+
+    Origins lie whole weeks before ``start``. A day goes only to the few origins that look back
+    on it or forecast it, and to ``start``, from which every known series is forecast.
+    """
     offset = F.datediff("snapshot_date", "origin")
-    in_lookback = offset.between(-LOOKBACK_DAYS, -1)
+    in_lookback = offset.between(-lookback_days, -1)
 
     def per_day(condition: Callable[[int], Column]) -> Column:
         return F.array(*[total("units_sold", condition(day)) for day in range(WEEK)])
 
-    by_origin = daily.withColumn("origin", F.explode(F.lit(list(origins))))
+    age = F.datediff(F.lit(start), "snapshot_date")
+    nearby = F.sequence(F.ceil((age - lookback_days) / WEEK), F.ceil(age / WEEK))
+    weeks_back = F.array_prepend(F.filter(nearby, lambda weeks: weeks > 0), 0)
+    by_origin = daily.withColumn("weeks_back", F.explode(weeks_back)).withColumn(
+        "origin", F.date_sub(F.lit(start), F.col("weeks_back").cast("int") * WEEK)
+    )
     series = (
         by_origin.groupBy(*SERIES_KEY, "origin")
         .agg(
@@ -102,10 +115,10 @@ def _histories(daily: DataFrame, origins: Sequence[date]) -> DataFrame:
     return lookup(series, rhythms, account)
 
 
-def _examples(histories: DataFrame, first_day: date) -> DataFrame:
+def _examples(histories: DataFrame, first_day: date, lookback_days: int) -> DataFrame:
     """One row per history and day of the week after it, with the features and the truth."""
     day, level = F.col("day"), F.col("level")
-    past_days = F.least(F.datediff("origin", F.lit(first_day)), F.lit(LOOKBACK_DAYS))
+    past_days = F.least(F.datediff("origin", F.lit(first_day)), F.lit(lookback_days))
     recent_units = sum(F.col("last_week")[index] for index in range(WEEK))
     recent_level = recent_units / F.least(past_days, F.lit(WEEK))
     even_share = F.col("account_units") * F.floor((past_days + day) / WEEK) / past_days

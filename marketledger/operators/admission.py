@@ -17,6 +17,7 @@ from marketledger.functions.json_values import field, with_object
 from marketledger.functions.scopes import ALL, TOTAL_COUNTRY
 from marketledger.operators.run_status import STATUS_INSERT_FAILED, STATUS_OK
 from marketledger.operators.versions import first_rows
+from marketledger.sources.tables import required_columns
 
 # A queued row without these could never be found or superseded again.
 REQUIRED_FIELDS = ("run_id", "scope", "snapshot_date", "ingested_at")
@@ -37,11 +38,14 @@ class Admission:
 
 
 def admit_rows(rows: DataFrame, schema: T.StructType, strict: bool) -> Admission:
-    """Fit typed rows to a table's schema. If the schemas agree, no row needs to be looked at."""
+    """Fit typed rows to a table's schema. Rows are looked at only if it could refuse one."""
     unknown = sorted(set(rows.columns) - set(schema.names))
     reasons, converted = [], {}
     if strict and unknown:
         reasons.append(F.lit(f"no such field: {', '.join(unknown)}"))
+    for name in required_columns(schema):
+        is_missing = F.isnull(name) if name in rows.columns else F.lit(True)
+        reasons.append(F.when(is_missing, f"{name} is required"))
     for column in rows.schema:
         if column.name in unknown or column.dataType == schema[column.name].dataType:
             continue
@@ -94,9 +98,11 @@ def screen_queue(queue: DataFrame, schema: T.StructType, strict: bool) -> DataFr
 
 def tolerant_report(screened: DataFrame) -> DataFrame:
     """Per run: rows inserted and refused, the refused rows' indexes, and the dropped fields."""
-    dropped = F.array_distinct(F.flatten(F.collect_set("unknown_fields")))
-    return screened.groupBy("run_id").agg(
-        *_insert_counts(), F.sort_array(dropped).alias("dropped_fields")
+    fields = screened.select("run_id", F.explode("unknown_fields").alias("field"))
+    return (
+        screened.unionByName(fields, allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(*_insert_counts(), F.sort_array(F.collect_set("field")).alias("dropped_fields"))
     )
 
 
@@ -122,7 +128,7 @@ def first_errors(screened: DataFrame) -> DataFrame:
 def _insert_counts() -> list[Column]:
     refused = F.isnotnull("reject_reason")
     return [
-        F.count_if(~refused).alias("inserted"),
+        F.count_if(~refused & F.isnotnull("row")).alias("inserted"),
         F.count_if(refused).alias("failed"),
         F.sort_array(F.collect_list(F.when(refused, F.col("row_index")))).alias("failed_indexes"),
     ]

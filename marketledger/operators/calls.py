@@ -146,7 +146,13 @@ def _summarize_windows(
         .where((F.col("grain") == "day") | (F.col("span_start") < start))
         .drop("cell_start")
     )
-    placed = orders.select(
+    reach = windows.groupBy("seller_id", "scope").agg(
+        F.min(start).alias("earliest"), F.max(end).alias("latest")
+    )
+    asked_for = lookup(orders, reach, ["seller_id", "scope"]).where(
+        "earliest <= created_at AND created_at < latest"
+    )
+    placed = asked_for.select(
         "seller_id", "scope", "seq", "amazon_order_id", F.inline(_cells(F.col("created_at"), zone))
     )
     placed = lookup(placed, spans.select(*_SPAN_KEY).distinct(), _SPAN_KEY, "left_semi")

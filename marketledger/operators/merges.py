@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketledger.functions.orders import has_order_key
 from marketledger.operators.history import ASIN_KEY
 from marketledger.operators.order_feed import ORDER_KEY, STATE_ORDER
 from marketledger.sources.schemas import DAY_KEY, VERSION
@@ -13,27 +12,22 @@ from marketledger.sources.schemas import DAY_KEY, VERSION
 ASIN_MEASURES = ["orders_count", "units_sold", "canceled_orders"]
 
 
-def order_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The orders that a delivery of feed rows changes, as structs ``before`` and ``after``.
+def order_summaries(sightings: DataFrame, *more: Column) -> DataFrame:
+    """One row per order: its newest state, its ``first_received_at``, and ``more`` aggregates.
 
-    ``before`` is null for a new order. The newest state wins whenever it arrives, and
-    ``first_received_at`` only ever moves back, so the order of deliveries does not matter.
+    Summaries of summaries equal the summary of all rows, so the order and the grouping of
+    deliveries do not matter.
     """
     own = {*ORDER_KEY, *STATE_ORDER, "first_received_at"}
-    state = [*STATE_ORDER, *[name for name in stored.columns if name not in own]]
-    arrived = delivery.where(has_order_key()).withColumnRenamed("received_at", "first_received_at")
+    state = [*STATE_ORDER, *[name for name in sightings.columns if name not in own]]
     return (
-        stored.withColumn("before", F.struct(*stored.columns))
-        .unionByName(arrived.select(*stored.columns), allowMissingColumns=True)
-        .groupBy(*ORDER_KEY)
+        sightings.groupBy(*ORDER_KEY)
         .agg(
-            F.max("before").alias("before"),
             F.max(F.struct(*state)).alias("newest"),
             F.min("first_received_at").alias("first_received_at"),
+            *more,
         )
-        .select("*", "newest.*")
-        .select("before", F.struct(*stored.columns).alias("after"))
-        .where("NOT before <=> after")
+        .selectExpr("newest.*", "* EXCEPT (newest)")
     )
 
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +17,7 @@ from marketledger.functions.scopes import UNKNOWN_COUNTRY
 from marketledger.functions.text import non_empty
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import newest_row
+from marketledger.sources.inputs import EVERYTHING, Selection
 from marketledger.sources.marketplaces import Marketplaces
 
 ORDER_KEY = ["amazon_order_id"]
@@ -33,6 +39,31 @@ def with_local_day(
     return orders.withColumn("snapshot_date", local_date(instant, marketplaces.time_zone()))
 
 
+def orders_near(
+    feed: DataFrame,
+    lines: DataFrame,
+    selection: Selection,
+    instants: Sequence[str] = ("created_at",),
+) -> tuple[DataFrame, DataFrame]:
+    """The feed rows and lines of the orders that ``instants`` may put on a selected day.
+
+    A scan with the time range pushed into it finds their ids, and only those orders are ranked.
+    All of their rows are kept, since an order's newest state may lie outside the range.
+    """
+    if selection == EVERYTHING:
+        return feed, lines
+    first, last = selection.span
+
+    def is_near(instant: str) -> Column:
+        # No time zone is as much as a day away from UTC.
+        after = F.col(instant) >= _midnight(first, -1) if first else F.lit(True)
+        return after & (F.col(instant) < _midnight(last, 2) if last else F.lit(True))
+
+    sighted = Selection(selection.scopes).apply(feed).where(reduce(or_, map(is_near, instants)))
+    ids = sighted.select(*ORDER_KEY).distinct()
+    return lookup(feed, ids, ORDER_KEY, "left_semi"), lookup(lines, ids, ORDER_KEY, "left_semi")
+
+
 def lines_of(orders: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
     """The distinct lines of ``orders``, with some of their ``columns`` and all of their order's.
 
@@ -112,6 +143,10 @@ def integrity_findings(feed: DataFrame, lines: DataFrame, marketplaces: Marketpl
     return keyless.unionByName(of_orders).unionByName(of_lines.distinct(), allowMissingColumns=True)
 
 
+def _midnight(day: date, days_later: int) -> datetime:
+    return datetime.combine(day + timedelta(days=days_later), time(), UTC)
+
+
 def _stitch_blocks(changes: DataFrame) -> DataFrame:
     """What each block of an order needs to know about the others.
 

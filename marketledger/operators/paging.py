@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import floor_div
@@ -24,26 +22,11 @@ CHAIN_KEY = ["run_id", "endpoint", "request_key"]
 _PAGES_PER_BLOCK = 4096
 
 
-def apply_caps(sales: SalesRuns) -> SalesRuns:
-    """Cut each listing to what its run's ``max_pages`` and ``max_orders`` allow.
-
-    A page that the run would never have requested is left empty, and cannot fail it.
-    """
-    pages = sales.order_pages
-    reached = _pages_reached(sales).select("run_id", "page_no", "orders_kept")
-    places = F.array_compact(
-        F.transform("records", lambda order, index: F.when(has_order_key(order), index + 1))
-    )
-    last_place = F.coalesce(F.get(places, F.col("orders_kept") - 1), F.lit(0))
-    cut = pages.join(reached, ["run_id", "page_no"], "left").withColumns(
-        {
-            "records": F.slice("records", 1, last_place),
-            "usable": F.col("usable") | F.isnull("orders_kept"),
-            "record_count": F.nvl2("orders_kept", "record_count", F.lit(0)),
-            "canceled_count": F.nvl2("orders_kept", "canceled_count", F.lit(0)),
-        }
+def exceeds_caps() -> Column:
+    """Over run totals: whether a run landed more pages or orders than its caps allow."""
+    return (F.col("usable_pages") > F.coalesce("max_pages", F.lit(DEFAULT_MAX_PAGES))) | (
+        F.col("parsed_orders_len") > F.coalesce("max_orders", F.lit(DEFAULT_MAX_ORDERS))
     )
-    return replace(sales, order_pages=cut.select(*pages.columns))
 
 
 def capped_fetch_counts(sales: SalesRuns) -> DataFrame:

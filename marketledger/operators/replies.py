@@ -10,6 +10,7 @@ from marketledger.functions.json_values import field, members, object_keys, with
 from marketledger.functions.numbers import or_zero
 from marketledger.functions.scopes import is_country_row
 from marketledger.functions.text import non_empty
+from marketledger.operators.debug_sections import debug_sections, wants_details
 from marketledger.operators.run_diagnostics import item_stats_by_country
 from marketledger.operators.run_status import HEADLINE_COUNTS, with_asin_row_count
 from marketledger.operators.sales_runs import SalesRuns
@@ -27,10 +28,13 @@ COUNTRY_STATISTICS = [
 ]
 
 
-def with_reply(statuses: DataFrame, sales: SalesRuns, marketplaces: Marketplaces) -> DataFrame:
+def with_reply(
+    statuses: DataFrame, sales: SalesRuns, api_responses: DataFrame, marketplaces: Marketplaces
+) -> DataFrame:
     """Add to each run's status its ``reply``: outcome, figures, time window and breakdown.
 
-    Debug runs and runs that did not ask for a compact reply also get statistics per country.
+    Debug runs and runs that did not ask for a compact reply also get statistics per country
+    and the :func:`debug_sections`.
     """
     breakdown = (
         orders_daily_agg(sales, marketplaces)
@@ -53,18 +57,24 @@ def with_reply(statuses: DataFrame, sales: SalesRuns, marketplaces: Marketplaces
         iso_utc(day_start("snapshot_date", zone)).alias("start_utc"),
         iso_utc(day_end("snapshot_date", zone)).alias("end_utc"),
     )
-    details = F.struct("parsed_orders_len", "breakdown_orders_count_sum", "order_items_by_country")
+    sections = debug_sections(sales, api_responses).drop("parsed_orders_len")
+    details = F.struct(
+        *["parsed_orders_len", "breakdown_orders_count_sum", "order_items_by_country"],
+        *["parsed_status_breakdown", "list_orders", "list_orders_by_country", "order_items_sample"],
+        F.struct("by_marketplace_id").alias("agg_pre"),
+    )
     reply = F.struct(
         *["run_id", "scope", "snapshot_date", "ok", "status", "stage", "error"],
         *[*HEADLINE_COUNTS, "asin_stats_count", "orders_raw_total", "orders_canceled_total"],
         "breakdown",
         window.alias("time_window"),
-        F.when(_wants_details(), details).alias("debug"),
+        F.when(wants_details(), details).alias("debug"),
     )
     return (
         with_asin_row_count(statuses, sales)
         .join(breakdown, "run_id", "left")
         .join(statistics, "run_id", "left")
+        .join(sections, "run_id", "left")
         .select(*statuses.columns, F.to_json(reply, {"ignoreNullFields": "false"}).alias("reply"))
     )
 
@@ -112,7 +122,7 @@ def _failed_assertions() -> Column:
 
     def is_incomplete(_: Column, entry: Column) -> Column:
         missing = F.array_except(F.lit(COUNTRY_STATISTICS), object_keys(entry))
-        return _wants_details() & (F.size(missing) > 0)
+        return wants_details() & (F.size(missing) > 0)
 
     def add_units(units: Column, entry: Column) -> Column:
         return units + or_zero(field(entry, "$.items_after_filter", "bigint"))
@@ -120,7 +130,7 @@ def _failed_assertions() -> Column:
     country_units = F.aggregate(F.map_values("statistics"), F.lit(0).cast("bigint"), add_units)
     no_items = (stated("orders_count") > 0) & (or_zero(stated("items_rows_count")) <= 0)
     violations = {
-        "debug_order_items_by_country_present": _wants_details() & F.isnull("statistics"),
+        "debug_order_items_by_country_present": wants_details() & F.isnull("statistics"),
         "units_sold_matches_items_after_filter": country_units != stated("units_sold"),
         "items_rows_count_non_zero": ~F.col("dry") & no_items,
     }
@@ -132,10 +142,6 @@ def _failed_assertions() -> Column:
     return F.sort_array(F.concat(F.array_compact(of_run), F.coalesce(of_countries, F.array())))
 
 
-def _wants_details() -> Column:
-    return F.col("debug_items") | ~F.col("compact_reply")
-
-
 def _by_country(country: str, *figures: str) -> Column:
     """Aggregate: a map with one entry per country, of which a scope has only a few."""
     entry = F.struct(country, F.struct("marketplace_id", *figures))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketledger.functions.http import error_message, is_denied, is_retryable, is_success
-from marketledger.functions.json_values import json_type, object_keys, payload_text
+from marketledger.functions.json_values import json_type, object_keys
 from marketledger.functions.numbers import or_zero
 from marketledger.functions.text import preview
 from marketledger.operators.paging import CHAIN_KEY
@@ -28,7 +28,8 @@ def normalize_responses(api_responses: DataFrame) -> DataFrame:
     body that is no JSON object is passed on unchanged.
     """
     ok = is_success("http_status")
-    payload = F.when(ok, payload_text("body", or_zero("wrap_depth"))).otherwise("{}")
+    unwrapped = F.when(F.col("wrap_depth") > 0, F.to_json("payload")).otherwise(F.col("body"))
+    payload = F.when(ok, unwrapped).otherwise("{}")
     shown = F.when(ok | is_denied("http_status"), preview("body", COMPACT_PREVIEW))
     return decode(drop_copies(api_responses)).select(
         *RESPONSE_KEY,

@@ -21,6 +21,7 @@ HEADLINE_COUNTS = ["orders_count", "units_sold", "items_rows_count"]
 
 _ITEM_FAULTS = {
     "no_response": "no item response was landed",
+    "nested_too_deep": "the item response is nested too deeply to parse",
     "not_json_object": "the item response is not a JSON object",
     "items_key_missing": "the item response has no OrderItems",
     "bad_quantity": "a QuantityOrdered is not a number",
@@ -32,9 +33,11 @@ def run_totals(sales: SalesRuns) -> DataFrame:
 
     The counts cover whatever could be read, and are 0 for a run without data.
     """
-    unusable = F.when(~F.col("usable"), F.struct("page_no", "http_status", "error_body"))
+    details = ["page_no", "http_status", "error_body", "too_deep"]
+    unusable = F.when(~F.col("usable"), F.struct(*details))
     listings = sales.order_pages.groupBy("run_id").agg(
         F.count("*").alias("pages_landed"),
+        F.count_if("usable").alias("usable_pages"),
         F.sum("record_count").alias("orders_raw_total"),
         F.sum("canceled_count").alias("orders_canceled_total"),
         F.min(unusable).alias("failed_page"),
@@ -115,9 +118,11 @@ def _run_outcome() -> Column:
             F.lit(error).cast("string").alias("error"),
         )
 
-    page_error = F.when(
-        is_success(page.http_status), "an orders page is not a JSON object"
-    ).otherwise(error_message(page.http_status, page.error_body))
+    page_error = (
+        F.when(page.too_deep, "an orders page is nested too deeply to parse")
+        .when(is_success(page.http_status), "an orders page is not a JSON object")
+        .otherwise(error_message(page.http_status, page.error_body))
+    )
     item_status = or_zero(
         F.when(order.item_failure.fault != "bad_quantity", order.item_failure.http_status)
     )

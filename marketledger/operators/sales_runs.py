@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import or_zero
 from marketledger.operators.skew import lookup
-from marketledger.session import checkpoint, run_together
+from marketledger.session import materialize, run_together
 from marketledger.sources import responses
 from marketledger.sources.inputs import Inputs
+from marketledger.sources.schemas import INPUT_SCHEMAS
 
 
 def registered_runs(sync_runs: DataFrame, job: str) -> DataFrame:
@@ -51,12 +52,21 @@ class SalesRuns:
         """All sales runs in a folder of inputs."""
         return cls.decode(inputs.read("sync_runs"), inputs.read("api_responses"))
 
+    @classmethod
+    def blank(cls, spark: SparkSession) -> SalesRuns:
+        """No runs and no pages, for the schemas of what is derived from them."""
+        tables = ["sync_runs", "api_responses"]
+        return cls.decode(*[spark.createDataFrame([], INPUT_SCHEMAS[name]) for name in tables])
+
     def checkpointed(self, keep_raw_json: bool = True) -> SalesRuns:
-        """Parse the bodies once, for work that reads the pages several times."""
-        pages = [self.order_pages, self.item_pages]
+        """Parse the bodies once, for work that reads the pages several times.
+
+        Only the pages of ``runs`` are kept, and as Parquet, so that aggregates skip the raw JSON.
+        """
+        pages = [responses.of_runs(part, self.runs) for part in (self.order_pages, self.item_pages)]
         if not keep_raw_json:
             pages = [responses.without_raw_json(part) for part in pages]
-        stored = run_together(self.runs.sparkSession, [partial(checkpoint, p) for p in pages])
+        stored = run_together(self.runs.sparkSession, [partial(materialize, p) for p in pages])
         return SalesRuns(self.runs, *stored)
 
     @cached_property
@@ -86,8 +96,8 @@ class SalesRuns:
             F.min(F.when(F.col("is_valid"), F.col("seq"))).alias("first_valid_seq"),
         )
 
-    def with_item_totals(self, orders: DataFrame) -> DataFrame:
-        """Add to each order what its item request brought.
+    def with_item_totals(self, orders: DataFrame, repeated: bool = False) -> DataFrame:
+        """Add to each order what its item request brought; ``repeated`` if it may have many rows.
 
         That is ``line_count`` and net ``units`` (0 without lines), and ``item_failure``: a
         struct that describes the first faulty page, or null if the request was sound.
@@ -107,7 +117,8 @@ class SalesRuns:
         no_response = F.struct(
             *[F.lit(None).alias(name) for name in details], F.lit("no_response").alias("fault")
         )
-        return lookup(orders, requests, ["run_id", "amazon_order_id"], "left").withColumns(
+        join = lookup if repeated else DataFrame.join
+        return join(orders, requests, ["run_id", "amazon_order_id"], "left").withColumns(
             {
                 "item_failure": F.nvl2("line_count", "item_failure", no_response),
                 "line_count": or_zero("line_count"),

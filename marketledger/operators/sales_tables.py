@@ -82,7 +82,7 @@ def sales_asin_daily(sales: SalesRuns, marketplaces: Marketplaces) -> DataFrame:
 def sold_occurrences(sales: SalesRuns) -> DataFrame:
     """The occurrences with ``units_sold``: the units of their lines if valid, otherwise 0."""
     sold = F.when(F.col("is_valid"), F.col("units")).otherwise(0)
-    return sales.with_item_totals(sales.occurrences).withColumn("units_sold", sold)
+    return sales.with_item_totals(sales.occurrences, repeated=True).withColumn("units_sold", sold)
 
 
 def annotated_record() -> Column:

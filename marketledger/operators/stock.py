@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketledger.functions.numbers import total
+from marketledger.functions.numbers import or_zero, total
 from marketledger.operators.versions import newest_batch
 from marketledger.sources.schemas import VERSION
 
@@ -72,14 +72,53 @@ def stockout_spells(observations: DataFrame) -> DataFrame:
     )
 
 
-def stock_transitions(observations: DataFrame) -> DataFrame:
-    """The observations at which a product was first seen sold out, or restocked."""
-    in_stock = F.col("qty_available") > 0
+def with_previous_observation(observations: DataFrame) -> DataFrame:
+    """Each observation's quantity, with the day and the quantity of the one before it."""
     return observations.select(
         *STOCK_KEY,
         "snapshot_date",
-        F.when(in_stock, "restocked").otherwise("sold_out").alias("transition"),
         F.lag("snapshot_date").over(by_day()).alias("previous_date"),
         "qty_available",
         F.lag("qty_available").over(by_day()).alias("previous_qty"),
-    ).where(in_stock != (F.col("previous_qty") > 0))
+    )
+
+
+def stock_transitions(linked: DataFrame) -> DataFrame:
+    """The rows of :func:`with_previous_observation` at which a product sold out or came back."""
+    in_stock = F.col("qty_available") > 0
+    return linked.where(in_stock != (F.col("previous_qty") > 0)).select(
+        *STOCK_KEY,
+        "snapshot_date",
+        F.when(in_stock, "restocked").otherwise("sold_out").alias("transition"),
+        *["previous_date", "qty_available", "previous_qty"],
+    )
+
+
+def remaining_lots(observations: DataFrame) -> DataFrame:
+    """The deliveries that the last observed stock consists of, if the oldest units leave first.
+
+    Every rise is a lot. What is left are therefore the newest lots, as far as the last quantity
+    reaches, so no fall has to be replayed.
+    """
+    stock = F.greatest("qty_available", F.lit(0))
+    newest_first = Window.partitionBy(*STOCK_KEY).orderBy(F.desc("snapshot_date"))
+    newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.lead(stock).over(newest_first)
+    lots = observations.withColumns(
+        {
+            "units_received": F.greatest(stock - or_zero(before), F.lit(0)),
+            "opening_stock": before.isNull(),
+            "as_of": F.first("snapshot_date").over(newest_first),
+            "last_stock": F.first(stock).over(newest_first),
+        }
+    )
+    unexplained = F.col("last_stock") - or_zero(F.sum("units_received").over(newer))
+    return lots.select(
+        *STOCK_KEY,
+        F.col("snapshot_date").alias("received_on"),
+        "as_of",
+        "units_received",
+        F.least("units_received", unexplained).alias("units_left"),
+        F.datediff("as_of", "snapshot_date").alias("age_days"),
+        "opening_stock",
+    ).where("units_left > 0")

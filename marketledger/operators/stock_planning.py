@@ -8,9 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketledger.functions.dates import week_start
 from marketledger.functions.numbers import floor_div, or_zero, total
 from marketledger.functions.scopes import AWD_POOL, AWD_SUPPLIED_POOL
-from marketledger.operators.stock import STOCK_KEY, by_day, daily_entries
+from marketledger.operators.history import current_asin_sales
+from marketledger.operators.stock import POOL_KEY, STOCK_KEY, by_day, daily_entries
+from marketledger.session import materialize
+from marketledger.sources.inputs import Selection, days_of
 from marketledger.sources.marketplaces import Marketplaces
 
 # Planning looks this many days back for the sales rate, and as many ahead for the need.
@@ -24,6 +28,23 @@ def pool_sales(asin_sales: DataFrame, marketplaces: Marketplaces) -> DataFrame:
     return supplied.dropna(subset=["inv_pool"]).select(*STOCK_KEY, "snapshot_date", "units_sold")
 
 
+def recent_pool_sales(
+    asin_daily: DataFrame, stock_history: DataFrame, marketplaces: Marketplaces
+) -> DataFrame:
+    """:func:`pool_sales` of the four weeks before each pool's newest snapshot.
+
+    The days that any pool needs are pushed into the scan, and each pool's own days are chosen
+    before versions are resolved.
+    """
+    needed = F.sequence(F.date_sub("as_of", PLANNING_DAYS), F.date_sub("as_of", 1))
+    pools = materialize(stock_history.groupBy(*POOL_KEY).agg(F.max("snapshot_date").alias("as_of")))
+    days = days_of(pools.select(F.explode(needed).alias("snapshot_date")))
+    supplied = asin_daily.withColumn("inv_pool", marketplaces.supplying_pool())
+    is_recent = F.datediff("as_of", "snapshot_date").between(1, PLANNING_DAYS)
+    recent = Selection(days=days).apply(supplied).join(pools, POOL_KEY).where(is_recent)
+    return pool_sales(current_asin_sales(recent.select(*asin_daily.columns)), marketplaces)
+
+
 def days_of_cover(stock: DataFrame, sales: DataFrame) -> DataFrame:
     """How long each product's current stock lasts at the rate of the four weeks before it."""
     available, sold = F.col("qty_available"), F.col("units_28d")
@@ -143,6 +164,33 @@ def lost_sales(timeline: DataFrame) -> DataFrame:
     )
 
 
+def weekly_turnover(timeline: DataFrame) -> DataFrame:
+    """Per product, pool and week: its stock, its sales, and how fast the one became the other.
+
+    A day without an observation is unknown, not empty. A rate is null unless it has a base.
+    """
+    stock, sold = F.col("qty_available"), F.col("units_sold")
+
+    def sold_per(base: Column) -> Column:
+        return F.when(base > 0, sold / base)
+
+    observed_on = F.when(stock.isNotNull(), F.col("snapshot_date"))
+    return (
+        _selling_pools(timeline)
+        .where(F.col("asin") != "")
+        .groupBy(*STOCK_KEY, week_start("snapshot_date").alias("week_start"))
+        .agg(
+            F.count(stock).alias("days_observed"),
+            F.count_if(stock > 0).alias("days_in_stock"),
+            F.avg(stock).alias("average_stock"),
+            F.max_by(stock, observed_on).alias("closing_stock"),
+            total(sold).alias("units_sold"),
+        )
+        .withColumn("turnover", sold_per(F.col("average_stock")))
+        .withColumn("sell_through", sold_per(sold + F.col("closing_stock")))
+    )
+
+
 def _with_recent_units(stock: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``units_28d``. A product has at most one sales row per day and marketplace."""
     age = F.datediff("snapshot_date", "sold_on")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.operators.history import ASIN_KEY
-from marketledger.operators.order_feed import current_orders, integrity_findings
+from marketledger.operators.order_feed import current_orders, integrity_findings, orders_near
 from marketledger.operators.order_sales import daily_asin_sales, daily_country_sales
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint
@@ -39,8 +39,8 @@ def backfill_asin_sales(
     now: datetime | None = None,
 ) -> DataFrame:
     """Append the selected days to ``sales_asin_daily`` as one run, and return its rows."""
-    orders = current_orders(inputs.read("order_feed"))
-    rows = daily_asin_sales(orders, inputs.read("order_lines"), inputs.marketplaces)
+    feed, lines = orders_near(inputs.read("order_feed"), inputs.read("order_lines"), selection)
+    rows = daily_asin_sales(current_orders(feed), lines, inputs.marketplaces)
     rows = rows.withColumn("excluded_non_amazon_orders", F.lit(None).cast("bigint"))
     return _append_run(warehouse.table("sales_asin_daily"), rows, ASIN_KEY, run_id, selection, now)
 
@@ -57,8 +57,9 @@ def backfill_country_sales(
     The run holds each day under both filter modes, which the latest-sales views could not tell
     apart. That is why it has a table of its own.
     """
-    orders = current_orders(inputs.read("order_feed"))
-    rows = daily_country_sales(orders, inputs.read("order_lines"), inputs.marketplaces)
+    tables = inputs.read("order_feed"), inputs.read("order_lines")
+    feed, lines = orders_near(*tables, selection, ["created_at", "updated_at"])
+    rows = daily_country_sales(current_orders(feed), lines, inputs.marketplaces)
     key = ["filter_mode", *DAY_KEY, "country_code"]
     return _append_run(warehouse.table("country_sales_backfill"), rows, key, run_id, selection, now)
 

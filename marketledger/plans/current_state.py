@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketledger.functions.orders import has_order_key
 from marketledger.operators.history import current_asin_sales
-from marketledger.operators.merges import asin_change_log, order_changes, superseded_days
-from marketledger.operators.order_feed import ORDER_KEY
+from marketledger.operators.merges import asin_change_log, order_summaries, superseded_days
 from marketledger.operators.skew import lookup
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint, run_together
+from marketledger.sources.inputs import Selection, days_of
 from marketledger.sources.schemas import DAY_KEY, INPUT_SCHEMAS
-from marketledger.sources.versioned_tables import KeyedTable
+from marketledger.sources.versioned_tables import BatchLog, KeyedTable
 
 CURRENT_ORDER_SCHEMA = """
     amazon_order_id string, seq bigint, seller_id bigint, scope string, marketplace_id string,
@@ -21,29 +22,42 @@ CURRENT_ORDER_SCHEMA = """
     first_received_at timestamp"""
 
 
-def current_orders_table(warehouse: Warehouse, name: str = "current_orders") -> KeyedTable:
+class _CurrentOrders(BatchLog):
+    """Each version summarises one delivery; reads and compactions combine the summaries."""
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return order_summaries(rows)
+
+
+def current_orders_table(warehouse: Warehouse) -> BatchLog:
     """The table with the newest state of every order."""
-    return KeyedTable(warehouse.spark, warehouse.path(name), CURRENT_ORDER_SCHEMA, ORDER_KEY)
+    return _CurrentOrders(warehouse.spark, warehouse.path("current_orders"), CURRENT_ORDER_SCHEMA)
+
+
+def as_order_states(feed: DataFrame) -> DataFrame:
+    """The feed rows that have both keys, with the columns of the table of current orders."""
+    keyed = feed.where(has_order_key()).withColumnRenamed("received_at", "first_received_at")
+    return keyed.select(*StructType.fromDDL(CURRENT_ORDER_SCHEMA).names)
 
 
 def current_asin_table(warehouse: Warehouse) -> KeyedTable:
     """The table with the product sales of each day's newest run."""
     path, schema = warehouse.path("current_asin_sales"), INPUT_SCHEMAS["asin_daily_history"]
-    return KeyedTable(warehouse.spark, path, schema, DAY_KEY, many_per_key=True)
+    return KeyedTable(warehouse.spark, path, schema, DAY_KEY, many_per_key=True, by_day=True)
 
 
 def merge_order_delivery(delivery: DataFrame, warehouse: Warehouse) -> None:
     """Merge feed rows into the current orders, and set rows without keys aside.
 
-    Deliveries may come in any order and more than once; the table ends up the same.
+    Deliveries may come in any order and more than once; the table ends up the same. A merge
+    reads nothing that is stored, so it costs only as much as its delivery.
     """
     table = current_orders_table(warehouse)
-    changes = order_changes(table.read(among=delivery.select(*ORDER_KEY)), delivery)
     keyless = delivery.where(~F.coalesce(has_order_key(), F.lit(False)))
     run_together(
         warehouse.spark,
         [
-            lambda: table.commit(changes.select("after.*")),
+            lambda: table.commit(order_summaries(as_order_states(delivery))),
             lambda: warehouse.table("keyless_order_rows").append_missing(keyless, key=["seq"]),
         ],
     )
@@ -55,7 +69,7 @@ def merge_asin_runs(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns the change log. Other days keep their rows, so a repeated merge changes nothing.
     """
     table = current_asin_table(warehouse)
-    stored = table.read(among=runs.select(*DAY_KEY))
+    stored = table.read(among=runs.select(*DAY_KEY), days=Selection(days=days_of(runs)))
     days = checkpoint(superseded_days(stored, runs))
     version = table.next_version()
     table.commit(current_asin_sales(lookup(runs, days, DAY_KEY, "left_semi")), version)

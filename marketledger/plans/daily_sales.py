@@ -10,15 +10,22 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.scopes import is_total_row
 from marketledger.operators.admission import Admission, admit_rows
-from marketledger.operators.paging import apply_caps
-from marketledger.operators.run_status import HEADLINE_COUNTS, STATUS_INSERT_FAILED, run_status
+from marketledger.operators.paging import exceeds_caps
+from marketledger.operators.run_status import (
+    HEADLINE_COUNTS,
+    STATUS_INSERT_FAILED,
+    STATUS_OK,
+    run_status,
+)
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.sales_tables import build_tables
-from marketledger.plans.run_log import STORABLE, RunLog, responses_near
+from marketledger.operators.versions import first_rows
+from marketledger.plans.run_log import STORABLE, RunLog, responses_near, with_response_counts
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, run_together
+from marketledger.session import checkpoint, materialize, run_together
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
 from marketledger.sources.marketplaces import Marketplaces
+from marketledger.sources.responses import of_runs
 from marketledger.sources.schemas import DAY_KEY
 
 # What identifies a row of each table within its run.
@@ -34,7 +41,7 @@ STRICT_TABLE = "orders_daily_agg"
 
 REPORT_COLUMNS = [
     *["run_id", *DAY_KEY, "dry", "ok", "stage", "status", "error"],
-    *[*HEADLINE_COUNTS, "dropped_columns"],
+    *[*HEADLINE_COUNTS, "exceeds_caps", "responses", "dropped_columns"],
 ]
 
 
@@ -44,39 +51,47 @@ def run_daily_sales(
     selection: Selection = EVERYTHING,
     *,
     dry: bool = False,
-    respect_caps: bool = False,
     annotate_debug_runs: bool = False,
 ) -> DataFrame:
     """Store every selected sales run that is complete and not dry, and report on each run.
 
-    A failed run stores nothing and does not hold up the others. Runs that an earlier execution
-    stored are reported from its log. ``dry`` treats every run as dry and writes nothing at all.
-    Whole listings are read unless ``respect_caps`` asks for each run's page and order caps.
+    A failed run stores nothing and does not hold up the others. A run is always stored whole,
+    and only flagged if it ``exceeds_caps``. Runs that an earlier execution stored are reported
+    from its log, as ``stale`` if more of their responses have landed since. ``dry`` treats every
+    run as dry and writes nothing at all. :func:`write_report` tells what each table took.
     """
     log = RunLog(warehouse.table("sales_run_log"), selection)
-    sales = load_sales_runs(inputs, selection, log)
-    if respect_caps:
-        sales = apply_caps(sales).checkpointed()
+    responses = inputs.read("api_responses")
+    landed = landed_sales_runs(inputs, responses, selection)
+    runs = log.not_stored(landed)
+    if selection != EVERYTHING or not log.is_empty:
+        runs = checkpoint(runs)
+        responses = responses_near(responses, runs)
+    sales = SalesRuns.decode(runs, responses).checkpointed()
     if dry:
         statuses = run_status(replace(sales, runs=sales.runs.withColumn("dry", F.lit(True))))
-        statuses = _with_dropped_columns(statuses, {})
+        statuses = _with_remarks(statuses, {})
     else:
         statuses = store_sales_runs(sales, inputs.marketplaces, warehouse, log, annotate_debug_runs)
-    return log.with_stored(statuses.select(*REPORT_COLUMNS))
+    return log.with_staleness(log.with_stored(statuses.select(*REPORT_COLUMNS)), landed)
 
 
-def load_sales_runs(
-    inputs: Inputs, selection: Selection = EVERYTHING, log: RunLog | None = None
-) -> SalesRuns:
-    """Parse the responses of the selected sales runs, leaving out those stored in ``log``."""
+def landed_sales_runs(
+    inputs: Inputs, responses: DataFrame, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """The selected sales runs, each with its number of ``responses``."""
     runs = selection.apply(inputs.read("sync_runs").where("job = 'sales'"))
-    responses = inputs.read("api_responses")
-    skips_stored = log is not None and not log.is_empty
-    if skips_stored:
-        runs = checkpoint(log.not_stored(runs))
-    if skips_stored or selection != EVERYTHING:
-        responses = responses_near(responses, runs)
-    return SalesRuns.decode(runs, responses).checkpointed()
+    return materialize(with_response_counts(runs, responses))
+
+
+def write_report(warehouse: Warehouse, selection: Selection = EVERYTHING) -> DataFrame:
+    """Per run and table: the rows built, inserted and refused, and the columns dropped.
+
+    A run that was refused at first and stored later is reported as stored.
+    """
+    attempts = selection.apply(warehouse.table("sales_write_log").read())
+    latest = first_rows(attempts, ["run_id", "table_name"], [F.col("status") != STATUS_OK], 1)
+    return latest.drop("rank", *DAY_KEY)
 
 
 def store_sales_runs(
@@ -87,32 +102,79 @@ def store_sales_runs(
     annotate_debug_runs: bool = False,
 ) -> DataFrame:
     """Append the tables of the storable runs, record every outcome and return the statuses."""
-
-    def admit(statuses: DataFrame) -> dict[str, Admission]:
-        due = log.not_stored(statuses.where(STORABLE)).select(*sales.runs.columns)
-        tables = build_tables(replace(sales, runs=due), marketplaces, annotate_debug_runs)
-        return {
-            name: admit_rows(rows, warehouse.table(name).ensure(rows.schema), name == STRICT_TABLE)
-            for name, rows in tables.items()
-        }
-
     statuses = checkpoint(run_status(sales))
-    admissions = admit(statuses)
+    due = log.not_stored(statuses.where(STORABLE)).select(*sales.runs.columns)
+    tables = build_tables(replace(sales, runs=due), marketplaces, annotate_debug_runs)
+    admissions = {
+        name: admit_rows(rows, warehouse.table(name).ensure(rows.schema), name == STRICT_TABLE)
+        for name, rows in tables.items()
+    }
     _keep_rejected_rows(admissions, warehouse)
-    if admissions[STRICT_TABLE].rejected is not None:
-        statuses = checkpoint(_fail_refused_runs(statuses, admissions[STRICT_TABLE].rejected))
-        admissions = admit(statuses)
+    if (refused := admissions[STRICT_TABLE].rejected) is not None:
+        statuses = checkpoint(_fail_refused_runs(statuses, refused))
 
     def append(name: str) -> None:
-        key = ["run_id", "snapshot_date", *ROW_KEYS[name]]
-        warehouse.table(name).append_missing(admissions[name].accepted, key)
-
-    run_together(warehouse.spark, [partial(append, name) for name in admissions])
-    statuses = _with_dropped_columns(statuses, admissions)
+        rows = admissions[name].accepted
+        if refused is not None:
+            rows = of_runs(rows, statuses.where("ok"))
+        warehouse.table(name).append_missing(rows, ["run_id", "snapshot_date", *ROW_KEYS[name]])
+
+    def count_rows() -> DataFrame:
+        return checkpoint(_write_counts(of_runs(statuses, due), admissions))
+
+    counts, *_ = run_together(warehouse.spark, [count_rows, *[partial(append, t) for t in tables]])
+    key = ["run_id", "snapshot_date", "table_name", "status"]
+    warehouse.table("sales_write_log").append_missing(counts, key)
+    statuses = _with_remarks(statuses, admissions)
     log.record(statuses.select(*REPORT_COLUMNS))
     return statuses
 
 
+def _write_counts(statuses: DataFrame, admissions: dict[str, Admission]) -> DataFrame:
+    """The rows of :func:`write_report` for the given runs."""
+
+    def outcomes(name: str, rows: DataFrame, refused: bool) -> DataFrame:
+        lost_total = is_total_row() if refused and name == STRICT_TABLE else F.lit(False)
+        return rows.select("run_id", F.lit(name), F.lit(refused), lost_total)
+
+    parts = [
+        outcomes(name, rows, refused)
+        for name, admission in admissions.items()
+        for rows, refused in [(admission.accepted, False), (admission.rejected, True)]
+        if rows is not None
+    ]
+    counts = (
+        reduce(DataFrame.union, parts)
+        .toDF("run_id", "table_name", "refused", "lost_total")
+        .groupBy("run_id", "table_name")
+        .agg(
+            F.count("*").alias("rows_built"),
+            F.count_if("refused").alias("failed"),
+            F.count_if("lost_total").alias("lost_totals"),
+        )
+    )
+    targets = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(admission.dropped_columns).cast("array<string>").alias("lacks"),
+        )
+        for name, admission in admissions.items()
+    ]
+    return (
+        statuses.select("run_id", *DAY_KEY, "ok", "status", F.inline(F.array(*targets)))
+        .join(counts, ["run_id", "table_name"], "left")
+        .fillna(0, counts.columns[2:])
+        .selectExpr(
+            *["run_id", *DAY_KEY, "table_name", "rows_built"],
+            "if(ok, rows_built - failed, 0) AS inserted",
+            "failed",
+            "if(rows_built > 0, lacks, array()) AS dropped_fields",
+            "lost_totals > 0 AS eu_all_failed",
+            "status",
+        )
+    )
+
+
 def _fail_refused_runs(statuses: DataFrame, rejected: DataFrame) -> DataFrame:
     lost_total = F.when(F.bool_or(is_total_row()), "the EU total is among them")
     summary = F.format_string(f"{STRICT_TABLE} refused %d rows", F.count("*"))
@@ -122,7 +184,7 @@ def _fail_refused_runs(statuses: DataFrame, rejected: DataFrame) -> DataFrame:
     refused = F.isnotnull("refusal")
     outcome = {
         "ok": F.col("ok") & ~refused,
-        "stage": F.when(refused, "insert").otherwise(F.col("stage")),
+        "stage": F.when(refused, "bq_insert").otherwise(F.col("stage")),
         "status": F.when(refused, STATUS_INSERT_FAILED).otherwise(F.col("status")),
         "error": F.coalesce("refusal", "error"),
     }
@@ -144,11 +206,13 @@ def _keep_rejected_rows(admissions: dict[str, Admission], warehouse: Warehouse)
         warehouse.table("rejected_sales_rows").append_missing(reduce(DataFrame.union, rejected))
 
 
-def _with_dropped_columns(statuses: DataFrame, admissions: dict[str, Admission]) -> DataFrame:
+def _with_remarks(statuses: DataFrame, admissions: dict[str, Admission]) -> DataFrame:
     dropped = sorted(
         f"{table}.{column}"
         for table, admission in admissions.items()
         for column in admission.dropped_columns
     )
     of_stored_runs = F.when(F.expr(STORABLE), F.lit(dropped)).otherwise(F.array())
-    return statuses.withColumn("dropped_columns", of_stored_runs.cast("array<string>"))
+    return statuses.withColumns(
+        {"dropped_columns": of_stored_runs.cast("array<string>"), "exceeds_caps": exceeds_caps()}
+    )

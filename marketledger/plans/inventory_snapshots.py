@@ -12,9 +12,9 @@ from marketledger.operators.inventory import awd_stock, fba_stock, inventory_sta
 from marketledger.operators.sales_runs import registered_runs
 from marketledger.plans.run_log import STORABLE, RunLog, responses_near
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, run_together
+from marketledger.session import checkpoint, materialize, run_together
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
-from marketledger.sources.responses import stock_pages
+from marketledger.sources.responses import of_runs, stock_pages
 from marketledger.sources.schemas import DAY_KEY, INPUT_SCHEMAS
 
 _ENTRY_KEY = ["run_id", "snapshot_date", "inv_pool", "page_no", "entry_pos"]
@@ -38,7 +38,7 @@ def run_inventory_snapshots(
         statuses = inventory_status(runs.withColumn("dry", F.lit(True)), pages)
         return log.with_stored(_report(statuses))
 
-    pages = checkpoint(pages)
+    pages = materialize(of_runs(pages, runs))
     statuses = checkpoint(inventory_status(runs, pages))
     due = statuses.where(STORABLE).select(*runs.columns)
     snapshots = {

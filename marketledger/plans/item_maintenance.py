@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.types import StructType
 from marketledger.operators.item_repair import recover_old_rows
 from marketledger.operators.versions import newest_batch, older_batches
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, run_together
+from marketledger.session import checkpoint
 from marketledger.sources.schemas import DAY_KEY, INPUT_SCHEMAS, VERSION
 
 ADDED_ITEM_COLUMNS = """
@@ -51,27 +50,25 @@ def migration_coverage(items: DataFrame) -> DataFrame:
 
 
 def repair_items(items: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Copy ``items`` to ``order_items_repaired`` with the old rows filled in; return those."""
+    """Publish a copy as ``items`` of ``order_items_repaired``, and return the rows filled in."""
     recovered = checkpoint(recover_old_rows(items))
     whole = recovered.unionByName(items.where("marketplace_id IS NOT NULL"))
-    warehouse.table("order_items_repaired").append_missing(whole)
+    warehouse.publish("order_items_repaired", {"items": whole})
     return recovered
 
 
 def compact_items(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Split ``items`` into each day's newest run and an archive, and count both as stored.
 
-    The outputs, ``order_items_current`` and ``order_items_archive``, describe one state of the
-    input. Restart into the same warehouse; compact a later state into a new one.
+    Both are published together, as ``current`` and ``archive`` of ``order_items_compacted``, so
+    they always describe the same state of the input.
     """
-    kept, archive = warehouse.table("order_items_current"), warehouse.table("order_items_archive")
-    run_together(
-        warehouse.spark,
-        [
-            partial(kept.append_missing, newest_batch(items, DAY_KEY, VERSION)),
-            partial(archive.append_missing, older_batches(items, DAY_KEY, VERSION)),
-        ],
-    )
+    parts = {
+        "current": newest_batch(items, DAY_KEY, VERSION),
+        "archive": older_batches(items, DAY_KEY, VERSION),
+    }
+    warehouse.publish("order_items_compacted", parts)
+    kept, archive = (warehouse.published("order_items_compacted", part) for part in parts)
     kept_counts = kept.read().groupBy(*DAY_KEY, F.col("run_id").alias("kept_run_id"))
     archive_counts = (
         archive.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.functions.scopes import api_region
-from marketledger.operators.order_feed import ORDER_KEY, current_orders, with_local_day
+from marketledger.operators.order_feed import ORDER_KEY, current_orders, orders_near, with_local_day
 from marketledger.operators.processed_orders import MARK_KEY, order_asin_facts, unprocessed_orders
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint
@@ -31,11 +31,12 @@ def load_order_facts(
     marks = warehouse.table("orders_checkpoint")
     marks.seed(inputs.read("orders_checkpoint"))
 
-    orders = with_local_day(current_orders(inputs.read("order_feed")), inputs.marketplaces)
+    feed, lines = orders_near(inputs.read("order_feed"), inputs.read("order_lines"), selection)
+    orders = with_local_day(current_orders(feed), inputs.marketplaces)
     new_orders = unprocessed_orders(selection.apply(orders), selection.apply(marks.read()))
     new_orders = checkpoint(new_orders.select(*MARK_KEY, *ORDER_KEY, "marketplace_id"))
 
-    facts = checkpoint(order_asin_facts(new_orders, inputs.read("order_lines")))
+    facts = checkpoint(order_asin_facts(new_orders, lines))
     appended = warehouse.table("order_asin_facts").append_missing(
         facts.withColumn("ingested_at", stamp), key=[*MARK_KEY, "asin"]
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketledger.operators.admission import (
     first_errors,
@@ -14,6 +15,8 @@ from marketledger.operators.admission import (
 )
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint, run_together
+from marketledger.sources.tables import Table
+from marketledger.sources.versioned_tables import BatchLog
 
 
 def append_tolerantly(queue: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
@@ -34,13 +37,30 @@ def _append(queue: DataFrame, warehouse: Warehouse, table: str, strict: bool) ->
     """Store the accepted rows in ``table`` and the others in ``<table>_rejects``, each once."""
     target = warehouse.table(table)
     screened = checkpoint(screen_queue(queue, target.existing_schema(), strict))
-    accepted = screened.where("reject_reason IS NULL").select("row.*")
+    accepted = screened.where("reject_reason IS NULL").select("row_id", "row")
     rejected = screened.where("reject_reason IS NOT NULL").select(*queue.columns, "reject_reason")
+    ledger = BatchLog(warehouse.spark, warehouse.path(f"{table}_ledger"), accepted.schema)
     run_together(
         warehouse.spark,
         [
-            partial(target.append_missing, accepted),
+            partial(_append_once, accepted, target, ledger),
             partial(warehouse.table(f"{table}_rejects").append_missing, rejected, ["row_id"]),
         ],
     )
     return screened
+
+
+def _append_once(accepted: DataFrame, target: Table, ledger: BatchLog) -> None:
+    """Append each ``row_id`` exactly once, to a table that has no column for it.
+
+    The ledger first records the new rows together with the stored rows that equal them. That is
+    how many of each the table must end up with, so an interrupted append can be completed.
+    """
+    version = ledger.next_version()
+    if version:
+        target.append_missing(ledger.written(version - 1).select("row.*"))
+    new = accepted.join(ledger.read(), "row_id", "left_anti")
+    stored = target.read().select(F.struct("*").alias("row"))
+    equals = stored.join(new.select("row"), "row", "left_semi")
+    ledger.commit(new.unionByName(equals, allowMissingColumns=True), version)
+    target.append_missing(ledger.written(version).select("row.*"))

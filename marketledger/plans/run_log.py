@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketledger.operators.skew import lookup
 from marketledger.sources.inputs import EVERYTHING, Selection, days_of
-from marketledger.sources.responses import skip_other_runs
+from marketledger.sources.responses import of_runs, skip_other_runs
+from marketledger.sources.schemas import RESPONSE_KEY
 from marketledger.sources.tables import Table
 
 # The runs whose rows belong in the tables.
@@ -35,11 +36,42 @@ class RunLog:
 
     def with_stored(self, report: DataFrame) -> DataFrame:
         """Complete a report on the other runs with the recorded outcomes of the stored ones."""
-        return report if self.is_empty else report.unionByName(self._stored)
+        if self.is_empty:
+            return report
+        return report.unionByName(self._stored, allowMissingColumns=True)
+
+    def with_staleness(self, report: DataFrame, landed: DataFrame) -> DataFrame:
+        """Add ``stale``: whether a run was stored from other responses than have landed by now.
+
+        ``landed`` is :func:`with_response_counts` of the runs.
+        """
+        if self.is_empty or "responses" not in self._stored.columns:
+            return report.withColumn("stale", F.lit(False))
+        logged = self._stored.select("run_id", F.col("responses").alias("logged"))
+        changed = logged.join(landed, "run_id").selectExpr("run_id", "logged != responses AS stale")
+        return report.join(changed, "run_id", "left").fillna(False, ["stale"])
 
     def record(self, report: DataFrame) -> None:
         """Record outcomes. A run gets another entry only if it ends differently than before."""
-        self._table.append_missing(report, key=["run_id", "snapshot_date", "stage", "dry"])
+        if not self.is_empty:
+            self._table.add_missing_columns(report.schema)
+        outcome = [name for name in ("stage", "status", "dry") if name in report.columns]
+        self._table.append_missing(report, key=["run_id", "snapshot_date", *outcome])
+
+
+def with_response_counts(runs: DataFrame, api_responses: DataFrame) -> DataFrame:
+    """Add ``responses``: how many distinct pages of orders and lines have landed for each run.
+
+    Responses are only ever added, so a run with the same count is unchanged. No body is read.
+    """
+    pages = api_responses.where(F.col("endpoint").isin("orders", "order_items"))
+    counts = (
+        of_runs(pages.select(*RESPONSE_KEY), runs)
+        .distinct()
+        .groupBy("run_id")
+        .agg(F.count("*").alias("responses"))
+    )
+    return runs.join(counts, "run_id", "left").fillna(0, ["responses"])
 
 
 def responses_near(api_responses: DataFrame, runs: DataFrame) -> DataFrame:
@@ -47,6 +79,5 @@ def responses_near(api_responses: DataFrame, runs: DataFrame) -> DataFrame:
 
     Finding the days under which they landed reads no bodies, and prunes all other days' folders.
     """
-    folders = api_responses.select("run_id", "snapshot_date")
-    days = days_of(lookup(folders, runs.select("run_id"), ["run_id"], "left_semi"))
+    days = days_of(of_runs(api_responses.select("run_id", "snapshot_date"), runs))
     return skip_other_runs(Selection(days=days).apply(api_responses), runs)

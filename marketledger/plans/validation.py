@@ -7,31 +7,41 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketledger.functions.scopes import TOTAL_SCOPE
-from marketledger.operators.quality import expected_days, validation_report
+from marketledger.functions.scopes import TOTAL_SCOPE, is_country_row
+from marketledger.operators.quality import duplicate_item_keys, expected_days, validation_report
 from marketledger.operators.replies import verify_replies, with_reply
-from marketledger.plans.daily_sales import REPORT_COLUMNS, load_sales_runs, store_sales_runs
-from marketledger.plans.run_log import RunLog
+from marketledger.operators.sales_runs import SalesRuns
+from marketledger.plans.daily_sales import REPORT_COLUMNS, landed_sales_runs, store_sales_runs
+from marketledger.plans.run_log import RunLog, responses_near
+from marketledger.plans.sales_store import SalesStore
 from marketledger.plans.views import create_country_view, create_total_view
 from marketledger.plans.warehouse import Warehouse
+from marketledger.session import checkpoint
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
 from marketledger.sources.schemas import DAY_KEY
 
-# Whether a validated day passed every check that it can pass. Only one scope has a total, and
-# the item table's key repeats whenever an order has two lines of one product.
-DAY_IS_SOUND = f"""
-    duplicates_result = 'PASS' AND asin_row_count <=> asin_distinct_key_count
+# Whether a validated day passed every check that it can pass. Only one scope has a total.
+_DAY_IS_SOUND = f"""
+    duplicates_result = 'PASS' AND repeated_item_keys = 0
+    AND asin_row_count <=> asin_distinct_key_count
     AND (scope != '{TOTAL_SCOPE}' OR (total_row_result = 'PASS' AND total_view_result = 'PASS'))"""
 
+_IS_ACCEPTED = """
+    verdict = 'OK' AND (dry OR (sound AND NOT stale
+        AND orders_count = stored_orders_count AND units_sold = stored_units_sold))"""
+
+# A run that agrees in these columns with an earlier verdict would only get that verdict again.
+_VERDICT_KEY = ["run_id", "snapshot_date", "dry", "responses"]
+
 
 @dataclass(frozen=True)
 class SalesHistory:
-    """The three stored sales tables, and where the one under the views lies."""
+    """The three stored sales tables, and what the latest-sales views are defined over."""
 
     items: DataFrame
     asin_daily: DataFrame
     daily_agg: DataFrame
-    daily_agg_path: str
+    view_source: str | DataFrame
 
     @classmethod
     def of_inputs(cls, inputs: Inputs) -> SalesHistory:
@@ -41,9 +51,10 @@ class SalesHistory:
 
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse) -> SalesHistory:
-        """The tables that the daily sales job appends to."""
+        """What the daily sales job and the daily sales stream have stored."""
+        store = SalesStore(warehouse)
         names = ["order_items_raw", "sales_asin_daily", "orders_daily_agg"]
-        return cls(*[warehouse.table(name).read() for name in names], warehouse.path(names[-1]))
+        return cls(*map(store.read, names), store.view_source())
 
 
 def validate_history(
@@ -55,35 +66,73 @@ def validate_history(
     and scope on every stored day, or on the days that ``selection`` lists.
     """
     spark = history.daily_agg.sparkSession
-    create_country_view(spark, history.daily_agg_path)
-    totals = create_total_view(spark, history.daily_agg_path)
+    create_country_view(spark, history.view_source)
+    totals = create_total_view(spark, history.view_source)
     tables = [history.items, history.asin_daily, history.daily_agg]
     if days is None:
         days = expected_days(tables, selection.days)
     return validation_report(*[selection.apply(rows) for rows in (days, *tables, totals)])
 
 
+def judge_days(
+    history: SalesHistory, selection: Selection = EVERYTHING, days: DataFrame | None = None
+) -> DataFrame:
+    """:func:`validate_history` with one answer per day: whether it is ``sound``.
+
+    An order with two lines of one product repeats the item table's key harmlessly. The keys that
+    repeat because rows were stored twice, or two runs tie, are ``repeated_item_keys``.
+    """
+    repeated = (
+        duplicate_item_keys(selection.apply(history.items))
+        .where("cause != 'separate_lines'")
+        .groupBy(*DAY_KEY)
+        .agg(F.count("*").alias("repeated_item_keys"))
+    )
+    checks = validate_history(history, selection, days).join(repeated, DAY_KEY, "left")
+    return checks.fillna(0, ["repeated_item_keys"]).withColumn("sound", F.expr(_DAY_IS_SOUND))
+
+
 def ingest_and_validate(
     inputs: Inputs, warehouse: Warehouse, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Append the landed sales runs, verify each, refresh the views and validate their days.
 
-    Returns one row per run: its report, the ``verdict`` on its reply, the checks of its day,
-    and ``accepted`` if the verdict is OK and, unless the run is dry, its day is sound.
+    Returns one row per run: its report, the ``verdict`` on its reply, the figures that are
+    stored for it and the checks of its day. A run is ``accepted`` if its verdict is OK and,
+    unless it is dry, its day is sound and what is stored is what has landed. Responses that land
+    after their run was stored make it ``stale``, and its day has to be run again.
     """
-    sales = load_sales_runs(inputs, selection)
+    responses = inputs.read("api_responses")
+    landed = landed_sales_runs(inputs, responses, selection)
     log = RunLog(warehouse.table("sales_run_log"), selection)
-    statuses = store_sales_runs(sales, inputs.marketplaces, warehouse, log)
-    verified = verify_replies(with_reply(statuses, sales, inputs.marketplaces))
+    verdicts = warehouse.table("sales_run_verdicts")
+    known = selection.apply(verdicts.read()) if verdicts.has_files() else None
 
-    checks = validate_history(
-        SalesHistory.of_warehouse(warehouse),
-        replace(selection, days=days_of(statuses)),
-        statuses.select(*DAY_KEY).distinct(),
-    )
+    # Only new and changed runs are parsed.
+    runs = landed if known is None else checkpoint(landed.join(known, _VERDICT_KEY, "left_anti"))
+    responses = responses_near(responses, runs)
+    sales = SalesRuns.decode(runs, responses).checkpointed()
+    statuses = store_sales_runs(sales, inputs.marketplaces, warehouse, log)
+    replies = verify_replies(with_reply(statuses, sales, responses, inputs.marketplaces))
+    verified = checkpoint(replies.select(*REPORT_COLUMNS, "verdict", "failed_assertions"))
+    # A run that a table refused may fare better once that table is mended.
+    verdicts.append_missing(verified.where("stage != 'bq_insert'"), _VERDICT_KEY)
+    if known is not None:
+        verified = verified.unionByName(known.join(landed, _VERDICT_KEY, "left_semi"))
+
+    history = SalesHistory.of_warehouse(warehouse)
+    touched = replace(selection, days=days_of(landed))
+    stored = _stored_figures(touched.apply(history.daily_agg))
     return (
-        verified.select(*REPORT_COLUMNS, "verdict", "failed_assertions")
-        .join(checks, DAY_KEY)
-        .withColumn("accepted", F.expr(f"verdict = 'OK' AND (dry OR ({DAY_IS_SOUND}))"))
+        log.with_staleness(verified, landed)
+        .join(stored, "run_id", "left")
+        .fillna(0, stored.columns[1:])
+        .join(judge_days(history, touched, landed.select(*DAY_KEY).distinct()), DAY_KEY)
+        .withColumn("accepted", F.expr(_IS_ACCEPTED))
         .selectExpr("run_id", "* EXCEPT (run_id)")
     )
+
+
+def _stored_figures(daily_agg: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(f"stored_{name}") for name in ("orders_count", "units_sold")]
+    return daily_agg.where(is_country_row()).groupBy("run_id").agg(*sums)

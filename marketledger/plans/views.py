@@ -1,7 +1,8 @@
 """SQL views of the current daily sales, which make it safe to run a day again.
 
-The views are stored as SQL text over the table's folder. Spark lists that folder at every
-query, so they show runs that were appended after the view was created, by whichever job.
+A view over a table's path is stored as SQL text. Spark lists that folder at every query, so it
+shows runs that were appended after the view was created, by whichever job. A view over a
+DataFrame is temporary, and shows that DataFrame's rows until it is created again.
 """
 
 from __future__ import annotations
@@ -22,32 +23,39 @@ FROM (
     SELECT *, row_number() OVER (
         PARTITION BY seller_id, scope, snapshot_date, country_code, marketplace_id
         ORDER BY ingested_at DESC, run_id DESC) AS age
-    FROM parquet.`{path}`
+    FROM {source}
     WHERE {condition})
 WHERE age = 1
 """
 
 
 def create_country_view(
-    spark: SparkSession, daily_agg_path: str, name: str = COUNTRY_VIEW, temporary: bool = True
+    spark: SparkSession,
+    daily_agg: str | DataFrame,
+    name: str = COUNTRY_VIEW,
+    temporary: bool = True,
 ) -> DataFrame:
     """Create or replace the view of the newest row per day, country and marketplace."""
     condition = f"country_code != '{TOTAL_COUNTRY}' AND marketplace_id != '{ALL}'"
-    return _create_view(spark, daily_agg_path, name, temporary, condition)
+    return _create_view(spark, daily_agg, name, temporary, condition)
 
 
 def create_total_view(
-    spark: SparkSession, daily_agg_path: str, name: str = TOTAL_VIEW, temporary: bool = True
+    spark: SparkSession, daily_agg: str | DataFrame, name: str = TOTAL_VIEW, temporary: bool = True
 ) -> DataFrame:
     """Create or replace the view of each day's newest stored EU total. None is recomputed."""
     condition = f"country_code = '{TOTAL_COUNTRY}' AND marketplace_id = '{ALL}'"
-    return _create_view(spark, daily_agg_path, name, temporary, condition)
+    return _create_view(spark, daily_agg, name, temporary, condition)
 
 
 def _create_view(
-    spark: SparkSession, path: str, name: str, temporary: bool, condition: str
+    spark: SparkSession, daily_agg: str | DataFrame, name: str, temporary: bool, condition: str
 ) -> DataFrame:
+    if isinstance(daily_agg, DataFrame):
+        source = f"{name}_history"
+        daily_agg.createOrReplaceTempView(source)
+    else:
+        source = f"parquet.`{daily_agg.replace('`', '``')}`"
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    quoted_path = path.replace("`", "``")
-    spark.sql(_DEFINITION.format(kind=kind, name=name, path=quoted_path, condition=condition))
+    spark.sql(_DEFINITION.format(kind=kind, name=name, source=source, condition=condition))
     return spark.table(name)

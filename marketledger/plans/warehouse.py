@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketledger.session import apply_defaults, scratch_folder
+from marketledger.session import apply_defaults, run_together, scratch_folder
+from marketledger.sources.filesystem import Folder
 from marketledger.sources.tables import BY_DAY, BY_DAY_AND_SCOPE, Table
 
 # How each table is partitioned when it is created. The others are kept flat.
@@ -15,15 +20,14 @@ LAYOUTS = {
     "orders_daily_agg": BY_DAY_AND_SCOPE,
     "sales_asin_daily": BY_DAY_AND_SCOPE,
     "country_sales_backfill": BY_DAY_AND_SCOPE,
-    "order_items_current": BY_DAY_AND_SCOPE,
-    "order_items_archive": BY_DAY_AND_SCOPE,
-    "order_items_repaired": BY_DAY_AND_SCOPE,
     "order_asin_facts": BY_DAY,
     "orders_checkpoint": BY_DAY,
     "new_orders": BY_DAY,
     "inventory_fba": BY_DAY,
     "inventory_awd": BY_DAY,
     "sales_run_log": BY_DAY,
+    "sales_write_log": BY_DAY,
+    "sales_run_verdicts": BY_DAY,
     "inventory_run_log": BY_DAY,
 }
 
@@ -50,7 +54,30 @@ class Warehouse:
         return Table(self.spark, self.path(name), LAYOUTS.get(name, ()))
 
     def copy_in(self, name: str, rows: DataFrame) -> Table:
-        """Start a table as a flat copy of ``rows``, which takes no shuffle."""
-        table = Table(self.spark, self.path(name))
+        """Start a table, in its usual layout, as a copy of ``rows``."""
+        table = self.table(name)
         table.seed(rows)
         return table
+
+    def publish(self, name: str, tables: Mapping[str, DataFrame]) -> None:
+        """Write tables, by day and scope, as a new edition that replaces the last one at once."""
+        number = 1 + max((int(path.rsplit("-", 2)[1]) for path in self._editions(name)), default=0)
+        edition = self.path(f"{name}/edition-{number:08d}-{uuid.uuid4().hex}")
+        run_together(
+            self.spark,
+            [
+                partial(Table(self.spark, f"{edition}/{table}", BY_DAY_AND_SCOPE).append, rows)
+                for table, rows in tables.items()
+            ],
+        )
+        Folder(self.spark, edition).write_bytes("_SUCCESS", b"")
+
+    def published(self, name: str, table: str) -> Table:
+        """A table of the newest complete edition."""
+        if not (editions := self._editions(name)):
+            raise FileNotFoundError(f"nothing has been published in {self.path(name)}")
+        return Table(self.spark, f"{editions[-1]}/{table}")
+
+    def _editions(self, name: str) -> list[str]:
+        marks = Folder(self.spark, self.path(name)).glob("edition-*/_SUCCESS")
+        return sorted(mark.removesuffix("/_SUCCESS") for mark in marks)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketledger.operators import sales_tables
+from marketledger.operators.paging import exceeds_caps
 from marketledger.operators.replies import with_reply
 from marketledger.operators.run_status import (
     HEADLINE_COUNTS,
@@ -15,13 +18,21 @@ from marketledger.operators.run_status import (
     with_asin_row_count,
 )
 from marketledger.operators.sales_runs import SalesRuns
-from marketledger.plans.daily_sales import run_daily_sales
+from marketledger.plans.daily_sales import (
+    landed_sales_runs,
+    run_daily_sales,
+    store_sales_runs,
+    write_report,
+)
+from marketledger.plans.item_maintenance import ADDED_ITEM_COLUMNS
+from marketledger.plans.run_log import RunLog
 from marketledger.plans.validation import ingest_and_validate
 from marketledger.plans.warehouse import Warehouse
-from marketledger.queries.shared_sql import LANDED_SALES
+from marketledger.queries.shared_sql import LANDED_COUNTRY_SALES, LANDED_SALES
 from marketledger.session import run_together
 from marketledger.sources.inputs import Inputs
 from marketledger.sources.schemas import DAY_KEY
+from marketledger.sources.tables import requiring
 
 _RUN_STAMPS = [*DAY_KEY, "ingested_at", "filter_mode"]
 
@@ -83,23 +94,7 @@ def orders_daily_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop(*_RUN_STAMPS)
 
 
-ORDERS_DAILY_AGG_SQL = f"""
-WITH {LANDED_SALES},
-sold AS (
-    SELECT run_id, country, arg_min(marketplace_id, seq) AS marketplace_id,
-           count(DISTINCT (amazon_order_id, marketplace_id)) AS orders, sum(units_sold) AS units
-    FROM occurrences WHERE is_valid GROUP BY run_id, country),
-reported AS (
-    SELECT run_id, country, marketplace_id, orders, units
-    FROM (SELECT run_id, country, marketplace_id FROM sales_runs JOIN marketplaces USING (scope))
-    FULL JOIN sold USING (run_id, country, marketplace_id)
-    UNION ALL
-    SELECT run_id, 'EU', '__ALL__', orders_count, units_sold FROM run_totals WHERE scope = 'EU')
-SELECT run_id, country AS country_code, marketplace_id, coalesce(orders, 0) AS orders_count,
-       coalesce(units, 0)::BIGINT AS units_sold,
-       excluded_canceled_orders, excluded_non_amazon_orders
-FROM reported JOIN run_totals USING (run_id)
-"""
+ORDERS_DAILY_AGG_SQL = f"WITH {LANDED_COUNTRY_SALES} SELECT * FROM run_countries"
 
 
 def sales_scope_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +139,9 @@ FROM run_totals AS totals
 def daily_run_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per run for its caller: outcome, figures, window and country breakdown."""
     inputs = Inputs(spark, data_dir)
-    sales = SalesRuns.read(inputs).checkpointed(keep_raw_json=False)
-    replies = with_reply(run_status(sales), sales, inputs.marketplaces)
+    responses = inputs.read("api_responses")
+    sales = SalesRuns.decode(inputs.read("sync_runs"), responses).checkpointed(keep_raw_json=False)
+    replies = with_reply(run_status(sales), sales, responses, inputs.marketplaces)
     return replies.select("run_id", *DAY_KEY, "dry", "debug_items", "compact_reply", "reply")
 
 
@@ -165,6 +161,79 @@ FROM run_stages
 """
 
 
+def capped_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales runs whole; each run's row counts, and whether it exceeds its caps."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    responses = inputs.read("api_responses")
+    sales = SalesRuns.decode(landed_sales_runs(inputs, responses), responses).checkpointed()
+    log = RunLog(warehouse.table("sales_run_log"))
+    store_sales_runs(sales, inputs.marketplaces, warehouse, log)
+    return with_asin_row_count(run_totals(sales), sales).select(
+        "run_id",
+        *DAY_KEY,
+        F.col("parsed_orders_len").alias("orders_rows_count"),
+        *["items_rows_count", "asin_stats_count", "orders_count", "units_sold"],
+        exceeds_caps().alias("exceeds_caps"),
+    )
+
+
+_ASIN_ROW_COUNT = """(
+    SELECT count(DISTINCT (marketplace_id, asin))
+    FROM occurrences JOIN lines USING (run_id, amazon_order_id)
+    WHERE run_id = totals.run_id AND asin <> '')"""
+
+CAPPED_DAILY_SALES_SQL = f"""
+WITH {LANDED_SALES}
+SELECT run_id, seller_id, scope, snapshot_date, parsed_orders_len AS orders_rows_count,
+       items_rows_count, {_ASIN_ROW_COUNT} AS asin_stats_count, orders_count, units_sold,
+       parsed_orders_len > coalesce(max_orders, 5000) OR coalesce(max_pages, 50) < (
+           SELECT count(*) FROM decoded
+           WHERE run_id = totals.run_id AND endpoint = 'orders' AND usable) AS exceeds_caps
+FROM run_totals AS totals
+"""
+
+
+def sales_write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the sales job on targets that lag behind it; what each took, refused and dropped.
+
+    The item table has not been migrated and requires an ASIN, and the country table requires a
+    filter mode.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    built = sales_tables.build_tables(SalesRuns.blank(spark), inputs.marketplaces)
+    items = built["order_items_raw"].drop(*StructType.fromDDL(ADDED_ITEM_COLUMNS).names)
+    countries = built["orders_daily_agg"]
+    warehouse.table("order_items_raw").ensure(requiring(items.schema, "asin"))
+    warehouse.table("orders_daily_agg").ensure(requiring(countries.schema, "filter_mode"))
+    run_daily_sales(inputs, warehouse)
+    return write_report(warehouse)
+
+
+SALES_WRITE_REPORT_SQL = f"""
+WITH {LANDED_COUNTRY_SALES},
+item_rows AS (FROM occurrences JOIN lines USING (run_id, amazon_order_id)),
+built AS (
+    SELECT run_id, 'orders_raw' AS table_name, false AS refused FROM occurrences
+    UNION ALL SELECT run_id, 'order_items_raw', asin IS NULL FROM item_rows
+    UNION ALL SELECT run_id, 'orders_daily_agg', filter_mode IS NULL
+        FROM run_countries JOIN sales_runs USING (run_id)
+    UNION ALL SELECT run_id, 'sales_asin_daily', false
+        FROM (SELECT DISTINCT run_id, marketplace_id, asin FROM item_rows WHERE asin <> '')),
+targets AS (
+    SELECT run_id, scope, filter_mode IS NULL AS fails, unnest([
+        'orders_raw', 'order_items_raw', 'orders_daily_agg', 'sales_asin_daily']) AS table_name
+    FROM run_stages WHERE stage = 'complete' AND NOT dry)
+SELECT run_id, table_name, count(refused) AS rows_built,
+       if(fails, 0, count(*) FILTER (NOT refused)) AS inserted, count(*) FILTER (refused) AS failed,
+       if(table_name = 'order_items_raw' AND rows_built > 0,
+          ['country', 'marketplace_id', 'quantity_ordered', 'seller_sku'], []) AS dropped_fields,
+       fails AND scope = 'EU' AND table_name = 'orders_daily_agg' AS eu_all_failed,
+       if(fails, 'BQ_INSERT_FAILED', '200') AS status
+FROM targets LEFT JOIN built USING (run_id, table_name)
+GROUP BY run_id, table_name, scope, fails
+"""
+
+
 def ingest_and_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed runs to a copy of the history, then verify and validate each of them."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

@@ -15,8 +15,16 @@ from marketledger.operators.product_families import asin_families
 from marketledger.plans import backfill
 from marketledger.plans.current_state import current_orders_table, merge_order_delivery
 from marketledger.plans.order_facts import load_order_facts
+from marketledger.plans.restatement import restate_changed_days, restated_days
 from marketledger.plans.warehouse import Warehouse
-from marketledger.queries.shared_sql import CURRENT_ORDERS, canceled, local_date, region, stripped
+from marketledger.queries.shared_sql import (
+    CURRENT_ORDERS,
+    canceled,
+    local_date,
+    non_amazon,
+    region,
+    stripped,
+)
 from marketledger.sources.inputs import Inputs
 from marketledger.sources.schemas import DAY_KEY
 
@@ -193,6 +201,42 @@ QUALIFY row_number() OVER (PARTITION BY amazon_order_id ORDER BY updated_at DESC
 """
 
 
+def restate_changed_days_job(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DELIVERY_CUTOFFS
+) -> DataFrame:
+    """Publish daily sales as known at each cut-off and then in full; the days that each changed."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    for cutoff in [*cutoffs, None]:
+        restate_changed_days(inputs, warehouse, cutoff)
+    return restated_days(warehouse).read()
+
+
+RESTATE_CHANGED_DAYS_JOB_SQL = f"""
+WITH {CURRENT_ORDERS},
+loads(load_no, cutoff) AS (
+    VALUES (1, '2026-03-16'::TIMESTAMPTZ), (2, '2026-03-26'), (3, 'infinity')),
+known AS (
+    SELECT DISTINCT ON (load_no, amazon_order_id) load_no, cutoff, order_feed.*,
+           {local_date("created_at", "time_zone")} AS snapshot_date
+    FROM loads JOIN order_feed ON received_at < cutoff LEFT JOIN scopes USING (scope)
+    WHERE amazon_order_id <> '' AND marketplace_id <> '' ORDER BY updated_at DESC, seq DESC),
+figures AS (
+    SELECT load_no, seller_id, scope, snapshot_date,
+           count(DISTINCT known.amazon_order_id) AS orders, sum(units)::BIGINT AS units
+    FROM known LEFT JOIN lines
+      ON lines.amazon_order_id = known.amazon_order_id AND lines.received_at < cutoff
+    WHERE NOT ({canceled("order_status")} OR {non_amazon("sales_channel")}) GROUP BY ALL)
+SELECT load_no, seller_id, scope, snapshot_date,
+       coalesce(orders, 0) AS orders_count, coalesce(units, 0) AS units_sold,
+       orders_count - coalesce(lag(orders) OVER versions, 0) AS orders_delta,
+       units_sold - coalesce(lag(units) OVER versions, 0) AS units_delta
+FROM (SELECT DISTINCT seller_id, scope, snapshot_date, unnest([1, 2, 3]) AS load_no FROM figures)
+LEFT JOIN figures USING (load_no, seller_id, scope, snapshot_date)
+WINDOW versions AS (PARTITION BY seller_id, scope, snapshot_date ORDER BY load_no)
+QUALIFY orders_delta <> 0 OR units_delta <> 0
+"""
+
+
 def order_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's history of status periods, to report sales as they stood at any moment."""
     return status_periods(Inputs(spark, data_dir).read("order_feed"))

@@ -145,6 +145,24 @@ run_stages AS (
         ELSE 'complete' END AS stage
     FROM run_totals)"""
 
+# Each sales run's country rows and EU total.
+LANDED_COUNTRY_SALES = f"""{LANDED_SALES},
+sold AS (
+    SELECT run_id, country, arg_min(marketplace_id, seq) AS marketplace_id,
+           count(DISTINCT (amazon_order_id, marketplace_id)) AS orders, sum(units_sold) AS units
+    FROM occurrences WHERE is_valid GROUP BY run_id, country),
+reported AS (
+    SELECT run_id, country, marketplace_id, orders, units
+    FROM (SELECT run_id, country, marketplace_id FROM sales_runs JOIN marketplaces USING (scope))
+    FULL JOIN sold USING (run_id, country, marketplace_id)
+    UNION ALL
+    SELECT run_id, 'EU', '__ALL__', orders_count, units_sold FROM run_totals WHERE scope = 'EU'),
+run_countries AS (
+    SELECT run_id, country AS country_code, marketplace_id, coalesce(orders, 0) AS orders_count,
+           coalesce(units, 0)::BIGINT AS units_sold,
+           excluded_canceled_orders, excluded_non_amazon_orders
+    FROM reported JOIN run_totals USING (run_id))"""
+
 # The newest state of each typed order on its local day, and the distinct typed lines.
 CURRENT_ORDERS = f"""{SCOPES},
 current_orders AS (

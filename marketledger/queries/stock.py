@@ -72,8 +72,7 @@ WHERE qty_available <= 0 GROUP BY ALL
 
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each product's stock will last, and which stock does not sell at all."""
-    history, sales = _stock_and_sales(Inputs(spark, data_dir))
-    return stock_planning.days_of_cover(stock.current_stock(history), sales)
+    return stock_planning.days_of_cover(*_stock_and_recent_sales(Inputs(spark, data_dir)))
 
 
 DAYS_OF_COVER_SQL = f"""
@@ -88,8 +87,7 @@ FROM planned
 
 def replenishment_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to send to each pool to cover four weeks of sales, drawing on bulk stock first."""
-    history, sales = _stock_and_sales(Inputs(spark, data_dir))
-    return stock_planning.replenishment(stock.current_stock(history), sales)
+    return stock_planning.replenishment(*_stock_and_recent_sales(Inputs(spark, data_dir)))
 
 
 REPLENISHMENT_PROPOSAL_SQL = f"""
@@ -160,10 +158,59 @@ FROM observed_days GROUP BY seller_id, inv_pool, asin HAVING days_in_stock > 0 A
 """
 
 
-def _stock_and_sales(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    sales = current_asin_sales(inputs.read("asin_daily_history"))
-    return inputs.read("stock_history"), stock_planning.pool_sales(sales, inputs.marketplaces)
+def inventory_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report on days in stock, average and closing stock, turnover and sell-through."""
+    return stock_planning.weekly_turnover(_timeline(Inputs(spark, data_dir)))
+
+
+INVENTORY_TURNOVER_JOB_SQL = f"""
+WITH {_STOCK_AND_SALES},
+weeks AS (
+    SELECT seller_id, inv_pool, asin, date_trunc('week', snapshot_date)::DATE AS week_start,
+           count(qty_available) AS days_observed,
+           count(*) FILTER (qty_available > 0) AS days_in_stock,
+           avg(qty_available) AS average_stock,
+           arg_max(qty_available, snapshot_date) AS closing_stock,
+           coalesce(sum(units_sold), 0)::BIGINT AS units_sold
+    FROM observations FULL JOIN pool_sales USING (seller_id, inv_pool, asin, snapshot_date)
+    WHERE inv_pool <> 'US_AWD' AND asin <> '' GROUP BY ALL)
+SELECT *, if(average_stock > 0, units_sold / average_stock, NULL) AS turnover,
+       if(units_sold + closing_stock > 0, units_sold / (units_sold + closing_stock), NULL)
+           AS sell_through
+FROM weeks
+"""
+
+
+def stock_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the units now in stock have lain in their pool, first in, first out."""
+    return stock.remaining_lots(stock.daily_stock(Inputs(spark, data_dir).read("stock_history")))
+
+
+# All falls of a series together use up its lots from the oldest on.
+STOCK_AGE_PROFILE_SQL = f"""
+WITH {OBSERVED_STOCK},
+steps AS (
+    SELECT *, row_number() OVER days = 1 AS opening_stock,
+           greatest(qty_available, 0) - lag(greatest(qty_available, 0), 1, 0) OVER days AS step
+    FROM observations
+    WINDOW days AS (PARTITION BY seller_id, inv_pool, asin ORDER BY snapshot_date))
+SELECT seller_id, inv_pool, asin, snapshot_date AS received_on,
+       max(snapshot_date) OVER series AS as_of, step AS units_received,
+       least(step, sum(greatest(step, 0)) OVER (series ORDER BY snapshot_date)
+                   + sum(least(step, 0)) OVER series)::BIGINT AS units_left,
+       (max(snapshot_date) OVER series - snapshot_date)::INTEGER AS age_days, opening_stock
+FROM steps WINDOW series AS (PARTITION BY seller_id, inv_pool, asin)
+QUALIFY units_left > 0
+"""
+
+
+def _stock_and_recent_sales(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    history, sales = inputs.read("stock_history"), inputs.read("asin_daily_history")
+    recent = stock_planning.recent_pool_sales(sales, history, inputs.marketplaces)
+    return stock.current_stock(history), recent
 
 
 def _timeline(inputs: Inputs) -> DataFrame:
-    return stock_planning.stock_timeline(*_stock_and_sales(inputs))
+    sales = current_asin_sales(inputs.read("asin_daily_history"))
+    supplied = stock_planning.pool_sales(sales, inputs.marketplaces)
+    return stock_planning.stock_timeline(inputs.read("stock_history"), supplied)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketledger.plans.views import COUNTRY_VIEW, TOTAL_VIEW
 from marketledger.plans.warehouse import Warehouse
 from marketledger.queries.shared_sql import (
     CURRENT_COUNTRY_SALES,
     CURRENT_ORDERS,
+    LANDED_COUNTRY_SALES,
     LANDED_SALES,
     OBSERVED_STOCK,
     SCOPES,
@@ -21,8 +23,8 @@ from marketledger.streaming.runner import replay
 def stream_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh daily sales as responses land; the figures of each day's newest sound run."""
     inputs = Inputs(spark, data_dir)
-    refresh = sales.DailyRefresh(inputs, Warehouse.scratch(spark))
-    refresh.run(replay(inputs, "api_responses"))
+    refresh = sales.DailyRefresh(inputs.marketplaces, Warehouse.scratch(spark))
+    refresh.run(replay(inputs, "sync_runs"), replay(inputs, "api_responses"))
     return refresh.current_days()
 
 
@@ -34,6 +36,36 @@ FROM run_stages WHERE stage = 'complete' AND NOT dry ORDER BY started_at DESC, r
 """
 
 
+def stream_sales_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed runs into a copy of the history; both latest-sales views over the two."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.copy_in("orders_daily_agg", inputs.read("daily_agg_history"))
+    refresh = sales.DailyRefresh(inputs.marketplaces, warehouse)
+    refresh.run(replay(inputs, "sync_runs"), replay(inputs, "api_responses"))
+    key = "seller_id, scope, snapshot_date, country, marketplace_id"
+    return spark.sql(f"""
+        SELECT {key}, 'country' AS view_name, * EXCEPT ({key}) FROM {COUNTRY_VIEW}
+        UNION ALL
+        SELECT {key}, 'total' AS view_name, * EXCEPT ({key}) FROM {TOTAL_VIEW}""")
+
+
+STREAM_SALES_VIEWS_JOB_SQL = f"""
+WITH {LANDED_COUNTRY_SALES},
+stored AS (
+    FROM daily_agg_history
+    UNION ALL BY NAME
+    SELECT run_countries.*, seller_id, scope, snapshot_date, filter_mode, started_at AS ingested_at
+    FROM run_countries JOIN run_stages USING (run_id)
+    WHERE stage = 'complete' AND NOT dry AND run_id NOT IN (SELECT run_id FROM daily_agg_history))
+SELECT DISTINCT ON (seller_id, scope, snapshot_date, country_code, marketplace_id)
+       seller_id, scope, snapshot_date, country_code AS country, marketplace_id,
+       if(country_code = 'EU', 'total', 'country') AS view_name, run_id, ingested_at,
+       orders_count, units_sold, filter_mode, excluded_canceled_orders, excluded_non_amazon_orders
+FROM stored WHERE (country_code = 'EU') = (marketplace_id = '__ALL__')
+ORDER BY ingested_at DESC, run_id DESC
+"""
+
+
 def stream_latest_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current daily country sales while runs are appended to the history."""
     appended = replay(Inputs(spark, data_dir), "daily_agg_history")

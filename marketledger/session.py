@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from marketledger.sources.filesystem import Folder
+
 T = TypeVar("T")
 
 RUNTIME_DEFAULTS = {
@@ -104,10 +106,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate. Joins multiply estimates, so over a dozen
     iterations they grow to millions of digits and planning stalls. A table has its real size.
+    It gets a new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    path = Folder(spark, shared_folder(spark)).new_temporary("step")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -32,13 +32,17 @@ class Folder:
         """The full paths of the entries that match a pattern below this folder."""
         return [status.getPath().toString() for status in self._matches(pattern)]
 
+    def names(self, pattern: str) -> list[str]:
+        """The last part of each path that :meth:`glob` gives."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
     def holds(self, pattern: str) -> bool:
         """Whether any entry matches a pattern below this folder."""
         return len(self._matches(pattern)) > 0
 
-    def lone_file_size(self) -> int | None:
-        """The size in bytes if the path is one file instead of a folder; otherwise None."""
-        return self._fs.getFileStatus(self._root).getLen() if self._fs.isFile(self._root) else None
+    def is_file(self) -> bool:
+        """Whether the path is one file instead of a folder."""
+        return self._fs.isFile(self._root)
 
     def partition_columns(self) -> list[str]:
         """The columns by which the files below this folder are partitioned."""
@@ -63,6 +67,13 @@ class Folder:
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
         context.rename(draft, self._hadoop.Path(self._root, name), options)
 
+    def new_temporary(self, purpose: str) -> str:
+        """Make a subfolder under a new name, which is removed when the application ends."""
+        made = self._hadoop.Path(self._root, f"{purpose}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+        return made.toString()
+
     def _matches(self, pattern: str, parent=None):
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", (parent or self._root).toString())
         return self._fs.globStatus(self._hadoop.Path(f"{literal}/{pattern}")) or []

@@ -16,12 +16,6 @@ from marketledger.sources.filesystem import Folder
 from marketledger.sources.marketplaces import STANDARD_MARKETPLACES, Marketplaces
 from marketledger.sources.schemas import INPUT_SCHEMAS
 
-# Parsing JSON costs far more than reading it, so this little is already worth a task.
-_BYTES_PER_PARSING_TASK = 128 << 10
-
-# A Parquet file up to this size is usually one row group, which Spark cannot split.
-_SMALL_FILE_BYTES = 48 << 20
-
 
 class Inputs:
     """A folder with one ``<table>.parquet`` per input table, each a file or a folder of files.
@@ -48,9 +42,7 @@ class Inputs:
         schema = StructType.fromDDL(INPUT_SCHEMAS[table])
         rows = self.spark.read.schema(schema).parquet(self.path(table))
         # Spark moves the columns by which a folder is partitioned to the end.
-        if rows.columns != schema.names:
-            rows = rows.select(*schema.names)
-        return self.spread_for_parsing(table, rows) if table == "api_responses" else rows
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     @cached_property
     def marketplaces(self) -> Marketplaces:
@@ -59,12 +51,6 @@ class Inputs:
             return Marketplaces(STANDARD_MARKETPLACES)
         return Marketplaces.from_table(self.read("marketplaces"))
 
-    def spread_for_parsing(self, table: str, rows: DataFrame) -> DataFrame:
-        """Share out the rows of a table that is one small file, which one task would parse."""
-        size = Folder(self.spark, self.path(table)).lone_file_size() or 0
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_FILE_BYTES else rows
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -75,6 +61,19 @@ class Selection:
     first_day: date | None = None
     last_day: date | None = None
 
+    @property
+    def span(self) -> tuple[date | None, date | None]:
+        """Days before and after which nothing is selected; None where there is no such day."""
+        listed = sorted(self.days or [])
+        firsts = [day for day in (self.first_day, *listed[:1]) if day]
+        lasts = [day for day in (self.last_day, *listed[-1:]) if day]
+        return max(firsts, default=None), min(lasts, default=None)
+
+    def has_day(self, day: date) -> bool:
+        """Whether a day is selected."""
+        in_range = (self.first_day or day) <= day <= (self.last_day or day)
+        return in_range and (self.days is None or day in self.days)
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Keep the selected rows. On a table partitioned by day and scope, this prunes folders."""
         day = F.col("snapshot_date")

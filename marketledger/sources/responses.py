@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.http import is_success
 from marketledger.functions.json_values import (
-    element_texts,
     field,
     has_field,
+    is_too_deep,
     object_keys,
     quantity,
     with_payload,
@@ -61,7 +61,7 @@ def skip_other_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Spare the parsing of responses that belong to none of ``runs``, where that is cheap.
 
     It is while the run ids are few enough to broadcast. Beyond that, filtering would shuffle
-    whole bodies, so all responses stay and the later join with the runs drops the others.
+    whole bodies, so all responses stay, and :func:`of_runs` drops the others once they are parsed.
     """
     run_ids = runs.select("run_id")
     if run_ids.count() > MAX_BROADCAST_RUNS:
@@ -69,6 +69,11 @@ def skip_other_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
     return responses.join(F.broadcast(run_ids), "run_id", "left_semi")
 
 
+def of_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pages that belong to one of ``runs``."""
+    return pages.join(runs.select("run_id"), "run_id", "left_semi")
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """Add ``usable`` and, for usable pages, the unwrapped ``payload`` and its ``wrap_depth``."""
     return with_payload(responses, F.when(is_success("http_status"), F.col("body")))
@@ -86,8 +91,8 @@ def records(endpoint: str, schema: str = "variant") -> Column:
 
 
 def raw_records(endpoint: str) -> Column:
-    """The JSON text of each of :func:`records`, with all fields in their stored order."""
-    return element_texts("body", F.col("wrap_depth"), RECORD_LISTS[endpoint])
+    """The JSON text of each of :func:`records`, with all of its fields."""
+    return F.transform(records(endpoint), lambda record: F.to_json(record))
 
 
 @built_once
@@ -105,6 +110,12 @@ def order_pages(responses: DataFrame) -> DataFrame:
     return _distinct_pages(responses, ["orders"], *_order_page_columns())
 
 
+def country_pages(responses: DataFrame) -> DataFrame:
+    """The first page of each country's own listing, which debug runs request."""
+    first_pages = responses.where("page_no = 1")
+    return _distinct_pages(first_pages, ["orders_by_country"], *_order_page_columns())
+
+
 def item_pages(responses: DataFrame) -> DataFrame:
     """One row per page of an order's lines, with their ``units`` and what is wrong with it.
 
@@ -123,7 +134,7 @@ def stock_pages(responses: DataFrame) -> DataFrame:
 
 
 def without_raw_json(pages: DataFrame) -> DataFrame:
-    """Blank the records' JSON, before pages are checkpointed for work that does not store it."""
+    """Blank the records' JSON, before pages are written out for work that does not store it."""
     return pages.withColumn("raw_records", F.lit(None).cast("array<string>"))
 
 
@@ -180,9 +191,10 @@ def _one_row_per_record(pages: DataFrame, position: str, *page_columns: str) ->
 @built_once
 def _common_page_columns() -> list[Column]:
     return [
-        *map(F.col, [*RESPONSE_KEY, "http_status", "usable", "records"]),
+        *map(F.col, [*RESPONSE_KEY, "snapshot_date", "http_status", "usable", "records"]),
         F.size("records").alias("record_count"),
         F.when(~is_success("http_status"), F.col("body")).alias("error_body"),
+        (~F.col("usable") & is_success("http_status") & is_too_deep("body")).alias("too_deep"),
     ]
 
 
@@ -193,6 +205,8 @@ def _order_page_columns() -> tuple[Column, list[Column]]:
         raw_records("orders").alias("raw_records"),
         F.size(canceled).alias("canceled_count"),
         (next_token() != "").alias("has_next_token"),
+        F.col("request_id"),
+        object_keys("payload").alias("payload_keys"),
     ]
 
 
@@ -204,6 +218,7 @@ def _item_page_columns() -> tuple[Column, list[Column]]:
     lacks_list = (F.size("records") == 0) & ~has_field("payload", "$.OrderItems")
     fault = (
         F.when(~is_success("http_status"), "http_error")
+        .when(~F.col("usable") & is_too_deep("body"), "nested_too_deep")
         .when(~F.col("usable"), "not_json_object")
         .when(lacks_list, "items_key_missing")
         .when(F.exists("records", lambda line: line.quantity_ordered.isNull()), "bad_quantity")

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketledger.session import checkpoint
 from marketledger.sources.filesystem import Folder
@@ -27,6 +27,23 @@ _SPARK_ENTRY = b"org.apache.spark.sql.parquet.row.metadata"
 _SCHEMA_ENTRY = b"marketledger.schema"
 
 
+def requiring(schema: StructType, *names: str) -> StructType:
+    """Mark columns as required. Parquet cannot declare that, so the mark is column metadata."""
+    return StructType(
+        [
+            StructField(column.name, column.dataType, metadata={"required": True})
+            if column.name in names
+            else column
+            for column in schema
+        ]
+    )
+
+
+def required_columns(schema: StructType) -> list[str]:
+    """The columns in which the sales job may not store null."""
+    return [column.name for column in schema if column.metadata.get("required")]
+
+
 class Table:
     """A folder of Parquet files that only grows, written by one job at a time.
 
@@ -149,7 +166,7 @@ class Table:
             .parquet(self.path)
         )
         if layout and was_empty:
-            self._declare(rows.schema)
+            self._declare(self.existing_schema())
 
     def _declare(self, schema: StructType) -> StructType:
         schema = schema.toNullable()

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,46 +20,51 @@ from pyspark.sql.types import StructType
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import newest_batch, newest_row
 from marketledger.sources.filesystem import Folder
+from marketledger.sources.inputs import EVERYTHING, Selection
 
 # The first and the last version that a folder holds.
 Span = tuple[int, int]
 
 
 class BatchLog:
-    """A table to which each version adds rows exactly once."""
+    """A table to which each version adds rows exactly once.
+
+    With ``by_day``, each version has a subfolder per ``snapshot_date``, which must not be null.
+    A read of some days then neither lists nor opens the files of the others.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, fan_in: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        fan_in: int = 16,
+        by_day: bool = False,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self._fan_in = fan_in
+        self._fan_in, self._by_day = fan_in, by_day
         self._folder = Folder(spark, self.path)
 
     def next_version(self) -> int:
         """The number after that of the last complete version."""
         return 1 + max((last for _, last in self._complete()), default=-1)
 
-    def read(self, among: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+    def read(
+        self,
+        among: DataFrame | None = None,
+        before: float = math.inf,
+        days: Selection = EVERYTHING,
+    ) -> DataFrame:
         """The current rows, or those that were current ``before`` a version.
 
-        ``among`` limits the read to the rows that agree with one of its rows in its columns.
-        """
-        folders = self._live(before).values()
-        return self._current(_matching(self._scan(folders), among), len(folders))
-
-    def search(self, among: DataFrame) -> DataFrame:
-        """Like ``read(among)``, for wide rows of which few are wanted.
-
-        A first pass over the columns of ``among`` finds the versions that hold any match, and
-        Parquet's statistics then let the read skip all others.
+        ``among`` limits the read to the rows that agree with one of its rows in its columns, and
+        ``days`` to the selected ones of a table that is kept by day.
         """
-        folders = self._live().values()
-        rows = self._scan(folders)
-        versions = _matching(rows, among).agg(F.collect_set("version")).first()[0]
-        relevant = rows.where(F.col("version").isin(versions))
-        return self._current(_matching(relevant, among), len(folders))
+        live = self._live(before).values()
+        folders = live if days == EVERYTHING else self._day_folders(live, days)
+        return self._current(_matching(days.apply(self._scan(folders)), among), len(live))
 
     def written(self, version: int) -> DataFrame:
         """The rows that one version brought."""
@@ -95,7 +101,11 @@ class BatchLog:
             self._write((first, version), self._resolve(self._scan(parts)))
 
     def _write(self, span: Span, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write
+        if self._by_day:
+            dated = rows.withColumn("day", F.col("snapshot_date")).hint("rebalance", "day")
+            writer = dated.write.partitionBy("day")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/versions-{span[0]:08d}-{span[1]:08d}-{uuid.uuid4().hex}")
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
@@ -103,7 +113,15 @@ class BatchLog:
         if not folders:
             nothing = self.spark.range(0).limit(0)
             return nothing.select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in stored])
-        return self.spark.read.schema(stored).parquet(*folders)
+        return self.spark.read.schema(stored).parquet(*folders, recursiveFileLookup=True)
+
+    def _day_folders(self, versions: Collection[str], days: Selection) -> list[str]:
+        return [
+            f"{version}/{name}"
+            for version in versions
+            for name in Folder(self.spark, version).names("day=*")
+            if days.has_day(date.fromisoformat(name.removeprefix("day=")))
+        ]
 
     def _live(self, before: float = math.inf) -> dict[Span, str]:
         """The fewest folders that hold each version below ``before`` exactly once."""
@@ -128,7 +146,7 @@ class KeyedTable(BatchLog):
 
     Only the changed keys are written, and a read takes each key from its newest version. With
     ``many_per_key``, a key stands for a group of rows that is replaced as a whole. A read can
-    be limited ``among`` key columns only.
+    be limited ``among`` key columns only, and a table kept by day needs the day in its key.
     """
 
     def __init__(
@@ -139,8 +157,9 @@ class KeyedTable(BatchLog):
         key: Sequence[str],
         many_per_key: bool = False,
         fan_in: int = 16,
+        by_day: bool = False,
     ) -> None:
-        super().__init__(spark, path, schema, fan_in)
+        super().__init__(spark, path, schema, fan_in, by_day)
         self.key = list(key)
         self._newest = newest_batch if many_per_key else newest_row
 

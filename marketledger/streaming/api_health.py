@@ -11,17 +11,10 @@ from marketledger.streaming.runner import run_stream
 
 
 def keep_error_rates(
-    responses: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    horizon: str | None = None,
+    responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> DataFrame:
-    """Keep ``api_error_rates`` current for every sliding hour, and return it.
-
-    By default no response is too late to count. A ``horizon`` such as ``"7 days"`` bounds the
-    stream's state instead, at the price of ignoring responses that are older than that.
-    """
-    rates = error_rates(responses.withWatermark("landed_at", horizon) if horizon else responses)
+    """Keep ``api_error_rates`` current for every sliding hour, however late a response is."""
+    rates = error_rates(responses)
     name, key = "api_error_rates", ["window_start", "scope", "endpoint"]
     table = KeyedTable(warehouse.spark, warehouse.path(name), rates.schema, key)
     run_stream(rates, warehouse, name, table.commit, every, output_mode="update")

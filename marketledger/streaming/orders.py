@@ -1,7 +1,7 @@
 """Streams over the order feed.
 
 An order can be seen again days later, so no watermark would be safe. What these jobs must
-remember is kept in tables, of which a batch touches only the orders or days that it brings.
+remember is kept in Spark's state, by order, and in tables of which a batch reads only some days.
 """
 
 from __future__ import annotations
@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketledger.functions.dates import utc_date
 from marketledger.functions.numbers import or_zero
 from marketledger.functions.orders import has_order_key, net_units, order_flags
-from marketledger.operators.merges import order_changes
+from marketledger.operators.merges import order_summaries
 from marketledger.operators.order_feed import ORDER_KEY, with_local_day
 from marketledger.operators.processed_orders import MARK_KEY, unprocessed_orders
 from marketledger.operators.skew import lookup
-from marketledger.plans.current_state import current_orders_table
+from marketledger.plans.current_state import as_order_states
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint, run_together
 from marketledger.sources.inputs import Selection, days_of
@@ -71,33 +72,45 @@ def keep_live_order_counts(
 ) -> DataFrame:
     """Keep ``live_order_counts`` per local day and country current, and return it.
 
-    When an order changes, what it counted for is withdrawn and its new state is added, so a
-    batch never counts a day's other orders again.
+    Spark's state holds each order's newest state and the days on which it ever counted. When an
+    order changes, what it counted for is withdrawn and its new state is added, so a batch reads
+    only those days and never counts their other orders again.
     """
-    name = "live_order_counts"
-    orders = current_orders_table(warehouse, "live_order_states")
-    counts = KeyedTable(warehouse.spark, warehouse.path(name), _COUNT_SCHEMA, _COUNT_KEY)
+    sightings = with_local_day(as_order_states(feed), marketplaces).withColumns(
+        {**order_flags(), "country": marketplaces.country()}
+    )
+    changed = order_summaries(sightings, F.collect_set("snapshot_date").alias("days")).select(
+        *ORDER_KEY, *_COUNT_KEY, *_COUNTED_FLAGS.values(), "days"
+    )
+    spark, name, key = warehouse.spark, "live_order_counts", [*ORDER_KEY, "snapshot_date"]
+    schema = changed.drop("days").schema
+    counted = KeyedTable(spark, warehouse.path("counted_orders"), schema, key, by_day=True)
+    counts = KeyedTable(spark, warehouse.path(name), _COUNT_SCHEMA, _COUNT_KEY, by_day=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        known = orders.read(among=batch.select(*ORDER_KEY), before=batch_id)
-        changes = checkpoint(order_changes(known, batch))
-        steps = _count_steps(changes, marketplaces)
+        batch = checkpoint(batch)
+        places = batch.select(*ORDER_KEY, F.explode("days").alias("snapshot_date"))
+        days = Selection(days=days_of(places))
+        old = counted.read(among=places, before=batch_id, days=days)
+        steps = checkpoint(_count_steps(old, -1).union(_count_steps(batch, 1)))
         updated = (
-            counts.read(among=steps.select(*_COUNT_KEY), before=batch_id)
+            counts.read(among=steps.select(*_COUNT_KEY), before=batch_id, days=days)
             .unionByName(steps)
             .groupBy(*_COUNT_KEY)
             .agg(*[F.sum(count).alias(count) for count in _COUNTED_FLAGS])
         )
         emptied = F.greatest(*_COUNTED_FLAGS) == 0
+        other_days = F.explode(F.array_remove("days", F.col("snapshot_date")))
+        left = batch.select(*ORDER_KEY, other_days.alias("snapshot_date"))
         run_together(
-            warehouse.spark,
+            spark,
             [
-                lambda: orders.commit(changes.select("after.*"), batch_id),
+                lambda: counted.commit(batch, batch_id, deleted=left),
                 lambda: counts.commit(updated.where(~emptied), batch_id, updated.where(emptied)),
             ],
         )
 
-    run_stream(feed, warehouse, name, update, every)
+    run_stream(changed, warehouse, name, update, every, output_mode="update")
     return counts.read()
 
 
@@ -107,49 +120,49 @@ def match_orders_with_lines(
     """Keep ``orders_with_lines``: each order with the lines that came within an hour of it.
 
     An order is written as soon as it is seen, and corrected when its lines or an earlier
-    sighting turn up in a later batch. Returns the table.
+    sighting turn up in a later batch. Spark's state holds each order's first sighting. Lines are
+    logged by the day of their arrival, and a batch reads only the days around the sightings of
+    the orders that it touches. Returns the table.
     """
     sightings = feed.where(F.col("amazon_order_id") != "").select(*ORDER_KEY, "received_at")
-    units = net_units("quantity_ordered", "quantity_cancelled").alias("units")
-    arrivals = sightings.unionByName(
-        lines.select(*ORDER_KEY, "received_at", "order_item_id", units), allowMissingColumns=True
+    touched = (
+        sightings.unionByName(lines.select(*ORDER_KEY), allowMissingColumns=True)
+        .groupBy(*ORDER_KEY)
+        .agg(F.min("received_at").alias("first_received_at"))
+    )
+    arrivals = lines.select(
+        *[*ORDER_KEY, "order_item_id", "received_at"],
+        net_units("quantity_ordered", "quantity_cancelled").alias("units"),
+        utc_date("received_at").alias("snapshot_date"),
     )
-    name = "orders_with_lines"
-    log = BatchLog(warehouse.spark, warehouse.path("order_arrivals"), arrivals.schema)
-    matches = KeyedTable(warehouse.spark, warehouse.path(name), _MATCH_SCHEMA, ORDER_KEY)
+    spark, name = warehouse.spark, "orders_with_lines"
+    log = BatchLog(spark, warehouse.path("line_arrivals"), arrivals.schema, by_day=True)
+    matches = KeyedTable(spark, warehouse.path(name), _MATCH_SCHEMA, ORDER_KEY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        log.commit(batch, batch_id)
-        touched = log.written(batch_id).select(*ORDER_KEY)
-        matches.commit(_match_arrivals(checkpoint(log.read(among=touched))), batch_id)
-
-    run_stream(arrivals, warehouse, name, update, every)
+        batch = checkpoint(batch)
+        log.commit(batch.where(F.isnotnull("order_item_id")), batch_id)
+        orders = batch.select(*touched.columns).where(F.isnotnull("first_received_at"))
+        ends = [utc_date(F.expr(f"first_received_at {sign} INTERVAL 1 HOUR")) for sign in "-+"]
+        days = days_of(orders.select(F.explode(F.array(*ends)).alias("snapshot_date")))
+        matches.commit(_match_arrivals(orders, log.read(days=Selection(days=days))), batch_id)
+
+    changes = touched.unionByName(arrivals, allowMissingColumns=True)
+    run_stream(changes, warehouse, name, update, every, output_mode="update")
     return matches.read()
 
 
-def _count_steps(changes: DataFrame, marketplaces: Marketplaces) -> DataFrame:
-    """-1 for each count that an order's old state was in, and +1 for each of its new state."""
-    states = (
-        changes.selectExpr("stack(2, -1L, before, 1L, after) AS (step, state)")
-        .where("state IS NOT NULL")
-        .select("step", "state.*")
-        .withColumns({**order_flags(), "country": marketplaces.country()})
-    )
-    return with_local_day(states, marketplaces).selectExpr(
-        *_COUNT_KEY, *[f"if({flag}, step, 0) AS {count}" for count, flag in _COUNTED_FLAGS.items()]
+def _count_steps(orders: DataFrame, step: int) -> DataFrame:
+    """``step`` for each count that an order is in."""
+    return orders.selectExpr(
+        *_COUNT_KEY, *[f"if({flag}, {step}L, 0) AS {name}" for name, flag in _COUNTED_FLAGS.items()]
     )
 
 
-def _match_arrivals(arrivals: DataFrame) -> DataFrame:
-    is_line = F.isnotnull("order_item_id")
-    orders = (
-        arrivals.where(~is_line)
-        .groupBy(*ORDER_KEY)
-        .agg(F.min("received_at").alias("first_received_at"))
-    )
+def _match_arrivals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     micros_apart = F.abs(F.unix_micros("received_at") - F.unix_micros("first_received_at"))
     timely = (
-        lookup(arrivals.where(is_line), orders, ORDER_KEY)
+        lookup(lines, orders, ORDER_KEY)
         .where(micros_apart <= 3_600_000_000)
         .dropDuplicates([*ORDER_KEY, "order_item_id"])
         .groupBy(*ORDER_KEY)

@@ -16,7 +16,7 @@ from marketledger.sources.schemas import INPUT_SCHEMAS
 
 def follow(inputs: Inputs, table: str, files_per_batch: int = 1000) -> DataFrame:
     """An input table that is a folder, as a stream of the files that it has or receives."""
-    if Folder(inputs.spark, inputs.path(table)).lone_file_size() is not None:
+    if Folder(inputs.spark, inputs.path(table)).is_file():
         raise ValueError(f"{inputs.path(table)} is a single file, but a stream follows a folder")
     reader = inputs.spark.readStream.schema(INPUT_SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inputs.path(table))

@@ -14,11 +14,13 @@ from marketledger.operators.run_status import HEADLINE_COUNTS, run_status
 from marketledger.operators.sales_runs import SalesRuns, registered_runs
 from marketledger.operators.sales_tables import build_tables
 from marketledger.operators.versions import newest_row
+from marketledger.plans.sales_store import STREAM_FOLDER, SalesStore
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, run_together
-from marketledger.sources.inputs import Inputs
+from marketledger.session import checkpoint, materialize, run_together
+from marketledger.sources.inputs import Selection, days_of
+from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.responses import drop_copies, item_pages, order_pages
-from marketledger.sources.schemas import DAY_KEY, INPUT_SCHEMAS, LINEAGE_COLUMNS, VERSION
+from marketledger.sources.schemas import DAY_KEY, LINEAGE_COLUMNS, VERSION
 from marketledger.sources.versioned_tables import BatchLog, KeyedTable
 from marketledger.streaming.runner import run_stream
 
@@ -27,64 +29,70 @@ _STATUS_SCHEMA = f"""{LINEAGE_COLUMNS}, ok boolean, stage string, status string,
 
 
 class DailyRefresh:
-    """The four daily sales tables, refreshed while API responses land.
+    """The four daily sales tables and both latest-sales views, refreshed while responses land.
 
     Nothing tells when a run's last response has arrived: a late page can complete a run, add
     to it or spoil it. So each response is parsed once into a log of pages, and every batch
     rebuilds the runs that it touches from all of their pages. Their rows are replaced as a
-    whole, or withdrawn if the run is no longer sound.
-    """
-
-    def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
-        self._inputs, self._warehouse = inputs, warehouse
-        spark = warehouse.spark
-
-        def path(name: str) -> str:
-            return warehouse.path(f"daily_refresh/{name}")
+    whole, or withdrawn if the run is no longer sound. Read them through ``store``.
 
-        def empty(table: str) -> DataFrame:
-            return spark.createDataFrame([], INPUT_SCHEMAS[table])
+    Spark's state holds each run's registration and the days under which its pages landed. A run
+    may thus be registered before or after its responses, and a batch reads only those days.
+    """
 
-        blank = SalesRuns.decode(empty("sync_runs"), empty("api_responses"))
-        self._order_pages = BatchLog(spark, path("order_pages"), blank.order_pages.schema)
-        self._item_pages = BatchLog(spark, path("item_pages"), blank.item_pages.schema)
-        self.statuses = KeyedTable(spark, path("run_status"), _STATUS_SCHEMA, ["run_id"])
-        self.tables = {
-            name: KeyedTable(spark, path(name), rows.schema, ["run_id"], many_per_key=True)
-            for name, rows in build_tables(blank, inputs.marketplaces).items()
+    def __init__(self, marketplaces: Marketplaces, warehouse: Warehouse) -> None:
+        self._marketplaces, self._warehouse = marketplaces, warehouse
+        spark, folder = warehouse.spark, warehouse.path(STREAM_FOLDER)
+        blank = SalesRuns.blank(spark)
+        schemas = {order_pages: blank.order_pages.schema, item_pages: blank.item_pages.schema}
+        self._logs = {
+            parse: BatchLog(spark, f"{folder}/{parse.__name__}", schema, by_day=True)
+            for parse, schema in schemas.items()
         }
-
-    def run(self, responses: DataFrame, every: str | None = None) -> None:
-        """Consume a stream of responses. A run must be registered before its last one lands."""
-        run_stream(responses, self._warehouse, "daily_refresh", self._refresh, every)
+        self.statuses = KeyedTable(spark, f"{folder}/run_status", _STATUS_SCHEMA, ["run_id"])
+        self.store = SalesStore(warehouse)
+
+    def run(self, sync_runs: DataFrame, responses: DataFrame, every: str | None = None) -> None:
+        """Consume the streams of registered runs and of their responses."""
+        runs = registered_runs(sync_runs, "sales").where("NOT dry")
+        pages = responses.where(F.col("endpoint").isin("orders", "order_items"))
+        touched = (
+            runs.select("run_id", F.struct("*").alias("run"))
+            .unionByName(pages.select("run_id", "snapshot_date"), allowMissingColumns=True)
+            .groupBy("run_id")
+            .agg(F.max("run").alias("run"), F.collect_set("snapshot_date").alias("landing_days"))
+        )
+        changes = touched.unionByName(pages, allowMissingColumns=True)
+        run_stream(changes, self._warehouse, STREAM_FOLDER, self._refresh, every, "update")
+        self.store.refresh_views()
 
     def current_days(self) -> DataFrame:
         """The figures of each day's newest sound run."""
         newest = newest_row(self.statuses.read().where("ok"), DAY_KEY, VERSION)
         return newest.select(*DAY_KEY, "run_id", "orders_count", "units_sold")
 
-    def _refresh(self, responses: DataFrame, batch_id: int) -> None:
-        spark = self._warehouse.spark
-        logs = {self._order_pages: order_pages, self._item_pages: item_pages}
+    def _refresh(self, changes: DataFrame, batch_id: int) -> None:
+        spark, changes = self._warehouse.spark, materialize(changes)
         run_together(
-            spark, [partial(log.commit, parse(responses), batch_id) for log, parse in logs.items()]
+            spark,
+            [partial(log.commit, parse(changes), batch_id) for parse, log in self._logs.items()],
         )
-        touched = DataFrame.union(*[log.written(batch_id).select("run_id") for log in logs])
-        runs = registered_runs(self._inputs.read("sync_runs"), "sales").where("NOT dry")
-        runs = checkpoint(runs.join(touched.distinct(), "run_id", "left_semi"))
-        pages = run_together(spark, [partial(log.search, runs.select("run_id")) for log in logs])
+        touched = changes.where(F.isnotnull("run"))
+        runs = touched.select("run.*")
+        days = Selection(days=days_of(touched.selectExpr("explode(landing_days) AS snapshot_date")))
+        pages = [log.read(runs.select("run_id"), days=days) for log in self._logs.values()]
         sales = SalesRuns(runs, *map(drop_copies, pages)).checkpointed()
 
         statuses = checkpoint(run_status(sales))
-        sound = replace(sales, runs=statuses.where("ok").select(*runs.columns))
-        run_together(
-            spark,
-            [
-                partial(self.tables[name].commit, rows, batch_id, deleted=statuses)
-                for name, rows in build_tables(sound, self._inputs.marketplaces).items()
-            ],
-        )
+        due = self.store.not_appended(statuses.where("ok")).select(*runs.columns)
+        tables = build_tables(replace(sales, runs=due), self._marketplaces)
+        commits = [
+            partial(self.store.streamed[name].commit, rows, batch_id, deleted=statuses)
+            for name, rows in tables.items()
+        ]
+        run_together(spark, commits)
         self.statuses.commit(statuses, batch_id)
+        self.store.refresh_views()
 
 
 def keep_latest_country_sales(

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketledger.operators.stock import POOL_KEY, STOCK_KEY, daily_stock, stock_transitions
+from marketledger.operators.stock import (
+    POOL_KEY,
+    STOCK_KEY,
+    daily_stock,
+    stock_transitions,
+    with_previous_observation,
+)
+from marketledger.operators.versions import newest_row
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint
+from marketledger.session import checkpoint, run_together
+from marketledger.sources.inputs import Selection, days_of
 from marketledger.sources.schemas import VERSION
 from marketledger.sources.versioned_tables import BatchLog, KeyedTable
 from marketledger.streaming.runner import run_stream
 
-_EVENT_KEY = [*STOCK_KEY, "snapshot_date"]
+_DAY_KEY = [*STOCK_KEY, "snapshot_date"]
+_OBSERVATION = [*_DAY_KEY, "qty_available"]
 
 
 def keep_stock_transitions(
@@ -20,22 +32,49 @@ def keep_stock_transitions(
     """Keep ``stock_transitions`` current from a stream of stock entries, and return it.
 
     A newer run replaces a whole pool's day, also for products that it no longer lists, and a
-    late day can change the event after it. So each batch works out the events of the pools
-    that it touches anew, and writes only the differences.
+    late day can change the event after it. A batch therefore works out its pools anew from its
+    earliest day on. It reads no day before that one: every stored observation names the one
+    before it, and a table with one row per product holds the last.
     """
-    entries = stock_history.select(*_EVENT_KEY, *VERSION, "qty_available", "qty_inbound")
-    name = "stock_transitions"
-    log = BatchLog(warehouse.spark, warehouse.path("stock_entries"), entries.schema)
-    schema = stock_transitions(daily_stock(log.read())).schema
-    events = KeyedTable(warehouse.spark, warehouse.path(name), schema, _EVENT_KEY)
+    entries = stock_history.select(*_OBSERVATION, *VERSION, "qty_inbound")
+    spark, name = warehouse.spark, "stock_transitions"
+    log = BatchLog(spark, warehouse.path("stock_entries"), entries.schema, by_day=True)
+    blank = with_previous_observation(daily_stock(log.read(before=0)))
+
+    def table(folder: str, rows: DataFrame, key: list[str]) -> KeyedTable:
+        return KeyedTable(spark, warehouse.path(folder), rows.schema, key, by_day=key == _DAY_KEY)
+
+    observations = table("stock_observations", blank, _DAY_KEY)
+    latest = table("last_stock_observations", blank.select(*_OBSERVATION), STOCK_KEY)
+    events = table(name, stock_transitions(blank), _DAY_KEY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         log.commit(batch, batch_id)
-        pools = log.written(batch_id).select(*POOL_KEY)
-        current = checkpoint(stock_transitions(daily_stock(log.read(among=pools))))
-        stored = events.read(among=pools, before=batch_id)
-        withdrawn = stored.join(current, _EVENT_KEY, "left_anti")
-        events.commit(current.join(stored, current.columns, "left_anti"), batch_id, withdrawn)
+        days, pools = days_of(batch), batch.select(*POOL_KEY)
+        since = Selection(first_day=days[0]) if days else Selection(days=[])
+        old = checkpoint(observations.read(pools, batch_id, since))
+        old_latest = latest.read(pools, batch_id)
+
+        day = F.col("snapshot_date")
+        named = old.select(*STOCK_KEY, "previous_date", "previous_qty")
+        earlier = old_latest.union(named).where(day < F.lit(since.first_day))
+        untouched = old.where(~day.isin(days)).select(*_OBSERVATION)
+        fresh = daily_stock(log.read(pools, days=Selection(days=days))).select(*_OBSERVATION)
+        linked = checkpoint(with_previous_observation(earlier.union(untouched).union(fresh)))
+
+        new = since.apply(linked)
+        changes = [
+            (observations, old, new),
+            (latest, old_latest, newest_row(linked, STOCK_KEY, ["snapshot_date"])),
+            (events, stock_transitions(old), stock_transitions(new)),
+        ]
+        run_together(spark, [partial(_replace, *change, batch_id) for change in changes])
 
     run_stream(entries, warehouse, name, update, every)
     return events.read()
+
+
+def _replace(table: KeyedTable, old: DataFrame, new: DataFrame, version: int) -> None:
+    """Put ``new`` in the place of the stored rows ``old``, writing only the differences."""
+    changed = new.select(*old.columns).subtract(old)
+    table.commit(changed, version, deleted=old.join(new, table.key, "left_anti"))

@@ -68,6 +68,25 @@ def day(offset):
     return DAY + timedelta(days=offset)
 
 
+def on(offset):
+    """The override that puts a row on another day."""
+    return {"snapshot_date": day(offset)}
+
+
+@contextmanager
+def unreadable_days(warehouse, *offsets):
+    """Blank the stored files of some days for a while, so that reading any of them fails."""
+    folder = Path(warehouse.folder)
+    files = [file for offset in offsets for file in folder.glob(f"**/*={day(offset)}/**/*.parquet")]
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in files:
+        file.write_bytes(bytes(len(contents[file])))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def at(hours=12, **more):
     """An instant counted from the UTC midnight that starts ``DAY``."""
     return datetime(DAY.year, DAY.month, DAY.day, tzinfo=UTC) + timedelta(hours=hours, **more)

@@ -11,13 +11,15 @@ from marketledger.operators import paging, run_diagnostics, sales_tables
 from marketledger.operators.replies import verify_replies
 from marketledger.operators.run_status import run_status
 from marketledger.operators.sales_runs import SalesRuns
-from marketledger.plans.daily_sales import ROW_KEYS, run_daily_sales
+from marketledger.plans import validation
+from marketledger.plans.daily_sales import ROW_KEYS, run_daily_sales, write_report
 from marketledger.plans.run_log import RunLog
+from marketledger.plans.validation import ingest_and_validate
 from marketledger.queries.daily_sales import daily_run_replies
 from marketledger.sources import responses
 from marketledger.sources.inputs import Selection
 from marketledger.sources.schemas import INPUT_SCHEMAS
-from marketledger.sources.tables import Table
+from marketledger.sources.tables import Table, requiring
 from tests.builders import (
     DAY,
     MARKETPLACES,
@@ -131,6 +133,13 @@ def test_a_reply_states_the_figures_and_passes_verification(awkward_run, spark,
     assert reply["breakdown"]["UNK"] == {"marketplace_id": "X2", "orders_count": 2, "units_sold": 3}
     assert reply["time_window"]["start_utc"] == "2026-03-09T23:00:00Z"
     assert reply["debug"]["parsed_orders_len"] == 9
+    assert reply["debug"]["list_orders"]["orders_in_batch"] == 5
+    assert reply["debug"]["list_orders_by_country"] is None
+    assert reply["debug"]["order_items_sample"]["items_len"] == 2
+    statuses = [tuple(entry.values()) for entry in reply["debug"]["parsed_status_breakdown"]]
+    assert statuses[:2] + statuses[-1:] == [("CANCELLED", 1), ("Canceled", 1), ("UNKNOWN", 1)]
+    places = [tuple(entry.values()) for entry in reply["debug"]["agg_pre"]["by_marketplace_id"]]
+    assert places == [("M-DE", 4), ("M-FR", 3), ("X1", 1), ("X2", 1)]
     assert reply["debug"]["order_items_by_country"]["IT"]["http_status"] is None
 
 
@@ -211,8 +220,6 @@ def test_caps_cut_orders_but_raw_totals_cover_the_last_page(inputs):
         ("orders", 2, 4, "5000-0", 8, 0),
         ("pages", 1, 3, "1-2", 4, 0),
     ]
-    kept = paging.apply_caps(sales).occurrences.groupBy("run_id").count()
-    assert dict(rows(kept)) == {"ended": 6, "none": 9, "orders": 4, "pages": 3}
 
 
 def test_too_many_runs_to_broadcast_give_the_same_result(awkward_run, inputs):
@@ -222,6 +229,10 @@ def test_too_many_runs_to_broadcast_give_the_same_result(awkward_run, inputs):
     with mock.patch.object(responses, "MAX_BROADCAST_RUNS", 0):
         unfiltered = run_diagnostics.debug_annotated_orders(*tables)
 
+    kept = SalesRuns.decode(tables[0].where("debug_items"), tables[1]).checkpointed()
+    assert set(rows(kept.order_pages, "run_id") + rows(kept.item_pages, "run_id")) == {("r",)}
+    samples = rows(unfiltered, "page_no", "order_pos", "sample_keys")
+    assert [keys for *_, keys in samples] == [["OrderItems"], *[None] * 8]
     assert_same(unfiltered, run_diagnostics.debug_annotated_orders(*tables))
 
 
@@ -260,15 +271,43 @@ def test_only_selected_complete_runs_are_stored_and_failed_ones_can_recover(inpu
     assert rows(warehouse.table("orders_raw").read(), "run_id") == [("late",), ("sound",)]
 
 
-def test_a_dry_execution_writes_nothing(inputs, warehouse):
-    add_plain_runs(inputs, run("whole"), run("capped", max_orders=0))
+def test_a_dry_execution_writes_nothing_and_caps_only_flag_a_run(inputs, warehouse):
+    caps = {"at": {"max_orders": 1, "max_pages": 1}, "orders": {"max_orders": 0}}
+    caps["pages"] = {"max_pages": 0}
+    add_plain_runs(inputs, *[run(name, **cap) for name, cap in caps.items()])
 
-    report = run_daily_sales(inputs, warehouse, dry=True, respect_caps=True)
+    report = run_daily_sales(inputs, warehouse, dry=True)
 
-    assert rows(report, "run_id", "dry", "units_sold") == [("capped", True, 0), ("whole", True, 2)]
+    assert rows(report, "run_id", "dry", "units_sold", "exceeds_caps") == [
+        ("at", True, 2, False),
+        ("orders", True, 2, True),
+        ("pages", True, 2, True),
+    ]
     assert not Path(warehouse.folder).exists()
 
 
+def test_a_body_that_is_too_deep_to_parse_is_not_taken_for_broken(inputs):
+    def nested(depth):
+        return '{"payload":' * (depth - 1) + '{"Orders":null,"note":"[[[\\"{"' + "}" * depth
+
+    inputs.add("sync_runs", *map(run, ["deep", "deep items", "deepest", "torn"]))
+    inputs.add(
+        "api_responses",
+        response("deep", "orders", "EU", nested(1000)),
+        response("deepest", "orders", "EU", nested(999)),
+        response("torn", "orders", "EU", nested(999)[:-1]),
+        listing("deep items", order("A")),
+        response("deep items", "order_items", "A", nested(1000)),
+    )
+
+    assert rows(run_status(SalesRuns.read(inputs)), "run_id", "error") == [
+        ("deep", "an orders page is nested too deeply to parse"),
+        ("deep items", "the item response is nested too deeply to parse (order A)"),
+        ("deepest", None),
+        ("torn", "an orders page is not a JSON object"),
+    ]
+
+
 def test_a_refused_country_row_fails_its_run_while_other_tables_drop_columns(inputs, warehouse):
     add_plain_runs(inputs, run("small"))
     inputs.add("sync_runs", run("large"))
@@ -288,3 +327,58 @@ def test_a_refused_country_row_fails_its_run_while_other_tables_drop_columns(inp
     for name in ROW_KEYS:
         assert set(rows(warehouse.table(name).read(), "run_id")) == {("small",)}
     assert warehouse.table("rejected_sales_rows").read().count() == 2
+
+
+def test_the_write_report_counts_what_each_table_took_and_refused(inputs, warehouse):
+    inputs.add("sync_runs", run("fits", filter_mode=""), run("refused"), run("dry", dry=True))
+    for name in ("fits", "refused", "dry"):
+        lines = items(name, "A", item("P1"), item(""), item(None))
+        inputs.add("api_responses", listing(name, order("A")), lines)
+    built = sales_tables.build_tables(SalesRuns.read(inputs), MARKETPLACES)
+    schemas = {
+        "order_items_raw": requiring(built["order_items_raw"].drop("country").schema, "asin"),
+        "orders_daily_agg": requiring(built["orders_daily_agg"].schema, "filter_mode"),
+    }
+    declared = {name: warehouse.table(name).ensure(schema) for name, schema in schemas.items()}
+
+    report = run_daily_sales(inputs, warehouse)
+
+    assert rows(report, "stage") == [("bq_insert",), ("complete",), ("complete",)]
+    assert rows(write_report(warehouse)) == [
+        ("fits", "order_items_raw", 3, 2, 1, ["country"], False, "200"),
+        ("fits", "orders_daily_agg", 4, 4, 0, [], False, "200"),
+        ("fits", "orders_raw", 1, 1, 0, [], False, "200"),
+        ("fits", "sales_asin_daily", 1, 1, 0, [], False, "200"),
+        ("refused", "order_items_raw", 3, 0, 1, ["country"], False, "BQ_INSERT_FAILED"),
+        ("refused", "orders_daily_agg", 4, 0, 4, [], True, "BQ_INSERT_FAILED"),
+        ("refused", "orders_raw", 1, 0, 0, [], False, "BQ_INSERT_FAILED"),
+        ("refused", "sales_asin_daily", 1, 0, 0, [], False, "BQ_INSERT_FAILED"),
+    ]
+    assert [warehouse.table(name).read().count() for name in sorted(built)] == [2, 4, 1, 1]
+    assert {name: warehouse.table(name).schema() for name in schemas} == declared
+
+
+def test_a_run_that_fails_differently_is_logged_again(inputs, warehouse):
+    inputs.add("sync_runs", run("r"))
+    for page, status in [(2, 429), (1, 403)]:
+        inputs.add("api_responses", response("r", "orders", "EU", "", page, status))
+        run_daily_sales(inputs, warehouse)
+
+    assert rows(warehouse.table("sales_run_log").read(), "status") == [("403",), ("429",)]
+
+
+def test_ingestion_parses_only_changed_runs_and_accepts_only_what_is_stored(inputs, warehouse):
+    add_plain_runs(inputs, run("grows"), run("same", seller_id=2), run("dry", dry=True))
+    assert rows(ingest_and_validate(inputs, warehouse), "accepted") == [(True,)] * 3
+    late = listing("grows", order("B"), page_no=2), items("grows", "B", item("P1", 5))
+    inputs.add("api_responses", *late, listing("same", order("A")))
+
+    with mock.patch.object(validation, "with_reply", wraps=validation.with_reply) as reply:
+        report = ingest_and_validate(inputs, warehouse)
+
+    assert rows(report, "run_id", "units_sold", "stored_units_sold", "stale", "accepted") == [
+        ("dry", 2, 0, False, True),
+        ("grows", 7, 2, True, False),
+        ("same", 2, 2, False, True),
+    ]
+    assert set(rows(reply.call_args.args[2], "run_id")) == {("grows",)}

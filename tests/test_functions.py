@@ -17,6 +17,7 @@ from marketledger.functions.scopes import api_region, fba_pools
 from marketledger.functions.text import WHITE_SPACE
 from marketledger.sources.inputs import Inputs
 from marketledger.sources.marketplaces import MAX_MARKETPLACES, Marketplace, Marketplaces
+from marketledger.sources.responses import raw_records
 from tests.builders import MARKETPLACES
 from tests.results import evaluate, frame_of
 
@@ -165,20 +166,19 @@ def test_json_types(spark):
     check(spark, json_values.json_type(F.parse_json("x")), cases | others)
 
 
-def test_stored_records_keep_their_key_order_and_decimal_points(spark):
-    body = '{"payload": [], "List": [{"z": 2.0, "a": null}, {}]}'
-    bodies = ['{"List": 1, "payload":' * depth + body + "}" * depth for depth in range(5)]
+def test_stored_records_keep_long_numbers_exactly(spark):
+    record = '{"a":null,"n":123456789012345678901234567890,"z":12345678901234567.89}'
+    body = f'{{"payload": [], "Orders": [{record}, {{}}]}}'
+    bodies = ['{"Orders": 1, "payload":' * depth + body + "}" * depth for depth in range(5)]
     unwrapped = json_values.with_payload(frame_of(spark, bodies), "x")
 
-    texts = evaluate(unwrapped, json_values.element_texts("x", F.col("wrap_depth"), "List"))
-
-    assert texts == [['{"z":2.0,"a":null}', "{}"]] * len(bodies)
+    assert evaluate(unwrapped, raw_records("orders")) == [[record, "{}"]] * len(bodies)
 
 
 def test_added_members_replace_old_ones_and_keep_the_rest(spark):
+    kept = '"deep":{"n":[12345678901234567.89,null]},"gone":null'
     added = json_values.with_members("x", {"n": F.lit(2), "ok": F.lit(True)})
-    (text,) = evaluate(frame_of(spark, ['{"n":"old","gone":null,"deep":{"a":[1,null]}}']), added)
-    assert json.loads(text) == {"n": 2, "ok": True, "gone": None, "deep": {"a": [1, None]}}
+    check(spark, added, {f'{{"n":"old",{kept}}}': f'{{{kept},"n":2,"ok":true}}'})
 
 
 def test_error_messages_take_the_most_telling_part(spark):

@@ -3,11 +3,20 @@
 from marketledger.operators import history, quality
 from marketledger.plans.current_state import current_asin_table, merge_asin_runs
 from marketledger.plans.item_maintenance import Migration, compact_items, migrate, repair_items
-from marketledger.plans.validation import SalesHistory, validate_history
+from marketledger.plans.validation import SalesHistory, judge_days, validate_history
 from marketledger.plans.views import create_country_view, create_total_view
 from marketledger.sources.inputs import Selection
 from marketledger.sources.tables import Table
-from tests.builders import DAY, asin_row, country_row, day, item_row, stopped_at
+from tests.builders import (
+    DAY,
+    asin_row,
+    country_row,
+    day,
+    item_row,
+    on,
+    stopped_at,
+    unreadable_days,
+)
 from tests.results import assert_same, rows
 
 
@@ -93,6 +102,22 @@ def test_a_second_migration_changes_nothing(inputs, warehouse):
     assert warehouse.table("sales_asin_daily").read().count() == 1
 
 
+def test_a_day_is_unsound_if_items_were_written_twice_but_not_for_two_lines(inputs):
+    agg = [country_row("a", 1, name, **on(n)) for name in ("DE", "EU") for n in range(3)]
+    inputs.add("daily_agg_history", *agg)
+    inputs.add("asin_daily_history")
+    inputs.add(
+        "order_items_history",
+        *[item_row("a", 1, **on(n)) for n in (0, 1, 1, 2)],
+        item_row("a", 1, raw_json_str="{}"),
+        item_row("tied", 1, raw_json_str="{}", **on(2)),
+    )
+
+    days = judge_days(SalesHistory.of_inputs(inputs))
+
+    assert rows(days, "snapshot_date", "sound") == [(DAY, True), (day(1), False), (day(2), False)]
+
+
 def test_a_repair_fills_old_rows_and_keeps_all_others(inputs, warehouse):
     old = {"marketplace_id": None, "country": "stale", "seller_sku": "stale"}
     lines = inputs.add(
@@ -103,6 +128,7 @@ def test_a_repair_fills_old_rows_and_keeps_all_others(inputs, warehouse):
         item_row("c", 3, marketplace_id="M-FR", country="FR"),
         item_row("d", 4, country=None),
     )
+    repair_items(lines.where("run_id = 'a'"), warehouse)
 
     recovered = repair_items(lines, warehouse)
 
@@ -111,7 +137,7 @@ def test_a_repair_fills_old_rows_and_keeps_all_others(inputs, warehouse):
         ("B", None, None, None, None),
     ]
     expected = recovered.union(lines.where("marketplace_id IS NOT NULL"))
-    assert_same(warehouse.table("order_items_repaired").read(), expected)
+    assert_same(warehouse.published("order_items_repaired", "items").read(), expected)
 
 
 def test_a_restarted_compaction_loses_and_repeats_no_row(inputs, warehouse):
@@ -120,13 +146,16 @@ def test_a_restarted_compaction_loses_and_repeats_no_row(inputs, warehouse):
         *[item_row("a", 1), item_row("b", 2), item_row("c", 2), item_row("c", 2)],
         item_row("d", 1, snapshot_date=day(1)),
     )
+    compact_items(lines.where("run_id = 'a'"), warehouse)
     with stopped_at(Table, "_write", lambda table, _: table.path.endswith("archive")):
         compact_items(lines, warehouse)
+    assert warehouse.published("order_items_compacted", "current").read().count() == 1
 
     report = compact_items(lines, warehouse)
 
     assert [row[2:] for row in rows(report)] == [(DAY, "c", 2, 2, 2), (day(1), "d", 1, 0, 0)]
-    kept, archive = (warehouse.table(f"order_items_{part}") for part in ("current", "archive"))
+    parts = ("current", "archive")
+    kept, archive = (warehouse.published("order_items_compacted", part) for part in parts)
     assert_same(kept.read().union(archive.read()), lines)
 
 
@@ -139,7 +168,8 @@ def test_a_newer_run_replaces_its_day_and_nothing_else(inputs, warehouse):
     )
     merge_asin_runs(stored.where("run_id != 'b'"), warehouse)
 
-    changes = merge_asin_runs(stored.where("run_id = 'b'"), warehouse)
+    with unreadable_days(warehouse, 1):
+        changes = merge_asin_runs(stored.where("run_id = 'b'"), warehouse).toArrow()
 
     assert rows(changes, "asin", "action", "units_sold", "old_units_sold") == [
         ("changed", "update", 5, 1),

@@ -57,6 +57,17 @@ def test_the_test_week_never_reaches_the_forecast(spark, inputs):
     assert [row[6] for row in after] == [row[6] for row in before]
 
 
+def test_sales_of_any_age_change_what_the_forecast_learns(spark, inputs):
+    dice = random.Random(5)
+    history = [asin_row("a", 1, units=dice.randint(0, 9), snapshot_date=day(n)) for n in range(120)]
+    inputs.add("asin_daily_history", *history)
+    before = rows(models.next_week_demand(spark, inputs.folder))
+
+    inputs.add("asin_daily_history", asin_row("b", 2, units=99, snapshot_date=day(10)))
+
+    assert rows(models.next_week_demand(spark, inputs.folder)) != before
+
+
 def test_without_earlier_weeks_the_forecast_is_the_mean_so_far(spark, inputs):
     sales = [asin_row("a", 1, units=3), asin_row("b", 1, units=5, snapshot_date=day(1))]
     inputs.add("asin_daily_history", *sales)

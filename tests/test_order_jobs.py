@@ -8,11 +8,12 @@ import pytest
 from marketledger.plans import backfill
 from marketledger.plans.current_state import current_orders_table, merge_order_delivery
 from marketledger.plans.order_facts import load_order_facts
+from marketledger.plans.restatement import restate_changed_days, restated_days
 from marketledger.sources.inputs import Selection
 from marketledger.sources.tables import Table
-from marketledger.sources.versioned_tables import KeyedTable
+from marketledger.sources.versioned_tables import BatchLog
 from tests.builders import DAY, at, day, line, mark, sighting, stopped_at
-from tests.results import rows
+from tests.results import assert_same, rows
 
 
 def price(amount, currency="EUR"):
@@ -93,6 +94,52 @@ def test_a_country_backfill_dates_each_order_in_both_ways(inputs, warehouse):
     ]
 
 
+@pytest.mark.parametrize("fill", [backfill.backfill_asin_sales, backfill.backfill_country_sales])
+def test_a_selected_range_equals_that_slice_of_a_full_backfill(inputs, warehouse, fill):
+    hours = range(-30, 60, 5)
+    places = {"EU": "M-DE", "NA": "M-US"}
+    feed = [
+        sighting(f"{scope}{n}", scope=scope, marketplace_id=place, created_at=at(n))
+        for scope, place in places.items()
+        for n in hours
+    ]
+    feed += [sighting("moves"), sighting("moves", created_at=at(500), updated_at=at(500))]
+    feed += [sighting("old", created_at=at(-500))]
+    inputs.add("order_feed", *feed)
+    inputs.add("order_lines", *[line(row["amazon_order_id"], "P1") for row in feed])
+    selection, stamps = Selection(days=[DAY]), ["run_id", "ingested_at"]
+
+    part, whole = fill(inputs, warehouse, "part", selection), fill(inputs, warehouse, "whole")
+
+    assert_same(part.drop(*stamps), selection.apply(whole).drop(*stamps))
+
+
+def test_only_changed_days_are_restated_and_only_once(inputs, warehouse):
+    late, elsewhere = {"received_at": at(100)}, {"created_at": at(-100)}
+    inputs.add(
+        "order_feed",
+        *[sighting("A"), sighting("bare"), sighting("same", **elsewhere)],
+        sighting("A", created_at=at(36), updated_at=at(40), **late),
+        sighting("bare", "Canceled", updated_at=at(40), **late),
+        sighting("same", "Pending", **elsewhere, **late),
+    )
+    inputs.add("order_lines", *[line("A", "P1", 2)] * 2, line("A", "P1", 3, received_at=at(200)))
+    restate_changed_days(inputs, warehouse, at(100))
+    with stopped_at(BatchLog, "commit"):
+        restate_changed_days(inputs, warehouse, at(101))
+
+    for cutoff in (None, None, at(101)):
+        restate_changed_days(inputs, warehouse, cutoff)
+
+    assert [(row[0], *row[3:]) for row in rows(restated_days(warehouse).read())] == [
+        (1, day(-5), 1, 0, 1, 0),
+        (1, DAY, 2, 2, 2, 2),
+        (2, DAY, 0, 0, -2, -2),
+        (2, day(1), 1, 2, 1, 2),
+        (3, day(1), 1, 5, 0, 3),
+    ]
+
+
 def test_findings_name_every_issue_of_an_order_or_line(inputs, warehouse):
     inputs.add("order_feed", sighting("A", marketplace_id="M-UK"), sighting("B", marketplace_id=""))
     inputs.add("order_lines", *[line("B", "", None, quantity_cancelled=1, seller_id=2)] * 2)
@@ -122,14 +169,14 @@ def test_a_late_old_state_never_overwrites_a_newer_one(inputs, warehouse):
     )
     table = current_orders_table(warehouse)
     merge_order_delivery(feed.where("seq = 1"), warehouse)
-    with stopped_at(KeyedTable, "_write"):
+    with stopped_at(BatchLog, "_write"):
         merge_order_delivery(feed.where("seq > 1"), warehouse)
     assert rows(table.read(), "amazon_order_id", "first_received_at") == [("A", at(16))]
 
-    merge_order_delivery(feed.where("seq > 1"), warehouse)
-    merge_order_delivery(feed, warehouse)
+    with mock.patch.object(BatchLog, "_scan", side_effect=AssertionError("read stored rows")):
+        merge_order_delivery(feed.where("seq > 1"), warehouse)
+        merge_order_delivery(feed, warehouse)
 
     current = rows(table.read(), "amazon_order_id", "order_status", "first_received_at")
     assert current == [("A", None, at(14)), ("B", "Shipped", at())]
-    assert table.written(table.next_version() - 1).isEmpty()
     assert rows(warehouse.table("keyless_order_rows").read(), "seq") == [(4,)]

@@ -1,19 +1,18 @@
 """Properties of the physical plans that the jobs need at scale."""
 
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketledger.operators import calls, sales_tables
-from marketledger.operators.order_feed import current_orders, lines_of, status_periods
+from marketledger.operators.order_feed import current_orders, lines_of, orders_near, status_periods
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import newest_batch
+from marketledger.queries.stock import days_of_cover
 from marketledger.session import apply_defaults
 from marketledger.sources.inputs import Inputs, Selection
-from marketledger.sources.responses import item_pages
 from tests.builders import DAY, MARKETPLACES, asin_row, at, day, sighting
 
 
@@ -77,17 +76,33 @@ def test_each_body_is_parsed_once_and_raw_json_only_where_it_is_stored(spark, da
 
     for name, rows in tables.items():
         plan = plan_of(rows)
-        assert plan.count("parseJson") == 2
+        assert plan.count("parseJson") == 2 and "from_json" not in plan
         assert "EqualTo(endpoint,orders)" in plan and "EqualTo(endpoint,order_items)" in plan
         assert ("raw_records" in plan) == name.endswith("_raw")
 
 
-def test_a_lone_small_file_is_filtered_and_then_parsed_on_several_cores(spark, data_dir, plan_of):
-    responses = Inputs(spark, Path(data_dir).with_name("sf0.1")).read("api_responses")
+def test_aggregates_over_stored_pages_read_no_raw_json(cluster_like, data_dir, plan_of):
+    inputs = Inputs(cluster_like, data_dir)
+    tables = sales_tables.build_tables(SalesRuns.read(inputs).checkpointed(), inputs.marketplaces)
+
+    for name, rows in tables.items():
+        assert ("raw_records" in plan_of(rows)) == name.endswith("_raw")
+
+
+def test_selected_days_reach_the_scan_for_candidate_orders(cluster_like, data_dir, plan_of):
+    inputs = Inputs(cluster_like, data_dir)
+    selection = Selection(scopes=["EU"], days=[DAY])
+
+    for rows in orders_near(inputs.read("order_feed"), inputs.read("order_lines"), selection):
+        for pushed in ("GreaterThanOrEqual(created_at", "LessThan(created_at", "EqualTo(scope,EU)"):
+            assert pushed in plan_of(rows)
+
 
-    plan = plan_of(item_pages(responses))
+def test_the_planning_days_reach_the_scan_of_sales(cluster_like, data_dir, plan_of):
+    plan = plan_of(days_of_cover(cluster_like, data_dir))
 
-    assert re.search(r"(?s)parseJson.*RoundRobinPartitioning.*EqualTo\(endpoint,", plan)
+    scans = [line for line in plan.splitlines() if "asin_daily_history" in line]
+    assert scans and all("In(snapshot_date" in scan for scan in scans)
 
 
 def test_marketplace_lookups_do_not_prevent_reusing_a_shuffle(cluster_like, data_dir, plan_of):

@@ -10,6 +10,16 @@ from tests.results import assert_same, rows, run_sql
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
+@pytest.fixture
+def explained_steps(spark, monkeypatch):
+    """Print the plan of everything that is written or checkpointed, where jobs do their work."""
+    frame = type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    monkeypatch.setattr(frame, "write", property(lambda step: step.explain() or write(step)))
+    monkeypatch.setattr(frame, "checkpoint", lambda step: step.explain() or checkpoint(step))
+
+
+@pytest.mark.usefixtures("explained_steps")
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql_without_python_or_cross_joins(spark, data_dir, name, capsys):
     result = STATED[name](spark, data_dir)
@@ -55,5 +65,7 @@ def test_ingestion_verifies_the_complete_runs_and_validates_their_days(spark, da
         assert run["ok"] or not run["accepted"]
         if run["ok"] and not run["dry"]:
             assert run["total_view_result"] == ("PASS" if run["scope"] == "EU" else "FAIL")
-            assert run["accepted"] == (run["duplicates_result"] == "PASS")
+            assert run["units_sold"] == run["stored_units_sold"]
+            is_repeated = run["duplicates_result"] == "FAIL" or run["repeated_item_keys"] > 0
+            assert run["accepted"] != is_repeated
             assert "order_items_raw.item_pos" in run["dropped_columns"]

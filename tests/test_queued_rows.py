@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from marketledger.operators.admission import admit_rows, screen_queue
 from marketledger.plans.queued_rows import append_strictly, append_tolerantly
 from marketledger.sources.schemas import INPUT_SCHEMAS
-from tests.builders import asin_row, at, country_row
+from marketledger.sources.versioned_tables import BatchLog
+from tests.builders import asin_row, at, country_row, stopped_at
 from tests.results import rows
 
 LINEAGE = {
@@ -66,6 +67,19 @@ def test_a_tolerant_append_drops_fields_and_can_be_repeated(inputs, warehouse):
     assert rejects == [(1, "units_sold is not a valid bigint")]
 
 
+def test_equal_queue_rows_are_each_appended_once_even_after_a_stop(inputs, warehouse):
+    table = warehouse.copy_in("target", inputs.add("asin_daily_history"))
+    queue = queue_of(inputs, {}, {}, {})
+    append_tolerantly(queue.where("row_id < 1"), warehouse, "target")
+    with stopped_at(BatchLog, "written", lambda _, version: version == 1):
+        append_tolerantly(queue.where("row_id = 1"), warehouse, "target")
+
+    report = append_tolerantly(queue.where("row_id > 0"), warehouse, "target")
+
+    assert rows(report, "inserted") == [(2,)]
+    assert table.read().count() == 3
+
+
 def test_a_strict_append_refuses_unknown_fields_and_notices_a_lost_total(inputs, warehouse):
     table = warehouse.copy_in("target", inputs.add("daily_agg_history", country_row("old", 1)))
     total = {"country_code": "EU", "marketplace_id": "__ALL__", "note": None}

@@ -1,7 +1,12 @@
 """Streams across restarts, late rows and stops in the middle of a batch."""
 
+import random
+
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.sales_tables import build_tables
+from marketledger.operators.stock import daily_stock, stock_transitions, with_previous_observation
+from marketledger.plans.validation import SalesHistory, judge_days
+from marketledger.plans.views import COUNTRY_VIEW, TOTAL_VIEW
 from marketledger.sources.landing import sound_responses, stream_lines, to_lines, write_lines
 from marketledger.sources.tables import Table
 from marketledger.sources.versioned_tables import KeyedTable
@@ -18,12 +23,14 @@ from tests.builders import (
     line,
     listing,
     mark,
+    on,
     order,
     response,
     run,
     sighting,
     stock_row,
     stopped_at,
+    unreadable_days,
 )
 from tests.results import assert_same, rows
 
@@ -55,8 +62,8 @@ def test_late_pages_extend_or_withdraw_a_stored_run(spark, inputs, warehouse, tm
     )
 
     def refresh():
-        job = sales.DailyRefresh(inputs, warehouse)
-        job.run(sound_responses(stream_lines(spark, landing)))
+        job = sales.DailyRefresh(MARKETPLACES, warehouse)
+        job.run(follow(inputs, "sync_runs"), sound_responses(stream_lines(spark, landing)))
         return job
 
     write_lines(to_lines(landed.where("page_no = 1")), landing)
@@ -70,7 +77,35 @@ def test_late_pages_extend_or_withdraw_a_stored_run(spark, inputs, warehouse, tm
     assert rows(job.current_days()) == [(1, "EU", DAY, "grows", 2, 7)]
     sound = SalesRuns.decode(inputs.read("sync_runs").where("run_id = 'grows'"), landed)
     for name, expected in build_tables(sound, MARKETPLACES).items():
-        assert_same(job.tables[name].read(), expected)
+        assert_same(job.store.read(name), expected)
+
+
+def test_a_rerun_that_is_registered_late_wins_in_both_views(spark, inputs, warehouse):
+    history = [country_row("stored", 1, name, **on(n)) for name in ("DE", "EU") for n in (0, -9)]
+    warehouse.copy_in("orders_daily_agg", inputs.add("daily_agg_history", *history))
+    inputs.add("sync_runs", run("stored"), run("other day", **on(-5)))
+    for name, folder in {"stored": on(0), "rerun": on(1), "other day": on(-5)}.items():
+        landed = listing(name, order("A"), **folder), items(name, "A", item("P1", 7), **folder)
+        inputs.add("api_responses", *landed)
+
+    def refresh():
+        job = sales.DailyRefresh(MARKETPLACES, warehouse)
+        job.run(follow(inputs, "sync_runs"), follow(inputs, "api_responses"))
+
+    def shown(view):
+        current = spark.table(view).where("country IN ('DE', 'EU')")
+        return [row[1:] for row in rows(current, "snapshot_date", "run_id", "units_sold")]
+
+    refresh()
+    assert shown(COUNTRY_VIEW) == [("stored", 1), ("other day", 7), ("stored", 1)]
+    inputs.add("sync_runs", run("rerun"))
+    with unreadable_days(warehouse, -9, -5):
+        refresh()
+
+    for view in (COUNTRY_VIEW, TOTAL_VIEW):
+        assert shown(view) == [("stored", 1), ("other day", 7), ("rerun", 7)]
+    days = judge_days(SalesHistory.of_warehouse(warehouse))
+    assert rows(days, "items_row_count", "sound") == [(None, True), (1, True), (1, True)]
 
 
 def test_an_older_version_counts_but_does_not_overwrite(inputs, warehouse):
@@ -162,15 +197,6 @@ def test_a_response_counts_once_in_each_of_its_four_windows(inputs, warehouse):
     assert windows[:4] == [(start, "EU", "fba", 4, 3, 1, 1, 0.75) for start in starts]
 
 
-def test_a_horizon_ignores_responses_behind_it(inputs, warehouse):
-    for page, hours in enumerate([900, 901, 12], start=1):
-        inputs.add("api_responses", response("r", "fba", "DE", "", page, landed_at=at(hours)))
-        responses = follow(inputs, "api_responses")
-        rates = api_health.keep_error_rates(responses, warehouse, horizon="1 day")
-
-    assert min(rows(rates, "window_start")) == (at(900, minutes=-45),)
-
-
 def test_a_newer_run_replaces_the_events_of_its_day(inputs, warehouse):
     def events():
         table = stock.keep_stock_transitions(follow(inputs, "stock_history"), warehouse)
@@ -184,3 +210,53 @@ def test_a_newer_run_replaces_the_events_of_its_day(inputs, warehouse):
         events()
 
     assert events() == [(day(3), "sold_out", day(2), 0, 4)]
+
+
+def test_stock_events_do_not_depend_on_how_entries_are_batched(inputs, warehouse):
+    dice = random.Random(11)
+    entries = [
+        stock_row(run_id, offset, dice.choice([0, 0, 3]), f"P{product}")
+        for offset in range(10)
+        for run_id in "ab"
+        for product in dice.sample(range(12), 5)
+    ]
+    # Mostly in order of days, so that later batches begin in the middle of the history.
+    entries.sort(key=lambda e: e["snapshot_date"].day + 2 * (e["run_id"] == "b") + dice.random())
+    for start in range(0, len(entries), 25):
+        history = inputs.add("stock_history", *entries[start : start + 25])
+
+    events = stock.keep_stock_transitions(follow(inputs, "stock_history", 1), warehouse)
+
+    assert_same(events, stock_transitions(with_previous_observation(daily_stock(history))))
+
+
+def test_one_more_day_reads_no_earlier_day(inputs, warehouse):
+    def deliver(*offsets):
+        for n in offsets:
+            arrival = {"received_at": at(12 + 24 * n)}
+            inputs.add("order_feed", sighting(f"O{n}", created_at=at(12 + 24 * n), **arrival))
+            inputs.add("order_lines", line(f"O{n}", "P1", **arrival))
+            inputs.add("stock_history", stock_row("r", n, 4 - n))
+        feed, lines = follow(inputs, "order_feed"), follow(inputs, "order_lines")
+        return (
+            orders.keep_live_order_counts(feed, MARKETPLACES, warehouse),
+            orders.match_orders_with_lines(feed, lines, warehouse),
+            stock.keep_stock_transitions(follow(inputs, "stock_history"), warehouse),
+        )
+
+    deliver(0, 1, 2, 3)
+    with unreadable_days(warehouse, 0, 1, 2, 3):
+        counts, matches, events = deliver(4)
+
+    assert rows(counts, "snapshot_date", "orders_count") == [(day(n), 1) for n in range(5)]
+    assert rows(matches, "timely_lines") == [(1,)] * 5
+    assert rows(events) == [(1, "DE", "P1", day(4), "sold_out", day(3), 0, 1)]
+
+
+def test_an_order_that_moves_to_another_day_and_back_counts_once(inputs, warehouse):
+    for change, created in enumerate([12, 60, 12, 84]):
+        inputs.add("order_feed", sighting("A", created_at=at(created), updated_at=at(change)))
+
+    counts = orders.keep_live_order_counts(follow(inputs, "order_feed", 1), MARKETPLACES, warehouse)
+
+    assert rows(counts, "snapshot_date", "orders_count") == [(day(3), 1)]

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from marketledger.session import apply_defaults, shared_folder
+from marketledger.sources.inputs import Selection
 from marketledger.sources.tables import BY_DAY_AND_SCOPE, Table
 from marketledger.sources.versioned_tables import BatchLog, KeyedTable
-from tests.builders import asin_row, day
+from tests.builders import asin_row, day, on
 from tests.results import assert_same, rows
 
 PAIR = "k string, v bigint"
@@ -92,7 +93,7 @@ def test_a_log_counts_a_repeated_version_once_and_a_torn_one_never(spark, pairs,
 
     for version in (0, 1, 1):
         log.commit(pairs(("a", 1)), version)
-    leave_file(tmp_path / "t/changes-0000000002-torn/part-0.parquet", k=["z"], v=[9])
+    leave_file(tmp_path / "t/versions-00000002-00000002-torn/part-0.parquet", k=["z"], v=[9])
 
     assert rows(log.read()) == [("a", 1), ("a", 1)]
     assert log.next_version() == 2
@@ -111,7 +112,7 @@ def test_keys_stay_replaced_and_deleted_when_folders_are_combined(spark, pairs,
     assert rows(table.read()) == [("a", 2), ("b", 4), ("d", 6)]
     assert rows(table.read(before=3)) == [("a", 2), ("c", 1), ("d", 3)]
     wanted = pairs(("b", 0), ("c", 0)).select("k")
-    assert rows(table.read(among=wanted)) == rows(table.search(wanted)) == [("b", 4)]
+    assert rows(table.read(among=wanted)) == [("b", 4)]
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     superseded = {Path(folder).name for folder in table.superseded_folders()}
     assert (len(in_use), len(superseded), in_use & superseded) == (2, 5, set())
@@ -125,6 +126,19 @@ def test_a_group_of_rows_is_replaced_as_a_whole(spark, pairs, tmp_path):
     assert rows(table.read()) == [("a", 3), ("c", 1), ("c", 1)]
 
 
+def test_a_read_of_some_days_opens_only_their_files(spark, inputs, tmp_path):
+    written = inputs.add("asin_daily_history", *[asin_row("r", 1, **on(n)) for n in range(3)])
+    log = BatchLog(spark, tmp_path / "t", written.schema, fan_in=2, by_day=True)
+    for _ in range(3):
+        log.commit(written)
+
+    selected = log.read(days=Selection(days=[day(0), day(1)], first_day=day(1)))
+
+    assert rows(selected, "snapshot_date") == [(day(1),)] * 3
+    assert [Path(file).parent.name for file in selected.inputFiles()] == [f"day={day(1)}"] * 2
+    assert log.read().count() == 9
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": None})
     cluster.sparkContext.getCheckpointDir.return_value = None
