@@ -101,9 +101,9 @@ def test_similarity_is_that_of_the_best_item_sized_window(spark):
 
 def test_odd_rows_and_items(spark):
     item = f"Straße, {prose(1, 20)}."
-    items = benchmark(spark, [(8, item), (7, item), (7, item), (1, None), (2, ""), (3, "too short")])
-    leaking = [(None, item), (1, item.upper()), (1, item.upper()), (2, f"{prose(2, 60_000)} {item}")]
-    clean = [(1, "too short"), (3, None), (4, ""), (None, prose(3))]
+    items = benchmark(spark, [(8, item), (7, item), (7, item), (1, None), (2, ""), (3, "a b c")])
+    leaking = [(None, item), *[(1, item.upper())] * 2, (2, f"{prose(2, 60_000)} {item}")]
+    clean = [(1, "a b c"), (3, None), (4, ""), (None, prose(3))]
     docs = documents(spark, leaking + clean)
 
     found = benchmark_overlap(docs, items).where("contaminated")

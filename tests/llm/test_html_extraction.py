@@ -23,9 +23,11 @@ LAYOUTS = {
         <section id="comments"><article><p>{long}</p></article></section></main>
         <aside>{long}</aside><form><p>{other}</p></form><footer>{other}</footer>""",
     "unnamed": """<div><a>{other}</a></div><div><p>{notice}</p></div>
-        <div><div><h1>{title}</h1>{body}<p>Read us daily.</p></div><div><p>{other}</p></div></div>""",
+        <div><div><h1>{title}</h1>{body}<p>Read us daily.</p></div>
+        <div><p>{other}</p></div></div>""",
     "title apart": """<div class="page has-sidebar"><div class="x1"><h1>{title}</h1></div>
-        <div class="y">{body}<div class="z">{notice}</div></div><div class="w">{other}</div></div>""",
+        <div class="y">{body}<div class="z">{notice}</div></div>
+        <div class="w">{other}</div></div>""",
     "table": """<table><tr><td><a>{other}</a><td><h1>{title}</h1>{body}<tr><td>{notice}</table>""",
 }
 
@@ -106,7 +108,8 @@ def test_a_hot_host_is_split_and_odd_rows_are_kept(spark):
 
     texts = rows(extract_main_text(documents(spark, hot + odd, SCHEMA)))
 
-    assert [text for *_, text in texts[:5]] == ["a", "", "", *["\n".join(["part\ntext"] * 5000)] * 2]
+    whole = "\n".join(["part\ntext"] * 5000)
+    assert [text for *_, text in texts[:5]] == ["a", "", "", whole, whole]
     assert texts[5:] == [(n, url, "\n".join(article(n))) for n, url, _ in hot]
     assert rows(extract_main_text(documents(spark, [], SCHEMA))) == []
 

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from itertools import accumulate
+from itertools import accumulate, combinations_with_replacement
 from pathlib import Path
 
 import numpy as np
@@ -104,8 +104,8 @@ def test_any_range_of_a_shard_can_be_read_and_a_torn_shard_is_refused():
     shard = ShardReader(pa.BufferReader(content))
 
     assert (shard.doc_ids.to_pylist(), shard.edges.tolist()) == ([None, 5, 6], [0, 3, 11, 60])
-    for start in range(61):
-        assert all(np.array_equal(shard.ids(start, end), ids[start:end]) for end in range(start, 61))
+    for start, end in combinations_with_replacement(range(61), 2):
+        assert np.array_equal(shard.ids(start, end), ids[start:end])
     with pytest.raises(ValueError, match="not a complete"):
         ShardReader(pa.BufferReader(content[:-1]))
 
