@@ -9,7 +9,7 @@ from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, islice, product
 
 import ahocorasick
 import pyarrow as pa
@@ -27,10 +27,14 @@ _HOMOGLYPHS = str.maketrans(
 
 # Digits and signs, above the letters that they stand in for.
 _STAND_INS = str.maketrans(
-    "0134578@$!",
-    "oieastbasi",
+    "034578@$!",
+    "oeastbas1",
 )
 
+# A "1" may be either of these, so it stays in the text, and terms are also spelled with it.
+_LIKE_ONE = "il"
+_MAX_SPELLINGS = 32
+
 # "!" is a letter only inside a word, and a longer run of "$" or "@" after one is decoration.
 _TOKEN = re.compile(r"[@$]{0,2}[^\W_]+(?:(?:[@$]{1,2}|!)[^\W_]+)*(?:[@$]{1,2}(?![@$]))?")
 
@@ -108,9 +112,9 @@ class Lexicon:
         for phrase, term in [*terms, *((phrase, None) for phrase in self.exceptions)]:
             if folded := fold(phrase):
                 pattern = f" {folded}" if phrase.endswith("*") else f" {folded} "
-                # A "1" is folded to "i", but it may as well have stood for an "l".
-                for spelling in (pattern, pattern.replace("l", "i")):
-                    automaton.add_word(spelling, (len(spelling), term))
+                choices = [f"{letter}1" if letter in _LIKE_ONE else letter for letter in pattern]
+                for spelling in islice(product(*choices), _MAX_SPELLINGS):
+                    automaton.add_word("".join(spelling), (len(pattern), term))
         automaton.make_automaton()
         return automaton
 

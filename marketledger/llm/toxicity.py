@@ -82,7 +82,12 @@ def learn_lexicon(
         term: candidates[term].toxic / (candidates[term].mentions + 1)
         for term in _vouched_terms(examples.where("label = 1"), evidence)
     }
-    lexicon = replace(start, weights={**start.weights, **learned})
+    # A given weight counts like one more mention, so that the examples can overrule it.
+    revised = {
+        row.term: (row.toxic + start.weights[row.term]) / (row.mentions + 1)
+        for row in vocabulary.where(F.col("term").isin(*start.weights)).collect()
+    }
+    lexicon = replace(start, weights={**start.weights, **learned, **revised})
     return replace(lexicon, midpoint=_fitted_midpoint(examples, lexicon))
 
 

@@ -38,7 +38,7 @@ def test_disguises_are_seen_through(text, term):
 
 
 def test_parts_of_words_and_exception_phrases_do_not_count():
-    assert found("an oxymoron, a knee-jerk reply and soap scum") == []
+    assert found("ioser, oxymoron, a knee-jerk reply and soap scum") == []
     assert found("soap scum, you scum") == ["scum"]
     assert fold("455 for $5, réel") == "455 for $5 réel"
 
@@ -84,10 +84,11 @@ def test_words_and_stems_are_learned_but_not_those_that_only_accompany_them(spar
     docs = documents(spark, [*toxic, *[prose(n) for n in range(100, 400)], None])
     given = labels(spark, [(n, int(n < len(toxic))) for n in range(400)])
 
-    lexicon = learn_lexicon(docs, given, start=Lexicon({}))
+    lexicon = learn_lexicon(docs, given, start=Lexicon({"ba": 0.9, "unmentioned": 0.9}))
 
+    assert lexicon.weights["ba"] < 0.2 and lexicon.weights["unmentioned"] == 0.9
     assert len(found("grobnik zlorp quaxx wrexlunseen", lexicon)) == 4
-    assert found(f"bystander {prose(999, 500)}", lexicon) == []
+    assert set(found(f"bystander {prose(999, 500)}", lexicon)) == {"ba"}
     assert learn_lexicon(docs, labels(spark, [])) is STARTER_LEXICON
 
 
