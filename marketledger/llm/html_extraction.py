@@ -5,7 +5,9 @@ template from its content. Each panel induces its own wrapper, so every page is
 parsed once and shuffled once, and a host of any size is spread over the whole cluster.
 """
 
-from __future__ import annotations
+from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,8 @@ from marketledger.session import materialize
 # A page counts once for each so many bytes, so that a panel's HTML fits in memory.
 _BYTES_PER_PAGE = 128 << 10
 
+_ROWS_AT_ONCE = 64
+
 
 def extract_main_text(pages: DataFrame, panel_size: int = 32) -> DataFrame:
     """Per row: ``page_id``, ``url`` and ``text``, the article with one block per line.
@@ -28,29 +32,47 @@ def extract_main_text(pages: DataFrame, panel_size: int = 32) -> DataFrame:
     A page that is alone on its host has no known template, and is judged by its structure.
 
     Null or empty HTML gives an empty text. Pages whose URL is null or has no host are treated as
-    one host. Copies of a page, and repeated rows, do not make its text a template. Other columns
-    are ignored, and an empty table gives an empty result.
+    one host. Copies of a page, and repeated rows, do not make its text a template; a row that is
+    repeated more than ``panel_size`` times is judged alone. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     prepare_workers(pages.sparkSession)
-    host = F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1))
-    hosted = pages.select("page_id", "url", text_of("html").alias("html"), host.alias("host"))
+    hosted = pages.select(
+        "page_id",
+        "url",
+        readable(F.col("html")).alias("html"),
+        F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1)).alias("host"),
+        F.xxhash64("page_id", "url", "html").alias("page_hash"),
+        F.spark_partition_id().alias("input_part"),
+    )
+    load = F.max(F.floor(F.octet_length("html") / _BYTES_PER_PAGE) + 1)
+    sizes = hosted.groupBy("host", "page_hash").agg(load.alias("load"), F.count("*").alias("rows"))
+    sizes = materialize(sizes)
+    panels = sizes.groupBy("host").agg(F.ceil(F.sum("load") / panel_size).alias("panels"))
+    # A hash cannot split the repeats of one row, so those of a frequent one go by their partition.
+    frequent = sizes.where(F.col("rows") > panel_size).select("page_hash", "rows")
+    panel = F.when(F.isnull("rows"), F.pmod("page_hash", F.coalesce("panels", F.lit(1))))
 
-    load = F.floor(F.octet_length("html") / _BYTES_PER_PAGE) + 1
-    panels = hosted.groupBy("host").agg(F.ceil(F.sum(load) / panel_size).alias("panels"))
-    panel = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("panels", F.lit(1)))
     result = hosted.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
     return (
         hosted.join(materialize(panels.where("panels > 1")), "host", "left")
-        .withColumns({"panel": panel, "html": readable(F.col("html"))})
+        .join(materialize(frequent), "page_hash", "left")
+        .withColumn("panel", panel.otherwise(F.xxhash64("page_hash", "input_part")))
+        .select("host", "panel", "page_id", "url", "html")
         .groupBy("host", "panel")
-        .applyInArrow(lambda panel: _extract(panel), result)
+        .applyInArrow(_extract, result)
     )
 
 
-def _extract(panel: pa.Table) -> pa.Table:
-    sources = panel["html"].to_pylist()
+def _extract(panel: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pages = Counter()
+    for batch in panel:
+        batch = batch.select(["page_id", "url", "html"]).rename_columns(["page_id", "url", "text"])
+        pages.update(zip(*batch.to_pydict().values()))
+
     # A fixed order makes the wrapper independent of the order in which rows arrive.
-    distinct = sorted(set(sources))
-    texts = dict(zip(distinct, main_texts([parse_page(html) for html in distinct])))
-    text = pa.array([texts[html] for html in sources], panel["html"].type)
-    return pa.table({"page_id": panel["page_id"], "url": panel["url"], "text": text})
+    sources = sorted({html for *_, html in pages})
+    texts = dict(zip(sources, main_texts([parse_page(html) for html in sources])))
+    results = ((page_id, url, texts[html]) for page_id, url, html in pages.elements())
+    while rows := list(islice(results, _ROWS_AT_ONCE)):
+        yield pa.record_batch(list(zip(*rows)), schema=batch.schema)

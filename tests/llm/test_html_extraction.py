@@ -103,14 +103,15 @@ def test_tree_matching_is_maximal():
 
 def test_a_hot_host_is_split_and_odd_rows_are_kept(spark):
     hot = [(n, f"https://hot.test/{n}", page("unnamed", n)) for n in range(1, 100)]
+    repeated = [(100, "https://hot.test/", page("semantic", 100))] * 70
     long = "<article>" + "<h2>part</h2><p>text</p>" * 5000
     odd = [(None, None, "<p>a"), (0, "x", None), (0, "x://b/", ""), *[(0, "x://c/", long)] * 2]
 
-    texts = rows(extract_main_text(documents(spark, hot + odd, SCHEMA)))
+    texts = rows(extract_main_text(documents(spark, hot + repeated + odd, SCHEMA)))
 
     whole = "\n".join(["part\ntext"] * 5000)
     assert [text for *_, text in texts[:5]] == ["a", "", "", whole, whole]
-    assert texts[5:] == [(n, url, "\n".join(article(n))) for n, url, _ in hot]
+    assert texts[5:] == [(n, url, "\n".join(article(n))) for n, url, _ in hot + repeated]
     assert rows(extract_main_text(documents(spark, [], SCHEMA))) == []
 
 
