@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 ``labels`` and ``benchmark`` tables. It works on everything that the stage before it kept, and all
-but the last return the columns that they were given. An empty table passes through all of them.
+but the last return the columns that they were given, whatever these are called or hold. Texts of
+any length are processed whole, a null text counts as empty, and an empty table passes through.
 
 Run it with ``spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER``.
 """
@@ -27,29 +28,45 @@ from marketledger.session import build_session, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Without labels, that is only null and blank texts."""
+    """Drop the rows that score below 0.5. Repeated rows share their fate.
+
+    Null and blank texts always go, and without usable labels nothing else does.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_labels(spark, sf_dir, "quality")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group that overlaps by 80% or more."""
+    """Keep one row of each group whose five-word shingles overlap by 80% or more.
+
+    The smallest id stays, a null id only if there is no other, and a repeated row only once.
+    Texts without words are linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts hold none."""
+    """Drop every row that holds a benchmark item, with its repeats and whatever its id.
+
+    Empty texts hold none, and null or empty items match nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each row as often as the mix takes it, which may be never. Copies keep their id."""
+    """Repeat each row as often as the mix takes it, which may be never. Copies keep their id.
+
+    A null source is a source of its own, and repeated rows are drawn together.
+    """
     return mixed_documents(docs, TRAINING_MIX, plain_text_share())
 
 
 def write_token_ids(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store every row's token ids, and return its place, length and checksum in the files."""
+    """Store every row's token ids, and return its place, length and checksum in the files.
+
+    Null ids come first, repeated rows follow each other, and an empty text is the end id alone.
+    """
     return write_and_describe_tokens(docs, folder)
 
 

@@ -116,7 +116,7 @@ def test_a_hot_host_is_split_and_odd_rows_are_kept(spark):
 
 
 def test_the_query_finds_the_article_element_of_the_sample_pages(spark, data_dir):
-    def reference(source):
+    def expected(source):
         blocks = re.split(r"</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", source)[1])
         texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, texts))
@@ -124,5 +124,5 @@ def test_the_query_finds_the_article_element_of_the_sample_pages(spark, data_dir
     pages = rows(queries.read_table(spark, data_dir, "pages"))
 
     assert rows(queries.page_main_text(spark, data_dir)) == [
-        (page_id, url, reference(source), len(reference(source))) for page_id, url, source in pages
+        (page_id, url, expected(source), len(expected(source))) for page_id, url, source in pages
     ]
