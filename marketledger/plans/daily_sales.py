@@ -26,7 +26,7 @@ from marketledger.session import checkpoint, materialize, run_together
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
 from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.responses import of_runs
-from marketledger.sources.schemas import DAY_KEY
+from marketledger.sources.schemas import DAY_KEY, RESPONSE_KEY
 
 # What identifies a row of each table within its run.
 ROW_KEYS = {
@@ -61,27 +61,24 @@ def run_daily_sales(
     run as dry and writes nothing at all. :func:`write_report` tells what each table took.
     """
     log = RunLog(warehouse.table("sales_run_log"), selection)
-    responses = inputs.read("api_responses")
-    landed = landed_sales_runs(inputs, responses, selection)
-    runs = log.not_stored(landed)
-    if selection != EVERYTHING or not log.is_empty:
-        runs = checkpoint(runs)
-        responses = responses_near(responses, runs)
-    sales = SalesRuns.decode(runs, responses).checkpointed()
+    runs, responses = selected_sales_runs(inputs, selection), inputs.read("api_responses")
+    if selection == EVERYTHING and log.is_empty:
+        sales = SalesRuns.decode(runs, responses).checkpointed()
+    else:
+        pending = checkpoint(log.not_stored(runs))
+        sales = SalesRuns.decode(pending, responses_near(responses, pending)).checkpointed()
     if dry:
-        statuses = run_status(replace(sales, runs=sales.runs.withColumn("dry", F.lit(True))))
-        statuses = _with_remarks(statuses, {})
+        statuses = _statuses(replace(sales, runs=sales.runs.withColumn("dry", F.lit(True))))
+        statuses = _with_dropped_columns(statuses, {})
     else:
         statuses = store_sales_runs(sales, inputs.marketplaces, warehouse, log, annotate_debug_runs)
-    return log.with_staleness(log.with_stored(statuses.select(*REPORT_COLUMNS)), landed)
+    report = log.with_stored(statuses.select(*REPORT_COLUMNS))
+    return log.with_staleness(report, with_response_counts(runs, responses))
 
 
-def landed_sales_runs(
-    inputs: Inputs, responses: DataFrame, selection: Selection = EVERYTHING
-) -> DataFrame:
-    """The selected sales runs, each with its number of ``responses``."""
-    runs = selection.apply(inputs.read("sync_runs").where("job = 'sales'"))
-    return materialize(with_response_counts(runs, responses))
+def selected_sales_runs(inputs: Inputs, selection: Selection) -> DataFrame:
+    """The registered sales runs of the selected scopes and days."""
+    return selection.apply(inputs.read("sync_runs").where("job = 'sales'"))
 
 
 def write_report(warehouse: Warehouse, selection: Selection = EVERYTHING) -> DataFrame:
@@ -89,7 +86,11 @@ def write_report(warehouse: Warehouse, selection: Selection = EVERYTHING) -> Dat
 
     A run that was refused at first and stored later is reported as stored.
     """
-    attempts = selection.apply(warehouse.table("sales_write_log").read())
+    writes, outcomes = (
+        selection.apply(warehouse.table(f"sales_{kind}_log").read()) for kind in ("write", "run")
+    )
+    # Counts hold once the run log shows that their execution has finished.
+    attempts = writes.join(outcomes, ["run_id", "status"], "left_semi").select(*writes.columns)
     latest = first_rows(attempts, ["run_id", "table_name"], [F.col("status") != STATUS_OK], 1)
     return latest.drop("rank", *DAY_KEY)
 
@@ -102,7 +103,7 @@ def store_sales_runs(
     annotate_debug_runs: bool = False,
 ) -> DataFrame:
     """Append the tables of the storable runs, record every outcome and return the statuses."""
-    statuses = checkpoint(run_status(sales))
+    statuses = checkpoint(_statuses(sales))
     due = log.not_stored(statuses.where(STORABLE)).select(*sales.runs.columns)
     tables = build_tables(replace(sales, runs=due), marketplaces, annotate_debug_runs)
     admissions = {
@@ -119,17 +120,23 @@ def store_sales_runs(
             rows = of_runs(rows, statuses.where("ok"))
         warehouse.table(name).append_missing(rows, ["run_id", "snapshot_date", *ROW_KEYS[name]])
 
-    def count_rows() -> DataFrame:
-        return checkpoint(_write_counts(of_runs(statuses, due), admissions))
+    def log_counts() -> None:
+        counts = _write_counts(of_runs(statuses, due), admissions)
+        key = ["run_id", "snapshot_date", "table_name", "status"]
+        warehouse.table("sales_write_log").append_missing(counts, key)
 
-    counts, *_ = run_together(warehouse.spark, [count_rows, *[partial(append, t) for t in tables]])
-    key = ["run_id", "snapshot_date", "table_name", "status"]
-    warehouse.table("sales_write_log").append_missing(counts, key)
-    statuses = _with_remarks(statuses, admissions)
+    run_together(warehouse.spark, [log_counts, *[partial(append, name) for name in tables]])
+    statuses = _with_dropped_columns(statuses, admissions)
     log.record(statuses.select(*REPORT_COLUMNS))
     return statuses
 
 
+def _statuses(sales: SalesRuns) -> DataFrame:
+    pages = [part.select(*RESPONSE_KEY) for part in (sales.order_pages, sales.item_pages)]
+    counted = replace(sales, runs=with_response_counts(sales.runs, DataFrame.union(*pages)))
+    return run_status(counted).withColumn("exceeds_caps", exceeds_caps())
+
+
 def _write_counts(statuses: DataFrame, admissions: dict[str, Admission]) -> DataFrame:
     """The rows of :func:`write_report` for the given runs."""
 
@@ -206,13 +213,11 @@ def _keep_rejected_rows(admissions: dict[str, Admission], warehouse: Warehouse)
         warehouse.table("rejected_sales_rows").append_missing(reduce(DataFrame.union, rejected))
 
 
-def _with_remarks(statuses: DataFrame, admissions: dict[str, Admission]) -> DataFrame:
+def _with_dropped_columns(statuses: DataFrame, admissions: dict[str, Admission]) -> DataFrame:
     dropped = sorted(
         f"{table}.{column}"
         for table, admission in admissions.items()
         for column in admission.dropped_columns
     )
     of_stored_runs = F.when(F.expr(STORABLE), F.lit(dropped)).otherwise(F.array())
-    return statuses.withColumns(
-        {"dropped_columns": of_stored_runs.cast("array<string>"), "exceeds_caps": exceeds_caps()}
-    )
+    return statuses.withColumn("dropped_columns", of_stored_runs.cast("array<string>"))

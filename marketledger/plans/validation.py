@@ -11,12 +11,12 @@ from marketledger.functions.scopes import TOTAL_SCOPE, is_country_row
 from marketledger.operators.quality import duplicate_item_keys, expected_days, validation_report
 from marketledger.operators.replies import verify_replies, with_reply
 from marketledger.operators.sales_runs import SalesRuns
-from marketledger.plans.daily_sales import REPORT_COLUMNS, landed_sales_runs, store_sales_runs
-from marketledger.plans.run_log import RunLog, responses_near
+from marketledger.plans.daily_sales import REPORT_COLUMNS, selected_sales_runs, store_sales_runs
+from marketledger.plans.run_log import RunLog, responses_near, with_response_counts
 from marketledger.plans.sales_store import SalesStore
 from marketledger.plans.views import create_country_view, create_total_view
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint
+from marketledger.session import checkpoint, materialize
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
 from marketledger.sources.schemas import DAY_KEY
 
@@ -103,7 +103,7 @@ def ingest_and_validate(
     after their run was stored make it ``stale``, and its day has to be run again.
     """
     responses = inputs.read("api_responses")
-    landed = landed_sales_runs(inputs, responses, selection)
+    landed = materialize(with_response_counts(selected_sales_runs(inputs, selection), responses))
     log = RunLog(warehouse.table("sales_run_log"), selection)
     verdicts = warehouse.table("sales_run_verdicts")
     known = selection.apply(verdicts.read()) if verdicts.has_files() else None
@@ -111,7 +111,7 @@ def ingest_and_validate(
     # Only new and changed runs are parsed.
     runs = landed if known is None else checkpoint(landed.join(known, _VERDICT_KEY, "left_anti"))
     responses = responses_near(responses, runs)
-    sales = SalesRuns.decode(runs, responses).checkpointed()
+    sales = SalesRuns.decode(runs.drop("responses"), responses).checkpointed()
     statuses = store_sales_runs(sales, inputs.marketplaces, warehouse, log)
     replies = verify_replies(with_reply(statuses, sales, responses, inputs.marketplaces))
     verified = checkpoint(replies.select(*REPORT_COLUMNS, "verdict", "failed_assertions"))

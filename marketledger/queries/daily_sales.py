@@ -18,12 +18,7 @@ from marketledger.operators.run_status import (
     with_asin_row_count,
 )
 from marketledger.operators.sales_runs import SalesRuns
-from marketledger.plans.daily_sales import (
-    landed_sales_runs,
-    run_daily_sales,
-    store_sales_runs,
-    write_report,
-)
+from marketledger.plans.daily_sales import run_daily_sales, store_sales_runs, write_report
 from marketledger.plans.item_maintenance import ADDED_ITEM_COLUMNS
 from marketledger.plans.run_log import RunLog
 from marketledger.plans.validation import ingest_and_validate
@@ -164,8 +159,7 @@ FROM run_stages
 def capped_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales runs whole; each run's row counts, and whether it exceeds its caps."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    responses = inputs.read("api_responses")
-    sales = SalesRuns.decode(landed_sales_runs(inputs, responses), responses).checkpointed()
+    sales = SalesRuns.read(inputs).checkpointed()
     log = RunLog(warehouse.table("sales_run_log"))
     store_sales_runs(sales, inputs.marketplaces, warehouse, log)
     return with_asin_row_count(run_totals(sales), sales).select(
