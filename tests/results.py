@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -69,8 +70,10 @@ def _with_canonical_json(table: pa.Table) -> pa.Table:
 
 
 def _canonical(text: str | None) -> str | None:
+    """JSON text with sorted keys, and with numbers by their exact value, so that 2.0 is 2."""
     try:
-        return json.dumps(json.loads(text), sort_keys=True)
+        value = json.loads(text, parse_float=Fraction, parse_int=Fraction)
+        return json.dumps(value, sort_keys=True, default=repr)
     except (TypeError, ValueError):
         return text
 
