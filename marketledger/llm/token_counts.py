@@ -19,13 +19,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding
 
 from marketledger.llm.documents import text_of
-from marketledger.llm.vocabulary import Vocabulary
+from marketledger.llm.token_encoding import BatchEncoder
 from marketledger.llm.workers import map_texts
 
 # How far a split pattern reads beyond a boundary, as for "'re", with room to spare.
@@ -46,9 +48,13 @@ def token_counts(
     shared = ChunkedCounter.broadcast(docs.sparkSession, tokenizer_path)
 
     def count(texts: pa.Array) -> pa.Array:
-        counter = shared.value
-        counts = [counter.count(text, chunk_chars, overlap_chars) for text in texts.to_pylist()]
-        return pa.array(counts, pa.int64())
+        is_huge = pc.utf8_length(texts).to_numpy() > chunk_chars + overlap_chars
+        counts = np.zeros(len(texts), np.int64)
+        # A text of one chunk has nothing to splice, so it needs no offsets.
+        counts[~is_huge] = shared.value.encode(texts.filter(~is_huge))[0]
+        for row in np.flatnonzero(is_huge):
+            counts[row] = shared.value.count(texts[row].as_py(), chunk_chars, overlap_chars)
+        return pa.array(counts)
 
     return docs.select(
         "doc_id",
@@ -77,7 +83,7 @@ class _Chunk:
                 yield self.start + span_of(token)[0], token
 
 
-class ChunkedCounter(Vocabulary):
+class ChunkedCounter(BatchEncoder):
     """Counts the tokens of a text while holding the encodings of only two chunks."""
 
     def count(self, text: str, chunk_chars: int, overlap_chars: int) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Sequence
 from functools import cached_property
@@ -15,11 +16,13 @@ from marketledger.llm.words import Words
 
 # The cache takes about 150 bytes per word. It keeps the first words that it sees, among which
 # the frequent ones are sure to be.
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 32
 
-# The tokenizer's own results are large, so it gets only a few texts at a time.
-_TEXTS_AT_ONCE = 256
+# Each call of the tokenizer costs as much as a word, so unknown words are encoded in runs, with
+# this word between them.
+_SEPARATOR = " \x01"
+_WORDS_PER_RUN = 128
 
 # Normalisers that never carry anything across white space.
 _LOCAL_NORMALIZERS = [
@@ -27,10 +30,9 @@ _LOCAL_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
-# Pre-tokenizers that split at all white space and drop it.
+# Pre-tokenizers that split at all white space and drop it, and split marks from letters.
 _WORD_SPLITTERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -39,6 +41,9 @@ _WORD_SPLITTERS = [
     },
 ]
 
+# The pre-tokenizer that keeps white space, but always ends a pre-token where it begins.
+_BYTE_LEVEL = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+
 
 class BatchEncoder(Vocabulary):
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens."""
@@ -46,10 +51,10 @@ class BatchEncoder(Vocabulary):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in order."""
         if not self.encodes_words_alone:
-            encoded = self._encode_each(texts.to_pylist())
+            encoded = [self._ids(text) for text in texts.to_pylist()]
             return np.diff(_offsets(encoded)), np.frombuffer(b"".join(encoded), np.uint32)
 
-        words = Words.of(texts)
+        words = Words.with_leading_space(texts)
         encoded = self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
         ids = np.frombuffer(b"".join(encoded), np.uint32)
         running = pa.LargeListArray.from_arrays(_offsets(encoded), ids).take(words.codes)
@@ -60,37 +65,50 @@ class BatchEncoder(Vocabulary):
         """Whether the definition proves that a word's ids do not depend on its neighbours."""
         definition = json.loads(self.definition)
         normalizers = _steps(definition["normalizer"], "normalizers")
-        splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
-        special = "".join(token["content"] for token in definition["added_tokens"])
+        first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
+        for token in definition["added_tokens"]:
+            if token["rstrip"] or re.search(r"[\s.,]", token["content"]):
+                return False
+        if _BYTE_LEVEL.items() <= first.items():
+            return not normalizers and not later
         return (
-            all(step in _LOCAL_NORMALIZERS for step in normalizers)
-            and any(step in _WORD_SPLITTERS for step in splitters[:1])
-            and all(step["type"] == "ByteLevel" for step in splitters[1:])
-            and not any(map(str.isspace, special))
+            first in _WORD_SPLITTERS
+            and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+            and all(step["type"] == "ByteLevel" for step in later)
         )
 
     @cached_property
-    def _known_words(self) -> dict[str, bytes]:
+    def _known_words(self) -> dict[bytes, bytes]:
         return {}
 
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         known = self._known_words
         encoded = list(map(known.get, words))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for number, ids in zip(missing, self._encode_each([words[number] for number in missing])):
-            encoded[number] = ids
-            if len(known) < _CACHED_WORDS and len(words[number]) <= _LONGEST_CACHED_WORD:
-                known[words[number]] = ids
+        missing = {n: words[n].decode() for n, ids in enumerate(encoded) if ids is None}
+
+        # A word keeps its ids between separators if it begins, but does not end, with white space.
+        inner = [n for n, word in missing.items() if word[0] in " \n" and not word[-1].isspace()]
+        for start in range(0, len(inner), _WORDS_PER_RUN):
+            run = inner[start : start + _WORDS_PER_RUN]
+            for n, ids in zip(run, self._encode_run([missing[n] for n in run])):
+                encoded[n] = ids
+
+        for n, word in missing.items():
+            if encoded[n] is None:
+                encoded[n] = self._ids(word)
+            if len(known) < _CACHED_WORDS and len(words[n]) <= _LONGEST_CACHED_WORD:
+                known[words[n]] = encoded[n]
         return encoded
 
-    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for start in range(0, len(texts), _TEXTS_AT_ONCE)
-            for encoding in self.tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_AT_ONCE], add_special_tokens=False
-            )
-        ]
+    def _encode_run(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of each word, or nothing if the separator's ids also turn up within a word."""
+        separator = self._ids(_SEPARATOR)
+        parts = self._ids(_SEPARATOR.join(words)).split(separator) if separator else []
+        return parts if len(parts) == len(words) and not any(len(p) % 4 for p in parts) else []
+
+    def _ids(self, text: str) -> bytes:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 def _offsets(encoded: Sequence[bytes]) -> np.ndarray:

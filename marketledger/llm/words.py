@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,9 @@ import xxhash
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# The last byte but one of every white space character beyond ASCII, in UTF-8.
+_IN_WIDE_SPACES = sorted({chr(c).encode()[-2] for c in range(0x80, 0x3001) if chr(c).isspace()})
+
 
 @dataclass(frozen=True)
 class Words:
@@ -32,6 +36,30 @@ class Words:
         offsets = words_before[pieces.offsets.to_numpy()]
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
+    @classmethod
+    def with_leading_space(cls, texts: pa.Array) -> Words:
+        """Cut texts wherever a space or line break follows something that is no white space.
+
+        A full stop or comma after an ASCII letter begins a word too, so that fewer words differ.
+        Nothing is lost, and the vocabulary is binary.
+        """
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        edges = np.cumsum([0, *map(len, encoded)])
+        content = np.frombuffer(b"".join([*encoded, b"."]), np.uint8)
+
+        spaces = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
+        last, before = content[spaces - 1], content[spaces - 2]
+        may_be_space = (last <= ord(" ")) | ((last >= 0x80) & np.isin(before, _IN_WIDE_SPACES))
+        marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+        follows_letter = np.isin(content[marks - 1], list(string.ascii_letters.encode()))
+        is_cut = np.zeros(len(content), bool)
+        is_cut[spaces[~may_be_space]] = is_cut[marks[follows_letter]] = is_cut[edges] = True
+        cuts = np.flatnonzero(is_cut)
+
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        return cls(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, edges))
+
     def owners(self) -> np.ndarray:
         """For each running word, the number of its text."""
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))

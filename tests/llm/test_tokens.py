@@ -1,5 +1,6 @@
 """Token counts and token files against the tokenizer itself. The awkward texts are made up."""
 
+import json
 import random
 import zlib
 from itertools import accumulate, combinations_with_replacement
@@ -22,8 +23,8 @@ BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 PIECES = [
     *["the", " the", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "'re", "'", "r", "s", "123", "😀", "漢字"],
-    *[" ", "   ", "\n", "\n\n", "\t", "\xa0", "\x1c", "\x0b", "!!!", "a" * 70, " " * 50],
-    *["<|endoftext|>", "<|endof", "<|startoftext|>", "|>"],
+    *[" ", "   ", "\n", "\n\n", "\t", "\xa0", "\x1c", "\x0b", "!!!", ".", ",", "a" * 70, " " * 50],
+    *["<|endoftext|>", "<|endof", "<|startoftext|>", "|>", "\x85", "\u2003", "\u3000"],
 ]
 
 
@@ -70,15 +71,18 @@ def test_counts_of_odd_rows(spark):
     assert rows(token_counts(documents(spark, []), path)) == []
 
 
-@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
-def test_a_batch_is_encoded_like_each_whole_text(name):
-    encoder, texts = load(BatchEncoder, name), awkward_texts(300)
+@pytest.mark.parametrize("name, prefixed", [(BYTE_LEVEL, 0), (BYTE_LEVEL, 1), (WORD_LEVEL, 0)])
+def test_a_batch_is_encoded_like_each_whole_text(name, prefixed):
+    definition, texts = json.loads(load(BatchEncoder, name).definition), awkward_texts(1000)
+    if prefixed:
+        definition["pre_tokenizer"]["add_prefix_space"] = True
+    encoder = BatchEncoder(json.dumps(definition))
 
-    for batch in (texts[:100], texts, [""]):
-        lengths, ids = encoder.encode(pa.array(batch))
+    for batch in (texts[:100], texts, ["with \x01 the\x01 separator"], [" ", ""], []):
+        lengths, ids = encoder.encode(pa.array(batch, pa.string()))
         assert lengths.tolist() == [len(ids_of(encoder, text)) for text in batch]
         assert ids.tolist() == [token for text in batch for token in ids_of(encoder, text)]
-    assert encoder.encodes_words_alone == (name == WORD_LEVEL)
+    assert encoder.encodes_words_alone != prefixed
 
 
 @pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17, 31, 32])
