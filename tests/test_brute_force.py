@@ -88,7 +88,7 @@ def test_a_huge_star_and_a_long_chain_contract_in_few_passes(spark):
         "stack(2, 'hub', concat('leaf', id), string(id - 1), string(id))"
     )
 
-    with mock.patch.object(product_families, "materialize", wraps=materialize) as steps:
+    with mock.patch.object(graphs, "materialize", wraps=materialize) as steps:
         sizes = graphs.connected_components(links).groupBy("label").count()
 
     assert rows(sizes, "count") == [(100_000,), (100_000,)]
