@@ -14,7 +14,7 @@ The corpus is never shuffled. The benchmark is broadcast in shards of bounded si
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +29,9 @@ from marketledger.session import materialize
 # Items with more word pairs are searched as several passages of about equal length.
 MAX_PASSAGE_PAIRS = 128
 
+# Long texts are searched in overlapping segments, which bounds the size of any row.
+_SEGMENT_PAIRS = 4096
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -177,49 +180,45 @@ def _candidates(docs: DataFrame, shard: DataFrame, stride: int, search: LeakSear
     """The word pairs of each window whose fingerprint is near a passage's."""
     lengths = shard.agg(F.collect_set(F.size("passage"))).first()[0]
     spans = sorted({(length - skip) // stride for length in lengths for skip in range(stride)})
-    at, span, sums = F.col("at"), F.col("span"), F.col("sums")
-
-    # In generated code, a segment's arrays pass through these steps by reference.
-    windows = (
-        _segments(docs, overlap=max(lengths) - 1)
-        .withColumn("sums", simhash.running_counters(F.col("pairs"), stride))
-        .withColumn("span", F.explode(F.lit(spans)))
-        .where(span < F.size(sums))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size(sums) - 1 - span)))
-        .withColumns({"before": sums[at], "after": sums[at + span]})
-        .withColumn("simhash", simhash.fingerprint(F.col("before"), F.col("after"), span * stride))
-        .withColumn("block", F.explode(simhash.block_keys(F.col("simhash"))))
+    starts = F.sequence(F.lit(0), F.size("pairs"), F.lit(stride))
+
+    # Generated code hands a segment's array from step to step without copying it.
+    places = _segments(docs, overlap=max(lengths) - 1).withColumn("start", F.explode(starts))
+    windows = simhash.with_windows(places, "pairs", stride, spans).withColumn(
+        "block", F.explode(simhash.block_keys(F.col("simhash")))
     )
-    index = _index(shard, stride, search.radius)
+    index = _index(shard, stride, spans, search.radius)
     distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("passage_simhash")))
     is_near = (_probe() == F.col("probe")) & (distance <= 2 * search.radius)
 
-    start = at * stride - F.col("skipped")
+    start = F.col("start") - F.col("skipped")
     length = F.col("length") + F.least(start, F.lit(0))
     window = F.slice("pairs", F.greatest(start, F.lit(0)) + 1, length)
     near = windows.join(F.broadcast(index), is_near)
-    return near.select("doc", "passage_id", window.alias("window"))
+    # A copy is met through several blocks and alignments.
+    return near.select("doc", "passage_id", window.alias("window")).distinct()
 
 
 def _segments(docs: DataFrame, overlap: int) -> DataFrame:
     """Cut the word pairs of each text into pieces, one of which holds any copy of a passage."""
     last_start = F.greatest(F.size("pairs") - overlap, F.lit(1))
-    starts = F.sequence(F.lit(1), last_start, F.lit(simhash.MAX_FEATURES - overlap))
-    pieces = F.transform(starts, lambda start: F.slice("pairs", start, simhash.MAX_FEATURES))
-    paired = _word_pairs(docs.select("doc_id", "text"), identity().alias("doc"))
-    return paired.select("doc", F.explode(pieces).alias("pairs"))
+    starts = F.sequence(F.lit(1), last_start, F.lit(_SEGMENT_PAIRS - overlap))
+    return (
+        _word_pairs(docs.select("doc_id", "text"), identity().alias("doc"))
+        .withColumn("start", F.explode(starts))
+        .select("doc", F.slice("pairs", F.col("start"), _SEGMENT_PAIRS).alias("pairs"))
+    )
 
 
-def _index(shard: DataFrame, stride: int, radius: int) -> DataFrame:
+def _index(shard: DataFrame, stride: int, spans: list[int], radius: int) -> DataFrame:
     """The probes that lead to each passage, for each number of words before its first stride."""
-    sums, span = F.col("sums"), F.col("span")
-    aligned = F.slice("passage", F.col("skipped") + 1, MAX_PASSAGE_PAIRS)
+    alignments = F.explode(F.lit(list(range(stride)))).alias("start")
+    aligned = shard.select("passage_id", "passage", F.size("passage").alias("length"), alignments)
     return (
-        shard.withColumn("skipped", F.explode(F.lit(list(range(stride)))))
-        .withColumn("sums", simhash.running_counters(aligned, stride))
-        .withColumns({"span": F.size(sums) - 1, "length": F.size("passage")})
-        .withColumn("passage_simhash", simhash.fingerprint(sums[0], sums[span], span * stride))
-        .withColumn("block", F.explode(simhash.nearby_block_keys(F.col("passage_simhash"), radius)))
+        simhash.with_windows(aligned, "passage", stride, spans)
+        .where(F.expr("length - start") < (F.col("span") + 1) * stride)
+        .withColumn("block", F.explode(simhash.nearby_block_keys(F.col("simhash"), radius)))
+        .withColumnsRenamed({"simhash": "passage_simhash", "start": "skipped"})
         .select(_probe().alias("probe"), "passage_simhash", "passage_id", "skipped", "length")
     )
 
@@ -232,12 +231,12 @@ def _probe() -> Column:
 def _verified(candidates: DataFrame, shard: DataFrame, search: LeakSearch) -> DataFrame:
     """The candidates whose weighted Jaccard similarity to their passage reaches the threshold."""
 
-    def total(weights: Column) -> Column:
+    def total(weight_of: Callable[[Column, Column, Column], Column]) -> Column:
+        weights = F.map_zip_with("weights", F.map_from_arrays("shingles", "shingles"), weight_of)
         return F.aggregate(F.map_values(weights), F.lit(0.0), lambda so_far, one: so_far + one)
 
-    shared = F.map_filter("weights", lambda shingle, _: F.array_contains("shingles", shingle))
-    foreign = F.size(F.array_except("shingles", F.map_keys("weights")))
-    similarity = total(shared) / (total(F.col("weights")) + foreign)
+    shared = total(lambda _, weight, seen: F.coalesce(F.when(seen.isNotNull(), weight), F.lit(0.0)))
+    similarity = shared / total(lambda _, weight, seen: F.coalesce(weight, F.lit(1.0)))
     return (
         candidates.withColumn("shingles", _shingles("window", search.shingle_words))
         .join(F.broadcast(shard.select("passage_id", "weights")), "passage_id")

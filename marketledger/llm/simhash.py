@@ -1,73 +1,56 @@
-"""SimHash of sliding windows, and Hamming search by blocks, as plain column expressions.
+"""SimHash of sliding windows, and Hamming search by blocks, with DataFrame functions only.
 
 A fingerprint has 63 bits, each the majority of one bit over the hashed features of a window. The
-63 counters are packed nine bits apiece into nine longs, and summed along the text once. Any
-window's counters are then the difference of two such running sums, whatever its length.
+63 counters are packed nine bits apiece into nine longs, so a feature is counted with nine
+additions. A window grows stride by stride, and leaves a fingerprint at each length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
+from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most features that counters of nine bits and of three bits can sum.
-MAX_FEATURES = 511
+# A stride is first summed in counters of three bits, which take three longs instead of nine.
 MAX_STRIDE = 7
 
 _EVERY_NINTH_BIT = sum(1 << shift for shift in range(0, 63, 9))
 _EVERY_THIRD_BIT = sum(1 << shift for shift in range(0, 63, 3))
-_FIELDS = [f"bit_{shift}" for shift in range(9)]
+_COUNTERS = [f"counters_{shift}" for shift in range(9)]
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
 
 
-def running_counters(features: Column, stride: int) -> Column:
-    """The counters after 0, 1, 2, ... whole strides of at most ``MAX_FEATURES`` features.
+def with_windows(rows: DataFrame, features: str, stride: int, spans: Sequence[int]) -> DataFrame:
+    """Add ``span`` and ``simhash``, for each window of that many strides from ``start`` on.
 
-    Spark interprets lambdas, so their operations count. A stride is summed in counters of three
-    bits, which takes three longs instead of nine, and widened once.
+    ``start`` is a position in the array ``features``, counted from 0. Windows that would run past
+    its end are left out, and none may hold more than 511 features.
     """
-
-    def narrow_counters(hashes: Column) -> Column:
-        def counted(shift: int) -> Column:
-            return F.aggregate(
-                hashes, _zero(), lambda sums, one: sums + _bits(one, shift, _EVERY_THIRD_BIT)
-            )
-
-        return F.struct(*[counted(shift).alias(_FIELDS[shift]) for shift in range(3)])
-
-    def extend(sums: Column, narrow: Column) -> Column:
-        def added(last: Column) -> Column:
-            widened = [
-                _bits(narrow[_FIELDS[shift % 3]], shift - shift % 3, MAX_STRIDE * _EVERY_NINTH_BIT)
-                for shift in range(9)
-            ]
-            return F.struct(*[(last[name] + n).alias(name) for name, n in zip(_FIELDS, widened)])
-
-        return F.concat(sums, F.transform(F.slice(sums, -1, 1), added))
-
-    count = F.floor(F.size(features) / stride).cast("int")
-    strides = F.transform(
-        F.array_repeat(F.lit(0), count), lambda _, at: F.slice(features, at * stride + 1, stride)
+    hashes = {
+        f"hash_{n}": F.coalesce(F.get(features, F.expr(f"start + counted + {n}")), _zero())
+        for n in range(stride)
+    }
+    steps = [{**hashes, "counted": F.col("counted") + stride}, *_counting_steps(stride)]
+    # Lambdas over arrays would be interpreted, and one projection for all spans would be too
+    # large for the JVM to compile. A generator gives each span a generated method of its own.
+    majority = F.explode(F.array(_majority()))
+
+    grown = rows.withColumns({"counted": F.lit(0), **dict.fromkeys(_COUNTERS, _zero())})
+    for span in range(1, max(spans) + 1):
+        grown = reduce(DataFrame.withColumns, steps, grown).withColumn(f"simhash_{span}", majority)
+
+    fingerprints = F.array(*[f"simhash_{span}" for span in spans])
+    return (
+        grown.select(*rows.columns, F.posexplode(fingerprints).alias("span", "simhash"))
+        .withColumn("span", F.lit(list(spans))[F.col("span")])
+        .where(F.col("start") + F.col("span") * stride <= F.size(features))
     )
-    start = F.array(F.struct(*[_zero().alias(name) for name in _FIELDS]))
-    return F.aggregate(F.transform(strides, narrow_counters), start, extend)
-
-
-def fingerprint(before: Column, after: Column, features: Column) -> Column:
-    """The SimHash of the given number of features that lie between two running counters."""
-    # With this head start, exactly the counters that hold a majority carry into their top bit.
-    head_start = (255 - F.shiftright(features, 1)).cast("long") * _EVERY_NINTH_BIT
-    bits = [
-        _bits(after[name] - before[name] + head_start, 8 - shift, _EVERY_NINTH_BIT << shift)
-        for shift, name in enumerate(_FIELDS)
-    ]
-    # Were it nullable, a join on it would compute it a second time to test for null.
-    return F.coalesce(reduce(lambda one, other: one.bitwiseOR(other), bits), _zero())
 
 
 def block_keys(simhash: Column) -> Column:
@@ -75,7 +58,7 @@ def block_keys(simhash: Column) -> Column:
     size = 1 << _BLOCK_BITS
     return F.array(
         *[
-            F.shiftright(simhash, block * _BLOCK_BITS).bitwiseAND(size - 1).bitwiseOR(block * size)
+            _bits(simhash, block * _BLOCK_BITS, size - 1).bitwiseOR(block * size)
             for block in range(_BLOCKS)
         ]
     )
@@ -99,6 +82,33 @@ def nearby_key_count(radius: int) -> int:
     return _BLOCKS * len(_flips(radius))
 
 
+def _counting_steps(stride: int) -> list[dict[str, Column]]:
+    """Projections that add a stride's hashes to the counters, by way of narrow ones."""
+    narrow = {
+        f"narrow_{shift}": reduce(
+            add, [_bits(F.col(f"hash_{n}"), shift, _EVERY_THIRD_BIT) for n in range(stride)]
+        )
+        for shift in range(3)
+    }
+    widened = {
+        name: F.col(name)
+        + _bits(F.col(f"narrow_{shift % 3}"), shift - shift % 3, MAX_STRIDE * _EVERY_NINTH_BIT)
+        for shift, name in enumerate(_COUNTERS)
+    }
+    # With this head start, exactly the counters that hold a majority carry into their top bit.
+    head_start = (255 - F.shiftright("counted", 1)).cast("long") * _EVERY_NINTH_BIT
+    return [narrow, {**widened, "head_start": head_start}]
+
+
+def _majority() -> Column:
+    """The fingerprint that the counters stand for."""
+    bits = [
+        _bits(F.col(name) + F.col("head_start"), 8 - shift, _EVERY_NINTH_BIT << shift)
+        for shift, name in enumerate(_COUNTERS)
+    ]
+    return reduce(lambda one, other: one.bitwiseOR(other), bits)
+
+
 def _flips(radius: int) -> list[int]:
     return [
         sum(1 << bit for bit in bits)

@@ -20,23 +20,21 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("stride", [1, 4, 7])
 def test_a_fingerprint_is_the_majority_of_each_bit(spark, stride):
     dice = random.Random(stride)
-    texts = [[dice.getrandbits(64) - 2**63 for _ in range(511)], [-1] * 511]
-    last = 511 // stride
-    cases = [(text, end - span, end) for text in texts for span in (1, 2, 18) for end in (18, last)]
-    windows = frame_of(spark, cases, "x array<long>, first int, last int")
-    sums = F.col("sums")
-
-    actual = evaluate(
-        windows.withColumn("sums", simhash.running_counters(F.col("x"), stride)),
-        simhash.fingerprint(
-            sums[F.col("first")], sums[F.col("last")], F.expr("last - first") * stride
-        ),
-    )
+    texts = [[dice.getrandbits(64) - 2**63 for _ in range(150)], [-1] * 150]
+    cases = [(n, start, text) for n, text in enumerate(texts) for start in (0, 3, 146)]
+    places, spans = frame_of(spark, cases, "n int, start int, x array<long>"), [1, 2, 19]
+
+    windows = simhash.with_windows(places, "x", stride, spans)
 
     def majority(hashes):
         return sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
-    assert actual == [majority(text[first * stride : end * stride]) for text, first, end in cases]
+    assert rows(windows, "n", "start", "span", "simhash") == [
+        (n, start, span, majority(text[start : start + span * stride]))
+        for n, start, text in cases
+        for span in spans
+        if start + span * stride <= len(text)
+    ]
 
 
 @pytest.mark.parametrize("radius", [3, 7, 11])
@@ -57,6 +55,7 @@ def test_copies_are_found_wherever_they_begin_and_without_python(spark, monkeypa
     monkeypatch.setattr(
         decontamination, "materialize", lambda step: step.explain() or materialize(step)
     )
+    monkeypatch.setattr(decontamination, "_SEGMENT_PAIRS", 511)
     items = [(length, prose(length, length)) for length in (5, 11, 12, 14, 59, 400)]
     planted = [
         (length, f"{prose(1000 + before, before)} {text}")
