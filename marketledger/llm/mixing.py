@@ -14,12 +14,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketledger.llm.documents import text_of
 from marketledger.llm.words import WORD_PATTERN
-from marketledger.operators.skew import lookup, with_totals_before
+from marketledger.operators.skew import with_totals_before
 from marketledger.session import materialize
 
 # Quality weights are held to this range, so that every key is finite and positive.
@@ -98,7 +98,7 @@ def _draw(mix: Mix, quality: Column | None) -> list[Column]:
 
 
 def _with_copies(draws: DataFrame, plan: DataFrame) -> DataFrame:
-    drawn = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False))
+    drawn = F.expr("(key < last_key OR (key = last_key AND takes_last)) IS TRUE")
     return draws.join(plan, "origin").withColumn("copies", F.col("epochs") + drawn.cast("long"))
 
 
@@ -113,20 +113,32 @@ def _plan(draws: DataFrame, mix: Mix) -> DataFrame:
         .withColumn("epochs", epochs)
         .withColumn("remainder", F.expr("target - epochs * source_size"))
     )
+    plan = sources.join(_last_keys(draws, sources.where("remainder > 0")), "origin", "left")
+    return materialize(plan.drop("documents", "weight", "remainder"))
 
-    # The logarithm of a key has a density below 1/e whatever the weights are. For a source of n
-    # documents, both the size of these blocks and their number therefore grow like sqrt(n).
-    block = F.floor(F.log("key") * F.sqrt("documents"))
-    keys = draws.groupBy("origin", "key").agg(F.sum("size").alias("size"))
-    blocked = keys.join(sources.where("remainder > 0"), "origin").withColumn("block", block)
-    summed = with_totals_before(blocked, ["origin"], "block", ["key"], {"before": F.col("size")})
-    last_keys = (
-        summed.where("before + size / 2 < remainder")
-        .groupBy("origin")
-        .agg(F.max("key").alias("last_key"))
-    )
-    plan = sources.join(last_keys, "origin", "left")
-    return materialize(plan.select("origin", "source_size", "target", "epochs", "last_key"))
+
+def _last_keys(draws: DataFrame, sources: DataFrame) -> DataFrame:
+    """The key at which each source reaches its remainder, and whether taking it comes nearer.
+
+    The prefix sum runs over ranges of keys, then over the narrower ranges within the one where it
+    reaches the remainder, and last over single keys. The logarithm of a key has a density below
+    1/e whatever the weights are, so each step sorts in proportion to the cube root of a source.
+    """
+    key, earlier = F.col("key"), Window.partitionBy("origin").orderBy("low")
+    ranges = [F.floor(F.log(key) * F.pow(F.cbrt("documents") / 2, power)) for power in (1, 2)]
+    # Everything below ``low`` is taken, and the remainder runs out between ``low`` and ``high``.
+    ends = sources.withColumns({"low": F.lit(0.0), "high": F.lit(math.inf)})
+    for key_range in (*ranges, key):
+        sums = (
+            draws.join(ends, "origin")
+            .where(key.between(F.col("low"), F.col("high")))
+            .groupBy("origin", "documents", "remainder", key_range.alias("range"))
+            .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("words"))
+        )
+        left = F.col("remainder") - (F.sum("words").over(earlier) - F.col("words"))
+        reached = sums.withColumn("remainder", left).where("0 < remainder AND remainder <= words")
+        ends = materialize(reached)
+    return ends.selectExpr("origin", "low AS last_key", "words / 2 < remainder AS takes_last")
 
 
 def _with_weights(sources: DataFrame, mix: Mix) -> DataFrame:
