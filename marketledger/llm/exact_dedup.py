@@ -64,7 +64,7 @@ def exact_duplicates(
 def _surviving_groups(keyed: DataFrame) -> DataFrame:
     """The pairs of length and prefix hash that several rows share."""
     keys = materialize(keyed.select("length", "prefix_hash"))
-    shared_lengths = keys.groupBy("length").count().where("count > 1").drop("count")
-    survivors = lookup(keys, shared_lengths, ["length"], "left_semi")
+    shared_lengths = materialize(keys.groupBy("length").count().where("count > 1").drop("count"))
+    survivors = keys.join(shared_lengths, "length", "left_semi")
     groups = survivors.groupBy("length", "prefix_hash").count()
     return materialize(groups.where("count > 1").drop("count"))
