@@ -31,7 +31,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """Encode every text, append ``end_id`` to it, and store all ids in a new folder.
 
     Ids take as many bits as the vocabulary needs. The folder must be on a file system that both
-    Spark and PyArrow reach from every executor, and must not hold a finished corpus.
+    Spark and PyArrow reach from every executor, and must not hold a finished corpus. There is
+    at most one shard per shuffle partition.
 
     A null or empty text is stored as the end id alone. Repeated rows are all stored. Null ids
     come first, and texts of one id are ordered by their hash. Other columns are ignored, and an
