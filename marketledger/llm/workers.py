@@ -17,7 +17,7 @@ from marketledger.session import apply_defaults, scratch_folder
 from marketledger.sources.filesystem import Folder
 
 _ARROW_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 8 << 20
+_ARROW_BATCH_BYTES = 4 << 20
 
 # What is derived from a text is many times its size, so batches are worked on in smaller slices.
 _SLICE_BYTES = 2 << 20
