@@ -19,10 +19,8 @@ from marketledger.llm.words import Words
 _CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 32
 
-# Each call of the tokenizer costs as much as a word, so unknown words are encoded in runs, with
-# this word between them.
-_SEPARATOR = " \x01"
-_WORDS_PER_RUN = 128
+# The Latin, Greek and Cyrillic letters, none of which combines with its neighbours.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 # Normalisers that never carry anything across white space.
 _LOCAL_NORMALIZERS = [
@@ -67,14 +65,15 @@ class BatchEncoder(Vocabulary):
         normalizers = _steps(definition["normalizer"], "normalizers")
         first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
         for token in definition["added_tokens"]:
-            if token["rstrip"] or re.search(r"[\s.,]", token["content"]):
+            content = token["content"]
+            if token["rstrip"] or content.isalpha() or re.search(r"[\s.,]", content):
                 return False
         if _BYTE_LEVEL.items() <= first.items():
             return not normalizers and not later
         return (
             first in _WORD_SPLITTERS
             and all(step in _LOCAL_NORMALIZERS for step in normalizers)
-            and all(step["type"] == "ByteLevel" for step in later)
+            and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         )
 
     @cached_property
@@ -82,29 +81,36 @@ class BatchEncoder(Vocabulary):
         return {}
 
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        known = self._known_words
-        encoded = list(map(known.get, words))
-        missing = {n: words[n].decode() for n, ids in enumerate(encoded) if ids is None}
-
-        # A word keeps its ids between separators if it begins, but does not end, with white space.
-        inner = [n for n, word in missing.items() if word[0] in " \n" and not word[-1].isspace()]
-        for start in range(0, len(inner), _WORDS_PER_RUN):
-            run = inner[start : start + _WORDS_PER_RUN]
-            for n, ids in zip(run, self._encode_run([missing[n] for n in run])):
-                encoded[n] = ids
-
-        for n, word in missing.items():
-            if encoded[n] is None:
-                encoded[n] = self._ids(word)
-            if len(known) < _CACHED_WORDS and len(words[n]) <= _LONGEST_CACHED_WORD:
-                known[words[n]] = encoded[n]
-        return encoded
-
-    def _encode_run(self, words: Sequence[str]) -> list[bytes]:
-        """The ids of each word, or nothing if the separator's ids also turn up within a word."""
-        separator = self._ids(_SEPARATOR)
-        parts = self._ids(_SEPARATOR.join(words)).split(separator) if separator else []
-        return parts if len(parts) == len(words) and not any(len(p) % 4 for p in parts) else []
+        known, spellings = self._known_words, self._spellings
+        tokenize = self.tokenizer.model.tokenize
+        spaces = "".join(c for c in map(chr, spellings) if c.isspace())
+        letters = "".join(c for c in map(chr, spellings) if c.isalpha())
+        is_plain = re.compile(f"[{spaces}]?[{letters}]+").fullmatch
+
+        def encode(word: bytes) -> bytes:
+            # A plain word is one pre-token. Handing it straight to the model is much faster.
+            if is_plain(text := word.decode()):
+                ids = array("I", [t.id for t in tokenize(text.translate(spellings))]).tobytes()
+            else:
+                ids = self._ids(text)
+            if len(known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+                known[word] = ids
+            return ids
+
+        return [ids or encode(word) for word, ids in zip(words, list(map(known.get, words)))]
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the normaliser and pre-tokenizer make of a letter, or of white space before one."""
+        normalizer, spellings = self.tokenizer.normalizer, {}
+        for character in (" ", "\n", *_PLAIN_LETTERS):
+            before = "a" * character.isalpha()
+            sample = f"{before}{character}a"
+            sample = normalizer.normalize_str(sample) if normalizer else sample
+            (piece, _), *more = self.tokenizer.pre_tokenizer.pre_tokenize_str(sample)
+            if not more:
+                spellings[ord(character)] = piece[len(before) : -1]
+        return spellings
 
     def _ids(self, text: str) -> bytes:
         (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)

@@ -38,9 +38,9 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
     """Store each id in ``bits`` bits."""
     if len(ids) and bits_for(int(ids.max())) > bits:
         raise ValueError(f"id {ids.max()} does not fit in {bits} bits")
+    if bits in (8, 16, 32):
+        return ids.astype(f"<u{bits // 8}").tobytes()
     octets = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
-    if bits % 8 == 0:
-        return octets[:, : bits // 8].tobytes()
     runs = np.split(octets, range(_IDS_AT_ONCE, len(octets), _IDS_AT_ONCE))
     digits = (np.unpackbits(run, axis=1, count=bits, bitorder="little") for run in runs)
     return b"".join(np.packbits(run, bitorder="little").tobytes() for run in digits)

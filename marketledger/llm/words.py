@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +15,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACES = sorted({chr(c).encode()[-2] for c in range(0x80, 0x3001) if chr(c).isspace()})
 
+_IS_LETTER = np.array([chr(code).isalpha() for code in range(256)])
+
 
 @dataclass(frozen=True)
 class Words:
@@ -40,7 +41,7 @@ class Words:
     def with_leading_space(cls, texts: pa.Array) -> Words:
         """Cut texts wherever a space or line break follows something that is no white space.
 
-        A full stop or comma after an ASCII letter begins a word too, so that fewer words differ.
+        A full stop or comma after a Latin-1 letter begins a word too, so that fewer words differ.
         Nothing is lost, and the vocabulary is binary.
         """
         encoded = texts.cast(pa.large_binary()).to_pylist()
@@ -51,7 +52,8 @@ class Words:
         last, before = content[spaces - 1], content[spaces - 2]
         may_be_space = (last <= ord(" ")) | ((last >= 0x80) & np.isin(before, _IN_WIDE_SPACES))
         marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
-        follows_letter = np.isin(content[marks - 1], list(string.ascii_letters.encode()))
+        last, before = content[marks - 1], content.take(marks - 2, mode="wrap")
+        follows_letter = _IS_LETTER[np.where(last < 0x80, last, (last + 0x40) * (before == 0xC3))]
         is_cut = np.zeros(len(content), bool)
         is_cut[spaces[~may_be_space]] = is_cut[marks[follows_letter]] = is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)

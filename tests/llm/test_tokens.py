@@ -78,7 +78,8 @@ def test_a_batch_is_encoded_like_each_whole_text(name, prefixed):
         definition["pre_tokenizer"]["add_prefix_space"] = True
     encoder = BatchEncoder(json.dumps(definition))
 
-    for batch in (texts[:100], texts, ["with \x01 the\x01 separator"], [" ", ""], []):
+    characters = [f"{c} {c}{c}. x{c}y\n{c}a{c}, {c}\n" for c in map(chr, range(0x600))]
+    for batch in (texts[:100], texts, characters, [" ", ""], []):
         lengths, ids = encoder.encode(pa.array(batch, pa.string()))
         assert lengths.tolist() == [len(ids_of(encoder, text)) for text in batch]
         assert ids.tolist() == [token for text in batch for token in ids_of(encoder, text)]
