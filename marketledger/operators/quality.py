@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from marketledger.sources.schemas import DAY_KEY, VERSION
 ITEM_CHECK_KEY = ["amazon_order_id", "asin", "marketplace_id", "country"]
 ASIN_CHECK_KEY = ["country", "marketplace_id", "asin"]
 
+_BATCH = [*DAY_KEY, "ingested_at"]
+
 
 def expected_days(tables: Sequence[DataFrame], days: Sequence[date] | None = None) -> DataFrame:
     """Every seller and scope in the tables on each of ``days``, by default on all their days.
@@ -40,31 +42,21 @@ def expected_days(tables: Sequence[DataFrame], days: Sequence[date] | None = Non
 def key_counts(history: DataFrame, key: Sequence[str], prefix: str) -> DataFrame:
     """Time, rows and distinct keys of each day's latest batch. Keys with a null do not count."""
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
-    return (
-        latest_batch(history)
-        .groupBy(*DAY_KEY, "ingested_at", *key)
-        .count()
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.max("ingested_at").alias(f"{prefix}_latest_ingested_at"),
-            F.sum("count").alias(f"{prefix}_row_count"),
-            F.count_if(is_complete).alias(f"{prefix}_distinct_key_count"),
-        )
+    counts = _of_latest_batch(
+        history.groupBy(*_BATCH, *key).count(),
+        F.sum("count").alias(f"{prefix}_row_count"),
+        F.count_if(is_complete).alias(f"{prefix}_distinct_key_count"),
     )
+    return counts.withColumnRenamed("ingested_at", f"{prefix}_latest_ingested_at")
 
 
 def country_row_counts(daily_agg: DataFrame) -> DataFrame:
     """In each day's latest batch: the countries that have several rows, and the total rows."""
-    return (
-        latest_batch(daily_agg)
-        .groupBy(*COUNTRY_KEY)
-        .count()
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.count_if(F.col("count") > 1).alias("duplicate_group_count"),
-            total("count", is_total_row()).alias("summary_rows"),
-        )
-    )
+    return _of_latest_batch(
+        daily_agg.groupBy(*COUNTRY_KEY, "ingested_at").count(),
+        F.count_if(F.col("count") > 1).alias("duplicate_group_count"),
+        total("count", is_total_row()).alias("summary_rows"),
+    ).drop("ingested_at")
 
 
 def validation_report(
@@ -84,7 +76,7 @@ def validation_report(
         country_row_counts(daily_agg),
         latest_totals.groupBy(*DAY_KEY).agg(F.count("*").alias("view_rows")),
     ]
-    report = reduce(lambda left, right: left.join(right, DAY_KEY, "left"), findings, days)
+    report = days.join(_side_by_side(findings), DAY_KEY, "left")
     verdicts = {
         "duplicates_result": _verdict(F.col("duplicate_group_count") == 0),
         "total_row_result": _verdict(F.col("summary_rows") == 1),
@@ -202,5 +194,20 @@ def reconcile_asin_units(daily_agg: DataFrame, asin_daily: DataFrame) -> DataFra
     )
 
 
+def _of_latest_batch(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Measure every batch and keep each day's latest, which takes one scan and no join."""
+    batches = rows.dropna(subset=_BATCH).groupBy(*_BATCH).agg(*measures)
+    return newest_row(batches, DAY_KEY, ["ingested_at"])
+
+
+def _side_by_side(findings: Sequence[DataFrame]) -> DataFrame:
+    """One row per day, from tables that each have at most one and columns of their own."""
+    # In a chain of joins on partition columns, dynamic pruning would copy all earlier links
+    # into each later one, and the plan would grow exponentially.
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+    measures = [F.max(name).alias(name) for name in stacked.columns if name not in DAY_KEY]
+    return stacked.groupBy(*DAY_KEY).agg(*measures)
+
+
 def _verdict(passed: Column) -> Column:
     return F.when(passed, "PASS").otherwise("FAIL")

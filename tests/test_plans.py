@@ -10,9 +10,11 @@ from marketledger.operators.order_feed import current_orders, lines_of, orders_n
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import newest_batch
+from marketledger.plans.validation import SalesHistory, validate_history
 from marketledger.queries.stock import days_of_cover
 from marketledger.session import apply_defaults
-from marketledger.sources.inputs import Inputs, Selection
+from marketledger.sources.inputs import Inputs, Selection, days_of
+from marketledger.sources.schemas import DAY_KEY
 from tests.builders import DAY, MARKETPLACES, asin_row, at, day, sighting
 
 
@@ -133,6 +135,22 @@ def test_a_selection_prunes_folders(inputs, warehouse, plan_of):
     assert "DataFilters: []" in plan
 
 
+def test_validating_partitioned_tables_scans_once_per_check(spark, data_dir, warehouse, plan_of):
+    inputs = Inputs(spark, data_dir)
+    selection = Selection(days=days_of(inputs.read("order_items_history"))[:2])
+    for name, source in {
+        "order_items_raw": "order_items_history",
+        "orders_daily_agg": "daily_agg_history",
+        "sales_asin_daily": "asin_daily_history",
+    }.items():
+        warehouse.copy_in(name, selection.apply(inputs.read(source)))
+    days = inputs.read("daily_agg_history").select(*DAY_KEY).distinct()
+
+    report = validate_history(SalesHistory.of_warehouse(warehouse), selection, days)
+
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*snapshot_date", plan_of(report))) == 4
+
+
 def test_a_time_window_reaches_the_parquet_scan(cluster_like, inputs, plan_of):
     inputs.add("order_feed", sighting("A"))
     feed = Inputs(cluster_like, inputs.folder).read("order_feed")
