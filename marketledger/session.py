@@ -65,6 +65,8 @@ def apply_defaults(spark: SparkSession) -> None:
         defaults["spark.sql.adaptive.skewJoin.skewedPartitionFactor"] = "2"
         defaults["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "8m"
         defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
+        # A few years of daily folders are listed sooner than a task is started for each.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
     elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         # Adaptive execution merges small partitions but never makes more, so start with many.
         initial = max(2048, 4 * cores)
