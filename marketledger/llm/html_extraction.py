@@ -32,9 +32,9 @@ def extract_main_text(pages: DataFrame, panel_size: int = 32) -> DataFrame:
     A page that is alone on its host has no known template, and is judged by its structure.
 
     Null or empty HTML gives an empty text. Pages whose URL is null or has no host are treated as
-    one host. Copies of a page, and repeated rows, do not make its text a template; a row that is
-    repeated more than ``panel_size`` times is judged alone. Other columns are ignored, and an
-    empty table gives an empty result.
+    one host. Copies of a page, and repeated rows, do not make its text a template, and a row gets
+    the same text however often it is repeated. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     prepare_workers(pages.sparkSession)
     hosted = pages.select(
@@ -43,22 +43,23 @@ def extract_main_text(pages: DataFrame, panel_size: int = 32) -> DataFrame:
         readable(F.col("html")).alias("html"),
         F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1)).alias("host"),
         F.xxhash64("page_id", "url", "html").alias("page_hash"),
-        F.spark_partition_id().alias("input_part"),
     )
     load = F.max(F.floor(F.octet_length("html") / _BYTES_PER_PAGE) + 1)
     sizes = hosted.groupBy("host", "page_hash").agg(load.alias("load"), F.count("*").alias("rows"))
     sizes = materialize(sizes)
     panels = sizes.groupBy("host").agg(F.ceil(F.sum("load") / panel_size).alias("panels"))
-    # A hash cannot split the repeats of one row, so those of a frequent one go by their partition.
-    frequent = sizes.where(F.col("rows") > panel_size).select("page_hash", "rows")
-    panel = F.when(F.isnull("rows"), F.pmod("page_hash", F.coalesce("panels", F.lit(1))))
+    panel = F.pmod("page_hash", F.coalesce("panels", F.lit(1)))
+
+    # A hash cannot split the repeats of a row, so a frequent one enters its panel once, counted.
+    frequent = materialize(sizes.where(F.col("rows") > panel_size).select("page_hash"))
+    counted = hosted.join(frequent, "page_hash", "left_semi").groupBy(*hosted.columns).count()
+    single = hosted.join(frequent, "page_hash", "left_anti").withColumn("count", F.lit(1))
 
     result = hosted.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
     return (
-        hosted.join(materialize(panels.where("panels > 1")), "host", "left")
-        .join(materialize(frequent), "page_hash", "left")
-        .withColumn("panel", panel.otherwise(F.xxhash64("page_hash", "input_part")))
-        .select("host", "panel", "page_id", "url", "html")
+        single.unionByName(counted)
+        .join(materialize(panels.where("panels > 1")), "host", "left")
+        .select("host", panel.alias("panel"), "page_id", "url", "html", "count")
         .groupBy("host", "panel")
         .applyInArrow(_extract, result)
     )
@@ -67,8 +68,10 @@ def extract_main_text(pages: DataFrame, panel_size: int = 32) -> DataFrame:
 def _extract(panel: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pages = Counter()
     for batch in panel:
+        counts = batch["count"].to_pylist()
         batch = batch.select(["page_id", "url", "html"]).rename_columns(["page_id", "url", "text"])
-        pages.update(zip(*batch.to_pydict().values()))
+        for row, count in zip(zip(*batch.to_pydict().values()), counts):
+            pages[row] += count
 
     # A fixed order makes the wrapper independent of the order in which rows arrive.
     sources = sorted({html for *_, html in pages})

@@ -115,6 +115,17 @@ def test_a_hot_host_is_split_and_odd_rows_are_kept(spark):
     assert rows(extract_main_text(documents(spark, [], SCHEMA))) == []
 
 
+def test_repeated_rows_lose_the_template_of_their_host(spark):
+    repeats = {1: 1, 2: 1, 3: 2, 4: 32, 5: 33, 6: 70}
+    numbers = [n for n, count in repeats.items() for _ in range(count)]
+    pages = [(n, f"https://site.test/{n}", page("unnamed", n)) for n in numbers]
+
+    texts = rows(extract_main_text(documents(spark, pages, SCHEMA)), "page_id", "text")
+
+    assert [n for n, _ in texts] == numbers
+    assert sum(text.split("\n") != article(n) for n, text in texts) == 0
+
+
 def test_the_query_finds_the_article_element_of_the_sample_pages(spark, data_dir):
     def expected(source):
         blocks = re.split(r"</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", source)[1])
