@@ -2,11 +2,13 @@
 
 A host's pages are dealt by their hash into panels of a few dozen, which is plenty to tell its
 template from its content. Each panel induces its own wrapper, so every page is evidence, is
-parsed once and shuffled once, and a host of any size is spread over the whole cluster.
+parsed once and shuffled once, and a host of any size is spread over the whole cluster. A panel
+has as many pages whatever their size; its task holds their trees of text, but not their HTML.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import islice
 
 import pyarrow as pa
@@ -19,9 +21,6 @@ from marketledger.llm.workers import prepare_workers, readable
 from marketledger.llm.wrappers import main_texts
 from marketledger.session import materialize
 
-# A page counts once for each so many bytes, so that a panel's HTML fits in memory.
-_BYTES_PER_PAGE = 128 << 10
-
 _ROWS_AT_ONCE = 64
 
 
@@ -44,10 +43,8 @@ def extract_main_text(pages: DataFrame, panel_size: int = 32) -> DataFrame:
         F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1)).alias("host"),
         F.xxhash64("page_id", "url", "html").alias("page_hash"),
     )
-    load = F.max(F.floor(F.octet_length("html") / _BYTES_PER_PAGE) + 1)
-    sizes = hosted.groupBy("host", "page_hash").agg(load.alias("load"), F.count("*").alias("rows"))
-    sizes = materialize(sizes)
-    panels = sizes.groupBy("host").agg(F.ceil(F.sum("load") / panel_size).alias("panels"))
+    sizes = materialize(hosted.groupBy("host", "page_hash").agg(F.count("*").alias("rows")))
+    panels = sizes.groupBy("host").agg(F.ceil(F.count("*") / panel_size).alias("panels"))
     panel = F.pmod("page_hash", F.coalesce("panels", F.lit(1)))
 
     # A hash cannot split the repeats of a row, so a frequent one enters its panel once, counted.
@@ -66,16 +63,19 @@ def extract_main_text(pages: DataFrame, panel_size: int = 32) -> DataFrame:
 
 
 def _extract(panel: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = Counter()
+    pages, trees = Counter(), {}
     for batch in panel:
         counts = batch["count"].to_pylist()
         batch = batch.select(["page_id", "url", "html"]).rename_columns(["page_id", "url", "text"])
-        for row, count in zip(zip(*batch.to_pydict().values()), counts):
-            pages[row] += count
+        for page_id, url, html, count in zip(*batch.to_pydict().values(), counts):
+            source = sha256(html.encode()).digest()
+            if source not in trees:
+                trees[source] = parse_page(html)
+            pages[page_id, url, source] += count
 
     # A fixed order makes the wrapper independent of the order in which rows arrive.
-    sources = sorted({html for *_, html in pages})
-    texts = dict(zip(sources, main_texts([parse_page(html) for html in sources])))
-    results = ((page_id, url, texts[html]) for page_id, url, html in pages.elements())
+    sources = sorted(trees)
+    texts = dict(zip(sources, main_texts([trees[source] for source in sources])))
+    results = ((page_id, url, texts[source]) for page_id, url, source in pages.elements())
     while rows := list(islice(results, _ROWS_AT_ONCE)):
         yield pa.record_batch(list(zip(*rows)), schema=batch.schema)

@@ -6,6 +6,7 @@ import re
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketledger.llm import queries
 from marketledger.llm.html_extraction import extract_main_text
@@ -126,6 +127,17 @@ def test_repeated_rows_lose_the_template_of_their_host(spark):
     assert sum(text.split("\n") != article(n) for n, text in texts) == 0
 
 
+def test_large_pages_lose_the_template_of_their_host(spark):
+    pages = [(n, f"https://site.test/{n}", page("unnamed", n)) for n in range(1, 9)]
+    script = F.concat(F.lit("<script>"), F.repeat(F.lit("x"), 4 << 20), F.lit("</script>"))
+    large = documents(spark, pages, SCHEMA).withColumn("html", F.concat("html", script))
+
+    texts = rows(extract_main_text(large), "page_id", "text")
+
+    assert len(texts) == len(pages)
+    assert sum(text.split("\n") != article(n) for n, text in texts) == 0
+
+
 def test_the_query_finds_the_article_element_of_the_sample_pages(spark, data_dir):
     def expected(source):
         blocks = re.split(r"</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", source)[1])
