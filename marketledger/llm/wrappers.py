@@ -145,17 +145,31 @@ class Wrapper:
         slot.children = merged + slot.children[taken:]
 
     def _main_child(self, children: Sequence[Node]) -> Node | None:
-        """The one child that holds the content, unless the content is spread over several."""
+        """The one child that holds the content, unless the content is spread over several.
+
+        The weights decide. Tags settle what they leave open: no slot dominates, the dominant one
+        has too few pages to tell what varies, or the varying headline is only in the tagged child.
+        """
+        dominant, declared = self._dominant_child(children), self._declared_child(children)
+        if dominant is None or declared is None:
+            return dominant or declared
+        is_unproven = len(self._slot_of[dominant].nodes) < _MIN_PAGES
+        is_untitled = self._is_titled(declared) and not self._is_titled(dominant)
+        return declared if is_unproven or is_untitled else dominant
+
+    def _declared_child(self, children: Sequence[Node]) -> Node | None:
         for tag in ("main", "article"):
             declared = [child for child in children if _holds(child, tag)]
-            titled = [child for child in children if _holds(child, "h1") and self._weight(child)]
+            titled = [child for child in children if self._is_titled(child)]
             declared = [child for child in declared if child in titled] or declared
             is_teaser = tag == "article" and any(
                 child not in declared and _holds(child, "p") for child in titled
             )
             if len(declared) == 1 and not is_teaser:
                 return declared[0]
+        return None
 
+    def _dominant_child(self, children: Sequence[Node]) -> Node | None:
         weights = {child: self._weight(child) * (1 + 2 * _holds(child, "h1")) for child in children}
         best = max(children, key=weights.get, default=None)
         if best is None or best.tag not in _LAYOUT:
@@ -166,6 +180,9 @@ class Wrapper:
                 return None
         return best if weights[best] > _DOMINANT_SHARE * sum(weights.values()) else None
 
+    def _is_titled(self, node: Node) -> bool:
+        return _holds(node, "h1") and self._weight(node) > 0
+
     def _weight(self, node: Node) -> float:
         slot = self._slot_of[node]
         return slot.varying / max(len(slot.nodes), 1)

@@ -59,6 +59,22 @@ def test_only_other_pages_reveal_an_unnamed_template():
     assert "Read us daily." in extracted(page("unnamed", 1))[0]
 
 
+@pytest.mark.parametrize("tagged", ["<main><p>Welcome.</main>", "<article><p>{}</article>"])
+def test_the_dominant_varying_slot_outweighs_a_tag(tagged):
+    pages = [f"{tagged.format(prose(n + 50, 4))}<div><p>{prose(n)}</div>" for n in range(6)]
+
+    assert sum(text != prose(n) for n, text in enumerate(extracted(*pages))) == 0
+
+
+def test_tags_settle_what_the_weights_leave_open():
+    tied = [f"<article><p>{prose(n)}</article><div><p>{prose(n + 50)}</div>" for n in range(6)]
+    assert extracted(*tied) == [prose(n) for n in range(6)]
+
+    titled = [f"<article><h1>{n}</h1></article><div><p>{prose(n)}</div>" for n in range(6)]
+    assert extracted(*titled) == [str(n) for n in range(6)]
+    assert extracted(f"<main><p>Alone.</main><div><p>{NOTICE}</div>") == ["Alone."]
+
+
 def test_copies_and_shared_sentences_do_not_become_template():
     copies = [page("semantic", 1, other=f"advert {n}") for n in range(8)]
     assert set(extracted(*copies, page("semantic", 2))) == {"\n".join(article(n)) for n in (1, 2)}
