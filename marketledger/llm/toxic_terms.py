@@ -9,7 +9,7 @@ from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, islice, product
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -31,10 +31,6 @@ _STAND_INS = str.maketrans(
     "oeastbas1",
 )
 
-# A "1" may be either of these, so it stays in the text, and terms are also spelled with it.
-_LIKE_ONE = "il"
-_MAX_SPELLINGS = 32
-
 # "!" is a letter only inside a word, and a longer run of "$" or "@" after one is decoration.
 _TOKEN = re.compile(r"[@$]{0,2}[^\W_]+(?:(?:[@$]{1,2}|!)[^\W_]+)*(?:[@$]{1,2}(?![@$]))?")
 
@@ -89,11 +85,16 @@ class Lexicon:
         if not self._automaton:
             return []
         matches, excused = [], []
-        for end, (length, term) in self._automaton.iter(f" {folded}"):
-            if term is None:
-                excused.append((end - length, end))
-            elif not (term.endswith("*") and folded[end] == " "):
-                matches.append((end - length, self.weights[term], term, end))
+        text = f" {folded}"
+        for end, entries in self._automaton.iter(_with_ones(text)):
+            for pattern, term in entries:
+                start = end - len(pattern)
+                if not _spells(text[start + 1 : end + 1], pattern):
+                    continue
+                if term is None:
+                    excused.append((start, end))
+                elif not (term.endswith("*") and folded[end] == " "):
+                    matches.append((start, self.weights[term], term, end))
 
         excused.sort()
         starts = [start for start, _ in excused]
@@ -112,13 +113,22 @@ class Lexicon:
         for phrase, term in [*terms, *((phrase, None) for phrase in self.exceptions)]:
             if folded := fold(phrase):
                 pattern = f" {folded}" if phrase.endswith("*") else f" {folded} "
-                choices = [f"{letter}1" if letter in _LIKE_ONE else letter for letter in pattern]
-                for spelling in islice(product(*choices), _MAX_SPELLINGS):
-                    automaton.add_word("".join(spelling), (len(pattern), term))
+                key = _with_ones(pattern)
+                automaton.add_word(key, (*automaton.get(key, ()), (pattern, term)))
         automaton.make_automaton()
         return automaton
 
 
+def _with_ones(text: str) -> str:
+    """A "1" may be an "i" or an "l", so the automaton reads all three alike."""
+    return text.replace("i", "1").replace("l", "1")
+
+
+def _spells(hit: str, pattern: str) -> bool:
+    """Whether a hit of the automaton differs from its pattern only where it has a "1"."""
+    return hit == pattern or all(seen in (wanted, "1") for seen, wanted in zip(hit, pattern))
+
+
 # Common English abuse, weighted by how rarely each term is meant innocently.
 STARTER_LEXICON = Lexicon(
     weights={

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -37,6 +38,17 @@ def test_disguises_are_seen_through(text, term):
     assert found(text) == [term]
 
 
+def test_a_one_stands_for_any_i_or_l_of_a_long_phrase():
+    phrase = "i will kill you"
+    choices = [f"{letter}1" if letter in "il" else letter for letter in phrase]
+    spellings = ["".join(letters) for letters in product(*choices)]
+    term, exception = Lexicon({phrase: 1.0}), Lexicon({"kill": 1.0}, exceptions=[phrase])
+
+    assert sum(found(text, term) == [phrase] for text in spellings) == 128
+    assert not any(found(text, exception) for text in spellings)
+    assert found("lil ill 1il 111 lll", Lexicon({"lil": 0.5, "ill": 1.0})) == ["lil", "ill"] * 2
+
+
 def test_parts_of_words_and_exception_phrases_do_not_count():
     assert found("ioser, oxymoron, a knee-jerk reply and soap scum") == []
     assert found("soap scum, you scum") == ["scum"]
