@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketledger.llm.documents import labelled_sample
+from marketledger.llm.near_dedup import near_duplicates
 from marketledger.llm.toxic_terms import STARTER_LEXICON, Lexicon, fold_texts
 from marketledger.llm.workers import map_texts
 from marketledger.session import materialize
@@ -27,9 +28,6 @@ _MIN_EVIDENCE = 9.0
 
 _STEM_LENGTHS = range(4, 11)
 
-# Each toxic example vouches for this many of its terms: those with the most evidence.
-_TERMS_PER_EXAMPLE = 3
-
 # The odds that a text is toxic grow with this power of its rate.
 _STEEPNESS = 4
 
@@ -58,15 +56,16 @@ def learn_lexicon(
 
     ``labels`` has ``doc_id`` and ``label``, which is 1 for toxic. At most ``max_examples``
     documents are read, and at most ``max_terms`` terms are collected. A term weighs the share of
-    its mentions that are toxic. Words that only accompany abuse, as those of a much-copied toxic
-    text do, are left out. The midpoint is fitted last. Without examples of both kinds, ``start``
-    is returned as it is.
+    its mentions that are toxic. Exact and near copies count once, so that the innocent words of a
+    much-copied toxic text are not learned. The midpoint is fitted last. Without examples of both
+    kinds, ``start`` is returned as it is.
     """
     sample = labelled_sample(docs, labels, max_examples)
     folded = map_texts(fold_texts, F.col("text"), "string")
-    examples = materialize(sample.select("label", folded.alias("text")))
+    examples = materialize(sample.select("doc_id", "label", folded.alias("text")))
     vocabulary = materialize(
-        examples.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("term"))
+        _without_copies(examples)
+        .select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("term"))
         .where("term != ''")
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("mentions"))
@@ -76,11 +75,8 @@ def learn_lexicon(
         return start
 
     strongest = _telling_terms(vocabulary, toxic / mentions).orderBy(F.desc("evidence"), "term")
-    candidates = {row.term: row for row in strongest.limit(max_terms).collect()}
-    evidence = Lexicon({term: row.evidence for term, row in candidates.items()}, start.exceptions)
     learned = {
-        term: candidates[term].toxic / (candidates[term].mentions + 1)
-        for term in _vouched_terms(examples.where("label = 1"), evidence)
+        row.term: row.toxic / (row.mentions + 1) for row in strongest.limit(max_terms).collect()
     }
     # A given weight counts like one more mention, so that the examples can overrule it.
     revised = {
@@ -132,14 +128,11 @@ def _telling_terms(vocabulary: DataFrame, chance: float) -> DataFrame:
     return vocabulary.unionByName(stems).where(tells).withColumn("evidence", evidence)
 
 
-def _vouched_terms(toxic_examples: DataFrame, evidence: Lexicon) -> list[str]:
-    def strongest(lexicon: Lexicon, folded: str) -> list[str]:
-        terms = sorted(set(lexicon.find(folded)))
-        return sorted(terms, key=lexicon.weights.get)[-_TERMS_PER_EXAMPLE:]
-
-    vouch = _for_each_text(strongest, evidence, pa.list_(pa.string()))
-    vouched = toxic_examples.select(F.explode(map_texts(vouch, F.col("text"), "array<string>")))
-    return sorted(row[0] for row in vouched.distinct().collect())
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example of each label from every group of exact or near copies."""
+    groups = near_duplicates(examples).join(examples.select("doc_id", "label"), "doc_id")
+    firsts = groups.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    return examples.join(F.broadcast(materialize(firsts.select("doc_id"))), "doc_id", "left_semi")
 
 
 def _for_each_text(

@@ -104,6 +104,17 @@ def test_words_and_stems_are_learned_but_not_those_that_only_accompany_them(spar
     assert learn_lexicon(docs, labels(spark, [])) is STARTER_LEXICON
 
 
+def test_every_telling_word_is_learned_and_near_copies_count_once(spark):
+    toxic = [f"{prose(n)} grobnik zlorp quaxx {'snerv' * (n < 8)}" for n in range(12)]
+    toxic += [f"bystander {prose(50)} grobnik {prose(n, 1)}" for n in range(30)]
+    docs = documents(spark, [*toxic, *[prose(n) for n in range(100, 400)]])
+    given = labels(spark, [(n, int(n < len(toxic))) for n in range(400)])
+
+    lexicon = learn_lexicon(docs, given, start=Lexicon({}))
+
+    assert set(lexicon.weights) == {"grobnik", "zlorp", "quaxx", "snerv"}
+
+
 def test_held_out_precision_and_recall(spark, data_dir):
     scored = queries.document_toxicity(spark, data_dir).where("held_out")
     truth = queries.read_labels(spark, data_dir, "toxic")
