@@ -9,11 +9,14 @@ Windows begin and end on multiples of a stride. Items are fingerprinted in every
 that grid, so an unchanged copy has distance 0 wherever it begins. With a stride of 1, windows
 have exactly an item's length; in step 3 they always do.
 
-The corpus is never shuffled. The benchmark is broadcast in shards of bounded size, one per scan.
+A window that shares no shingle with the benchmark has similarity 0, so only the stretches of text
+around shared shingles are shuffled and fingerprinted. That makes a wide radius affordable. The
+benchmark is broadcast in shards of bounded size, one per scan.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -38,13 +41,13 @@ class LeakSearch:
     """What counts as a leak, and how it is searched for.
 
     Every window within ``radius`` bits of 63 is verified, and so is any within twice that which
-    the index turns up anyway. The defaults find most copies in which one word in twenty is
+    the index turns up anyway. The defaults find nearly all copies in which one word in twenty is
     changed, whose similarity is about 0.6. ``max_index_rows`` bounds each broadcast.
     """
 
     threshold: float = 0.5
     shingle_words: int = 5
-    radius: int = 7
+    radius: int = 11
     stride: int = 4
     max_index_rows: int = 2_000_000
 
@@ -180,10 +183,8 @@ def _candidates(docs: DataFrame, shard: DataFrame, stride: int, search: LeakSear
     """The word pairs of each window whose fingerprint is near a passage's."""
     lengths = shard.agg(F.collect_set(F.size("passage"))).first()[0]
     spans = sorted({(length - skip) // stride for length in lengths for skip in range(stride)})
-    starts = F.sequence(F.lit(0), F.size("pairs"), F.lit(stride))
 
-    # Generated code hands a segment's array from step to step without copying it.
-    places = _segments(docs, overlap=max(lengths) - 1).withColumn("start", F.explode(starts))
+    places = _places(docs, shard, lengths, stride, search)
     windows = simhash.with_windows(places, "pairs", stride, spans).withColumn(
         "block", F.explode(simhash.block_keys(F.col("simhash")))
     )
@@ -199,6 +200,33 @@ def _candidates(docs: DataFrame, shard: DataFrame, stride: int, search: LeakSear
     return near.select("doc", "passage_id", window.alias("window")).distinct()
 
 
+def _places(
+    docs: DataFrame, shard: DataFrame, lengths: list[int], stride: int, search: LeakSearch
+) -> DataFrame:
+    """``doc``, ``pairs`` and ``start``, for every window that can hold a shingle of the shard."""
+    width = min(search.shingle_words - 1, *lengths)
+    known = shard.select(F.explode(_shingles("passage", width + 1)).alias("shingle"))
+    is_known = F.xxhash64(F.slice("pairs", F.col("at") + 1, width)) == F.col("shingle")
+    # Generated code hands a segment's array from step to step without copying it.
+    shared = (
+        _segments(docs, overlap=max(lengths) - 1)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("pairs"))))
+        .join(F.broadcast(known), is_known, "left_semi")
+    )
+
+    # A shingle's stretch and both its neighbours hold all its windows, with a stride to spare.
+    size = (math.ceil(max(lengths) / stride) + 1) * stride
+    stretch = F.floor(F.col("at") / size).cast("int")
+    around = F.slice("pairs", F.greatest(stretch - 1, F.lit(0)) * size + 1, 3 * size)
+    first = F.when(stretch > 0, stride).otherwise(0)
+    starts = F.sequence("first", F.lit(2 * size), F.lit(stride))
+    return (
+        shared.select("doc", around.alias("pairs"), first.alias("first"))
+        .distinct()
+        .select("doc", "pairs", F.explode(starts).alias("start"))
+    )
+
+
 def _segments(docs: DataFrame, overlap: int) -> DataFrame:
     """Cut the word pairs of each text into pieces, one of which holds any copy of a passage."""
     last_start = F.greatest(F.size("pairs") - overlap, F.lit(1))

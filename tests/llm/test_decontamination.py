@@ -98,6 +98,16 @@ def test_similarity_is_that_of_the_best_item_sized_window(spark):
     assert found == {n: pytest.approx(best_window(texts[n])) for n in found}
 
 
+def test_shortened_copies_are_found(spark):
+    items = [(n, prose(n, 40)) for n in range(100)]
+    quotes = [" ".join(text.split()[:30]) for _, text in items] * 3
+    texts = [f"{prose(1000 + n, n)} {quote} {prose(2000 + n)}" for n, quote in enumerate(quotes)]
+
+    found = rows(benchmark_overlap(documents(spark, texts), benchmark(spark, items)))
+
+    assert sum(item_id == n % 100 for n, _, _, item_id, _ in found) >= 0.99 * len(texts)
+
+
 def test_odd_rows_and_items(spark):
     item = f"Straße, {prose(1, 20)}."
     items = benchmark(spark, [(8, item), (7, item), (7, item), (1, None), (2, ""), (3, "a b c")])
