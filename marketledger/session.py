@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,8 +40,13 @@ STARTUP_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
+    # With this cache, a session would keep a table's files and columns from its first read.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
 }
 
+# The folders written so far in each open block of temporary steps, the innermost block last.
+_open_blocks: ContextVar[tuple[list[Folder], ...]] = ContextVar("open_blocks", default=())
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -103,23 +110,40 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, outlive_block: bool = False) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, which is what a loop needs.
 
     A checkpoint inherits its plan's size estimate. Joins multiply estimates, so over a dozen
     iterations they grow to millions of digits and planning stalls. A table has its real size.
-    It gets a new folder of its own, which is removed when the application ends.
+    It gets a new folder of its own, which is removed at the end of the innermost block of
+    :func:`temporary_steps`, or of the next with ``outlive_block``, or else with the application.
     """
-    spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_temporary("step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark, blocks = rows.sparkSession, _open_blocks.get()
+    folder = Folder(spark, shared_folder(spark)).new_temporary("step")
+    if owners := blocks[:-1] if outlive_block else blocks:
+        owners[-1].append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what :func:`materialize` writes within the block as soon as the block ends."""
+    folders: list[Folder] = []
+    entered = _open_blocks.set((*_open_blocks.get(), folders))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(entered)
+        for folder in folders:
+            folder.remove_if_own()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in running]
 
 

@@ -1,13 +1,21 @@
-"""The few file operations that tables need, on whatever file system the session can reach."""
+"""The few file operations that tables need, on whatever file system the session can reach.
+
+Nothing can be removed through them but the folders that this process has made, under names that
+did not exist before. What earlier executions left is for a retention policy to clear.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made and not removed yet.
+_made: set[str] = set()
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
@@ -24,6 +32,22 @@ class Folder:
         """The folder's address with its file system, as readers outside Hadoop need it."""
         return self._fs.makeQualified(self._root).toUri().toASCIIString()
 
+    @property
+    def path(self) -> str:
+        """The folder's address with its file system, as Spark takes it."""
+        return self._fs.makeQualified(self._root).toString()
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._root.getName()
+
+    def child(self, name: str) -> Folder:
+        """A folder below this one."""
+        below = copy(self)
+        below._root = self._hadoop.Path(self._root, name)
+        return below
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         return self._fs.exists(self._root)
@@ -67,12 +91,28 @@ class Folder:
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
         context.rename(draft, self._hadoop.Path(self._root, name), options)
 
-    def new_temporary(self, purpose: str) -> str:
+    def make(self, name: str) -> Folder:
+        """Make a subfolder that does not exist yet. This process may remove it again."""
+        made = self.child(name)
+        if made.exists():
+            raise FileExistsError(f"{made.path} exists already")
+        self._fs.mkdirs(made._root)
+        _made.add(made.path)
+        return made
+
+    def new_temporary(self, purpose: str) -> Folder:
         """Make a subfolder under a new name, which is removed when the application ends."""
-        made = self._hadoop.Path(self._root, f"{purpose}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return made.toString()
+        made = self.make(f"{purpose}-{uuid.uuid4().hex}")
+        self._fs.deleteOnExit(made._root)
+        return made
+
+    def remove_if_own(self) -> None:
+        """Remove the folder if this process made it, or wrote it into one that it made."""
+        path = self.path
+        if path in _made or path.rpartition("/")[0] in _made:
+            self._fs.delete(self._root, True)
+            self._fs.cancelDeleteOnExit(self._root)
+            _made.discard(path)
 
     def _matches(self, pattern: str, parent=None):
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", (parent or self._root).toString())
