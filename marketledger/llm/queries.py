@@ -1,7 +1,8 @@
 """Each corpus operator over a folder of tables, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages``, each as ``<name>.parquet``.
-A constant ``<NAME>_SQL`` states a query's result, or its fixed part, in plain DuckDB SQL.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and
+``conversations``, each as ``<name>.parquet``. A constant ``<NAME>_SQL`` states a query's result, or
+its fixed part, in plain DuckDB SQL.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketledger.llm.conversation_trie import prefix_trie
 from marketledger.llm.decontamination import benchmark_overlap
 from marketledger.llm.documents import text_of
 from marketledger.llm.exact_dedup import exact_duplicates
@@ -17,18 +19,24 @@ from marketledger.llm.minhash import Similarity
 from marketledger.llm.mixing import Mix, mix_sources, plain_text_share
 from marketledger.llm.near_dedup import near_duplicates
 from marketledger.llm.quality import fit_quality_model, quality_scores
+from marketledger.llm.substring_dedup import remove_repeated_substrings
 from marketledger.llm.token_counts import token_counts
 from marketledger.llm.token_files import read_token_files, write_token_files
 from marketledger.llm.toxicity import learn_lexicon, toxicity_scores
 from marketledger.llm.url_filter import UrlRule, judge_urls
 from marketledger.llm.vocabulary import tokenizer_file
-from marketledger.session import apply_defaults, scratch_folder
+from marketledger.llm.whitening import fit_whitening, identity_error, is_usable, whitened
+from marketledger.session import apply_defaults, materialize, scratch_folder
 
 TRAINING_MIX = Mix(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 CONTEXT_TOKENS = 1024
 END_OF_DOCUMENT_ID = 1
 
+# Embeddings are compared and whitened in fixed point, with this many steps from 0 to 1.
+EMBEDDING_STEPS = 256
+WHITENED_COMPONENTS = 4
+
 URL_RULES = (
     UrlRule("block", "net", "/"),
     UrlRule("allow", "example.net", "/en/"),
@@ -161,6 +169,109 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
+    trimmed = remove_repeated_substrings(read_table(spark, data_dir, "documents"), min_bytes=200)
+    return trimmed.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate on each of the four strongest components.
+
+    Entries are rounded down to fixed point, and vectors that are then equal are fitted only once.
+    ``deviation`` is a vector's squared distance from the mean times the square of ``n``, exactly,
+    or null beyond 64 bits. Unusable vectors get no rows, nor do components without variance.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    rounded = F.transform("embedding", lambda c: F.floor(c.cast("double") * EMBEDDING_STEPS))
+    vectors = embeddings.select("vec_id", rounded.alias("embedding"))
+    distinct = materialize(vectors.select("embedding").distinct())
+    model = fit_whitening(distinct).top(WHITENED_COMPONENTS)
+
+    def square(entry: Column, total: Column) -> Column:
+        distance = F.try_subtract(F.try_multiply("n", entry), total)
+        return F.try_multiply(distance, distance)
+
+    sums = F.lit([str(total) for total in model.sums]).try_cast("array<long>")
+    squares = F.zip_with("embedding", sums, square)
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        vectors.withColumn("n", F.lit(model.count).cast("long"))
+        .withColumn("deviation", F.aggregate(squares, F.lit(0).cast("long"), F.try_add))
+        .select("*", F.posexplode(whitened(F.col("embedding"), model)).alias("place", "whitened"))
+        .select(
+            *["vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened"],
+            shares[F.col("place")].alias("explained"),
+            F.lit(identity_error(distinct, model)).alias("identity_error"),
+        )
+    )
+
+
+EMBEDDING_DEVIATIONS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor({EMBEDDING_STEPS} * c::DOUBLE)::BIGINT FOR c IN embedding] AS x
+    FROM embeddings WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)
+), totals AS (
+    SELECT dimension, count(*) AS n, sum(x[dimension]) AS total
+    FROM (SELECT DISTINCT x, generate_subscripts(x, 1) AS dimension FROM vectors) GROUP BY ALL
+)
+SELECT vec_id, n, sum((n * entry - total) * (n * entry - total))::BIGINT AS deviation
+FROM (SELECT vec_id, generate_subscripts(x, 1) AS dimension, unnest(x) AS entry FROM vectors)
+JOIN totals USING (dimension) GROUP BY ALL
+"""
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its members and what sharing it saves."""
+    return describe_trie(read_table(spark, data_dir, "conversations"))
+
+
+def describe_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of a prefix trie, each with a digest of the conversations that end there."""
+    return prefix_trie(turns, conv_ids).with_ending_digests().drop("node", "parent", "last_turn")
+
+
+def trie_nodes_sql(turns: str) -> str:
+    """:func:`describe_trie` of a statement's turns, for the ids in ``conversations``."""
+    return f"""
+WITH turns AS ({turns}), said AS (
+    SELECT conv_id, list([coalesce(role, ''), coalesce(text, '')]
+                         ORDER BY turn NULLS FIRST) AS turns
+    FROM turns GROUP BY conv_id
+), prefixes AS (
+    SELECT conv_id, coalesce(turns, []) AS whole, unnest(range(len(whole) + 1)) AS depth
+    FROM (SELECT DISTINCT conv_id FROM conversations) LEFT JOIN said USING (conv_id)
+), nodes AS (
+    SELECT whole[:depth] AS prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+           sha256(coalesce(string_agg(conv_id, ',' ORDER BY conv_id)
+                           FILTER (depth = len(whole)), '')) AS ends_sha256
+    FROM prefixes GROUP BY ALL
+), linked AS (
+    SELECT nodes.*,
+           (SELECT conv_id FROM nodes AS above
+            WHERE nodes.depth > 0 AND above.prefix = nodes.prefix[:-2]) AS parent_conv_id,
+           (SELECT count(*) FROM nodes AS below
+            WHERE below.depth > 0 AND below.prefix[:-2] = nodes.prefix) AS n_children
+    FROM nodes
+), subtrees AS (
+    SELECT prefix[:top] AS prefix, count(*) FILTER (n_children = 0) AS n_leaves,
+           coalesce(sum((n_convs - 1) * length(prefix[-1][2])), 0)::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS top FROM linked) GROUP BY 1
+)
+SELECT conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens, ends_sha256
+FROM linked JOIN subtrees USING (prefix)
+"""
+
+
+CONVERSATION_PREFIXES_SQL = trie_nodes_sql("FROM conversations")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
