@@ -15,7 +15,9 @@ from marketledger.operators.run_diagnostics import item_stats_by_country
 from marketledger.operators.run_status import HEADLINE_COUNTS, with_asin_row_count
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.sales_tables import orders_daily_agg
+from marketledger.operators.write_counts import STRICT_TABLE
 from marketledger.sources.marketplaces import Marketplaces
+from marketledger.sources.schemas import SALES_TABLES
 
 # The statistics that a detailed reply must give for every country.
 COUNTRY_STATISTICS = [
@@ -33,8 +35,9 @@ def with_reply(
 ) -> DataFrame:
     """Add to each run's status its ``reply``: outcome, figures, time window and breakdown.
 
-    Debug runs and runs that did not ask for a compact reply also get statistics per country
-    and the :func:`debug_sections`.
+    Under ``bq`` it has the status's ``writes``, by table, and under ``bq_insert_failed_tables`` the
+    table that failed the run. Debug runs and runs that did not ask for a compact reply also get
+    statistics per country and the :func:`debug_sections`.
     """
     breakdown = (
         orders_daily_agg(sales, marketplaces)
@@ -61,12 +64,16 @@ def with_reply(
     details = F.struct(
         *["parsed_orders_len", "breakdown_orders_count_sum", "order_items_by_country"],
         *["parsed_status_breakdown", "list_orders", "list_orders_by_country", "order_items_sample"],
-        F.struct("by_marketplace_id").alias("agg_pre"),
+        F.expr("struct(parsed_orders_len AS total_orders, by_marketplace_id) AS agg_pre"),
     )
+    writes = F.struct("dry", *[F.col("writes")[name].alias(name) for name in SALES_TABLES])
+    refusing = F.when(F.col("stage") == "bq_insert", F.lit([STRICT_TABLE]))
     reply = F.struct(
         *["run_id", "scope", "snapshot_date", "ok", "status", "stage", "error"],
         *[*HEADLINE_COUNTS, "asin_stats_count", "orders_raw_total", "orders_canceled_total"],
         "breakdown",
+        writes.alias("bq"),
+        refusing.alias("bq_insert_failed_tables"),
         window.alias("time_window"),
         F.when(wants_details(), details).alias("debug"),
     )

@@ -1,49 +1,45 @@
-"""The daily sales job: from landed responses to four appended tables and a status per run."""
+"""The daily sales job: from landed responses to four tables and a status per run."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketledger.functions.scopes import is_total_row
 from marketledger.operators.admission import Admission, admit_rows
 from marketledger.operators.paging import exceeds_caps
-from marketledger.operators.run_status import (
-    HEADLINE_COUNTS,
-    STATUS_INSERT_FAILED,
-    STATUS_OK,
-    run_status,
-)
+from marketledger.operators.replies import with_reply
+from marketledger.operators.run_status import HEADLINE_COUNTS, run_status
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.sales_tables import build_tables
-from marketledger.operators.versions import first_rows
+from marketledger.operators.write_counts import (
+    STRICT_TABLE,
+    dropped_columns,
+    fail_refused_runs,
+    with_writes,
+    without_writes,
+)
 from marketledger.plans.run_log import STORABLE, RunLog, responses_near, with_response_counts
+from marketledger.plans.sales_store import SalesStore
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, run_together
-from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
+from marketledger.session import materialize, run_together, temporary_steps
+from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
 from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.responses import of_runs
+from marketledger.sources.revisions import Retention, Revision
 from marketledger.sources.schemas import DAY_KEY, RESPONSE_KEY
 
-# What identifies a row of each table within its run.
-ROW_KEYS = {
-    "orders_raw": ["page_no", "order_pos"],
-    "order_items_raw": ["page_no", "order_pos", "item_page_no", "item_pos"],
-    "orders_daily_agg": ["country_code"],
-    "sales_asin_daily": ["marketplace_id", "asin"],
-}
-
-# Reports are built on this table, so it must take a run's rows whole or the run fails.
-STRICT_TABLE = "orders_daily_agg"
-
-REPORT_COLUMNS = [
+_REPORTED = [
     *["run_id", *DAY_KEY, "dry", "ok", "stage", "status", "error"],
-    *[*HEADLINE_COUNTS, "exceeds_caps", "responses", "dropped_columns"],
+    *[*HEADLINE_COUNTS, "exceeds_caps", "responses"],
 ]
 
+# A reply, and the wishes that decide how much it tells.
+REPLY_COLUMNS = ["debug_items", "compact_reply", "reply"]
+
 
 def run_daily_sales(
     inputs: Inputs,
@@ -52,28 +48,47 @@ def run_daily_sales(
     *,
     dry: bool = False,
     annotate_debug_runs: bool = False,
+    replies: bool = False,
+    retention: Retention = Retention(),
 ) -> DataFrame:
-    """Store every selected sales run that is complete and not dry, and report on each run.
+    """Bring the tables up to date with the selected sales runs, and report on each run.
+
+    Afterwards they hold what a first execution would store: every run that is complete and not
+    dry, whole, and only flagged if it ``exceeds_caps``. A run with new responses is replaced, or
+    withdrawn if they spoil it. The other runs are not even parsed. A failed run holds up no other.
 
-    A failed run stores nothing and does not hold up the others. A run is always stored whole,
-    and only flagged if it ``exceeds_caps``. Runs that an earlier execution stored are reported
-    from its log, as ``stale`` if more of their responses have landed since. ``dry`` treats every
-    run as dry and writes nothing at all. :func:`write_report` tells what each table took.
+    ``dry`` treats every run as dry and writes nothing at all. ``replies`` also stores and reports
+    each run's JSON ``reply``. :func:`write_report` tells what each table took.
     """
-    log = RunLog(warehouse.table("sales_run_log"), selection)
     runs, responses = selected_sales_runs(inputs, selection), inputs.read("api_responses")
-    if selection == EVERYTHING and log.is_empty:
-        sales = SalesRuns.decode(runs, responses).checkpointed()
-    else:
-        pending = checkpoint(log.not_stored(runs))
-        sales = SalesRuns.decode(pending, responses_near(responses, pending)).checkpointed()
-    if dry:
-        statuses = _statuses(replace(sales, runs=sales.runs.withColumn("dry", F.lit(True))))
-        statuses = _with_dropped_columns(statuses, {})
-    else:
-        statuses = store_sales_runs(sales, inputs.marketplaces, warehouse, log, annotate_debug_runs)
-    report = log.with_stored(statuses.select(*REPORT_COLUMNS))
-    return log.with_staleness(report, with_response_counts(runs, responses))
+    store = SalesStore(warehouse).pinned()
+    is_increment = bool(store.snapshot.parts) and not dry
+
+    with temporary_steps():
+        pending = runs
+        if is_increment:
+            landed = with_response_counts(runs, responses)
+            pending = materialize(store.changed(landed, selection, replies).drop("responses"))
+        if is_increment or selection != EVERYTHING:
+            responses = responses_near(responses, pending)
+        sales = SalesRuns.decode(pending, responses).checkpointed(keep_raw_json=not dry)
+        reply = partial(
+            with_reply, sales=sales, api_responses=responses, marketplaces=inputs.marketplaces
+        )
+        if dry:
+            rehearsed = replace(sales, runs=sales.runs.withColumn("dry", F.lit(True)))
+            outcomes = without_writes(_statuses(rehearsed))
+            report = _report(reply(outcomes) if replies else outcomes, replies)
+            return materialize(report, outlive_block=True)
+        store_sales_runs(
+            sales, inputs.marketplaces, store, annotate_debug_runs, reply if replies else None
+        )
+    store.tidy(retention)
+
+    outcomes = SalesStore(warehouse).runs(selection)
+    report = _report(of_runs(outcomes, runs) if is_increment else outcomes, replies)
+    RunLog(warehouse.table("sales_run_log"), selection).record(report.drop(*REPLY_COLUMNS))
+    return report
 
 
 def selected_sales_runs(inputs: Inputs, selection: Selection) -> DataFrame:
@@ -82,53 +97,46 @@ def selected_sales_runs(inputs: Inputs, selection: Selection) -> DataFrame:
 
 
 def write_report(warehouse: Warehouse, selection: Selection = EVERYTHING) -> DataFrame:
-    """Per run and table: the rows built, inserted and refused, and the columns dropped.
-
-    A run that was refused at first and stored later is reported as stored.
-    """
-    writes, outcomes = (
-        selection.apply(warehouse.table(f"sales_{kind}_log").read()) for kind in ("write", "run")
-    )
-    # Counts hold once the run log shows that their execution has finished.
-    attempts = writes.join(outcomes, ["run_id", "status"], "left_semi").select(*writes.columns)
-    latest = first_rows(attempts, ["run_id", "table_name"], [F.col("status") != STATUS_OK], 1)
-    return latest.drop("rank", *DAY_KEY)
+    """Per run and table: the rows last built, inserted and refused, and the columns dropped."""
+    warehouse.table(STRICT_TABLE).existing_schema()
+    writes = F.explode("writes").alias("table_name", "write")
+    runs = SalesStore(warehouse).runs(selection).select("run_id", writes, "status")
+    return runs.select("run_id", "table_name", "write.*", "status")
 
 
 def store_sales_runs(
     sales: SalesRuns,
     marketplaces: Marketplaces,
-    warehouse: Warehouse,
-    log: RunLog,
+    store: SalesStore,
     annotate_debug_runs: bool = False,
-) -> DataFrame:
-    """Append the tables of the storable runs, record every outcome and return the statuses."""
-    statuses = checkpoint(_statuses(sales))
-    due = log.not_stored(statuses.where(STORABLE)).select(*sales.runs.columns)
-    tables = build_tables(replace(sales, runs=due), marketplaces, annotate_debug_runs)
-    admissions = {
-        name: admit_rows(rows, warehouse.table(name).ensure(rows.schema), name == STRICT_TABLE)
-        for name, rows in tables.items()
-    }
-    _keep_rejected_rows(admissions, warehouse)
+    add_reply: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Commit, in one revision, the outcome and the rows of each run that has changed.
+
+    Every table is built once. Follow this with :meth:`SalesStore.tidy`.
+    """
+    store, days = store.pinned(), Selection(days=days_of(sales.runs))
+    statuses = materialize(store.changed(_statuses(sales), days, replies=bool(add_reply)))
+    if store.snapshot.parts and statuses.isEmpty():
+        return
+    due = store.not_appended(statuses.where(STORABLE), days)
+    storable = replace(sales, runs=due.select(*sales.runs.columns))
+    tables = build_tables(storable, marketplaces, annotate_debug_runs)
+    admissions = _admit(tables, store.warehouse)
     if (refused := admissions[STRICT_TABLE].rejected) is not None:
-        statuses = checkpoint(_fail_refused_runs(statuses, refused))
+        statuses = materialize(fail_refused_runs(statuses, refused))
 
-    def append(name: str) -> None:
-        rows = admissions[name].accepted
-        if refused is not None:
-            rows = of_runs(rows, statuses.where("ok"))
-        warehouse.table(name).append_missing(rows, ["run_id", "snapshot_date", *ROW_KEYS[name]])
+    revision = Revision(store.snapshot)
 
-    def log_counts() -> None:
-        counts = _write_counts(of_runs(statuses, due), admissions)
-        key = ["run_id", "snapshot_date", "table_name", "status"]
-        warehouse.table("sales_write_log").append_missing(counts, key)
+    def write(name: str, admission: Admission) -> tuple[str, Admission]:
+        if refused is not None:
+            revision.write(name, of_runs(admission.accepted, statuses.where("ok")))
+            return name, admission
+        return name, replace(admission, accepted=revision.write(name, admission.accepted))
 
-    run_together(warehouse.spark, [log_counts, *[partial(append, name) for name in tables]])
-    statuses = _with_dropped_columns(statuses, admissions)
-    log.record(statuses.select(*REPORT_COLUMNS))
-    return statuses
+    writes = [partial(write, *admitted) for admitted in admissions.items()]
+    entries = with_writes(statuses, due, dict(run_together(store.warehouse.spark, writes)))
+    revision.commit(add_reply(entries) if add_reply else entries)
 
 
 def _statuses(sales: SalesRuns) -> DataFrame:
@@ -137,68 +145,23 @@ def _statuses(sales: SalesRuns) -> DataFrame:
     return run_status(counted).withColumn("exceeds_caps", exceeds_caps())
 
 
-def _write_counts(statuses: DataFrame, admissions: dict[str, Admission]) -> DataFrame:
-    """The rows of :func:`write_report` for the given runs."""
+def _admit(tables: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, Admission]:
+    """Fit the rows to their targets, which are created if need be, and keep the refused ones."""
+    schemas = {name: warehouse.table(name).ensure(rows.schema) for name, rows in tables.items()}
 
-    def outcomes(name: str, rows: DataFrame, refused: bool) -> DataFrame:
-        lost_total = is_total_row() if refused and name == STRICT_TABLE else F.lit(False)
-        return rows.select("run_id", F.lit(name), F.lit(refused), lost_total)
+    def admitted(built: list[DataFrame]) -> dict[str, Admission]:
+        return {
+            name: admit_rows(rows, schema, name == STRICT_TABLE)
+            for (name, schema), rows in zip(schemas.items(), built)
+        }
 
-    parts = [
-        outcomes(name, rows, refused)
-        for name, admission in admissions.items()
-        for rows, refused in [(admission.accepted, False), (admission.rejected, True)]
-        if rows is not None
-    ]
-    counts = (
-        reduce(DataFrame.union, parts)
-        .toDF("run_id", "table_name", "refused", "lost_total")
-        .groupBy("run_id", "table_name")
-        .agg(
-            F.count("*").alias("rows_built"),
-            F.count_if("refused").alias("failed"),
-            F.count_if("lost_total").alias("lost_totals"),
-        )
-    )
-    targets = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(admission.dropped_columns).cast("array<string>").alias("lacks"),
-        )
-        for name, admission in admissions.items()
-    ]
-    return (
-        statuses.select("run_id", *DAY_KEY, "ok", "status", F.inline(F.array(*targets)))
-        .join(counts, ["run_id", "table_name"], "left")
-        .fillna(0, counts.columns[2:])
-        .selectExpr(
-            *["run_id", *DAY_KEY, "table_name", "rows_built"],
-            "if(ok, rows_built - failed, 0) AS inserted",
-            "failed",
-            "if(rows_built > 0, lacks, array()) AS dropped_fields",
-            "lost_totals > 0 AS eu_all_failed",
-            "status",
-        )
-    )
-
-
-def _fail_refused_runs(statuses: DataFrame, rejected: DataFrame) -> DataFrame:
-    lost_total = F.when(F.bool_or(is_total_row()), "the EU total is among them")
-    summary = F.format_string(f"{STRICT_TABLE} refused %d rows", F.count("*"))
-    refusals = rejected.groupBy("run_id").agg(
-        F.concat_ws("; ", summary, lost_total, F.min("reject_reason")).alias("refusal")
-    )
-    refused = F.isnotnull("refusal")
-    outcome = {
-        "ok": F.col("ok") & ~refused,
-        "stage": F.when(refused, "bq_insert").otherwise(F.col("stage")),
-        "status": F.when(refused, STATUS_INSERT_FAILED).otherwise(F.col("status")),
-        "error": F.coalesce("refusal", "error"),
-    }
-    return statuses.join(refusals, "run_id", "left").withColumns(outcome).drop("refusal")
-
-
-def _keep_rejected_rows(admissions: dict[str, Admission], warehouse: Warehouse) -> None:
+    admissions = admitted(list(tables.values()))
+    if all(admission.rejected is None for admission in admissions.values()):
+        return admissions
+
+    # Rows that are sorted into accepted and refused ones are read several times.
+    staging = [partial(materialize, rows) for rows in tables.values()]
+    admissions = admitted(run_together(warehouse.spark, staging))
     rejected = [
         admission.rejected.selectExpr(
             f"'{name}' AS target_table",
@@ -209,15 +172,10 @@ def _keep_rejected_rows(admissions: dict[str, Admission], warehouse: Warehouse)
         for name, admission in admissions.items()
         if admission.rejected is not None
     ]
-    if rejected:
-        warehouse.table("rejected_sales_rows").append_missing(reduce(DataFrame.union, rejected))
-
-
-def _with_dropped_columns(statuses: DataFrame, admissions: dict[str, Admission]) -> DataFrame:
-    dropped = sorted(
-        f"{table}.{column}"
-        for table, admission in admissions.items()
-        for column in admission.dropped_columns
-    )
-    of_stored_runs = F.when(F.expr(STORABLE), F.lit(dropped)).otherwise(F.array())
-    return statuses.withColumn("dropped_columns", of_stored_runs.cast("array<string>"))
+    warehouse.table("rejected_sales_rows").append_missing(reduce(DataFrame.union, rejected))
+    return admissions
+
+
+def _report(outcomes: DataFrame, replies: bool) -> DataFrame:
+    dropped = dropped_columns().alias("dropped_columns")
+    return outcomes.select(*_REPORTED, dropped, *(REPLY_COLUMNS if replies else []))

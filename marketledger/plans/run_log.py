@@ -17,8 +17,9 @@ STORABLE = "ok AND NOT dry"
 class RunLog:
     """The outcome of each run, recorded after all of its rows are stored.
 
-    A run that the log shows as stored is never written again. Any other run may be half
-    written, and the next execution appends just the rows that are missing.
+    An inventory run that the log shows as stored is never written again. Any other may be half
+    written, and the next execution appends just the rows that are missing. Sales runs can be
+    revised, and their log is the history of how each has ended.
     """
 
     def __init__(self, table: Table, selection: Selection = EVERYTHING) -> None:
@@ -40,22 +41,11 @@ class RunLog:
             return report
         return report.unionByName(self._stored, allowMissingColumns=True)
 
-    def with_staleness(self, report: DataFrame, landed: DataFrame) -> DataFrame:
-        """Add ``stale``: whether a run was stored from other responses than have landed by now.
-
-        ``landed`` is :func:`with_response_counts` of the runs.
-        """
-        if self.is_empty or "responses" not in self._stored.columns:
-            return report.withColumn("stale", F.lit(False))
-        logged = self._stored.select("run_id", F.col("responses").alias("logged"))
-        changed = logged.join(landed, "run_id").selectExpr("run_id", "logged != responses AS stale")
-        return report.join(changed, "run_id", "left").fillna(False, ["stale"])
-
     def record(self, report: DataFrame) -> None:
         """Record outcomes. A run gets another entry only if it ends differently than before."""
         if not self.is_empty:
             self._table.add_missing_columns(report.schema)
-        outcome = [name for name in ("stage", "status", "dry") if name in report.columns]
+        outcome = {"stage", "status", "dry", "responses"}.intersection(report.columns)
         self._table.append_missing(report, key=["run_id", "snapshot_date", *outcome])
 
 

@@ -1,75 +1,80 @@
-"""The four sales tables as their readers see them, whichever job stored a run.
+"""The four sales tables as their readers and writers see them.
 
-The batch job appends a run for good. The stream keeps its runs in versioned tables beside those,
-because a late page may still replace or withdraw them. A run that both have stored counts once.
+The batch job and the stream store runs in the same revisions, because a late page may still
+replace or withdraw a run. Whichever has seen more of a run's responses wins. Rows that were
+appended to the tables instead, such as a copied history, are final.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketledger.operators.sales_runs import SalesRuns
-from marketledger.operators.sales_tables import build_tables
 from marketledger.operators.skew import lookup
 from marketledger.plans.views import create_country_view, create_total_view
 from marketledger.plans.warehouse import Warehouse
-from marketledger.sources.filesystem import Folder
-from marketledger.sources.inputs import EVERYTHING, Selection, days_of
-from marketledger.sources.marketplaces import STANDARD_MARKETPLACES, Marketplaces
-from marketledger.sources.versioned_tables import KeyedTable
-
-STREAM_FOLDER = "daily_refresh"
+from marketledger.sources.inputs import EVERYTHING, Selection
+from marketledger.sources.revisions import Retention, Snapshot
+from marketledger.sources.schemas import SALES_TABLES
 
 # Every stored run has rows in this table, and the views are built on it.
-_DAILY_AGG = "orders_daily_agg"
+DAILY_AGG = "orders_daily_agg"
 
 
 class SalesStore:
-    """The sales tables of a warehouse."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
-
-    @cached_property
-    def streamed(self) -> dict[str, KeyedTable]:
-        """The tables that the stream writes, by name."""
-        spark, folder = self._warehouse.spark, self._warehouse.path(STREAM_FOLDER)
-        blank = build_tables(SalesRuns.blank(spark), Marketplaces(STANDARD_MARKETPLACES))
-        layout = {"key": ["run_id", "snapshot_date"], "many_per_key": True, "by_day": True}
-        return {
-            name: KeyedTable(spark, f"{folder}/{name}", rows.schema, **layout)
-            for name, rows in blank.items()
-        }
+    """The sales tables of a warehouse. Each read sees the newest commit, unless it is pinned."""
+
+    def __init__(self, warehouse: Warehouse, at: Snapshot | None = None) -> None:
+        self.warehouse, self._at = warehouse, at
+
+    @property
+    def snapshot(self) -> Snapshot:
+        """The commit that a read sees."""
+        return self._at or self.warehouse.sales_revisions.snapshot()
+
+    def pinned(self) -> SalesStore:
+        """The store as it is now, for reading several tables that must agree with each other."""
+        return SalesStore(self.warehouse, self.snapshot)
 
     def read(self, name: str, selection: Selection = EVERYTHING) -> DataFrame:
-        """The selected rows of one table as it stands now, appended and streamed."""
-        appended = self._warehouse.table(name)
-        if not self._has_streamed():
-            return selection.apply(appended.read())
-        streamed = self.not_appended(self.streamed[name].read(days=selection), selection)
-        if appended.schema() is None:
-            return streamed
-        return selection.apply(appended.read()).unionByName(streamed, allowMissingColumns=True)
-
-    def not_appended(self, rows: DataFrame, selection: Selection | None = None) -> DataFrame:
-        """The rows of runs that were not appended, by default under any of the rows' days."""
-        appended = self._warehouse.table(_DAILY_AGG)
-        if not appended.has_files():
-            return rows
-        runs = (selection or Selection(days=days_of(rows))).apply(appended.read())
-        return lookup(rows, runs.select("run_id").distinct(), ["run_id"], "left_anti")
-
-    def view_source(self) -> str | DataFrame:
-        """What the views are defined over: the live folder, unless the stream has added to it."""
-        return self.read(_DAILY_AGG) if self._has_streamed() else self._warehouse.path(_DAILY_AGG)
+        """The selected rows of one table."""
+        return self.warehouse.table(name).read(selection, self.snapshot)
+
+    def runs(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The current outcome of each selected run, with what each table took of it."""
+        return self.snapshot.entries(selection).drop("revision")
+
+    def changed(self, runs: DataFrame, selection: Selection, replies: bool = False) -> DataFrame:
+        """The runs whose outcome may differ from the stored one, judging by their ``responses``.
+
+        Responses are only ever added, so a run that shows fewer of them is left alone. A run that a
+        table refused is tried again, and with ``replies`` so is one that has none.
+        """
+        if not self.snapshot.parts:
+            return runs
+        known = self.runs(selection).select("run_id", F.struct("*").alias("known"))
+        is_open = F.expr("dry != known.dry OR known.stage = 'bq_insert'")
+        if replies:
+            is_open |= F.isnull("known.reply")
+        growth = F.col("responses") - F.col("known.responses")
+        differs = growth.isNull() | (growth > 0) | ((growth == 0) & is_open)
+        return runs.join(known, "run_id", "left").where(differs).drop("known")
+
+    def not_appended(self, runs: DataFrame, selection: Selection) -> DataFrame:
+        """The runs that the appended rows of the selected days do not hold."""
+        table = self.warehouse.table(DAILY_AGG)
+        if not table.has_files():
+            return runs
+        appended = selection.apply(table.appended()).select("run_id").distinct()
+        return lookup(runs, appended, ["run_id"], "left_anti")
+
+    def tidy(self, retention: Retention = Retention()) -> None:
+        """Compact and free what is outdated, apart from what this store's readers still see."""
+        schemas = {name: self.warehouse.table(name).schema() for name in SALES_TABLES}
+        self.warehouse.sales_revisions.tidy(self.snapshot, schemas, retention)
 
     def refresh_views(self) -> None:
-        """Define both latest-sales views over everything that is stored now."""
-        source = self.view_source()
+        """Define both latest-sales views in this session only, over what is stored now."""
+        daily_agg = self.read(DAILY_AGG)
         for create in (create_country_view, create_total_view):
-            create(self._warehouse.spark, source)
-
-    def _has_streamed(self) -> bool:
-        return Folder(self._warehouse.spark, self._warehouse.path(STREAM_FOLDER)).exists()
+            create(self.warehouse.spark, daily_agg)

@@ -4,133 +4,179 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.functions.scopes import TOTAL_SCOPE, is_country_row
 from marketledger.operators.quality import duplicate_item_keys, expected_days, validation_report
-from marketledger.operators.replies import verify_replies, with_reply
-from marketledger.operators.sales_runs import SalesRuns
-from marketledger.plans.daily_sales import REPORT_COLUMNS, selected_sales_runs, store_sales_runs
-from marketledger.plans.run_log import RunLog, responses_near, with_response_counts
+from marketledger.operators.replies import verify_replies
+from marketledger.plans.daily_sales import REPLY_COLUMNS, run_daily_sales
 from marketledger.plans.sales_store import SalesStore
-from marketledger.plans.views import create_country_view, create_total_view
+from marketledger.plans.views import TOTAL_VIEW, create_country_view, create_total_view
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, materialize
+from marketledger.sources.catalog import Dataset
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
 from marketledger.sources.schemas import DAY_KEY
 
-# Whether a validated day passed every check that it can pass. Only one scope has a total.
-_DAY_IS_SOUND = f"""
-    duplicates_result = 'PASS' AND repeated_item_keys = 0
-    AND asin_row_count <=> asin_distinct_key_count
-    AND (scope != '{TOTAL_SCOPE}' OR (total_row_result = 'PASS' AND total_view_result = 'PASS'))"""
+# The three histories, and the tables of the sales job that continue them.
+CONTINUED_BY = {
+    "order_items_history": "order_items_raw",
+    "asin_daily_history": "sales_asin_daily",
+    "daily_agg_history": "orders_daily_agg",
+}
+
+# When each of the five checks fails. Only one scope has a total.
+_FAILURES = {
+    "item_keys": "items_row_count != items_distinct_key_count",
+    "asin_keys": "asin_row_count != asin_distinct_key_count",
+    "duplicates": "duplicates_result = 'FAIL'",
+    "total_row": f"scope = '{TOTAL_SCOPE}' AND total_row_result = 'FAIL'",
+    "total_view": f"scope = '{TOTAL_SCOPE}' AND total_view_result = 'FAIL'",
+}
 
 _IS_ACCEPTED = """
-    verdict = 'OK' AND (dry OR (sound AND NOT stale
-        AND orders_count = stored_orders_count AND units_sold = stored_units_sold))"""
-
-# A run that agrees in these columns with an earlier verdict would only get that verdict again.
-_VERDICT_KEY = ["run_id", "snapshot_date", "dry", "responses"]
+    verdict = 'OK' AND (dry OR (
+        sound AND orders_count = stored_orders_count AND units_sold = stored_units_sold))"""
 
 
 @dataclass(frozen=True)
 class SalesHistory:
-    """The three stored sales tables, and what the latest-sales views are defined over."""
+    """The three stored sales tables.
+
+    ``view_source`` is what the latest-sales views are to be defined over, or the dataset that has
+    them. ``runs`` are the outcomes that were committed with the rows, where there are any.
+    """
 
     items: DataFrame
     asin_daily: DataFrame
     daily_agg: DataFrame
-    view_source: str | DataFrame
+    view_source: str | DataFrame | Dataset
+    runs: DataFrame | None = None
 
     @classmethod
     def of_inputs(cls, inputs: Inputs) -> SalesHistory:
         """The history tables in a folder of inputs."""
-        names = ["order_items_history", "asin_daily_history", "daily_agg_history"]
-        return cls(*[inputs.read(name) for name in names], inputs.path(names[-1]))
+        return cls(*map(inputs.read, CONTINUED_BY), inputs.path("daily_agg_history"))
+
+    @classmethod
+    def of_copies(cls, warehouse: Warehouse) -> SalesHistory:
+        """The history tables in a warehouse."""
+        tables = [warehouse.table(name).read() for name in CONTINUED_BY]
+        return cls(*tables, tables[-1])
 
     @classmethod
-    def of_warehouse(cls, warehouse: Warehouse) -> SalesHistory:
-        """What the daily sales job and the daily sales stream have stored."""
-        store = SalesStore(warehouse)
-        names = ["order_items_raw", "sales_asin_daily", "orders_daily_agg"]
-        return cls(*map(store.read, names), store.view_source())
+    def of_warehouse(cls, warehouse: Warehouse, selection: Selection = EVERYTHING) -> SalesHistory:
+        """What the daily sales job and the daily sales stream have stored, as of one commit."""
+        store = SalesStore(warehouse).pinned()
+        tables = [store.read(name, selection) for name in CONTINUED_BY.values()]
+        return cls(*tables, store.read("orders_daily_agg"), store.runs(selection))
+
+    @classmethod
+    def of_dataset(cls, dataset: Dataset) -> SalesHistory:
+        """What a dataset shows by name: its histories, its sales tables, or both."""
+
+        def published(*names: str) -> DataFrame:
+            first, *others = [dataset.read(n) for n in list(filter(dataset.has, names)) or names]
+            return first.unionByName(*others, allowMissingColumns=True) if others else first
+
+        return cls(*[published(*names) for names in CONTINUED_BY.items()], dataset)
+
+    def latest_totals(self) -> DataFrame:
+        """The view of the latest totals. Without a dataset, both views are defined first."""
+        if isinstance(self.view_source, Dataset):
+            return self.view_source.read(TOTAL_VIEW)
+        create_country_view(self.daily_agg.sparkSession, self.view_source)
+        return create_total_view(self.daily_agg.sparkSession, self.view_source)
 
 
 def validate_history(
     history: SalesHistory, selection: Selection = EVERYTHING, days: DataFrame | None = None
 ) -> DataFrame:
-    """Define both latest-sales views, then run the five warehouse checks.
+    """Run the five warehouse checks, the last of them on the view of the latest totals.
 
     They cover the sellers, scopes and days in ``days``. By default that is every stored seller
     and scope on every stored day, or on the days that ``selection`` lists.
     """
-    spark = history.daily_agg.sparkSession
-    create_country_view(spark, history.view_source)
-    totals = create_total_view(spark, history.view_source)
+    totals = history.latest_totals()
     tables = [history.items, history.asin_daily, history.daily_agg]
     if days is None:
         days = expected_days(tables, selection.days)
     return validation_report(*[selection.apply(rows) for rows in (days, *tables, totals)])
 
 
+def failed_checks() -> Column:
+    """The names of the checks that a row of :func:`validate_history` could pass but fails."""
+    named = [F.when(F.expr(failure), name) for name, failure in _FAILURES.items()]
+    return F.array_compact(F.array(*named))
+
+
 def judge_days(
     history: SalesHistory, selection: Selection = EVERYTHING, days: DataFrame | None = None
 ) -> DataFrame:
     """:func:`validate_history` with one answer per day: whether it is ``sound``.
 
-    An order with two lines of one product repeats the item table's key harmlessly. The keys that
-    repeat because rows were stored twice, or two runs tie, are ``repeated_item_keys``.
+    An order with two lines of one product repeats the item table's key harmlessly. So does an order
+    that was listed twice: its keys are ``relisted_item_keys`` if the run has just the rows that it
+    was committed with. The keys that repeat because rows were stored twice, or may have been, or
+    because two runs tie, are ``repeated_item_keys``.
     """
-    repeated = (
+    causes = (
         duplicate_item_keys(selection.apply(history.items))
-        .where("cause != 'separate_lines'")
         .groupBy(*DAY_KEY)
-        .agg(F.count("*").alias("repeated_item_keys"))
+        .agg(
+            F.count_if(F.col("cause") == "repeated_write").alias("identical"),
+            F.count_if(F.col("cause") == "tied_runs").alias("tied"),
+        )
+    )
+    checks = validate_history(history, selection, days).join(causes, DAY_KEY, "left")
+    relisted = F.when(F.expr("items_row_count = committed"), F.col("identical")).otherwise(0)
+    others_pass = F.size(F.array_remove(failed_checks(), "item_keys")) == 0
+    return (
+        _with_committed_items(checks.fillna(0, ["identical", "tied"]), history.runs, selection)
+        .withColumn("relisted_item_keys", relisted)
+        .withColumn("repeated_item_keys", F.expr("identical - relisted_item_keys + tied"))
+        .withColumn("sound", others_pass & (F.col("repeated_item_keys") == 0))
+        .drop("identical", "tied", "committed")
     )
-    checks = validate_history(history, selection, days).join(repeated, DAY_KEY, "left")
-    return checks.fillna(0, ["repeated_item_keys"]).withColumn("sound", F.expr(_DAY_IS_SOUND))
 
 
 def ingest_and_validate(
     inputs: Inputs, warehouse: Warehouse, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """Append the landed sales runs, verify each, refresh the views and validate their days.
+    """Store the landed sales runs, verify each, refresh the views and validate their days.
 
     Returns one row per run: its report, the ``verdict`` on its reply, the figures that are
     stored for it and the checks of its day. A run is ``accepted`` if its verdict is OK and,
-    unless it is dry, its day is sound and what is stored is what has landed. Responses that land
-    after their run was stored make it ``stale``, and its day has to be run again.
+    unless it is dry, its day is sound and what is stored is what has landed.
     """
-    responses = inputs.read("api_responses")
-    landed = materialize(with_response_counts(selected_sales_runs(inputs, selection), responses))
-    log = RunLog(warehouse.table("sales_run_log"), selection)
-    verdicts = warehouse.table("sales_run_verdicts")
-    known = selection.apply(verdicts.read()) if verdicts.has_files() else None
-
-    # Only new and changed runs are parsed.
-    runs = landed if known is None else checkpoint(landed.join(known, _VERDICT_KEY, "left_anti"))
-    responses = responses_near(responses, runs)
-    sales = SalesRuns.decode(runs.drop("responses"), responses).checkpointed()
-    statuses = store_sales_runs(sales, inputs.marketplaces, warehouse, log)
-    replies = verify_replies(with_reply(statuses, sales, responses, inputs.marketplaces))
-    verified = checkpoint(replies.select(*REPORT_COLUMNS, "verdict", "failed_assertions"))
-    # A run that a table refused may fare better once that table is mended.
-    verdicts.append_missing(verified.where("stage != 'bq_insert'"), _VERDICT_KEY)
-    if known is not None:
-        verified = verified.unionByName(known.join(landed, _VERDICT_KEY, "left_semi"))
-
-    history = SalesHistory.of_warehouse(warehouse)
-    touched = replace(selection, days=days_of(landed))
-    stored = _stored_figures(touched.apply(history.daily_agg))
+    report = run_daily_sales(inputs, warehouse, selection, replies=True)
+    verified = verify_replies(report).select(*report.columns, "verdict", "failed_assertions")
+
+    touched = replace(selection, days=days_of(report))
+    history = SalesHistory.of_warehouse(warehouse, touched)
+    stored = _stored_figures(history.daily_agg)
     return (
-        log.with_staleness(verified, landed)
-        .join(stored, "run_id", "left")
+        verified.join(stored, "run_id", "left")
         .fillna(0, stored.columns[1:])
-        .join(judge_days(history, touched, landed.select(*DAY_KEY).distinct()), DAY_KEY)
+        .join(judge_days(history, touched, report.select(*DAY_KEY).distinct()), DAY_KEY)
         .withColumn("accepted", F.expr(_IS_ACCEPTED))
         .selectExpr("run_id", "* EXCEPT (run_id)")
+        .drop(*REPLY_COLUMNS)
+    )
+
+
+def _with_committed_items(
+    checks: DataFrame, runs: DataFrame | None, selection: Selection
+) -> DataFrame:
+    """Add ``committed``: the item rows with which the runs of a day's latest batch were stored."""
+    if runs is None:
+        return checks.withColumn("committed", F.lit(None).cast("bigint"))
+    batches = (
+        selection.apply(runs)
+        .groupBy(*DAY_KEY, F.col("ingested_at").alias("items_latest_ingested_at"))
+        .agg(F.sum(F.col("stored_rows")["order_items_raw"]).alias("committed"))
     )
+    return checks.join(batches, batches.columns[:-1], "left").select(*checks.columns, "committed")
 
 
 def _stored_figures(daily_agg: DataFrame) -> DataFrame:

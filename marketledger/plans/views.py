@@ -1,34 +1,49 @@
 """SQL views of the current daily sales, which make it safe to run a day again.
 
-A view over a table's path is stored as SQL text. Spark lists that folder at every query, so it
-shows runs that were appended after the view was created, by whichever job. A view over a
-DataFrame is temporary, and shows that DataFrame's rows until it is created again.
+Shared views live in the catalog, and show any session what is stored when it queries them. The
+others belong to one session. Over a path, Spark lists the folder at every query, so they show rows
+that were appended later. Over a DataFrame, they show its rows until they are created again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketledger.functions.scopes import ALL, TOTAL_COUNTRY
+from marketledger.sources.catalog import Dataset, quoted
 
 COUNTRY_VIEW = "sales_daily_latest_country"
 TOTAL_VIEW = "sales_daily_latest_all"
 
-_DEFINITION = """
-CREATE OR REPLACE {kind} {name} AS
-SELECT seller_id, scope, snapshot_date, country_code AS country, marketplace_id,
-       run_id, ingested_at, orders_count, units_sold,
-       filter_mode, excluded_canceled_orders, excluded_non_amazon_orders
+_CONDITIONS = {
+    COUNTRY_VIEW: f"country_code != '{TOTAL_COUNTRY}' AND marketplace_id != '{ALL}'",
+    TOTAL_VIEW: f"country_code = '{TOTAL_COUNTRY}' AND marketplace_id = '{ALL}'",
+}
+
+_KEY = "seller_id, scope, snapshot_date, country_code, marketplace_id"
+_VALUES = """run_id, ingested_at, orders_count, units_sold,
+    filter_mode, excluded_canceled_orders, excluded_non_amazon_orders"""
+
+_SELECT = f"""
+SELECT seller_id, scope, snapshot_date, country_code AS country, marketplace_id, {_VALUES}
 FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY seller_id, scope, snapshot_date, country_code, marketplace_id
-        ORDER BY ingested_at DESC, run_id DESC) AS age
-    FROM {source}
-    WHERE {condition})
+    SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY ingested_at DESC, run_id DESC) AS age
+    FROM {{source}}
+    WHERE {{condition}})
 WHERE age = 1
 """
 
 
+def define_shared_views(dataset: Dataset, daily_aggs: Sequence[str]) -> None:
+    """Define both views in a dataset, over its tables of daily country sales."""
+    selects = [f"SELECT {_KEY}, {_VALUES} FROM {dataset.qualified(name)}" for name in daily_aggs]
+    source = f"({' UNION ALL '.join(selects)})"
+    for view, condition in _CONDITIONS.items():
+        dataset.define_view(view, _SELECT.format(source=source, condition=condition))
+
+
 def create_country_view(
     spark: SparkSession,
     daily_agg: str | DataFrame,
@@ -36,16 +51,14 @@ def create_country_view(
     temporary: bool = True,
 ) -> DataFrame:
     """Create or replace the view of the newest row per day, country and marketplace."""
-    condition = f"country_code != '{TOTAL_COUNTRY}' AND marketplace_id != '{ALL}'"
-    return _create_view(spark, daily_agg, name, temporary, condition)
+    return _create_view(spark, daily_agg, name, temporary, _CONDITIONS[COUNTRY_VIEW])
 
 
 def create_total_view(
     spark: SparkSession, daily_agg: str | DataFrame, name: str = TOTAL_VIEW, temporary: bool = True
 ) -> DataFrame:
     """Create or replace the view of each day's newest stored EU total. None is recomputed."""
-    condition = f"country_code = '{TOTAL_COUNTRY}' AND marketplace_id = '{ALL}'"
-    return _create_view(spark, daily_agg, name, temporary, condition)
+    return _create_view(spark, daily_agg, name, temporary, _CONDITIONS[TOTAL_VIEW])
 
 
 def _create_view(
@@ -55,7 +68,8 @@ def _create_view(
         source = f"{name}_history"
         daily_agg.createOrReplaceTempView(source)
     else:
-        source = f"parquet.`{daily_agg.replace('`', '``')}`"
+        source = f"parquet.{quoted(daily_agg)}"
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    spark.sql(_DEFINITION.format(kind=kind, name=name, source=source, condition=condition))
+    select = _SELECT.format(source=source, condition=condition)
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS {select}")
     return spark.table(name)

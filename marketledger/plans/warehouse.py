@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketledger.session import apply_defaults, run_together, scratch_folder
+from marketledger.sources.catalog import Dataset
 from marketledger.sources.filesystem import Folder
+from marketledger.sources.revisions import RevisedTable, Revisions
+from marketledger.sources.schemas import SALES_RUN_SCHEMA, SALES_TABLES
 from marketledger.sources.tables import BY_DAY, BY_DAY_AND_SCOPE, Table
+from marketledger.sources.versioned_tables import BatchLog
+
+# The file that holds the name under which the warehouse is published.
+_DATASET_FILE = "_dataset"
 
 # How each table is partitioned when it is created. The others are kept flat.
 LAYOUTS = {
@@ -26,9 +35,11 @@ LAYOUTS = {
     "inventory_fba": BY_DAY,
     "inventory_awd": BY_DAY,
     "sales_run_log": BY_DAY,
-    "sales_write_log": BY_DAY,
-    "sales_run_verdicts": BY_DAY,
     "inventory_run_log": BY_DAY,
+    "daily_agg_history": BY_DAY,
+    "asin_daily_history": BY_DAY,
+    "order_items_history": BY_DAY,
+    "stock_history": BY_DAY,
 }
 
 
@@ -39,6 +50,7 @@ class Warehouse:
         apply_defaults(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._root = Folder(spark, self.folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -49,9 +61,40 @@ class Warehouse:
         """Where a table, a model or a stream's checkpoint lies."""
         return f"{self.folder}/{name}"
 
+    @cached_property
+    def sales_revisions(self) -> Revisions:
+        """The runs that the sales job and the sales stream have stored."""
+        path = self.path("sales_revisions")
+        return Revisions(self.spark, path, SALES_TABLES, SALES_RUN_SCHEMA, self.dataset)
+
     def table(self, name: str) -> Table:
-        """An append-only table, which need not exist yet."""
-        return Table(self.spark, self.path(name), LAYOUTS.get(name, ()))
+        """A table to append to, which need not exist yet. A sales table includes its runs."""
+        if name in SALES_TABLES:
+            return RevisedTable(self.sales_revisions, self.path(name), LAYOUTS[name], self.dataset)
+        if name in LAYOUTS:
+            return Table(self.spark, self.path(name), LAYOUTS[name], self.dataset)
+        return Table(self.spark, self.path(name))
+
+    @property
+    def dataset_name(self) -> str:
+        """A name for a dataset that no other warehouse would choose."""
+        return f"warehouse_{uuid.uuid5(uuid.NAMESPACE_URL, self._root.uri).hex}"
+
+    def attach(self, name: str) -> Dataset:
+        """Create the dataset that stands for this warehouse, and let all later jobs find it."""
+        dataset = Dataset(self.spark, name)
+        if (earlier := self.dataset()) and earlier.name != name:
+            raise ValueError(f"{self.folder} is published as {earlier.name} already")
+        dataset.create(self._root)
+        self._root.write_bytes(_DATASET_FILE, name.encode())
+        return dataset
+
+    def dataset(self) -> Dataset | None:
+        """The dataset as which the warehouse is published in this application's catalog."""
+        if not self._root.holds(_DATASET_FILE):
+            return None
+        dataset = Dataset(self.spark, self._root.read_bytes(_DATASET_FILE).decode())
+        return dataset if dataset.belongs_to(self._root) else None
 
     def copy_in(self, name: str, rows: DataFrame) -> Table:
         """Start a table, in its usual layout, as a copy of ``rows``."""
@@ -59,24 +102,38 @@ class Warehouse:
         table.seed(rows)
         return table
 
-    def publish(self, name: str, tables: Mapping[str, DataFrame]) -> None:
-        """Write tables, by day and scope, as a new edition that replaces the last one at once."""
+    @contextmanager
+    def new_edition(self, name: str) -> Iterator[Warehouse]:
+        """A folder for tables that replace the last edition at once, when the block has ended."""
         number = 1 + max((int(path.rsplit("-", 2)[1]) for path in self._editions(name)), default=0)
-        edition = self.path(f"{name}/edition-{number:08d}-{uuid.uuid4().hex}")
-        run_together(
-            self.spark,
-            [
-                partial(Table(self.spark, f"{edition}/{table}", BY_DAY_AND_SCOPE).append, rows)
-                for table, rows in tables.items()
-            ],
-        )
-        Folder(self.spark, edition).write_bytes("_SUCCESS", b"")
+        edition = self._root.child(f"{name}/edition-{number:08d}-{uuid.uuid4().hex}")
+        yield Warehouse(self.spark, edition.path)
+        edition.write_bytes("_SUCCESS", b"")
 
-    def published(self, name: str, table: str) -> Table:
-        """A table of the newest complete edition."""
+    def edition(self, name: str) -> Warehouse:
+        """The newest complete edition."""
         if not (editions := self._editions(name)):
             raise FileNotFoundError(f"nothing has been published in {self.path(name)}")
-        return Table(self.spark, f"{editions[-1]}/{table}")
+        return Warehouse(self.spark, editions[-1])
+
+    def publish(self, name: str, tables: Mapping[str, DataFrame]) -> None:
+        """Write tables, by day and scope, as a new edition."""
+        with self.new_edition(name) as edition:
+            targets = [Table(self.spark, edition.path(table), BY_DAY_AND_SCOPE) for table in tables]
+            appends = [partial(table.append, rows) for table, rows in zip(targets, tables.values())]
+            run_together(self.spark, appends)
+
+    def published(self, name: str, table: str) -> Table:
+        """A table of the newest complete edition."""
+        return self.edition(name).table(table)
+
+    def superseded_folders(self, earlier_commits: int = 0) -> list[str]:
+        """The revisions and versions that no restart needs, for a retention policy to remove."""
+        versions = [*self._root.glob("*/versions-*"), *self._root.glob("*/*/versions-*")]
+        paths = {version.rpartition("/")[0] for version in versions}
+        logs = [BatchLog(self.spark, path, StructType()) for path in paths]
+        of_logs = [folder for log in logs for folder in log.superseded_folders()]
+        return sorted(of_logs + self.sales_revisions.superseded_folders(earlier_commits))
 
     def _editions(self, name: str) -> list[str]:
         marks = Folder(self.spark, self.path(name)).glob("edition-*/_SUCCESS")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +10,24 @@ from pyspark.sql.types import StructType
 
 from marketledger.operators import sales_tables
 from marketledger.operators.paging import exceeds_caps
-from marketledger.operators.replies import with_reply
-from marketledger.operators.run_status import (
-    HEADLINE_COUNTS,
-    run_status,
-    run_totals,
-    with_asin_row_count,
-)
+from marketledger.operators.run_status import HEADLINE_COUNTS, run_totals, with_asin_row_count
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.plans.daily_sales import run_daily_sales, store_sales_runs, write_report
 from marketledger.plans.item_maintenance import ADDED_ITEM_COLUMNS
-from marketledger.plans.run_log import RunLog
-from marketledger.plans.validation import ingest_and_validate
+from marketledger.plans.late_runs import complete_late_runs
+from marketledger.plans.sales_store import SalesStore
+from marketledger.plans.validation import CONTINUED_BY, ingest_and_validate
 from marketledger.plans.warehouse import Warehouse
-from marketledger.queries.shared_sql import LANDED_COUNTRY_SALES, LANDED_SALES
+from marketledger.queries.shared_sql import LANDED_COUNTRY_SALES, LANDED_SALES, over_responses
 from marketledger.session import run_together
 from marketledger.sources.inputs import Inputs
 from marketledger.sources.schemas import DAY_KEY
 from marketledger.sources.tables import requiring
 
+# The responses that are there after each of three deliveries.
+_IN_FIRST_HOUR = "landed_at < started_at + INTERVAL 1 HOUR"
+_DELIVERED = {1: f"page_no = 1 AND {_IN_FIRST_HOUR}", 2: _IN_FIRST_HOUR, 3: "true"}
+
 _RUN_STAMPS = [*DAY_KEY, "ingested_at", "filter_mode"]
 
 
@@ -132,11 +131,8 @@ FROM run_totals AS totals
 
 
 def daily_run_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One JSON document per run for its caller: outcome, figures, window and country breakdown."""
-    inputs = Inputs(spark, data_dir)
-    responses = inputs.read("api_responses")
-    sales = SalesRuns.decode(inputs.read("sync_runs"), responses).checkpointed(keep_raw_json=False)
-    replies = with_reply(run_status(sales), sales, responses, inputs.marketplaces)
+    """One JSON document per run for its caller: outcome, figures, window, breakdown and writes."""
+    replies = run_daily_sales(Inputs(spark, data_dir), Warehouse.scratch(spark), replies=True)
     return replies.select("run_id", *DAY_KEY, "dry", "debug_items", "compact_reply", "reply")
 
 
@@ -156,12 +152,67 @@ FROM run_stages
 """
 
 
-def capped_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales runs whole; each run's row counts, and whether it exceeds its caps."""
+def complete_late_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales runs while their responses land; what each delivery does to each run.
+
+    The first pages of a run's first hour come first, then the rest of that hour, then all others.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    starts = inputs.read("sync_runs").select("run_id", "started_at")
+    responses = inputs.read("api_responses").join(starts, "run_id", "left")
+    reports = []
+    for number, has_landed in _DELIVERED.items():
+        delivered = inputs.replacing(api_responses=responses.where(has_landed))
+        report = complete_late_runs(delivered, warehouse)
+        reports.append(report.selectExpr(f"{number} AS delivery_no", "* EXCEPT (reply)"))
+    SalesStore(warehouse).tidy()
+    return reduce(DataFrame.union, reports)
+
+
+_HELD_RUNS = f"""
+WITH {LANDED_COUNTRY_SALES},
+item_rows AS (FROM occurrences JOIN lines USING (run_id, amazon_order_id)),
+built AS (
+    SELECT run_id, 1 AS part, (seq, units_sold)::VARCHAR AS content FROM occurrences
+    UNION ALL SELECT run_id, 2, (seq, item_page_no, item_pos)::VARCHAR FROM item_rows
+    UNION ALL SELECT run_id, 3, run_countries::VARCHAR FROM run_countries
+    UNION ALL SELECT DISTINCT run_id, 4, (marketplace_id, asin)::VARCHAR FROM item_rows
+        WHERE asin <> '')
+SELECT run_stages.run_id, stage, list(content ORDER BY part, content) AS contents,
+       count(*) FILTER (part = 1) AS order_rows, count(*) FILTER (part = 2) AS item_rows,
+       count(*) FILTER (part = 3) AS agg_rows, count(*) FILTER (part = 4) AS asin_rows,
+       count(part) > 0 AS is_held, if(is_held, any_value(orders_count), 0) AS orders_count,
+       if(is_held, any_value(units_sold), 0) AS units_sold
+FROM run_stages LEFT JOIN built ON built.run_id = run_stages.run_id AND stage = 'complete'
+WHERE NOT dry GROUP BY run_stages.run_id, stage
+"""
+
+_HELD_AFTER_DELIVERIES = " UNION ALL ".join(
+    f"SELECT {number} AS delivery_no, * FROM ({over_responses(has_landed, _HELD_RUNS)})"
+    for number, has_landed in _DELIVERED.items()
+)
+
+COMPLETE_LATE_RUNS_JOB_SQL = f"""
+SELECT delivery_no, run_id, stage,
+       CASE WHEN is_held <> lag(is_held, 1, false) OVER earlier
+                THEN if(is_held, 'added', 'withdrawn')
+            WHEN is_held AND contents <> lag(contents) OVER earlier THEN 'replaced'
+            ELSE 'unchanged' END AS action,
+       order_rows, item_rows, agg_rows, asin_rows, orders_count, units_sold
+FROM ({_HELD_AFTER_DELIVERIES})
+WINDOW earlier AS (PARTITION BY run_id ORDER BY delivery_no)
+"""
+
+
+def capped_daily_sales(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the sales runs whole; each run's row counts, and whether it exceeds its caps."""
+    inputs = Inputs(spark, data_dir)
     sales = SalesRuns.read(inputs).checkpointed()
-    log = RunLog(warehouse.table("sales_run_log"))
-    store_sales_runs(sales, inputs.marketplaces, warehouse, log)
+    store = SalesStore(warehouse or Warehouse.scratch(spark)).pinned()
+    store_sales_runs(sales, inputs.marketplaces, store)
+    store.tidy()
     return with_asin_row_count(run_totals(sales), sales).select(
         "run_id",
         *DAY_KEY,
@@ -231,13 +282,6 @@ GROUP BY run_id, table_name, scope, fails
 def ingest_and_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed runs to a copy of the history, then verify and validate each of them."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    history = {
-        "order_items_raw": "order_items_history",
-        "orders_daily_agg": "daily_agg_history",
-        "sales_asin_daily": "asin_daily_history",
-    }
-    run_together(
-        spark,
-        [partial(warehouse.copy_in, name, inputs.read(source)) for name, source in history.items()],
-    )
+    histories = {name: inputs.read(history) for history, name in CONTINUED_BY.items()}
+    run_together(spark, [partial(warehouse.copy_in, *table) for table in histories.items()])
     return ingest_and_validate(inputs, warehouse)

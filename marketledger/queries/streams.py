@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketledger.plans.publishing import publish_warehouse
 from marketledger.plans.views import COUNTRY_VIEW, TOTAL_VIEW
 from marketledger.plans.warehouse import Warehouse
 from marketledger.queries.shared_sql import (
@@ -40,13 +41,15 @@ def stream_sales_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed runs into a copy of the history; both latest-sales views over the two."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.copy_in("orders_daily_agg", inputs.read("daily_agg_history"))
+    dataset = publish_warehouse(warehouse, warehouse.dataset_name)
     refresh = sales.DailyRefresh(inputs.marketplaces, warehouse)
     refresh.run(replay(inputs, "sync_runs"), replay(inputs, "api_responses"))
     key = "seller_id, scope, snapshot_date, country, marketplace_id"
+    countries, totals = map(dataset.qualified, (COUNTRY_VIEW, TOTAL_VIEW))
     return spark.sql(f"""
-        SELECT {key}, 'country' AS view_name, * EXCEPT ({key}) FROM {COUNTRY_VIEW}
+        SELECT {key}, 'country' AS view_name, * EXCEPT ({key}) FROM {countries}
         UNION ALL
-        SELECT {key}, 'total' AS view_name, * EXCEPT ({key}) FROM {TOTAL_VIEW}""")
+        SELECT {key}, 'total' AS view_name, * EXCEPT ({key}) FROM {totals}""")
 
 
 STREAM_SALES_VIEWS_JOB_SQL = f"""

@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketledger.sources.filesystem import Folder
 
@@ -110,20 +111,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, outlive_block: bool = False) -> DataFrame:
+def materialize(
+    rows: DataFrame, outlive_block: bool = False, reader: SparkSession | None = None
+) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, which is what a loop needs.
 
     A checkpoint inherits its plan's size estimate. Joins multiply estimates, so over a dozen
     iterations they grow to millions of digits and planning stalls. A table has its real size.
     It gets a new folder of its own, which is removed at the end of the innermost block of
     :func:`temporary_steps`, or of the next with ``outlive_block``, or else with the application.
+    The result belongs to the session ``reader``, by default that of the rows.
     """
     spark, blocks = rows.sparkSession, _open_blocks.get()
     folder = Folder(spark, shared_folder(spark)).new_temporary("step")
     if owners := blocks[:-1] if outlive_block else blocks:
         owners[-1].append(folder)
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return (reader or spark).read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -139,6 +143,11 @@ def temporary_steps() -> Iterator[None]:
             folder.remove_if_own()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Catalyst knows to be empty."""
+    return spark.range(0).limit(0).select().to(schema.toNullable())
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     with ThreadPoolExecutor() as pool:

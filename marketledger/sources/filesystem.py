@@ -68,6 +68,11 @@ class Folder:
         """Whether the path is one file instead of a folder."""
         return self._fs.isFile(self._root)
 
+    def stamp(self) -> str:
+        """A file's size and time of writing, which change if it is written again."""
+        status = self._fs.getFileStatus(self._root)
+        return f"{status.getLen()}@{status.getModificationTime()}"
+
     def partition_columns(self) -> list[str]:
         """The columns by which the files below this folder are partitioned."""
         columns, parent = [], self._root
@@ -106,6 +111,11 @@ class Folder:
         self._fs.deleteOnExit(made._root)
         return made
 
+    def own_folders(self) -> list[Folder]:
+        """The folders below this one, at any depth, that this process has made."""
+        prefix = f"{self.path}/"
+        return [self.child(path) for path in sorted(_made.copy()) if path.startswith(prefix)]
+
     def remove_if_own(self) -> None:
         """Remove the folder if this process made it, or wrote it into one that it made."""
         path = self.path

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -30,16 +31,27 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._elsewhere = dict(elsewhere or {})
+        self._replaced: dict[str, DataFrame] = {}
         if unknown := sorted(set(self._elsewhere) - set(INPUT_SCHEMAS)):
             raise ValueError(f"not an input table: {', '.join(unknown)}")
 
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        """These inputs with other rows for some tables, such as a part of them."""
+        changed = copy(self)
+        changed._replaced = self._replaced | tables
+        return changed
+
     def path(self, table: str) -> str:
         """Where an input table lies."""
+        if table in self._replaced:
+            raise ValueError(f"{table} is not a folder of files")
         return self._elsewhere.get(table, f"{self.folder}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
         """An input table with its declared schema, as its files stand now."""
         schema = StructType.fromDDL(INPUT_SCHEMAS[table])
+        if table in self._replaced:
+            return self._replaced[table].to(schema)
         rows = self.spark.read.schema(schema).parquet(self.path(table))
         # Spark moves the columns by which a folder is partitioned to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)

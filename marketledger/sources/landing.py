@@ -12,6 +12,8 @@ from marketledger.sources.filesystem import Folder
 from marketledger.sources.schemas import INPUT_SCHEMAS, RESPONSE_KEY
 from marketledger.sources.tables import BY_DAY_AND_SCOPE
 
+_BYTES_PER_CORE = 128 << 20
+
 _FILE_SCHEMA = "value string, snapshot_date date, scope string"
 _TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -40,14 +42,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _parse_lines(spark.read.schema(_FILE_SCHEMA).text(folder, lineSep="\n"))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, as a stream. Spark needs a first file to learn the layout from."""
     if not _has_landed(spark, folder):
         raise FileNotFoundError(f"no file has landed in {folder} yet")
-    reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    limit = batch_limit(spark, size=bytes_per_batch)
+    reader = spark.readStream.schema(_FILE_SCHEMA).options(**limit)
     return _parse_lines(reader.text(folder, lineSep="\n"))
 
 
+def batch_limit(
+    spark: SparkSession, files: int | None = None, size: int | None = None
+) -> dict[str, int]:
+    """The option that bounds a file stream's batches: by files, or else by their size in bytes.
+
+    By default a batch has about one task for each core. It always has at least one file.
+    """
+    if files:
+        return {"maxFilesPerTrigger": files}
+    return {"maxBytesPerTrigger": size or _BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+
+
 def sound_responses(lines: DataFrame) -> DataFrame:
     """The responses on the lines without a defect, copies included."""
     columns = StructType.fromDDL(INPUT_SCHEMAS["api_responses"]).names

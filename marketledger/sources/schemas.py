@@ -15,6 +15,20 @@ RESPONSE_KEY = ["run_id", "endpoint", "request_key", "page_no"]
 LINEAGE_COLUMNS = """
     run_id string, seller_id bigint, scope string, snapshot_date date, ingested_at timestamp"""
 
+# The tables that a sales run stores.
+SALES_TABLES = ("orders_raw", "order_items_raw", "orders_daily_agg", "sales_asin_daily")
+
+# What each of them took of a run.
+WRITES_TYPE = """map<string, struct<rows_built: bigint, inserted: bigint, failed: bigint,
+    dropped_fields: array<string>, eu_all_failed: boolean>>"""
+
+# The outcome of a sales run, which is committed together with its rows.
+SALES_RUN_SCHEMA = f"""{LINEAGE_COLUMNS},
+    dry boolean, ok boolean, stage string, status string, error string, orders_count bigint,
+    units_sold bigint, items_rows_count bigint, exceeds_caps boolean, responses bigint,
+    writes {WRITES_TYPE}, stored_rows map<string, bigint>,
+    debug_items boolean, compact_reply boolean, reply string"""
+
 INPUT_SCHEMAS = {
     "marketplaces": """
         marketplace_id string, scope string, country string, time_zone string, inv_pool string""",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import json
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketledger.session import checkpoint
+from marketledger.sources.catalog import Dataset
 from marketledger.sources.filesystem import Folder
 from marketledger.sources.inputs import days_of
 
@@ -50,14 +51,22 @@ class Table:
     The schema is declared in Parquet's ``_common_metadata`` file, which ``spark.read.parquet``
     prefers to any data file. So an empty table has columns, and columns can be added without
     touching stored rows. A folder written by another program gets its schema from its files.
-    ``partition_by`` lays out a new table; one that has files keeps its layout.
+    ``partition_by`` lays out a new table; one that has files keeps its layout. ``dataset`` tells
+    where the table is published, if anywhere, and the catalog then learns of every change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        dataset: Callable[[], Dataset | None] = lambda: None,
+    ) -> None:
         self.spark = spark
         self.path = str(path)
-        self._new_layout = list(partition_by)
+        self._new_layout, self._dataset = list(partition_by), dataset
         self._folder = Folder(spark, self.path)
+        self.name = self._folder.name
 
     @property
     def partition_by(self) -> list[str]:
@@ -98,6 +107,13 @@ class Table:
             self._declare(StructType([*stored, *missing]))
         return [column.name for column in missing]
 
+    def register(self, dataset: Dataset, name: str | None = None) -> None:
+        """Create or update the catalog's table over this folder, by default under its name."""
+        name, layout = name or self.name, self.partition_by
+        dataset.define_table(name, self.existing_schema(), self._folder, layout)
+        if layout and self.has_files():
+            dataset.discover_partitions(name)
+
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
         schema = self.existing_schema()
@@ -167,6 +183,8 @@ class Table:
         )
         if layout and was_empty:
             self._declare(self.existing_schema())
+        else:
+            self._announce()
 
     def _declare(self, schema: StructType) -> StructType:
         schema = schema.toNullable()
@@ -176,4 +194,9 @@ class Table:
         content = io.BytesIO()
         pq.write_metadata(to_arrow_schema(in_files).with_metadata(entries), content)
         self._folder.write_bytes(_SCHEMA_FILE, content.getvalue())
+        self._announce()
         return schema
+
+    def _announce(self) -> None:
+        if dataset := self._dataset():
+            self.register(dataset)

@@ -3,7 +3,7 @@
 Each version is written to a new folder, which counts once Spark has marked it complete. So a
 stop never harms the readable table, and writing a version again, as a restarted stream does,
 changes nothing. To keep reads short, every ``fan_in`` folders of one size are combined into a
-larger one. No file is ever deleted.
+larger one, after which a process may free those of the smaller ones that it wrote itself.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import newest_batch, newest_row
+from marketledger.session import no_rows
 from marketledger.sources.filesystem import Folder
 from marketledger.sources.inputs import EVERYTHING, Selection
 
@@ -80,6 +81,13 @@ class BatchLog:
         earlier = {folder for (_, last), folder in self._complete().items() if last < newest}
         return sorted(earlier - set(self._live(before=newest).values()))
 
+    def free(self) -> None:
+        """Remove the superseded folders that this process wrote."""
+        superseded = set(self.superseded_folders())
+        for folder in self._folder.own_folders():
+            if folder.path in superseded:
+                folder.remove_if_own()
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """Drop the rows of several folders that a later version has replaced."""
         return rows
@@ -106,13 +114,13 @@ class BatchLog:
             dated = rows.withColumn("day", F.col("snapshot_date")).hint("rebalance", "day")
             writer = dated.write.partitionBy("day")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/versions-{span[0]:08d}-{span[1]:08d}-{uuid.uuid4().hex}")
+        folder = self._folder.make(f"versions-{span[0]:08d}-{span[1]:08d}-{uuid.uuid4().hex}")
+        writer.mode("append").parquet(folder.path)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         stored = StructType([*self.schema]).add("version", "long").add("deleted", "boolean")
         if not folders:
-            nothing = self.spark.range(0).limit(0)
-            return nothing.select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in stored])
+            return no_rows(self.spark, stored)
         return self.spark.read.schema(stored).parquet(*folders, recursiveFileLookup=True)
 
     def _day_folders(self, versions: Collection[str], days: Selection) -> list[str]:

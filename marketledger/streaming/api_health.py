@@ -17,5 +17,5 @@ def keep_error_rates(
     rates = error_rates(responses)
     name, key = "api_error_rates", ["window_start", "scope", "endpoint"]
     table = KeyedTable(warehouse.spark, warehouse.path(name), rates.schema, key)
-    run_stream(rates, warehouse, name, table.commit, every, output_mode="update")
+    run_stream(rates, warehouse, name, table.commit, every, "update", [table])
     return table.read()

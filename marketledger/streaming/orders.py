@@ -110,7 +110,7 @@ def keep_live_order_counts(
             ],
         )
 
-    run_stream(changed, warehouse, name, update, every, output_mode="update")
+    run_stream(changed, warehouse, name, update, every, "update", [counted, counts])
     return counts.read()
 
 
@@ -148,7 +148,7 @@ def match_orders_with_lines(
         matches.commit(_match_arrivals(orders, log.read(days=Selection(days=days))), batch_id)
 
     changes = touched.unionByName(arrivals, allowMissingColumns=True)
-    run_stream(changes, warehouse, name, update, every, output_mode="update")
+    run_stream(changes, warehouse, name, update, every, "update", [log, matches])
     return matches.read()
 
 

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import scratch_folder
+from marketledger.session import scratch_folder, temporary_steps
 from marketledger.sources.filesystem import Folder
 from marketledger.sources.inputs import Inputs
+from marketledger.sources.landing import batch_limit
 from marketledger.sources.schemas import INPUT_SCHEMAS
+from marketledger.sources.versioned_tables import BatchLog
 
 
-def follow(inputs: Inputs, table: str, files_per_batch: int = 1000) -> DataFrame:
+def follow(
+    inputs: Inputs,
+    table: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
     """An input table that is a folder, as a stream of the files that it has or receives."""
     if Folder(inputs.spark, inputs.path(table)).is_file():
         raise ValueError(f"{inputs.path(table)} is a single file, but a stream follows a folder")
+    limit = batch_limit(inputs.spark, files_per_batch, bytes_per_batch)
     reader = inputs.spark.readStream.schema(INPUT_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inputs.path(table))
+    return reader.options(**limit).parquet(inputs.path(table))
 
 
 def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
@@ -43,18 +51,27 @@ def run_stream(
     store_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
+    tables: Sequence[BatchLog] = (),
 ) -> None:
     """Pass each batch and its id to ``store_batch``, resuming where the last execution stopped.
 
     Returns once the input that is there has been handled. With ``every``, such as
     ``"5 minutes"``, it keeps running. A batch that was interrupted comes again with the same
-    id and rows, so ``store_batch`` must be safe to repeat.
+    id and rows, so ``store_batch`` must be safe to repeat. After each batch, its intermediate
+    steps are removed, and so are the folders of ``tables`` that not even a restart reads again.
     """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps():
+            store_batch(batch, batch_id)
+        for table in tables:
+            table.free()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"stream_progress/{name}"))
-        .foreachBatch(store_batch)
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start()
         .awaitTermination()

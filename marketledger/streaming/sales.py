@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,22 +9,22 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.scopes import is_country_row
 from marketledger.operators.history import COUNTRY_KEY
-from marketledger.operators.run_status import HEADLINE_COUNTS, run_status
 from marketledger.operators.sales_runs import SalesRuns, registered_runs
-from marketledger.operators.sales_tables import build_tables
 from marketledger.operators.versions import newest_row
-from marketledger.plans.sales_store import STREAM_FOLDER, SalesStore
+from marketledger.plans.daily_sales import store_sales_runs
+from marketledger.plans.run_log import STORABLE
+from marketledger.plans.sales_store import DAILY_AGG, SalesStore
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, materialize, run_together
+from marketledger.session import materialize, run_together
 from marketledger.sources.inputs import Selection, days_of
 from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.responses import drop_copies, item_pages, order_pages
-from marketledger.sources.schemas import DAY_KEY, LINEAGE_COLUMNS, VERSION
+from marketledger.sources.revisions import Retention
+from marketledger.sources.schemas import DAY_KEY, VERSION
 from marketledger.sources.versioned_tables import BatchLog, KeyedTable
 from marketledger.streaming.runner import run_stream
 
-_STATUS_SCHEMA = f"""{LINEAGE_COLUMNS}, ok boolean, stage string, status string, error string,
-    {", ".join(f"{name} bigint" for name in HEADLINE_COUNTS)}"""
+_NAME = "daily_refresh"
 
 
 class DailyRefresh:
@@ -33,23 +32,25 @@ class DailyRefresh:
 
     Nothing tells when a run's last response has arrived: a late page can complete a run, add
     to it or spoil it. So each response is parsed once into a log of pages, and every batch
-    rebuilds the runs that it touches from all of their pages. Their rows are replaced as a
-    whole, or withdrawn if the run is no longer sound. Read them through ``store``.
+    rebuilds the runs that it touches from all of their pages. They are committed just as the
+    batch job commits them. Read them through ``store``, or by name if the warehouse is published.
 
     Spark's state holds each run's registration and the days under which its pages landed. A run
     may thus be registered before or after its responses, and a batch reads only those days.
+    A batch leaves no intermediate step behind, and ``retention`` bounds what is outdated.
     """
 
-    def __init__(self, marketplaces: Marketplaces, warehouse: Warehouse) -> None:
-        self._marketplaces, self._warehouse = marketplaces, warehouse
-        spark, folder = warehouse.spark, warehouse.path(STREAM_FOLDER)
+    def __init__(
+        self, marketplaces: Marketplaces, warehouse: Warehouse, retention: Retention = Retention()
+    ) -> None:
+        self._marketplaces, self._warehouse, self._retention = marketplaces, warehouse, retention
+        spark, folder = warehouse.spark, warehouse.path(_NAME)
         blank = SalesRuns.blank(spark)
         schemas = {order_pages: blank.order_pages.schema, item_pages: blank.item_pages.schema}
         self._logs = {
             parse: BatchLog(spark, f"{folder}/{parse.__name__}", schema, by_day=True)
             for parse, schema in schemas.items()
         }
-        self.statuses = KeyedTable(spark, f"{folder}/run_status", _STATUS_SCHEMA, ["run_id"])
         self.store = SalesStore(warehouse)
 
     def run(self, sync_runs: DataFrame, responses: DataFrame, every: str | None = None) -> None:
@@ -63,16 +64,19 @@ class DailyRefresh:
             .agg(F.max("run").alias("run"), F.collect_set("snapshot_date").alias("landing_days"))
         )
         changes = touched.unionByName(pages, allowMissingColumns=True)
-        run_stream(changes, self._warehouse, STREAM_FOLDER, self._refresh, every, "update")
-        self.store.refresh_views()
+        logs = list(self._logs.values())
+        run_stream(changes, self._warehouse, _NAME, self._refresh, every, "update", logs)
+        self._refresh_views()
 
     def current_days(self) -> DataFrame:
         """The figures of each day's newest sound run."""
-        newest = newest_row(self.statuses.read().where("ok"), DAY_KEY, VERSION)
+        newest = newest_row(self.store.runs().where(STORABLE), DAY_KEY, VERSION)
         return newest.select(*DAY_KEY, "run_id", "orders_count", "units_sold")
 
     def _refresh(self, changes: DataFrame, batch_id: int) -> None:
-        spark, changes = self._warehouse.spark, materialize(changes)
+        spark, store = self._warehouse.spark, self.store.pinned()
+        # The stream's own session has no adaptive execution, which splits hot keys and days.
+        changes = materialize(changes, reader=spark)
         run_together(
             spark,
             [partial(log.commit, parse(changes), batch_id) for parse, log in self._logs.items()],
@@ -83,16 +87,14 @@ class DailyRefresh:
         pages = [log.read(runs.select("run_id"), days=days) for log in self._logs.values()]
         sales = SalesRuns(runs, *map(drop_copies, pages)).checkpointed()
 
-        statuses = checkpoint(run_status(sales))
-        due = self.store.not_appended(statuses.where("ok")).select(*runs.columns)
-        tables = build_tables(replace(sales, runs=due), self._marketplaces)
-        commits = [
-            partial(self.store.streamed[name].commit, rows, batch_id, deleted=statuses)
-            for name, rows in tables.items()
-        ]
-        run_together(spark, commits)
-        self.statuses.commit(statuses, batch_id)
-        self.store.refresh_views()
+        store_sales_runs(sales, self._marketplaces, store)
+        store.tidy(self._retention)
+        self._refresh_views()
+
+    def _refresh_views(self) -> None:
+        """A dataset's views need no refreshing. Without one, this session gets views of its own."""
+        if not self._warehouse.dataset() and self._warehouse.table(DAILY_AGG).schema():
+            self.store.refresh_views()
 
 
 def keep_latest_country_sales(
@@ -118,5 +120,5 @@ def keep_latest_country_sales(
     )
     name, key = "latest_country_sales", [*DAY_KEY, "country", "marketplace_id"]
     table = KeyedTable(warehouse.spark, warehouse.path(name), latest.schema, key)
-    run_stream(latest, warehouse, name, table.commit, every, output_mode="update")
+    run_stream(latest, warehouse, name, table.commit, every, "update", [table])
     return table.read()

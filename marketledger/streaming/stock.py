@@ -70,7 +70,7 @@ def keep_stock_transitions(
         ]
         run_together(spark, [partial(_replace, *change, batch_id) for change in changes])
 
-    run_stream(entries, warehouse, name, update, every)
+    run_stream(entries, warehouse, name, update, every, tables=[log, observations, latest, events])
     return events.read()
 
 

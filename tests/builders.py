@@ -73,11 +73,15 @@ def on(offset):
     return {"snapshot_date": day(offset)}
 
 
-@contextmanager
 def unreadable_days(warehouse, *offsets):
-    """Blank the stored files of some days for a while, so that reading any of them fails."""
-    folder = Path(warehouse.folder)
-    files = [file for offset in offsets for file in folder.glob(f"**/*={day(offset)}/**/*.parquet")]
+    """Blank the stored files of some days for a while."""
+    patterns = [f"**/*={day(offset)}/**/*.parquet" for offset in offsets]
+    return unreadable([file for name in patterns for file in Path(warehouse.folder).glob(name)])
+
+
+@contextmanager
+def unreadable(files):
+    """Blank some files for a while, so that reading any of them fails."""
     contents = {file: file.read_bytes() for file in files}
     assert contents
     for file in files:
@@ -140,6 +144,17 @@ def items(run_id, order_id, *lines, **overrides):
     return response(run_id, "order_items", order_id, {"OrderItems": lines}, **overrides)
 
 
+def page(run_id, number=1, units=2, **folder):
+    """One more page of a run's listing, with one order and its line."""
+    name = f"O{number}"
+    listed = listing(run_id, order(name), page_no=number, **folder)
+    return listed, items(run_id, name, item("P1", units), **folder)
+
+
+def failed_page(run_id):
+    return response(run_id, "orders", "EU", None, page_no=99, http_status=503)
+
+
 def sighting(order_id, status="Shipped", **overrides):
     return {
         "seq": next(_numbers),

@@ -11,15 +11,16 @@ from marketledger.operators import paging, run_diagnostics, sales_tables
 from marketledger.operators.replies import verify_replies
 from marketledger.operators.run_status import run_status
 from marketledger.operators.sales_runs import SalesRuns
-from marketledger.plans import validation
-from marketledger.plans.daily_sales import ROW_KEYS, run_daily_sales, write_report
+from marketledger.plans import daily_sales
+from marketledger.plans.daily_sales import run_daily_sales, write_report
 from marketledger.plans.run_log import RunLog
 from marketledger.plans.validation import ingest_and_validate
 from marketledger.queries.daily_sales import daily_run_replies
 from marketledger.sources import responses
 from marketledger.sources.inputs import Selection
-from marketledger.sources.schemas import INPUT_SCHEMAS
-from marketledger.sources.tables import Table, requiring
+from marketledger.sources.revisions import Revision
+from marketledger.sources.schemas import INPUT_SCHEMAS, SALES_TABLES
+from marketledger.sources.tables import requiring
 from tests.builders import (
     DAY,
     MARKETPLACES,
@@ -132,7 +133,8 @@ def test_a_reply_states_the_figures_and_passes_verification(awkward_run, spark,
     assert (reply["orders_count"], reply["units_sold"]) == (5, 13)
     assert reply["breakdown"]["UNK"] == {"marketplace_id": "X2", "orders_count": 2, "units_sold": 3}
     assert reply["time_window"]["start_utc"] == "2026-03-09T23:00:00Z"
-    assert reply["debug"]["parsed_orders_len"] == 9
+    assert [reply["bq"][name]["inserted"] for name in SALES_TABLES] == [9, 12, 5, 5]
+    assert reply["debug"]["parsed_orders_len"] == reply["debug"]["agg_pre"]["total_orders"] == 9
     assert reply["debug"]["list_orders"]["orders_in_batch"] == 5
     assert reply["debug"]["list_orders_by_country"] is None
     assert reply["debug"]["order_items_sample"]["items_len"] == 2
@@ -237,10 +239,10 @@ def test_too_many_runs_to_broadcast_give_the_same_result(awkward_run, inputs):
 
 
 def test_a_restart_finishes_half_written_runs_and_repeats_nothing(awkward_run, inputs, warehouse):
-    write = Table._write
-    with mock.patch.object(Table, "_write", lambda table, rows: write(table, rows.limit(3))):
-        with stopped_at(RunLog, "record"):
-            run_daily_sales(inputs, warehouse)
+    with stopped_at(Revision, "write", lambda _, table, rows: table == "order_items_raw"):
+        run_daily_sales(inputs, warehouse)
+    with stopped_at(RunLog, "record"):
+        run_daily_sales(inputs, warehouse)
 
     finished = rows(run_daily_sales(inputs, warehouse))
     repeated = rows(run_daily_sales(inputs, warehouse))
@@ -263,7 +265,7 @@ def test_only_selected_complete_runs_are_stored_and_failed_ones_can_recover(inpu
     report = run_daily_sales(inputs, warehouse, selection)
 
     assert rows(report, "run_id", "ok") == [("dry", True), ("late", False), ("sound", True)]
-    for name in ROW_KEYS:
+    for name in SALES_TABLES:
         assert set(rows(warehouse.table(name).read(), "run_id")) == {("sound",)}
 
     inputs.add("api_responses", items("late", "A", item("P1"), snapshot_date=day(2)))
@@ -324,7 +326,7 @@ def test_a_refused_country_row_fails_its_run_while_other_tables_drop_columns(inp
         ("small", True, "200", ["sales_asin_daily.canceled_orders"]),
     ]
     assert "EU total" in report.where("NOT ok").first().error
-    for name in ROW_KEYS:
+    for name in SALES_TABLES:
         assert set(rows(warehouse.table(name).read(), "run_id")) == {("small",)}
     assert warehouse.table("rejected_sales_rows").read().count() == 2
 
@@ -373,12 +375,35 @@ def test_ingestion_parses_only_changed_runs_and_accepts_only_what_is_stored(inpu
     late = listing("grows", order("B"), page_no=2), items("grows", "B", item("P1", 5))
     inputs.add("api_responses", *late, listing("same", order("A")))
 
-    with mock.patch.object(validation, "with_reply", wraps=validation.with_reply) as reply:
+    with_reply, parsed = daily_sales.with_reply, set()
+
+    def noting_runs(statuses, **options):
+        parsed.update(rows(options["api_responses"], "run_id"))
+        return with_reply(statuses, **options)
+
+    with mock.patch.object(daily_sales, "with_reply", noting_runs):
         report = ingest_and_validate(inputs, warehouse)
 
-    assert rows(report, "run_id", "units_sold", "stored_units_sold", "stale", "accepted") == [
-        ("dry", 2, 0, False, True),
-        ("grows", 7, 2, True, False),
-        ("same", 2, 2, False, True),
+    assert rows(report, "run_id", "units_sold", "stored_units_sold", "accepted") == [
+        ("dry", 2, 0, True),
+        ("grows", 7, 7, True),
+        ("same", 2, 2, True),
+    ]
+    assert parsed == {("grows",)}
+
+
+def test_ingestion_tells_an_order_listed_twice_from_a_run_written_twice(inputs, warehouse):
+    inputs.add("sync_runs", run("relisted", seller_id=2))
+    twice = listing("relisted", order("A"), order("A")), items("relisted", "A", item("P1"))
+    inputs.add("api_responses", *twice)
+    add_plain_runs(inputs, run("rewritten"))
+    assert rows(ingest_and_validate(inputs, warehouse), "accepted") == [(True,)] * 2
+    stored = warehouse.table("order_items_raw")
+
+    stored.append(stored.read().where("run_id = 'rewritten'"))
+
+    report = ingest_and_validate(inputs, warehouse)
+    assert rows(report, "run_id", "relisted_item_keys", "repeated_item_keys", "accepted") == [
+        ("relisted", 1, 0, True),
+        ("rewritten", 0, 1, False),
     ]
-    assert set(rows(reply.call_args.args[2], "run_id")) == {("grows",)}

@@ -66,6 +66,8 @@ def test_ingestion_verifies_the_complete_runs_and_validates_their_days(spark, da
         if run["ok"] and not run["dry"]:
             assert run["total_view_result"] == ("PASS" if run["scope"] == "EU" else "FAIL")
             assert run["units_sold"] == run["stored_units_sold"]
-            is_repeated = run["duplicates_result"] == "FAIL" or run["repeated_item_keys"] > 0
-            assert run["accepted"] != is_repeated
-            assert "order_items_raw.item_pos" in run["dropped_columns"]
+            # Only two runs in the same second can leave a day of this warehouse unsound.
+            assert run["accepted"] == (run["duplicates_result"] == "PASS")
+            has_items = run["items_rows_count"] > 0
+            assert ("order_items_raw.item_pos" in run["dropped_columns"]) == has_items
+    assert any(run["accepted"] and run["relisted_item_keys"] for run in report.to_pylist())

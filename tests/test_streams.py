@@ -8,6 +8,7 @@ from marketledger.operators.stock import daily_stock, stock_transitions, with_pr
 from marketledger.plans.validation import SalesHistory, judge_days
 from marketledger.plans.views import COUNTRY_VIEW, TOTAL_VIEW
 from marketledger.sources.landing import sound_responses, stream_lines, to_lines, write_lines
+from marketledger.sources.revisions import Revision
 from marketledger.sources.tables import Table
 from marketledger.sources.versioned_tables import KeyedTable
 from marketledger.streaming import api_health, orders, sales, stock
@@ -70,7 +71,7 @@ def test_late_pages_extend_or_withdraw_a_stored_run(spark, inputs, warehouse, tm
     assert rows(refresh().current_days()) == [(1, "EU", DAY, "spoils", 1, 2)]
 
     write_lines(to_lines(landed), landing)
-    with stopped_before_writing("orders_raw"):
+    with stopped_at(Revision, "write", lambda _, table, rows: table == "orders_raw"):
         refresh()
     job = refresh()
 

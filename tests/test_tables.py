@@ -8,7 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from marketledger.session import apply_defaults, shared_folder
+from marketledger.session import (
+    apply_defaults,
+    materialize,
+    run_together,
+    shared_folder,
+    temporary_steps,
+)
+from marketledger.sources.filesystem import Folder
 from marketledger.sources.inputs import Selection
 from marketledger.sources.tables import BY_DAY_AND_SCOPE, Table
 from marketledger.sources.versioned_tables import BatchLog, KeyedTable
@@ -139,6 +146,30 @@ def test_a_read_of_some_days_opens_only_their_files(spark, inputs, tmp_path):
     assert log.read().count() == 9
 
 
+def test_steps_go_with_their_block_also_from_other_threads(spark, pairs):
+    def exists(step):
+        return Folder(spark, step.inputFiles()[0]).exists()
+
+    with temporary_steps():
+        with temporary_steps():
+            (inner,) = run_together(spark, [lambda: materialize(pairs(("a", 1)))])
+            result = materialize(inner, outlive_block=True)
+        assert (exists(inner), rows(result)) == (False, [("a", 1)])
+    assert not exists(result)
+
+
+def test_a_folder_that_was_there_before_cannot_be_claimed_or_removed(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    root = Folder(spark, str(tmp_path))
+
+    with pytest.raises(FileExistsError):
+        root.make("theirs")
+    for folder in (root.make("ours"), root.child("theirs"), root):
+        folder.remove_if_own()
+
+    assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": None})
     cluster.sparkContext.getCheckpointDir.return_value = None
