@@ -9,12 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketledger.functions.numbers import total
+from marketledger.functions.numbers import or_zero, total
 from marketledger.functions.scopes import TOTAL_SCOPE, is_country_row, is_total_row
+from marketledger.operators.digests import multiset_digest
 from marketledger.operators.history import COUNTRY_KEY, latest_batch
 from marketledger.operators.skew import lookup
 from marketledger.operators.versions import first_rows, newest_row
-from marketledger.session import checkpoint
+from marketledger.session import checkpoint, materialize
 from marketledger.sources.schemas import DAY_KEY, VERSION
 
 # What should be unique within the latest batch of the item table and of the product table.
@@ -116,30 +117,42 @@ def duplicate_item_keys(items: DataFrame) -> DataFrame:
 def rerun_reproducibility(history: DataFrame) -> DataFrame:
     """Whether the two newest versions of each day hold the same rows, lineage aside.
 
-    Equal rows are paired one to one, so a run written twice differs from one written once.
+    Equal rows are paired one to one, so a run written twice differs from one written once. The
+    versions are compared by digest, and only the days on which those differ shuffle their rows.
     """
-    versions = history.select(*DAY_KEY, *VERSION).distinct()
-    two_newest = first_rows(versions, DAY_KEY, [F.desc(name) for name in VERSION], 2)
-    day = Window.partitionBy(*DAY_KEY)
-    runs = {
-        name: F.max(F.when(F.col("rank") == rank, F.col("run_id"))).over(day)
-        for rank, name in enumerate(["newer_run_id", "older_run_id"], start=1)
-    }
-    compared = two_newest.withColumns(runs).dropna(subset=["older_run_id"])
-
     content = [name for name in history.columns if name not in VERSION]
+    versions = history.groupBy(*DAY_KEY, *VERSION).agg(multiset_digest(content).alias("digest"))
+    version = F.struct(*VERSION, "digest")
+    pairs = materialize(
+        first_rows(versions, DAY_KEY, [F.desc(name) for name in VERSION], 2)
+        .groupBy(*DAY_KEY)
+        .agg(F.max(version).alias("newer"), F.min(version).alias("older"))
+        .where("newer != older")
+        .withColumn("reproducible", F.expr("newer.digest = older.digest"))
+    )
+
+    differing = pairs.where("NOT reproducible").selectExpr(
+        *DAY_KEY,
+        """stack(2, newer.ingested_at, newer.run_id, 1, older.ingested_at, older.run_id, -1)
+            AS (ingested_at, run_id, side)""",
+    )
     surplus = F.col("surplus")
-    return (
-        lookup(history, compared, [*DAY_KEY, *VERSION])
-        .groupBy(*content, *runs)
-        .agg(F.sum(F.when(F.col("rank") == 1, 1).otherwise(-1)).alias("surplus"))
-        .groupBy(*DAY_KEY, *runs)
+    counts = (
+        history.join(materialize(differing), [*DAY_KEY, *VERSION])
+        .groupBy(*content)
+        .agg(F.sum("side").alias("surplus"))
+        .groupBy(*DAY_KEY)
         .agg(
             total(surplus, surplus > 0).alias("only_in_newer"),
             total(-surplus, surplus < 0).alias("only_in_older"),
-            F.bool_and(surplus == 0).alias("reproducible"),
         )
     )
+    return pairs.join(counts, DAY_KEY, "left").select(
+        *DAY_KEY,
+        *[F.col(f"{side}.run_id").alias(f"{side}_run_id") for side in ("newer", "older")],
+        *[or_zero(name).alias(name) for name in ("only_in_newer", "only_in_older")],
+        "reproducible",
+    )
 
 
 def reconcile_eu_total(daily_agg: DataFrame) -> DataFrame:

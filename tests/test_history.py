@@ -89,6 +89,22 @@ def test_a_run_written_twice_is_not_a_reproduction(inputs):
     ]
 
 
+def test_only_days_whose_digests_differ_have_their_rows_compared(inputs, monkeypatch):
+    versions = {
+        1: [item_row("a", 1, "A"), item_row("a", 1, "B"), item_row("b", 2, "B"), item_row("b", 2)],
+        2: [item_row("a", 1), item_row("b", 2, seller_sku="DE", country=None)],
+        3: [*[item_row("a", 1, "A")] * 2, *[item_row("b", 2, "B")] * 2],
+    }
+    stored = [row | {"seller_id": seller} for seller, of_day in versions.items() for row in of_day]
+    steps, materialize = [], quality.materialize
+    monkeypatch.setattr(quality, "materialize", lambda s: steps.append(s) or materialize(s))
+
+    compared = quality.rerun_reproducibility(inputs.add("order_items_history", *stored))
+
+    assert [row[5:] for row in rows(compared)] == [(0, 0, True), (1, 1, False), (2, 2, False)]
+    assert set(rows(steps[-1], "seller_id")) == {(2,), (3,)}
+
+
 def test_a_second_migration_changes_nothing(inputs, warehouse):
     lines = inputs.add("order_items_history", item_row("a", 1))
     items = warehouse.copy_in("order_items_raw", lines.drop("seller_sku", "marketplace_id"))
