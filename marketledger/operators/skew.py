@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import or_zero
 
+_REPEATS_AT_ONCE = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table with few rows per key.
@@ -21,6 +23,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumn(key, F.greatest(key, key)), list(on), how)
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many times. The repeats of a very frequent row are made in several tasks."""
+    counted = rows.withColumn("_times", times)
+    few, many = F.col("_times") % _REPEATS_AT_ONCE, F.expr(f"_times DIV {_REPEATS_AT_ONCE}")
+
+    def numbered(part: DataFrame, count: Column) -> DataFrame:
+        return part.where(count > 0).withColumn("_number", F.explode(F.sequence(F.lit(1), count)))
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = numbered(counted, many).repartition(cores, "_number")
+    repeated = numbered(counted, few).union(numbered(blocks, F.lit(_REPEATS_AT_ONCE)))
+    return repeated.drop("_times", "_number")
+
+
 def with_totals_before(
     rows: DataFrame,
     group: Sequence[str],
