@@ -64,17 +64,21 @@ def orders_near(
     return lookup(feed, ids, ORDER_KEY, "left_semi"), lookup(lines, ids, ORDER_KEY, "left_semi")
 
 
-def lines_of(orders: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
+def lines_of(
+    orders: DataFrame, lines: DataFrame, *columns: str, bucketed: bool = False
+) -> DataFrame:
     """The distinct lines of ``orders``, with some of their ``columns`` and all of their order's.
 
     The columns may include the line's net ``units``. Narrow ``orders`` down to what is needed.
 
     Copies are dropped after the join, which has already brought an order's lines together.
     So the lines, the largest input, are shuffled once for the join and all work per order.
+    Tables that are ``bucketed`` by order are not shuffled at all.
     """
     with_units = lines.withColumn("units", net_units("quantity_ordered", "quantity_cancelled"))
     needed = with_units.select(*ORDER_KEY, "order_item_id", *columns)
-    return lookup(needed, orders, ORDER_KEY).distinct()
+    join = DataFrame.join if bucketed else lookup
+    return join(needed, orders, ORDER_KEY).distinct()
 
 
 def status_periods(feed: DataFrame) -> DataFrame:

@@ -17,12 +17,14 @@ from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.schemas import DAY_KEY
 
 
-def daily_asin_sales(orders: DataFrame, lines: DataFrame, marketplaces: Marketplaces) -> DataFrame:
+def daily_asin_sales(
+    orders: DataFrame, lines: DataFrame, marketplaces: Marketplaces, bucketed: bool = False
+) -> DataFrame:
     """Product sales per seller, scope and local day of creation."""
     dated = with_local_day(_with_tallies(orders), marketplaces).select(
         *ORDER_KEY, *DAY_KEY, "marketplace_id", "times_valid", "times_canceled"
     )
-    return asin_sales(lines_of(dated, lines, "asin", "units"), DAY_KEY).select(
+    return asin_sales(lines_of(dated, lines, "asin", "units", bucketed=bucketed), DAY_KEY).select(
         *DAY_KEY,
         "marketplace_id",
         "asin",

@@ -13,10 +13,13 @@ from marketledger.operators.order_feed import current_orders, integrity_findings
 from marketledger.operators.order_sales import daily_asin_sales, daily_country_sales
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint
+from marketledger.sources.bucketed_orders import BucketedOrders
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
 from marketledger.sources.schemas import DAY_KEY
 from marketledger.sources.tables import Table
 
+_BUCKETED = "bucketed_orders"
+
 
 def check_order_lines(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Store what a backfill would drop, clamp or file under UNK, and count it per seller.
@@ -31,6 +34,14 @@ def check_order_lines(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return findings.groupBy("seller_id", "issue").agg(F.count("*").alias("affected"))
 
 
+def bucket_orders(inputs: Inputs, warehouse: Warehouse, buckets: int | None = None) -> None:
+    """Start bucketed copies of the orders and lines, which every later backfill updates and uses.
+
+    They repay their one shuffle from the second backfill on.
+    """
+    BucketedOrders(inputs, warehouse.path(_BUCKETED)).catch_up(buckets)
+
+
 def backfill_asin_sales(
     inputs: Inputs,
     warehouse: Warehouse,
@@ -39,8 +50,8 @@ def backfill_asin_sales(
     now: datetime | None = None,
 ) -> DataFrame:
     """Append the selected days to ``sales_asin_daily`` as one run, and return its rows."""
-    feed, lines = orders_near(inputs.read("order_feed"), inputs.read("order_lines"), selection)
-    rows = daily_asin_sales(current_orders(feed), lines, inputs.marketplaces)
+    feed, lines, bucketed = _orders_and_lines(inputs, warehouse, selection, ["created_at"])
+    rows = daily_asin_sales(current_orders(feed), lines, inputs.marketplaces, bucketed)
     rows = rows.withColumn("excluded_non_amazon_orders", F.lit(None).cast("bigint"))
     return _append_run(warehouse.table("sales_asin_daily"), rows, ASIN_KEY, run_id, selection, now)
 
@@ -57,13 +68,24 @@ def backfill_country_sales(
     The run holds each day under both filter modes, which the latest-sales views could not tell
     apart. That is why it has a table of its own.
     """
-    tables = inputs.read("order_feed"), inputs.read("order_lines")
-    feed, lines = orders_near(*tables, selection, ["created_at", "updated_at"])
+    feed, lines, _ = _orders_and_lines(inputs, warehouse, selection, ["created_at", "updated_at"])
     rows = daily_country_sales(current_orders(feed), lines, inputs.marketplaces)
     key = ["filter_mode", *DAY_KEY, "country_code"]
     return _append_run(warehouse.table("country_sales_backfill"), rows, key, run_id, selection, now)
 
 
+def _orders_and_lines(
+    inputs: Inputs, warehouse: Warehouse, selection: Selection, instants: Sequence[str]
+) -> tuple[DataFrame, DataFrame, bool]:
+    """The feed and lines to compute the selected days from, and whether they are bucketed."""
+    copies = BucketedOrders(inputs, warehouse.path(_BUCKETED))
+    if copies.is_usable():
+        copies.catch_up()
+    if copies.is_usable():
+        return *copies.read(), True
+    return *orders_near(copies.feed, copies.lines, selection, instants), False
+
+
 def _append_run(
     table: Table,
     rows: DataFrame,

@@ -11,8 +11,12 @@ from marketledger.functions.scopes import api_region
 from marketledger.operators.order_feed import ORDER_KEY, current_orders, orders_near, with_local_day
 from marketledger.operators.processed_orders import MARK_KEY, order_asin_facts, unprocessed_orders
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint
-from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
+from marketledger.session import checkpoint, materialize, run_together, temporary_steps
+from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
+from marketledger.sources.order_index import OrderIndex
+
+# The file that names the last load of the index whose orders are all marked.
+_PROGRESS = "_facts_loaded"
 
 
 def load_order_facts(
@@ -26,23 +30,42 @@ def load_order_facts(
     The marks live in the warehouse, which starts with a copy of the input's checkpoint. After
     a stop between the two writes the orders are still unmarked, so the next execution takes
     them up again and appends only the facts that are missing. Returns the facts appended.
+
+    Once an execution has covered all days, only an order in a newer file can lack a mark. Later
+    ones read just the files that hold such orders, and the marks of their days.
     """
     stamp = F.lit(now or datetime.now(UTC).replace(microsecond=0))
+    index = OrderIndex(inputs, warehouse.path("order_index"))
     marks = warehouse.table("orders_checkpoint")
-    marks.seed(inputs.read("orders_checkpoint"))
-
-    feed, lines = orders_near(inputs.read("order_feed"), inputs.read("order_lines"), selection)
-    orders = with_local_day(current_orders(feed), inputs.marketplaces)
-    new_orders = unprocessed_orders(selection.apply(orders), selection.apply(marks.read()))
-    new_orders = checkpoint(new_orders.select(*MARK_KEY, *ORDER_KEY, "marketplace_id"))
-
-    facts = checkpoint(order_asin_facts(new_orders, lines))
-    appended = warehouse.table("order_asin_facts").append_missing(
-        facts.withColumn("ingested_at", stamp), key=[*MARK_KEY, "asin"]
-    )
-    marks.append(
-        new_orders.select(
-            *MARK_KEY, api_region("scope").alias("region"), stamp.alias("processed_at")
-        )
-    )
+
+    def dated(feed: DataFrame) -> DataFrame:
+        return selection.apply(with_local_day(current_orders(feed), inputs.marketplaces))
+
+    def load(orders: DataFrame, lines: DataFrame, days: Selection) -> DataFrame:
+        marks.seed(inputs.read("orders_checkpoint"))
+        new_orders = unprocessed_orders(orders, days.apply(marks.read()))
+        new_orders = materialize(new_orders.select(*MARK_KEY, *ORDER_KEY, "marketplace_id"))
+        facts = checkpoint(order_asin_facts(new_orders, lines)).withColumn("ingested_at", stamp)
+        appended = warehouse.table("order_asin_facts").append_missing(facts, [*MARK_KEY, "asin"])
+        region = api_region("scope").alias("region")
+        marks.append(new_orders.select(*MARK_KEY, region, stamp.alias("processed_at")))
+        return appended
+
+    def load_from_all_files() -> DataFrame:
+        feed, lines = orders_near(index.feed, index.lines, selection)
+        return load(dated(feed), lines, selection)
+
+    with temporary_steps():
+        if index.folder.holds(_PROGRESS):
+            index.catch_up()
+            arrived = index.orders_indexed_after(index.folder.read_bytes(_PROGRESS).decode())
+            feed, lines = index.rows_of(arrived)
+            orders = materialize(dated(feed))
+            appended = load(orders, lines, Selection(days=days_of(orders)))
+        elif selection == EVERYTHING:
+            appended, _ = run_together(warehouse.spark, [load_from_all_files, index.catch_up])
+        else:
+            appended = load_from_all_files()
+    if selection == EVERYTHING:
+        index.folder.write_bytes(_PROGRESS, max(index.loads(), default="").encode())
     return appended

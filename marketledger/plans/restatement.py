@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import or_zero
 from marketledger.functions.orders import has_order_key
-from marketledger.operators.order_feed import (
-    ORDER_KEY,
-    current_orders,
-    lines_of,
-    orders_near,
-    with_local_day,
-)
-from marketledger.operators.skew import lookup
+from marketledger.operators.order_feed import ORDER_KEY, current_orders, lines_of, with_local_day
 from marketledger.operators.versions import newest_row
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint
+from marketledger.session import materialize, temporary_steps
 from marketledger.sources.filesystem import Folder
 from marketledger.sources.inputs import Inputs, Selection, days_of
+from marketledger.sources.marketplaces import Marketplaces
+from marketledger.sources.order_index import OrderIndex
 from marketledger.sources.schemas import DAY_KEY
 from marketledger.sources.versioned_tables import BatchLog
 
@@ -42,9 +37,12 @@ def restate_changed_days(
 
     A load's cut-off is recorded first, so an interrupted load is finished as it was begun. A
     cut-off that is not after the last one appends nothing, and returns the last load again.
+    Only the input files that hold an order of a touched day are read.
     """
     days, loads = restated_days(warehouse), Folder(warehouse.spark, warehouse.path("restatements"))
-    cutoff = (cutoff or _after_last_arrival(inputs)).astimezone(UTC)
+    index = OrderIndex(inputs, warehouse.path("order_index"))
+    index.catch_up()
+    cutoff = (cutoff or index.last_arrival() + timedelta(microseconds=1)).astimezone(UTC)
 
     def cutoff_of(load_no: int) -> datetime | None:
         if load_no:
@@ -52,8 +50,10 @@ def restate_changed_days(
         return None
 
     def publish(load_no: int) -> None:
-        figures = _touched_day_figures(inputs, cutoff_of(load_no - 1), cutoff_of(load_no))
-        days.commit(_changes(figures, days).withColumn("load_no", F.lit(load_no)), load_no - 1)
+        span = cutoff_of(load_no - 1), cutoff_of(load_no)
+        with temporary_steps():
+            figures = _touched_day_figures(index, inputs.marketplaces, *span)
+            days.commit(_changes(figures, days).withColumn("load_no", F.lit(load_no)), load_no - 1)
 
     last = days.next_version()
     if loads.holds(f"load-{last + 1}"):
@@ -66,27 +66,26 @@ def restate_changed_days(
     return days.written(last - 1)
 
 
-def _after_last_arrival(inputs: Inputs) -> datetime:
-    arrivals = [inputs.read(name).select("received_at") for name in ("order_feed", "order_lines")]
-    last = DataFrame.union(*arrivals).agg(F.unix_micros(F.max("received_at"))).first()[0]
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=(last or 0) + 1)
-
-
-def _touched_day_figures(inputs: Inputs, since: datetime | None, cutoff: datetime) -> DataFrame:
+def _touched_day_figures(
+    index: OrderIndex, marketplaces: Marketplaces, since: datetime | None, cutoff: datetime
+) -> DataFrame:
     """Orders and units of each day on which an order with newly received rows ever counted."""
-    is_known = F.col("received_at") < cutoff
-    is_new = F.col("received_at") >= since if since else F.lit(True)
-    feed, lines = (inputs.read(name).where(is_known) for name in ("order_feed", "order_lines"))
-    feed = with_local_day(feed.where(has_order_key()), inputs.marketplaces)
 
-    arrived = DataFrame.union(*[rows.where(is_new).select(*ORDER_KEY) for rows in (feed, lines)])
-    states = lookup(feed, arrived.distinct(), ORDER_KEY, "left_semi")
-    touched = checkpoint(states.select(*DAY_KEY).distinct())
+    def known(feed: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_known = F.col("received_at") < cutoff
+        states = with_local_day(feed.where(is_known & has_order_key()), marketplaces)
+        return states, lines.where(is_known)
+
+    feed, lines = known(index.feed, index.lines)
+    if since:
+        feed, _ = known(*index.rows_of(index.orders_received(since, cutoff)))
+    touched = materialize(feed.select(*DAY_KEY).distinct())
+    if since:
+        feed, lines = known(*index.rows_of(index.orders_created_near(days_of(touched))))
 
-    feed, lines = orders_near(feed, lines, Selection(days=days_of(touched)))
     valid = current_orders(feed).where("is_valid").select(*ORDER_KEY, *DAY_KEY)
     sold = valid.join(touched, DAY_KEY, "left_semi")
-    return checkpoint(
+    return materialize(
         sold.withColumn("is_order", F.lit(True))
         .unionByName(lines_of(sold, lines, "units"), allowMissingColumns=True)
         .unionByName(touched, allowMissingColumns=True)

@@ -48,6 +48,17 @@ FROM current_orders JOIN lines USING (amazon_order_id) WHERE asin <> '' GROUP BY
 """
 
 
+def bucketed_asin_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product backfill from copies bucketed by order, which are joined without a shuffle."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    backfill.bucket_orders(inputs, warehouse)
+    stored = backfill.backfill_asin_sales(inputs, warehouse, run_id=str(uuid.uuid4()))
+    return stored.drop("run_id", "ingested_at", "excluded_non_amazon_orders")
+
+
+BUCKETED_ASIN_BACKFILL_SQL = BACKFILL_ASIN_SALES_SQL
+
+
 def backfill_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return daily country sales for all days, by creation and by last update."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

@@ -180,6 +180,17 @@ lines AS (
            greatest(0, coalesce(quantity_ordered, 0) - coalesce(quantity_cancelled, 0)) AS units
     FROM order_lines)"""
 
+
+def over_responses(condition: str, statement: str) -> str:
+    """A statement on ``DECODED`` that sees only the responses that meet a condition.
+
+    The condition may also use the ``started_at`` of a response's run.
+    """
+    source = f"""FROM (SELECT api_responses.* FROM api_responses
+        LEFT JOIN (SELECT run_id, started_at FROM sync_runs) USING (run_id) WHERE {condition})"""
+    return statement.replace("FROM api_responses", source)
+
+
 CURRENT_COUNTRY_SALES = """
 country_sales AS (
     SELECT * FROM daily_agg_history WHERE country_code <> 'EU' AND marketplace_id <> '__ALL__'
