@@ -17,11 +17,20 @@ from pyspark.sql import functions as F
 from marketledger.plans import backfill, current_state, item_maintenance, queued_rows, training
 from marketledger.plans.active_products import refresh_active_products
 from marketledger.plans.daily_sales import run_daily_sales, write_report
+from marketledger.plans.history_repair import repair_history
 from marketledger.plans.inventory_snapshots import run_inventory_snapshots
 from marketledger.plans.landed_files import load_landing_area
+from marketledger.plans.late_runs import complete_late_runs
 from marketledger.plans.order_facts import load_order_facts
+from marketledger.plans.publishing import load_histories, migrate_histories, publish_warehouse
 from marketledger.plans.restatement import restate_changed_days
-from marketledger.plans.validation import SalesHistory, ingest_and_validate, judge_days
+from marketledger.plans.sales_store import SalesStore
+from marketledger.plans.validation import (
+    CONTINUED_BY,
+    SalesHistory,
+    ingest_and_validate,
+    judge_days,
+)
 from marketledger.plans.warehouse import Warehouse
 from marketledger.queries.catalog import all_queries
 from marketledger.session import build_session, checkpoint
@@ -38,6 +47,7 @@ _OPTIONS = {
         "metavar": ("NAME", "PATH"),
         "help": "an input table that lies outside the input folder; may be repeated",
     },
+    "--history": {"help": "a warehouse whose sales tables stand in for the input's histories"},
     "--warehouse": {"required": True, "help": "folder of output tables"},
     "--landing": {"required": True, "help": "folder of landed JSON-lines files"},
     "--from-landing": {"help": "follow landed JSON-lines files instead of the response table"},
@@ -51,9 +61,15 @@ _OPTIONS = {
     "--cutoff": {"required": True, "type": date.fromisoformat, "help": "first UTC day to test on"},
     "--before": {"type": datetime.fromisoformat, "help": "such as 2026-03-16T00:00Z"},
     "--every": {"help": "keep running, with batches this far apart, such as '5 minutes'"},
+    "--batch-bytes": {"type": int, "help": "the size of the files in one batch"},
+    "--buckets": {"type": int, "help": "the number of buckets, which the first load fixes"},
+    "--dataset": {"required": True, "help": "the name under which the tables are published"},
+    "--keep-commits": {"type": int, "default": 2, "help": "earlier commits that readers may hold"},
+    "--sql": {"help": "a query to run on the published names"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-_LOCATIONS = ("--input", "--table", "--warehouse")
+_LOCATIONS = ("--input", "--table", "--history", "--warehouse")
+_STREAMING = ("--input", "--table", "--warehouse", "--every", "--batch-bytes")
 _SELECTION = ("--scope", "--day", "--first-day", "--last-day")
 
 
@@ -66,7 +82,11 @@ class _Call:
 
     @cached_property
     def inputs(self) -> Inputs:
-        return Inputs(self.spark, self.options.input, dict(self.options.table or []))
+        inputs = Inputs(self.spark, self.options.input, dict(self.options.table or []))
+        if not getattr(self.options, "history", None):
+            return inputs
+        store = SalesStore(Warehouse(self.spark, self.options.history)).pinned()
+        return inputs.replacing(**{old: store.read(new) for old, new in CONTINUED_BY.items()})
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -79,6 +99,9 @@ class _Call:
             self.inputs.marketplaces.require_scopes(options.scope or [])
         return Selection(options.scope, options.day, options.first_day, options.last_day)
 
+    def follow(self, table: str) -> DataFrame:
+        return follow(self.inputs, table, bytes_per_batch=self.options.batch_bytes)
+
 
 @dataclass(frozen=True)
 class _Command:
@@ -155,7 +178,7 @@ def _load_landed(call: _Call) -> DataFrame:
     return load_landing_area(call.options.landing, call.warehouse, call.selection)
 
 
-@_command(*_LOCATIONS, *_SELECTION, "--dry", "--annotate", succeeded="ok AND NOT stale")
+@_command(*_LOCATIONS, *_SELECTION, "--dry", "--annotate", succeeded="ok")
 def _daily_sales(call: _Call) -> DataFrame:
     """Store the landed sales runs."""
     return run_daily_sales(
@@ -167,6 +190,41 @@ def _daily_sales(call: _Call) -> DataFrame:
     )
 
 
+@_command(*_LOCATIONS, *_SELECTION, succeeded="stage = 'complete'")
+def _complete_runs(call: _Call) -> DataFrame:
+    """Store what has landed since, and tell which runs that added, replaced or withdrew."""
+    return complete_late_runs(call.inputs, call.warehouse, call.selection)
+
+
+@_command("--warehouse", "--dataset", "--sql")
+def _publish(call: _Call) -> DataFrame:
+    """Publish the warehouse's tables and both latest-sales views by name."""
+    dataset = publish_warehouse(call.warehouse, call.options.dataset)
+    return call.spark.sql(call.options.sql or f"SHOW TABLES IN `{dataset.name}`")
+
+
+@_command(*_LOCATIONS, "--before")
+def _load_histories(call: _Call) -> None:
+    """Create and migrate the four history tables, and append what they lack."""
+    migrate_histories(call.warehouse)
+    load_histories(call.inputs, call.warehouse, call.options.before)
+
+
+@_command(*_LOCATIONS, succeeded="NOT needs_rerun")
+def _repair_history(call: _Call) -> DataFrame:
+    """Copy the sales history without repeated writes and with its lost EU totals."""
+    tables = [call.inputs.read(name) for name in CONTINUED_BY]
+    history = SalesHistory(*tables, view_source=tables[-1])
+    return repair_history(history, call.inputs.marketplaces, call.warehouse).runs
+
+
+@_command("--warehouse", "--keep-commits")
+def _superseded(call: _Call) -> None:
+    """List the folders that a retention policy may remove."""
+    for folder in call.warehouse.superseded_folders(call.options.keep_commits):
+        print(folder)
+
+
 @_command("--warehouse", *_SELECTION, succeeded="failed = 0")
 def _write_report(call: _Call) -> DataFrame:
     """Show how many rows of each sales run every table took and refused."""
@@ -303,56 +361,57 @@ def _score_cancellations(call: _Call) -> DataFrame:
     return training.score_cancellation_risk(call.inputs, call.warehouse, call.selection)
 
 
-@_command(*_LOCATIONS, "--every", "--from-landing")
+@_command(*_STREAMING, "--from-landing")
 def _stream_daily_sales(call: _Call) -> DataFrame:
     """Refresh the daily sales tables as responses land."""
     if call.options.from_landing:
-        responses = sound_responses(stream_lines(call.spark, call.options.from_landing))
+        lines = stream_lines(call.spark, call.options.from_landing, call.options.batch_bytes)
+        responses = sound_responses(lines)
     else:
-        responses = follow(call.inputs, "api_responses")
+        responses = call.follow("api_responses")
     refresh = sales.DailyRefresh(call.inputs.marketplaces, call.warehouse)
-    refresh.run(follow(call.inputs, "sync_runs"), responses, call.options.every)
+    refresh.run(call.follow("sync_runs"), responses, call.options.every)
     return refresh.current_days()
 
 
-@_command(*_LOCATIONS, "--every")
+@_command(*_STREAMING)
 def _stream_country_sales(call: _Call) -> DataFrame:
     """Keep the current country sales as runs are appended to the history."""
-    appended = follow(call.inputs, "daily_agg_history")
+    appended = call.follow("daily_agg_history")
     return sales.keep_latest_country_sales(appended, call.warehouse, call.options.every)
 
 
-@_command(*_LOCATIONS, "--every")
+@_command(*_STREAMING)
 def _stream_new_orders(call: _Call) -> DataFrame:
     """Emit every order once."""
-    feed, marks = follow(call.inputs, "order_feed"), call.inputs.read("orders_checkpoint")
+    feed, marks = call.follow("order_feed"), call.inputs.read("orders_checkpoint")
     marketplaces = call.inputs.marketplaces
     return orders.emit_new_orders(feed, marks, marketplaces, call.warehouse, call.options.every)
 
 
-@_command(*_LOCATIONS, "--every")
+@_command(*_STREAMING)
 def _stream_order_counts(call: _Call) -> DataFrame:
     """Keep live order counts per country and day."""
-    feed, marketplaces = follow(call.inputs, "order_feed"), call.inputs.marketplaces
+    feed, marketplaces = call.follow("order_feed"), call.inputs.marketplaces
     return orders.keep_live_order_counts(feed, marketplaces, call.warehouse, call.options.every)
 
 
-@_command(*_LOCATIONS, "--every")
+@_command(*_STREAMING)
 def _stream_order_lines(call: _Call) -> DataFrame:
     """Flag the orders whose lines did not arrive within an hour."""
-    feed, lines = follow(call.inputs, "order_feed"), follow(call.inputs, "order_lines")
+    feed, lines = call.follow("order_feed"), call.follow("order_lines")
     return orders.match_orders_with_lines(feed, lines, call.warehouse, call.options.every)
 
 
-@_command(*_LOCATIONS, "--every")
+@_command(*_STREAMING)
 def _stream_api_health(call: _Call) -> DataFrame:
     """Keep the API's error rates over a sliding hour."""
-    responses = follow(call.inputs, "api_responses")
+    responses = call.follow("api_responses")
     return api_health.keep_error_rates(responses, call.warehouse, call.options.every)
 
 
-@_command(*_LOCATIONS, "--every")
+@_command(*_STREAMING)
 def _stream_stock(call: _Call) -> DataFrame:
     """Turn stock snapshots into sold-out and restocked events."""
-    snapshots = follow(call.inputs, "stock_history")
+    snapshots = call.follow("stock_history")
     return stock.keep_stock_transitions(snapshots, call.warehouse, call.options.every)

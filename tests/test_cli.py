@@ -3,7 +3,7 @@
 import pytest
 
 from marketledger.cli import main
-from tests.builders import DAY, item, items, listing, mark, order, run
+from tests.builders import DAY, item, items, listing, mark, order, page, run
 from tests.results import rows
 
 
@@ -39,3 +39,21 @@ def test_a_mistyped_scope_or_a_missing_table_is_a_usage_error(inputs, warehouse,
     assert "unknown scope 'EX'" in capsys.readouterr().err
     assert main(["validate", "--warehouse", warehouse.folder]) == 2
     assert "there is no table" in capsys.readouterr().err
+
+
+def test_completing_publishing_and_reusing_the_stored_runs(inputs, warehouse, capsys):
+    locations = ["--input", inputs.folder, "--warehouse", warehouse.folder]
+    inputs.add("sync_runs", run("grows"))
+    for number, action in enumerate(["added", "replaced"], start=1):
+        inputs.add("api_responses", *page("grows", number, units=20))
+        assert main(["complete-runs", *locations]) == 0
+        assert action in capsys.readouterr().out
+
+    name = warehouse.dataset_name
+    query = f"SELECT units_sold FROM {name}.sales_daily_latest_all"
+    assert main(["publish", *locations[2:], "--dataset", name, "--sql", query]) == 0
+    assert " 40|" in capsys.readouterr().out
+    assert main(["repair-history", *locations, "--history", warehouse.folder]) == 0
+    assert "grows" in capsys.readouterr().out
+    assert main(["superseded", *locations[2:], "--keep-commits", "0"]) == 0
+    assert "orders_raw/revision=00000001" in capsys.readouterr().out
