@@ -297,6 +297,12 @@ def _check_orders(call: _Call) -> DataFrame:
     return backfill.check_order_lines(call.inputs, call.warehouse)
 
 
+@_command(*_LOCATIONS, "--buckets")
+def _bucket_orders(call: _Call) -> None:
+    """Keep copies of the typed orders and lines from which backfills need no shuffle to join."""
+    backfill.bucket_orders(call.inputs, call.warehouse, call.options.buckets)
+
+
 @_command(*_LOCATIONS, *_SELECTION, "--run-id")
 def _backfill_asins(call: _Call) -> DataFrame:
     """Compute daily product sales for many days from typed orders."""
