@@ -3,12 +3,18 @@
 Every character of every pattern is one bit of a Shift-And state that spans as many 64-bit words
 as it takes (Baeza-Yates and Gonnet, 1992). A byte of input advances all patterns with a shift and
 two masks, and NumPy does so for a whole batch of URLs. Nothing backtracks, nothing is shuffled.
+
+A block list can have millions of rules, of which a URL can fit only those for the domains above its
+host. So the list is indexed by domain, and a batch's automata hold just the rules that concern it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +24,8 @@ from pyspark.sql import functions as F
 from marketledger.llm.documents import text_of
 from marketledger.llm.workers import map_texts
 
-# The masks take 64 bytes per state, so this bounds the broadcast at 64 MiB.
-MAX_STATES = 1 << 20
+# Masks take 64 bytes for each character of a rule, so more rules than this get several automata.
+_RULES_AT_ONCE = 4096
 
 # The 64-bit words of state that are advanced together.
 _WORDS_AT_ONCE = 1 << 16
@@ -56,6 +62,11 @@ class UrlRule:
         """How specific the rule is: its number of characters, wildcards aside."""
         return sum(character not in "*?" for character in self.name)
 
+    @property
+    def domain(self) -> bytes:
+        """The labels of the host that follow its last wildcard, which may be none."""
+        return re.sub(rb"(?s).*[*?][^.]*\.?", b"", self.host.encode().lower())
+
     @property
     def pattern(self) -> str:
         """The glob for the start of a canonical URL."""
@@ -74,8 +85,9 @@ def judge_urls(
     otherwise the ``default``. Among rules of one length, blocking wins, and then the first name.
 
     The host follows the first ``://``, with A to Z in lower case, and the path ends before a
-    query or fragment. A URL that is null or has no ``://`` has both empty. Repeated rows are
-    judged alike, other columns are ignored, and an empty table gives an empty result.
+    query or fragment. A URL that is null or has no ``://`` has both empty. URLs of any length are
+    read whole. Repeated rows are judged alike, other columns are ignored, and an empty table gives
+    an empty result. Each worker holds the rules as text, at about 200 bytes apiece.
     """
     if default not in _VERDICTS:
         raise ValueError(f"not a verdict: {default}")
@@ -86,12 +98,12 @@ def judge_urls(
         {"verdict": default},
     ]
     fields = pa.struct(dict.fromkeys(["rule", "verdict", "fallback"], pa.string()))
-    automaton = GlobAutomaton([rule.pattern for rule in first + second])
-    shared = pages.sparkSession.sparkContext.broadcast((automaton, pa.array(outcomes, fields)))
+    index = RuleIndex(first + second)
+    shared = pages.sparkSession.sparkContext.broadcast((index, pa.array(outcomes, fields)))
 
     def judge(urls: pa.Array) -> pa.Array:
-        automaton, outcomes = shared.value
-        return outcomes.take(automaton.first_matches(urls.cast(pa.binary()).to_pylist()))
+        index, outcomes = shared.value
+        return outcomes.take(index.first_matches(urls.cast(pa.binary()).to_pylist()))
 
     host, path = (F.regexp_extract(text_of("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
     lowered = F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
@@ -108,6 +120,36 @@ def _by_precedence(rules: Iterable[UrlRule]) -> list[UrlRule]:
     return sorted(set(rules), key=lambda rule: (-rule.length, rule.verdict != "block", rule.name))
 
 
+class RuleIndex:
+    """Finds the first of any number of rules that fits a canonical URL."""
+
+    def __init__(self, rules: Sequence[UrlRule]) -> None:
+        self._patterns = [rule.pattern for rule in rules]
+        self._by_domain: dict[bytes, list[int]] = defaultdict(list)
+        for number, rule in enumerate(rules):
+            self._by_domain[rule.domain].append(number)
+        self._for_any_host = self._by_domain.pop(b"", [])
+        self._most_labels = max((domain.count(b".") + 1 for domain in self._by_domain), default=0)
+
+    def first_matches(self, urls: Sequence[bytes]) -> np.ndarray:
+        """For each URL, the number of its first fitting rule, or the number of rules."""
+        hosts = {url.partition(_SEPARATOR.encode())[0] for url in urls}
+        domains = {domain for host in hosts for domain in self._domains_of(host)}
+        concerned = sorted(n for domain in domains for n in self._by_domain.get(domain, ()))
+
+        first = np.full(len(urls), len(self._patterns))
+        for numbers in (self._for_any_host, concerned):
+            for start in range(0, len(numbers), _RULES_AT_ONCE):
+                chosen = numbers[start : start + _RULES_AT_ONCE]
+                found = _compiled(tuple(self._patterns[n] for n in chosen)).first_matches(urls)
+                first = np.minimum(first, np.array([*chosen, len(self._patterns)])[found])
+        return first
+
+    def _domains_of(self, host: bytes) -> Iterator[bytes]:
+        labels = host.rsplit(b".", self._most_labels)[1:]
+        return (b".".join(labels[start:]) for start in range(len(labels)))
+
+
 class GlobAutomaton:
     """Finds the first of many globs that matches the start of a string.
 
@@ -117,8 +159,6 @@ class GlobAutomaton:
 
     def __init__(self, patterns: Sequence[str]) -> None:
         states = sum(len(pattern.replace("*", "").encode()) + 1 for pattern in patterns)
-        if states > MAX_STATES:
-            raise ValueError(f"the rules need {states} states, but at most {MAX_STATES} fit")
         words = states // 64 + 1
         self._enters, self._stays = np.zeros((2, 256, words), np.uint64)
         self._initial, self._accepting = np.zeros((2, words), np.uint64)
@@ -177,5 +217,8 @@ class GlobAutomaton:
         return reached
 
 
+_compiled = lru_cache(maxsize=16)(GlobAutomaton)
+
+
 def _set_bit(masks: np.ndarray, rows, state: int) -> None:
     masks[rows, state // 64] |= np.uint64(1 << state % 64)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from fnmatch import fnmatchcase
 
 import pytest
 
@@ -63,6 +64,33 @@ def test_blocking_wins_a_tie_and_odd_rows_are_kept(spark):
     assert rows(judge_urls(documents(spark, [], SCHEMA), [])) == []
 
 
+def test_a_long_block_list_gives_the_verdicts_of_a_plain_loop(spark):
+    dice = random.Random(1)
+    rules = [UrlRule("block", f"site{n}.test") for n in range(195_000)]
+    rules += [UrlRule("allow", "site7.test", f"/{n}/") for n in range(5000)]
+    hosts = ["test", "*.site9.test", "Site?2.test", "w*e5.test", "site3.te*", "a.b.site4.test", ""]
+    rules += [UrlRule("allow", host, "/1") for host in hosts]
+    sites = [*range(14), *dice.sample(range(400_000), 20)]
+    visited = [f"{below}site{n}.test" for n in sites for below in ("", "www.", "a.b.")]
+    places = [(host, f"/{dice.choice([1, 12, 4999])}/x") for host in visited]
+    places += [("", ""), ("site1.test.", "/1"), ("." * 3000 + "site1.test", "/")]
+
+    def deciding(host, path):
+        fitting = [
+            rule
+            for rule in rules
+            if (host.endswith(rule.host) or rule.host in hosts)
+            and fnmatchcase(f".{host}", f"*.{rule.host.lower()}")
+            and path.startswith(rule.path)
+        ]
+        best = min(fitting, key=lambda r: (-r.length, r.verdict != "block", r.name), default=None)
+        return (best.name, best.verdict) if best else (None, "allow")
+
+    pages = documents(spark, [f"https://{host}{path}" for host, path in places], SCHEMA)
+
+    assert [row[3:5] for row in rows(judge_urls(pages, rules))] == [deciding(*p) for p in places]
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     judged = queries.url_verdicts(spark, data_dir).drop("verdict", "fallback")
 
