@@ -6,7 +6,6 @@ parsed once and shuffled once, and a host of any size is spread over the whole c
 has as many pages whatever their size; its task holds their trees of text, but not their HTML.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import islice
@@ -19,6 +18,7 @@ from marketledger.llm.documents import text_of
 from marketledger.llm.page_tree import parse_page
 from marketledger.llm.workers import prepare_workers, readable
 from marketledger.llm.wrappers import main_texts
+from marketledger.operators.skew import repeat_rows
 from marketledger.session import materialize
 
 _ROWS_AT_ONCE = 64
@@ -28,7 +28,8 @@ def extract_main_text(pages: DataFrame, panel_size: int = 32) -> DataFrame:
     """Per row: ``page_id``, ``url`` and ``text``, the article with one block per line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
-    A page that is alone on its host has no known template, and is judged by its structure.
+    A page that is alone on its host has no known template, and is judged by its structure. Pages
+    of any length, depth and width are read whole.
 
     Null or empty HTML gives an empty text. Pages whose URL is null or has no host are treated as
     one host. Copies of a page, and repeated rows, do not make its text a template, and a row gets
@@ -52,30 +53,32 @@ def extract_main_text(pages: DataFrame, panel_size: int = 32) -> DataFrame:
     counted = hosted.join(frequent, "page_hash", "left_semi").groupBy(*hosted.columns).count()
     single = hosted.join(frequent, "page_hash", "left_anti").withColumn("count", F.lit(1))
 
-    result = hosted.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
-    return (
+    result = counted.select("page_id", "url", F.col("html").alias("text"), "count")
+    extracted = (
         single.unionByName(counted)
         .join(materialize(panels.where("panels > 1")), "host", "left")
         .select("host", panel.alias("panel"), "page_id", "url", "html", "count")
         .groupBy("host", "panel")
-        .applyInArrow(_extract, result)
+        .applyInArrow(_extract, result.schema.toNullable())
     )
+    if frequent.isEmpty():
+        return extracted.drop("count")
+    return repeat_rows(materialize(extracted), F.col("count")).drop("count")
 
 
 def _extract(panel: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages, trees = Counter(), {}
+    pages, trees = [], {}
     for batch in panel:
-        counts = batch["count"].to_pylist()
-        batch = batch.select(["page_id", "url", "html"]).rename_columns(["page_id", "url", "text"])
-        for page_id, url, html, count in zip(*batch.to_pydict().values(), counts):
+        batch = batch.drop_columns(["host", "panel"]).rename_columns({"html": "text"})
+        for page_id, url, html, count in zip(*batch.to_pydict().values()):
             source = sha256(html.encode()).digest()
             if source not in trees:
                 trees[source] = parse_page(html)
-            pages[page_id, url, source] += count
+            pages.append((page_id, url, source, count))
 
     # A fixed order makes the wrapper independent of the order in which rows arrive.
     sources = sorted(trees)
     texts = dict(zip(sources, main_texts([trees[source] for source in sources])))
-    results = ((page_id, url, texts[source]) for page_id, url, source in pages.elements())
+    results = ((page_id, url, texts[source], count) for page_id, url, source, count in pages)
     while rows := list(islice(results, _ROWS_AT_ONCE)):
         yield pa.record_batch(list(zip(*rows)), schema=batch.schema)

@@ -11,6 +11,9 @@ from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Elements by which a page says where its content is.
+LANDMARKS = frozenset(["article", "h1", "main"])
+
 # Elements that begin and end a block of text.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
@@ -40,6 +43,12 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 
+# Words that only tell a box's shape or place. A name with any other word may be about a subject.
+_BOX_WORDS = frozenset(
+    "area articles bar block bottom box buttons container content form item items left links list "
+    "main panel post posts right section site slot stories text top wrap wrapper".split()
+)
+
 # A start tag, and the open elements that it ends.
 _ENDS = {
     "li": {"li"},
@@ -51,9 +60,6 @@ _ENDS = {
     **dict.fromkeys(["p", *HEADINGS], HEADINGS),
 }
 
-# Blocks nested deeper than this keep their text, but get no node of their own.
-_MAX_DEPTH = 100
-
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -69,6 +75,7 @@ class Node:
     """A block element with ``children``, or a run of like siblings that hold only ``blocks``.
 
     ``label`` is the tag and its first class. ``furniture`` is certain, ``suspect`` a hint.
+    :meth:`summarise` sets ``size`` and ``landmarks``: the characters and such tags here and below.
     """
 
     tag: str
@@ -77,6 +84,8 @@ class Node:
     suspect: bool = False
     children: list[Node] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
+    size: int = 0
+    landmarks: frozenset[str] = frozenset()
 
     def walk(self) -> Iterator[Node]:
         """This node and all below it that are not furniture, in page order."""
@@ -87,6 +96,16 @@ class Node:
                 yield node
                 pending += reversed(node.children)
 
+    def summarise(self) -> None:
+        """Work out what each node holds, apart from furniture."""
+        for node in reversed(list(self.walk())):
+            node.size = sum(len(block.text) for block in node.blocks)
+            node.landmarks = LANDMARKS & {node.tag}
+            for child in node.children:
+                if not child.furniture:
+                    node.size += child.size
+                    node.landmarks |= child.landmarks
+
     def adopt(self, child: Node) -> None:
         """Append a child, or extend the last one if both are runs of the same kind."""
         last = self.children[-1] if self.children else None
@@ -139,14 +158,11 @@ class _TreeBuilder(HTMLParser):
                 self._pop()
 
         attributes = {name: value or "" for name, value in attrs}
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        suspect = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORDS.findall(names)))
         node, unread = None, self._open[-1].unread or tag in _UNREAD
         if tag not in _BLOCKS:
-            unread = unread or suspect or _is_hidden(attributes)
-        elif not unread and len(self._nodes) < _MAX_DEPTH:
-            node = self._new_node(tag, names, attributes.get("role"), suspect)
-            node.furniture |= _is_hidden(attributes)
+            unread = unread or _is_hidden(attributes)
+        elif not unread:
+            node = self._new_node(tag, attributes)
             self._nodes.append(node)
         self._open.append(_Open(tag, node, unread))
         self._open_tags[tag] += 1
@@ -170,11 +186,16 @@ class _TreeBuilder(HTMLParser):
     def _in_unread_element(self) -> bool:
         return self._open[-1].unread and any(map(self._open_tags.get, _UNREAD))
 
-    def _new_node(self, tag: str, names: str, role: str | None, suspect: bool) -> Node:
-        heads_page = tag == "header" and not (self._open_tags["article"] or self._open_tags["main"])
+    def _new_node(self, tag: str, attributes: dict[str, str]) -> Node:
+        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+        role = attributes.get("role")
+        in_content = self._open_tags["article"] + self._open_tags["main"] > 0
+        heads_page = tag == "header" and not in_content
         furniture = heads_page or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
+        furniture |= _is_hidden(attributes)
+        suspect = tag not in HEADINGS and any(_names_furniture(name, in_content) for name in names)
         # Numbers are left out of a label, since they tend to differ from page to page.
-        name = "-".join(_NAME_WORDS.findall("".join(names.split()[:1])))
+        name = "-".join(_NAME_WORDS.findall("".join(names[:1])))
         label = f"{tag}.{name}" if name else tag
         return Node("main" if role == "main" else tag, label, furniture, suspect or tag == "form")
 
@@ -199,6 +220,13 @@ class _TreeBuilder(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
+def _names_furniture(name: str, in_content: bool) -> bool:
+    """Within the content, "related-posts" does, but "related-work" is a part of an article."""
+    words = set(map(str.lower, _NAME_WORDS.findall(name)))
+    has_subject = in_content and words - _FURNITURE_WORDS - _BOX_WORDS
+    return not (words.isdisjoint(_FURNITURE_WORDS) or has_subject)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     style = attributes.get("style", "").replace(" ", "").lower()
     return "hidden" in attributes or "display:none" in style

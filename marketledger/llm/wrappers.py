@@ -1,9 +1,10 @@
 """Inducing a wrapper from pages of one site, and reading their main text through it.
 
-Each page's tree is aligned with the wrapper by simple tree matching (Yang, 1991), and what does
-not match is added to it. A *slot* of the wrapper thus knows what every page has in its place.
-Text that is constant there is template. Of the slots that vary, the dominant one is the content,
-because menus, adverts and comments vary too.
+Each page's tree is aligned with the wrapper by simple tree matching, and what does not match is
+added to it. A *slot* of the wrapper thus knows what every page has in its place. Text that is
+constant there is template. But menus, adverts and comments vary too, so the content is sought where
+most of the variation is. Of its *container*, the element in which headline and body part ways,
+every varying slot is kept.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 
-from marketledger.llm.page_tree import HEADINGS, Node
+from marketledger.llm.page_tree import HEADINGS, LANDMARKS, Node
+from marketledger.llm.tree_matching import Alignment, match_trees
 
 # Elements that hold an article's own sentences, and those that only arrange a page.
 _PROSE = HEADINGS | {"blockquote", "dd", "dt", "figcaption", "li", "p", "pre", "td", "text", "th"}
@@ -24,128 +25,130 @@ _LAYOUT = frozenset("article center div form main section table tbody td tr".spl
 _CONSTANT_SHARE = 0.8
 _MIN_PAGES, _MIN_PAGES_IN_PROSE = 2, 4
 
+# Pages with one headline are versions of one article if they share this much of their text.
+_VERSION_SHARE = 0.8
+
 _DOMINANT_SHARE = 0.6
 _MENU_LINK_SHARE = 0.8
 
-# Children are matched only this far from the diagonal, which keeps long lists linear.
-_MATCHING_BAND = 32
-
-# A node's place among its siblings, its slot's place, and the same for their children.
-_Alignment = list[tuple[int, int, "_Alignment"]]
-
 
 @dataclass(eq=False)
 class Slot:
-    """A place in a site's layout, with the nodes that different pages have there."""
+    """A place in a site's layout, with the nodes that different pages have there.
+
+    ``constants`` are the blocks that nearly all of them have, and ``constant`` their characters.
+    ``varying`` counts the characters here and below that are neither constant nor links.
+    """
 
     label: str
     children: list[Slot] = field(default_factory=list)
     nodes: list[Node] = field(default_factory=list)
+    constants: frozenset[str] = frozenset()
+    constant: int = 0
+    varying: int = 0
 
-    @cached_property
-    def constants(self) -> frozenset[str]:
-        """The blocks that nearly all pages have in this slot."""
+    def measure(self) -> None:
+        """Tell the constant from the varying, once the children have done so."""
         pages = Counter(text for node in self.nodes for text in {b.text for b in node.blocks})
         needed = max(_MIN_PAGES, _CONSTANT_SHARE * len(self.nodes))
-        return frozenset(text for text, count in pages.items() if count >= needed)
-
-    @cached_property
-    def varying(self) -> int:
-        """The characters of all pages, here and below, that are neither constant nor links."""
-        blocks = (b for node in self.nodes if not node.furniture for b in node.blocks)
-        own = sum(len(b.text) - b.linked for b in blocks if b.text not in self.constants)
-        is_furniture = all(node.furniture for node in self.nodes)
-        return 0 if is_furniture else own + sum(child.varying for child in self.children)
-
-    @cached_property
-    def constant(self) -> int:
-        """The characters of all pages that are constant in this slot itself."""
-        blocks = (block for node in self.nodes for block in node.blocks)
-        return sum(len(block.text) for block in blocks if block.text in self.constants)
-
-
-def match_trees(slot: Slot, node: Node) -> tuple[int, _Alignment]:
-    """The most nodes that match from the top down and in order, and how the children pair up."""
-    if slot.label != node.label:
-        return 0, []
-    slots, nodes = slot.children, node.children
-    # best[j] is the best matching of the nodes so far with the first j slots, as a linked list.
-    best: list[tuple[int, tuple | None]] = [(0, None)]
-    for i, child in enumerate(nodes):
-        low = max(i * len(slots) // len(nodes) - _MATCHING_BAND, 0)
-        high = min((i + 1) * len(slots) // len(nodes) + _MATCHING_BAND, len(slots))
-        best += [best[-1]] * (high + 1 - len(best))
-        diagonal = best[low]
-        for j in range(low, high):
-            size, below = match_trees(slots[j], child)
-            paired = (diagonal[0] + size, ((i, j, below), diagonal[1])) if size else diagonal
-            diagonal = best[j + 1]
-            best[j + 1] = max(best[j], diagonal, paired, key=lambda matching: matching[0])
-
-    size, link = best[-1]
-    pairs = []
-    while link:
-        pair, link = link
-        pairs.append(pair)
-    return size + 1, pairs[::-1]
+        self.constants = frozenset(text for text, count in pages.items() if count >= needed)
+        if shown := [node for node in self.nodes if not node.furniture]:
+            self.varying = sum(child.varying for child in self.children)
+            for text, linked in (block for node in shown for block in node.blocks):
+                if text in self.constants:
+                    self.constant += len(text)
+                else:
+                    self.varying += len(text) - linked
 
 
 def main_texts(pages: Sequence[Node]) -> list[str]:
     """The main text of each page, with its blocks on separate lines."""
-    wrapper = Wrapper()
-    for page in pages:
-        wrapper.learn(page)
+    wrapper = Wrapper(pages)
     return ["\n".join(wrapper.content(page)) for page in pages]
 
 
 class Wrapper:
-    """The layout that some pages share. Learn all of them before asking for their content."""
+    """The layout that some pages share."""
 
-    def __init__(self) -> None:
+    def __init__(self, pages: Sequence[Node]) -> None:
         self._root = Slot("body")
         self._slot_of: dict[Node, Slot] = {}
-        self._articles: set[tuple[str, ...]] = set()
-
-    def learn(self, page: Node) -> None:
-        """Align a page. A further copy of an article is no evidence that its text is template."""
-        _settle_suspects(page)
-        article = _article_key(page)
-        alignment = match_trees(self._root, page)[1]
-        self._merge(self._root, page, alignment, is_evidence=article not in self._articles)
-        self._articles.add(article)
-
-    def content(self, node: Node) -> Iterator[str]:
-        """The blocks of the main content at or below a node of a learned page."""
-        children = [child for child in node.children if not child.furniture]
-        main = None if node.tag == "article" else self._main_child(children)
-        if main is None:
-            yield from self._varying_blocks(node)
-            return
-        if not _holds(main, "h1"):
-            titles = [child for child in children[: children.index(main)] if _holds(child, "h1")]
-            for title in titles[-1:]:
-                if self._slot_of[title].varying:
-                    yield from self._varying_blocks(title)
-        yield from self.content(main)
-
-    def _merge(self, slot: Slot, node: Node, alignment: _Alignment, is_evidence: bool) -> None:
-        self._slot_of[node] = slot
-        if is_evidence:
-            slot.nodes.append(node)
-        matched = {i: (j, below) for i, j, below in alignment}
-        merged, taken = [], 0
-        for i, child in enumerate(node.children):
-            j, below = matched.get(i, (None, []))
-            if j is None:
-                merged.append(Slot(child.label))
-            else:
-                merged += slot.children[taken : j + 1]
-                taken = j + 1
-            self._merge(merged[-1], child, below, is_evidence)
-        slot.children = merged + slot.children[taken:]
+        self._articles: dict[tuple[str, ...], list[set[str]]] = {}
+        for page in pages:
+            _settle_suspects(page)
+            self._merge(page, match_trees(self._root, page)[1], self._is_new_article(page))
+
+        slots = [self._root]
+        for slot in slots:
+            slots += slot.children
+        for slot in reversed(slots):
+            slot.measure()
+
+    def content(self, page: Node) -> Iterator[str]:
+        """The blocks of the main content of one of the pages."""
+        nodes = [node for part in self._content_parts(page) for node in part.walk() if node.blocks]
+        slots = {self._slot_of[node] for node in nodes}
+        constant_prose = sum(slot.constant for slot in slots if slot.label in _PROSE)
+        # If the content as a whole is mostly constant prose, these are edits of one article.
+        are_edits = constant_prose > 2 * sum(slot.varying for slot in slots)
+        for node in nodes:
+            slot = self._slot_of[node]
+            is_unproven = len(slot.nodes) < _MIN_PAGES_IN_PROSE or are_edits
+            template = () if node.label in _PROSE and is_unproven else slot.constants
+            if not _is_menu(node):
+                yield from (block.text for block in node.blocks if block.text not in template)
+
+    def _is_new_article(self, page: Node) -> bool:
+        """A further version of an article is no evidence that its text is template."""
+        texts = {block.text for node in page.walk() for block in node.blocks}
+        headlines = tuple(b.text for node in page.walk() if node.tag == "h1" for b in node.blocks)
+        needed = sum(map(len, texts)) * (_VERSION_SHARE if headlines else 1)
+        known = self._articles.setdefault(headlines, [])
+        if any(sum(map(len, texts & other)) >= needed for other in known):
+            return False
+        known.append(texts)
+        return True
+
+    def _merge(self, page: Node, alignment: Alignment, is_evidence: bool) -> None:
+        pending = [(self._root, page, alignment)]
+        for slot, node, pairs in pending:
+            self._slot_of[node] = slot
+            if is_evidence:
+                slot.nodes.append(node)
+            matched = {i: (j, below) for i, j, below in pairs}
+            merged, taken = [], 0
+            for i, child in enumerate(node.children):
+                j, below = matched.get(i, (None, []))
+                if j is None:
+                    merged.append(Slot(child.label))
+                else:
+                    merged += slot.children[taken : j + 1]
+                    taken = j + 1
+                pending.append((merged[-1], child, below))
+            slot.children = merged + slot.children[taken:]
+
+    def _content_parts(self, node: Node) -> list[Node]:
+        """Descend to the container, and return it or those of its children that are content."""
+        is_declared = False
+        while node.tag != "article":
+            is_declared |= node.tag == "main"
+            children = [child for child in node.children if not child.furniture]
+            main = self._main_child(children)
+            if main is None:
+                break
+            if not main.landmarks:
+                has_prose = any(c.tag not in _LAYOUT and self._weight(c) for c in children)
+                if is_declared or has_prose:
+                    break
+                # Among mere boxes, the content runs from the headline's to the body's.
+                end = children.index(main) + 1
+                if titles := [n for n in range(end) if self._is_titled(children[n])]:
+                    return children[titles[-1] : end]
+            node = main
+        return [node]
 
     def _main_child(self, children: Sequence[Node]) -> Node | None:
-        """The one child that holds the content, unless the content is spread over several.
+        """The one child that holds the body, unless that is spread over several.
 
         The weights decide. Tags settle what they leave open: no slot dominates, the dominant one
         has too few pages to tell what varies, or the varying headline is only in the tagged child.
@@ -159,18 +162,16 @@ class Wrapper:
 
     def _declared_child(self, children: Sequence[Node]) -> Node | None:
         for tag in ("main", "article"):
-            declared = [child for child in children if _holds(child, tag)]
+            declared = [child for child in children if tag in child.landmarks]
             titled = [child for child in children if self._is_titled(child)]
             declared = [child for child in declared if child in titled] or declared
-            is_teaser = tag == "article" and any(
-                child not in declared and _holds(child, "p") for child in titled
-            )
-            if len(declared) == 1 and not is_teaser:
+            rivals = (node for child in titled if child not in declared for node in child.walk())
+            if len(declared) == 1 and (tag == "main" or all(node.tag != "p" for node in rivals)):
                 return declared[0]
         return None
 
     def _dominant_child(self, children: Sequence[Node]) -> Node | None:
-        weights = {child: self._weight(child) * (1 + 2 * _holds(child, "h1")) for child in children}
+        weights = {c: self._weight(c) * (3 if "h1" in c.landmarks else 1) for c in children}
         best = max(children, key=weights.get, default=None)
         if best is None or best.tag not in _LAYOUT:
             return None
@@ -181,49 +182,37 @@ class Wrapper:
         return best if weights[best] > _DOMINANT_SHARE * sum(weights.values()) else None
 
     def _is_titled(self, node: Node) -> bool:
-        return _holds(node, "h1") and self._weight(node) > 0
+        return "h1" in node.landmarks and self._weight(node) > 0
 
     def _weight(self, node: Node) -> float:
         slot = self._slot_of[node]
         return slot.varying / max(len(slot.nodes), 1)
 
-    def _varying_blocks(self, root: Node) -> Iterator[str]:
-        for node in root.walk():
-            if node.blocks and not _is_menu(node):
-                template = self._template(node)
-                yield from (block.text for block in node.blocks if block.text not in template)
-
-    def _template(self, node: Node) -> frozenset[str]:
-        slot = self._slot_of[node]
-        # Prose that is mostly constant belongs to versions of one article, not to the layout.
-        is_unproven = len(slot.nodes) < _MIN_PAGES_IN_PROSE or slot.constant > 2 * slot.varying
-        return frozenset() if node.label in _PROSE and is_unproven else slot.constants
-
 
 def _settle_suspects(page: Node) -> None:
-    """Suspects are furniture, unless they wrap the article, as ``class="has-sidebar"`` does."""
-    for node in page.walk():
+    """Suspects are furniture, unless the content is inside them, as in ``class="has-sidebar"``.
+
+    It is if they hold ``<main>``, the headline with most of the text, the page's only landmarks, or
+    all of its text.
+    """
+    page.summarise()
+    outside, suspects = [page], []
+    for node in outside:
         for child in node.children:
-            if child.suspect and not child.furniture:
-                holds_article = _holds(child, "h1") and 2 * _size(child) > _size(page)
-                child.furniture = not (holds_article or _holds(child, "main"))
-
-
-def _article_key(page: Node) -> tuple[str, ...]:
-    """What the versions of an article share: its headline and longest block, or else all text."""
-    texts = [block.text for node in page.walk() for block in node.blocks]
-    headlines = [block.text for node in page.walk() if node.tag == "h1" for block in node.blocks]
-    return (*headlines, max(texts, key=len)) if headlines else tuple(texts)
-
+            if not child.furniture:
+                (suspects if child.suspect else outside).append(child)
+    has_content = any(node.tag in LANDMARKS for node in outside)
 
-def _holds(root: Node, tag: str) -> bool:
-    return any(node.tag == tag for node in root.walk())
-
-
-def _size(root: Node) -> int:
-    return sum(len(block.text) for node in root.walk() for block in node.blocks)
+    for node in page.walk() if suspects else ():
+        for child in node.children:
+            if child.suspect and not child.furniture:
+                is_titled = "h1" in child.landmarks and 2 * child.size > page.size
+                is_last_hope = not has_content and (child.landmarks or child.size == page.size)
+                child.furniture = not ("main" in child.landmarks or is_titled or is_last_hope)
+        has_content |= node.tag in LANDMARKS
+    page.summarise()
 
 
 def _is_menu(node: Node) -> bool:
     linked = sum(block.linked for block in node.blocks)
-    return node.tag in ("div", "li") and linked > _MENU_LINK_SHARE * _size(node)
+    return node.tag in ("div", "li") and linked > _MENU_LINK_SHARE * node.size

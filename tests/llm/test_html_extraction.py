@@ -8,10 +8,11 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from marketledger.llm import queries
+from marketledger.llm import queries, tree_matching
 from marketledger.llm.html_extraction import extract_main_text
 from marketledger.llm.page_tree import Node, parse_page
-from marketledger.llm.wrappers import Slot, main_texts, match_trees
+from marketledger.llm.tree_matching import match_trees
+from marketledger.llm.wrappers import Slot, main_texts
 from tests.llm.corpus import documents, prose
 from tests.results import rows
 
@@ -29,6 +30,13 @@ LAYOUTS = {
     "title apart": """<div class="page has-sidebar"><div class="x1"><h1>{title}</h1></div>
         <div class="y">{body}<div class="z">{notice}</div></div>
         <div class="w">{other}</div></div>""",
+    "meaningless": """<div class="qz"><div class="k">{notice}</div><div class="v">{other}</div>
+        </div><div class="j"><div class="xw"><h2>{title}</h2>{body}<div class="f">Subscribe!</div>
+        </div></div><div class="b"><a>{other}</a></div>""",
+    "wrapped": """<div class="content has-sidebar"><article><h2>{title}</h2>{body}</article>
+        <div class="sidebar">{long}</div></div>""",
+    "notice apart": """<article><h1>{title}</h1><div><p>Be our guest.</p></div>{body}</article>""",
+    "titled site": """<div><h1>Site</h1><p>{notice}</p></div><div><h2>{title}</h2>{body}</div>""",
     "table": """<table><tr><td><a>{other}</a><td><h1>{title}</h1>{body}<tr><td>{notice}</table>""",
 }
 
@@ -92,17 +100,53 @@ def test_copies_and_shared_sentences_do_not_become_template():
         ("</div><![bogus[x]]>1 < 2", "1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
+        ("<div>" * 5000 + "<nav>menu</nav><p>deep</p><footer>end</footer>", "deep"),
+        ('<p>It closed at <span class="share-price">42</span> today.', "It closed at 42 today."),
+        ('<div class="with-sidebar"><p>All there is.</div>', "All there is."),
     ],
 )
 def test_faulty_markup_is_read_as_a_browser_would(source, text):
     assert extracted(source) == [text]
 
 
-def test_tree_matching_is_maximal():
+@pytest.mark.parametrize("container", ["main", "div"])
+@pytest.mark.parametrize("body_words", [40, 2000])
+def test_every_varying_slot_of_the_container_is_kept(container, body_words):
+    layout = """<div>Welcome.</div><{0}><h1>{1}</h1><div class="a">{2}</div>
+        <div class="b"><p>{3}</div><blockquote>{4}</blockquote></{0}>"""
+    sizes = [5, 12, body_words, 9]
+    articles = [[prose(10 * n + k, size) for k, size in enumerate(sizes)] for n in range(12)]
+
+    texts = extracted(*[layout.format(container, *parts) for parts in articles])
+
+    assert [text.split("\n") for text in texts] == articles
+
+
+def test_parts_of_an_article_are_not_dropped_for_their_names():
+    layout = """<article><h1>{}</h1><section id="related-work"><p>{}</section>
+        <h2 id="social-history">{}</h2><p>{}<ul class="related-posts"><li>{}</ul></article>"""
+    articles = [[prose(10 * n + k, 20) for k in range(5)] for n in range(12)]
+
+    texts = extracted(*[layout.format(*parts) for parts in articles])
+
+    assert [text.split("\n") for text in texts] == [parts[:4] for parts in articles]
+
+
+def test_very_deep_and_widely_shifted_trees_are_matched_whole():
+    deep = [f"{'<div>' * 3000}<div>Site.</div><p>{prose(n)}" for n in range(3)]
+    assert extracted(*deep) == [prose(n) for n in range(3)]
+
+    first, second = (Slot("ul", [Slot(f"li.{n}") for n in range(k, k + 100)]) for k in (0, 50))
+    assert match_trees(first, second)[0] == match_trees(second, first)[0] == 51
+
+
+@pytest.mark.parametrize("band, width, levels", [(32, 4, 3), (1, 5, 3), (1, 14, 2), (2, 60, 1)])
+def test_tree_matching_is_maximal(monkeypatch, band, width, levels):
+    monkeypatch.setattr(tree_matching, "_FIRST_BAND", band)
     dice = random.Random(2)
 
     def tree(kind, depth):
-        children = [tree(kind, depth - 1) for _ in range(dice.randint(0, 4) if depth else 0)]
+        children = [tree(kind, depth - 1) for _ in range(dice.randint(0, width) if depth else 0)]
         return kind(label=dice.choice("aab"), children=children)
 
     @cache
@@ -114,7 +158,7 @@ def test_tree_matching_is_maximal():
         return max(paired, best(slots[1:], nodes), best(slots, nodes[1:]))
 
     for _ in range(200):
-        slot, node = tree(Slot, 3), tree(lambda **fields: Node("div", **fields), 3)
+        slot, node = tree(Slot, levels), tree(lambda **fields: Node("div", **fields), levels)
         assert match_trees(slot, node)[0] == best((slot,), (node,))
 
 
