@@ -36,8 +36,8 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> Data
     """Per row: ``doc_id``, ``score`` from 0 to 1, ``n_matches`` and the distinct ``terms`` found.
 
     The score is a logistic function of the logarithm of the text's :meth:`Lexicon.rate`. A text
-    without matches scores 0, and so does a null or empty one. Repeated rows are scored alike,
-    other columns are ignored, and an empty table gives an empty result.
+    without matches scores 0, and so does a null or empty one. Texts of any length are read whole.
+    Repeated rows are scored alike, other columns are ignored, and an empty table gives no rows.
     """
     odds = F.pow(F.col("found.rate") / lexicon.midpoint, _STEEPNESS)
     return docs.select("doc_id", _matches(lexicon).alias("found")).select(
@@ -50,13 +50,12 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
     max_examples: int = 50_000,
-    max_terms: int = 20_000,
 ) -> Lexicon:
     """Extend a lexicon by the words and stems that mark the toxic ones among labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``, which is 1 for toxic. At most ``max_examples``
-    documents are read, and at most ``max_terms`` terms are collected. A term weighs the share of
-    its mentions that are toxic. Exact and near copies count once, so that the innocent words of a
+    documents are read, and every term that tells in them is kept. A term weighs the share of its
+    mentions that are toxic. Exact and near copies count once, so that the innocent words of a
     much-copied toxic text are not learned. The midpoint is fitted last. Without examples of both
     kinds, ``start`` is returned as it is.
     """
@@ -74,10 +73,8 @@ def learn_lexicon(
     if not toxic or toxic == mentions:
         return start
 
-    strongest = _telling_terms(vocabulary, toxic / mentions).orderBy(F.desc("evidence"), "term")
-    learned = {
-        row.term: row.toxic / (row.mentions + 1) for row in strongest.limit(max_terms).collect()
-    }
+    telling = _telling_terms(vocabulary, toxic / mentions).orderBy(F.desc("evidence"), "term")
+    learned = {row.term: row.toxic / (row.mentions + 1) for row in telling.collect()}
     # A given weight counts like one more mention, so that the examples can overrule it.
     revised = {
         row.term: (row.toxic + start.weights[row.term]) / (row.mentions + 1)
