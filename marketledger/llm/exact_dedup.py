@@ -26,7 +26,8 @@ def exact_duplicates(
     Texts are equal if their bytes are, and a null text equals the empty one. The largest id of
     a group stays. Repeated rows each count in ``group_size`` and get the same answer. A null id
     stays only if its group has no other. An empty table gives an empty result, and columns
-    other than ``doc_id`` and ``text`` matter only to the ``extras``.
+    other than ``doc_id`` and ``text`` matter only to the ``extras``. However long two texts are,
+    they differ if any byte does.
     """
     content = text_of().cast("binary")
     keyed = docs.select(

@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, mix: Mix, quality: Column | None = None) -> Dat
 
     A null source is a source of its own, and a null text has no words. Rows that are equal in id,
     text and quality tie, and are drawn together as if they were one document. Other columns are
-    ignored, and an empty table gives an empty result.
+    ignored, and an empty table gives an empty result. A very long text is counted and taken whole.
     """
     draws = materialize(docs.select("doc_id", *_draw(mix, quality)))
     return _with_copies(draws, _plan(draws, mix)).select(

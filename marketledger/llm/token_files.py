@@ -36,7 +36,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     A null or empty text is stored as the end id alone. Repeated rows are all stored. Null ids
     come first, and texts of one id are ordered by their hash. Other columns are ignored, and an
-    empty table gives a corpus without shards.
+    empty table gives a corpus without shards. A text of any length is stored whole, in one shard.
     """
     if not 0 <= end_id < 1 << 32:
         raise ValueError(f"not a token id: {end_id}")

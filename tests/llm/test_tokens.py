@@ -139,3 +139,11 @@ def test_unlisted_files_are_ignored_and_a_finished_corpus_is_not_overwritten(spa
     assert rows(read_token_files(spark, str(tmp_path))) == []
     with pytest.raises(Exception, match="already exists"):
         write_token_files(documents(spark, ["late"]), *arguments)
+
+
+def test_the_query_flags_a_text_from_one_token_over_the_limit(spark, tmp_path):
+    documents(spark, [" the" * 1024, " the" * 1025]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    counted = queries.document_token_counts(spark, tmp_path)
+
+    assert rows(counted, "n_tokens", "over_limit") == [(1024, False), (1025, True)]
