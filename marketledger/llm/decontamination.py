@@ -1,59 +1,58 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
-1. Windows as long as the benchmark's items slide over each document, and each gets a SimHash.
-   Its features are the pairs of neighbouring words; single words would let "the" decide it.
-2. An index of the items' fingerprint blocks yields every window within a Hamming radius.
-3. The weighted Jaccard similarity of the window's and the item's shingles decides.
-
-Windows begin and end on multiples of a stride. Items are fingerprinted in every alignment to
-that grid, so an unchanged copy has distance 0 wherever it begins. With a stride of 1, windows
-have exactly an item's length; in step 3 they always do.
-
-A window that shares no shingle with the benchmark has similarity 0, so only the stretches of text
-around shared shingles are shuffled and fingerprinted. That makes a wide radius affordable. The
-benchmark is broadcast in shards of bounded size, one per scan.
+1. Windows of a document that are as long as an item get a SimHash of their weighted shingles.
+2. An index of the items' fingerprint blocks yields every item within a Hamming radius of a window.
+3. The weighted Jaccard similarity to the whole item is computed exactly for each window around
+   that one, and the best decides.
+
+A window that reaches the threshold must hold one of its item's rarest shingles, the *seeds*. So
+only the windows that line up with a seed are fingerprinted. The corpus is split into words once,
+however large the benchmark is, and meets the seeds through a Bloom filter of bounded size. After
+that, only positions and the words of the documents with a seed are shuffled.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketledger.llm import simhash
-from marketledger.llm.documents import identity, text_of, with_identity
-from marketledger.operators.skew import lookup, with_totals_before
-from marketledger.session import materialize
+from marketledger.llm.documents import identity, mark_possible_members, text_of, without_documents
+from marketledger.operators.skew import lookup
+from marketledger.session import materialize, temporary_steps
 
-# Items with more word pairs are searched as several passages of about equal length.
-MAX_PASSAGE_PAIRS = 128
+# Weights are whole multiples of one part in this many, so that their sums are exact.
+_UNIT = 10**9
 
-# Long texts are searched in overlapping segments, which bounds the size of any row.
-_SEGMENT_PAIRS = 4096
+# The Bloom filter is broadcast in at most so many 64-bit words. A seed sets five bits of one word.
+_MAX_FILTER_WORDS = 1 << 21
+_SEED_BITS = " | ".join(f"shiftleft(1L, int((shingle >>> {n}) & 63))" for n in range(34, 64, 6))
+
+_WINDOW = ["doc", "length", "start"]
+_REGION = ["doc", "passage", "first", "last"]
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak, and how it is searched for.
 
-    Every window within ``radius`` bits of 63 is verified, and so is any within twice that which
-    the index turns up anyway. The defaults find nearly all copies in which one word in twenty is
-    changed, whose similarity is about 0.6. ``max_index_rows`` bounds each broadcast.
+    Every item within ``radius`` of a window's 512 bits is verified, and so is any within three
+    times that which the index turns up anyway. With the defaults, that is 99% of the windows right
+    at the threshold. Items of fewer than ``min_item_words`` words are not searched for.
     """
 
     threshold: float = 0.5
     shingle_words: int = 5
-    radius: int = 11
-    stride: int = 4
-    max_index_rows: int = 2_000_000
+    radius: int = 63
+    min_item_words: int = 1
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 2 or not 1 <= self.stride <= simhash.MAX_STRIDE:
-            raise ValueError(f"shingles need 2 words, and strides 1 to {simhash.MAX_STRIDE}")
+        if not (0 < self.threshold <= 1 and 0 <= self.radius < simhash.BITS):
+            raise ValueError(f"the threshold must be in (0, 1] and the radius below {simhash.BITS}")
+        if min(self.shingle_words, self.min_item_words) < 1:
+            raise ValueError("shingles and items need at least one word")
 
 
 def benchmark_overlap(
@@ -62,10 +61,13 @@ def benchmark_overlap(
     """Per row: doc_id, contaminated, n_items found, and item_id and similarity of the closest.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in any case.
-    Items with fewer words than a shingle cannot be told from chance, and match nothing; nor do
-    null or empty texts. Of equally close items, the one with the smallest id is named. A clean
-    document has a null item and similarity 0. Repeated rows get the same answer, other columns
-    are ignored, and without items every document is clean.
+    Similarity is that of a whole item, however long, to the best window of as many words, which may
+    overhang the text's ends. An item with fewer words than a shingle is one shingle. Texts of any
+    length are searched whole, and null or empty texts and items match nothing.
+
+    Of equally close items, the one with the smallest id is named. A clean document has a null item
+    and similarity 0. Repeated rows get the same answer, other columns are ignored, and without
+    items every document is clean.
     """
     closest = F.min(F.struct((-F.col("similarity")).alias("rank"), "item_id"))
     leaks = find_leaks(docs, benchmark, search).groupBy("doc").agg(
@@ -86,188 +88,153 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`benchmark_overlap` finds clean."""
-    leaking = materialize(find_leaks(docs, benchmark, search).select("doc").distinct())
-    return with_identity(docs).join(leaking, "doc", "left_anti").select("row.*")
+    return without_documents(docs, find_leaks(docs, benchmark, search).select("doc"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """``doc``, ``item_id`` and the best ``similarity``, for each item found in a document."""
-    cuts = materialize(_cut_into_passages(benchmark, search))
-    passages = _weighted_passages(cuts.select("passage").distinct(), search)
-    items = cuts.join(passages, "passage").select("passage_id", "item_id")
-
-    nothing = docs.limit(0).select(
-        identity().alias("doc"),
-        F.lit(0).cast("long").alias("passage_id"),
-        F.lit(0.0).alias("similarity"),
-    )
-    found = [
-        materialize(_verified(_candidates(docs, shard, stride, search), shard, search))
-        for shard, stride in _shards(passages, search)
-    ]
-    matches = reduce(DataFrame.unionByName, found, nothing).join(items, "passage_id")
-    return matches.groupBy("doc", "item_id").agg(F.max("similarity").alias("similarity"))
-
-
-def _word_pairs(rows: DataFrame, key: Column) -> DataFrame:
-    """``key`` and ``pairs``: the hash of each word of the text together with the next."""
+    texts = docs.select(identity().alias("doc"), "text")
+    with temporary_steps():
+        items = materialize(benchmark.select("item_id", _words().alias("words")))
+        items = items.withColumns({"passage": F.xxhash64("words"), "length": F.size("words")})
+        shingles = _weighted_shingles(items.where(F.col("length") >= search.min_item_words), search)
+        windows = materialize(_windows_at_seeds(texts, _seeds(shingles, search), search))
+
+        suspects = mark_possible_members(texts, windows.select("doc"), "suspect").where("suspect")
+        words = materialize(suspects.dropDuplicates(["doc"]).select("doc", _words().alias("words")))
+        candidates = materialize(_candidates(windows, words, shingles, search))
+        matches = _best_similarities(candidates, words, shingles, search)
+        named = matches.where(F.col("similarity") >= search.threshold).join(items, "passage")
+        best = named.groupBy("doc", "item_id").agg(F.max("similarity").alias("similarity"))
+        return materialize(best, outlive_block=True)
+
+
+def _words() -> Column:
     # Upper case, unlike lower case, also makes "ß" equal to "SS".
-    words = F.regexp_extract_all(F.upper(text_of()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    count = F.greatest(F.size("words") - 1, F.lit(0))
-    firsts, seconds = (F.slice("words", start, count) for start in (1, 2))
-    pairs = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
-    return rows.withColumn("words", words).select(key, pairs.alias("pairs"))
-
+    return F.regexp_extract_all(F.upper(text_of()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
-def _shingles(pairs: str, shingle_words: int) -> Column:
-    """The distinct shingles of an array of word pairs; too few words make one shingle."""
-    width = shingle_words - 1
-    starts = F.sequence(F.lit(1), F.greatest(F.size(pairs) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(pairs, at, width))))
 
+def _width(search: LeakSearch) -> Column:
+    """The words in a shingle of an item or window of some ``length``."""
+    return F.least("length", F.lit(search.shingle_words))
 
-def _cut_into_passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    length = F.size("pairs").cast("long")
-    pieces = F.ceil(length / MAX_PASSAGE_PAIRS)
 
-    def passage(number: Column) -> Column:
-        start, end = (F.floor(n * length / pieces).cast("int") for n in (number - 1, number))
-        return F.slice("pairs", start + 1, end - start)
+def _with_shingles(rows: DataFrame, width: Column, first: Column, count: Column) -> DataFrame:
+    """One row with ``at`` and ``shingle`` for each shingle within ``count`` words from ``first``.
 
-    passages = F.transform(F.sequence(F.lit(1), pieces), passage)
-    searchable = F.when(length + 1 >= search.shingle_words, passages)
-    items = _word_pairs(benchmark.select("item_id", "text"), F.col("item_id"))
-    return items.select("item_id", F.explode(searchable).alias("passage"))
+    Generated code hands ``words`` from step to step without copying it, until it is dropped here.
+    """
+    start, last = F.greatest(first, F.lit(0)), F.least(first + count, F.size("words")) - width
+    places = rows.withColumn("at", F.explode(F.when(start <= last, F.sequence(start, last))))
+    shingle = F.xxhash64(F.slice("words", F.col("at") + 1, width))
+    return places.withColumn("shingle", shingle).drop("words")
 
 
-def _weighted_passages(passages: DataFrame, search: LeakSearch) -> DataFrame:
-    """Add each passage's id, its stride, its place among those of that stride, and its shingles.
+def _weighted_shingles(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each passage's distinct shingles, with their ``weight`` and the passage's ``total``.
 
-    A shingle that n different passages share weighs ``1 / sqrt(n)``, so that the stock phrases
-    of a benchmark prove little. A shingle that the passage lacks weighs 1.
+    Items with the same words are one passage. A shingle that n passages share weighs
+    ``1 / sqrt(n)``, so that a benchmark's stock phrases prove little. One that an item lacks
+    weighs 1. ``rest`` is the weight of a shingle and of all the less rare ones.
     """
-    # A passage that holds less than two strides in some alignment is searched word by word.
-    stride = F.when(F.size("passage") >= 3 * search.stride - 1, search.stride).otherwise(1)
-    numbered = materialize(
-        passages.select(
-            "passage",
-            F.monotonically_increasing_id().alias("passage_id"),
-            F.spark_partition_id().alias("part"),
-            stride.alias("stride"),
-        )
-    )
-    shingles = numbered.select(
-        "passage_id", F.explode(_shingles("passage", search.shingle_words)).alias("shingle")
+    passages = items.select("passage", "length", "words").distinct()
+    shingles = (
+        _with_shingles(passages, _width(search), F.lit(0), F.col("length"))
+        .groupBy("passage", "length", "shingle")
+        .agg(F.min("at").alias("offset"))
     )
-    rarity = shingles.groupBy("shingle").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
-    weights = (
-        lookup(shingles, rarity, ["shingle"])
-        .groupBy("passage_id")
-        .agg(F.map_from_entries(entries).alias("weights"))
+    weight = F.round(_UNIT / F.sqrt(F.count("*"))).cast("long").alias("weight")
+    passage = Window.partitionBy("passage")
+    sums = {"total": passage, "rest": passage.orderBy("weight", "shingle")}
+    weighted = lookup(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"])
+    return materialize(weighted.withColumns({n: F.sum("weight").over(w) for n, w in sums.items()}))
+
+
+def _seeds(shingles: DataFrame, search: LeakSearch) -> DataFrame:
+    """Where each passage has its rarest shingles. The others weigh too little for a leak."""
+    is_seed = F.col("rest") / F.col("total") >= search.threshold
+    return materialize(shingles.where(is_seed).select("shingle", "length", "offset").distinct())
+
+
+def _windows_at_seeds(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFrame:
+    """``doc``, ``length`` and ``start`` of each window that has a seed where an item has it."""
+    count, widths = seeds.agg(F.count("*"), F.collect_set(_width(search))).first()
+    word = F.pmod("shingle", F.lit(min(4 * count + 1, _MAX_FILTER_WORDS))).alias("word")
+    mask = F.expr(_SEED_BITS)
+    bloom_filter = seeds.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+
+    split = texts.select("doc", _words().alias("words"))
+    by_width = split.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+    hits = (
+        _with_shingles(by_width, F.col("width"), F.lit(0), F.size("words"))
+        .select("doc", "at", "shingle", word)
+        .join(F.broadcast(bloom_filter), "word")
+        .where(F.col("bits").bitwiseAND(mask) == mask)
+        .join(seeds, "shingle")
     )
-    placed = with_totals_before(numbered, ["stride"], "part", ["passage_id"], {"place": F.lit(1)})
-    return materialize(placed.join(weights, "passage_id"))
-
+    return hits.selectExpr("doc", "length", "at - offset AS start").distinct()
 
-def _shards(passages: DataFrame, search: LeakSearch) -> Iterator[tuple[DataFrame, int]]:
-    """Sets of passages with one stride whose index has at most ``max_index_rows`` rows."""
-    for stride, count in passages.groupBy("stride").count().collect():
-        size = max(search.max_index_rows // (stride * simhash.nearby_key_count(search.radius)), 1)
-        for first in range(0, count, size):
-            in_shard = F.col("place").between(first, first + size - 1)
-            yield passages.where((F.col("stride") == stride) & in_shard), stride
 
+def _with_words(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the document's ``words``, which are joined once for all its rows."""
+    listed = F.collect_list(F.struct(*rows.drop("doc").columns)).alias("listed")
+    joined = rows.groupBy("doc").agg(listed).join(words, "doc")
+    return joined.select("doc", "words", F.inline("listed"))
 
-def _candidates(docs: DataFrame, shard: DataFrame, stride: int, search: LeakSearch) -> DataFrame:
-    """The word pairs of each window whose fingerprint is near a passage's."""
-    lengths = shard.agg(F.collect_set(F.size("passage"))).first()[0]
-    spans = sorted({(length - skip) // stride for length in lengths for skip in range(stride)})
-
-    places = _places(docs, shard, lengths, stride, search)
-    windows = simhash.with_windows(places, "pairs", stride, spans).withColumn(
-        "block", F.explode(simhash.block_keys(F.col("simhash")))
-    )
-    index = _index(shard, stride, spans, search.radius)
-    distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("passage_simhash")))
-    is_near = (_probe() == F.col("probe")) & (distance <= 2 * search.radius)
-
-    start = F.col("start") - F.col("skipped")
-    length = F.col("length") + F.least(start, F.lit(0))
-    window = F.slice("pairs", F.greatest(start, F.lit(0)) + 1, length)
-    near = windows.join(F.broadcast(index), is_near)
-    # A copy is met through several blocks and alignments.
-    return near.select("doc", "passage_id", window.alias("window")).distinct()
 
-
-def _places(
-    docs: DataFrame, shard: DataFrame, lengths: list[int], stride: int, search: LeakSearch
+def _candidates(
+    windows: DataFrame, words: DataFrame, shingles: DataFrame, search: LeakSearch
 ) -> DataFrame:
-    """``doc``, ``pairs`` and ``start``, for every window that can hold a shingle of the shard."""
-    width = min(search.shingle_words - 1, *lengths)
-    known = shard.select(F.explode(_shingles("passage", width + 1)).alias("shingle"))
-    is_known = F.xxhash64(F.slice("pairs", F.col("at") + 1, width)) == F.col("shingle")
-    # Generated code hands a segment's array from step to step without copying it.
-    shared = (
-        _segments(docs, overlap=max(lengths) - 1)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("pairs"))))
-        .join(F.broadcast(known), is_known, "left_semi")
-    )
-
-    # A shingle's stretch and both its neighbours hold all its windows, with a stride to spare.
-    size = (math.ceil(max(lengths) / stride) + 1) * stride
-    stretch = F.floor(F.col("at") / size).cast("int")
-    around = F.slice("pairs", F.greatest(stretch - 1, F.lit(0)) * size + 1, 3 * size)
-    first = F.when(stretch > 0, stride).otherwise(0)
-    starts = F.sequence("first", F.lit(2 * size), F.lit(stride))
-    return (
-        shared.select("doc", around.alias("pairs"), first.alias("first"))
-        .distinct()
-        .select("doc", "pairs", F.explode(starts).alias("start"))
-    )
-
-
-def _segments(docs: DataFrame, overlap: int) -> DataFrame:
-    """Cut the word pairs of each text into pieces, one of which holds any copy of a passage."""
-    last_start = F.greatest(F.size("pairs") - overlap, F.lit(1))
-    starts = F.sequence(F.lit(1), last_start, F.lit(_SEGMENT_PAIRS - overlap))
-    return (
-        _word_pairs(docs.select("doc_id", "text"), identity().alias("doc"))
-        .withColumn("start", F.explode(starts))
-        .select("doc", F.slice("pairs", F.col("start"), _SEGMENT_PAIRS).alias("pairs"))
+    """Each window with the passages of its length whose fingerprints are near its own."""
+    weights = shingles.select("shingle", "weight").distinct()
+    span = F.col("start"), F.col("length")
+    seen = _with_shingles(_with_words(windows, words), _width(search), *span)
+    features = lookup(seen, weights, ["shingle"], "left").fillna(_UNIT, ["weight"])
+    own, theirs = (
+        materialize(simhash.fingerprints(rows.withColumnRenamed("shingle", "feature"), key))
+        for rows, key in [(features, _WINDOW), (shingles, ["passage", "length", "total"])]
     )
 
+    def blocks(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.explode(simhash.block_keys("simhash", search.radius)))
 
-def _index(shard: DataFrame, stride: int, spans: list[int], radius: int) -> DataFrame:
-    """The probes that lead to each passage, for each number of words before its first stride."""
-    alignments = F.explode(F.lit(list(range(stride)))).alias("start")
-    aligned = shard.select("passage_id", "passage", F.size("passage").alias("length"), alignments)
-    return (
-        simhash.with_windows(aligned, "passage", stride, spans)
-        .where(F.expr("length - start") < (F.col("span") + 1) * stride)
-        .withColumn("block", F.explode(simhash.nearby_block_keys(F.col("simhash"), radius)))
-        .withColumnsRenamed({"simhash": "passage_simhash", "start": "skipped"})
-        .select(_probe().alias("probe"), "passage_simhash", "passage_id", "skipped", "length")
+    # However many documents have the same window, its fingerprint is looked up once.
+    searched = ["length", "simhash"]
+    near = (
+        blocks(own.select(*searched).distinct())
+        .join(blocks(theirs).withColumnRenamed("simhash", "known"), ["length", "block"])
+        .where(simhash.distance("simhash", "known") <= 3 * search.radius)
+        .select(*searched, "passage", "total")
     )
+    return own.join(near.distinct(), searched).drop("simhash")
 
 
-def _probe() -> Column:
-    """One join key for a block of a fingerprint and the length of its window."""
-    return F.shiftleft(F.col("span").cast("long"), 18).bitwiseOR(F.col("block"))
-
-
-def _verified(candidates: DataFrame, shard: DataFrame, search: LeakSearch) -> DataFrame:
-    """The candidates whose weighted Jaccard similarity to their passage reaches the threshold."""
-
-    def total(weight_of: Callable[[Column, Column, Column], Column]) -> Column:
-        weights = F.map_zip_with("weights", F.map_from_arrays("shingles", "shingles"), weight_of)
-        return F.aggregate(F.map_values(weights), F.lit(0.0), lambda so_far, one: so_far + one)
+def _best_similarities(
+    candidates: DataFrame, words: DataFrame, shingles: DataFrame, search: LeakSearch
+) -> DataFrame:
+    """``doc``, ``passage`` and the ``similarity`` of the best window around any candidate.
 
-    shared = total(lambda _, weight, seen: F.coalesce(F.when(seen.isNotNull(), weight), F.lit(0.0)))
-    similarity = shared / total(lambda _, weight, seen: F.coalesce(weight, F.lit(1.0)))
-    return (
-        candidates.withColumn("shingles", _shingles("window", search.shingle_words))
-        .join(F.broadcast(shard.select("passage_id", "weights")), "passage_id")
-        .select("doc", "passage_id", similarity.alias("similarity"))
-        .where(F.col("similarity") >= search.threshold)
+    A shingle counts for the windows in which it is the first of its kind, and their starts form a
+    range. So one running sum over the ends of these ranges gives the similarity of every window.
+    """
+    length, width = F.col("length"), _width(search)
+    cell, margin = F.col("start") - F.pmod("start", length), F.shiftright(length, 1)
+    starts = {"first": cell - margin, "last": cell + length + margin}
+    regions = _with_words(candidates.withColumns(starts).drop("start").distinct(), words)
+    seen = _with_shingles(regions, width, F.col("first"), F.expr("last - first + length"))
+    weights = shingles.select("passage", "shingle", "weight")
+    weighed = seen.join(weights, ["passage", "shingle"], "left")
+
+    previous = F.lag("at").over(Window.partitionBy(*_REGION, "shingle").orderBy("at"))
+    enters = F.greatest(previous + 1, F.col("at") + width - length, "first")
+    steps = (
+        weighed.repartition(*_REGION)
+        .withColumn("enters", enters)
+        .selectExpr("*", "stack(2, enters, 1, at + 1, -1) AS (start, sign)")
+        .where("start <= last")
     )
+    so_far = Window.partitionBy(*_REGION).orderBy("start")
+    shared = F.sum(F.expr("sign * coalesce(weight, 0)")).over(so_far)
+    foreign = F.sum(F.expr(f"sign * if(weight IS NULL, {_UNIT}L, 0)")).over(so_far)
+    similarities = steps.withColumn("similarity", shared / (F.col("total") + foreign))
+    return similarities.groupBy("doc", "passage").agg(F.max("similarity").alias("similarity"))

@@ -50,6 +50,22 @@ def mark_possible_members(rows: DataFrame, keys: DataFrame, name: str) -> DataFr
     return joined.withColumn(name, is_set).drop("bitmap_chunk", "bitmap")
 
 
+def without_documents(
+    docs: DataFrame, dropped: DataFrame, thinned: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``docs`` but those whose ``doc`` is ``dropped``, and one of each ``thinned``.
+
+    Only the rows that may be among these are shuffled. The lists are read several times.
+    """
+    listed = dropped if thinned is None else dropped.union(thinned)
+    flagged = mark_possible_members(with_identity(docs), listed, "is_listed")
+    suspects = flagged.where("is_listed")
+    if thinned is not None:
+        suspects = suspects.dropDuplicates(["doc"])
+    cleared = suspects.join(dropped, "doc", "left_anti")
+    return flagged.where("NOT is_listed").unionByName(cleared).select("row.*")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``label`` and ``text`` of at most ``max_examples`` labelled documents.
 

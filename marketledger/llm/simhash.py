@@ -1,125 +1,65 @@
-"""SimHash of sliding windows, and Hamming search by blocks, with DataFrame functions only.
+"""SimHash of weighted features, and Hamming search by blocks, with DataFrame functions only.
 
-A fingerprint has 63 bits, each the majority of one bit over the hashed features of a window. The
-63 counters are packed nine bits apiece into nine longs, so a feature is counted with nine
-additions. A window grows stride by stride, and leaves a fingerprint at each length.
+Each bit of a fingerprint is the weighted majority of one bit over the features' hashes (Charikar,
+2002). Two sets differ in a share of their bits that is the angle between them over pi. Sets that
+are only half alike differ in a quarter of the bits and unrelated ones in half, so it takes several
+hundred bits to tell the two apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
-from operator import add
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A stride is first summed in counters of three bits, which take three longs instead of nine.
-MAX_STRIDE = 7
+# A fingerprint is an array of this many longs.
+LANES = 8
+BITS = 64 * LANES
 
-_EVERY_NINTH_BIT = sum(1 << shift for shift in range(0, 63, 9))
-_EVERY_THIRD_BIT = sum(1 << shift for shift in range(0, 63, 3))
-_COUNTERS = [f"counters_{shift}" for shift in range(9)]
+_MAJORITY = " | ".join(
+    f"if(2 * sum(weight * getbit(hash, {bit})) > sum(weight), shiftleft(1L, {bit}), 0L)"
+    for bit in range(64)
+)
 
-_BLOCKS = 4
-_BLOCK_BITS = 16
 
+def fingerprints(features: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``key`` and ``simhash`` of each set of rows with ``feature`` and ``weight``.
 
-def with_windows(rows: DataFrame, features: str, stride: int, spans: Sequence[int]) -> DataFrame:
-    """Add ``span`` and ``simhash``, for each window of that many strides from ``start`` on.
-
-    ``start`` is a position in the array ``features``, counted from 0. Windows that would run past
-    its end are left out, and none may hold more than 511 features.
+    A set may be of any size, and a feature counts once in it.
     """
-    hashes = {
-        f"hash_{n}": F.coalesce(F.get(features, F.expr(f"start + counted + {n}")), _zero())
-        for n in range(stride)
-    }
-    steps = [{**hashes, "counted": F.col("counted") + stride}, *_counting_steps(stride)]
-    # Lambdas over arrays would be interpreted, and one projection for all spans would be too
-    # large for the JVM to compile. A generator gives each span a generated method of its own.
-    majority = F.explode(F.array(_majority()))
-
-    grown = rows.withColumns({"counted": F.lit(0), **dict.fromkeys(_COUNTERS, _zero())})
-    for span in range(1, max(spans) + 1):
-        grown = reduce(DataFrame.withColumns, steps, grown).withColumn(f"simhash_{span}", majority)
-
-    fingerprints = F.array(*[f"simhash_{span}" for span in spans])
     return (
-        grown.select(*rows.columns, F.posexplode(fingerprints).alias("span", "simhash"))
-        .withColumn("span", F.lit(list(spans))[F.col("span")])
-        .where(F.col("start") + F.col("span") * stride <= F.size(features))
-    )
-
-
-def block_keys(simhash: Column) -> Column:
-    """The four blocks of a fingerprint, each tagged with its number."""
-    size = 1 << _BLOCK_BITS
-    return F.array(
-        *[
-            _bits(simhash, block * _BLOCK_BITS, size - 1).bitwiseOR(block * size)
-            for block in range(_BLOCKS)
-        ]
+        # Bringing a set together first keeps its hundreds of counters out of the shuffle.
+        features.select(*key, "feature", "weight")
+        .repartition(*key)
+        .distinct()
+        .withColumn("lane", F.explode(F.lit(list(range(LANES)))))
+        .withColumn("hash", F.xxhash64("lane", "feature"))
+        .groupBy(*key, "lane")
+        .agg(F.expr(_MAJORITY).alias("bits"))
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("lane", "bits"))).bits.alias("simhash"))
     )
 
 
-def nearby_block_keys(simhash: Column, radius: int) -> Column:
-    """Keys among which every fingerprint within ``radius`` bits has one of its block keys.
+def block_keys(simhash: str, radius: int) -> Column:
+    """The blocks of a fingerprint, each hashed with its number.
 
-    By the pigeonhole principle, one of the four blocks differs in at most ``radius // 4`` bits
-    (multi-index hashing: Norouzi, Punjani and Fleet, 2012).
+    There are more blocks than ``radius``, so two fingerprints that differ in at most so many bits
+    share a key (multi-index hashing: Norouzi, Punjani and Fleet, 2012).
     """
-
-    def variants(key: Column) -> Column:
-        return F.transform(F.lit(_flips(radius)), lambda flip: key.bitwiseXOR(flip))
-
-    return F.flatten(F.transform(block_keys(simhash), variants))
-
-
-def nearby_key_count(radius: int) -> int:
-    """The length of :func:`nearby_block_keys`."""
-    return _BLOCKS * len(_flips(radius))
-
-
-def _counting_steps(stride: int) -> list[dict[str, Column]]:
-    """Projections that add a stride's hashes to the counters, by way of narrow ones."""
-    narrow = {
-        f"narrow_{shift}": reduce(
-            add, [_bits(F.col(f"hash_{n}"), shift, _EVERY_THIRD_BIT) for n in range(stride)]
-        )
-        for shift in range(3)
-    }
-    widened = {
-        name: F.col(name)
-        + _bits(F.col(f"narrow_{shift % 3}"), shift - shift % 3, MAX_STRIDE * _EVERY_NINTH_BIT)
-        for shift, name in enumerate(_COUNTERS)
-    }
-    # With this head start, exactly the counters that hold a majority carry into their top bit.
-    head_start = (255 - F.shiftright("counted", 1)).cast("long") * _EVERY_NINTH_BIT
-    return [narrow, {**widened, "head_start": head_start}]
-
-
-def _majority() -> Column:
-    """The fingerprint that the counters stand for."""
-    bits = [
-        _bits(F.col(name) + F.col("head_start"), 8 - shift, _EVERY_NINTH_BIT << shift)
-        for shift, name in enumerate(_COUNTERS)
+    per_lane = radius // LANES + 1
+    edges = [64 * block // per_lane for block in range(per_lane + 1)]
+    blocks = [
+        f"shiftrightunsigned(shiftleft({simhash}[{lane}], {start}), {64 - end + start})"
+        for lane in range(LANES)
+        for start, end in pairwise(edges)
     ]
-    return reduce(lambda one, other: one.bitwiseOR(other), bits)
-
-
-def _flips(radius: int) -> list[int]:
-    return [
-        sum(1 << bit for bit in bits)
-        for count in range(radius // _BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), count)
-    ]
-
-
-def _bits(value: Column, shift: int, mask: int) -> Column:
-    return (F.shiftright(value, shift) if shift else value).bitwiseAND(mask)
+    keys = [f"xxhash64({number}, {block})" for number, block in enumerate(blocks)]
+    return F.expr(f"array({', '.join(keys)})")
 
 
-def _zero() -> Column:
-    return F.lit(0).cast("long")
+def distance(one: str, other: str) -> Column:
+    """The number of bits in which two fingerprints differ."""
+    return F.expr(" + ".join(f"bit_count({one}[{n}] ^ {other}[{n}])" for n in range(LANES)))

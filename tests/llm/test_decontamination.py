@@ -2,12 +2,19 @@
 
 import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketledger.llm import decontamination, simhash
-from marketledger.llm.decontamination import LeakSearch, benchmark_overlap, drop_contaminated
+from marketledger.llm import decontamination, queries, simhash
+from marketledger.llm.decontamination import (
+    LeakSearch,
+    benchmark_overlap,
+    drop_contaminated,
+    find_leaks,
+)
 from marketledger.session import materialize
 from tests.llm.corpus import documents, edited, prose
 from tests.results import assert_same, evaluate, frame_of, rows
@@ -17,45 +24,82 @@ def benchmark(spark, items):
     return frame_of(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("stride", [1, 4, 7])
-def test_a_fingerprint_is_the_majority_of_each_bit(spark, stride):
-    dice = random.Random(stride)
-    texts = [[dice.getrandbits(64) - 2**63 for _ in range(150)], [-1] * 150]
-    cases = [(n, start, text) for n, text in enumerate(texts) for start in (0, 3, 146)]
-    places, spans = frame_of(spark, cases, "n int, start int, x array<long>"), [1, 2, 19]
+def brute_force(docs, items):
+    """The similarity of each leak, from every item-sized window that shares a shingle."""
+
+    def words_of(text):
+        return tuple(re.findall(r"[^\W_]+", (text or "").upper()))
+
+    def shingles(words, width):
+        return [words[at : at + width] for at in range(len(words) - width + 1)]
+
+    items = {item_id: words_of(text) for item_id, text in items.items()}
+    passages = {words: set(shingles(words, min(len(words), 5))) for words in items.values()}
+    holders = defaultdict(list)
+    for words, own in passages.items():
+        for shingle in own:
+            holders[shingle].append(words)
+
+    leaks = {}
+    for doc_id, text in docs.items():
+        best = Counter()
+        for width in {min(len(words), 5) for words in passages}:
+            seen = shingles(words_of(text), width)
+            for words in {words for shingle in seen for words in holders.get(shingle, ())}:
+                weights = {s: 1 / math.sqrt(len(holders[s])) for s in passages[words]}
+                size, total = len(words) - width + 1, sum(weights.values())
+                for start in range(1 - size, len(seen)):
+                    window = set(seen[max(start, 0) : start + size])
+                    shared = [weights[shingle] for shingle in window & passages[words]]
+                    similarity = sum(shared) / (total + len(window) - len(shared))
+                    best[words] = max(best[words], similarity)
+        leaks |= {(doc_id, n): best[words] for n, words in items.items() if best[words] >= 0.5}
+    return leaks
+
+
+def test_a_fingerprint_is_the_weighted_majority_of_each_bit(spark):
+    dice = random.Random(1)
+    weighted = [(n, feature, dice.randint(1, 9)) for n in (1, 2, 700) for feature in range(n)]
+    features = frame_of(spark, weighted + weighted[:50], "n int, feature long, weight long")
+    lanes = F.array(*[F.xxhash64(F.lit(lane), "feature") for lane in range(simhash.LANES)])
+    hashed = rows(features.withColumn("hashes", lanes).distinct())
+
+    def majority(n, lane, bit):
+        votes = [w if hashes[lane] >> bit & 1 else -w for key, _, w, hashes in hashed if key == n]
+        return sum(votes) > 0
+
+    for n, found in rows(simhash.fingerprints(features, ["n"])):
+        places = [divmod(place, 64) for place in range(simhash.BITS)]
+        assert [found[lane] >> bit & 1 for lane, bit in places] == [majority(n, *p) for p in places]
+
+
+@pytest.mark.parametrize("radius", [3, 20, 63])
+def test_every_fingerprint_within_the_radius_shares_a_key(spark, radius):
+    def lanes(bits):
+        return [(bits >> 64 * lane) % 2**64 - 2**63 for lane in range(simhash.LANES)]
 
-    windows = simhash.with_windows(places, "x", stride, spans)
+    dice, evenly = random.Random(radius), range(0, simhash.BITS, simhash.BITS // radius)[:radius]
+    flips = [evenly, *[dice.sample(range(simhash.BITS), radius) for _ in range(300)]]
+    pairs = [(x := dice.getrandbits(simhash.BITS), x ^ sum(1 << b for b in bits)) for bits in flips]
+    cases = frame_of(spark, [tuple(map(lanes, p)) for p in pairs], "x array<long>, y array<long>")
 
-    def majority(hashes):
-        return sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    shares = F.arrays_overlap(simhash.block_keys("x", radius), simhash.block_keys("y", radius))
 
-    assert rows(windows, "n", "start", "span", "simhash") == [
-        (n, start, span, majority(text[start : start + span * stride]))
-        for n, start, text in cases
-        for span in spans
-        if start + span * stride <= len(text)
-    ]
+    assert all(evaluate(cases, shares & (simhash.distance("x", "y") == radius)))
 
 
-@pytest.mark.parametrize("radius", [3, 7, 11])
-def test_every_fingerprint_within_the_radius_shares_a_key(spark, radius):
-    dice = random.Random(radius)
-    cases = [
-        (dice.getrandbits(63), sum(1 << bit for bit in dice.sample(range(63), radius)))
-        for _ in range(500)
-    ]
-    near = simhash.block_keys(F.col("x").bitwiseXOR(F.col("flipped")))
+@pytest.fixture
+def plans(monkeypatch, capsys):
+    """The plans of all steps that have been run."""
 
-    shares = F.arrays_overlap(simhash.nearby_block_keys(F.col("x"), radius), near)
+    def explained(step, **options):
+        return step.explain() or materialize(step, **options)
 
-    assert all(evaluate(frame_of(spark, cases, "x long, flipped long"), shares))
+    monkeypatch.setattr(decontamination, "materialize", explained)
+    return lambda: capsys.readouterr().out
 
 
-def test_copies_are_found_wherever_they_begin_and_without_python(spark, monkeypatch, capsys):
-    monkeypatch.setattr(
-        decontamination, "materialize", lambda step: step.explain() or materialize(step)
-    )
-    monkeypatch.setattr(decontamination, "_SEGMENT_PAIRS", 511)
+def test_copies_are_found_wherever_they_begin_and_without_python(spark, plans):
     items = [(length, prose(length, length)) for length in (5, 11, 12, 14, 59, 400)]
     planted = [
         (length, f"{prose(1000 + before, before)} {text}")
@@ -65,12 +109,65 @@ def test_copies_are_found_wherever_they_begin_and_without_python(spark, monkeypa
     planted += [(length, f"{text} {prose(7000, 600)}") for length, text in planted]
     docs = documents(spark, [*planted, *[(0, prose(n, 700)) for n in range(2000, 2020)]])
 
-    found = rows(benchmark_overlap(docs, benchmark(spark, items), LeakSearch(max_index_rows=1200)))
+    found = rows(benchmark_overlap(docs, benchmark(spark, items)))
 
     assert found[:20] == [(0, False, 0, None, 0)] * 20
     assert found[20:] == sorted((length, True, 1, length, 1) for length, _ in planted)
-    plans = capsys.readouterr().out
-    assert not any(name in plans for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plans())
+
+
+def test_items_of_any_length_get_the_similarity_of_a_search_of_all_windows(spark):
+    dice, stock = random.Random(0), prose(1, 12)
+    lengths = [1, 2, 4, 5, 6, 9, 20, 60, 129, 130, 400, 1000]
+    items = {n: " ".join(f"{word}{n}" for word in prose(n, n).split()) for n in lengths}
+    items |= {2000 + n: f"{stock} {prose(2000 + n, 15)}" for n in range(9)}
+    items[3000] = "round and round " * 12
+    quotes = [stock]
+    for words in map(str.split, items.values()):
+        text, middle = " ".join(words), dice.randrange(len(words))
+        quotes += [text, edited(text, 1, len(words) // 20), edited(text, 2, len(words) // 4)]
+        quotes += [" ".join(words[: len(words) * share // 100]) for share in (25, 50, 75)]
+        quotes.append(" ".join([*words[:middle], "put", "in", *words[middle + 1 :]]))
+    texts = [f"{prose(5000 + n, 20)} {q} {prose(9000 + n, 300)}" for n, q in enumerate(quotes)]
+    texts += quotes[::5]
+
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items.items()), LeakSearch())
+
+    found = {(doc["doc_id"], item_id): value for doc, item_id, value in rows(leaks)}
+    expected = brute_force(dict(enumerate(texts)), items)
+    assert found == {leak: pytest.approx(expected.get(leak)) for leak in found}
+    assert len(found) >= 0.97 * len(expected)
+    assert {item_id for (_, item_id), value in found.items() if value == 1} == set(items)
+
+
+def test_a_large_benchmark_takes_no_more_scans_even_if_its_filter_is_full(
+    spark, tmp_path, plans, monkeypatch
+):
+    monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", 1000)
+    items = [(n, prose(n, 12)) for n in range(20_000)]
+    texts = [f"{prose(-1, 9)} {items[n][1]}" for n in (7, 19_999)] + [prose(30_000, 900)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/docs")
+    docs, scans = spark.read.parquet(f"{tmp_path}/docs"), []
+
+    for searched in (items[7:8], items):
+        found = rows(benchmark_overlap(docs, benchmark(spark, searched)), "doc_id", "item_id")
+        scans.append(plans().count("struct<doc_id:bigint,text:string>"))
+
+    assert found == [(0, 7), (1, 19_999), (2, None)] and scans == [2, 2]
+
+
+def test_the_query_equals_a_search_of_all_windows(spark, data_dir):
+    docs, items = (
+        dict(rows(queries.read_table(spark, data_dir, table), key, "text"))
+        for table, key in [("documents", "doc_id"), ("benchmark", "item_id")]
+    )
+
+    found = queries.benchmark_contamination(spark, data_dir).where("contaminated")
+
+    expected = brute_force(docs, items)
+    assert expected and rows(found, "doc_id", "item_id", "similarity") == [
+        (*leak, pytest.approx(similarity)) for leak, similarity in sorted(expected.items())
+    ]
 
 
 def test_similarity_is_that_of_the_best_item_sized_window(spark):
@@ -112,7 +209,7 @@ def test_odd_rows_and_items(spark):
     item = f"Straße, {prose(1, 20)}."
     items = benchmark(spark, [(8, item), (7, item), (7, item), (1, None), (2, ""), (3, "a b c")])
     leaking = [(None, item), *[(1, item.upper())] * 2, (2, f"{prose(2, 60_000)} {item}")]
-    clean = [(1, "a b c"), (3, None), (4, ""), (None, prose(3))]
+    clean = [(1, "a b d c"), (3, None), (4, ""), (None, prose(3))]
     docs = documents(spark, leaking + clean)
 
     found = benchmark_overlap(docs, items).where("contaminated")
@@ -121,3 +218,10 @@ def test_odd_rows_and_items(spark):
     assert_same(drop_contaminated(docs, items), documents(spark, clean))
     assert_same(drop_contaminated(docs, benchmark(spark, [])), docs)
     assert rows(benchmark_overlap(documents(spark, []), items)) == []
+
+
+def test_a_short_item_is_searched_for_unless_a_minimum_is_set(spark):
+    docs, items = documents(spark, ["What is it?"]), benchmark(spark, [(1, "what is it")])
+
+    assert rows(benchmark_overlap(docs, items), "similarity") == [(1,)]
+    assert rows(benchmark_overlap(docs, items, LeakSearch(min_item_words=4)), "n_items") == [(0,)]
