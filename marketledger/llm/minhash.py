@@ -51,8 +51,8 @@ class Similarity:
         band_misses = math.log1p(-(self.threshold**_BAND_HASHES))
         return math.ceil(math.log(self.miss_probability) / band_misses)
 
-    def is_reached(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
-        """The exact comparison with the threshold, in integers."""
+    def is_reached(self, intersection, union):
+        """The exact comparison with the threshold, for arrays or columns of integers."""
         ratio = Fraction(self.threshold).limit_denominator(1_000_000)
         return intersection * ratio.denominator >= union * ratio.numerator
 
@@ -76,6 +76,12 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
         yield shingles[is_new]
 
 
+def shingle_lists(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    """:func:`shingle_sets` as lists of longs."""
+    sets = shingle_sets(texts, similarity.shingle_words)
+    return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
+
 def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     """Per text: the size of its shingle set, a 128-bit digest of the set, and its bands."""
     permutations = _permutations(similarity.bands * _BAND_HASHES)

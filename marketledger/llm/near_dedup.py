@@ -7,9 +7,9 @@ yields a spanning forest instead of its pairs.
 
 A bucket that is too large for one tile is cut into blocks, and handled in two passes. The first
 looks inside each block, which takes linear time and unites a true group of copies of any size.
-The second compares blocks with each other, but only nodes that are still apart. Nothing is
-capped, so the work is quadratic, though parallel, in nodes that resemble each other without being
-linked.
+The second compares blocks with each other, but only nodes that are still apart, and not two that
+both have too many shingles of their own for a link, as pages made from one template do. Nothing is
+capped, so the work is quadratic, though parallel, in nodes that are left after that.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.llm import minhash
-from marketledger.llm.documents import identity, mark_possible_members, with_identity
+from marketledger.llm.documents import identity, mark_possible_members, without_documents
 from marketledger.llm.minhash import Similarity
 from marketledger.llm.workers import map_texts, readable
 from marketledger.operators.graphs import connected_components
 from marketledger.operators.skew import lookup
-from marketledger.session import materialize
+from marketledger.session import materialize, temporary_steps
 
 # The nodes in a block. A long text counts as several, so that a block's texts fit in memory.
 BLOCK_SIZE = 512
@@ -48,8 +48,9 @@ def near_duplicates(
 
     The component's id is the smallest id that links lead to, and the document with that id is
     kept. A null or blank text has no shingles and is linked with nothing. Repeated rows get the
-    same answer, and a null id names a component only if it has no other. ``block_size`` changes
-    only how the work is divided. Other columns are ignored; an empty table gives no rows.
+    same answer, and a null id names a component only if it has no other. Texts of any length are
+    compared whole, and ``block_size`` changes only how the work is divided. Other columns are
+    ignored; an empty table gives no rows.
     """
     members = _with_keepers(docs, similarity, block_size)
     return members.select(
@@ -64,9 +65,12 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """One row of ``docs`` per component of :func:`near_duplicates`, even if rows are repeated."""
-    keepers = _with_keepers(docs, similarity, block_size).where("doc = keeper").select("doc")
-    rows = with_identity(docs).dropDuplicates(["doc"])
-    return rows.join(materialize(keepers.distinct()), "doc", "left_semi").select("row.*")
+    with temporary_steps():
+        members = _with_keepers(docs, similarity, block_size)
+        counted = members.groupBy("doc", F.expr("doc = keeper").alias("kept")).count()
+        affected = materialize(counted.where("count > 1 OR NOT kept"), outlive_block=True)
+    losers, repeated = (affected.where(fate).select("doc") for fate in ("NOT kept", "kept"))
+    return without_documents(docs, losers, repeated)
 
 
 def _with_keepers(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -87,8 +91,9 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, block_size: int) -> D
 
     members = _bucket_members(nodes, block_size).withColumn("component", F.col("node"))
     within = components_of(_tiles_within_blocks(members))
-    crowded = materialize(_relabel(members.where("blocks > 1"), within))
-    between = components_of(_tiles_between_blocks(crowded, block_size))
+    crowded = _undecided(materialize(_relabel(members.where("blocks > 1"), within)))
+    camps = materialize(_with_camps(crowded, nodes, texts, similarity))
+    between = components_of(_tiles_between_blocks(camps, block_size))
 
     unlinked = nodes.select("digest", "doc", F.col("node").alias("component"))
     labelled = materialize(_relabel(_relabel(unlinked, within), between))
@@ -141,23 +146,63 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of the buckets that still hold several components."""
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    buckets = members.groupBy(*_BUCKET).agg(is_mixed).where("is_mixed")
+    return materialize(lookup(members, buckets, _BUCKET, "left_semi"))
+
+
+def _with_camps(
+    members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Add ``camp``. No two nodes of one camp need to be compared.
+
+    That holds for a component, and for all nodes that fail a prefix filter: so many of their
+    shingles are in no other component that they cannot be the smaller set of a new link.
+    """
+    if members.isEmpty():
+        return members.withColumn("camp", F.col("component"))
+    involved = members.select("node", "component").distinct().join(nodes, "node")
+    involved = materialize(involved.select("node", "component", "doc", "n_shingles"))
+    listed = map_texts(partial(minhash.shingle_lists, similarity), F.col("text"), "array<long>")
+    shingles = involved.join(_texts_of(involved, texts), "doc").select(
+        "node", "component", "n_shingles", F.explode_outer(listed).alias("shingle")
+    )
+    shingles = materialize(shingles)
+
+    is_common = (F.min("component") < F.max("component")).alias("is_common")
+    common = shingles.groupBy("shingle").agg(is_common).where("is_common")
+    counted = lookup(shingles, common, ["shingle"]).groupBy("node", "n_shingles").count()
+    shared = F.col("count")
+    linkable = counted.where(similarity.is_reached(shared, 2 * F.col("n_shingles") - shared))
+    joined = members.join(linkable.select("node", "count"), "node", "left")
+    return joined.withColumn("camp", F.nvl2("count", "component", F.lit(-1))).drop("count")
+
+
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc`` and ``text``, once each, of the rows' documents and of few others."""
+    wanted = mark_possible_members(texts, rows.select("doc"), "wanted").where("wanted")
+    return wanted.dropDuplicates(["doc"]).select("doc", readable(F.col("text")).alias("text"))
+
+
 def _tiles_between_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which any two nodes of a bucket meet, unless both are in its main component.
+    """Tiles in which any two nodes of a bucket meet, unless both are in its main camp.
 
     The blocks of the other nodes come first, and each of them is paired with every block.
     """
     buckets = (
-        members.groupBy(*_BUCKET, "component")
+        members.groupBy(*_BUCKET, "camp")
         .agg(F.sum("load").alias("load"))
         .groupBy(*_BUCKET)
         .agg(
-            F.max(F.struct("load", "component")).component.alias("main"),
+            F.max(F.struct("load", "camp")).camp.alias("main"),
             F.ceil(F.max("load") / block_size).alias("main_blocks"),
             F.ceil((F.sum("load") - F.max("load")) / block_size).alias("other_blocks"),
         )
         .where("other_blocks > 0")
     )
-    in_main = F.col("component") == F.col("main")
+    in_main = F.col("camp") == F.col("main")
     main, others = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(in_main, others + _any_block(main)).otherwise(_any_block(others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + main) - 1)
@@ -185,10 +230,8 @@ def _links(
     )
     if survivors.isEmpty():
         return survivors.selectExpr("component AS one", "component AS other")
-    wanted = mark_possible_members(texts, survivors.select("doc"), "wanted").where("wanted")
-    fetched = wanted.dropDuplicates(["doc"]).select("doc", readable(F.col("text")).alias("text"))
     return (
-        survivors.join(fetched, "doc")
+        survivors.join(_texts_of(survivors, texts), "doc")
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _verify(tile, similarity), "one long, other long")
     )

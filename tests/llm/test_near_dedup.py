@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketledger.llm import minhash
+from marketledger.llm import minhash, near_dedup, queries
 from marketledger.llm.minhash import Similarity
 from marketledger.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.corpus import documents, edited, prose
@@ -58,6 +58,31 @@ def test_one_row_of_each_group_stays_despite_repeated_rows_and_ids(spark):
     assert rows(near_duplicates(documents(spark, []))) == []
 
 
+def test_pages_from_one_template_are_not_all_compared(spark, monkeypatch):
+    between, tile_rows = near_dedup._tiles_between_blocks, []
+
+    def counted(*arguments):
+        tiles = between(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_tiles_between_blocks", counted)
+    for count in (250, 500):
+        texts = [f"{numbered('t', 0, 170)} {numbered(f'own{n}-', 0, 30)}" for n in range(count)]
+        texts += [edited(texts[n], n, 2) for n in range(3)] + [numbered("t", 0, 150)]
+        assert rows(near_duplicates(documents(spark, texts), SIMILARITY, 8)) == brute_force(texts)
+
+    assert 0 < tile_rows[1] < 2.3 * tile_rows[0]
+
+
+def test_the_query_equals_comparing_all_pairs(spark, data_dir):
+    ids, texts = zip(*rows(queries.read_table(spark, data_dir, "documents"), "doc_id", "text"))
+
+    assert rows(queries.near_copies(spark, data_dir)) == [
+        (ids[n], size, ids[component], kept) for n, size, component, kept in brute_force(texts)
+    ]
+
+
 def test_the_bayesian_test_keeps_links_at_the_threshold_and_prunes_distant_pairs():
     def survivors(shared):
         texts = [numbered(f"w{n}-", 0, size + 4) for n in range(300) for size in (100, shared)]
