@@ -10,11 +10,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from marketledger.llm.vocabulary import Vocabulary
 from marketledger.llm.words import Words
 
-# The cache takes about 150 bytes per word. It keeps the first words that it sees, among which
+# The cache takes about 40 bytes per word. It keeps the first words that it sees, among which
 # the frequent ones are sure to be.
 _CACHED_WORDS = 650_000
 _LONGEST_CACHED_WORD = 32
@@ -46,6 +47,11 @@ _BYTE_LEVEL = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False
 class BatchEncoder(Vocabulary):
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens."""
 
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in order."""
         if not self.encodes_words_alone:
@@ -53,9 +59,7 @@ class BatchEncoder(Vocabulary):
             return np.diff(_offsets(encoded)), np.frombuffer(b"".join(encoded), np.uint32)
 
         words = Words.with_leading_space(texts)
-        encoded = self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        running = pa.LargeListArray.from_arrays(_offsets(encoded), ids).take(words.codes)
+        running = self._ids_of(words.vocabulary).take(words.codes)
         return np.diff(running.offsets.to_numpy()[words.offsets]), running.values.to_numpy()
 
     @cached_property
@@ -76,13 +80,27 @@ class BatchEncoder(Vocabulary):
             and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         )
 
-    @cached_property
-    def _known_words(self) -> dict[bytes, bytes]:
-        return {}
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        known, spellings = self._known_words, self._spellings
-        tokenize = self.tokenizer.model.tokenize
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, from the cache where it has them."""
+        # Looking the cache up among the words needs a hash table of only the latter.
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(matches >= 0)
+        places = np.full(len(words), -1)
+        places[matches[hits]] = np.arange(len(hits))
+        new_words = words.filter(places < 0)
+        places[places < 0] = np.arange(len(hits), len(words))
+        new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        found = pa.concat_arrays([self._known_ids.take(hits), new_ids]).take(places)
+
+        if room := _CACHED_WORDS - len(self._known_words):
+            is_short = pc.binary_length(new_words).to_numpy() <= _LONGEST_CACHED_WORD
+            kept = np.flatnonzero(is_short)[:room]
+            self._known_words = pa.concat_arrays([self._known_words, new_words.take(kept)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.take(kept)])
+        return found
+
+    def _encode_words(self, words: Sequence[bytes]) -> pa.Array:
+        spellings, tokenize = self._spellings, self.tokenizer.model.tokenize
         spaces = "".join(c for c in map(chr, spellings) if c.isspace())
         letters = "".join(c for c in map(chr, spellings) if c.isalpha())
         is_plain = re.compile(f"[{spaces}]?[{letters}]+").fullmatch
@@ -90,14 +108,12 @@ class BatchEncoder(Vocabulary):
         def encode(word: bytes) -> bytes:
             # A plain word is one pre-token. Handing it straight to the model is much faster.
             if is_plain(text := word.decode()):
-                ids = array("I", [t.id for t in tokenize(text.translate(spellings))]).tobytes()
-            else:
-                ids = self._ids(text)
-            if len(known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-                known[word] = ids
-            return ids
-
-        return [ids or encode(word) for word, ids in zip(words, list(map(known.get, words)))]
+                return array("I", [t.id for t in tokenize(text.translate(spellings))]).tobytes()
+            return self._ids(text)
+
+        encoded = list(map(encode, words))
+        ids = np.frombuffer(b"".join(encoded), np.uint32)
+        return pa.LargeListArray.from_arrays(_offsets(encoded), ids)
 
     @cached_property
     def _spellings(self) -> dict[int, str]:

@@ -25,10 +25,12 @@ _SLICE_ROWS = 1024
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, and bound Arrow batches unless the session does."""
+    """Send the library to the executors, and bound their memory unless the session does."""
     apply_defaults(spark)
     if spark.conf.get(_ARROW_BATCH_OPTION, None) is None:
         spark.conf.set(_ARROW_BATCH_OPTION, str(_ARROW_BATCH_BYTES))
+    # With an allocator of its own, Arrow would keep freed memory that NumPy then cannot reuse.
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     _ship_library(spark.sparkContext)
 
 
