@@ -8,7 +8,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketledger.functions.numbers import or_zero
 from marketledger.operators.admission import Admission, admit_rows
 from marketledger.operators.paging import exceeds_caps
 from marketledger.operators.replies import with_reply
@@ -30,7 +32,7 @@ from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
 from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.responses import of_runs
 from marketledger.sources.revisions import Retention, Revision
-from marketledger.sources.schemas import DAY_KEY, RESPONSE_KEY
+from marketledger.sources.schemas import DAY_KEY
 
 _REPORTED = [
     *["run_id", *DAY_KEY, "dry", "ok", "stage", "status", "error"],
@@ -64,25 +66,26 @@ def run_daily_sales(
     store = SalesStore(warehouse).pinned()
     is_increment = bool(store.snapshot.parts) and not dry
 
+    def parsed(pending: DataFrame) -> tuple[SalesRuns, Callable[[DataFrame], DataFrame] | None]:
+        is_part = is_increment or selection != EVERYTHING
+        near = responses_near(responses, pending) if is_part else responses
+        sales = SalesRuns.decode(pending, near).checkpointed(keep_raw_json=not dry)
+        sources = {"sales": sales, "api_responses": near, "marketplaces": inputs.marketplaces}
+        return sales, partial(with_reply, **sources) if replies else None
+
     with temporary_steps():
+        if dry:
+            sales, add_reply = parsed(runs.withColumn("dry", F.lit(True)))
+            outcomes = without_writes(_statuses(sales))
+            report = _report(add_reply(outcomes) if replies else outcomes, replies)
+            return materialize(report, outlive_block=True)
         pending = runs
         if is_increment:
             landed = with_response_counts(runs, responses)
             pending = materialize(store.changed(landed, selection, replies).drop("responses"))
-        if is_increment or selection != EVERYTHING:
-            responses = responses_near(responses, pending)
-        sales = SalesRuns.decode(pending, responses).checkpointed(keep_raw_json=not dry)
-        reply = partial(
-            with_reply, sales=sales, api_responses=responses, marketplaces=inputs.marketplaces
-        )
-        if dry:
-            rehearsed = replace(sales, runs=sales.runs.withColumn("dry", F.lit(True)))
-            outcomes = without_writes(_statuses(rehearsed))
-            report = _report(reply(outcomes) if replies else outcomes, replies)
-            return materialize(report, outlive_block=True)
-        store_sales_runs(
-            sales, inputs.marketplaces, store, annotate_debug_runs, reply if replies else None
-        )
+        if not (is_increment and pending.isEmpty()):
+            sales, add_reply = parsed(pending)
+            store_sales_runs(sales, inputs.marketplaces, store, annotate_debug_runs, add_reply)
     store.tidy(retention)
 
     outcomes = SalesStore(warehouse).runs(selection)
@@ -115,14 +118,22 @@ def store_sales_runs(
 
     Every table is built once. Follow this with :meth:`SalesStore.tidy`.
     """
-    store, days = store.pinned(), Selection(days=days_of(sales.runs))
-    statuses = materialize(store.changed(_statuses(sales), days, replies=bool(add_reply)))
+    store, warehouse, days = store.pinned(), store.warehouse, EVERYTHING
+    if store.snapshot.parts or warehouse.table(STRICT_TABLE).has_files():
+        days = Selection(days=days_of(sales.runs))
+
+    def decide() -> DataFrame:
+        return materialize(store.changed(_statuses(sales), days, replies=bool(add_reply)))
+
+    def plan() -> dict[str, tuple[DataFrame, StructType]]:
+        built = build_tables(sales, marketplaces, annotate_debug_runs).items()
+        return {name: (rows, warehouse.table(name).ensure(rows.schema)) for name, rows in built}
+
+    statuses, tables = run_together(warehouse.spark, [decide, plan])
     if store.snapshot.parts and statuses.isEmpty():
         return
     due = store.not_appended(statuses.where(STORABLE), days)
-    storable = replace(sales, runs=due.select(*sales.runs.columns))
-    tables = build_tables(storable, marketplaces, annotate_debug_runs)
-    admissions = _admit(tables, store.warehouse)
+    admissions = _admit(tables, due, warehouse)
     if (refused := admissions[STRICT_TABLE].rejected) is not None:
         statuses = materialize(fail_refused_runs(statuses, refused))
 
@@ -135,32 +146,35 @@ def store_sales_runs(
         return name, replace(admission, accepted=revision.write(name, admission.accepted))
 
     writes = [partial(write, *admitted) for admitted in admissions.items()]
-    entries = with_writes(statuses, due, dict(run_together(store.warehouse.spark, writes)))
+    entries = with_writes(statuses, due, dict(run_together(warehouse.spark, writes)))
     revision.commit(add_reply(entries) if add_reply else entries)
 
 
 def _statuses(sales: SalesRuns) -> DataFrame:
-    pages = [part.select(*RESPONSE_KEY) for part in (sales.order_pages, sales.item_pages)]
-    counted = replace(sales, runs=with_response_counts(sales.runs, DataFrame.union(*pages)))
-    return run_status(counted).withColumn("exceeds_caps", exceeds_caps())
+    pages = sales.order_pages.select("run_id").union(sales.item_pages.select("run_id"))
+    counts = pages.groupBy("run_id").agg(F.count("*").alias("responses"))
+    counted = run_status(sales).join(counts, "run_id", "left")
+    return counted.withColumns({"responses": or_zero("responses"), "exceeds_caps": exceeds_caps()})
 
 
-def _admit(tables: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, Admission]:
-    """Fit the rows to their targets, which are created if need be, and keep the refused ones."""
-    schemas = {name: warehouse.table(name).ensure(rows.schema) for name, rows in tables.items()}
+def _admit(
+    tables: dict[str, tuple[DataFrame, StructType]], due: DataFrame, warehouse: Warehouse
+) -> dict[str, Admission]:
+    """Fit the rows of the runs that are due to their targets' schemas, and keep the refused."""
 
     def admitted(built: list[DataFrame]) -> dict[str, Admission]:
         return {
             name: admit_rows(rows, schema, name == STRICT_TABLE)
-            for (name, schema), rows in zip(schemas.items(), built)
+            for (name, (_, schema)), rows in zip(tables.items(), built)
         }
 
-    admissions = admitted(list(tables.values()))
+    built = [of_runs(rows, due) for rows, _ in tables.values()]
+    admissions = admitted(built)
     if all(admission.rejected is None for admission in admissions.values()):
         return admissions
 
     # Rows that are sorted into accepted and refused ones are read several times.
-    staging = [partial(materialize, rows) for rows in tables.values()]
+    staging = [partial(materialize, rows) for rows in built]
     admissions = admitted(run_together(warehouse.spark, staging))
     rejected = [
         admission.rejected.selectExpr(

@@ -287,10 +287,11 @@ class RevisedTable(Table):
 
     def read(self, selection: Selection = EVERYTHING, at: Snapshot | None = None) -> DataFrame:
         """The selected rows at this moment, or ``at`` an earlier one."""
-        appended, snapshot = selection.apply(self.appended()), at or self._revisions.snapshot()
+        snapshot = at or self._revisions.snapshot()
         if not snapshot.parts:
-            return appended
-        return appended.union(snapshot.read(self.name, appended.schema, selection).drop("revision"))
+            return selection.apply(self.appended())
+        runs = snapshot.read(self.name, self.existing_schema(), selection).drop("revision")
+        return selection.apply(self.appended()).union(runs) if self.has_files() else runs
 
     def register(self, dataset: Dataset, name: str | None = None) -> None:
         """Publish the table as a view over its appended rows and its current runs."""
