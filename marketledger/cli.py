@@ -18,9 +18,9 @@ from marketledger.plans import backfill, current_state, item_maintenance, queued
 from marketledger.plans.active_products import refresh_active_products
 from marketledger.plans.daily_sales import run_daily_sales, write_report
 from marketledger.plans.history_repair import repair_history
-from marketledger.plans.inventory_snapshots import run_inventory_snapshots
+from marketledger.plans.inventory_snapshots import run_inventory_snapshots, stored_stock
 from marketledger.plans.landed_files import load_landing_area
-from marketledger.plans.late_runs import complete_late_runs
+from marketledger.plans.late_runs import complete_late_inventory, complete_late_runs
 from marketledger.plans.order_facts import load_order_facts
 from marketledger.plans.publishing import load_histories, migrate_histories, publish_warehouse
 from marketledger.plans.restatement import restate_changed_days
@@ -36,7 +36,7 @@ from marketledger.queries.catalog import all_queries
 from marketledger.session import build_session, checkpoint
 from marketledger.sources.inputs import Inputs, Selection
 from marketledger.sources.landing import sound_responses, stream_lines
-from marketledger.streaming import api_health, orders, sales, stock
+from marketledger.streaming import api_health, inventory, orders, sales, stock
 from marketledger.streaming.runner import follow
 
 _OPTIONS = {
@@ -47,7 +47,7 @@ _OPTIONS = {
         "metavar": ("NAME", "PATH"),
         "help": "an input table that lies outside the input folder; may be repeated",
     },
-    "--history": {"help": "a warehouse whose sales tables stand in for the input's histories"},
+    "--history": {"help": "a warehouse whose stored runs stand in for the input's histories"},
     "--warehouse": {"required": True, "help": "folder of output tables"},
     "--landing": {"required": True, "help": "folder of landed JSON-lines files"},
     "--from-landing": {"help": "follow landed JSON-lines files instead of the response table"},
@@ -85,7 +85,10 @@ class _Call:
         inputs = Inputs(self.spark, self.options.input, dict(self.options.table or []))
         if not getattr(self.options, "history", None):
             return inputs
-        store = SalesStore(Warehouse(self.spark, self.options.history)).pinned()
+        source = Warehouse(self.spark, self.options.history)
+        if source.table("inventory_fba").schema():
+            inputs = inputs.replacing(stock_history=stored_stock(source))
+        store = SalesStore(source).pinned()
         return inputs.replacing(**{old: store.read(new) for old, new in CONTINUED_BY.items()})
 
     @cached_property
@@ -102,6 +105,12 @@ class _Call:
     def follow(self, table: str) -> DataFrame:
         return follow(self.inputs, table, bytes_per_batch=self.options.batch_bytes)
 
+    def follow_responses(self) -> DataFrame:
+        if not self.options.from_landing:
+            return self.follow("api_responses")
+        lines = stream_lines(self.spark, self.options.from_landing, self.options.batch_bytes)
+        return sound_responses(lines)
+
 
 @dataclass(frozen=True)
 class _Command:
@@ -238,6 +247,12 @@ def _inventory(call: _Call) -> DataFrame:
     return run_inventory_snapshots(call.inputs, call.warehouse, call.selection, dry=dry)
 
 
+@_command(*_LOCATIONS, *_SELECTION, succeeded="stage = 'complete'")
+def _complete_inventory(call: _Call) -> DataFrame:
+    """Store the stock that has landed since, and tell which runs that changed, and how."""
+    return complete_late_inventory(call.inputs, call.warehouse, call.selection)
+
+
 @_command("--warehouse", *_SELECTION, succeeded="sound")
 def _validate(call: _Call) -> DataFrame:
     """Check the stored sales tables for duplicate keys and missing totals."""
@@ -370,16 +385,19 @@ def _score_cancellations(call: _Call) -> DataFrame:
 @_command(*_STREAMING, "--from-landing")
 def _stream_daily_sales(call: _Call) -> DataFrame:
     """Refresh the daily sales tables as responses land."""
-    if call.options.from_landing:
-        lines = stream_lines(call.spark, call.options.from_landing, call.options.batch_bytes)
-        responses = sound_responses(lines)
-    else:
-        responses = call.follow("api_responses")
     refresh = sales.DailyRefresh(call.inputs.marketplaces, call.warehouse)
-    refresh.run(call.follow("sync_runs"), responses, call.options.every)
+    refresh.run(call.follow("sync_runs"), call.follow_responses(), call.options.every)
     return refresh.current_days()
 
 
+@_command(*_STREAMING, "--from-landing")
+def _stream_inventory(call: _Call) -> DataFrame:
+    """Refresh the stock snapshots as responses land."""
+    refresh = inventory.InventoryRefresh(call.inputs.marketplaces, call.warehouse)
+    refresh.run(call.follow("sync_runs"), call.follow_responses(), call.options.every)
+    return refresh.current_pools()
+
+
 @_command(*_STREAMING)
 def _stream_country_sales(call: _Call) -> DataFrame:
     """Keep the current country sales as runs are appended to the history."""

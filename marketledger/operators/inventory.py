@@ -32,6 +32,11 @@ def requested_pools(runs: DataFrame) -> DataFrame:
     return pools.withColumn("endpoint", endpoint)
 
 
+def requested_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages, or responses, of the pools that their run's scope fetches."""
+    return pages.join(_requests(runs), CHAIN_KEY, "left_semi")
+
+
 def fba_stock(runs: DataFrame, pages: DataFrame, marketplaces: Marketplaces) -> DataFrame:
     """Fulfilment-centre stock, one row per entry; entries of one ASIN are never merged.
 
@@ -61,14 +66,14 @@ def inventory_status(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Each run with ``ok``, its ``stage`` and, if it is complete, its rows of either kind.
 
     A run stops at ``fba_summary`` or ``awd_summary`` if a pool has no page or an unusable one,
-    and at ``error`` if a quantity cannot be read.
+    and at ``error`` if a quantity cannot be read. ``responses`` counts the pages of its pools.
     """
     chains = pages.groupBy(*CHAIN_KEY).agg(
         F.bool_and("usable").alias("readable"),
         F.bool_or("has_bad_quantity").alias("has_bad_quantity"),
         F.sum("record_count").alias("entries"),
+        F.count("*").alias("pages"),
     )
-    requests = requested_pools(runs).selectExpr("run_id", "endpoint", "inv_pool AS request_key")
     is_fba = F.col("endpoint") == "fba"
     unread = ~F.coalesce("readable", F.lit(False))
     failed_stage = (
@@ -77,12 +82,14 @@ def inventory_status(runs: DataFrame, pages: DataFrame) -> DataFrame:
         .when(F.bool_or("has_bad_quantity"), "error")
     )
     outcomes = (
-        requests.join(chains, CHAIN_KEY, "left")
+        _requests(runs)
+        .join(chains, CHAIN_KEY, "left")
         .groupBy("run_id")
         .agg(
             failed_stage.alias("failed_stage"),
             total("entries", is_fba).alias("fba_rows_count"),
             total("entries", ~is_fba).alias("awd_rows_count"),
+            F.sum("pages").alias("responses"),
         )
     )
     ok = F.isnull("failed_stage")
@@ -96,9 +103,22 @@ def inventory_status(runs: DataFrame, pages: DataFrame) -> DataFrame:
         F.coalesce("failed_stage", F.lit("complete")).alias("stage"),
         if_complete("fba_rows_count"),
         if_complete("awd_rows_count"),
+        or_zero("responses").alias("responses"),
     )
 
 
+def pool_totals(stock: DataFrame) -> DataFrame:
+    """The entries of each run's snapshot of a pool, and its available, inbound and held units."""
+    levels = ["qty_available", "qty_inbound", "qty_reserved_effective"]
+    return stock.groupBy("seller_id", "inv_pool", "snapshot_date", "run_id", "ingested_at").agg(
+        F.count("*").alias("entries"), *[total(level).alias(level) for level in levels]
+    )
+
+
+def _requests(runs: DataFrame) -> DataFrame:
+    return requested_pools(runs).selectExpr("run_id", "endpoint", "inv_pool AS request_key")
+
+
 def _requested_entries(runs: DataFrame, pages: DataFrame, endpoint: str) -> DataFrame:
     entries = stock_entries(pages.where(F.col("endpoint") == endpoint))
     return entries.join(requested_pools(runs), ["run_id", "endpoint", "inv_pool"])

@@ -28,9 +28,9 @@ from marketledger.plans.run_log import STORABLE, RunLog, responses_near, with_re
 from marketledger.plans.sales_store import SalesStore
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import materialize, run_together, temporary_steps
-from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
+from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
 from marketledger.sources.marketplaces import Marketplaces
-from marketledger.sources.responses import of_runs
+from marketledger.sources.responses import SALES_ENDPOINTS, of_runs
 from marketledger.sources.revisions import Retention, Revision
 from marketledger.sources.schemas import DAY_KEY
 
@@ -81,8 +81,8 @@ def run_daily_sales(
             return materialize(report, outlive_block=True)
         pending = runs
         if is_increment:
-            landed = with_response_counts(runs, responses)
-            pending = materialize(store.changed(landed, selection, replies).drop("responses"))
+            landed = with_response_counts(runs, responses, SALES_ENDPOINTS)
+            pending = materialize(store.pending(landed, selection, replies).drop("responses"))
         if not (is_increment and pending.isEmpty()):
             sales, add_reply = parsed(pending)
             store_sales_runs(sales, inputs.marketplaces, store, annotate_debug_runs, add_reply)
@@ -90,7 +90,7 @@ def run_daily_sales(
 
     outcomes = SalesStore(warehouse).runs(selection)
     report = _report(of_runs(outcomes, runs) if is_increment else outcomes, replies)
-    RunLog(warehouse.table("sales_run_log"), selection).record(report.drop(*REPLY_COLUMNS))
+    RunLog(warehouse.table("sales_run_log")).record(report.drop(*REPLY_COLUMNS))
     return report
 
 
@@ -118,12 +118,11 @@ def store_sales_runs(
 
     Every table is built once. Follow this with :meth:`SalesStore.tidy`.
     """
-    store, warehouse, days = store.pinned(), store.warehouse, EVERYTHING
-    if store.snapshot.parts or warehouse.table(STRICT_TABLE).has_files():
-        days = Selection(days=days_of(sales.runs))
+    store, warehouse = store.pinned(), store.warehouse
+    days = store.days_to_compare(sales.runs)
 
     def decide() -> DataFrame:
-        return materialize(store.changed(_statuses(sales), days, replies=bool(add_reply)))
+        return materialize(store.pending(_statuses(sales), days, replies=bool(add_reply)))
 
     def plan() -> dict[str, tuple[DataFrame, StructType]]:
         built = build_tables(sales, marketplaces, annotate_debug_runs).items()

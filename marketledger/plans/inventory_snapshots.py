@@ -1,73 +1,130 @@
-"""The inventory job: from landed responses to two appended snapshot tables and a status per run."""
+"""The inventory job: from landed responses to two snapshot tables and a status per run.
+
+A snapshot that lacks a page makes the products on it look unstocked, and every plan that is derived
+from it orders too much. So a run is stored again, in both tables at once, whenever it has grown.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketledger.operators.inventory import awd_stock, fba_stock, inventory_status
+from marketledger.operators.inventory import awd_stock, fba_stock, inventory_status, requested_pages
 from marketledger.operators.sales_runs import registered_runs
-from marketledger.plans.run_log import STORABLE, RunLog, responses_near
+from marketledger.plans.run_log import STORABLE, RunLog, responses_near, with_response_counts
+from marketledger.plans.run_store import RunStore
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, materialize, run_together
+from marketledger.session import materialize, run_together, temporary_steps
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
-from marketledger.sources.responses import of_runs, stock_pages
-from marketledger.sources.schemas import DAY_KEY, INPUT_SCHEMAS
+from marketledger.sources.marketplaces import Marketplaces
+from marketledger.sources.responses import STOCK_ENDPOINTS, of_runs, stock_pages
+from marketledger.sources.revisions import Retention, Revision
+from marketledger.sources.schemas import DAY_KEY, INPUT_SCHEMAS, INVENTORY_TABLES
+
+_FBA, _AWD = INVENTORY_TABLES
+_NO_ROWS = "CAST(map() AS map<string, bigint>)"
+
+
+class InventoryStore(RunStore):
+    """The snapshot tables of a warehouse. Each read sees the newest commit, unless it is pinned."""
+
+    tables = leading_tables = INVENTORY_TABLES
 
-_ENTRY_KEY = ["run_id", "snapshot_date", "inv_pool", "page_no", "entry_pos"]
+    def read(self, name: str, selection: Selection = EVERYTHING) -> DataFrame:
+        """The selected rows of one table. A row's scope is that of the run that stored it."""
+        rows = super().read(name, replace(selection, scopes=None))
+        return rows if selection.scopes is None else of_runs(rows, self.runs(selection))
+
+    def stock(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """Both tables, from one commit, as the stock history that the stock operators take."""
+        store = self.pinned()
+        fba, awd = (store.read(name, selection) for name in self.tables)
+        history = StructType.fromDDL(INPUT_SCHEMAS["stock_history"])
+        return fba.unionByName(awd, allowMissingColumns=True).select(*history.names)
 
 
 def run_inventory_snapshots(
-    inputs: Inputs, warehouse: Warehouse, selection: Selection = EVERYTHING, *, dry: bool = False
+    inputs: Inputs,
+    warehouse: Warehouse,
+    selection: Selection = EVERYTHING,
+    *,
+    dry: bool = False,
+    retention: Retention = Retention(),
 ) -> DataFrame:
-    """Store every selected inventory run that is complete and not dry, and report on each run.
+    """Bring the tables up to date with the selected inventory runs, and report on each run.
+
+    Afterwards they hold what a first execution would store: every run that is complete and not
+    dry, whole. A run with new pages is replaced, or withdrawn if they spoil it. The other runs are
+    not even parsed, and a failed run holds up no other.
 
-    ``inserted`` maps each table that got rows of the run to their number. A failed run stores
-    nothing and does not hold up the others. ``dry`` writes nothing at all.
+    ``inserted`` maps each table that got rows of the run to their number. ``dry`` treats every run
+    as dry and writes nothing at all.
     """
-    log = RunLog(warehouse.table("inventory_run_log"), selection)
-    runs = log.not_stored(registered_runs(selection.apply(inputs.read("sync_runs")), "inventory"))
-    responses = inputs.read("api_responses")
-    if selection != EVERYTHING or not log.is_empty:
-        responses = responses_near(responses, runs)
-    pages = stock_pages(responses)
+    runs = registered_runs(selection.apply(inputs.read("sync_runs")), "inventory")
+    responses, store = inputs.read("api_responses"), InventoryStore(warehouse).pinned()
+    is_increment = bool(store.snapshot.parts) and not dry
+
+    def parsed(pending: DataFrame) -> DataFrame:
+        is_part = is_increment or selection != EVERYTHING
+        return stock_pages(responses_near(responses, pending) if is_part else responses)
+
     if dry:
-        statuses = inventory_status(runs.withColumn("dry", F.lit(True)), pages)
-        return log.with_stored(_report(statuses))
-
-    pages = materialize(of_runs(pages, runs))
-    statuses = checkpoint(inventory_status(runs, pages))
-    due = statuses.where(STORABLE).select(*runs.columns)
-    snapshots = {
-        "inventory_fba": fba_stock(due, pages, inputs.marketplaces),
-        "inventory_awd": awd_stock(due, pages),
-    }
-    run_together(
-        warehouse.spark,
-        [
-            partial(warehouse.table(name).append_missing, rows, _ENTRY_KEY)
-            for name, rows in snapshots.items()
-        ],
-    )
-    report = _report(statuses)
-    log.record(report)
-    return log.with_stored(report)
+        statuses = inventory_status(runs.withColumn("dry", F.lit(True)), parsed(runs))
+        return _report(statuses.withColumn("stored_rows", F.expr(_NO_ROWS)))
+
+    with temporary_steps():
+        pending = runs
+        if is_increment:
+            landed = with_response_counts(runs, requested_pages(runs, responses), STOCK_ENDPOINTS)
+            pending = materialize(store.changed(landed, selection).drop("responses"))
+        if not (is_increment and pending.isEmpty()):
+            store_inventory_runs(pending, parsed(pending), inputs.marketplaces, store)
+    store.tidy(retention)
+
+    outcomes = InventoryStore(warehouse).runs(selection)
+    report = _report(of_runs(outcomes, runs) if is_increment else outcomes)
+    RunLog(warehouse.table("inventory_run_log")).record(report)
+    return report
+
+
+def store_inventory_runs(
+    runs: DataFrame, pages: DataFrame, marketplaces: Marketplaces, store: InventoryStore
+) -> None:
+    """Commit, in one revision, the outcome and the rows of each run that has changed.
+
+    ``pages`` is computed once. Follow this with :meth:`InventoryStore.tidy`.
+    """
+    store, warehouse = store.pinned(), store.warehouse
+    days, pages = store.days_to_compare(runs), materialize(of_runs(pages, runs))
+    statuses = materialize(store.changed(inventory_status(runs, pages), days))
+    if store.snapshot.parts and statuses.isEmpty():
+        return
+    due, revision = store.not_appended(statuses.where(STORABLE), days), Revision(store.snapshot)
+
+    def write(name: str, rows: DataFrame) -> None:
+        revision.write(name, warehouse.table(name).aligned(rows))
+
+    built = {_FBA: fba_stock(due, pages, marketplaces), _AWD: awd_stock(due, pages)}
+    run_together(warehouse.spark, [partial(write, *table) for table in built.items()])
+
+    counts = f"map('{_FBA}', fba_rows_count, '{_AWD}', awd_rows_count) AS stored_rows"
+    entries = statuses.join(due.selectExpr("run_id", counts), "run_id", "left")
+    revision.commit(entries.withColumn("stored_rows", F.coalesce("stored_rows", F.expr(_NO_ROWS))))
 
 
 def stored_stock(warehouse: Warehouse) -> DataFrame:
-    """Both snapshot tables as one stock history, which is what the stock operators take."""
-    fba, awd = (warehouse.table(name).read() for name in ("inventory_fba", "inventory_awd"))
-    history = StructType.fromDDL(INPUT_SCHEMAS["stock_history"])
-    return fba.unionByName(awd, allowMissingColumns=True).select(*history.names)
+    """All snapshots that the warehouse holds now, as one stock history."""
+    return InventoryStore(warehouse).stock()
 
 
-def _report(statuses: DataFrame) -> DataFrame:
-    row_counts = F.expr("map('inventory_fba', fba_rows_count, 'inventory_awd', awd_rows_count)")
-    inserted = F.map_filter(row_counts, lambda _, rows: F.expr(STORABLE) & (rows > 0))
-    return statuses.select(
+def _report(outcomes: DataFrame) -> DataFrame:
+    inserted = F.map_filter("stored_rows", lambda _, rows: rows > 0)
+    return outcomes.select(
         *["run_id", *DAY_KEY, "dry", "ok", "stage", "fba_rows_count", "awd_rows_count"],
         inserted.alias("inserted"),
+        "responses",
     )

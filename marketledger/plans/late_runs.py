@@ -1,4 +1,4 @@
-"""Completing sales runs whose pages land after they were first stored."""
+"""Completing sales and inventory runs whose pages land after they were first stored."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import total
-from marketledger.functions.scopes import is_total_row
+from marketledger.functions.scopes import AWD_POOL, is_total_row
 from marketledger.operators.digests import multiset_digest
 from marketledger.plans.daily_sales import run_daily_sales
+from marketledger.plans.inventory_snapshots import InventoryStore, run_inventory_snapshots
+from marketledger.plans.run_store import RunStore
 from marketledger.plans.sales_store import DAILY_AGG, SalesStore
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import checkpoint, materialize, temporary_steps
@@ -43,34 +45,69 @@ def complete_late_runs(
     before = SalesStore(warehouse).pinned()
     report = run_daily_sales(inputs, warehouse, selection, replies=True, retention=retention)
     after = SalesStore(warehouse).pinned()
+    return _described(report, _held_figures(after, selection), before, after, selection, "reply")
 
+
+def complete_late_inventory(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    selection: Selection = EVERYTHING,
+    retention: Retention = Retention(max_replaced_share=0),
+) -> DataFrame:
+    """Execute the inventory job again, and tell from the tables what that did to each run.
+
+    Returns ``stage`` and ``action`` as :func:`complete_late_runs` does, with the entries of either
+    kind and the available units that the tables now hold of the run.
+    """
+    before = InventoryStore(warehouse).pinned()
+    report = run_inventory_snapshots(inputs, warehouse, selection, retention=retention)
+    after, is_bulk = InventoryStore(warehouse).pinned(), F.col("inv_pool") == AWD_POOL
+    by_run = after.stock(selection).groupBy("run_id")
+    held = by_run.agg(
+        F.count_if(~is_bulk).alias("fba_rows"),
+        F.count_if(is_bulk).alias("awd_rows"),
+        total("qty_available").alias("qty_available"),
+    )
+    return _described(report, held, before, after, selection)
+
+
+def _described(
+    report: DataFrame,
+    held: DataFrame,
+    before: RunStore,
+    after: RunStore,
+    selection: Selection,
+    *reported: str,
+) -> DataFrame:
+    """Each run's stage and action, the figures ``held`` of it, and some ``reported`` columns."""
     with temporary_steps():
         state = ["run_id", "snapshot_date", "responses", "dry", "stage"]
         revised = after.runs(selection).join(before.runs(selection), state, "left_anti")
         actions = _actions(materialize(revised.select(*state)), before, after)
         described = (
             report.where("NOT dry")
-            .select("run_id", "stage", "reply")
+            .select("run_id", "stage", *reported)
             .join(actions, "run_id", "left")
-            .join(_held_figures(after, selection), "run_id", "left")
+            .join(held, "run_id", "left")
             .fillna("unchanged", ["action"])
             .fillna(0)
         )
-        return checkpoint(described.selectExpr("* EXCEPT (reply)", "reply"))
+        figures = held.drop("run_id").columns
+        return checkpoint(described.select("run_id", "stage", "action", *figures, *reported))
 
 
-def _actions(revised: DataFrame, before: SalesStore, after: SalesStore) -> DataFrame:
+def _actions(revised: DataFrame, before: RunStore, after: RunStore) -> DataFrame:
     """What became of the revised runs whose rows differ. No other run's day is read."""
     days = Selection(days=days_of(revised))
 
-    def digests(store: SalesStore, is_new: bool, name: str) -> DataFrame:
+    def digests(store: RunStore, is_new: bool, name: str) -> DataFrame:
         rows = store.read(name, days).drop("ingested_at")
         digest = F.struct(F.lit(name).alias("table"), multiset_digest(rows.columns).alias("rows"))
         digested = of_runs(rows, revised).groupBy("run_id").agg(digest.alias("digest"))
         return digested.withColumn("is_new", F.lit(is_new))
 
     sides = [(before, False), (after, True)]
-    stacked = [digests(*side, name) for side in sides for name in _ROW_COUNTS]
+    stacked = [digests(*side, name) for side in sides for name in after.tables]
     old, new = (
         F.sort_array(F.collect_list(F.when(F.col("is_new") == is_new, F.col("digest"))))
         for _, is_new in sides

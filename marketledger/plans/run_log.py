@@ -1,11 +1,13 @@
-"""Bookkeeping that the sales and the inventory job share: which runs are already stored."""
+"""Bookkeeping that the sales and the inventory job share: what has landed, and how runs ended."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketledger.sources.inputs import EVERYTHING, Selection, days_of
+from marketledger.sources.inputs import Selection, days_of
 from marketledger.sources.responses import of_runs, skip_other_runs
 from marketledger.sources.schemas import RESPONSE_KEY
 from marketledger.sources.tables import Table
@@ -15,46 +17,27 @@ STORABLE = "ok AND NOT dry"
 
 
 class RunLog:
-    """The outcome of each run, recorded after all of its rows are stored.
-
-    An inventory run that the log shows as stored is never written again. Any other may be half
-    written, and the next execution appends just the rows that are missing. Sales runs can be
-    revised, and their log is the history of how each has ended.
-    """
+    """The history of how each run has ended, recorded after its rows are committed."""
 
-    def __init__(self, table: Table, selection: Selection = EVERYTHING) -> None:
+    def __init__(self, table: Table) -> None:
         self._table = table
-        self._stored = selection.apply(table.read()).where(STORABLE) if table.has_files() else None
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether no outcome had been recorded when the log was opened."""
-        return self._stored is None
-
-    def not_stored(self, runs: DataFrame) -> DataFrame:
-        """The runs that had not been stored when the log was opened."""
-        return runs if self.is_empty else runs.join(self._stored, "run_id", "left_anti")
-
-    def with_stored(self, report: DataFrame) -> DataFrame:
-        """Complete a report on the other runs with the recorded outcomes of the stored ones."""
-        if self.is_empty:
-            return report
-        return report.unionByName(self._stored, allowMissingColumns=True)
 
     def record(self, report: DataFrame) -> None:
         """Record outcomes. A run gets another entry only if it ends differently than before."""
-        if not self.is_empty:
+        if self._table.has_files():
             self._table.add_missing_columns(report.schema)
         outcome = {"stage", "status", "dry", "responses"}.intersection(report.columns)
         self._table.append_missing(report, key=["run_id", "snapshot_date", *outcome])
 
 
-def with_response_counts(runs: DataFrame, api_responses: DataFrame) -> DataFrame:
-    """Add ``responses``: how many distinct pages of orders and lines have landed for each run.
+def with_response_counts(
+    runs: DataFrame, api_responses: DataFrame, endpoints: Sequence[str]
+) -> DataFrame:
+    """Add ``responses``: how many distinct pages from some endpoints have landed for each run.
 
     Responses are only ever added, so a run with the same count is unchanged. No body is read.
     """
-    pages = api_responses.where(F.col("endpoint").isin("orders", "order_items"))
+    pages = api_responses.where(F.col("endpoint").isin(*endpoints))
     counts = (
         of_runs(pages.select(*RESPONSE_KEY), runs)
         .distinct()

@@ -1,77 +1,27 @@
-"""The four sales tables as their readers and writers see them.
-
-The batch job and the stream store runs in the same revisions, because a late page may still
-replace or withdraw a run. Whichever has seen more of a run's responses wins. Rows that were
-appended to the tables instead, such as a copied history, are final.
-"""
+"""The four sales tables as their readers and writers see them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketledger.operators.skew import lookup
+from marketledger.plans.run_store import RunStore
 from marketledger.plans.views import create_country_view, create_total_view
-from marketledger.plans.warehouse import Warehouse
-from marketledger.sources.inputs import EVERYTHING, Selection
-from marketledger.sources.revisions import Retention, Snapshot
+from marketledger.sources.inputs import Selection
 from marketledger.sources.schemas import SALES_TABLES
 
 # Every stored run has rows in this table, and the views are built on it.
 DAILY_AGG = "orders_daily_agg"
 
 
-class SalesStore:
+class SalesStore(RunStore):
     """The sales tables of a warehouse. Each read sees the newest commit, unless it is pinned."""
 
-    def __init__(self, warehouse: Warehouse, at: Snapshot | None = None) -> None:
-        self.warehouse, self._at = warehouse, at
-
-    @property
-    def snapshot(self) -> Snapshot:
-        """The commit that a read sees."""
-        return self._at or self.warehouse.sales_revisions.snapshot()
-
-    def pinned(self) -> SalesStore:
-        """The store as it is now, for reading several tables that must agree with each other."""
-        return SalesStore(self.warehouse, self.snapshot)
-
-    def read(self, name: str, selection: Selection = EVERYTHING) -> DataFrame:
-        """The selected rows of one table."""
-        return self.warehouse.table(name).read(selection, self.snapshot)
-
-    def runs(self, selection: Selection = EVERYTHING) -> DataFrame:
-        """The current outcome of each selected run, with what each table took of it."""
-        return self.snapshot.entries(selection).drop("revision")
-
-    def changed(self, runs: DataFrame, selection: Selection, replies: bool = False) -> DataFrame:
-        """The runs whose outcome may differ from the stored one, judging by their ``responses``.
-
-        Responses are only ever added, so a run that shows fewer of them is left alone. A run that a
-        table refused is tried again, and with ``replies`` so is one that has none.
-        """
-        if not self.snapshot.parts:
-            return runs
-        known = self.runs(selection).select("run_id", F.struct("*").alias("known"))
-        is_open = F.expr("dry != known.dry OR known.stage = 'bq_insert'")
-        if replies:
-            is_open |= F.isnull("known.reply")
-        growth = F.col("responses") - F.col("known.responses")
-        differs = growth.isNull() | (growth > 0) | ((growth == 0) & is_open)
-        return runs.join(known, "run_id", "left").where(differs).drop("known")
-
-    def not_appended(self, runs: DataFrame, selection: Selection) -> DataFrame:
-        """The runs that the appended rows of the selected days do not hold."""
-        table = self.warehouse.table(DAILY_AGG)
-        if not table.has_files():
-            return runs
-        appended = selection.apply(table.appended()).select("run_id").distinct()
-        return lookup(runs, appended, ["run_id"], "left_anti")
+    tables, leading_tables = SALES_TABLES, [DAILY_AGG]
 
-    def tidy(self, retention: Retention = Retention()) -> None:
-        """Compact and free what is outdated, apart from what this store's readers still see."""
-        schemas = {name: self.warehouse.table(name).schema() for name in SALES_TABLES}
-        self.warehouse.sales_revisions.tidy(self.snapshot, schemas, retention)
+    def pending(self, runs: DataFrame, selection: Selection, replies: bool = False) -> DataFrame:
+        """The runs that changed or that a table refused, and with ``replies`` those without one."""
+        lacks_reply = " OR known.reply IS NULL" if replies else ""
+        return self.changed(runs, selection, f"known.stage = 'bq_insert'{lacks_reply}")
 
     def refresh_views(self) -> None:
         """Define both latest-sales views in this session only, over what is stored now."""

@@ -14,13 +14,24 @@ from marketledger.session import apply_defaults, run_together, scratch_folder
 from marketledger.sources.catalog import Dataset
 from marketledger.sources.filesystem import Folder
 from marketledger.sources.revisions import RevisedTable, Revisions
-from marketledger.sources.schemas import SALES_RUN_SCHEMA, SALES_TABLES
+from marketledger.sources.schemas import (
+    INVENTORY_RUN_SCHEMA,
+    INVENTORY_TABLES,
+    SALES_RUN_SCHEMA,
+    SALES_TABLES,
+)
 from marketledger.sources.tables import BY_DAY, BY_DAY_AND_SCOPE, Table
 from marketledger.sources.versioned_tables import BatchLog
 
 # The file that holds the name under which the warehouse is published.
 _DATASET_FILE = "_dataset"
 
+# The folders in which runs are revised, each with its tables and the schema of a run's outcome.
+_REVISED = {
+    "sales_revisions": (SALES_TABLES, SALES_RUN_SCHEMA),
+    "inventory_revisions": (INVENTORY_TABLES, INVENTORY_RUN_SCHEMA),
+}
+
 # How each table is partitioned when it is created. The others are kept flat.
 LAYOUTS = {
     "api_responses": BY_DAY_AND_SCOPE,
@@ -62,15 +73,18 @@ class Warehouse:
         return f"{self.folder}/{name}"
 
     @cached_property
-    def sales_revisions(self) -> Revisions:
-        """The runs that the sales job and the sales stream have stored."""
-        path = self.path("sales_revisions")
-        return Revisions(self.spark, path, SALES_TABLES, SALES_RUN_SCHEMA, self.dataset)
+    def revisions(self) -> dict[str, Revisions]:
+        """For each table of runs that jobs and streams may store again, where these are kept."""
+        by_table = {}
+        for folder, (tables, outcome) in _REVISED.items():
+            revisions = Revisions(self.spark, self.path(folder), tables, outcome, self.dataset)
+            by_table |= dict.fromkeys(tables, revisions)
+        return by_table
 
     def table(self, name: str) -> Table:
-        """A table to append to, which need not exist yet. A sales table includes its runs."""
-        if name in SALES_TABLES:
-            return RevisedTable(self.sales_revisions, self.path(name), LAYOUTS[name], self.dataset)
+        """A table to append to, which need not exist yet. A table of runs includes these."""
+        if name in self.revisions:
+            return RevisedTable(self.revisions[name], self.path(name), LAYOUTS[name], self.dataset)
         if name in LAYOUTS:
             return Table(self.spark, self.path(name), LAYOUTS[name], self.dataset)
         return Table(self.spark, self.path(name))
@@ -133,7 +147,9 @@ class Warehouse:
         paths = {version.rpartition("/")[0] for version in versions}
         logs = [BatchLog(self.spark, path, StructType()) for path in paths]
         of_logs = [folder for log in logs for folder in log.superseded_folders()]
-        return sorted(of_logs + self.sales_revisions.superseded_folders(earlier_commits))
+        stores = set(self.revisions.values())
+        of_runs = [path for store in stores for path in store.superseded_folders(earlier_commits)]
+        return sorted(of_logs + of_runs)
 
     def _editions(self, name: str) -> list[str]:
         marks = Folder(self.spark, self.path(name)).glob("edition-*/_SUCCESS")

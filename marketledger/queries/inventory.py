@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from marketledger.operators.inventory import awd_stock, fba_stock
 from marketledger.operators.sales_runs import registered_runs
 from marketledger.plans.inventory_snapshots import run_inventory_snapshots
+from marketledger.plans.late_runs import complete_late_inventory
 from marketledger.plans.warehouse import Warehouse
 from marketledger.queries.shared_sql import DECODED, quantity
 from marketledger.sources.inputs import Inputs
 from marketledger.sources.responses import stock_pages
+from marketledger.streaming.inventory import InventoryRefresh
+from marketledger.streaming.runner import replay
 
 _RESERVED = "inventoryDetails.reservedQuantity"
 
@@ -70,11 +73,11 @@ INVENTORY_AWD_SQL = f"WITH {_LANDED_STOCK} SELECT * FROM awd"
 def inventory_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the inventory job for all sellers and scopes; one status per run."""
     report = run_inventory_snapshots(Inputs(spark, data_dir), Warehouse.scratch(spark))
-    return report.drop("dry", "inserted")
+    return report.drop("dry", "inserted", "responses")
 
 
-INVENTORY_SNAPSHOT_JOB_SQL = f"""
-WITH {_LANDED_STOCK},
+# The stage of each inventory run, and the entries that the tables hold.
+_STORED_STOCK = f"""{_LANDED_STOCK},
 unread AS (
     SELECT run_id, endpoint FROM requests LEFT JOIN decoded USING (run_id, endpoint, request_key)
     WHERE usable IS NOT TRUE),
@@ -87,7 +90,14 @@ staged AS (
             WHERE qty_available + qty_inbound + qty_reserved_effective IS NULL
             UNION SELECT run_id FROM awd WHERE qty_available IS NULL) THEN 'error'
         ELSE 'complete' END AS stage
-    FROM sync_runs WHERE job = 'inventory')
+    FROM sync_runs WHERE job = 'inventory'),
+stored AS (
+    SELECT stock.*, started_at
+    FROM (FROM fba UNION ALL BY NAME FROM awd) AS stock JOIN staged USING (run_id)
+    WHERE stage = 'complete' AND NOT dry)"""
+
+INVENTORY_SNAPSHOT_JOB_SQL = f"""
+WITH {_STORED_STOCK}
 SELECT run_id, seller_id, scope, snapshot_date, stage = 'complete' AS ok, stage,
        if(ok, (SELECT count(*) FROM fba WHERE run_id = staged.run_id), NULL) AS fba_rows_count,
        if(ok, (SELECT count(*) FROM awd WHERE run_id = staged.run_id), NULL) AS awd_rows_count
@@ -95,6 +105,63 @@ FROM staged
 """
 
 
+def complete_late_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the inventory runs while their responses land; what each delivery does to each run.
+
+    The first page of every pool comes first, and then all others.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    early = inputs.replacing(api_responses=inputs.read("api_responses").where("page_no = 1"))
+    first, second = (
+        complete_late_inventory(delivered, warehouse).selectExpr(f"{number} AS delivery_no", "*")
+        for number, delivered in enumerate([early, inputs], 1)
+    )
+    return first.union(second)
+
+
+_HELD_SNAPSHOTS = f"""
+WITH {_STORED_STOCK}
+SELECT run_id, stage, count(*) FILTER (inv_pool <> 'US_AWD') AS fba_rows,
+       count(*) FILTER (inv_pool = 'US_AWD') AS awd_rows,
+       coalesce(sum(qty_available), 0)::BIGINT AS qty_available
+FROM staged LEFT JOIN stored USING (run_id) WHERE NOT dry GROUP BY ALL"""
+
+COMPLETE_LATE_INVENTORY_JOB_SQL = f"""
+WITH held AS (
+    (WITH api_responses AS (FROM main.api_responses WHERE page_no = 1)
+     SELECT 1 AS delivery_no, * FROM ({_HELD_SNAPSHOTS}))
+    UNION ALL SELECT 2, * FROM ({_HELD_SNAPSHOTS})),
+compared AS (
+    SELECT *, fba_rows + awd_rows AS new_rows,
+           lag(new_rows, 1, 0) OVER (PARTITION BY run_id ORDER BY delivery_no) AS old_rows
+    FROM held)
+SELECT delivery_no, run_id, stage,
+       CASE WHEN old_rows = new_rows THEN 'unchanged' WHEN old_rows = 0 THEN 'added'
+            WHEN new_rows = 0 THEN 'withdrawn' ELSE 'replaced' END AS action,
+       fba_rows, awd_rows, qty_available
+FROM compared
+"""
+
+
+def stream_inventory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the snapshots as responses land; each pool's totals by its day's newest sound run."""
+    inputs = Inputs(spark, data_dir)
+    refresh = InventoryRefresh(inputs.marketplaces, Warehouse.scratch(spark))
+    refresh.run(replay(inputs, "sync_runs"), replay(inputs, "api_responses"))
+    return refresh.current_pools()
+
+
+STREAM_INVENTORY_REFRESH_SQL = f"""
+WITH {_STORED_STOCK}
+SELECT DISTINCT ON (seller_id, inv_pool, snapshot_date)
+       seller_id, inv_pool, snapshot_date, run_id, count(*) AS entries,
+       sum(qty_available)::BIGINT AS qty_available, sum(qty_inbound)::BIGINT AS qty_inbound,
+       coalesce(sum(qty_reserved_effective), 0)::BIGINT AS qty_reserved_effective
+FROM stored GROUP BY seller_id, inv_pool, snapshot_date, run_id, started_at
+ORDER BY started_at DESC, run_id DESC
+"""
+
+
 def _runs_and_pages(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     runs = registered_runs(inputs.read("sync_runs"), "inventory")
     return runs, stock_pages(inputs.read("api_responses"))

@@ -36,6 +36,7 @@ RECORD_LISTS = {
     "fba": "inventorySummaries",
     "awd": "listingInventory",
 }
+SALES_ENDPOINTS = ("orders", "order_items")
 STOCK_ENDPOINTS = ("fba", "awd")
 
 # The fields read from each kind of record. Quantities arrive as numbers or as text.

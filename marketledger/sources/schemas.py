@@ -29,6 +29,12 @@ SALES_RUN_SCHEMA = f"""{LINEAGE_COLUMNS},
     writes {WRITES_TYPE}, stored_rows map<string, bigint>,
     debug_items boolean, compact_reply boolean, reply string"""
 
+# The tables that an inventory run stores, and its outcome.
+INVENTORY_TABLES = ("inventory_fba", "inventory_awd")
+INVENTORY_RUN_SCHEMA = f"""{LINEAGE_COLUMNS},
+    dry boolean, ok boolean, stage string, fba_rows_count bigint, awd_rows_count bigint,
+    responses bigint, stored_rows map<string, bigint>"""
+
 INPUT_SCHEMAS = {
     "marketplaces": """
         marketplace_id string, scope string, country string, time_zone string, inv_pool string""",

@@ -122,9 +122,17 @@ class Table:
         texts = [name for name in self.partition_by if schema[name].dataType == StringType()]
         return rows.fillna("", texts) if texts else rows
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's schema, which is theirs if it is new. None may lose a column."""
+        schema = self.ensure(rows.schema)
+        unknown = sorted(set(rows.columns) - set(schema.names))
+        if unknown:
+            raise ValueError(f"{self.path} has no column {', '.join(unknown)}")
+        return rows.to(schema)
+
     def append(self, rows: DataFrame) -> None:
         """Append rows, creating the table if need be. A column that it lacks is an error."""
-        self._write(self._aligned(rows))
+        self._write(self.aligned(rows))
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, unless a write to it has been completed."""
@@ -138,7 +146,7 @@ class Table:
         are matched on ``key``, whose columns must not be null. Without a key, or in a table
         that lacks part of it, whole rows are matched one to one.
         """
-        rows = self._aligned(rows)
+        rows = self.aligned(rows)
         if self.has_files():
             rows = checkpoint(rows)
             keyed = key is not None and set(key) <= set(rows.columns)
@@ -161,13 +169,6 @@ class Table:
             stored = stored.join(runs, F.expr("run_id <=> new_run_id"), "left_semi")
         return stored
 
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        schema = self.ensure(rows.schema)
-        unknown = sorted(set(rows.columns) - set(schema.names))
-        if unknown:
-            raise ValueError(f"{self.path} has no column {', '.join(unknown)}")
-        return rows.to(schema)
-
     def _write(self, rows: DataFrame) -> None:
         layout, was_empty = self.partition_by, not self.has_files()
         if layout:

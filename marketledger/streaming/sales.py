@@ -2,96 +2,39 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.functions.scopes import is_country_row
 from marketledger.operators.history import COUNTRY_KEY
-from marketledger.operators.sales_runs import SalesRuns, registered_runs
+from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.versions import newest_row
 from marketledger.plans.daily_sales import store_sales_runs
 from marketledger.plans.run_log import STORABLE
 from marketledger.plans.sales_store import DAILY_AGG, SalesStore
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import materialize, run_together
-from marketledger.sources.inputs import Selection, days_of
-from marketledger.sources.marketplaces import Marketplaces
-from marketledger.sources.responses import drop_copies, item_pages, order_pages
-from marketledger.sources.revisions import Retention
+from marketledger.sources.responses import SALES_ENDPOINTS, item_pages, order_pages
 from marketledger.sources.schemas import DAY_KEY, VERSION
-from marketledger.sources.versioned_tables import BatchLog, KeyedTable
+from marketledger.sources.versioned_tables import KeyedTable
 from marketledger.streaming.runner import run_stream
+from marketledger.streaming.runs import RunRefresh
 
-_NAME = "daily_refresh"
-
-
-class DailyRefresh:
-    """The four daily sales tables and both latest-sales views, refreshed while responses land.
 
-    Nothing tells when a run's last response has arrived: a late page can complete a run, add
-    to it or spoil it. So each response is parsed once into a log of pages, and every batch
-    rebuilds the runs that it touches from all of their pages. They are committed just as the
-    batch job commits them. Read them through ``store``, or by name if the warehouse is published.
-
-    Spark's state holds each run's registration and the days under which its pages landed. A run
-    may thus be registered before or after its responses, and a batch reads only those days.
-    A batch leaves no intermediate step behind, and ``retention`` bounds what is outdated.
-    """
+class DailyRefresh(RunRefresh):
+    """The four daily sales tables and both latest-sales views, refreshed while responses land."""
 
-    def __init__(
-        self, marketplaces: Marketplaces, warehouse: Warehouse, retention: Retention = Retention()
-    ) -> None:
-        self._marketplaces, self._warehouse, self._retention = marketplaces, warehouse, retention
-        spark, folder = warehouse.spark, warehouse.path(_NAME)
-        blank = SalesRuns.blank(spark)
-        schemas = {order_pages: blank.order_pages.schema, item_pages: blank.item_pages.schema}
-        self._logs = {
-            parse: BatchLog(spark, f"{folder}/{parse.__name__}", schema, by_day=True)
-            for parse, schema in schemas.items()
-        }
-        self.store = SalesStore(warehouse)
-
-    def run(self, sync_runs: DataFrame, responses: DataFrame, every: str | None = None) -> None:
-        """Consume the streams of registered runs and of their responses."""
-        runs = registered_runs(sync_runs, "sales").where("NOT dry")
-        pages = responses.where(F.col("endpoint").isin("orders", "order_items"))
-        touched = (
-            runs.select("run_id", F.struct("*").alias("run"))
-            .unionByName(pages.select("run_id", "snapshot_date"), allowMissingColumns=True)
-            .groupBy("run_id")
-            .agg(F.max("run").alias("run"), F.collect_set("snapshot_date").alias("landing_days"))
-        )
-        changes = touched.unionByName(pages, allowMissingColumns=True)
-        logs = list(self._logs.values())
-        run_stream(changes, self._warehouse, _NAME, self._refresh, every, "update", logs)
-        self._refresh_views()
+    name, job, store_type = "daily_refresh", "sales", SalesStore
+    endpoints, parsers = SALES_ENDPOINTS, [order_pages, item_pages]
 
     def current_days(self) -> DataFrame:
         """The figures of each day's newest sound run."""
         newest = newest_row(self.store.runs().where(STORABLE), DAY_KEY, VERSION)
         return newest.select(*DAY_KEY, "run_id", "orders_count", "units_sold")
 
-    def _refresh(self, changes: DataFrame, batch_id: int) -> None:
-        spark, store = self._warehouse.spark, self.store.pinned()
-        # The stream's own session has no adaptive execution, which splits hot keys and days.
-        changes = materialize(changes, reader=spark)
-        run_together(
-            spark,
-            [partial(log.commit, parse(changes), batch_id) for parse, log in self._logs.items()],
-        )
-        touched = changes.where(F.isnotnull("run"))
-        runs = touched.select("run.*")
-        days = Selection(days=days_of(touched.selectExpr("explode(landing_days) AS snapshot_date")))
-        pages = [log.read(runs.select("run_id"), days=days) for log in self._logs.values()]
-        sales = SalesRuns(runs, *map(drop_copies, pages)).checkpointed()
-
-        store_sales_runs(sales, self._marketplaces, store)
-        store.tidy(self._retention)
-        self._refresh_views()
+    def _commit(self, store: SalesStore, runs: DataFrame, *pages: DataFrame) -> None:
+        store_sales_runs(SalesRuns(runs, *pages).checkpointed(), self._marketplaces, store)
 
-    def _refresh_views(self) -> None:
+    def _after_commit(self) -> None:
         """A dataset's views need no refreshing. Without one, this session gets views of its own."""
         if not self._warehouse.dataset() and self._warehouse.table(DAILY_AGG).schema():
             self.store.refresh_views()

@@ -1,14 +1,25 @@
 """Inventory snapshots and their job. Broken bodies in here are made up for the tests."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from marketledger.plans.inventory_snapshots import run_inventory_snapshots, stored_stock
+from marketledger.plans import inventory_snapshots
+from marketledger.plans.inventory_snapshots import (
+    InventoryStore,
+    run_inventory_snapshots,
+    stored_stock,
+)
+from marketledger.plans.late_runs import complete_late_inventory
+from marketledger.plans.publishing import publish_warehouse
+from marketledger.plans.warehouse import Warehouse
 from marketledger.queries.inventory import inventory_fba
 from marketledger.sources.inputs import Selection
-from marketledger.sources.tables import Table
-from tests.builders import response, run, stopped_at
+from marketledger.sources.revisions import Retention, Revision, Revisions
+from marketledger.streaming.inventory import InventoryRefresh
+from marketledger.streaming.runner import follow
+from tests.builders import MARKETPLACES, on, response, run, stopped_at, unreadable
 from tests.results import rows
 
 
@@ -17,8 +28,16 @@ def entry(reserved=None, for_customers=None, **details):
     return {"asin": "P1", "inventoryDetails": {"reservedQuantity": held, **details}}
 
 
-def fba(run_id, pool, *entries):
-    return response(run_id, "fba", pool, {"payload": {"inventorySummaries": entries}})
+def fba(run_id, pool, *entries, **page):
+    return response(run_id, "fba", pool, {"payload": {"inventorySummaries": entries}}, **page)
+
+
+def units(run_id, available, pool="UK", **page):
+    return fba(run_id, pool, entry(fulfillableQuantity=available), **page)
+
+
+def contents(store):
+    return {name: rows(store.read(name)) for name in store.tables}
 
 
 def awd(run_id, *available):
@@ -63,7 +82,7 @@ def test_stock_levels_add_clamp_and_go_null_on_junk(spark, inputs):
 
 
 def test_complete_runs_are_stored_once_across_a_restart(landed, warehouse):
-    with stopped_at(Table, "_write", lambda table, _: table.path.endswith("inventory_awd")):
+    with stopped_at(Revision, "write", lambda _, table, rows: table == "inventory_awd"):
         run_inventory_snapshots(landed, warehouse)
     run_inventory_snapshots(landed, warehouse)
     report = run_inventory_snapshots(landed, warehouse)
@@ -89,3 +108,89 @@ def test_a_dry_execution_reports_the_selected_scope_and_writes_nothing(landed, w
 
     assert rows(report, "run_id", "ok", "inserted") == [("both", True, []), ("no bulk", False, [])]
     assert not Path(warehouse.folder).exists()
+
+
+def test_late_pages_leave_what_a_fresh_execution_stores(spark, inputs, warehouse, tmp_path):
+    names = ["grows", "spoils", "same", "stray pool", "empty page"]
+    runs = [run(name, "inventory", scope="UK") for name in [*names, "late"]]
+    inputs.add("sync_runs", *runs, run("bulk", "inventory", scope="NA"))
+    inputs.add("api_responses", *[units(name, 2) for name in names], units("bulk", 1, "US"))
+    run_inventory_snapshots(inputs, warehouse)
+    inputs.add(
+        "api_responses",
+        *[units("grows", 5, page_no=2, **on(1)), units("spoils", "two", page_no=2)],
+        *[units("same", 2), units("stray pool", 9, "US"), fba("empty page", "UK", page_no=2)],
+        *[units("late", 3), awd("bulk", 4, 6)],
+    )
+
+    report = complete_late_inventory(inputs, warehouse)
+
+    assert rows(report) == [
+        ("bulk", "complete", "added", 1, 2, 11),
+        ("empty page", "complete", "unchanged", 1, 0, 2),
+        ("grows", "complete", "replaced", 2, 0, 7),
+        ("late", "complete", "added", 1, 0, 3),
+        ("same", "complete", "unchanged", 1, 0, 2),
+        ("spoils", "error", "withdrawn", 0, 0, 0),
+        ("stray pool", "complete", "unchanged", 1, 0, 2),
+    ]
+    store, fresh = InventoryStore(warehouse), Warehouse(spark, tmp_path / "fresh")
+    expected = rows(run_inventory_snapshots(inputs, fresh))
+    assert contents(store) == contents(InventoryStore(fresh))
+    assert rows(store.stock(Selection(scopes=["NA"])), "qty_available") == [(1,), (4,), (6,)]
+    store.tidy()
+    stored = list(Path(warehouse.folder).glob("inventory_revisions/inventory_*/**/*.parquet"))
+    with unreadable(stored), mock.patch.object(inventory_snapshots, "stock_pages") as parse:
+        assert rows(run_inventory_snapshots(inputs, warehouse)) == expected
+    parse.assert_not_called()
+
+
+def test_other_sessions_see_a_run_grow_in_both_tables_at_once(spark, inputs, warehouse):
+    inputs.add("sync_runs", run("r", "inventory", scope="NA"))
+    inputs.add("api_responses", units("r", 1, "US"), awd("r", 10))
+    run_inventory_snapshots(inputs, warehouse)
+    dataset, reader = publish_warehouse(warehouse, warehouse.dataset_name), spark.newSession()
+    inputs.add("api_responses", units("r", 2, "US", page_no=2), awd("r", 20) | {"page_no": 2})
+
+    def seen():
+        tables = [reader.table(dataset.qualified(name)) for name in InventoryStore.tables]
+        return [rows(table, "qty_available") for table in tables]
+
+    with stopped_at(Revision, "_record"):
+        run_inventory_snapshots(inputs, warehouse)
+    assert seen() == [[(1,)], [(10,)]]
+    run_inventory_snapshots(inputs, warehouse)
+    assert seen() == [[(1,), (2,)], [(10,), (20,)]]
+
+
+def test_a_run_that_was_appended_to_the_tables_is_not_stored_again(spark, inputs, warehouse):
+    inputs.add("sync_runs", *[run(name, "inventory", scope="UK") for name in ("copied", "new")])
+    inputs.add("api_responses", units("copied", 1))
+    copied = inventory_fba(spark, inputs.folder).selectExpr("*", "now() AS ingested_at")
+    warehouse.copy_in("inventory_fba", copied)
+    inputs.add("api_responses", units("new", 2))
+
+    report = run_inventory_snapshots(inputs, warehouse)
+
+    assert rows(report, "run_id", "inserted") == [("copied", []), ("new", [("inventory_fba", 1)])]
+    assert rows(stored_stock(warehouse), "run_id", "qty_available") == [("copied", 1), ("new", 2)]
+
+
+def test_the_stream_continues_the_batch_job_and_survives_a_stop(inputs, warehouse):
+    inputs.add("sync_runs", *[run(name, "inventory", scope="UK") for name in ("grows", "spoils")])
+    inputs.add("api_responses", units("grows", 1), units("spoils", 9), units("unknown", 4))
+    inputs.add("api_responses", units("grows", 2, page_no=2))
+    run_inventory_snapshots(inputs, warehouse)
+    inputs.add("api_responses", units("grows", 4, page_no=3), units("spoils", "two", page_no=2))
+
+    def refresh():
+        job = InventoryRefresh(MARKETPLACES, warehouse, Retention(max_replaced_share=0))
+        job.run(follow(inputs, "sync_runs"), follow(inputs, "api_responses", files_per_batch=1))
+        return rows(job.current_pools(), "seller_id", "run_id", "entries", "qty_available")
+
+    with stopped_at(Revisions, "tidy"):
+        refresh()
+    assert rows(stored_stock(warehouse), "qty_available") == [(1,), (2,), (9,)]
+    inputs.add("sync_runs", run("unknown", "inventory", scope="UK", seller_id=2))
+
+    assert refresh() == [(1, "grows", 3, 7), (2, "unknown", 1, 4)]

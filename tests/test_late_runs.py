@@ -198,7 +198,7 @@ def test_a_day_keeps_few_parts_although_rows_are_seldom_moved():
     assert moved < 6 * 1000
 
 
-@mock.patch("marketledger.streaming.sales.BatchLog", partial(BatchLog, fan_in=3))
+@mock.patch("marketledger.streaming.runs.BatchLog", partial(BatchLog, fan_in=3))
 def test_a_stream_keeps_its_storage_bounded_and_survives_a_stop(spark, inputs, warehouse):
     batches, folder = 10, Path(warehouse.folder)
     inputs.add("sync_runs", *[run(f"r{n}") for n in range(batches)])
