@@ -58,6 +58,7 @@ _OPTIONS = {
     "--dry": {"action": "store_true", "help": "compute and report, but write nothing"},
     "--annotate": {"action": "store_true", "help": "write debug runs' verdicts into their JSON"},
     "--run-id": {"required": True, "help": "names the backfill; repeat it to resume one"},
+    "--slice-days": {"type": int, "help": "work through so many days at a time, newest first"},
     "--cutoff": {"required": True, "type": date.fromisoformat, "help": "first UTC day to test on"},
     "--before": {"type": datetime.fromisoformat, "help": "such as 2026-03-16T00:00Z"},
     "--every": {"help": "keep running, with batches this far apart, such as '5 minutes'"},
@@ -318,18 +319,23 @@ def _bucket_orders(call: _Call) -> None:
     backfill.bucket_orders(call.inputs, call.warehouse, call.options.buckets)
 
 
-@_command(*_LOCATIONS, *_SELECTION, "--run-id")
+@_command(*_LOCATIONS, *_SELECTION, "--run-id", "--slice-days")
 def _backfill_asins(call: _Call) -> DataFrame:
     """Compute daily product sales for many days from typed orders."""
-    run_id = call.options.run_id
-    return backfill.backfill_asin_sales(call.inputs, call.warehouse, run_id, call.selection)
+    return _backfill(backfill.backfill_asin_sales, call)
 
 
-@_command(*_LOCATIONS, *_SELECTION, "--run-id")
+@_command(*_LOCATIONS, *_SELECTION, "--run-id", "--slice-days")
 def _backfill_countries(call: _Call) -> DataFrame:
     """Compute daily country sales for many days from typed orders."""
-    run_id = call.options.run_id
-    return backfill.backfill_country_sales(call.inputs, call.warehouse, run_id, call.selection)
+    return _backfill(backfill.backfill_country_sales, call)
+
+
+def _backfill(fill: Callable[..., DataFrame], call: _Call) -> DataFrame:
+    arguments = call.inputs, call.warehouse, call.options.run_id, call.selection
+    if call.options.slice_days is None:
+        return fill(*arguments)
+    return backfill.backfill_in_slices(fill, *arguments, call.options.slice_days)
 
 
 @_command(*_LOCATIONS, "--before")

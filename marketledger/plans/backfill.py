@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from marketledger.operators.history import ASIN_KEY
 from marketledger.operators.order_feed import current_orders, integrity_findings, orders_near
 from marketledger.operators.order_sales import daily_asin_sales, daily_country_sales
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint
+from marketledger.session import checkpoint, temporary_steps
 from marketledger.sources.bucketed_orders import BucketedOrders
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
+from marketledger.sources.order_index import OrderIndex
 from marketledger.sources.schemas import DAY_KEY
 from marketledger.sources.tables import Table
 
-_BUCKETED = "bucketed_orders"
+_BUCKETED, _INDEX = "bucketed_orders", "order_index"
 
 
 def check_order_lines(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -74,10 +76,43 @@ def backfill_country_sales(
     return _append_run(warehouse.table("country_sales_backfill"), rows, key, run_id, selection, now)
 
 
+def backfill_in_slices(
+    fill: Callable[..., DataFrame],
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_id: str,
+    selection: Selection = EVERYTHING,
+    slice_days: int = 7,
+) -> DataFrame:
+    """Run one of the backfills over ``slice_days`` days at a time, the newest first.
+
+    The result is that of one backfill over all days. But the order index gives each slice only the
+    files that hold its orders, so the shuffles are those of a slice however long the history is.
+    Recent days are right first, and a stop loses only the slice that it interrupts.
+    """
+    if slice_days < 1:
+        raise ValueError("a slice must have at least one day")
+    index = OrderIndex(inputs, warehouse.path(_INDEX))
+    index.catch_up()
+    days = [day for day in reversed(index.days()) if selection.has_day(day)]
+    stored = []
+    for start in range(0, len(days) or 1, slice_days):
+        part = Selection(selection.scopes, days[start : start + slice_days])
+        with temporary_steps():
+            stored.append(fill(inputs, warehouse, run_id, part))
+    return reduce(DataFrame.union, stored)
+
+
 def _orders_and_lines(
     inputs: Inputs, warehouse: Warehouse, selection: Selection, instants: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, bool]:
-    """The feed and lines to compute the selected days from, and whether they are bucketed."""
+    """The feed and lines to compute the selected days from, and whether they are bucketed.
+
+    If the warehouse has an order index, some days take only the files that hold their orders.
+    """
+    if selection.restricts_days and (index := OrderIndex(inputs, warehouse.path(_INDEX))).loads():
+        index.catch_up()
+        return *index.rows_of(index.orders_near(selection, instants)), False
     copies = BucketedOrders(inputs, warehouse.path(_BUCKETED))
     if copies.is_usable():
         copies.catch_up()

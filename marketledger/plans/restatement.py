@@ -81,7 +81,7 @@ def _touched_day_figures(
         feed, _ = known(*index.rows_of(index.orders_received(since, cutoff)))
     touched = materialize(feed.select(*DAY_KEY).distinct())
     if since:
-        feed, lines = known(*index.rows_of(index.orders_created_near(days_of(touched))))
+        feed, lines = known(*index.rows_of(index.orders_near(Selection(days=days_of(touched)))))
 
     valid = current_orders(feed).where("is_valid").select(*ORDER_KEY, *DAY_KEY)
     sold = valid.join(touched, DAY_KEY, "left_semi")

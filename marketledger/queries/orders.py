@@ -90,6 +90,17 @@ FROM counted GROUP BY ALL
 """
 
 
+def sliced_country_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country backfill of all days, four weeks at a time from just those weeks' files."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    fill, run_id = backfill.backfill_country_sales, str(uuid.uuid4())
+    stored = backfill.backfill_in_slices(fill, inputs, warehouse, run_id, slice_days=28)
+    return stored.select("filter_mode", *DAY_KEY, "country_code", "orders_count", "units_sold")
+
+
+SLICED_COUNTRY_BACKFILL_SQL = BACKFILL_COUNTRY_SALES_SQL
+
+
 def order_line_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller, what sales would silently drop, clamp or file under an unknown country."""
     return backfill.check_order_lines(Inputs(spark, data_dir), Warehouse.scratch(spark))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,23 +81,41 @@ class Selection:
         lasts = [day for day in (self.last_day, *listed[-1:]) if day]
         return max(firsts, default=None), min(lasts, default=None)
 
+    @property
+    def restricts_days(self) -> bool:
+        """Whether any day is left out."""
+        return self != Selection(self.scopes)
+
     def has_day(self, day: date) -> bool:
         """Whether a day is selected."""
         in_range = (self.first_day or day) <= day <= (self.last_day or day)
         return in_range and (self.days is None or day in self.days)
 
+    def holds(self, day: Column) -> Column:
+        """:meth:`has_day` for a column."""
+        selected = F.lit(True) if self.days is None else day.isin(list(self.days))
+        if self.first_day is not None:
+            selected &= day >= self.first_day
+        if self.last_day is not None:
+            selected &= day <= self.last_day
+        return selected
+
+    def widened(self) -> Selection:
+        """With the days next to the selected ones, since no time zone is a day away from UTC."""
+        step = timedelta(days=1)
+        near = {day + shift * step for day in self.days or () for shift in (-1, 0, 1)}
+        return Selection(
+            self.scopes,
+            None if self.days is None else sorted(near),
+            self.first_day and self.first_day - step,
+            self.last_day and self.last_day + step,
+        )
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Keep the selected rows. On a table partitioned by day and scope, this prunes folders."""
-        day = F.col("snapshot_date")
         if self.scopes is not None:
             rows = rows.where(F.col("scope").isin([scope.upper() for scope in self.scopes]))
-        if self.days is not None:
-            rows = rows.where(day.isin(list(self.days)))
-        if self.first_day is not None:
-            rows = rows.where(day >= self.first_day)
-        if self.last_day is not None:
-            rows = rows.where(day <= self.last_day)
-        return rows
+        return rows.where(self.holds(F.col("snapshot_date"))) if self.restricts_days else rows
 
 
 EVERYTHING = Selection()

@@ -1,15 +1,17 @@
 """An index from order ids to the input files that hold them, so that increments skip all others.
 
 The lines have no day to prune by, and an order's rows may arrive weeks apart. But nearly all arrive
-within days, so the orders of an increment lie in few files. The index has one narrow row per order
-and file, and grows by reading only new files. It is sorted by id and has Parquet Bloom filters, by
-which a search for a few orders skips most of it. A search for many scans its ids.
+within days, so the orders of an increment lie in few files. The index has one narrow row per order,
+file and day of change, and grows by reading only new files. It is sorted by id and has Parquet
+Bloom filters, by which a search for a few orders skips most of it. A search for many scans its ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from marketledger.functions.dates import utc_date
 from marketledger.session import materialize, no_rows
+from marketledger.sources.inputs import Selection
 from marketledger.sources.order_intake import OrderIntake, file_path
 
 # Up to so many ids are handed to Parquet as a filter. More are joined.
@@ -24,7 +27,11 @@ MAX_PUSHED_IDS = 1000
 
 _ID = "amazon_order_id"
 _SCHEMA = f"""
-    {_ID} string, file string, created_on date, first_received timestamp, last_received timestamp"""
+    {_ID} string, file string, created_on date, updated_on date,
+    first_received timestamp, last_received timestamp"""
+
+# The index's column for the UTC day of each instant of an order. Lines have neither.
+_DAY_OF = {"created_at": "created_on", "updated_at": "updated_on"}
 
 _BLOOM_FILTER = {
     f"parquet.bloom.filter.enabled#{_ID}": True,
@@ -56,10 +63,20 @@ class OrderIndex(OrderIntake):
         overlaps = (F.col("last_received") >= since) & (F.col("first_received") < before)
         return self._read(self.loads()).where(overlaps).select(_ID)
 
-    def orders_created_near(self, days: Sequence[date]) -> DataFrame:
-        """The ids of the orders that some time zone and state may put on one of the days."""
-        near = sorted({day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)})
-        return self._read(self.loads()).where(F.col("created_on").isin(near)).select(_ID)
+    def orders_near(self, days: Selection, instants: Sequence[str] = ("created_at",)) -> DataFrame:
+        """The ids of the orders that some time zone, state and instant may put on a selected day.
+
+        An order of which the index does not know the day counts as near.
+        """
+        wanted = days.widened()
+        near = [F.coalesce(wanted.holds(F.col(_DAY_OF[name])), F.lit(True)) for name in instants]
+        states = self._read(self.loads()).where(F.isnotnull("created_on"))
+        return states.where(reduce(or_, near)).select(_ID)
+
+    def days(self) -> list[date]:
+        """In order, every day on which an order may have been created or changed somewhere."""
+        listed = self._read(self.loads()).select(F.explode(F.array(*_DAY_OF.values())).alias("day"))
+        return Selection(days=listed.agg(F.collect_set("day")).first()[0]).widened().days
 
     def rows_of(self, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All feed rows and lines of some orders, from just the files that hold any.
@@ -80,11 +97,12 @@ class OrderIndex(OrderIntake):
 
     def _index(self, load: str, feed: DataFrame, lines: DataFrame) -> None:
         place = [_ID, file_path().alias("file"), "received_at"]
-        dated = feed.select(*place, utc_date(F.col("created_at")).alias("created_on"))
+        days = [utc_date(F.col(instant)).alias(day) for instant, day in _DAY_OF.items()]
+        dated = feed.select(*place, *days)
         (
             dated.unionByName(lines.select(*place), allowMissingColumns=True)
             .where(F.col(_ID) != "")
-            .groupBy(_ID, "file", "created_on")
+            .groupBy(_ID, "file", *_DAY_OF.values())
             .agg(
                 F.min("received_at").alias("first_received"),
                 F.max("received_at").alias("last_received"),

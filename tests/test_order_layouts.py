@@ -95,6 +95,38 @@ def test_a_restatement_skips_the_files_of_untouched_days(inputs, warehouse):
     assert changes == [(2, 1, "EU", DAY, 2, 9, 0, 5)]
 
 
+@pytest.mark.parametrize("fill", BACKFILLS)
+def test_a_backfill_of_some_days_skips_the_files_of_other_orders(inputs, warehouse, fill):
+    untouched, selection = deliver(inputs, ["old"], -200), Selection(first_day=DAY, last_day=DAY)
+    deliver(inputs, ["changes later"], -300)
+    deliver(inputs, ["before midnight in UTC", "moves away"], -0.5)
+    inputs.add("order_feed", sighting("changes later", created_at=at(-300)))
+    inputs.add("order_feed", sighting("moves away", created_at=at(400), updated_at=at(400)))
+    inputs.add("order_lines", line("before midnight in UTC", "late", received_at=at(900)))
+    expected = fill(inputs, warehouse, "all files", selection).drop(*STAMPS).toArrow()
+    OrderIndex(inputs, warehouse.path("order_index")).catch_up()
+
+    with unreadable(untouched):
+        assert_same(fill(inputs, warehouse, "few files", selection).drop(*STAMPS), expected)
+    assert sum(expected["units_sold"].to_pylist()) == (3 if "asin" in expected.schema.names else 16)
+
+
+def test_a_sliced_backfill_stores_recent_days_first_and_resumes(inputs, warehouse):
+    deliver(inputs, ["old"], -200)
+    deliver(inputs, ["after local midnight"], 23.5)
+
+    def fill():
+        return backfill.backfill_in_slices(BACKFILLS[0], inputs, warehouse, "run", slice_days=3)
+
+    with stopped_at(Table, "append_missing", lambda table, _: table.has_files()):
+        fill()
+    assert rows(warehouse.table("sales_asin_daily").read(), "snapshot_date") == [(day(1),)]
+    stored = fill()
+
+    assert rows(stored, "snapshot_date", "units_sold") == [(day(-9), 2), (day(1), 2)]
+    assert len(set(rows(stored, *STAMPS))) == 1
+
+
 def test_the_index_is_sorted_and_its_bloom_filters_exclude_other_ids(inputs, tmp_path):
     deliver(inputs, [f"O{n}" for n in range(0, 1000, 2)], 12)
 
