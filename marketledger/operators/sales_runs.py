@@ -50,7 +50,7 @@ class SalesRuns:
     @classmethod
     def read(cls, inputs: Inputs) -> SalesRuns:
         """All sales runs in a folder of inputs."""
-        return cls.decode(inputs.read("sync_runs"), inputs.read("api_responses"))
+        return cls.decode(inputs.read("sync_runs"), inputs.responses_to_parse())
 
     @classmethod
     def blank(cls, spark: SparkSession) -> SalesRuns:

@@ -62,7 +62,7 @@ def run_daily_sales(
     ``dry`` treats every run as dry and writes nothing at all. ``replies`` also stores and reports
     each run's JSON ``reply``. :func:`write_report` tells what each table took.
     """
-    runs, responses = selected_sales_runs(inputs, selection), inputs.read("api_responses")
+    runs, responses = selected_sales_runs(inputs, selection), inputs.responses_to_parse()
     store = SalesStore(warehouse).pinned()
     is_increment = bool(store.snapshot.parts) and not dry
 

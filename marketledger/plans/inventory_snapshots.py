@@ -65,7 +65,7 @@ def run_inventory_snapshots(
     as dry and writes nothing at all.
     """
     runs = registered_runs(selection.apply(inputs.read("sync_runs")), "inventory")
-    responses, store = inputs.read("api_responses"), InventoryStore(warehouse).pinned()
+    responses, store = inputs.responses_to_parse(), InventoryStore(warehouse).pinned()
     is_increment = bool(store.snapshot.parts) and not dry
 
     def parsed(pending: DataFrame) -> DataFrame:

@@ -164,4 +164,4 @@ ORDER BY started_at DESC, run_id DESC
 
 def _runs_and_pages(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     runs = registered_runs(inputs.read("sync_runs"), "inventory")
-    return runs, stock_pages(inputs.read("api_responses"))
+    return runs, stock_pages(inputs.responses_to_parse())

@@ -68,6 +68,10 @@ class Folder:
         """Whether the path is one file instead of a folder."""
         return self._fs.isFile(self._root)
 
+    def size(self) -> int:
+        """A file's size in bytes."""
+        return self._fs.getFileStatus(self._root).getLen()
+
     def stamp(self) -> str:
         """A file's size and time of writing, which change if it is written again."""
         status = self._fs.getFileStatus(self._root)

@@ -15,7 +15,10 @@ from pyspark.sql.types import StructType
 from marketledger.session import apply_defaults
 from marketledger.sources.filesystem import Folder
 from marketledger.sources.marketplaces import STANDARD_MARKETPLACES, Marketplaces
-from marketledger.sources.schemas import INPUT_SCHEMAS
+from marketledger.sources.schemas import INPUT_SCHEMAS, RESPONSE_KEY
+
+# Parquet's usual size of a row group, which is the least that a task reads.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 class Inputs:
@@ -56,6 +59,20 @@ class Inputs:
         # Spark moves the columns by which a folder is partitioned to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
+    def responses_to_parse(self) -> DataFrame:
+        """``api_responses`` for work that parses the bodies, which is best done in the scan.
+
+        Only a lone file too small for several tasks is first dealt to all cores. That shuffle
+        brings a response's copies together, and so replaces the one that would drop them.
+        """
+        rows = self.read("api_responses")
+        if "api_responses" in self._replaced:
+            return rows
+        source = Folder(self.spark, self.path("api_responses"))
+        if source.is_file() and source.size() <= _ROW_GROUP_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *RESPONSE_KEY)
+        return rows
+
     @cached_property
     def marketplaces(self) -> Marketplaces:
         """The marketplace settings, or the standard ones if the folder has none."""

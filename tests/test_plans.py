@@ -14,8 +14,9 @@ from marketledger.plans.validation import SalesHistory, validate_history
 from marketledger.queries.stock import days_of_cover
 from marketledger.session import apply_defaults
 from marketledger.sources.inputs import Inputs, Selection, days_of
+from marketledger.sources.responses import item_pages
 from marketledger.sources.schemas import DAY_KEY
-from tests.builders import DAY, MARKETPLACES, asin_row, at, day, sighting
+from tests.builders import DAY, MARKETPLACES, asin_row, at, day, page, sighting
 
 
 @pytest.fixture
@@ -83,6 +84,16 @@ def test_each_body_is_parsed_once_and_raw_json_only_where_it_is_stored(spark, da
         assert ("raw_records" in plan) == name.endswith("_raw")
 
 
+def test_only_a_lone_small_file_is_shuffled_before_it_is_parsed(spark, data_dir, inputs, plan_of):
+    inputs.add("api_responses", *page("r"))
+
+    def steps(source):
+        return re.findall("Exchange|parseJson", plan_of(item_pages(source.responses_to_parse())))
+
+    assert steps(Inputs(spark, data_dir)) == ["parseJson", "Exchange"]
+    assert steps(inputs) == ["Exchange", "parseJson"]
+
+
 def test_aggregates_over_stored_pages_read_no_raw_json(cluster_like, data_dir, plan_of):
     inputs = Inputs(cluster_like, data_dir)
     tables = sales_tables.build_tables(SalesRuns.read(inputs).checkpointed(), inputs.marketplaces)
