@@ -23,9 +23,13 @@ from marketledger.session import materialize
 
 # A term is learned if this share of its mentions is in toxic documents, and if the logarithm of
 # the likelihood ratio against chance is this high.
-_MIN_PRECISION = 0.85
+_MIN_PRECISION = 0.6
 _MIN_EVIDENCE = 9.0
 
+# Below this share, a term is only a hint. It gets half its weight at this evidence, less below.
+_SURE_PRECISION = 0.85
+_HINT_EVIDENCE = 11.0
+
 _STEM_LENGTHS = range(4, 11)
 
 # The odds that a text is toxic grow with this power of its rate.
@@ -55,9 +59,10 @@ def learn_lexicon(
 
     ``labels`` has ``doc_id`` and ``label``, which is 1 for toxic. At most ``max_examples``
     documents are read, and every term that tells in them is kept. A term weighs the share of its
-    mentions that are toxic. Exact and near copies count once, so that the innocent words of a
-    much-copied toxic text are not learned. The midpoint is fitted last. Without examples of both
-    kinds, ``start`` is returned as it is.
+    mentions that are toxic. One that is often innocent too weighs the less, the less evidence it
+    has, which lets several hints mark a text when labels are few. Exact and near copies count once,
+    so that the innocent words of a much-copied toxic text are not learned. The midpoint is fitted
+    last. Without examples of both kinds, ``start`` is returned as it is.
     """
     sample = labelled_sample(docs, labels, max_examples)
     folded = map_texts(fold_texts, F.col("text"), "string")
@@ -74,7 +79,7 @@ def learn_lexicon(
         return start
 
     telling = _telling_terms(vocabulary, toxic / mentions).orderBy(F.desc("evidence"), "term")
-    learned = {row.term: row.toxic / (row.mentions + 1) for row in telling.collect()}
+    learned = {row.term: row.weight for row in telling.collect()}
     # A given weight counts like one more mention, so that the examples can overrule it.
     revised = {
         row.term: (row.toxic + start.weights[row.term]) / (row.mentions + 1)
@@ -114,15 +119,19 @@ def _telling_terms(vocabulary: DataFrame, chance: float) -> DataFrame:
         clean * F.log((1 - precision) / (1 - chance)), F.lit(0.0)
     )
     tells = (precision >= _MIN_PRECISION) & (precision > chance) & (evidence >= _MIN_EVIDENCE)
+    is_sure = tells & (precision >= _SURE_PRECISION)
+    trust = F.when(is_sure, 1.0).otherwise(1 / (1 + F.exp(_HINT_EVIDENCE - evidence)))
+    weight = trust * toxic / (F.col("mentions") + 1)
 
     stems = (
-        vocabulary.where(~tells)
+        vocabulary.where(~is_sure)
         .withColumn("length", F.explode(F.lit(list(_STEM_LENGTHS))))
         .where(F.col("length") < F.length("term"))
         .groupBy(F.concat(F.left("term", "length"), F.lit("*")).alias("term"))
         .agg(F.sum("toxic").alias("toxic"), F.sum("mentions").alias("mentions"))
     )
-    return vocabulary.unionByName(stems).where(tells).withColumn("evidence", evidence)
+    telling = vocabulary.unionByName(stems).where(tells)
+    return telling.select("term", evidence.alias("evidence"), weight.alias("weight"))
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:

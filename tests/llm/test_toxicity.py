@@ -115,6 +115,17 @@ def test_every_telling_word_is_learned_and_near_copies_count_once(spark):
     assert set(lexicon.weights) == {"grobnik", "zlorp", "quaxx", "snerv"}
 
 
+def test_a_word_that_is_often_innocent_weighs_by_its_evidence(spark):
+    toxic = [f"{prose(n)} grobnik {'zlorp' * (n < 4)}" for n in range(12)]
+    clean = [f"{prose(100 + n)} {'grobnik' * (n < 6)} {'zlorp' * (n < 1)}" for n in range(300)]
+    given = labels(spark, [(n, int(n < len(toxic))) for n in range(312)])
+
+    weights = learn_lexicon(documents(spark, toxic + clean), given, start=Lexicon({})).weights
+
+    assert weights["grobnik"] == pytest.approx(12 / 19)
+    assert 0 < weights["zlorp"] < 0.5 * 4 / 6
+
+
 def test_held_out_precision_and_recall(spark, data_dir):
     scored = queries.document_toxicity(spark, data_dir).where("held_out")
     truth = queries.read_labels(spark, data_dir, "toxic")
