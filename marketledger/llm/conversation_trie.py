@@ -1,7 +1,7 @@
 """The prefix trie of conversations: which openings they share, and what sharing them saves.
 
 A node is a distinct sequence of first turns, and its *members* are the conversations that begin
-with it. It is identified by 128 bits, made from the sums of its turns' hashes, each hashed together
+with it. It is identified by 128 bits, taken from the sums of its turns' hashes, each hashed along
 with its depth. Sums can be taken in blocks, so one conversation may be of any length, and members
 are counted before they are shuffled, so one opening may be shared by all. No text is shuffled.
 """
@@ -9,13 +9,13 @@ are counted before they are shuffled, so one opening may be shared by all. No te
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketledger.llm.documents import text_of
@@ -27,6 +27,9 @@ from marketledger.session import materialize, temporary_steps
 # Four sums of 32-bit hashes, which a long holds for two billion turns.
 _LANES = [f"lane_{number}" for number in range(4)]
 
+# A conversation with more turns than this is summed in blocks instead of in one task.
+MAX_TURNS_AT_ONCE = 2048
+
 # The ids that are joined into one piece of text, and the digests that a task hands over at once.
 _IDS_AT_ONCE = 4096
 
@@ -113,32 +116,59 @@ def prefix_trie(
 
 def _steps(turns: DataFrame, size: Column) -> DataFrame:
     """Each turn's ``conv_id``, ``depth``, digest and ``size``, and the two nodes that it links."""
+    with temporary_steps():
+        digested = materialize(
+            turns.where(F.isnotnull("conv_id")).select(
+                "conv_id", "turn", _turn_digest().alias("last_turn"), size.alias("size")
+            )
+        )
+        lengths = digested.groupBy("conv_id").count()
+        long = materialize(lengths.where(F.col("count") > MAX_TURNS_AT_ONCE))
+        if long.isEmpty():
+            return materialize(_steps_at_once(digested), outlive_block=True)
+        few, many = (lookup(digested, long, ["conv_id"], how) for how in ("anti", "semi"))
+        return materialize(_steps_at_once(few).union(_steps_in_blocks(many)), outlive_block=True)
+
+
+def _steps_at_once(digested: DataFrame) -> DataFrame:
+    """The steps of conversations of bounded length, which take one shuffle."""
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "last_turn")
+    before = in_order.orderBy("earlier").rowsBetween(Window.unboundedPreceding, -1)
+
+    def totals(rows: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+        sums = {name: F.sum(amount).over(before) for name, amount in amounts.items()}
+        return rows.withColumns(sums).fillna(0, list(amounts))
+
+    earlier = F.row_number().over(in_order).cast("long") - 1
+    return _hashed(digested.withColumn("earlier", earlier), totals)
+
+
+def _steps_in_blocks(digested: DataFrame) -> DataFrame:
+    """The steps of conversations of any length, whose turns are dealt to many tasks."""
     order = ["conv_id", "turn", "last_turn"]
 
     def totals(rows: DataFrame, amounts: dict[str, Column]) -> DataFrame:
-        return with_totals_before(rows, ["conv_id"], "block", ["place"], amounts)
+        return with_totals_before(materialize(rows), ["conv_id"], "block", ["place"], amounts)
+
+    ordered = digested.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return _hashed(totals(ordered.withColumns(places), {"earlier": F.lit(1)}), totals)
 
-    with temporary_steps():
-        digested = turns.where(F.isnotnull("conv_id")).select(
-            "conv_id", "turn", _turn_digest().alias("last_turn"), size.alias("size")
-        )
-        ordered = materialize(digested).repartitionByRange(*order).sortWithinPartitions(*order)
-        places = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-        numbered = totals(materialize(ordered.withColumns(places)), {"earlier": F.lit(1)})
-
-        hashes = {
-            lane: F.shiftrightunsigned(F.xxhash64(F.lit(lane), "earlier", "last_turn"), 32)
-            for lane in _LANES
-        }
-        steps = totals(materialize(numbered), hashes).select(
-            "conv_id",
-            (F.col("earlier") + 1).alias("depth"),
-            "last_turn",
-            "size",
-            _node([F.col(lane) for lane in _LANES]).alias("parent"),
-            _node([F.col(lane) + own for lane, own in hashes.items()]).alias("node"),
-        )
-        return materialize(steps, outlive_block=True)
+
+def _hashed(numbered: DataFrame, totals: Callable[..., DataFrame]) -> DataFrame:
+    """Turns that know how many came ``earlier``, as steps. ``totals`` sums over those turns."""
+    hashes = {
+        lane: F.shiftrightunsigned(F.xxhash64(F.lit(lane), "earlier", "last_turn"), 32)
+        for lane in _LANES
+    }
+    return totals(numbered, hashes).select(
+        "conv_id",
+        (F.col("earlier") + 1).alias("depth"),
+        "last_turn",
+        "size",
+        _node([F.col(lane) for lane in _LANES]).alias("parent"),
+        _node([F.col(lane) + own for lane, own in hashes.items()]).alias("node"),
+    )
 
 
 def _linked_nodes(paths: DataFrame) -> DataFrame:
@@ -160,15 +190,12 @@ def _linked_nodes(paths: DataFrame) -> DataFrame:
 def _turn_digest() -> Column:
     role = text_of("role")
     framed = F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text_of())
-    return _digest(framed)
+    return F.unhex(F.substring(F.sha2(framed, 256), 1, 32))
 
 
 def _node(sums: list[Column]) -> Column:
-    return _digest(F.concat_ws(",", *sums))
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+    """The lowest 32 bits of each sum. The added bit only keeps their leading zeros."""
+    return F.unhex(F.concat(*[F.substring(F.hex(total + 2**32), -8, 8) for total in sums]))
 
 
 def _digest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
