@@ -2,10 +2,11 @@
 
 Every character of every pattern is one bit of a Shift-And state that spans as many 64-bit words
 as it takes (Baeza-Yates and Gonnet, 1992). A byte of input advances all patterns with a shift and
-two masks, and NumPy does so for a whole batch of URLs. Nothing backtracks, nothing is shuffled.
+two masks, and NumPy does so for a whole batch of URLs. Nothing backtracks.
 
 A block list can have millions of rules, of which a URL can fit only those for the domains above its
 host. So the list is indexed by domain, and a batch's automata hold just the rules that concern it.
+A list that is too large to broadcast is cut into shards by domain, and the URLs go to those.
 """
 
 from __future__ import annotations
@@ -18,11 +19,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.llm.documents import text_of
-from marketledger.llm.workers import map_texts
+from marketledger.llm.workers import map_texts, prepare_workers, readable, slices
+from marketledger.operators.skew import lookup
+from marketledger.session import materialize, temporary_steps
+
+# The memory that a broadcast list may take in each worker, and what a rule takes beside its text.
+MAX_BROADCAST_BYTES = 64 << 20
+_RULE_OVERHEAD = 200
+
+# Beyond that, about so many rules and bytes of URLs meet in one task.
+_RULES_PER_SHARD = 50_000
+_URL_BYTES_PER_TILE = 8 << 20
 
 # Masks take 64 bytes for each character of a rule, so more rules than this get several automata.
 _RULES_AT_ONCE = 4096
@@ -34,6 +45,7 @@ _WORDS_AT_ONCE = 1 << 16
 _SEPARATOR = "#"
 
 _VERDICTS = ("allow", "block")
+_RULE_COLUMNS = ["is_fallback", "verdict", "host", "path"]
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -62,6 +74,11 @@ class UrlRule:
         """How specific the rule is: its number of characters, wildcards aside."""
         return sum(character not in "*?" for character in self.name)
 
+    @property
+    def precedence(self) -> tuple[int, bool, str]:
+        """Of the rules that fit, the one for which this is least decides."""
+        return -self.length, self.verdict != "block", self.name
+
     @property
     def domain(self) -> bytes:
         """The labels of the host that follow its last wildcard, which may be none."""
@@ -87,11 +104,16 @@ def judge_urls(
     The host follows the first ``://``, with A to Z in lower case, and the path ends before a
     query or fragment. A URL that is null or has no ``://`` has both empty. URLs of any length are
     read whole. Repeated rows are judged alike, other columns are ignored, and an empty table gives
-    an empty result. Each worker holds the rules as text, at about 200 bytes apiece.
+    an empty result. Nothing is shuffled unless the rules exceed ``MAX_BROADCAST_BYTES``.
     """
-    if default not in _VERDICTS:
-        raise ValueError(f"not a verdict: {default}")
+    _require_verdict(default)
     first, second = _by_precedence(rules), _by_precedence(fallbacks)
+    if sum(_RULE_OVERHEAD + 3 * len(rule.name) for rule in first + second) > MAX_BROADCAST_BYTES:
+        tiers = {False: first, True: second}
+        listed = [{"is_fallback": tier, **vars(rule)} for tier in tiers for rule in tiers[tier]]
+        table = pa.Table.from_pylist(listed)
+        return judge_urls_by_table(pages, pages.sparkSession.createDataFrame(table), default)
+
     outcomes = [
         *({"rule": rule.name, "verdict": rule.verdict} for rule in first),
         *({"fallback": rule.name, "verdict": rule.verdict} for rule in second),
@@ -105,19 +127,111 @@ def judge_urls(
         index, outcomes = shared.value
         return outcomes.take(index.first_matches(urls.cast(pa.binary()).to_pylist()))
 
-    host, path = (F.regexp_extract(text_of("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
-    lowered = F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
-    canonical = F.concat(F.lit("."), "host", F.lit(_SEPARATOR), "path")
-    outcome = map_texts(judge, canonical, "rule string, verdict string, fallback string")
-    return (
-        pages.select("page_id", lowered.alias("host"), path.alias("path"))
-        .withColumn("outcome", outcome)
-        .select("page_id", "host", "path", "outcome.*")
+    outcome = map_texts(judge, _canonical_url(), "rule string, verdict string, fallback string")
+    judged = _split_urls(pages).withColumn("outcome", outcome)
+    return judged.select("page_id", "host", "path", "outcome.*")
+
+
+def judge_urls_by_table(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+    """:func:`judge_urls` for a table of rules, of any size, that no one machine ever holds.
+
+    ``rules`` has ``verdict``, ``host``, ``path`` and ``is_fallback``. A null host or path is empty,
+    and a null flag is false. Each distinct URL meets the shards with rules for its domains. A
+    domain with very many rules lies in several shards, and a shard with very many URLs is repeated.
+    """
+    _require_verdict(default)
+    prepare_workers(pages.sparkSession)
+    urls = _split_urls(pages).withColumn("url", readable(_canonical_url()))
+    with temporary_steps():
+        asked, placed = _by_shard(urls.select("url", "host").distinct(), rules)
+        count = F.ceil(F.sum(F.octet_length("url")) / _URL_BYTES_PER_TILE)
+        sizes = asked.groupBy("shard").agg(count.alias("tiles"))
+        tiles = F.pmod(F.xxhash64("url"), "tiles"), F.explode(F.expr("sequence(0, tiles - 1)"))
+        asked, placed = (
+            lookup(rows, sizes, ["shard"]).withColumn("tile", tile)
+            for rows, tile in zip((asked, placed), tiles)
+        )
+        both = asked.unionByName(placed, allowMissingColumns=True)
+        fitting = both.groupBy("shard", "tile").applyInArrow(
+            _best_in_tile, "url string, is_fallback boolean, rank long, allows boolean, name string"
+        )
+        best = F.min(F.struct(*fitting.drop("url").columns)).alias("best")
+        decided = materialize(fitting.groupBy("url").agg(best), outlive_block=True)
+    return lookup(urls, decided, ["url"], "left").selectExpr(
+        *["page_id", "host", "path"],
+        "if(best.is_fallback, NULL, best.name) AS rule",
+        f"nvl2(best, if(best.allows, 'allow', 'block'), '{default}') AS verdict",
+        "if(best.is_fallback, best.name, NULL) AS fallback",
+    )
+
+
+def _by_shard(urls: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``url`` with every ``shard`` that may have a rule for it, and each rule with its own."""
+    host = _lowered(readable(F.col("host")))
+    rules = materialize(
+        rules.select(
+            F.col("is_fallback").eqNullSafe(True).alias("is_fallback"),
+            *[readable(F.col(name)).alias(name) for name in _RULE_COLUMNS[1:]],
+            F.regexp_replace(host, r"(?s)^.*[*?][^.]*\.?", "").alias("domain"),
+        )
+    )
+    n_rules, most_labels = rules.agg(F.count("*"), F.max(F.size(F.split("domain", r"\.")))).first()
+    parts = F.ceil(F.count("*") / _RULES_PER_SHARD).alias("parts")
+    domains, shards = rules.groupBy("domain").agg(parts), n_rules // _RULES_PER_SHARD + 1
+    shard = F.pmod(F.hash("domain") + F.col("part"), shards).alias("shard")
+
+    labels = F.split(readable(F.col("host")), r"\.")
+    counts = F.sequence(F.lit(0), F.least(F.size(labels), F.lit(most_labels or 0)))
+    above = urls.select("url", labels.alias("labels"), F.explode(counts).alias("count")).selectExpr(
+        "url", "array_join(slice(labels, size(labels) - count + 1, count), '.') AS domain"
     )
+    every_part, own_part = F.expr("explode(sequence(0, parts - 1))"), F.xxhash64("host", "path")
+    asked = lookup(above, domains, ["domain"]).withColumn("part", every_part)
+    placed = lookup(rules, domains, ["domain"]).withColumn("part", F.pmod(own_part, "parts"))
+    return materialize(asked.select("url", shard)), placed.select(*_RULE_COLUMNS, shard)
+
+
+def _best_in_tile(tile: pa.Table) -> pa.Table:
+    """Each of a tile's URLs that one of its rules fits, with the best such rule's precedence."""
+    urls, rules = tile.filter(tile["url"].is_valid()), tile.filter(tile["url"].is_null())
+    listed = zip(*[rules[name].to_pylist() for name in _RULE_COLUMNS])
+    ranks = {
+        (is_fallback, rule := UrlRule(*fields)): (is_fallback, *rule.precedence)
+        for is_fallback, *fields in listed
+    }
+    ordered = sorted(ranks, key=ranks.get)
+    index, asked = RuleIndex([rule for _, rule in ordered]), urls["url"].combine_chunks().sort()
+    found = [
+        (url, *ranks[ordered[number]])
+        for batch in (asked[rows].cast(pa.binary()).to_pylist() for rows in slices(asked))
+        for url, number in zip(batch, index.first_matches(batch))
+        if number < len(ordered)
+    ]
+    text, flag = pa.string(), pa.bool_()
+    fields = {"url": text, "is_fallback": flag, "rank": pa.int64(), "allows": flag, "name": text}
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
+
+
+def _split_urls(pages: DataFrame) -> DataFrame:
+    host, path = (F.regexp_extract(text_of("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
+    return pages.select("page_id", _lowered(host).alias("host"), path.alias("path"))
+
+
+def _canonical_url() -> Column:
+    return F.concat(F.lit("."), "host", F.lit(_SEPARATOR), "path")
+
+
+def _lowered(host: Column) -> Column:
+    return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
+
+
+def _require_verdict(verdict: str) -> None:
+    if verdict not in _VERDICTS:
+        raise ValueError(f"not a verdict: {verdict}")
 
 
 def _by_precedence(rules: Iterable[UrlRule]) -> list[UrlRule]:
-    return sorted(set(rules), key=lambda rule: (-rule.length, rule.verdict != "block", rule.name))
+    return sorted(set(rules), key=lambda rule: rule.precedence)
 
 
 class RuleIndex:

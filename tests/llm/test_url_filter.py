@@ -6,10 +6,10 @@ from fnmatch import fnmatchcase
 
 import pytest
 
-from marketledger.llm import queries
-from marketledger.llm.url_filter import GlobAutomaton, UrlRule, judge_urls
+from marketledger.llm import queries, url_filter
+from marketledger.llm.url_filter import GlobAutomaton, UrlRule, judge_urls, judge_urls_by_table
 from tests.llm.corpus import documents
-from tests.results import assert_same, rows, run_sql
+from tests.results import assert_same, frame_of, rows, run_sql
 
 SCHEMA = "page_id long, url string"
 
@@ -91,6 +91,37 @@ def test_a_long_block_list_gives_the_verdicts_of_a_plain_loop(spark):
     assert [row[3:5] for row in rows(judge_urls(pages, rules))] == [deciding(*p) for p in places]
 
 
+def test_a_list_too_large_to_broadcast_gives_the_same_verdicts_from_shards(spark, monkeypatch):
+    dice, verdicts = random.Random(2), ["allow", "block"]
+    hosts = ["", "test", "*.s1.test", "S?2.test", "s3.te*", "é.test", "a.b.s4.test", "s5.test."]
+    rules = [UrlRule(dice.choice(verdicts), host, "/1") for host in hosts]
+    rules += [UrlRule(dice.choice(verdicts), f"s{n}.test", f"/{n % 3}") for n in range(40)]
+    rules += [UrlRule(dice.choice(verdicts), "hot.test", f"/{n % 30}") for n in range(45)]
+    fallbacks = [UrlRule("block", "*", "/2*"), UrlRule("allow", "hot.test", "/3/longer")]
+    visited = [f"{below}s{n}.test" for n in range(50) for below in ("", "A.b.")]
+    visited += ["hot.test"] * 100 + ["", "é.test", "s5.test.", "." * 500 + "s1.test"]
+    urls = [f"x://{host}/{dice.randrange(35)}/longer" for host in visited * 3]
+    pages = documents(spark, [*urls, None, "", *[(None, urls[0])] * 2], SCHEMA)
+    expected = judge_urls(pages, rules, fallbacks, "block").toArrow()
+    limits = {"MAX_BROADCAST_BYTES": 1000, "_RULES_PER_SHARD": 16, "_URL_BYTES_PER_TILE": 2000}
+    for name, limit in limits.items():
+        monkeypatch.setattr(url_filter, name, limit)
+    monkeypatch.delattr(url_filter, "map_texts")
+
+    assert_same(judge_urls(pages, rules, fallbacks, "block"), expected)
+    assert len(set(rows(expected, "rule", "fallback"))) > 40
+
+
+@pytest.mark.parametrize("repeats, verdict", [(0, "allow"), (2, "block")])
+def test_a_table_of_rules_may_be_empty_or_hold_nulls_and_repeats(spark, repeats, verdict):
+    listed = [("block", "a", None, None)] * repeats
+    rules = frame_of(spark, listed, "verdict string, host string, path string, is_fallback boolean")
+
+    judged = judge_urls_by_table(documents(spark, ["x://a/b", None], SCHEMA), rules)
+
+    assert rows(judged, "page_id", "verdict") == [(0, verdict), (1, "allow")]
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     judged = queries.url_verdicts(spark, data_dir).drop("verdict", "fallback")
 
