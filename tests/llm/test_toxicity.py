@@ -133,4 +133,4 @@ def test_held_out_precision_and_recall(spark, data_dir):
     counts = Counter(rows(scored.join(truth, "doc_id"), "label", "predicted"))
 
     assert counts[1, 1] / (counts[1, 1] + counts[0, 1]) > 0.85
-    assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.65
+    assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.85
