@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketledger.plans import backfill, current_state, item_maintenance, queued_rows, training
 from marketledger.plans.active_products import refresh_active_products
+from marketledger.plans.corrections import COUNTRY_SALES, LEDGERS, PRODUCT_SALES, STOCK
 from marketledger.plans.daily_sales import run_daily_sales, write_report
 from marketledger.plans.history_repair import repair_history
 from marketledger.plans.inventory_snapshots import run_inventory_snapshots, stored_stock
@@ -67,6 +68,10 @@ _OPTIONS = {
     "--dataset": {"required": True, "help": "the name under which the tables are published"},
     "--keep-commits": {"type": int, "default": 2, "help": "earlier commits that readers may hold"},
     "--sql": {"help": "a query to run on the published names"},
+    "--all-days": {"action": "store_true", "help": "also compare the days that seem unchanged"},
+    "--posting": {"type": int, "help": "the last posting to count"},
+    "--post": {"action": "store_true", "help": "post each batch's corrections to the ledgers"},
+    "ledger": {"choices": LEDGERS, "metavar": "LEDGER", "help": "one of: %(choices)s"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 _LOCATIONS = ("--input", "--table", "--history", "--warehouse")
@@ -206,6 +211,18 @@ def _complete_runs(call: _Call) -> DataFrame:
     return complete_late_runs(call.inputs, call.warehouse, call.selection)
 
 
+@_command("ledger", "--warehouse", "--all-days")
+def _post_corrections(call: _Call) -> DataFrame:
+    """Append to a ledger how the current figures differ from those that it holds."""
+    return LEDGERS[call.options.ledger].post(call.warehouse, call.options.all_days)
+
+
+@_command("ledger", "--warehouse", "--posting")
+def _balances(call: _Call) -> DataFrame:
+    """Show a ledger's figures as they stood after a posting."""
+    return LEDGERS[call.options.ledger].balances(call.warehouse, call.options.posting)
+
+
 @_command("--warehouse", "--dataset", "--sql")
 def _publish(call: _Call) -> DataFrame:
     """Publish the warehouse's tables and both latest-sales views by name."""
@@ -388,18 +405,20 @@ def _score_cancellations(call: _Call) -> DataFrame:
     return training.score_cancellation_risk(call.inputs, call.warehouse, call.selection)
 
 
-@_command(*_STREAMING, "--from-landing")
+@_command(*_STREAMING, "--from-landing", "--post")
 def _stream_daily_sales(call: _Call) -> DataFrame:
     """Refresh the daily sales tables as responses land."""
-    refresh = sales.DailyRefresh(call.inputs.marketplaces, call.warehouse)
+    ledgers = [COUNTRY_SALES, PRODUCT_SALES] if call.options.post else []
+    refresh = sales.DailyRefresh(call.inputs.marketplaces, call.warehouse, ledgers=ledgers)
     refresh.run(call.follow("sync_runs"), call.follow_responses(), call.options.every)
     return refresh.current_days()
 
 
-@_command(*_STREAMING, "--from-landing")
+@_command(*_STREAMING, "--from-landing", "--post")
 def _stream_inventory(call: _Call) -> DataFrame:
     """Refresh the stock snapshots as responses land."""
-    refresh = inventory.InventoryRefresh(call.inputs.marketplaces, call.warehouse)
+    ledgers = [STOCK] if call.options.post else []
+    refresh = inventory.InventoryRefresh(call.inputs.marketplaces, call.warehouse, ledgers=ledgers)
     refresh.run(call.follow("sync_runs"), call.follow_responses(), call.options.every)
     return refresh.current_pools()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from marketledger.operators import sales_tables
 from marketledger.operators.paging import exceeds_caps
 from marketledger.operators.run_status import HEADLINE_COUNTS, run_totals, with_asin_row_count
 from marketledger.operators.sales_runs import SalesRuns
+from marketledger.plans.corrections import COUNTRY_SALES
 from marketledger.plans.daily_sales import run_daily_sales, store_sales_runs, write_report
 from marketledger.plans.item_maintenance import ADDED_ITEM_COLUMNS
 from marketledger.plans.late_runs import complete_late_runs
@@ -157,18 +159,22 @@ def complete_late_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first pages of a run's first hour come first, then the rest of that hour, then all others.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    starts = inputs.read("sync_runs").select("run_id", "started_at")
-    responses = inputs.read("api_responses").join(starts, "run_id", "left")
-    reports = []
-    for number, has_landed in _DELIVERED.items():
-        delivered = inputs.replacing(api_responses=responses.where(has_landed))
+    warehouse, reports = Warehouse.scratch(spark), []
+    for number, delivered in _deliveries(Inputs(spark, data_dir)):
         report = complete_late_runs(delivered, warehouse)
         reports.append(report.selectExpr(f"{number} AS delivery_no", "* EXCEPT (reply)"))
     SalesStore(warehouse).tidy()
     return reduce(DataFrame.union, reports)
 
 
+def _deliveries(inputs: Inputs) -> Iterator[tuple[int, Inputs]]:
+    """Each delivery's number, and the inputs as they stand after it."""
+    starts = inputs.read("sync_runs").select("run_id", "started_at")
+    responses = inputs.read("api_responses").join(starts, "run_id", "left")
+    for number, has_landed in _DELIVERED.items():
+        yield number, inputs.replacing(api_responses=responses.where(has_landed))
+
+
 _HELD_RUNS = f"""
 WITH {LANDED_COUNTRY_SALES},
 item_rows AS (FROM occurrences JOIN lines USING (run_id, amazon_order_id)),
@@ -204,6 +210,48 @@ WINDOW earlier AS (PARTITION BY run_id ORDER BY delivery_no)
 """
 
 
+def sales_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a ledger of country sales while responses land; what each delivery posts to it.
+
+    The deliveries are those of :func:`complete_late_runs_job`. A country's day gets a row whenever
+    its current orders or units change, with the run that they now come from and the differences.
+    """
+    warehouse, postings = Warehouse.scratch(spark), []
+    for number, delivered in _deliveries(Inputs(spark, data_dir)):
+        run_daily_sales(delivered, warehouse)
+        posted = COUNTRY_SALES.post(warehouse).drop("posting_no", "posted_at")
+        postings.append(posted.selectExpr(f"{number} AS delivery_no", "*"))
+    return reduce(DataFrame.union, postings)
+
+
+_MARKET_DAY = "seller_id, scope, snapshot_date, country, marketplace_id"
+
+_CURRENT_COUNTRIES = f"""
+WITH {LANDED_COUNTRY_SALES}
+SELECT seller_id, scope, snapshot_date, country_code AS country, marketplace_id, run_id,
+       run_countries.orders_count, run_countries.units_sold
+FROM run_countries JOIN run_stages USING (run_id)
+WHERE stage = 'complete' AND NOT dry AND country_code <> 'EU' AND marketplace_id <> '__ALL__'
+QUALIFY row_number() OVER (PARTITION BY {_MARKET_DAY} ORDER BY started_at DESC, run_id DESC) = 1
+"""
+
+_CURRENT_AFTER_DELIVERIES = " UNION ALL ".join(
+    f"SELECT {number} AS delivery_no, * FROM ({over_responses(has_landed, _CURRENT_COUNTRIES)})"
+    for number, has_landed in _DELIVERED.items()
+)
+
+SALES_CORRECTIONS_JOB_SQL = f"""
+WITH later AS MATERIALIZED ({_CURRENT_AFTER_DELIVERIES}),
+earlier AS (SELECT * REPLACE (delivery_no + 1 AS delivery_no) FROM later)
+SELECT delivery_no, {_MARKET_DAY}, later.run_id,
+       coalesce(later.orders_count, 0) AS orders_count, coalesce(later.units_sold, 0) AS units_sold,
+       coalesce(later.orders_count, 0) - coalesce(earlier.orders_count, 0) AS orders_count_delta,
+       coalesce(later.units_sold, 0) - coalesce(earlier.units_sold, 0) AS units_sold_delta
+FROM later FULL JOIN earlier USING (delivery_no, {_MARKET_DAY})
+WHERE delivery_no <= {max(_DELIVERED)} AND (orders_count_delta <> 0 OR units_sold_delta <> 0)
+"""
+
+
 def capped_daily_sales(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

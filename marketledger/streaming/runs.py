@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.operators.sales_runs import registered_runs
+from marketledger.plans.corrections import Ledger
 from marketledger.plans.run_store import RunStore
 from marketledger.plans.warehouse import Warehouse
 from marketledger.session import materialize, run_together
@@ -35,7 +36,8 @@ class RunRefresh(ABC):
     """The stream ``name`` over the runs of one ``job``, whose ``parsers`` read its ``endpoints``.
 
     Read its tables through ``store``, or by name if the warehouse is published. A batch leaves no
-    intermediate step behind, and ``retention`` bounds what is outdated.
+    intermediate step behind, and ``retention`` bounds what is outdated. Each batch posts its
+    corrections to the ``ledgers``.
     """
 
     name: ClassVar[str]
@@ -45,9 +47,14 @@ class RunRefresh(ABC):
     store_type: ClassVar[type[RunStore]]
 
     def __init__(
-        self, marketplaces: Marketplaces, warehouse: Warehouse, retention: Retention = Retention()
+        self,
+        marketplaces: Marketplaces,
+        warehouse: Warehouse,
+        retention: Retention = Retention(),
+        ledgers: Sequence[Ledger] = (),
     ) -> None:
         self._marketplaces, self._warehouse, self._retention = marketplaces, warehouse, retention
+        self._ledgers = ledgers
         spark, folder = warehouse.spark, warehouse.path(self.name)
         blank = spark.createDataFrame([], INPUT_SCHEMAS["api_responses"])
         self._logs = {
@@ -93,4 +100,6 @@ class RunRefresh(ABC):
 
         self._commit(store, runs, *map(drop_copies, pages))
         store.tidy(self._retention)
+        for ledger in self._ledgers:
+            ledger.post(self._warehouse)
         self._after_commit()
