@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketledger.llm.documents import identity, mark_possible_members, text_of
+from marketledger.llm.documents import identity, mark_possible_members, text_of, with_identity
 from marketledger.llm.fragments import CUTS_TYPE, cut_texts, repeated_runs
 from marketledger.llm.workers import prepare_workers
 from marketledger.operators.skew import lookup
@@ -52,18 +52,8 @@ def remove_repeated_substrings(
     length are searched whole. Repeated rows are copies of each other like any others, and null
     ids are kept. Other columns are ignored, and an empty table gives an empty result.
     """
-    if min_bytes < 1:
-        raise ValueError("a repeat must have at least one byte")
-    prepare_workers(docs.sparkSession)
-    texts = docs.select(identity().alias("key"), text_of().cast("binary").alias("content"))
-
-    with temporary_steps():
-        counted = texts.withColumn("copies", F.lit(1).cast("long"))
-        found = _repeated_spans(counted, min_bytes, min_bytes - min_bytes // 4, max_shard_bytes)
-        spans = found.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")))
-        spans = materialize(spans.toDF("key", "spans"), outlive_block=True)
-
-    flagged = mark_possible_members(texts, spans.select("key"), "may_repeat")
+    spans = _spans_by_text(docs, min_bytes, max_shard_bytes)
+    flagged = mark_possible_members(_contents(docs), spans.select("key"), "may_repeat")
     trimmed = F.arrow_udf(_trim, f"spans {_SPANS_TYPE}, kept binary")("content", "spans")
     whole = F.struct(F.array().cast(_SPANS_TYPE).alias("spans"), F.col("content").alias("kept"))
 
@@ -75,6 +65,45 @@ def remove_repeated_substrings(
     return result(affected, trimmed).union(result(flagged.where("NOT may_repeat"), whole))
 
 
+def without_repeated_substrings(
+    docs: DataFrame, min_bytes: int = 200, gap: str = "", max_shard_bytes: int = MAX_SHARD_BYTES
+) -> DataFrame:
+    """Every row of ``docs`` with all its columns, and with its ``text`` cut for the next stage.
+
+    The repeats are those of :func:`remove_repeated_substrings`. A character that loses any of its
+    bytes goes whole, so what stays is valid text. ``gap`` is put between the pieces that stay,
+    which keeps words from running together. A null text stays null, and a text that is repeated
+    throughout becomes empty. Only the rows that may hold a repeat are shuffled.
+    """
+
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), spans.to_pylist())
+        kept = [gap.join(_whole_characters(text, gone)) if gone else text for text, gone in pairs]
+        return pa.array(kept, pa.string())
+
+    spans = _spans_by_text(docs, min_bytes, max_shard_bytes).withColumnRenamed("key", "doc")
+    flagged = mark_possible_members(with_identity(docs), spans.select("doc"), "may_repeat")
+    shortened = F.col("row").withField("text", F.arrow_udf(cut, "string")("row.text", "spans"))
+    affected = lookup(flagged.where("may_repeat"), spans, ["doc"], "left").select(shortened)
+    return flagged.where("NOT may_repeat").select("row").union(affected).select("row.*")
+
+
+def _contents(docs: DataFrame) -> DataFrame:
+    return docs.select(identity().alias("key"), text_of().cast("binary").alias("content"))
+
+
+def _spans_by_text(docs: DataFrame, min_bytes: int, max_shard_bytes: int) -> DataFrame:
+    """The ``key`` of each text that holds a repeat, and ``spans`` that cover them all."""
+    if min_bytes < 1:
+        raise ValueError("a repeat must have at least one byte")
+    prepare_workers(docs.sparkSession)
+    with temporary_steps():
+        counted = _contents(docs).withColumn("copies", F.lit(1).cast("long"))
+        found = _repeated_spans(counted, min_bytes, min_bytes - min_bytes // 4, max_shard_bytes)
+        spans = found.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")))
+        return materialize(spans.toDF("key", "spans"), outlive_block=True)
+
+
 def _repeated_spans(texts: DataFrame, window: int, reach: int, max_shard_bytes: int) -> DataFrame:
     """``key``, ``start`` and ``end`` of overlapping spans that cover all repeated windows.
 
@@ -184,3 +213,13 @@ def _trim(contents: pa.Array, spans: pa.Array) -> pa.Array:
         outcomes.append((list(zip(cuts[::2], cuts[1::2])), b"".join(text[gap] for gap in between)))
     span = pa.struct({"start": pa.int32(), "end": pa.int32()})
     return pa.array(outcomes, pa.struct({"spans": pa.list_(span), "kept": pa.binary()}))
+
+
+def _whole_characters(text: str, spans: list[dict[str, int]]) -> Iterator[str]:
+    """The pieces of a text outside some spans of its bytes, which may overlap."""
+    content, after = text.encode(), 0
+    edges = sorted((span["start"], span["end"]) for span in spans)
+    for start, end in [*edges, (len(content), len(content))]:
+        if piece := content[after:start].decode(errors="ignore"):
+            yield piece
+        after = max(after, end)

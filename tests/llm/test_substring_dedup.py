@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from marketledger.llm import queries, substring_dedup
 from marketledger.llm.fragments import cut_texts
-from marketledger.llm.substring_dedup import remove_repeated_substrings
+from marketledger.llm.substring_dedup import remove_repeated_substrings, without_repeated_substrings
 from marketledger.llm.suffix_array import suffix_arrays
 from tests.llm.corpus import documents, prose
 from tests.results import rows
@@ -113,6 +114,31 @@ def test_a_line_that_every_text_shares_is_split_into_bounded_shards(spark, monke
     assert len(sizes) > 2 and max(sizes) <= 2000
 
 
+def test_shortened_documents_keep_their_columns_and_only_whole_characters(spark):
+    dice = random.Random(5)
+    texts = ["".join(dice.choices("aéèũ😀😁", k=dice.randint(0, 40))) for _ in range(150)]
+    docs = [*enumerate([*texts, None, ""]), (None, "zyxwv"), *[(500, "the same row twice")] * 2]
+    table = documents(spark, docs)
+
+    def by_character(text, spans):
+        removed = {at for span in spans for at in range(span["start"], span["end"])}
+        edges = [0, *accumulate(len(letter.encode()) for letter in text)]
+        stays = [removed.isdisjoint(range(*place)) for place in zip(edges, edges[1:])]
+        marked = "".join(letter if kept else "|" for letter, kept in zip(text, stays))
+        return re.sub(r"\|+", "|", marked).strip("|")
+
+    shortened = without_repeated_substrings(table, 15, gap="|")
+
+    expected = [
+        (doc_id, text and by_character(text, spans), "other")
+        for (doc_id, text), (_, _, spans, _) in zip(docs, brute_force(docs, 15))
+    ]
+    assert shortened.columns == table.columns
+    assert Counter(rows(shortened, "doc_id", "text", "row")) == Counter(expected)
+    assert sum("|" in (text or "") for _, text, _ in expected) > 20
+    assert rows(without_repeated_substrings(documents(spark, []))) == []
+
+
 def test_the_query_equals_a_count_of_all_windows(spark, data_dir):
     docs = rows(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")
 
