@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 from functools import partial, reduce
 
 import numpy as np
@@ -33,6 +34,10 @@ _MAX_PASSES = 4
 # Columns that are this close to orthonormal become so, to full precision, with one more factor.
 _NEARLY_ORTHONORMAL = 0.1
 
+# A saved fit. Its sums are fractions in text, since those of whole numbers may exceed 64 bits.
+_SAVED_SCHEMA = """count long, sums array<string>, components array<array<double>>,
+    variances array<double>, total_variance double"""
+
 
 @dataclass(frozen=True, eq=False)
 class Whitening:
@@ -62,6 +67,21 @@ class Whitening:
         centred = rows - _mean(self.sums, self.count)
         return centred @ self.components.T / np.sqrt(self.variances)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new Parquet folder, so that later vectors get the same coordinates."""
+        sums = [str(Fraction(total)) for total in self.sums]
+        arrays = self.components.tolist(), self.variances.tolist()
+        row = self.count, sums, *arrays, float(self.total_variance)
+        spark.createDataFrame([row], _SAVED_SCHEMA).repartition(1).write.parquet(str(path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """A fit exactly as it was saved."""
+        count, sums, components, variances, total_variance = spark.read.parquet(str(path)).first()
+        exact = [int(n) if n.denominator == 1 else float(n) for n in map(Fraction, sums)]
+        matrix = np.array(components).reshape(len(variances), len(sums))
+        return cls(count, tuple(exact), matrix, np.array(variances), total_variance)
+
 
 def fit_whitening(vectors: DataFrame, column: str = "embedding") -> Whitening:
     """Fit all usable vectors in a column, which is read up to five times.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketledger.llm import queries
-from marketledger.llm.whitening import fit_whitening, identity_error, whitened
+from marketledger.llm.whitening import Whitening, fit_whitening, identity_error, whitened
 from tests.llm.corpus import documents
 from tests.results import assert_same, evaluate, rows, run_sql
 
@@ -72,6 +72,28 @@ def test_odd_vectors_are_passed_over_and_repeated_ones_count(spark):
     assert coordinates == [high, *[None] * len(odd), low, low, low]
 
 
+@pytest.mark.parametrize(
+    ("kind", "vectors"),
+    [
+        ("double", [[0.1, 2.0], [0.7, -1e-9], [3.3, 5.0]]),
+        ("long", [[2**62 + 1, 0], [2**62 + 1, 2**40], [2**62 + 1, 7]]),
+        ("double", [[0.5, 0.25]] * 2),
+        ("double", []),
+    ],
+)
+def test_a_saved_fit_whitens_later_vectors_exactly_alike(spark, tmp_path, kind, vectors):
+    schema = f"vec_id long, embedding array<{kind}>"
+    fitted = fit_whitening(documents(spark, list(enumerate(vectors)), schema))
+
+    fitted.save(spark, tmp_path / "fit")
+    loaded = Whitening.load(spark, tmp_path / "fit")
+
+    later = np.random.default_rng(2).normal(size=(3, len(fitted.sums)))
+    assert (loaded.count, loaded.sums) == (fitted.count, fitted.sums)
+    assert np.array_equal(loaded.explained, fitted.explained)
+    assert np.array_equal(loaded.apply(later), fitted.apply(later))
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[0.5, 0.25]] * 3])
 def test_without_two_different_vectors_the_query_has_no_rows(spark, tmp_path, vectors):
     embeddings(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
