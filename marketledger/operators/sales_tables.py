@@ -39,7 +39,8 @@ def orders_raw(
 def order_items_raw(sales: SalesRuns, marketplaces: Marketplaces) -> DataFrame:
     """Every line of every occurrence, sold or not, with its gross quantity and whole record."""
     orders = sales.with_run(sales.occurrences.drop("raw_json_str"))
-    return orders.join(sales.lines, _ORDER_KEY).select(
+    # A page unpacks into any number of records, so no estimate justifies a broadcast of them.
+    return orders.join(sales.lines.hint("merge"), _ORDER_KEY).select(
         *LINEAGE,
         "page_no",
         "order_pos",

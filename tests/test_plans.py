@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs need at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,26 @@ def test_each_body_is_parsed_once_and_raw_json_only_where_it_is_stored(spark, da
         assert ("raw_records" in plan) == name.endswith("_raw")
 
 
+def test_raw_lines_are_never_broadcast_to_their_orders(spark, data_dir, plan_of):
+    inputs = Inputs(spark, data_dir)
+
+    plan = plan_of(sales_tables.order_items_raw(SalesRuns.read(inputs), inputs.marketplaces))
+
+    assert re.findall(r"(\w+Join) \[[^\]]*amazon_order_id", plan) == ["SortMergeJoin"]
+
+
+def test_parsing_does_not_make_responses_look_small_enough_to_broadcast(
+    cluster_like, inputs, plan_of
+):
+    inputs.add("api_responses", *page("r"))
+    stored = sum(file.stat().st_size for file in Path(inputs.path("api_responses")).iterdir())
+    cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", stored // 4)
+    pages = item_pages(Inputs(cluster_like, inputs.folder).responses_to_parse())
+    runs = cluster_like.range(10**6).selectExpr("string(id) AS run_id")
+
+    assert "Broadcast" not in plan_of(runs.join(pages, "run_id", "left"))
+
+
 def test_only_a_lone_small_file_is_shuffled_before_it_is_parsed(spark, data_dir, inputs, plan_of):
     inputs.add("api_responses", *page("r"))
 
