@@ -7,16 +7,17 @@ on those counts, and takes one pass over the orders however many iterations it n
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketledger.functions.dates import local_hour
 from marketledger.functions.text import or_empty
-from marketledger.session import checkpoint
+from marketledger.session import checkpoint, shared_folder
+from marketledger.sources.filesystem import Folder
 from marketledger.sources.marketplaces import Marketplaces
 
 FEATURES = ["sold_in", "shop", "payment", "fulfillment", "payment_and_fulfillment", "time_of_day"]
@@ -35,7 +36,8 @@ def train(orders: DataFrame, marketplaces: Marketplaces) -> PipelineModel:
         LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4),
     ]
     examples = checkpoint(counts.unionByName(prior, allowMissingColumns=True))
-    return Pipeline(stages=stages).fit(examples)
+    hasher, regression = Pipeline(stages=stages).fit(examples).stages
+    return PipelineModel([hasher, _without_summary(regression, orders.sparkSession)])
 
 
 def score(model: PipelineModel, orders: DataFrame, marketplaces: Marketplaces) -> DataFrame:
@@ -61,6 +63,22 @@ def evaluate(scored: DataFrame) -> DataFrame:
     ).withColumn("area_under_roc", F.lit(area).cast("double"))
 
 
+def _without_summary(
+    regression: LogisticRegressionModel, spark: SparkSession
+) -> LogisticRegressionModel:
+    """The model as it is once saved and loaded, which tasks can always receive.
+
+    A fresh model's training summary refers to the session, and a session that has ever observed
+    metrics, as the sales job does, cannot be serialized.
+    """
+    folder = Folder(spark, shared_folder(spark)).new_temporary("model")
+    try:
+        regression.save(path := folder.child("regression").path)
+        return LogisticRegressionModel.load(path)
+    finally:
+        folder.remove_if_own()
+
+
 def _with_features(orders: DataFrame, marketplaces: Marketplaces) -> DataFrame:
     payment, fulfillment = or_empty("payment_method"), or_empty("fulfillment_channel")
     band = F.floor(local_hour("created_at", marketplaces.time_zone()) / _HOURS_PER_BAND)

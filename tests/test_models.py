@@ -7,6 +7,8 @@ from datetime import timedelta
 from statistics import mean
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from marketledger.models import cancellation_risk
 from marketledger.operators.order_feed import current_orders
@@ -111,6 +113,16 @@ def test_unseen_values_get_a_probability_even_without_cancellations(inputs, know
     assert all(0 < probability < 1 for (probability,) in scored)
 
 
+def test_orders_are_scored_in_a_session_that_has_observed_metrics(spark, inputs):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    orders = current_orders(inputs.add("order_feed", sighting("A"), sighting("B", "Canceled")))
+
+    model = cancellation_risk.train(orders, MARKETPLACES)
+
+    scored = rows(cancellation_risk.score(model, orders, MARKETPLACES), "cancel_probability")
+    assert [probability for (probability,) in scored] == pytest.approx([0.5, 0.5])
+
+
 def add_accounts(inputs, weeks):
     """Give each account one week of orders, starting on a Monday."""
     history = [
