@@ -28,7 +28,7 @@ from marketledger.plans.inventory_snapshots import InventoryStore
 from marketledger.plans.run_store import RunStore
 from marketledger.plans.sales_store import DAILY_AGG, SalesStore
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import materialize, no_rows, temporary_steps
+from marketledger.session import materialize, no_rows, small_broadcasts, temporary_steps
 from marketledger.sources.filesystem import Folder
 from marketledger.sources.inputs import EVERYTHING, Selection
 from marketledger.sources.schemas import VERSION
@@ -71,7 +71,7 @@ class Ledger:
                 days = _days_written_after(store, before["revision"])
 
         version = log.next_version()
-        with temporary_steps():
+        with small_broadcasts(warehouse.spark), temporary_steps():
             sides = self.current(store, days), log.read(days=days)
             due = materialize(corrections(*sides, self.key, self.amounts))
             if has_changed := not due.isEmpty():

@@ -27,7 +27,7 @@ from marketledger.operators.write_counts import (
 from marketledger.plans.run_log import STORABLE, RunLog, responses_near, with_response_counts
 from marketledger.plans.sales_store import SalesStore
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import materialize, run_together, temporary_steps
+from marketledger.session import materialize, run_together, small_broadcasts, temporary_steps
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection
 from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.responses import SALES_ENDPOINTS, of_runs
@@ -73,7 +73,7 @@ def run_daily_sales(
         sources = {"sales": sales, "api_responses": near, "marketplaces": inputs.marketplaces}
         return sales, partial(with_reply, **sources) if replies else None
 
-    with temporary_steps():
+    with small_broadcasts(warehouse.spark), temporary_steps():
         if dry:
             sales, add_reply = parsed(runs.withColumn("dry", F.lit(True)))
             outcomes = without_writes(_statuses(sales))
@@ -86,11 +86,12 @@ def run_daily_sales(
         if not (is_increment and pending.isEmpty()):
             sales, add_reply = parsed(pending)
             store_sales_runs(sales, inputs.marketplaces, store, annotate_debug_runs, add_reply)
-    store.tidy(retention)
 
-    outcomes = SalesStore(warehouse).runs(selection)
-    report = _report(of_runs(outcomes, runs) if is_increment else outcomes, replies)
-    RunLog(warehouse.table("sales_run_log")).record(report.drop(*REPLY_COLUMNS))
+    with small_broadcasts(warehouse.spark):
+        store.tidy(retention)
+        outcomes = SalesStore(warehouse).runs(selection)
+        report = _report(of_runs(outcomes, runs) if is_increment else outcomes, replies)
+        RunLog(warehouse.table("sales_run_log")).record(report.drop(*REPLY_COLUMNS))
     return report
 
 
@@ -118,6 +119,17 @@ def store_sales_runs(
 
     Every table is built once. Follow this with :meth:`SalesStore.tidy`.
     """
+    with small_broadcasts(sales.runs.sparkSession):
+        _commit_changed_runs(sales, marketplaces, store, annotate_debug_runs, add_reply)
+
+
+def _commit_changed_runs(
+    sales: SalesRuns,
+    marketplaces: Marketplaces,
+    store: SalesStore,
+    annotate_debug_runs: bool,
+    add_reply: Callable[[DataFrame], DataFrame] | None,
+) -> None:
     store, warehouse = store.pinned(), store.warehouse
     days = store.days_to_compare(sales.runs)
 

@@ -1,9 +1,16 @@
 """Session settings that keep tasks and the traffic between machines small."""
 
+import pytest
+
 from marketledger import session
 from marketledger.operators.order_feed import current_orders, lines_of
+from marketledger.plans.daily_sales import run_daily_sales
 from marketledger.sources.inputs import Inputs
-from tests.builders import line, sighting
+from marketledger.sources.revisions import Revision
+from tests.builders import line, page, run, sighting
+from tests.results import rows
+
+THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def test_more_lines_are_joined_in_more_tasks_despite_few_shuffle_partitions(
@@ -12,7 +19,7 @@ def test_more_lines_are_joined_in_more_tasks_despite_few_shuffle_partitions(
     monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10_000, raising=False)
     narrow = spark.newSession()
     narrow.conf.set("spark.sql.shuffle.partitions", "2")
-    narrow.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    narrow.conf.set(THRESHOLD, "-1")
     narrow.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     narrow.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
@@ -37,3 +44,38 @@ def test_a_cluster_merges_shuffle_partitions_only_up_to_a_small_size(spark, monk
     session.apply_defaults(cluster)
 
     assert cluster.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_the_sales_job_broadcasts_no_table_above_the_small_size(
+    inputs, warehouse, monkeypatch, capsys
+):
+    monkeypatch.setattr(session, "SMALL_BROADCAST_BYTES", 0, raising=False)
+    inputs.add("sync_runs", run("r"))
+    inputs.add("api_responses", *page("r"))
+    write = Revision.write
+
+    def explained(revision, table, built):
+        built.explain()
+        return write(revision, table, built)
+
+    monkeypatch.setattr(Revision, "write", explained)
+    report = run_daily_sales(inputs, warehouse)
+
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert rows(report, "stage", "units_sold") == [("complete", 2)]
+
+
+@pytest.mark.parametrize(
+    "own, within", [(None, "262144"), ("64MB", "262144"), ("100k", "100k"), ("-1", "-1")]
+)
+def test_the_broadcast_threshold_is_never_raised_and_is_restored_after_an_error(spark, own, within):
+    other = spark.newSession()
+    if own:
+        other.conf.set(THRESHOLD, own)
+
+    with pytest.raises(RuntimeError), session.small_broadcasts(other):
+        assert other.conf.get(THRESHOLD) == within
+        raise RuntimeError("stopped by the test")
+
+    assert other.conf.get(THRESHOLD, None) == own
