@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from marketledger.operators.run_diagnostics import item_stats_by_country
 from marketledger.operators.run_status import HEADLINE_COUNTS, with_asin_row_count
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.sales_tables import orders_daily_agg
+from marketledger.operators.skew import lookup
 from marketledger.operators.write_counts import STRICT_TABLE
 from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.schemas import SALES_TABLES
@@ -49,7 +52,7 @@ def with_reply(
         )
     )
     statistics = (
-        item_stats_by_country(sales, marketplaces)
+        item_stats_by_country(replace(sales, runs=sales.runs.where(wants_details())), marketplaces)
         .withColumn("api_status", F.col("http_status"))
         .groupBy("run_id")
         .agg(_by_country("country", *COUNTRY_STATISTICS).alias("order_items_by_country"))
@@ -77,12 +80,14 @@ def with_reply(
         window.alias("time_window"),
         F.when(wants_details(), details).alias("debug"),
     )
-    return (
+    figures = (
         with_asin_row_count(statuses, sales)
         .join(breakdown, "run_id", "left")
         .join(statistics, "run_id", "left")
-        .join(sections, "run_id", "left")
-        .select(*statuses.columns, F.to_json(reply, {"ignoreNullFields": "false"}).alias("reply"))
+    )
+    # The sections get a stage of their own, so that no task holds the sorts of all these joins.
+    return lookup(figures, sections, ["run_id"], "left").select(
+        *statuses.columns, F.to_json(reply, {"ignoreNullFields": "false"}).alias("reply")
     )
 
 

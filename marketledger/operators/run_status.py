@@ -42,15 +42,11 @@ def run_totals(sales: SalesRuns) -> DataFrame:
         F.sum("canceled_count").alias("orders_canceled_total"),
         F.min(unusable).alias("failed_page"),
     )
-    orders = (
-        sales.with_item_totals(sales.orders)
-        .groupBy("run_id")
-        .agg(
-            F.sum("times_listed").alias("parsed_orders_len"),
-            *sales_measures(),
-            total(F.col("times_listed") * F.col("line_count")).alias("items_rows_count"),
-            first_failed_order().alias("failed_order"),
-        )
+    orders = sales.order_totals.groupBy("run_id").agg(
+        F.sum("times_listed").alias("parsed_orders_len"),
+        *sales_measures(),
+        total(F.col("times_listed") * F.col("line_count")).alias("items_rows_count"),
+        first_failed_order().alias("failed_order"),
     )
     counts = {*listings.columns, *orders.columns} - {"run_id", "failed_page", "failed_order"}
     return (

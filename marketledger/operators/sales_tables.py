@@ -59,7 +59,7 @@ def order_items_raw(sales: SalesRuns, marketplaces: Marketplaces) -> DataFrame:
 
 def orders_daily_agg(sales: SalesRuns, marketplaces: Marketplaces) -> DataFrame:
     """Orders and units per run and country, with the EU total. A run without orders gets zeros."""
-    per_marketplace = marketplace_sales(sales.with_item_totals(sales.orders), ["run_id"])
+    per_marketplace = marketplace_sales(sales.order_totals, ["run_id"])
     every_run = sales.runs.join(per_marketplace, "run_id", "left")
     return country_sales(every_run, [*LINEAGE, "filter_mode"], marketplaces)
 

@@ -70,6 +70,8 @@ def run_daily_sales(
         is_part = is_increment or selection != EVERYTHING
         near = responses_near(responses, pending) if is_part else responses
         sales = SalesRuns.decode(pending, near).checkpointed(keep_raw_json=not dry)
+        if replies:
+            sales = sales.with_stored_totals()
         sources = {"sales": sales, "api_responses": near, "marketplaces": inputs.marketplaces}
         return sales, partial(with_reply, **sources) if replies else None
 

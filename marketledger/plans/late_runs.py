@@ -15,7 +15,7 @@ from marketledger.plans.inventory_snapshots import InventoryStore, run_inventory
 from marketledger.plans.run_store import RunStore
 from marketledger.plans.sales_store import DAILY_AGG, SalesStore
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, materialize, temporary_steps
+from marketledger.session import checkpoint, materialize, small_broadcasts, temporary_steps
 from marketledger.sources.inputs import EVERYTHING, Inputs, Selection, days_of
 from marketledger.sources.responses import of_runs
 from marketledger.sources.revisions import Retention
@@ -80,10 +80,14 @@ def _described(
     *reported: str,
 ) -> DataFrame:
     """Each run's stage and action, the figures ``held`` of it, and some ``reported`` columns."""
-    with temporary_steps():
+    with small_broadcasts(report.sparkSession), temporary_steps():
         state = ["run_id", "snapshot_date", "responses", "dry", "stage"]
         revised = after.runs(selection).join(before.runs(selection), state, "left_anti")
-        actions = _actions(materialize(revised.select(*state)), before, after)
+        size = F.expr("aggregate(map_values(stored_rows), 0L, (total, rows) -> total + rows)")
+        sizes = revised.select("run_id", "snapshot_date", size.alias("rows_after")).join(
+            before.runs(selection).select("run_id", size.alias("rows_before")), "run_id", "left"
+        )
+        actions = _actions(materialize(sizes.fillna(0)), before, after)
         described = (
             report.where("NOT dry")
             .select("run_id", "stage", *reported)
@@ -97,8 +101,24 @@ def _described(
 
 
 def _actions(revised: DataFrame, before: RunStore, after: RunStore) -> DataFrame:
-    """What became of the revised runs whose rows differ. No other run's day is read."""
-    days = Selection(days=days_of(revised))
+    """What became of the revised runs whose rows differ. No other run's day is read.
+
+    A commit has checked how many rows it holds of each run, so only the runs that kept their
+    number are compared by content. Appended rows are in no such count, and leave all in doubt.
+    """
+    old, new = F.col("rows_before"), F.col("rows_after")
+    has_appended = any(after.warehouse.table(name).has_files() for name in after.tables)
+    in_doubt = F.lit(has_appended) | ((old == new) & (new > 0))
+    action = F.when(old == 0, "added").when(new == 0, "withdrawn").otherwise("replaced")
+    resized = revised.where(~in_doubt & (old != new)).select("run_id", action.alias("action"))
+    doubtful = revised.where(in_doubt)
+    if not (days := days_of(doubtful)):
+        return resized
+    return resized.union(_compared(materialize(doubtful), Selection(days=days), before, after))
+
+
+def _compared(revised: DataFrame, days: Selection, before: RunStore, after: RunStore) -> DataFrame:
+    """The action on each of some runs, from digests of their rows; null if those are equal."""
 
     def digests(store: RunStore, is_new: bool, name: str) -> DataFrame:
         rows = store.read(name, days).drop("ingested_at")

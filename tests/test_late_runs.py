@@ -10,7 +10,7 @@ import pytest
 
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.sales_tables import build_tables
-from marketledger.plans import daily_sales
+from marketledger.plans import daily_sales, late_runs
 from marketledger.plans.daily_sales import run_daily_sales
 from marketledger.plans.late_runs import complete_late_runs
 from marketledger.plans.sales_store import SalesStore
@@ -87,6 +87,22 @@ def test_a_second_execution_equals_a_fresh_one(spark, inputs, warehouse, tmp_pat
     assert steps(spark) == scratch and warehouse.superseded_folders() == []
 
 
+def test_orders_are_totalled_once_and_runs_that_changed_in_size_are_not_digested(inputs, warehouse):
+    inputs.add("sync_runs", run("r", debug_items=True))
+    inputs.add("api_responses", *page("r"))
+    totalling = mock.patch.object(
+        SalesRuns, "with_item_totals", autospec=True, side_effect=SalesRuns.with_item_totals
+    )
+    digesting = mock.patch.object(late_runs, "multiset_digest", wraps=late_runs.multiset_digest)
+
+    with totalling as totalled, digesting as digested:
+        report = complete_late_runs(inputs, warehouse)
+
+    assert rows(report.drop("reply")) == [("r", "complete", "added", 1, 1, 4, 1, 1, 2)]
+    assert sum(not call.kwargs.get("repeated") for call in totalled.call_args_list) == 1
+    assert not digested.called
+
+
 def test_no_reader_sees_half_a_run_wherever_the_job_stops(inputs, warehouse):
     inputs.add("sync_runs", run("grows"))
     inputs.add("api_responses", *page("grows"))
