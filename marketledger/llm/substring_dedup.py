@@ -121,7 +121,10 @@ def _repeated_spans(texts: DataFrame, window: int, reach: int, max_shard_bytes:
         large, small = (fragments.join(crowded, "anchor", how) for how in ("semi", "anti"))
         refined = _repeated_spans(large, window, max(reach // _REFINEMENT, 1), max_shard_bytes)
         runs = _search_shards(small, window).union(refined)
-    return places.join(runs.toDF("digest", "first", "after"), "digest").selectExpr(
+    # A fragment's windows start less than a window apart, so its runs overlap and form one span.
+    # Merged before they are copied to every place, they make at most one row for each.
+    merged = runs.groupBy("key").agg(F.min("start"), F.max("end"))
+    return lookup(places, merged.toDF("digest", "first", "after"), ["digest"]).selectExpr(
         "key", "start + first AS start", "start + after AS end"
     )
 

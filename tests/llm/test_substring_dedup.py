@@ -114,6 +114,19 @@ def test_a_line_that_every_text_shares_is_split_into_bounded_shards(spark, monke
     assert len(sizes) > 2 and max(sizes) <= 2000
 
 
+def test_a_fragment_yields_one_span_however_often_its_shard_is_cut_again(spark):
+    text = prose(1, 200).encode()
+    copies = [(key, text, 1) for key in range(5)]
+    texts = spark.createDataFrame(copies, "key long, content binary, copies long")
+    (cuts,) = cut_texts(pa.array([text]), 200, 15).to_pylist()
+
+    spans = substring_dedup._repeated_spans(texts, 200, 15, max_shard_bytes=100)
+
+    assert rows(spans) == [
+        (key, cut["start"], cut["start"] + cut["length"]) for key in range(5) for cut in cuts
+    ]
+
+
 def test_shortened_documents_keep_their_columns_and_only_whole_characters(spark):
     dice = random.Random(5)
     texts = ["".join(dice.choices("aéèũ😀😁", k=dice.randint(0, 40))) for _ in range(150)]
