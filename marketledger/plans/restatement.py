@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.numbers import or_zero
 from marketledger.functions.orders import has_order_key
+from marketledger.functions.text import or_empty
 from marketledger.operators.order_feed import ORDER_KEY, current_orders, lines_of, with_local_day
 from marketledger.operators.versions import newest_row
 from marketledger.plans.warehouse import Warehouse
@@ -77,20 +78,34 @@ def _touched_day_figures(
         return states, lines.where(is_known)
 
     feed, lines = known(index.feed, index.lines)
-    if since:
-        feed, _ = known(*index.rows_of(index.orders_received(since, cutoff)))
+    if not since:
+        # The first load touches every day, and no day has figures yet that could fall to zero.
+        return materialize(_day_figures(_valid_orders(feed).dropna(subset=DAY_KEY), lines))
+    feed, _ = known(*index.rows_of(index.orders_received(since, cutoff)))
     touched = materialize(feed.select(*DAY_KEY).distinct())
-    if since:
-        feed, lines = known(*index.rows_of(index.orders_near(Selection(days=days_of(touched)))))
-
-    valid = current_orders(feed).where("is_valid").select(*ORDER_KEY, *DAY_KEY)
-    sold = valid.join(touched, DAY_KEY, "left_semi")
-    return materialize(
-        sold.withColumn("is_order", F.lit(True))
-        .unionByName(lines_of(sold, lines, "units"), allowMissingColumns=True)
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy(*DAY_KEY)
-        .agg(F.count("is_order").alias("orders_count"), or_zero(F.sum("units")).alias("units_sold"))
+    feed, lines = known(*index.rows_of(index.orders_near(Selection(days=days_of(touched)))))
+    sold = _valid_orders(feed).join(touched, DAY_KEY, "left_semi")
+    return materialize(_day_figures(sold, lines, touched))
+
+
+def _valid_orders(feed: DataFrame) -> DataFrame:
+    # Were the id nullable, the join with the lines would filter it, and scan the feed again.
+    order_id = or_empty("amazon_order_id").alias("amazon_order_id")
+    return current_orders(feed).where("is_valid").select(order_id, *DAY_KEY)
+
+
+def _day_figures(sold: DataFrame, lines: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Orders and units of each day with sales, and zeros for the other ``days``.
+
+    Both uses of ``sold`` need the same columns, so they share one scan and shuffle of the feed.
+    """
+    units = lines_of(sold, lines, "units").drop(*ORDER_KEY)
+    stacked = sold.unionByName(units, allowMissingColumns=True)
+    if days is not None:
+        stacked = stacked.unionByName(days, allowMissingColumns=True)
+    return stacked.groupBy(*DAY_KEY).agg(
+        F.count("amazon_order_id").alias("orders_count"),
+        or_zero(F.sum("units")).alias("units_sold"),
     )
 
 

@@ -5,10 +5,11 @@ from unittest import mock
 
 import pytest
 
-from marketledger.plans import backfill
+from marketledger.plans import backfill, restatement
 from marketledger.plans.current_state import current_orders_table, merge_order_delivery
 from marketledger.plans.order_facts import load_order_facts
 from marketledger.plans.restatement import restate_changed_days, restated_days
+from marketledger.session import materialize
 from marketledger.sources.inputs import Selection
 from marketledger.sources.tables import Table
 from marketledger.sources.versioned_tables import BatchLog
@@ -140,6 +141,48 @@ def test_only_changed_days_are_restated_and_only_once(inputs, warehouse):
     ]
 
 
+@mock.patch("marketledger.sources.order_index.MAX_PUSHED_IDS", 0)
+def test_a_restatement_scans_the_feed_once_for_its_figures(inputs, warehouse):
+    inputs.add("order_feed", sighting("A"), sighting("B", received_at=at(100)))
+    inputs.add("order_lines", line("A", "P1", 2))
+    feed_scans = []
+
+    def counting(step):
+        step.collect()
+        plan = step._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        scans = [node for node in plan.splitlines() if "FileScan" in node]
+        feed_scans.append(sum("marketplace_id" in scan for scan in scans))
+        return materialize(step)
+
+    with mock.patch.object(restatement, "materialize", counting):
+        for cutoff in (at(50), None):
+            restate_changed_days(inputs, warehouse, cutoff)
+
+    # Only the second load has to look for its days first.
+    assert feed_scans == [1, 1, 1]
+    assert rows(restated_days(warehouse).read(), "orders_count", "units_sold") == [(1, 2), (2, 2)]
+
+
+def test_a_restatement_passes_over_null_keys_and_counts_repeats_once(inputs, warehouse):
+    for name, arrival in {"A": {"received_at": at()}, "B": {"received_at": at(100)}}.items():
+        keys = ["seller_id", "scope", "created_at", "marketplace_id"]
+        odd = [sighting(f"{name} without {key}", **{key: None}, **arrival) for key in keys]
+        keyless = [sighting(order_id, **arrival) for order_id in (None, "")]
+        canceled = sighting(f"{name} canceled", "Canceled", seller_id=2, **arrival)
+        inputs.add("order_feed", *[sighting(name, None, **arrival)] * 2, *odd, *keyless, canceled)
+        strays = [line(row["amazon_order_id"], "P1", 9, **arrival) for row in [*odd, *keyless]]
+        unnumbered = line(name, "P1", 2, order_item_id=None, **arrival)
+        inputs.add("order_lines", unnumbered, unnumbered, line(name, "", None, **arrival), *strays)
+
+    for cutoff in (at(50), None, at(200)):
+        restate_changed_days(inputs, warehouse, cutoff)
+
+    assert rows(restated_days(warehouse).read()) == [
+        (1, 1, "EU", DAY, 1, 2, 1, 2),
+        (2, 1, "EU", DAY, 2, 4, 1, 2),
+    ]
+
+
 def test_findings_name_every_issue_of_an_order_or_line(inputs, warehouse):
     inputs.add("order_feed", sighting("A", marketplace_id="M-UK"), sighting("B", marketplace_id=""))
     inputs.add("order_lines", *[line("B", "", None, quantity_cancelled=1, seller_id=2)] * 2)
