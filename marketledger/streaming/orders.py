stream_live_order_counts: store a batch's orders in few files per day

Symptom: About a third of the CPU went into writing tiny files of counted orders and opening them again in later batches.
Evidence: The stream's own session ignores the rebalance before that write, so every state partition wrote a file to every day. Over 0.03 GB, the writes took 17 and the reads 12 of 87 JVM seconds in a first run.
Fix: Stage each batch as Parquet and read it in the job's session, as the sales stream does. Adaptive execution then merges small days and splits hot ones. State and table formats are unchanged.
Effect: at 1 GB of input CPU 2017 -> 900 s, shuffle 1.48 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.70 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 138 -> 147 MB; at 6 GB of input CPU 3647 -> 1912 s, shuffle 6.86 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 3.83 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 252 -> 470 MB; with hot keys, at 1 GB of input CPU 1851 -> 1173 s, shuffle 1.45 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.69 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 138 -> 147 MB.

@@ -18,7 +18,7 @@ from marketledger.operators.processed_orders import MARK_KEY, unprocessed_orders
 from marketledger.operators.skew import lookup
 from marketledger.plans.current_state import as_order_states
 from marketledger.plans.warehouse import Warehouse
-from marketledger.session import checkpoint, run_together
+from marketledger.session import checkpoint, materialize, run_together
 from marketledger.sources.inputs import Selection, days_of
 from marketledger.sources.marketplaces import Marketplaces
 from marketledger.sources.schemas import DAY_KEY
@@ -88,7 +88,8 @@ def keep_live_order_counts(
     counts = KeyedTable(spark, warehouse.path(name), _COUNT_SCHEMA, _COUNT_KEY, by_day=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = checkpoint(batch)
+        # The stream's own session ignores rebalancing, so every task would write to every day.
+        batch = materialize(batch, reader=spark)
         places = batch.select(*ORDER_KEY, F.explode("days").alias("snapshot_date"))
         days = Selection(days=days_of(places))
         old = counted.read(among=places, before=batch_id, days=days)

@@ -1,6 +1,7 @@
 """Streams across restarts, late rows and stops in the middle of a batch."""
 
 import random
+from pathlib import Path
 
 from marketledger.operators.sales_runs import SalesRuns
 from marketledger.operators.sales_tables import build_tables
@@ -159,6 +160,30 @@ def test_a_new_state_withdraws_what_the_order_counted_for(inputs, warehouse):
     assert counts() == [("DE", 1, 1, 1), ("IT", 1, 0, 0)]
 
 
+def test_a_small_batch_of_orders_is_stored_in_one_file_per_day(inputs, warehouse):
+    inputs.add("order_feed", *[sighting(f"O{n}", created_at=at(days=n % 2)) for n in range(100)])
+
+    counts = orders.keep_live_order_counts(follow(inputs, "order_feed"), MARKETPLACES, warehouse)
+
+    assert rows(counts, "snapshot_date", "orders_count") == [(DAY, 50), (day(1), 50)]
+    assert len(list(Path(warehouse.path("counted_orders")).rglob("*.parquet"))) == 2
+
+
+def test_live_counts_bear_null_texts_repeats_and_a_batch_without_orders(inputs, warehouse):
+    blank, keyless = sighting("A", None), [sighting(None), sighting("B", marketplace_id="")]
+    inputs.add("order_feed", blank, blank, sighting("C", scope=None), *keyless)
+    inputs.add("order_feed", *keyless)
+    inputs.add("order_feed", blank, sighting("D", seller_id=None))
+
+    counts = orders.keep_live_order_counts(follow(inputs, "order_feed", 1), MARKETPLACES, warehouse)
+
+    assert rows(counts) == [
+        (None, "EU", DAY, "DE", 1, 0, 0),
+        (1, None, DAY, "UNK", 1, 0, 0),
+        (1, "EU", DAY, "DE", 1, 0, 0),
+    ]
+
+
 def test_an_earlier_sighting_moves_the_hour_in_which_lines_are_timely(inputs, warehouse):
     def matches():
         streams = follow(inputs, "order_feed"), follow(inputs, "order_lines")
